@@ -1,0 +1,2 @@
+-- uses: bronze_loan_daily
+SELECT * FROM bronze_loan_daily
