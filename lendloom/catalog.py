@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-PACKAGES = ["plans", "steps", "quality", "features", "reports", "streaming"]
+PACKAGES = ["plans", "steps", "quality", "features", "reports", "models", "streaming"]
 
 
 def jobs_of(package: str) -> dict[str, Job]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendloom.functions import cleaning as rules
 from lendloom.functions import dates, features
 from lendloom.functions.parsing import cast_double, cast_int, duration_years, parse_date
-from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, KEY, MEASURES
+from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, KEY, LOAN_FEED, MEASURES
 from lendloom.operators import quantiles
 from lendloom.operators.categories import encode_categories, fit_categories
 from lendloom.operators.joins import join_entity, join_snapshots
@@ -32,10 +32,11 @@ _CREDIT_USE = "credit_utilization_ratio"
 def inferred_loan_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the loan CSV files with the types that Spark infers from them."""
+    """Read the loan CSV files with inferred types, then widen those to the standard layout."""
     folder = f"{output_folder(spark, output_dir)}/csv/loan_daily"
     files = export_feed(read_table(spark, data_dir, "feed_lines"), "loan_daily", folder)
-    return read_csv(spark, files, keep_text=KEY)
+    inferred = read_csv(spark, files, keep_text=KEY)
+    return inferred.withColumns({n: F.col(n).try_cast(kind) for n, kind in LOAN_FEED.items()})
 
 
 def stored_financials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lendloom import layouts
 from lendloom.definitions import definition
 from lendloom.session import BROADCAST_BYTES, INLINE_LABELS, ROWS_PER_TASK
+from lendloom.sources.scratch import small_table
 
 LAYOUTS = {
     "customer_attributes": layouts.ATTRIBUTES,
@@ -56,12 +56,11 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]], part: in
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB, with the tables of a data folder as views."""
+    """Run SQL in DuckDB, on the tables of a data folder."""
     with duckdb.connect() as database:
         for name in LAYOUTS:
-            path = Path(data_dir) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            # Parquet statistics leave out NaN, so DuckDB is given the rows instead of the files.
+            database.from_arrow(pq.read_table(Path(data_dir) / f"{name}.parquet")).create(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -79,20 +78,23 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
         assert all(map(_is_close, ours, theirs)), f"{ours} != {theirs}"
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with some settings of its own."""
+    session = spark.newSession()
     for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        session.conf.set(name, value)
+    return session
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Sequence, kind: str) -> list:
+    """An expression over the column ``x``, for each of the given values."""
+    rows = small_table(spark, list(enumerate(values)), f"n int, x {kind}")
+    return [value for _, value in sorted(rows.select("n", expression).collect())]
+
+
+def stored_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, each with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
 
 
 def physical_plan(df: DataFrame) -> str:

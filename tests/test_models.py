@@ -1,0 +1,261 @@
+"""The models against brute force, on held-out snapshots, and on data with nothing to learn."""
+
+from __future__ import annotations
+
+from datetime import date
+from pathlib import Path
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from lendloom.catalog import jobs_of
+from lendloom.definitions import definition
+from lendloom.layouts import KEY, MEASURES
+from lendloom.models import clicks, jobs, selection
+from lendloom.models.terms import FLAGS
+from lendloom.operators.neighbours import nearest_neighbours
+from lendloom.plans.jobs import FREEZE_DATE
+from lendloom.plans.silver import silver_of
+from lendloom.sources.scratch import small_table
+from tests.awkward import awkward_tables
+from tests.support import LAYOUTS, assert_same, expected, run_sql, write_tables
+
+PROBABILITY = "default_probability"
+
+
+def auc(cases: pd.DataFrame) -> float:
+    bad, good = (cases[PROBABILITY][cases.defaulted == label].to_numpy() for label in (1, 0))
+    return (np.sign(bad[:, None] - good).mean() + 1) / 2
+
+
+def click_rows(data_dir: str) -> pd.DataFrame:
+    return expected(data_dir, "distinct_clicks").to_pandas().astype(dict.fromkeys(MEASURES, float))
+
+
+def profiles(data_dir: str) -> pd.DataFrame:
+    rows = click_rows(data_dir)
+    return rows[MEASURES].fillna(0).groupby(rows.customer_id).mean()
+
+
+def changed_copy(data_dir: str, folder: Path, table: str, sql: str) -> str:
+    for name in LAYOUTS:
+        rows = run_sql(data_dir, sql if name == table else f"FROM {name}")
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def risk_scores(spark, sample_dir):
+    return jobs.default_risk_model(spark, sample_dir).toPandas()
+
+
+def test_scorecard_reaches_the_minimum(spark, data_dir):
+    gold = definition("exact_gold", fit_rows="earlier_rows")
+    rows = run_sql(
+        data_dir,
+        f"FROM ({gold}) JOIN default_labels USING (customer_id, snapshot_date) "
+        f"SELECT *, least(greatest(debt_to_income, 0), 1) AS debt "
+        f"WHERE snapshot_date < '{FREEZE_DATE}' AND defaulted IN (0, 1)",
+    ).to_pandas()
+    x = np.column_stack([np.ones(len(rows)), rows[FLAGS], rows.debt, rows[MEASURES] / 100])
+    y, penalty = rows.defaulted.to_numpy(), np.r_[0, [0.0005] * 26]
+
+    def objective(weights):
+        return (np.logaddexp(0, x @ weights) - y * (x @ weights)).mean() + penalty @ weights**2
+
+    best = np.zeros(27)
+    for _ in range(100):
+        p = np.exp(-np.logaddexp(0, -x @ best))
+        curvature = (x.T * p * (1 - p)) @ x / len(y) + np.diag(2 * penalty)
+        step = np.linalg.solve(curvature, x.T @ (p - y) / len(y) + 2 * penalty * best)
+        best = min((best - step / 2**n for n in range(40)), key=objective)
+
+    found = jobs.default_scorecard(spark, data_dir).toPandas().set_index("term")
+    weights = found.weight[["intercept", *FLAGS, "debt_to_income", *MEASURES]].to_numpy()
+    assert len(found) == 27 and set(found.train_rows) == {len(rows)}
+    assert objective(weights) - objective(best) < 1e-5
+
+
+def test_risk_model_ranks_and_is_calibrated_on_later_snapshots(sample_dir, risk_scores):
+    snapshots = expected(sample_dir, "calendar_features").to_pandas()
+    later = snapshots[snapshots.snapshot_date >= FREEZE_DATE]
+    assert sorted(risk_scores[KEY].values.tolist()) == sorted(later[KEY].values.tolist())
+    assert risk_scores[PROBABILITY].between(0, 1).all()
+    cases = risk_scores.dropna()
+    assert auc(cases) >= 0.75
+    assert abs(cases[PROBABILITY].mean() - cases.defaulted.mean()) < 0.05
+
+
+def test_later_labels_do_not_move_the_scores(spark, sample_dir, risk_scores, tmp_path):
+    flipped = f"SELECT * REPLACE (if(snapshot_date < '{FREEZE_DATE}', defaulted, 1 - defaulted) AS defaulted) FROM default_labels"
+    scores = jobs.default_risk_model(spark, changed_copy(sample_dir, tmp_path, "default_labels", flipped))
+    assert_same(scores.drop("defaulted"), pa.Table.from_pandas(risk_scores.drop(columns="defaulted")))
+
+
+def test_reasons_explain_the_same_scores(spark, sample_dir, risk_scores):
+    reasons = jobs.default_score_reasons(spark, sample_dir).toPandas().sort_values([*KEY, "reason_rank"])
+    per_key = reasons.groupby(KEY)
+    assert per_key[PROBABILITY].first().to_dict() == pytest.approx(risk_scores.set_index(KEY)[PROBABILITY].to_dict())
+    assert (reasons.reason_rank == per_key.cumcount() + 1).all() and reasons.reason_rank.max() == 4
+    assert (reasons.contribution > 0).all() and (per_key.contribution.diff().dropna() <= 0).all()
+    assert (reasons.feature_value[reasons.feature_name == "has_overdue"] == 1).all()
+    assert np.corrcoef(per_key.contribution.sum(), per_key[PROBABILITY].first())[0, 1] > 0.7
+
+
+def test_backtest_figures_follow_from_the_stored_scores(spark, sample_dir, tmp_path):
+    report = jobs.default_backtest(spark, sample_dir, str(tmp_path)).collect()
+    scores = pd.read_parquet(tmp_path / "backtest_scores")
+    snapshots = expected(sample_dir, "calendar_features").to_pandas()
+    cases = snapshots.merge(run_sql(sample_dir, "FROM default_labels WHERE defaulted IN (0, 1)").to_pandas())
+    assert sorted(row.quarter_start for row in report) == [date(2024, m, 1) for m in (1, 4, 7, 10)]
+    for row in report:
+        earlier = cases[cases.snapshot_date < row.quarter_start]
+        tested = scores[scores.quarter_start == row.quarter_start]
+        assert (row.train_cases, row.test_cases, row.test_defaults) == (len(earlier), len(tested), tested.defaulted.sum())
+        assert row.auc == pytest.approx(auc(tested)) and row.auc >= 0.75
+        assert row.brier == pytest.approx(((tested[PROBABILITY] - tested.defaulted) ** 2).mean())
+        assert row.brier < ((earlier.defaulted.mean() - tested.defaulted) ** 2).mean()
+
+
+def test_the_selected_model_is_stored_and_holds_up(spark, sample_dir, tmp_path):
+    report = jobs.default_model_selection(spark, sample_dir, str(tmp_path)).toPandas().sort_values("model_rank")
+    assert report.family.nunique() == 3 and report.mean_auc.is_monotonic_decreasing
+    assert report.is_selected.tolist() == [True] + [False] * (len(report) - 1)
+    scores = selection.score_with_selected(silver_of(spark, sample_dir), str(tmp_path / "selected_model"))
+    cases = scores.toPandas().merge(run_sql(sample_dir, "FROM default_labels").to_pandas())
+    holdout = auc(cases[cases.snapshot_date >= FREEZE_DATE])
+    assert holdout == pytest.approx(report.holdout_auc.iloc[0]) and holdout >= 0.75
+
+
+def test_incomes_are_estimated_without_seeing_them(spark, sample_dir, tmp_path):
+    estimates = jobs.income_model(spark, sample_dir)
+    found = estimates.toPandas()
+    assert (found.predicted_income / found.known_income - 1).abs().median() <= 0.12
+    hidden = f"SELECT * REPLACE (if(snapshot_date < '{FREEZE_DATE}', annual_income, '1') AS annual_income) FROM customer_financials"
+    blind = jobs.income_model(spark, changed_copy(sample_dir, tmp_path, "customer_financials", hidden))
+    assert_same(blind.drop("known_income"), estimates.drop("known_income"))
+
+
+def test_ratings_are_predicted_without_seeing_them(spark, sample_dir, tmp_path):
+    predictions = jobs.credit_mix_model(spark, sample_dir)
+    known = predictions.toPandas().dropna()
+    assert (known.known_mix == known.predicted_mix).mean() >= known.known_mix.value_counts(normalize=True).max() + 0.1
+    hidden = f"SELECT * REPLACE (if(snapshot_date < '{FREEZE_DATE}', credit_mix, '_') AS credit_mix) FROM customer_financials"
+    blind = jobs.credit_mix_model(spark, changed_copy(sample_dir, tmp_path, "customer_financials", hidden))
+    assert_same(blind.drop("known_mix"), predictions.drop("known_mix"))
+
+
+def test_junk_never_gives_a_missing_estimate(strained, awkward_dir):
+    incomes = jobs.income_model(strained, awkward_dir).toPandas().predicted_income
+    assert len(incomes) and np.isfinite(incomes).all() and (incomes > 0).all()
+    ratings = jobs.credit_mix_model(strained, awkward_dir).toPandas()
+    assert set(ratings.predicted_mix) <= {"Fair", "fair", "Weak", "__"} and ratings.confidence.between(0, 1).all()
+    assert jobs.default_risk_model(strained, awkward_dir).toPandas()[PROBABILITY].between(0, 1).all()
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    tables = awkward_tables()
+    tables["default_labels"] = [row | {"defaulted": 0} for row in tables["default_labels"]]
+    tables["customer_financials"] = [r for r in tables["customer_financials"] if (r["snapshot_date"] or "") > "2024-07"]
+    data_dir = write_tables(tmp_path, tables)
+    assert {row.weight for row in jobs.default_scorecard(spark, data_dir).collect()} == {None}
+    assert {(row.auc, row.brier) for row in jobs.default_backtest(spark, data_dir).collect()} == {(None, None)}
+    assert jobs.default_risk_model(spark, data_dir).toPandas()[PROBABILITY].between(0, 0.1).all()
+    assert {row.predicted_income for row in jobs.income_model(spark, data_dir).collect()} == {None}
+    assert {tuple(row[2:]) for row in jobs.credit_mix_model(spark, data_dir).collect()} == {(None, None, None)}
+
+
+@pytest.mark.parametrize("name", jobs_of("models"))
+def test_empty_tables(spark, empty_dir, name):
+    fixed_rows = {"default_scorecard": 27, "default_backtest": 4, "default_model_selection": 5, "click_correlations": 190}
+    assert len(jobs_of("models")[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+
+
+def test_components_equal_a_singular_value_decomposition(spark, sample_dir):
+    rows = click_rows(sample_dir)[MEASURES].fillna(0).to_numpy()
+    _, singular, directions = np.linalg.svd(rows - rows.mean(axis=0), full_matrices=False)
+    found = jobs.click_components(spark, sample_dir).toPandas()
+    assert len(found) == 60
+    for component, group in found.groupby("component"):
+        wanted = directions[component - 1]
+        wanted = wanted * np.sign(wanted[np.abs(wanted).argmax()])
+        assert group.set_index("feature_name").loading[MEASURES].to_numpy() == pytest.approx(wanted)
+        assert group.explained_share.to_numpy() == pytest.approx(singular[component - 1] ** 2 / (singular**2).sum())
+
+
+def test_anomalies_equal_brute_force(spark, sample_dir):
+    rows = click_rows(sample_dir).dropna(subset=MEASURES)
+    rows = rows[rows[MEASURES].any(axis=1)]
+    centred = rows[MEASURES] - rows[MEASURES].mean()
+    distance = (centred.to_numpy() @ np.linalg.inv(centred.cov()) * centred.to_numpy()).sum(axis=1)
+    found = jobs.click_anomalies(spark, sample_dir).toPandas()
+    assert len(found) and sorted(found.squared_distance) == pytest.approx(sorted(distance[distance > 45.315]))
+    assert sorted(found.session_sum) == sorted(rows[MEASURES][distance > 45.315].sum(axis=1))
+
+
+def test_directions_without_variance_are_ignored(spark):
+    values = [*range(1, 200), 5_000]
+    rows = [("k", None, value, 2 * value, *[7] * 18) for value in values]
+    schema = "customer_id string, snapshot_date date, " + ", ".join(f"{n} int" for n in MEASURES)
+    (found,) = clicks.anomalies(small_table(spark, rows, schema)).collect()
+    assert found.squared_distance == pytest.approx((5_000 - np.mean(values)) ** 2 / np.var(values, ddof=1))
+
+
+def test_segments_have_settled(spark, data_dir, tmp_path):
+    found = jobs.click_segments(spark, data_dir, str(tmp_path)).toPandas().set_index("customer_id")
+    points = profiles(data_dir)
+    segment = found.segment[points.index].to_numpy()
+    centres = points.groupby(segment).mean().to_numpy()
+    distances = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2)
+    assert len(found) == len(points) and len(centres) == 5
+    assert (np.diff(np.bincount(segment)) <= 0).all()
+    assert found.distance[points.index].to_numpy() == pytest.approx(distances[np.arange(len(points)), segment])
+    assert (distances.argmin(axis=1) == segment).mean() >= 0.99
+    stored = pd.read_parquet(tmp_path / "segment_centres").sort_values("segment")
+    assert np.stack(stored.centre) == pytest.approx(centres)
+
+
+@pytest.mark.parametrize("different", [1, 3, 5])
+def test_few_different_profiles_get_a_segment_each(spark, different):
+    rows = [(f"c{n}", 1, [float(max(0, different - n - 1) ** 4)] * 20) for n in range(300)]
+    members, _ = clicks.segments(small_table(spark, rows, "customer_id string, row_count long, profile array<double>"))
+    assert {(row.segment, row.distance) for row in members.collect()} == {(n, 0) for n in range(different)}
+
+
+def assert_close_neighbours(found: pd.DataFrame, points: pd.DataFrame) -> None:
+    found = found.sort_values(["customer_id", "neighbour_rank"])
+    count = min(5, len(points) - 1)
+    assert found.neighbour_rank.tolist() == list(range(1, count + 1)) * len(points)
+    assert (found.customer_id != found.neighbour_id).all()
+    assert not found.duplicated(["customer_id", "neighbour_id"]).any()
+    assert found.equals(found.sort_values(["customer_id", "distance", "neighbour_id"]))
+    gaps = points.loc[found.customer_id].to_numpy() - points.loc[found.neighbour_id].to_numpy()
+    assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(gaps, axis=1))
+    last, vectors = found.groupby("customer_id").distance.last()[points.index], points.to_numpy()
+    truth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[count] for vector in vectors]
+    assert (last <= 1.2 * np.array(truth)).mean() >= 0.9
+
+
+def test_similar_customers(spark, data_dir):
+    assert_close_neighbours(jobs.similar_customers(spark, data_dir).toPandas(), profiles(data_dir))
+
+
+@pytest.mark.parametrize("size", [1, 3, 3_000])
+def test_neighbours_across_many_blocks_with_a_third_of_the_points_equal(spark, size):
+    vectors = np.random.default_rng(0).normal(size=(size, 20)) * np.geomspace(100, 10, 20)
+    vectors[: size // 3] = 0
+    points = pd.DataFrame(vectors, index=[f"c{n}" for n in range(size)])
+    table = small_table(spark, list(zip(points.index, vectors.tolist())), "customer_id string, v array<double>")
+    found = nearest_neighbours(table, "customer_id", "v", 5, block_size=128).toPandas()
+    if size == 1:
+        assert found.empty
+    else:
+        assert_close_neighbours(found, points)
