@@ -10,9 +10,10 @@ from lendloom.functions.parsing import finite
 from lendloom.layouts import KEY
 from lendloom.operators.clipping import clip_extremes
 from lendloom.operators.joins import Lookup
-from lendloom.operators.quantiles import exact_quantiles, quantile
+from lendloom.operators.quantiles import quantile, quantile_by_group
 from lendloom.plans.cleaning import read_attributes
-from lendloom.sources.scratch import checkpoint
+from lendloom.session import side_by_side
+from lendloom.sources.scratch import stage
 
 # An occupation needs this many known incomes before its own median is trusted.
 MIN_KNOWN_INCOMES = 30
@@ -25,7 +26,7 @@ def known_income() -> Column:
 
 def impute_ages(raw_attributes: DataFrame) -> DataFrame:
     """Replace unreadable and negative ages with the exact median of the others."""
-    ages = checkpoint(read_attributes(raw_attributes).select(*KEY, "age").distinct())
+    ages = stage(read_attributes(raw_attributes).select(*KEY, "age").distinct())
     known = F.when(F.col("age") >= 0, F.col("age").cast("double"))
     median = quantile(ages.select(known.alias("age")), "age", 50, exact=True)
     return ages.withColumns(
@@ -35,23 +36,23 @@ def impute_ages(raw_attributes: DataFrame) -> DataFrame:
 
 def impute_incomes(silver: DataFrame, min_known: int = MIN_KNOWN_INCOMES) -> DataFrame:
     """Replace unknown incomes with the median of the occupation, or of everyone if it is rare."""
-    rows = checkpoint(
-        silver.select(*KEY, "occupation", known_income().alias("income"), "outstanding_debt")
+    income = known_income().alias("income")
+    rows = stage(silver.select(*KEY, "occupation", income, "outstanding_debt"))
+
+    def trusted_medians() -> Lookup:
+        medians = quantile_by_group(rows, ["occupation"], "income", 50)
+        return Lookup(medians.where(F.col("value_count") >= min_known), ["occupation"])
+
+    medians, overall = side_by_side(
+        rows.sparkSession, trusted_medians, lambda: quantile(rows, "income", 50, exact=True)
     )
-    medians = exact_quantiles(rows, ["occupation"], "income", [50])
-    trusted = medians.where(F.col("value_count") >= min_known).select("occupation", "quantile_value")
-    overall = quantile(rows, "income", 50, exact=True)
     imputed = F.coalesce("income", "quantile_value", F.lit(overall))
-    return (
-        Lookup(trusted, ["occupation"])
-        .join(rows)
-        .select(
-            *KEY,
-            "occupation",
-            flag(F.col("income").isNull()).alias("income_missing"),
-            imputed.alias("income_imputed"),
-            F.try_divide("outstanding_debt", imputed).alias("debt_to_income"),
-        )
+    return medians.join(rows).select(
+        *KEY,
+        "occupation",
+        flag(F.col("income").isNull()).alias("income_missing"),
+        imputed.alias("income_imputed"),
+        F.try_divide("outstanding_debt", imputed).alias("debt_to_income"),
     )
 
 

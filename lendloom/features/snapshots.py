@@ -10,7 +10,7 @@ from lendloom.operators.quantiles import QUARTILES, quantile_bucket
 from lendloom.plans.cleaning import keyed, read_attributes
 from lendloom.plans.gold import loan_features
 from lendloom.plans.silver import FIRST_LOAN_DATE, first_loan_dates
-from lendloom.sources.scratch import checkpoint
+from lendloom.sources.scratch import stage
 
 
 def snapshot_keys(raw_attributes: DataFrame) -> DataFrame:
@@ -36,5 +36,5 @@ def burden(silver: DataFrame) -> DataFrame:
 
 def history_quartiles(silver: DataFrame) -> DataFrame:
     """Each row's exact quartile of credit history, in the order that gold's code loses."""
-    history = checkpoint(silver.select(*KEY, "credit_history_age"))
+    history = stage(silver.select(*KEY, "credit_history_age"))
     return quantile_bucket(history, "credit_history_age", QUARTILES, "hist_bucket", exact=True)

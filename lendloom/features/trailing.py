@@ -21,7 +21,8 @@ def trailing_loans(raw_attributes: DataFrame, raw_loans: DataFrame) -> DataFrame
 
     Each loan row looks up its customer's snapshot dates and goes only to those it bears on: the
     ones it is recent for, and the first at which it is known, from where a running minimum
-    carries its date onward.
+    carries its date onward. A customer has at most one snapshot a day, so the calendar bounds the
+    lookup, and the rows of a large customer are spread over several tasks.
     """
     snapshots = snapshot_keys(raw_attributes)
     calendars = snapshots.groupBy(CUSTOMER).agg(F.sort_array(F.collect_list(DATE)).alias("dates"))
@@ -32,11 +33,9 @@ def trailing_loans(raw_attributes: DataFrame, raw_loans: DataFrame) -> DataFrame
         "loan_id",
         "overdue_amt",
     )
-    known_at = F.filter("dates", lambda day: day >= F.col("known_from"))
-    reached = F.filter(
-        known_at, lambda day, place: (place == 0) | (days_since(day, "loan_date") < TRAILING_DAYS)
-    )
     is_recent = days_since(DATE, "loan_date") < TRAILING_DAYS
+    is_known = F.col("known_from") <= F.col(DATE)
+    was_known = F.col("known_from") <= F.get("dates", F.col("place") - 1)
     counts = {
         "loan_rows_90d": F.count_if(is_recent),
         "loans_90d": F.count_distinct(F.when(is_recent, F.col("loan_id"))),
@@ -44,7 +43,8 @@ def trailing_loans(raw_attributes: DataFrame, raw_loans: DataFrame) -> DataFrame
     }
     activity = (
         join_entity(loans, calendars, CUSTOMER, "inner")
-        .withColumn(DATE, F.explode(reached))
+        .select("*", F.posexplode("dates").alias("place", DATE))
+        .where(is_known & (is_recent | ~was_known.eqNullSafe(True)))
         .groupBy(*KEY)
         .agg(
             *(count.alias(name) for name, count in counts.items()),

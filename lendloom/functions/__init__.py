@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the expressions that a function builds, for as long as the Spark context lives.
+
+    Each step of building an expression is a call into the JVM, and the rules of a wide table take
+    thousands. A stream would repeat them for every batch.
+    """
+
+    @lru_cache(maxsize=1_024)
+    def build_for(context: SparkContext, *arguments: Hashable) -> T:
+        return build(*arguments)
+
+    @wraps(build)
+    def reuse(*arguments: Hashable) -> T:
+        return build_for(SparkContext.getOrCreate(), *arguments)
+
+    return reuse

@@ -30,6 +30,11 @@ def floor_at(column: ColumnOrName, low: float) -> Column:
     return F.when(value < low, low).otherwise(value)
 
 
+def zero_if_null(column: ColumnOrName) -> Column:
+    """0 in place of null. NaN is kept."""
+    return F.coalesce(column, F.lit(0))
+
+
 def collapse_category(
     column: ColumnOrName,
     blanks: Sequence[str],

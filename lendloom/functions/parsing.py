@@ -66,4 +66,4 @@ def duration_years(column: ColumnOrName) -> Column:
 def finite(column: ColumnOrName) -> Column:
     """The number, or null if it is NaN or infinite."""
     value = as_column(column)
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(F.abs(value.cast("double")) < float("inf"), value)

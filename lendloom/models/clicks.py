@@ -16,7 +16,7 @@ from lendloom.layouts import CUSTOMER, KEY, MEASURES
 from lendloom.operators.moments import PairSums
 from lendloom.operators.rows import with_all, zero_fill
 from lendloom.session import in_parallel
-from lendloom.sources.scratch import checkpoint, small_table
+from lendloom.sources.scratch import checkpoint, small_table, stage
 
 # The squared distance that one row in a thousand exceeds, if the twenty measures are normal.
 ANOMALY_LIMIT = 45.315
@@ -54,7 +54,7 @@ def principal_components(clicks: DataFrame, count: int = 3) -> DataFrame:
 def anomalies(clicks: DataFrame, limit: float = ANOMALY_LIMIT) -> DataFrame:
     """The complete, non-silent rows whose squared Mahalanobis distance is above the limit."""
     active = with_all(clicks, MEASURES).where(all_zero_flag(MEASURES) == 0)
-    rows = checkpoint(active.select(*KEY, *MEASURES))
+    rows = stage(active.select(*KEY, *MEASURES))
     sums = PairSums.of(rows, MEASURES)
     mean, whitening = sums.mean(), _whitening(sums.covariance())
 

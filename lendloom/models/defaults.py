@@ -1,7 +1,8 @@
 """Training, scoring, explaining and backtesting the default model.
 
 Quantiles and category codes are always fitted on the training period alone, and stored with the
-model, so nothing from a scored period leaks into its scores.
+model, so nothing from a scored period leaks into its scores. ``rows`` always stands for stored
+silver rows that carry their key's label.
 """
 
 from __future__ import annotations
@@ -16,14 +17,12 @@ from pyspark.sql import functions as F
 from lendloom.layouts import DATE, KEY
 from lendloom.models.evaluation import PROBABILITY, auc_and_brier
 from lendloom.models.logistic import RiskModel
-from lendloom.operators.joins import join_entity
 from lendloom.operators.rows import stack
 from lendloom.plans.cleaning import keyed
 from lendloom.plans.gold import GoldFit
-from lendloom.plans.labels import LABEL, known_outcomes, labelled
-from lendloom.session import in_parallel
+from lendloom.plans.labels import LABEL, has_outcome
+from lendloom.session import in_parallel, side_by_side
 from lendloom.sources.files import write_parquet
-from lendloom.sources.scratch import checkpoint
 
 MAX_REASONS = 4
 
@@ -46,37 +45,32 @@ def quarters(first: date, count: int) -> list[Period]:
     return [Period(start, end) for start, end in zip(starts, starts[1:])]
 
 
-def training_rows(silver: DataFrame, labels: DataFrame, fit: GoldFit, cutoff: date) -> DataFrame:
-    """The gold rows before a day that have a known outcome."""
-    is_earlier = F.col(DATE) < cutoff
-    return fit.transform(labelled(silver.where(is_earlier), labels.where(is_earlier)), (LABEL,))
-
-
-def with_outcomes(silver: DataFrame, labels: DataFrame) -> DataFrame:
-    """All silver rows with their known outcome or null, joined once for a series of trials."""
-    return checkpoint(join_entity(silver, known_outcomes(labels), KEY))
-
-
 def split_trial(rows: DataFrame, period: Period) -> tuple[GoldFit, DataFrame, DataFrame]:
-    """The fit on all rows before a period, and the labelled gold rows before and within it."""
+    """The fit on all rows before a period, and the gold rows with an outcome before and in it."""
     fit = GoldFit.fit_before(rows, period.start)
-    gold = fit.transform(rows.where(F.col(LABEL).isNotNull()), (LABEL,))
+    gold = fit.transform(rows.where(has_outcome()), [LABEL])
     return fit, gold.where(F.col(DATE) < period.start), gold.where(period.holds())
 
 
-def train(silver: DataFrame, labels: DataFrame, cutoff: date, path: str) -> None:
+def train(rows: DataFrame, cutoff: date, path: str) -> None:
     """Fit the features and the model on the snapshots before a day, and store both."""
-    fit = GoldFit.fit_before(silver, cutoff)
-    fit.save(f"{path}/fit")
-    model = RiskModel.fit(training_rows(silver, labels, fit, cutoff))
-    model.save(silver.sparkSession, f"{path}/weights")
+    fit, earlier, _ = split_trial(rows, Period(cutoff, date.max))
+    spark = rows.sparkSession
+    side_by_side(
+        spark,
+        lambda: fit.save(f"{path}/fit"),
+        lambda: RiskModel.fit(earlier).save(spark, f"{path}/weights"),
+    )
 
 
-def score(silver: DataFrame, path: str) -> DataFrame:
-    """Each key's probability of default by a stored model; the mean if it has several rows."""
-    gold, model = _load(silver, path)
-    rows = gold.select(*KEY, model.probability().alias(PROBABILITY))
-    return rows.groupBy(*KEY).agg(F.avg(PROBABILITY).alias(PROBABILITY))
+def score(silver: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Each key's probability of default by a stored model; the mean if it has several rows.
+
+    ``keep`` names input columns that have one value per key, such as the label.
+    """
+    gold, model = _load(silver, path, keep)
+    rows = gold.select(*KEY, *keep, model.probability().alias(PROBABILITY))
+    return rows.groupBy(*KEY, *keep).agg(F.avg(PROBABILITY).alias(PROBABILITY))
 
 
 def explain(silver: DataFrame, path: str, count: int = MAX_REASONS) -> DataFrame:
@@ -86,7 +80,6 @@ def explain(silver: DataFrame, path: str, count: int = MAX_REASONS) -> DataFrame
     speaks against has one row without a reason.
     """
     gold, model = _load(silver, path)
-    contributions = model.contributions()
     reasons = F.array(
         *(
             F.struct(
@@ -94,7 +87,7 @@ def explain(silver: DataFrame, path: str, count: int = MAX_REASONS) -> DataFrame
                 F.lit(feature).alias("feature_name"),
                 F.max(feature).cast("double").alias("feature_value"),
             )
-            for feature, shift in contributions.items()
+            for feature, shift in model.contributions.items()
         )
     ).cast("array<struct<contribution: double, feature_name: string, feature_value: double>>")
     adverse = F.filter(F.sort_array(reasons, asc=False), lambda reason: reason.contribution > 0)
@@ -113,12 +106,9 @@ def explain(silver: DataFrame, path: str, count: int = MAX_REASONS) -> DataFrame
     )
 
 
-def backtest(
-    silver: DataFrame, labels: DataFrame, periods: Sequence[Period], scores_path: str
-) -> DataFrame:
+def backtest(rows: DataFrame, periods: Sequence[Period], scores_path: str) -> DataFrame:
     """Train afresh before each period, store its cases' probabilities, and report how they did."""
-    spark = silver.sparkSession
-    rows = with_outcomes(silver, labels)
+    spark = rows.sparkSession
 
     def scored_cases(period: Period) -> DataFrame:
         _, earlier, within = split_trial(rows, period)
@@ -129,7 +119,7 @@ def backtest(
     stored = write_parquet(scores.agg(F.avg(PROBABILITY).alias(PROBABILITY)), scores_path)
 
     is_default = F.col(LABEL) == 1
-    cases = rows.select(*KEY, LABEL).dropna().distinct()
+    cases = rows.where(has_outcome()).select(*KEY, LABEL).distinct()
     counts = [
         F.struct(
             F.lit(period.start).alias("quarter_start"),
@@ -149,7 +139,10 @@ def backtest(
     )
 
 
-def _load(silver: DataFrame, path: str) -> tuple[DataFrame, RiskModel]:
+def _load(silver: DataFrame, path: str, keep: Sequence[str] = ()) -> list:
     spark = silver.sparkSession
-    gold = GoldFit.load(spark, f"{path}/fit").transform(keyed(silver))
-    return gold, RiskModel.load(spark, f"{path}/weights")
+    return side_by_side(
+        spark,
+        lambda: GoldFit.load(spark, f"{path}/fit").transform(keyed(silver), keep),
+        lambda: RiskModel.load(spark, f"{path}/weights"),
+    )

@@ -11,15 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.layouts import CUSTOMER, DATE, KEY
+from lendloom.layouts import CUSTOMER, DATE
 from lendloom.models import clicks, defaults, selection, stand_ins
-from lendloom.models.evaluation import PROBABILITY
 from lendloom.models.logistic import fit_scorecard
 from lendloom.operators.neighbours import nearest_neighbours
+from lendloom.operators.rows import with_all
 from lendloom.plans.cleaning import cleaned_clickstream, cleaned_financials
-from lendloom.plans.gold import GOLD_INPUTS, GoldFit
-from lendloom.plans.jobs import FREEZE_DATE
-from lendloom.plans.labels import LABEL
+from lendloom.plans.gold import FREEZE_DATE, GoldFit, stage_inputs
+from lendloom.plans.labels import LABEL, has_outcome, labelled_silver
 from lendloom.plans.silver import silver_of
 from lendloom.sources.files import write_parquet
 from lendloom.sources.scratch import output_folder
@@ -30,9 +29,9 @@ def default_scorecard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = FREEZE_DATE
 ) -> DataFrame:
     """Fit and store a readable logistic scorecard for default on the gold features."""
-    silver, labels = _learning_tables(spark, data_dir)
-    rows = defaults.training_rows(silver, labels, GoldFit.fit_before(silver, cutoff), cutoff)
-    return write_parquet(fit_scorecard(rows), f"{output_folder(spark, output_dir)}/scorecard")
+    rows = stage_inputs(labelled_silver(spark, data_dir).where(F.col(DATE) < cutoff), [LABEL])
+    gold = GoldFit.fit(rows, exact=True).transform(rows.where(has_outcome()), [LABEL])
+    return write_parquet(fit_scorecard(gold), f"{output_folder(spark, output_dir)}/scorecard")
 
 
 def default_risk_model(
@@ -40,11 +39,9 @@ def default_risk_model(
 ) -> DataFrame:
     """Train and store a default model, and score every later snapshot with the stored model."""
     path = f"{output_folder(spark, output_dir)}/risk_model"
-    silver, labels = _learning_tables(spark, data_dir)
-    defaults.train(silver, labels, cutoff, path)
-    scores = defaults.score(silver.where(F.col(DATE) >= cutoff), path)
-    outcomes = labels.where(F.col(DATE) >= cutoff)
-    return scores.join(outcomes, KEY, "left").select(*KEY, LABEL, PROBABILITY)
+    rows = _learning_rows(spark, data_dir)
+    defaults.train(rows, cutoff, path)
+    return defaults.score(rows.where(F.col(DATE) >= cutoff), path, [LABEL])
 
 
 def default_score_reasons(
@@ -52,9 +49,9 @@ def default_score_reasons(
 ) -> DataFrame:
     """Give each scored snapshot the features that raise its default probability most."""
     path = f"{output_folder(spark, output_dir)}/risk_model"
-    silver, labels = _learning_tables(spark, data_dir)
-    defaults.train(silver, labels, cutoff, path)
-    return defaults.explain(silver.where(F.col(DATE) >= cutoff), path)
+    rows = _learning_rows(spark, data_dir)
+    defaults.train(rows, cutoff, path)
+    return defaults.explain(rows.where(F.col(DATE) >= cutoff), path)
 
 
 def default_backtest(
@@ -63,7 +60,7 @@ def default_backtest(
     """Test quarter by quarter whether the features predict defaults, training on the past only."""
     path = f"{output_folder(spark, output_dir)}/backtest_scores"
     periods = defaults.quarters(date(year, 1, 1), 4)
-    return defaults.backtest(*_learning_tables(spark, data_dir), periods, path)
+    return defaults.backtest(_learning_rows(spark, data_dir), periods, path)
 
 
 def default_model_selection(
@@ -76,7 +73,7 @@ def default_model_selection(
     """Compare model families and settings over successive quarters, and store the best."""
     path = f"{output_folder(spark, output_dir)}/selected_model"
     periods = defaults.quarters(first_trial, trials)
-    return selection.select_model(*_learning_tables(spark, data_dir), periods, path)
+    return selection.select_model(_learning_rows(spark, data_dir), periods, path)
 
 
 def income_model(spark: SparkSession, data_dir: str, cutoff: date = FREEZE_DATE) -> DataFrame:
@@ -121,7 +118,5 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_clickstream(read_table(spark, data_dir, "clickstream"))
 
 
-def _learning_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    silver = silver_of(spark, data_dir).select(GOLD_INPUTS)
-    stored = write_parquet(silver, output_folder(spark))
-    return stored, read_table(spark, data_dir, "default_labels")
+def _learning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_inputs(with_all(labelled_silver(spark, data_dir), [DATE]), [LABEL])

@@ -1,50 +1,43 @@
-"""Logistic models of default, fitted by Spark ML and stored as a small table of weights."""
+"""Logistic models of default, each stored as a small table of weights."""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.models.terms import Terms, as_vector, feature_of, risk_terms, scorecard_terms
+from lendloom.models.terms import Terms, feature_of, risk_terms, scorecard_terms
+from lendloom.operators.regression import fit_logistic
+from lendloom.operators.rows import select_features
 from lendloom.plans.labels import LABEL
-from lendloom.sources.files import read_parquet, write_parquet
-from lendloom.sources.scratch import checkpoint, small_table
+from lendloom.sources.files import write_parquet
+from lendloom.sources.scratch import small_table, stage
 
 # The scorecard adds this times the sum of its squared weights to the mean logistic loss.
 SCORECARD_PENALTY = 0.0005
 
-# The risk model's pull toward zero weights is fixed, so it fades as the training rows grow.
-PRIOR_STRENGTH = 100
+# The risk model's pull toward zero weights is worth a fixed number of rows, so it fades as the
+# training rows grow. A slight penalty beside it settles the weight of a term that never varies.
+PRIOR_ROWS = 100
+_SLIGHT_PENALTY = 1e-8
+_RISK_TOLERANCE = 1e-5
 
 _BASE = "base"
-
-
-def training_set(labelled: DataFrame, terms: Terms) -> DataFrame:
-    """The ``label`` and ``features`` of labelled gold rows, stored for the passes of a fit."""
-    label = F.col(LABEL).cast("double").alias("label")
-    return checkpoint(labelled.select(label, as_vector(terms.values())))
+_SCORECARD_TABLE = "term string, weight double, train_rows bigint"
+_WEIGHT_TABLE = "term string, weight double, mean double"
 
 
 def fit_scorecard(labelled: DataFrame) -> DataFrame:
     """The intercept and the weight of each scorecard term; all null without both outcomes."""
     terms = scorecard_terms()
-    training = training_set(labelled, terms)
-    rows, defaults = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    weights = [None] * (len(terms) + 1)
-    if 0 < defaults < rows:
-        # Spark halves its penalty, and would apply it to standardised terms unless told not to.
-        model = LogisticRegression(
-            regParam=2 * SCORECARD_PENALTY, standardization=False, tol=1e-9, maxIter=1_000
-        ).fit(training)
-        weights = [model.intercept, *model.coefficients]
-    table = [(term, weight, rows) for term, weight in zip(["intercept", *terms], weights)]
-    return small_table(labelled.sparkSession, table, "term string, weight double, train_rows bigint")
+    fit = fit_logistic(_examples(labelled, terms), SCORECARD_PENALTY)
+    weights = [fit.intercept, *(fit.weights or [None] * len(terms))]
+    rows = [(term, weight, fit.rows) for term, weight in zip(["intercept", *terms], weights)]
+    return small_table(labelled.sparkSession, rows, _SCORECARD_TABLE)
 
 
 @dataclass(frozen=True)
@@ -61,34 +54,36 @@ class RiskModel:
     def fit(cls, labelled: DataFrame) -> RiskModel:
         """Learn from labelled gold rows. Without both outcomes, everyone gets the smoothed rate."""
         terms = risk_terms()
-        training = training_set(labelled, terms)
-        rows, defaults = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if not 0 < defaults < rows:
-            return cls(math.log((defaults + 0.5) / (rows - defaults + 0.5)), {})
-        means = training.agg(Summarizer.mean(F.col("features"))).first()[0]
-        model = LogisticRegression(regParam=PRIOR_STRENGTH / rows).fit(training)
-        weights = zip(model.coefficients.toArray().tolist(), means.toArray().tolist())
-        return cls(model.intercept + float(model.coefficients.dot(means)), dict(zip(terms, weights)))
+        fit = fit_logistic(_examples(labelled, terms), _SLIGHT_PENALTY, PRIOR_ROWS, _RISK_TOLERANCE)
+        if fit.weights is None:
+            return cls(math.log((fit.positives + 0.5) / (fit.rows - fit.positives + 0.5)), {})
+        weights = dict(zip(terms, zip(fit.weights, fit.means)))
+        return cls(fit.intercept + sum(weight * mean for weight, mean in weights.values()), weights)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
         """A model stored by ``save``."""
-        stored = {term: (weight, mean) for term, weight, mean in read_parquet(spark, path).collect()}
+        rows = spark.read.schema(_WEIGHT_TABLE).parquet(path).collect()
+        stored = {term: (weight, mean) for term, weight, mean in rows}
         return cls(stored.pop(_BASE)[0], dict(sorted(stored.items())))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model with one row per term."""
         rows = [(_BASE, self.base, None), *((term, *fit) for term, fit in self.weights.items())]
-        write_parquet(small_table(spark, rows, "term string, weight double, mean double"), path)
+        write_parquet(small_table(spark, rows, _WEIGHT_TABLE), path)
 
+    @cached_property
     def contributions(self) -> dict[str, Column]:
         """How far each gold feature moves a row's log-odds from those of the average snapshot."""
         terms, parts = risk_terms(), defaultdict(list)
         for term, (weight, mean) in self.weights.items():
-            if weight:
-                parts[feature_of(term)].append((terms[term] - mean) * weight)
+            parts[feature_of(term)].append((terms[term] - mean) * weight)
         return {feature: sum(shifts[1:], shifts[0]) for feature, shifts in parts.items()}
 
     def probability(self) -> Column:
         """A gold row's probability of default."""
-        return 1 / (1 + F.exp(-sum(self.contributions().values(), F.lit(self.base))))
+        return 1 / (1 + F.exp(-sum(self.contributions.values(), F.lit(self.base))))
+
+
+def _examples(labelled: DataFrame, terms: Terms) -> DataFrame:
+    return stage(select_features(labelled.withColumns(terms), [LABEL, *terms]))

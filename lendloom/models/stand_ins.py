@@ -22,7 +22,7 @@ from lendloom.models.terms import as_vector, compressed, indicators, limited
 from lendloom.operators.categories import encode_categories, fit_categories
 from lendloom.operators.rows import with_all
 from lendloom.plans.cleaning import FINANCIAL_DEFAULTS, FINANCIAL_NUMBERS, keyed
-from lendloom.sources.scratch import checkpoint
+from lendloom.sources.scratch import checkpoint, stage
 
 # A rating is a class if it holds at least one in a hundred of the training rows.
 CLASS_ONE_IN = 100
@@ -52,7 +52,7 @@ def estimate_incomes(silver: DataFrame, cutoff: date) -> DataFrame:
     weight and each step is one pass over the rows.
     """
     usable = with_all(keyed(silver), ["annual_income"])
-    rows = checkpoint(usable.select(*KEY, "occupation", *_INCOME_CLUES, known_income().alias("income")))
+    rows = stage(usable.select(*KEY, "occupation", *_INCOME_CLUES, known_income().alias("income")))
     earlier = rows.where((F.col(DATE) < cutoff) & F.col("income").isNotNull())
     vocabulary = fit_categories(earlier, ["occupation"])
     examples = encode_categories(rows, vocabulary, ["occupation"]).select(
@@ -78,7 +78,7 @@ def estimate_incomes(silver: DataFrame, cutoff: date) -> DataFrame:
 
 def estimate_ratings(financials: DataFrame, cutoff: date) -> DataFrame:
     """Learn the credit rating from cleaned financials before a day, and predict each later key's."""
-    rows = checkpoint(keyed(financials).select(*KEY, "credit_mix", *FINANCIAL_NUMBERS, *_RATING_HABITS))
+    rows = stage(keyed(financials).select(*KEY, "credit_mix", *FINANCIAL_NUMBERS, *_RATING_HABITS))
     earlier = rows.where(F.col(DATE) < cutoff)
     classes = _rating_classes(earlier)
     listed = F.lit(classes).cast("array<string>")

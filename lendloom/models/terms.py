@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendloom.functions import ColumnOrName, as_column
+from lendloom.functions import ColumnOrName, as_column, built_once
 from lendloom.functions.features import flag
 from lendloom.functions.parsing import finite
 from lendloom.layouts import MEASURES
 from lendloom.plans.gold import CODES
 from lendloom.plans.publishing import BLOWN_RATIO
 
-# A term is named after its feature, followed by a colon and a qualifier if the feature has several.
-Terms = Mapping[str, Column]
+# A term is named after its feature, with a colon and a qualifier if the feature has several.
+Terms = dict[str, Column]
 
 FLAGS = ["has_loans", "has_overdue", "high_utilization", "no_clicks", "age_missing"]
 
@@ -39,18 +39,19 @@ def limited(column: ColumnOrName, low: float, high: float) -> Column:
     return F.least(F.greatest(column, F.lit(low)), F.lit(high))
 
 
-def indicators(code: str, levels: int = COMMON_CODES) -> dict[str, Column]:
+def indicators(code: str, levels: int = COMMON_CODES) -> Terms:
     """One flag for each of a category's commonest codes."""
     return {f"{code}:{level}": flag(F.col(code) == level) for level in range(levels)}
 
 
-def compressed(name: str, column: ColumnOrName | None = None) -> dict[str, Column]:
+def compressed(name: str, column: ColumnOrName | None = None) -> Terms:
     """A number on a signed logarithmic scale, which tames junk values, and a flag for its gaps."""
     value = finite(as_column(name if column is None else column))
     scaled = F.signum(value) * F.log1p(F.abs(value))
     return {name: F.coalesce(scaled, F.lit(0.0)), f"{name}:missing": flag(value.isNull())}
 
 
+@built_once
 def scorecard_terms() -> Terms:
     """A short list of terms whose weights a credit officer can read as they are."""
     return {
@@ -60,6 +61,7 @@ def scorecard_terms() -> Terms:
     }
 
 
+@built_once
 def risk_terms() -> Terms:
     """Terms for every gold feature. A ratio blown up by a missing income counts as unknown."""
     terms = {name: F.col(name) for name in [*FLAGS, *MEASURES]}

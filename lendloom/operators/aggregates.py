@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.operators.rows import quoted, select_features
+
 
 def aggregate_snapshots(
     df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
@@ -20,8 +22,11 @@ def first_seen(df: DataFrame, key: str, date: str, name: str = "first_seen") ->
     return aggregate_snapshots(df, [key], {name: F.min(date)})
 
 
-def greatest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest whole row, comparing the ``order`` columns in turn with null lowest."""
-    others = [name for name in df.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(winner).select(*keys, "_row.*").select(*df.columns)
+def greatest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Each key's greatest whole row, with null lowest.
+
+    The ``order`` columns are compared first and then all others, so a tie never falls to chance.
+    """
+    others = [name for name in df.columns if name not in [*keys, *order]]
+    winner = F.max(F.struct(*map(quoted, [*order, *others]))).alias("_row")
+    return select_features(df.groupBy(*keys).agg(winner).select(*keys, "_row.*"), df.columns)

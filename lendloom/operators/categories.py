@@ -8,31 +8,55 @@ unseen. Categories added later have ``is_new`` set and codes above n.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.operators.joins import Lookup
 from lendloom.operators.ordering import rank_within
-from lendloom.operators.rows import melt
-from lendloom.session import INLINE_LABELS, setting
+from lendloom.operators.rows import melt, with_all
+from lendloom.session import LISTED_LABELS, setting
+from lendloom.sources.scratch import small_table
 
 # The label that Spark ML's own indexer gives to the code for null and unseen values.
 UNKNOWN_LABEL = "__unknown"
 
 _ENTRY = ["column_name", "category"]
-_MAX_INLINE_LENGTH = 4_096
+_VOCABULARY = "column_name string, category string, row_count bigint, code int"
+
+# A longer label is never collected, and a longer list is joined instead of searched.
+_LONGEST_LISTED = 4_096
+_MOST_SEARCHED = 256
 
 
 def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of rows of each non-null value, for all the columns in one pass."""
-    values = melt(df, [], columns, "string", values="category").dropna()
-    return values.groupBy(*_ENTRY).agg(F.count("*").alias("row_count"))
+    values = with_all(melt(df, [], columns, "string"), ["value"])
+    return values.groupBy("column_name", F.col("value").alias("category")).agg(
+        F.count("*").alias("row_count")
+    )
 
 
 def fit_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rank each column's values by falling row count, with ties in text order."""
-    return _rank(count_categories(df, columns))
+    """Rank each column's values by falling row count, with ties in text order.
+
+    Counts that are few and short are collected and ranked at once. Any others are ranked by Spark,
+    which reads ``df`` a second time.
+    """
+    counts = count_categories(df, columns)
+    most = setting(df.sparkSession, LISTED_LABELS)
+    entries = counts.withColumn("category", _listable()).limit(most + 1).collect()
+    if len(entries) > most or any(entry.category is None for entry in entries):
+        return _rank(counts)
+    entries.sort(key=lambda entry: (entry.column_name, -entry.row_count, entry.category))
+    ranked = [
+        (*entry, code)
+        for _, of_column in groupby(entries, lambda entry: entry.column_name)
+        for code, entry in enumerate(of_column)
+    ]
+    return small_table(df.sparkSession, ranked, _VOCABULARY)
 
 
 def new_categories(vocabulary: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,6 +66,7 @@ def new_categories(vocabulary: DataFrame, df: DataFrame, columns: Sequence[str])
         F.greatest(F.max("code") + 1, F.count_if(_is_fitted(vocabulary)) + 1).alias("_first_free")
     )
     code = F.col("code") + F.coalesce("_first_free", F.lit(1))
+    # There is one first free code per encoded column.
     return (
         _rank(unseen)
         .join(F.broadcast(first_free), "column_name", "left")
@@ -53,27 +78,13 @@ class CategoryEncoder:
     """Applies a vocabulary to any number of tables, after reading it once.
 
     A short vocabulary becomes a literal list that is searched in place, most frequent category
-    first. A long one is joined, and its labels stay in the table instead of the column metadata.
+    first, and a longer one is joined. Beyond the session's limit on listed labels, the column
+    metadata gives only their number.
     """
 
     def __init__(self, vocabulary: DataFrame, columns: Sequence[str]):
         self.columns = list(columns)
-        is_short = (F.col("code") < setting(vocabulary.sparkSession, INLINE_LABELS)) & (
-            F.length("category") <= _MAX_INLINE_LENGTH
-        )
-        summaries = (
-            vocabulary.where(F.col("column_name").isin(self.columns))
-            .groupBy("column_name")
-            .agg(
-                F.count_if(_is_fitted(vocabulary)).alias("unknown_code"),
-                F.max("code").alias("last_code"),
-                F.bool_and(is_short).alias("is_short"),
-                F.collect_list(F.when(is_short, F.struct("code", "category"))).alias("entries"),
-            )
-        )
-        found = {row.column_name: row for row in summaries.collect()}
-        empty = Row(unknown_code=0, last_code=0, is_short=True, entries=[])
-        self._summaries = {name: found.get(name, empty) for name in self.columns}
+        self._codes = _read_codes(vocabulary, self.columns)
         self._lookups = {
             name: Lookup(
                 vocabulary.where(F.col("column_name") == name).select(
@@ -81,32 +92,32 @@ class CategoryEncoder:
                 ),
                 [f"_text_{name}"],
             )
-            for name, summary in self._summaries.items()
-            if not summary.is_short
+            for name, codes in self._codes.items()
+            if codes.labels is None or codes.size > _MOST_SEARCHED
         }
+        self._encoded = [self._code(name) for name in self.columns]
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_idx`` for each column, as a double that Spark ML knows is categorical."""
         for name, lookup in self._lookups.items():
             df = lookup.join(df.withColumn(f"_text_{name}", F.col(name).cast("string")))
         helpers = [f"{prefix}{name}" for name in self._lookups for prefix in ("_text_", "_code_")]
-        return df.select("*", *map(self._code, self.columns)).drop(*helpers)
+        return df.select("*", *self._encoded).drop(*helpers)
 
     def _code(self, name: str) -> Column:
-        summary = self._summaries[name]
-        size = max(summary.last_code, summary.unknown_code) + 1
-        nominal = {"type": "nominal", "name": f"{name}_idx"}
-        if summary.is_short:
-            categories = dict(map(tuple, summary.entries))
-            labels = [categories.get(code) for code in range(size)]
-            nominal["vals"] = [UNKNOWN_LABEL if label is None else label for label in labels]
+        unknown, size, labels = self._codes[name]
+        if name in self._lookups:
+            code = F.col(f"_code_{name}")
+        else:
             listed = F.lit(labels).cast("array<string>")
             place = F.array_position(listed, F.col(name).cast("string"))
             code = F.when(place > 0, place - 1)
-        else:
+        nominal = {"type": "nominal", "name": f"{name}_idx"}
+        if labels is None:
             nominal["num_vals"] = size
-            code = F.col(f"_code_{name}")
-        code = F.coalesce(code, F.lit(summary.unknown_code)).cast("double")
+        else:
+            nominal["vals"] = [UNKNOWN_LABEL if label is None else label for label in labels]
+        code = F.coalesce(code, F.lit(unknown)).cast("double")
         return code.alias(f"{name}_idx", metadata={"ml_attr": nominal})
 
 
@@ -115,6 +126,42 @@ def encode_categories(df: DataFrame, vocabulary: DataFrame, columns: Sequence[st
     return CategoryEncoder(vocabulary, columns).encode(df)
 
 
+class _Codes(NamedTuple):
+    """A column's code for the unknown, its number of codes, and their labels if they are listed."""
+
+    unknown: int
+    size: int
+    labels: list[str | None] | None
+
+
+def _read_codes(vocabulary: DataFrame, columns: Sequence[str]) -> dict[str, _Codes]:
+    most = setting(vocabulary.sparkSession, LISTED_LABELS)
+    is_fitted = _is_fitted(vocabulary).alias("is_fitted")
+    # Only the code for the unknown has no entry, so two codes more reveal a list that goes on.
+    first_entries = (
+        vocabulary.where(F.col("column_name").isin(columns) & (F.col("code") < most + 2))
+        .select("column_name", "code", _listable().alias("category"), is_fitted)
+        .collect()
+    )
+
+    def read(name: str) -> _Codes:
+        entries = [entry for entry in first_entries if entry.column_name == name]
+        if all(entry.code < most and entry.category is not None for entry in entries):
+            labels = {entry.code: entry.category for entry in entries}
+            unknown = sum(entry.is_fitted for entry in entries)
+            size = max([unknown, *labels]) + 1
+            return _Codes(unknown, size, [labels.get(code) for code in range(size)])
+        of_column = vocabulary.where(F.col("column_name") == name)
+        unknown, last = of_column.agg(F.count_if(_is_fitted(vocabulary)), F.max("code")).first()
+        return _Codes(unknown, max(unknown, last) + 1, None)
+
+    return {name: read(name) for name in columns}
+
+
+def _listable() -> Column:
+    return F.when(F.length("category") <= _LONGEST_LISTED, F.col("category"))
+
+
 def _rank(counts: DataFrame) -> DataFrame:
     ranked = rank_within(counts, ["column_name"], [F.desc("row_count"), "category"], "code")
     return ranked.withColumn("code", F.col("code").cast("int"))

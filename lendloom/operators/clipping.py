@@ -5,14 +5,19 @@ from __future__ import annotations
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import stack
 from lendloom.session import ROWS_PER_TASK, setting
-from lendloom.sources.scratch import checkpoint
+from lendloom.sources.scratch import checkpoint, stage
+
+# A task that can take so many whole rows can take this many times as many bare numbers.
+_NUMBERS_PER_ROW = 10
 
 _SUMMARY = {
     "rounds": "int",
@@ -33,9 +38,10 @@ def clip_extremes(df: DataFrame, by: str, value: str, deviations: float = 3.0) -
     Larger ones take a distributed aggregation per pass, which only narrows a stored interval.
     The group column may not be null.
     """
-    rows = checkpoint(df.select(by, F.col(value).cast("double").alias("_value")))
+    rows = stage(df.select(by, F.col(value).cast("double").alias("_value")))
+    most = setting(df.sparkSession, ROWS_PER_TASK) * _NUMBERS_PER_ROW
     sizes = rows.groupBy(by).agg(F.count("*").alias("_size"))
-    large = Lookup(sizes.where(F.col("_size") > setting(df.sparkSession, ROWS_PER_TASK)), [by])
+    large = Lookup(sizes.where(F.col("_size") > most), [by])
     if large.is_empty:
         return _clip_in_tasks(rows, by, deviations)
     small = _clip_in_tasks(large.join(rows, "left_anti"), by, deviations)
@@ -43,7 +49,11 @@ def clip_extremes(df: DataFrame, by: str, value: str, deviations: float = 3.0) -
 
 
 def _clip_in_tasks(rows: DataFrame, by: str, deviations: float) -> DataFrame:
-    def clip(group: pd.DataFrame) -> pd.DataFrame:
+    columns = {by: dict(rows.dtypes)[by], **_SUMMARY}
+    summary = StructType.fromDDL(", ".join(map(" ".join, columns.items())))
+    schema = to_arrow_schema(summary)
+
+    def clip(group: pa.Table) -> pa.Table:
         kept, passes = np.sort(group["_value"].to_numpy()), 0
         while kept[0] < kept[-1]:
             extreme = np.abs(kept - kept.mean()) > deviations * kept.std(ddof=1)
@@ -52,10 +62,10 @@ def _clip_in_tasks(rows: DataFrame, by: str, deviations: float) -> DataFrame:
             kept, passes = kept[~extreme], passes + 1
         spread = kept.std(ddof=1) if len(kept) > 1 else None
         counts = [passes, len(kept), len(group) - len(kept)]
-        return pd.DataFrame([[group[by].iloc[0], *counts, kept[0], kept[-1], kept.mean(), spread]])
+        row = [group[by][0].as_py(), *counts, kept[0], kept[-1], kept.mean(), spread]
+        return pa.table([[cell] for cell in row], schema=schema)
 
-    columns = {by: dict(rows.dtypes)[by], **_SUMMARY}
-    return rows.groupBy(by).applyInPandas(clip, ", ".join(map(" ".join, columns.items())))
+    return rows.groupBy(by).applyInArrow(clip, summary)
 
 
 def _clip_in_passes(rows: DataFrame, groups: Lookup, by: str, deviations: float) -> DataFrame:

@@ -26,7 +26,7 @@ def quantiles_to_date(df: DataFrame, period: str, wanted: Mapping[str, Sequence[
     value = F.nanvl("value", F.lit(None))
     midpoints = F.expr(f"array({', '.join(f'{(n + 0.5) / _POINTS}D' for n in range(_POINTS))})")
     summaries = (
-        melt(df, [period], list(wanted), "double")
+        melt(df, [period], list(wanted))
         .groupBy("column_name", period)
         .agg(
             F.count(value).alias("rows"),

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.operators.rows import quoted, stack, with_all
+from lendloom.operators.rows import select_features, stack, with_all
 from lendloom.operators.skew import HotKeys
 from lendloom.session import BROADCAST_BYTES, setting
 from lendloom.sources.scratch import checkpoint
@@ -128,4 +128,4 @@ def reject_shared_columns(tables: Sequence[DataFrame], keys: Sequence[str]) -> N
 
 def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
     added = joined.columns[len(left.columns) :]
-    return joined.select(*map(quoted, [*left.columns, *added]))
+    return select_features(joined, [*left.columns, *added])

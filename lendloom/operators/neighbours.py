@@ -1,14 +1,15 @@
-"""Approximate nearest neighbours, with work that grows linearly and no all-pairs join.
+"""Approximate nearest neighbours, with work that grows almost linearly and no all-pairs join.
 
 Points are sorted by which side of a series of random planes they lie on, as in an LSH forest
 (Bawa, Condie and Ganesan, 2005), so that close points tend to sort together. The order is cut into
 blocks of equal size, and each block is searched exactly. Several orders make up for the
-neighbours that any one of them separates. Blocks are cut by rank, not by content, so even a mass
-of identical points cannot make one large.
+neighbours that any one of them separates, and their number grows with the logarithm of the data.
+Blocks are cut by rank, not by content, so even a mass of identical points cannot make one large.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,24 +20,27 @@ from pyspark.sql import functions as F
 from lendloom.operators.ordering import running_total
 
 _PLANES = 62
+_FEWEST_ORDERS = 4
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, vector: str, count: int, orders: int = 4, block_size: int = 2_048
+    points: DataFrame, key: str, vector: str, count: int, block_size: int = 1_024
 ) -> DataFrame:
     """For each point, ``count`` others with ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
     Distances are Euclidean and true; only the choice of neighbours is approximate. ``points`` is
-    read twice, and its keys are unique and not null.
+    read several times, and its keys are unique and not null.
     """
     if block_size <= count:
         raise ValueError("A block must hold more points than there are neighbours to find.")
     points = points.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
+    # One order more for every eightfold growth keeps the choice of neighbours about as good.
+    orders = max(_FEWEST_ORDERS, math.ceil(math.log(1 + points.count() / block_size, 8)) + 1)
     ranked = running_total(_sort_codes(points, orders), ["order"], ["code", "id"], F.lit(1))
     # The last points join the block before them, so that no block is too small to search.
     last_block = F.greatest(F.floor(F.col("group_total") / block_size) - 1, F.lit(0))
     block = F.least(F.floor(F.col("total_before") / block_size), last_block).alias("block")
-    candidates = _search_blocks(ranked.select("order", block, "id", "vector"), count)
+    candidates = _search_blocks(ranked.select("order", block, "id").join(points, "id"), count)
     closest = F.slice(F.array_sort(F.collect_set(F.struct("distance", "neighbour_id"))), 1, count)
     return (
         candidates.groupBy("id")
@@ -65,11 +69,11 @@ def _sort_codes(points: DataFrame, orders: int) -> DataFrame:
             vectors = batch["vector"].flatten().to_numpy().reshape(-1, normals.shape[2])
             for order in range(orders):
                 codes = (vectors @ normals[order].T > offsets[order]) @ bit_values
-                numbered = batch.append_column("order", pa.array(np.full(len(codes), order)))
-                yield numbered.append_column("code", pa.array(codes))
+                columns = {"id": batch["id"], "order": np.full(len(codes), order), "code": codes}
+                yield pa.record_batch(columns)
 
     id_type = dict(points.dtypes)["id"]
-    return points.mapInArrow(encode, f"id {id_type}, vector array<double>, order long, code long")
+    return points.mapInArrow(encode, f"id {id_type}, order long, code long")
 
 
 def _search_blocks(blocks: DataFrame, count: int) -> DataFrame:
@@ -93,4 +97,7 @@ def _search_blocks(blocks: DataFrame, count: int) -> DataFrame:
 
     id_type = dict(blocks.dtypes)["id"]
     schema = f"id {id_type}, neighbour_id {id_type}, distance double"
-    return blocks.groupBy("order", "block").applyInArrow(search, schema)
+    # The search costs far more than its rows weigh, so Spark is told how many tasks to use.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = blocks.repartition(tasks, "order", "block")
+    return spread.groupBy("order", "block").applyInArrow(search, schema)

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.functions.features import above_flag, bucket_by_edges, replace_negative
+from lendloom.operators.narrowing import narrow_down
 from lendloom.operators.ordering import running_total
-from lendloom.operators.rows import melt
+from lendloom.operators.rows import melt, quoted, with_all
 from lendloom.sources.scratch import small_table
 
 # How far an approximate quantile's rank may be off, as a share of the values.
@@ -22,7 +23,7 @@ RANK_ERROR = 0.001
 QUARTILES = (25, 50, 75)
 DECILES = tuple(range(10, 100, 10))
 
-_SCHEMA = "column_name string, pct int, quantile_value double, value_count bigint"
+QUANTILE_TABLE = "column_name string, pct int, quantile_value double, value_count bigint"
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class Quantiles:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per column and percent."""
-        return small_table(spark, [(*key, *fit) for key, fit in self.fitted.items()], _SCHEMA)
+        rows = [(*key, *fit) for key, fit in self.fitted.items()]
+        return small_table(spark, rows, QUANTILE_TABLE)
 
     def value(self, column: str, percent: int) -> float | None:
         """One quantile, or None if the column had no values."""
@@ -50,70 +52,27 @@ class Quantiles:
         return [self.value(column, percent) for percent in percents]
 
 
-def exact_quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    percents: Sequence[int],
-    weight: Column | None = None,
-) -> DataFrame:
-    """One row per group and percent with ``pct``, ``quantile_value`` and ``value_count``.
-
-    Nulls are skipped and NaN counts as the greatest value. Equal values are counted before the
-    shuffle and the counts are summed range by range, so no task holds a whole group.
-    """
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).alias("quantile_value"))
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("_rows"))
-    )
-
-    def reaches(percent: Column) -> Column:
-        target = F.col("group_total") * percent
-        return (F.col("total_before") * 100 < target) & (target <= F.col("total_through") * 100)
-
-    levels = F.lit(list(percents))
-    placed = running_total(counts, by, ["quantile_value"], F.col("_rows"), F.exists(levels, reaches))
-    return placed.select(
-        *by,
-        F.explode(F.filter(levels, reaches)).alias("pct"),
-        "quantile_value",
-        F.col("group_total").alias("value_count"),
-    )
-
-
 def fit_quantiles(
     df: DataFrame, wanted: Mapping[str, Sequence[int]], exact: bool = False
 ) -> Quantiles:
-    """Fit the wanted percents of several columns in one pass, skipping null and NaN."""
-    numbers = df.select(
-        *(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in wanted)
+    """Fit the wanted percents of several columns together, skipping null and NaN.
+
+    The approximate fit reads ``df`` once. The exact one reads it a few times, so give it a stored
+    table.
+    """
+    if any(not 0 < percent <= 100 for percents in wanted.values() for percent in percents):
+        raise ValueError("A quantile's percent must be above 0 and at most 100.")
+    numbers = df.selectExpr(
+        *(f"nanvl(CAST({name} AS DOUBLE), NULL) AS {name}" for name in map(quoted, wanted))
     )
-    found = _fit_exactly(numbers, wanted) if exact else _fit_by_sketch(numbers, wanted)
+    if exact:
+        found = narrow_down(melt(numbers, [], list(wanted)), wanted, F.lit(1))
+    else:
+        found = _fit_by_sketch(numbers, wanted)
     keys = [(name, percent) for name, percents in wanted.items() for percent in percents]
     return Quantiles({key: found.get(key, (None, 0)) for key in keys})
 
 
-def _fit_exactly(numbers: DataFrame, wanted: Mapping[str, Sequence[int]]) -> Mapping:
-    percents = sorted({percent for percents in wanted.values() for percent in percents})
-    values = melt(numbers, [], list(wanted), "double")
-    return Quantiles.from_table(exact_quantiles(values, ["column_name"], "value", percents)).fitted
-
-
-def _fit_by_sketch(numbers: DataFrame, wanted: Mapping[str, Sequence[int]]) -> Mapping:
-    # Half the allowed error leaves room for rounding a rank to a whole position.
-    accuracy = round(2 / RANK_ERROR)
-    sketches = [
-        F.struct(F.percentile_approx(name, [p / 100 for p in percents], accuracy), F.count(name))
-        for name, percents in wanted.items()
-    ]
-    return {
-        (name, percent): (value, count)
-        for (name, percents), (values, count) in zip(wanted.items(), numbers.agg(*sketches).first())
-        for percent, value in zip(percents, values or [])
-    }
-
-
 def quantiles(
     df: DataFrame, column: str, percents: Sequence[int], exact: bool = False
 ) -> list[float | None]:
@@ -151,17 +110,44 @@ def quantile_bucket(
     return df.withColumn(name, bucket_by_edges(column, quantiles(df, column, percents, exact)))
 
 
-def with_decile_band(values: DataFrame, basis: DataFrame, feature: str, value: str) -> DataFrame:
+def quantile_by_group(df: DataFrame, by: Sequence[str], value: str, percent: int) -> DataFrame:
+    """One row per group with its exact ``quantile_value`` and its ``value_count``.
+
+    There may be any number of groups. Nulls are skipped and NaN counts as the greatest value.
+    Equal values are counted before the shuffle and the counts are summed range by range, so no
+    task holds a whole large group.
+    """
+    counts = with_all(df, [value]).groupBy(*by, F.col(value).alias("quantile_value")).count()
+    target = F.col("group_total") * percent
+    holds = (F.col("total_before") * 100 < target) & (target <= F.col("total_through") * 100)
+    placed = running_total(counts, by, ["quantile_value"], F.col("count"), holds)
+    return placed.select(*by, "quantile_value", F.col("group_total").alias("value_count"))
+
+
+def with_decile_band(counts: DataFrame, basis: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``band``: 1 plus the number of the basis's exact deciles strictly below the value.
 
-    Both tables are melted from a fixed list of features, so the edges are few enough to broadcast.
-    Null has band 0, and the band is null for every row of a feature without basis values.
+    Both tables are stored counts of ``rows`` per ``column_name`` and ``value``. Null has band 0,
+    and the band is null throughout a column without basis values.
     """
-    edges = (
-        exact_quantiles(basis, [feature], value, DECILES)
-        .groupBy(feature)
-        .agg(F.sort_array(F.collect_list("quantile_value")).alias("_edges"))
-    )
-    below = [(F.get("_edges", index) < F.col(value)).cast("int") for index in range(len(DECILES))]
-    band = F.when(F.col("_edges").isNotNull(), F.coalesce(sum(below, F.lit(1)), F.lit(0)))
-    return values.join(F.broadcast(edges), feature, "left").withColumn("band", band).drop("_edges")
+    deciles = Quantiles(narrow_down(basis, dict.fromkeys(columns, DECILES), F.col("rows")))
+    edges = [(name, deciles.values(name, DECILES)) for name in columns]
+    table = small_table(counts.sparkSession, edges, "column_name string, _edges array<double>")
+    below = [(F.col("_edges")[n] < F.col("value")).cast("int") for n in range(len(DECILES))]
+    band = F.when(F.col("_edges")[0].isNotNull(), F.coalesce(sum(below, F.lit(1)), F.lit(0)))
+    return counts.join(F.broadcast(table), "column_name").withColumn("band", band).drop("_edges")
+
+
+def _fit_by_sketch(numbers: DataFrame, wanted: Mapping[str, Sequence[int]]) -> Mapping:
+    # Half the allowed error leaves room for rounding a rank to a whole position.
+    accuracy = round(2 / RANK_ERROR)
+    sketches = [
+        F.struct(F.percentile_approx(name, [p / 100 for p in percents], accuracy), F.count(name))
+        for name, percents in zip(map(quoted, wanted), wanted.values())
+    ]
+    summaries = numbers.agg(*sketches).first()
+    return {
+        (name, percent): (value, count)
+        for (name, percents), (values, count) in zip(wanted.items(), summaries)
+        for percent, value in zip(percents, values or [])
+    }

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions import built_once
+from lendloom.functions.cleaning import zero_if_null
+
 Reading = Callable[[str], Column]
 
 
@@ -19,12 +21,16 @@ def quoted(name: str) -> str:
 
 def read_values(df: DataFrame, readings: Mapping[str, Reading]) -> DataFrame:
     """Replace each named column with its reading, in one projection; others pass through."""
-    return df.withColumns({name: read(name) for name, read in readings.items()})
+    return df.withColumns({name: _apply(read, name) for name, read in readings.items()})
+
 
+def dedupe_rows(df: DataFrame, derived: Collection[str] = ()) -> DataFrame:
+    """Keep one of each set of rows that are equal in every column, with nulls equal.
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Keep one of each set of rows that are equal in every column, with nulls equal."""
-    return df.distinct()
+    The ``derived`` columns follow from the others and are not compared, so Spark need not compute
+    them for a reader that has no use for them.
+    """
+    return df.dropDuplicates([name for name in df.columns if name not in derived])
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, float | str]) -> DataFrame:
@@ -34,7 +40,7 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, float | str]) -> DataFra
 
 def zero_fill(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn null into 0 across a family of columns. NaN is kept."""
-    return df.withColumns({name: F.coalesce(name, F.lit(0)) for name in columns})
+    return read_values(df, dict.fromkeys(columns, zero_if_null))
 
 
 def select_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,12 +49,12 @@ def select_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     missing = [name for name in columns if name.lower() not in present]
     if missing:
         raise ValueError(f"The table lacks the columns {missing}.")
-    return df.select(*map(quoted, columns))
+    return df.selectExpr(*map(quoted, columns))
 
 
 def with_all(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have a value in every one of these columns."""
-    return df.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -57,13 +63,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def melt(
-    df: DataFrame,
-    keep: Sequence[str],
-    columns: Sequence[str],
-    as_type: str,
-    names: str = "column_name",
-    values: str = "value",
+    df: DataFrame, keep: Sequence[str], columns: Sequence[str], as_type: str = "double"
 ) -> DataFrame:
-    """One row per input row and column, so that one aggregation can serve many columns."""
-    cast = df.select(*keep, *(F.col(name).cast(as_type).alias(name) for name in columns))
-    return cast.unpivot(list(keep), list(columns), names, values)
+    """One ``column_name`` and ``value`` per row and column, so one aggregation serves them all."""
+    casts = [f"CAST({name} AS {as_type}) AS {name}" for name in map(quoted, columns)]
+    cast = df.selectExpr(*map(quoted, keep), *casts)
+    return cast.unpivot(list(map(quoted, keep)), None, "column_name", "value")
+
+
+@built_once
+def _apply(read: Reading, name: str) -> Column:
+    return read(name)

@@ -17,12 +17,16 @@ from lendloom.operators.rows import quoted, stack
 from lendloom.session import ROWS_PER_TASK, setting
 from lendloom.sources.scratch import small_table
 
-# A key outside the largest thousand holds under a thousandth of the rows, and is joined as usual.
-MAX_HOT_KEYS = 1_000
-MAX_PARTS = 1_024
+# A key outside the largest ten thousand holds under a ten-thousandth of the rows, no more than a
+# task's fair share on a large cluster. It is joined as usual.
+MAX_HOT_KEYS = 10_000
+
+# Parts fall on shuffle partitions by chance, so a few for each even them out. More would only
+# add copies of the other side.
+_PARTS_PER_PARTITION = 4
 
 # How often a key with exactly one task's worth of rows is expected to show up in the probe.
-_PROBE_HITS = 100
+_PROBE_HITS = 50
 
 
 @dataclass(frozen=True)
@@ -43,12 +47,13 @@ class HotKeys:
         spark = tables[0].sparkSession
         rows_per_task = setting(spark, ROWS_PER_TASK)
         hits_per_part = min(_PROBE_HITS, rows_per_task)
+        most_parts = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         probe = stack(
             table.select(*keys, F.lit(side).alias("_side")) for side, table in enumerate(tables)
         ).sample(hits_per_part / rows_per_task, seed=0)
         hits = [F.count_if(F.col("_side") == side) for side in range(len(tables))]
         parts = [
-            F.least(F.greatest(F.ceil(count / hits_per_part), F.lit(1)), F.lit(MAX_PARTS))
+            F.least(F.greatest(F.ceil(count / hits_per_part), F.lit(1)), F.lit(most_parts))
             .cast("int")
             .alias(f"_parts_{side}")
             for side, count in enumerate(hits)

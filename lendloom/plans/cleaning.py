@@ -8,12 +8,12 @@ a row with the default are two.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendloom import layouts
-from lendloom.functions import ColumnOrName
+from lendloom.functions import ColumnOrName, built_once
 from lendloom.functions.cleaning import (
     collapse_category,
     floor_at,
@@ -67,16 +67,31 @@ LOAN_AMOUNTS = dict.fromkeys(["loan_amt", "overdue_amt", "balance"], cast_double
 _RESULT_TYPES = {parse_date: "date", cast_int: "int", cast_double: "double"}
 
 
+def stated_occupation(occupation: ColumnOrName) -> Column:
+    """The occupation, or null where it is a placeholder."""
+    return null_if_matches(occupation, OCCUPATION_PLACEHOLDER)
+
+
+def stated_credit_mix(credit_mix: ColumnOrName) -> Column:
+    """The credit rating, or null where it is a placeholder."""
+    return null_if_in(credit_mix, CREDIT_MIX_PLACEHOLDERS)
+
+
+def loan_type_category(type_of_loan: ColumnOrName) -> Column:
+    """``Unknown``, ``Multiple`` or the one kind of loan named, in title case."""
+    return title_case(
+        collapse_category(type_of_loan, [UNSPECIFIED_LOAN_TYPE], LOAN_TYPE_SEPARATORS)
+    )
+
+
 def read_attributes(raw: DataFrame) -> DataFrame:
     """Attributes with values read and placeholders made null."""
-    occupation = partial(null_if_matches, pattern=OCCUPATION_PLACEHOLDER)
-    return _read(raw, layouts.ATTRIBUTES, {"age": cast_int, "occupation": occupation})
+    return _read(raw, layouts.ATTRIBUTES, {"age": cast_int, "occupation": stated_occupation})
 
 
 def read_financials(raw: DataFrame) -> DataFrame:
     """Financials with values read and placeholders made null."""
-    credit_mix = partial(null_if_in, placeholders=CREDIT_MIX_PLACEHOLDERS)
-    return _read(raw, layouts.FINANCIALS, {**FINANCIAL_NUMBERS, "credit_mix": credit_mix})
+    return _read(raw, layouts.FINANCIALS, {**FINANCIAL_NUMBERS, "credit_mix": stated_credit_mix})
 
 
 def read_clickstream(raw: DataFrame) -> DataFrame:
@@ -95,11 +110,16 @@ def keyed(rows: DataFrame) -> DataFrame:
     return with_all(rows, KEY)
 
 
-def loan_type_category(type_of_loan: ColumnOrName) -> Column:
-    """``Unknown``, ``Multiple`` or the one kind of loan named, in title case."""
-    return title_case(
-        collapse_category(type_of_loan, [UNSPECIFIED_LOAN_TYPE], LOAN_TYPE_SEPARATORS)
-    )
+def on_dates_of(raw: DataFrame, dated: DataFrame) -> DataFrame:
+    """The raw rows that are dated on a day which occurs in another table, already read.
+
+    The calendar bounds the number of days, so they are broadcast. A readable date has only one
+    spelling, so text is matched as it is written.
+    """
+    days = dated.select(DATE).distinct().select(F.col(DATE).cast("string").alias("_day"))
+    ((_, stored_type),) = raw.select(DATE).dtypes
+    written = F.col(DATE) if stored_type == "string" else parse_date(DATE).cast("string")
+    return raw.join(F.broadcast(days), written == F.col("_day"), "left_semi")
 
 
 def fill_attributes(attributes: DataFrame) -> DataFrame:
@@ -109,12 +129,7 @@ def fill_attributes(attributes: DataFrame) -> DataFrame:
 
 def fill_financials(financials: DataFrame) -> DataFrame:
     """The last step of cleaning financials, for rows already read and deduplicated."""
-    return fill_defaults(financials, FINANCIAL_DEFAULTS).withColumns(
-        {
-            "num_bank_accounts": floor_at("num_bank_accounts", 0),
-            "type_of_loan_clean": loan_type_category("type_of_loan"),
-        }
-    )
+    return fill_defaults(financials, FINANCIAL_DEFAULTS).withColumns(_derived_financials())
 
 
 def cleaned_attributes(raw: DataFrame) -> DataFrame:
@@ -132,15 +147,22 @@ def cleaned_clickstream(raw: DataFrame) -> DataFrame:
     return dedupe_rows(read_clickstream(raw))
 
 
+@built_once
+def _derived_financials() -> dict[str, Column]:
+    return {
+        "num_bank_accounts": floor_at("num_bank_accounts", 0),
+        "type_of_loan_clean": loan_type_category("type_of_loan"),
+    }
+
+
 def _read(raw: DataFrame, layout: Mapping[str, str], readings: Mapping[str, Reading]) -> DataFrame:
     # Headers come in any case. Known columns get their standard name, others keep theirs.
     names = [name.lower() if name.lower() in layout else name for name in raw.columns]
     rows = raw if names == raw.columns else raw.toDF(*names)
-    types = dict(rows.dtypes)
-    wanted = {DATE: parse_date, **readings}
+    types = dict(zip(names, (kind for _, kind in raw.dtypes)))
     missing = [name for name in [*KEY, *readings] if name not in types]
     if missing:
         raise ValueError(f"The table lacks the columns {missing}.")
-    return read_values(
-        rows, {name: read for name, read in wanted.items() if types[name] != _RESULT_TYPES.get(read)}
-    )
+    wanted = {DATE: parse_date, **readings}
+    unread = {name: read for name, read in wanted.items() if types[name] != _RESULT_TYPES.get(read)}
+    return read_values(rows, unread)

@@ -6,6 +6,7 @@ is kept apart from applying, so that a fit can be stored, frozen at a date and u
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -13,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendloom.functions import built_once
 from lendloom.functions.dates import days_since
 from lendloom.functions.features import (
     RATIO_EPSILON,
@@ -27,13 +29,12 @@ from lendloom.functions.features import (
 )
 from lendloom.layouts import CUSTOMER, DATE, MEASURES, ddl
 from lendloom.operators.categories import CategoryEncoder, fit_categories
-from lendloom.operators.quantiles import QUARTILES, Quantiles, fit_quantiles
+from lendloom.operators.quantiles import QUANTILE_TABLE, QUARTILES, Quantiles, fit_quantiles
 from lendloom.operators.rows import select_features, zero_fill
-from lendloom.plans.silver import build_silver
-from lendloom.session import in_parallel
+from lendloom.plans.silver import FIRST_LOAN_DATE
+from lendloom.session import side_by_side
 from lendloom.sources.files import read_parquet, write_parquet, write_partitioned
-from lendloom.sources.scratch import checkpoint, small_table
-from lendloom.sources.tables import Bronze
+from lendloom.sources.scratch import small_table, stage
 
 # The percent points that gold fits: the median age, the bar for high credit use, and the
 # quartiles of credit history.
@@ -42,6 +43,10 @@ FITTED_PERCENTS = {"age": [50], "credit_utilization_ratio": [90], "credit_histor
 TEXT_CATEGORIES = ["type_of_loan_clean", "credit_mix", "payment_of_min_amount", "payment_behaviour"]
 CATEGORIES = ["hist_bucket", *TEXT_CATEGORIES]
 CODES = [f"{name}_idx" for name in CATEGORIES]
+
+# The day on which fits are frozen unless a job is told otherwise. Later dates are built on them.
+FREEZE_DATE = date(2024, 7, 1)
+
 FIT_INPUTS = [*FITTED_PERCENTS, *TEXT_CATEGORIES]
 
 GOLD = {
@@ -71,15 +76,18 @@ GOLD_INPUTS = [
     *MEASURES,
     "total_loan_amount",
     "total_overdue_amt",
-    "first_loan_date",
+    FIRST_LOAN_DATE,
 ]
 
 
+def stage_inputs(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Store just what gold needs of silver rows built on the fly, for the passes of a fit."""
+    return stage(select_features(silver, [*GOLD_INPUTS, *keep]))
+
+
 def with_click_features(rows: DataFrame) -> DataFrame:
     """Turn null measures into 0, and add their sum and whether all of them are 0."""
-    return zero_fill(rows, MEASURES).withColumns(
-        {"session_sum": row_sum(MEASURES), "no_clicks": all_zero_flag(MEASURES)}
-    )
+    return zero_fill(rows, MEASURES).withColumns(_click_features())
 
 
 def loan_features(epsilon: float = RATIO_EPSILON) -> dict[str, Column]:
@@ -89,14 +97,13 @@ def loan_features(epsilon: float = RATIO_EPSILON) -> dict[str, Column]:
         "loan_to_income": smoothed_ratio("total_loan_amount", "annual_income", epsilon),
         "has_loans": positive_flag("total_loan_amount"),
         "has_overdue": positive_flag("total_overdue_amt"),
-        "days_since_first_loan": days_since(DATE, "first_loan_date"),
+        "days_since_first_loan": days_since(DATE, FIRST_LOAN_DATE),
     }
 
 
 def with_row_features(silver: DataFrame) -> DataFrame:
     """Add the gold features that need no fitted value."""
-    features = {"age_missing": missing_flag("age"), **loan_features()}
-    return with_click_features(silver).withColumns(features)
+    return zero_fill(silver, MEASURES).withColumns(_row_features())
 
 
 def history_bucket(quantiles: Quantiles) -> Column:
@@ -104,6 +111,11 @@ def history_bucket(quantiles: Quantiles) -> Column:
     return bucket_by_edges("credit_history_age", quantiles.values("credit_history_age", QUARTILES))
 
 
+def fit_vocabulary(silver: DataFrame, quantiles: Quantiles) -> DataFrame:
+    """Rank the values of the five categories. The history bucket is one, so quartiles come first."""
+    return fit_categories(silver.withColumn("hist_bucket", history_bucket(quantiles)), CATEGORIES)
+
+
 class GoldFit:
     """The fitted quantiles and vocabularies, and the step from silver to gold that uses them."""
 
@@ -113,16 +125,14 @@ class GoldFit:
 
     @classmethod
     def fit(cls, silver: DataFrame, exact: bool = False, known_ages_only: bool = False) -> GoldFit:
-        """Fit in two passes over stored silver rows: all quantiles, then all vocabularies.
+        """Fit on stored silver rows: all quantiles together, then all vocabularies.
 
-        The second pass cannot join the first, because the history bucket is itself a category.
         Missing ages count as -1 toward the median, unless ``known_ages_only`` is set.
         """
         if known_ages_only:
             silver = silver.withColumn("age", F.when(F.col("age") >= 0, F.col("age")))
         quantiles = fit_quantiles(silver, FITTED_PERCENTS, exact)
-        bucketed = silver.withColumn("hist_bucket", history_bucket(quantiles))
-        return cls(quantiles, fit_categories(bucketed, CATEGORIES))
+        return cls(quantiles, fit_vocabulary(silver, quantiles))
 
     @classmethod
     def fit_before(cls, silver: DataFrame, cutoff: date) -> GoldFit:
@@ -132,16 +142,19 @@ class GoldFit:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GoldFit:
         """A fit stored by ``save``."""
-        quantiles = Quantiles.from_table(read_parquet(spark, f"{path}/quantiles"))
-        return cls(quantiles, read_parquet(spark, f"{path}/vocabulary"))
+        quantiles = spark.read.schema(QUANTILE_TABLE).parquet(f"{path}/quantiles")
+        return cls(Quantiles.from_table(quantiles), read_parquet(spark, f"{path}/vocabulary"))
 
     def save(self, path: str) -> None:
         """Store the fit as the tables ``quantiles`` and ``vocabulary`` under a folder."""
         spark = self.vocabulary.sparkSession
-        tables = {"quantiles": self.quantiles.to_table(spark), "vocabulary": self.vocabulary}
-        in_parallel(spark, lambda name: write_parquet(tables[name], f"{path}/{name}"), tables)
+        side_by_side(
+            spark,
+            lambda: write_parquet(self.quantiles.to_table(spark), f"{path}/quantiles"),
+            lambda: write_parquet(self.vocabulary, f"{path}/vocabulary"),
+        )
 
-    def transform(self, silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    def transform(self, silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The gold rows of any silver rows, followed by the input columns named in ``keep``."""
         median_age = self.quantiles.value("age", 50)
         high_use = self.quantiles.value("credit_utilization_ratio", 90)
@@ -159,12 +172,6 @@ class GoldFit:
         return CategoryEncoder(self.vocabulary, CATEGORIES)
 
 
-def fit_from_bronze(bronze: Bronze, cutoff: date) -> GoldFit:
-    """The exact fit on the snapshots before a day, for a caller that has no stored silver."""
-    earlier = build_silver(bronze).where(F.col(DATE) < cutoff)
-    return GoldFit.fit(checkpoint(earlier.select(FIT_INPUTS)), exact=True)
-
-
 def store_gold(
     spark: SparkSession,
     silver_path: str,
@@ -198,3 +205,13 @@ def read_gold(
     gold = select_features(stored.withColumn(DATE, F.col(DATE).cast("date")), list(GOLD))
     gold = gold if first is None else gold.where(F.col(DATE) >= first)
     return gold if last is None else gold.where(F.col(DATE) <= last)
+
+
+@built_once
+def _click_features() -> dict[str, Column]:
+    return {"session_sum": row_sum(MEASURES), "no_clicks": all_zero_flag(MEASURES)}
+
+
+@built_once
+def _row_features() -> dict[str, Column]:
+    return {"age_missing": missing_flag("age"), **loan_features(), **_click_features()}

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.parsing import finite, parse_date
-from lendloom.layouts import CUSTOMER, DATE, KEY
+from lendloom.layouts import CUSTOMER, DATE, FINANCIALS, KEY
 from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import melt, stack
-from lendloom.plans.corrections import corrected_financials, has_key
-from lendloom.plans.gold import CODES, GoldFit
+from lendloom.plans import cleaning
+from lendloom.plans.corrections import corrected_financials, has_key, winning_corrections
+from lendloom.plans.gold import CODES, GOLD_INPUTS, GoldFit
 from lendloom.plans.silver import build_silver, first_loan_dates
 from lendloom.sources.files import replace_date_range
 from lendloom.sources.merge_table import MergeTable
@@ -22,6 +23,9 @@ from lendloom.sources.tables import Bronze
 FINANCIAL_FEATURES = ["debt_to_income", "loan_to_income", "high_utilization", *CODES]
 RELATIVE_TOLERANCE = 1e-9
 
+# The silver columns that a correction replaces.
+_RESTATED = [*(name for name in FINANCIALS if name not in KEY), "type_of_loan_clean"]
+
 
 def with_corrections(bronze: Bronze, corrections: DataFrame) -> Bronze:
     """The bronze tables with corrected financials."""
@@ -80,21 +84,27 @@ def backfill_gold(
     return replace_date_range(rebuilt, gold_path, DATE, first, last)
 
 
-def feature_changes(bronze: Bronze, corrections: DataFrame, fit: GoldFit, first: date) -> DataFrame:
-    """Which features of which snapshots from ``first`` on the corrections would change.
+def feature_changes(silver: DataFrame, corrections: DataFrame, fit: GoldFit) -> DataFrame:
+    """Which features of which of these silver rows the corrections would change.
 
-    Only corrected keys can change, so only they are built, once without and once with the
-    corrections. A key with several rows is represented by its greatest value in each column.
+    Only corrected keys can change, and only through their financials. So nothing is rebuilt: their
+    rows are turned into features once as they are and once with the correction in place. A key
+    with several rows is represented by its greatest value in each column.
     """
-    relevant = corrections.where(has_key() & (parse_date(DATE) >= first))
-    theirs = bronze.map(Lookup(relevant.select(*KEY).distinct(), KEY).restrict)
-    versions = {"old_value": theirs, "new_value": with_corrections(theirs, relevant)}
-    silver = stack(
-        build_silver(tables).withColumn("version", F.lit(name)) for name, tables in versions.items()
-    )
-    values = melt(fit.transform(silver, ("version",)), [*KEY, "version"], FINANCIAL_FEATURES, "double")
-    compared = values.groupBy(*KEY, "column_name").agg(
-        *(F.max(F.when(F.col("version") == name, F.col("value"))).alias(name) for name in versions)
+    columns = [name for name in _RESTATED if name in GOLD_INPUTS]
+    restated = cleaning.fill_financials(cleaning.read_financials(winning_corrections(corrections)))
+    new_values = F.when(~F.col("is_removal"), F.struct(*columns)).alias("_new")
+    rows = Lookup(restated.select(*KEY, new_values), KEY).join(silver, "inner")
+    versions = F.array(F.struct(*columns), "_new")
+    both = rows.select("*", F.posexplode(versions).alias("is_new", "_version"))
+    features = fit.transform(both.drop(*columns).select("*", "_version.*"), ["is_new"])
+    compared = (
+        melt(features, [*KEY, "is_new"], FINANCIAL_FEATURES)
+        .groupBy(*KEY, "column_name")
+        .agg(
+            F.max(F.when(F.col("is_new") == 0, F.col("value"))).alias("old_value"),
+            F.max(F.when(F.col("is_new") == 1, F.col("value"))).alias("new_value"),
+        )
     )
     old, new = finite("old_value"), finite("new_value")
     is_close = F.abs(old - new) <= RELATIVE_TOLERANCE * F.greatest(F.abs(old), F.abs(new))

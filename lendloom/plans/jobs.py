@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 
 from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, FEEDS, KEY, ddl
 from lendloom.operators.categories import fit_categories, new_categories
-from lendloom.operators.quantiles import fit_quantiles
+from lendloom.operators.quantiles import QUARTILES, fit_quantiles
+from lendloom.operators.rows import with_all
 from lendloom.plans import corrections, gold, incremental, publishing
 from lendloom.plans.bronze import land_csv
 from lendloom.plans.cleaning import cleaned_financials
-from lendloom.plans.gold import GoldFit
+from lendloom.plans.gold import FREEZE_DATE, GoldFit
 from lendloom.plans.refresh import Lake, refresh
 from lendloom.plans.silver import build_silver, loan_totals_with_first_date, silver_of, store_silver
-from lendloom.session import in_parallel
+from lendloom.session import in_parallel, side_by_side
 from lendloom.sources.feeds import export_feed
 from lendloom.sources.files import read_parquet, write_parquet, write_partitioned
 from lendloom.sources.merge_table import MergeTable
-from lendloom.sources.scratch import checkpoint, output_folder
+from lendloom.sources.scratch import output_folder, stage
 from lendloom.sources.tables import Bronze, bronze_paths, read_table, table_path
 
-# The default reporting calendar: fits are frozen at mid-year, and later dates are built on them.
-FREEZE_DATE = date(2024, 7, 1)
+# Where an increment begins unless the job is told otherwise.
 INCREMENT_START = datetime(2024, 12, 15, tzinfo=timezone.utc)
 
 
@@ -102,7 +102,8 @@ def fitted_quantiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, exact: bool = False
 ) -> DataFrame:
     """Fit and store the five quantiles behind gold, within a rank error of 0.001."""
-    fitted = fit_quantiles(silver_of(spark, data_dir), gold.FITTED_PERCENTS, exact)
+    numbers = silver_of(spark, data_dir).select(*gold.FITTED_PERCENTS)
+    fitted = fit_quantiles(stage(numbers) if exact else numbers, gold.FITTED_PERCENTS, exact)
     lake = Lake.under(output_folder(spark, output_dir))
     return write_parquet(fitted.to_table(spark), f"{lake.fit}/quantiles")
 
@@ -118,9 +119,10 @@ def category_vocabularies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and store the frequency-ranked vocabularies behind the five category codes."""
-    fit = GoldFit.fit(checkpoint(silver_of(spark, data_dir).select(gold.FIT_INPUTS)), exact=True)
+    rows = stage(silver_of(spark, data_dir).select("credit_history_age", *gold.TEXT_CATEGORIES))
+    quartiles = fit_quantiles(rows, {"credit_history_age": QUARTILES}, exact=True)
     lake = Lake.under(output_folder(spark, output_dir))
-    return write_parquet(fit.vocabulary, f"{lake.fit}/vocabulary")
+    return write_parquet(gold.fit_vocabulary(rows, quartiles), f"{lake.fit}/vocabulary")
 
 
 def vocabulary_extension(
@@ -129,15 +131,21 @@ def vocabulary_extension(
     """Append later categories to stored vocabularies, and show the codes a refit would give."""
     path = f"{Lake.under(output_folder(spark, output_dir)).fit}/vocabulary"
     columns = gold.TEXT_CATEGORIES
-    dated = checkpoint(silver_of(spark, data_dir).select(DATE, *columns).dropna(subset=DATE))
-    earlier = fit_categories(dated.where(F.col(DATE) < cutoff), columns)
+    dated = stage(with_all(silver_of(spark, data_dir), [DATE]).select(DATE, *columns))
+    earlier, refit = side_by_side(
+        spark,
+        lambda: fit_categories(dated.where(F.col(DATE) < cutoff), columns),
+        lambda: fit_categories(dated, columns),
+    )
     stored = write_parquet(earlier.withColumn("is_new", F.lit(False)), path)
     additions = new_categories(stored, dated.where(F.col(DATE) >= cutoff), columns)
     additions.write.parquet(path, mode="append")
     entry = ["column_name", "category"]
-    refit = fit_categories(dated, columns).select(*entry, F.col("code").alias("refit_code"))
-    extended = read_parquet(spark, path, stored.schema)
-    return extended.select(*entry, "is_new", F.col("code").alias("stable_code")).join(refit, entry)
+    return (
+        read_parquet(spark, path, stored.schema)
+        .select(*entry, "is_new", F.col("code").alias("stable_code"))
+        .join(refit.select(*entry, F.col("code").alias("refit_code")), entry)
+    )
 
 
 def gold_date_range_read(
@@ -148,9 +156,10 @@ def gold_date_range_read(
     last: date = date(2024, 6, 30),
 ) -> DataFrame:
     """Store gold and read a range of dates back, opening only those dates' folders."""
-    root = output_folder(spark, output_dir)
-    gold_feature_store(spark, data_dir, root, exact=True)
-    return gold.read_gold(spark, Lake.under(root).gold, first, last)
+    lake = Lake.under(output_folder(spark, output_dir))
+    silver = gold.stage_inputs(silver_of(spark, data_dir))
+    write_partitioned(GoldFit.fit(silver, exact=True).transform(silver), lake.gold, DATE)
+    return gold.read_gold(spark, lake.gold, first, last)
 
 
 def gold_frozen_statistics(
@@ -158,7 +167,7 @@ def gold_frozen_statistics(
 ) -> DataFrame:
     """Fit on earlier snapshots, store the fit, and build later snapshots without refitting."""
     lake = Lake.under(output_folder(spark, output_dir))
-    silver = store_silver(spark, bronze_paths(data_dir), lake.silver)
+    silver = gold.stage_inputs(with_all(silver_of(spark, data_dir), [DATE]))
     GoldFit.fit_before(silver, cutoff).save(lake.fit)
     later = GoldFit.load(spark, lake.fit).transform(silver.where(F.col(DATE) >= cutoff))
     return write_partitioned(later, lake.gold, DATE)
@@ -184,10 +193,10 @@ def gold_partition_backfill(
 
 def gold_change_report(spark: SparkSession, data_dir: str, cutoff: date = FREEZE_DATE) -> DataFrame:
     """Show which features of which later snapshots the corrections would change."""
-    bronze = Bronze.read(spark, data_dir)
-    fit = gold.fit_from_bronze(bronze, cutoff)
+    silver = gold.stage_inputs(with_all(silver_of(spark, data_dir), [DATE]))
+    fit = GoldFit.fit_before(silver, cutoff)
     restatements = read_table(spark, data_dir, "financial_corrections")
-    return incremental.feature_changes(bronze, restatements, fit, cutoff)
+    return incremental.feature_changes(silver.where(F.col(DATE) >= cutoff), restatements, fit)
 
 
 def gold_publish_gate(
@@ -195,7 +204,7 @@ def gold_publish_gate(
 ) -> DataFrame:
     """Check each date of a new gold table; publish those that pass and quarantine the others."""
     root = output_folder(spark, output_dir)
-    silver = store_silver(spark, bronze_paths(data_dir), Lake.under(root).silver)
+    silver = gold.stage_inputs(silver_of(spark, data_dir))
     candidate = GoldFit.fit(silver).transform(silver)
     return publishing.publish_checked(candidate, f"{root}/published", f"{root}/quarantine")
 
@@ -205,7 +214,7 @@ def latest_customer_features(
 ) -> DataFrame:
     """Replace the serving table, which holds the newest feature row of each customer."""
     root = output_folder(spark, output_dir)
-    silver = store_silver(spark, bronze_paths(data_dir), Lake.under(root).silver)
+    silver = gold.stage_inputs(silver_of(spark, data_dir))
     features = GoldFit.fit(silver, exact=True).transform(silver)
     return write_parquet(publishing.latest_rows(features), f"{root}/serving")
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.layouts import KEY
-from lendloom.operators.joins import join_entity
+from lendloom.plans.silver import build_silver
+from lendloom.sources.tables import Bronze, read_table
 
 LABEL = "defaulted"
 
 
-def known_outcomes(labels: DataFrame) -> DataFrame:
-    """The labels that say whether the customer defaulted."""
-    return labels.where(F.col(LABEL).isin(0, 1)).select(*KEY, LABEL)
+def has_outcome() -> Column:
+    """True for a row whose label says whether the customer defaulted."""
+    return F.col(LABEL).isin(0, 1)
 
 
-def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows whose key has a known outcome, with that outcome."""
-    return join_entity(rows, known_outcomes(labels), KEY, "inner")
+def labelled_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows of a data folder, each with its key's label or null."""
+    labels = read_table(spark, data_dir, "default_labels").select(*KEY, LABEL)
+    return build_silver(Bronze.read(spark, data_dir), extras=[labels])

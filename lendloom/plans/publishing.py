@@ -9,7 +9,7 @@ from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.operators.aggregates import greatest_row
 from lendloom.operators.rows import with_all
 from lendloom.session import in_parallel
-from lendloom.sources.files import write_partitioned
+from lendloom.sources.files import dates_of, write_partitioned
 from lendloom.sources.scratch import checkpoint
 
 # A ratio this large comes from a missing income. A date fails when more than one row in ten has
@@ -45,7 +45,7 @@ def publish_checked(gold: DataFrame, published_path: str, quarantine_path: str)
     The checks finish before anything is written, so readers never see an unchecked date.
     """
     report = checkpoint(check_dates(gold))
-    passing = [row[DATE] for row in report.where("published").select(DATE).collect()]
+    passing = dates_of(report.where("published"), DATE)
     passes = F.col(DATE).isNotNull() & F.col(DATE).isin(passing)
     targets = {published_path: gold.where(passes), quarantine_path: gold.where(~passes)}
     in_parallel(gold.sparkSession, lambda at: write_partitioned(targets[at], at, DATE), targets)
@@ -55,5 +55,4 @@ def publish_checked(gold: DataFrame, published_path: str, quarantine_path: str)
 
 def latest_rows(gold: DataFrame) -> DataFrame:
     """Each customer's newest row, whole. Of several on that date, the greatest column by column."""
-    order = [name for name in gold.columns if name != CUSTOMER]
-    return greatest_row(with_all(gold, KEY), [CUSTOMER], order)
+    return greatest_row(with_all(gold, KEY), [CUSTOMER], [DATE])

@@ -7,7 +7,7 @@ and the customer's first loan date.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.operators.aggregates import aggregate_snapshots, first_seen
 from lendloom.operators.joins import join_entity, join_snapshots, reject_shared_columns
-from lendloom.operators.rows import dedupe_rows, quoted, with_all
+from lendloom.operators.rows import dedupe_rows, select_features, with_all
 from lendloom.operators.skew import HotKeys
 from lendloom.plans import cleaning
+from lendloom.session import in_parallel
 from lendloom.sources.files import write_parquet
-from lendloom.sources.scratch import checkpoint
+from lendloom.sources.scratch import stage
 from lendloom.sources.tables import Bronze
 
 FIRST_LOAN_DATE = "first_loan_date"
@@ -52,34 +53,39 @@ def loan_totals_with_first_date(raw_loans: DataFrame) -> DataFrame:
     return loan_totals(raw_loans).withColumn(FIRST_LOAN_DATE, first)
 
 
-def build_silver(bronze: Bronze, first_loans: DataFrame | None = None) -> DataFrame:
+def build_silver(
+    bronze: Bronze, first_loans: DataFrame | None = None, extras: Sequence[DataFrame] = ()
+) -> DataFrame:
     """The silver rows. Extra columns of the three snapshot tables pass through.
 
     When ``bronze`` holds only some dates, pass ``first_loans`` taken from the whole history.
+    ``extras`` are further tables with one row per key, which join at no further shuffle of silver.
 
     Each wide table is shuffled once, by key, and that partitioning serves its deduplication and
-    all three joins. The rows of hot keys cannot go that way, so they take a second route:
+    all the joins. The rows of hot keys cannot go that way, so they take a second route:
     deduplicated before the shuffle, then joined in parts.
     """
     attributes = cleaning.read_attributes(bronze.attributes)
     financials = cleaning.keyed(cleaning.read_financials(bronze.financials))
     clicks = cleaning.keyed(cleaning.read_clickstream(bronze.clickstream))
-    totals = loan_totals(bronze.loan_daily)
+    # Loans are reported on many more days than snapshots are taken, and only those days can match.
+    per_key = [loan_totals(cleaning.on_dates_of(bronze.loan_daily, attributes)), *extras]
     first_loans = first_loan_dates(bronze.loan_daily) if first_loans is None else first_loans
-    reject_shared_columns([attributes, financials, clicks, totals, first_loans], KEY)
+    reject_shared_columns([attributes, financials, clicks, *per_key, first_loans], KEY)
 
     # The only join on the customer alone comes first, while the rows are still narrow.
     hot_customers, hot = HotKeys.find_nested([attributes, financials, clicks], KEY)
     sides = [join_entity(attributes, first_loans, CUSTOMER, hot=hot_customers), financials, clicks]
 
-    ordinary = [dedupe_rows(hot.without(side).repartition(*KEY)) for side in sides]
-    silver = _fill_and_join(*ordinary, totals, HotKeys())
+    ordinary = [_dedupe(hot.without(side).repartition(*KEY)) for side in sides]
+    silver = _fill_and_join([*ordinary, *per_key], HotKeys())
     if hot:
-        crowded = [checkpoint(dedupe_rows(hot.only(side))) for side in sides]
+        spark = attributes.sparkSession
+        crowded = in_parallel(spark, lambda side: stage(_dedupe(hot.only(side))), sides)
         still_hot = HotKeys.find(crowded, KEY)
-        silver = silver.unionByName(_fill_and_join(*crowded, hot.only(totals), still_hot))
-    others = [quoted(name) for name in silver.columns if name != FIRST_LOAN_DATE]
-    return silver.select(*others, FIRST_LOAN_DATE)
+        silver = silver.unionByName(_fill_and_join([*crowded, *map(hot.only, per_key)], still_hot))
+    others = [name for name in silver.columns if name != FIRST_LOAN_DATE]
+    return select_features(silver, [*others, FIRST_LOAN_DATE])
 
 
 def store_silver(
@@ -94,9 +100,12 @@ def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_silver(Bronze.read(spark, data_dir))
 
 
-def _fill_and_join(
-    attributes: DataFrame, financials: DataFrame, clicks: DataFrame, totals: DataFrame, hot: HotKeys
-) -> DataFrame:
+def _dedupe(rows: DataFrame) -> DataFrame:
+    return dedupe_rows(rows, derived=[FIRST_LOAN_DATE])
+
+
+def _fill_and_join(tables: Sequence[DataFrame], hot: HotKeys) -> DataFrame:
+    attributes, financials, *others = tables
     # Defaults go in before the join, so that a snapshot without financials keeps its nulls.
-    others = [cleaning.fill_financials(financials), clicks, totals]
-    return join_snapshots(cleaning.fill_attributes(attributes), others, KEY, hot)
+    filled = [cleaning.fill_financials(financials), *others]
+    return join_snapshots(cleaning.fill_attributes(attributes), filled, KEY, hot)

@@ -12,7 +12,7 @@ from lendloom.functions.dates import month_start
 from lendloom.layouts import DATE, MEASURES, MONTH
 from lendloom.operators.quantiles import DECILES, with_decile_band
 from lendloom.operators.rows import melt, with_all
-from lendloom.sources.scratch import checkpoint
+from lendloom.sources.scratch import stage
 
 MONITORED = ["debt_to_income", "session_sum", *MEASURES]
 
@@ -30,16 +30,17 @@ def population_stability(
     rule of thumb, an index above 0.1 is a shift worth a look, and above 0.25 a large one.
     """
     month = F.when(F.col(DATE) >= baseline_end, month_start(DATE)).alias(MONTH)
-    rows = checkpoint(with_all(gold, [DATE]).select(month, *features))
-    values = melt(rows, [MONTH], features, "double", names="feature_name")
+    values = melt(with_all(gold, [DATE]).select(month, *features), [MONTH], features)
+    counts = stage(values.groupBy("column_name", MONTH, "value").agg(F.count("*").alias("rows")))
     is_baseline = F.col(MONTH).isNull()
+    in_band = [F.sum(F.when(F.col("band") == n, F.col("rows")).otherwise(0)) for n in range(_BANDS)]
     histograms = (
-        with_decile_band(values, values.where(is_baseline), "feature_name", "value")
-        .groupBy("feature_name", MONTH)
+        with_decile_band(counts, counts.where(is_baseline), features)
+        .groupBy(F.col("column_name").alias("feature_name"), MONTH)
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("rows").alias("row_count"),
             F.count("band").alias("banded"),
-            F.array(*(F.count_if(F.col("band") == band) for band in range(_BANDS))).alias("counts"),
+            F.array(*in_band).alias("counts"),
         )
     )
 
@@ -49,9 +50,10 @@ def population_stability(
     shares = F.when(F.col("banded") > 0, F.transform("counts", share))
     baseline = F.max(F.when(is_baseline, F.col("shares"))).over(Window.partitionBy("feature_name"))
     terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.log(now / then))
+    index = F.reduce(terms, F.lit(0.0), lambda total, term: total + term)
     return (
         histograms.withColumn("shares", shares)
         .withColumn("baseline", baseline)
         .where(~is_baseline)
-        .select("feature_name", MONTH, "row_count", F.reduce(terms, F.lit(0.0), lambda total, term: total + term).alias("psi"))
+        .select("feature_name", MONTH, "row_count", index.alias("psi"))
     )

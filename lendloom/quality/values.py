@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.parsing import cast_int, finite, parse_date
 from lendloom.layouts import BRONZE_TABLES, DATE, FEEDS, KEY
-from lendloom.operators.quantiles import exact_quantiles
-from lendloom.operators.rows import melt, stack
+from lendloom.operators.quantiles import fit_quantiles
+from lendloom.operators.rows import melt, read_values, stack
 from lendloom.plans.cleaning import FINANCIAL_NUMBERS, read_financials
-from lendloom.sources.scratch import checkpoint, small_table
+from lendloom.sources.scratch import small_table, stage
 from lendloom.sources.tables import Bronze
 
 # Tukey's far-out fences lie three interquartile ranges beyond the quartiles.
 FENCE_RANGES = 3
 FENCE_TOLERANCE = 1e-9
 
-# Sums of money differ in their last bits with the order of addition, so they are told apart in cents.
+# The last bits of a sum depend on the order of addition, so sums of money are told apart in cents.
 SUMMED_COLUMNS = ["total_loan_amount", "total_overdue_amt"]
 
 _READINGS = {DATE: parse_date, "age": cast_int, **FINANCIAL_NUMBERS}
@@ -47,7 +47,7 @@ def cast_losses(bronze: Bronze) -> DataFrame:
         ]
         return getattr(bronze, feed).select(F.inline(F.array(*cells)))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")))
 
     stripped = F.btrim("lost", F.lit("_"))
@@ -90,7 +90,7 @@ def profile_numbers(table: DataFrame) -> DataFrame:
         "distinct_count": F.count_distinct(identity),
     }
     profile = (
-        melt(table, [], columns, "double")
+        melt(table, [], columns)
         .withColumn("value", finite(value))
         .groupBy("column_name")
         .agg(
@@ -107,20 +107,24 @@ def profile_numbers(table: DataFrame) -> DataFrame:
 
 def find_outliers(raw_financials: DataFrame) -> DataFrame:
     """One row per financial value beyond its column's fences, which rest on exact quartiles."""
-    numbers = checkpoint(read_financials(raw_financials).select(*KEY, *FINANCIAL_NUMBERS))
-    value = F.col("outlier_value")
-    values = melt(numbers, KEY, list(FINANCIAL_NUMBERS), "double", values="outlier_value")
-    values = values.where(finite(value).isNotNull())
-    low, high = F.min("quantile_value"), F.max("quantile_value")
-    fences = (
-        exact_quantiles(values, ["column_name"], "outlier_value", [25, 75])
-        .groupBy("column_name")
-        .agg(
-            (low - FENCE_RANGES * (high - low)).alias("low_fence"),
-            (high + FENCE_RANGES * (high - low)).alias("high_fence"),
-        )
+    columns = list(FINANCIAL_NUMBERS)
+    numbers = read_values(read_financials(raw_financials), dict.fromkeys(columns, finite))
+    stored = stage(numbers.select(*KEY, *columns))
+    quartiles = fit_quantiles(stored, dict.fromkeys(columns, (25, 75)), exact=True)
+    ranges = small_table(
+        stored.sparkSession,
+        [(name, *quartiles.values(name, (25, 75))) for name in columns],
+        "column_name string, first double, third double",
     )
+    reach = FENCE_RANGES * (F.col("third") - F.col("first"))
+    fences = ranges.withColumns(
+        {"low_fence": F.col("first") - reach, "high_fence": F.col("third") + reach}
+    )
+    value = F.col("value")
     excess = F.greatest(F.col("low_fence") - value, value - F.col("high_fence"))
-    # There is one row of fences per numeric column.
-    outliers = values.join(F.broadcast(fences), "column_name").where(excess > FENCE_TOLERANCE)
-    return outliers.select(*KEY, "column_name", value, "low_fence", "high_fence")
+    return (
+        melt(stored, KEY, columns)
+        .join(F.broadcast(fences), "column_name")
+        .where(excess > FENCE_TOLERANCE)
+        .select(*KEY, "column_name", value.alias("outlier_value"), "low_fence", "high_fence")
+    )

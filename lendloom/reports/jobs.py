@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendloom.layouts import KEY
 from lendloom.plans.gold import with_row_features
-from lendloom.plans.labels import labelled
+from lendloom.plans.labels import labelled_silver
 from lendloom.plans.silver import silver_of
 from lendloom.reports import arrears, portfolio, segments
 from lendloom.sources.files import write_parquet
-from lendloom.sources.scratch import checkpoint, output_folder
+from lendloom.sources.scratch import output_folder
 from lendloom.sources.tables import read_table
 
 
@@ -65,7 +64,4 @@ def loan_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_rate_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the default rate varies across the range of each main gold feature."""
-    features = with_row_features(silver_of(spark, data_dir))
-    rows = checkpoint(features.select(*KEY, *segments.BANDED_FEATURES))
-    labels = read_table(spark, data_dir, "default_labels")
-    return segments.default_rates_by_band(labelled(rows, labels))
+    return segments.default_rates_by_band(with_row_features(labelled_silver(spark, data_dir)))

@@ -13,7 +13,8 @@ from lendloom.layouts import CUSTOMER, DATE, KEY, MEASURES
 from lendloom.operators.quantiles import with_decile_band
 from lendloom.operators.rows import melt, with_all
 from lendloom.plans import cleaning
-from lendloom.sources.scratch import checkpoint
+from lendloom.plans.labels import LABEL, has_outcome
+from lendloom.sources.scratch import stage
 
 BANDED_FEATURES = ["debt_to_income", "session_sum", "days_since_first_loan", *MEASURES]
 
@@ -73,16 +74,20 @@ def default_rates_by_band(
     labelled: DataFrame, features: Sequence[str] = BANDED_FEATURES
 ) -> DataFrame:
     """The default rate in each exact decile band of each feature; null values form band 0."""
-    rows = checkpoint(labelled.select("defaulted", *features))
-    values = melt(rows, ["defaulted"], features, "double", names="feature_name")
+    counts = stage(
+        melt(labelled.where(has_outcome()), [LABEL], features)
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("rows"), F.sum(LABEL).alias("defaults"))
+    )
+    band = F.coalesce("band", F.lit(0)).alias("band")
     return (
-        with_decile_band(values, values, "feature_name", "value")
-        .groupBy("feature_name", F.coalesce("band", F.lit(0)).alias("band"))
+        with_decile_band(counts, counts, features)
+        .groupBy(F.col("column_name").alias("feature_name"), band)
         .agg(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.count("*").alias("row_count"),
-            F.sum("defaulted").alias("defaults"),
-            F.avg("defaulted").alias("default_rate"),
+            F.sum("rows").alias("row_count"),
+            F.sum("defaults").alias("defaults"),
         )
+        .withColumn("default_rate", F.col("defaults") / F.col("row_count"))
     )

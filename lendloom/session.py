@@ -17,16 +17,16 @@ T = TypeVar("T")
 
 ROWS_PER_TASK = "spark.lendloom.rowsPerTask"
 BROADCAST_BYTES = "spark.lendloom.broadcastBytes"
-INLINE_LABELS = "spark.lendloom.inlineLabels"
+LISTED_LABELS = "spark.lendloom.listedLabels"
 TRIGGER_SECONDS = "spark.lendloom.triggerSeconds"
 
 _DEFAULTS = {
     # A key or group with more rows than this is split over several tasks.
-    ROWS_PER_TASK: 1_000_000,
+    ROWS_PER_TASK: 200_000,
     # A lookup table is broadcast up to this measured size, and shuffled beyond it.
     BROADCAST_BYTES: 64 * 1024 * 1024,
-    # A vocabulary is applied as a literal list up to this length, and joined beyond it.
-    INLINE_LABELS: 1_000,
+    # A vocabulary up to this length is held in memory and named in the column metadata.
+    LISTED_LABELS: 10_000,
     # Streams keep running at this interval; with 0 they stop once they have caught up.
     TRIGGER_SECONDS: 0,
 }
@@ -50,7 +50,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("lendloom").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("lendloom").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -64,3 +64,8 @@ def in_parallel(spark: SparkSession, action: Callable[..., T], items: Iterable)
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run different actions as ``in_parallel`` does, and return their results in order."""
+    return in_parallel(spark, lambda action: action(), actions)

@@ -1,15 +1,16 @@
-"""CSV in, Parquet out. A writer returns the stored table, read back in the written column order."""
+"""CSV in, Parquet out. Writing a table returns it as stored, in the written column order."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lendloom.sources.scratch import checkpoint
+from lendloom.sources.paths import list_paths
+from lendloom.sources.scratch import stage
 
 
 def read_csv(
@@ -47,27 +48,24 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return read_parquet(df.sparkSession, path, df.schema)
 
 
-def write_partitioned(df: DataFrame, path: str, *by: str, keep_others: bool = False) -> DataFrame:
-    """Replace a table that has one folder per value of ``by``.
-
-    With ``keep_others`` only the folders that ``df`` has rows for are replaced. Rebalancing
-    first gives each folder a few large files, and splits a large folder over several tasks.
-    """
-    (
-        df.hint("rebalance", *by)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .parquet(path, mode="overwrite", partitionBy=list(by))
-    )
+def write_partitioned(df: DataFrame, path: str, *by: str) -> DataFrame:
+    """Replace a whole table that has one folder per value of ``by``."""
+    _write_folders(df, path, by, "static")
     return read_parquet(df.sparkSession, path, df.schema)
 
 
+def replace_folders(df: DataFrame, path: str, *by: str) -> None:
+    """Replace the folders of a partitioned table that ``df`` has rows for, and keep all others."""
+    _write_folders(df, path, by, "dynamic")
+
+
 def replace_date_range(df: DataFrame, path: str, by: str, first: date, last: date) -> DataFrame:
     """Make ``df`` the rows of a range of date folders, without touching any other folder."""
     spark = df.sparkSession
-    rows = checkpoint(df.where(F.col(by).between(first, last)))
-    write_partitioned(rows, path, by, keep_others=True)
-    # A dynamic overwrite passes over a stored date that has lost all its rows.
-    written = {f"{by}={row[0]}" for row in rows.select(by).distinct().collect()}
+    rows = stage(df.where(F.col(by).between(first, last)))
+    replace_folders(rows, path, by)
+    # A stored date that has lost all its rows has not been replaced yet.
+    written = {f"{by}={day}" for day in dates_of(rows, by)}
     for folder in list_paths(spark, f"{path}/{by}=*"):
         name = folder.rpartition("/")[2]
         if f"{by}={first}" <= name <= f"{by}={last}" and name not in written:
@@ -75,8 +73,12 @@ def replace_date_range(df: DataFrame, path: str, by: str, first: date, last: dat
     return read_parquet(spark, path, df.schema)
 
 
-def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, in name order."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or [])
+def dates_of(df: DataFrame, column: str) -> list[date]:
+    """The different days in a date column. The calendar bounds their number."""
+    return [day for (day,) in df.select(column).distinct().collect() if day is not None]
+
+
+def _write_folders(df: DataFrame, path: str, by: Sequence[str], overwrite_mode: str) -> None:
+    # Rebalancing gives each folder a few large files, and splits a large one over several tasks.
+    writer = df.hint("rebalance", *by).write.option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(path, mode="overwrite", partitionBy=list(by))

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import stack
-from lendloom.sources.files import list_paths, read_parquet
+from lendloom.sources.files import read_parquet
+from lendloom.sources.paths import list_paths
 
 
 class MergeTable:
@@ -50,27 +51,30 @@ class MergeTable:
         base, *changes = parts
         if not changes:
             return base
-        changed = stack(rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes))
-        newest = Lookup(changed.groupBy(*self.keys).agg(F.min("_age").alias("_newest")), self.keys)
-        current = newest.join(changed).where(F.col("_age") == F.col("_newest"))
-        return newest.join(base, "left_anti").unionByName(current.drop("_age", "_newest"))
+        changed = stack(rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(changes))
+        last = Lookup(changed.groupBy(*self.keys).agg(F.max("_turn").alias("_last")), self.keys)
+        if len(changes) > 1:
+            changed = last.join(changed).where(F.col("_turn") == F.col("_last"))
+        return last.join(base, "left_anti").unionByName(changed.drop("_turn", "_last"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._write(rows, self.version() + 1, "full")
 
-    def merge(self, rows: DataFrame, version: int | None = None) -> None:
+    def merge(self, rows: DataFrame, version: int | None = None) -> bool:
         """Put these rows in place of all stored rows with the same keys, which are not null.
 
-        A caller that numbers its merges, as a stream does, may repeat one without effect.
+        A caller that numbers its merges, as a stream does, may repeat one without effect. The
+        result tells whether the rows were written.
         """
         stored = self.version()
         version = stored + 1 if version is None else version
         if version <= stored:
-            return
+            return False
         self._write(rows, version, "partial" if stored >= 0 else "full")
         if len(self._live()) > self.max_changes:
             self._write(self.read(), version, "full")
+        return True
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to remove."""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lendloom.sources.paths import remove_at_exit
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -31,11 +33,23 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a narrow or aggregated result once, for a job that reads it several times."""
+    """Compute a summary or a batch once, for a job that reads all of it several times."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Store the rows of a large table as Parquet, so each later pass reads only what it needs.
+
+    They lie in a new folder, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def small_table(
     spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
 ) -> DataFrame:

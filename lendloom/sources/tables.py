@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.layouts import BRONZE_TABLES, ddl
+from lendloom.session import in_parallel
 from lendloom.sources.files import read_parquet
 
 
@@ -52,7 +53,7 @@ class Bronze(NamedTuple):
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Mapping[str, str]) -> Bronze:
         """The bronze tables at the given paths, keyed by feed name."""
-        return cls(*(read_parquet(spark, paths[feed]) for feed in cls._fields))
+        return cls(*in_parallel(spark, lambda feed: read_parquet(spark, paths[feed]), cls._fields))
 
     def map(self, change: Callable[[DataFrame], DataFrame]) -> Bronze:
         """The four tables after the same change to each."""

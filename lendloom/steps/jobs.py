@@ -22,7 +22,7 @@ from lendloom.operators.rows import stack, zero_fill
 from lendloom.plans import cleaning, gold, silver
 from lendloom.sources.feeds import export_feed
 from lendloom.sources.files import read_csv, write_parquet, write_partitioned
-from lendloom.sources.scratch import checkpoint, output_folder
+from lendloom.sources.scratch import output_folder, stage
 from lendloom.sources.tables import Bronze, read_table
 
 _HISTORY = "credit_history_age"
@@ -82,14 +82,14 @@ def fractional_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stated_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which occupations are only a placeholder of underscores."""
-    stated = rules.null_if_matches("occupation", cleaning.OCCUPATION_PLACEHOLDER)
+    stated = cleaning.stated_occupation("occupation")
     raw = read_table(spark, data_dir, "customer_attributes")
     return raw.select(*KEY, "occupation", stated.alias("stated_occupation"))
 
 
 def stated_credit_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which credit ratings are only a placeholder."""
-    stated = rules.null_if_in("credit_mix", cleaning.CREDIT_MIX_PLACEHOLDERS)
+    stated = cleaning.stated_credit_mix("credit_mix")
     return _beside(spark, data_dir, "credit_mix", stated.alias("stated_credit_mix"))
 
 
@@ -162,14 +162,14 @@ def attributes_with_first_loan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the median age of the cleaned attributes, with missing ages counting as -1."""
-    fitted = quantiles.fit_quantiles(_clean_attributes(spark, data_dir), {"age": [50]}, exact=True)
-    return fitted.to_table(spark)
+    ages = stage(_clean_attributes(spark, data_dir).select("age"))
+    return quantiles.fit_quantiles(ages, {"age": [50]}, exact=True).to_table(spark)
 
 
 def credit_history_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the quartiles of credit history in the cleaned financials."""
-    wanted = {_HISTORY: quantiles.QUARTILES}
-    fitted = quantiles.fit_quantiles(_clean_financials(spark, data_dir), wanted, exact=True)
+    history = stage(_clean_financials(spark, data_dir).select(_HISTORY))
+    fitted = quantiles.fit_quantiles(history, {_HISTORY: quantiles.QUARTILES}, exact=True)
     return fitted.to_table(spark)
 
 
@@ -181,7 +181,7 @@ def missing_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputed_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the median age in place of the missing and negative ones."""
-    ages = checkpoint(_clean_attributes(spark, data_dir).select(*KEY, "age"))
+    ages = stage(_clean_attributes(spark, data_dir).select(*KEY, "age"))
     return quantiles.impute_median(ages, "age", "age_imputed", exact=True)
 
 
@@ -215,7 +215,7 @@ def loan_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_credit_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the cleaned financials whose credit use lies above the 90th percentile."""
-    use = checkpoint(_clean_financials(spark, data_dir).select(*KEY, _CREDIT_USE))
+    use = stage(_clean_financials(spark, data_dir).select(*KEY, _CREDIT_USE))
     return quantiles.above_quantile_flag(use, _CREDIT_USE, 90, "high_utilization", exact=True)
 
 
@@ -238,7 +238,7 @@ def days_as_borrower(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def financial_history_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket the cleaned financials by their quartile of credit history."""
-    history = checkpoint(_clean_financials(spark, data_dir).select(*KEY, _HISTORY))
+    history = stage(_clean_financials(spark, data_dir).select(*KEY, _HISTORY))
     return quantiles.quantile_bucket(history, _HISTORY, quantiles.QUARTILES, "hist_bucket", True)
 
 
@@ -250,13 +250,13 @@ def financial_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the categories of the cleaned financials by their frequency rank."""
     columns = gold.TEXT_CATEGORIES
-    categories = checkpoint(_clean_financials(spark, data_dir).select(*KEY, *columns))
+    categories = stage(_clean_financials(spark, data_dir).select(*KEY, *columns))
     return encode_categories(categories, fit_categories(categories, columns), columns)
 
 
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the 37 gold columns without replacing any stored table."""
-    rows = checkpoint(silver.silver_of(spark, data_dir).select(gold.GOLD_INPUTS))
+    rows = gold.stage_inputs(silver.silver_of(spark, data_dir))
     return gold.GoldFit.fit(rows, exact=True).transform(rows)
 
 

@@ -7,15 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lendloom.operators.rows import quoted
 from lendloom.session import TRIGGER_SECONDS, setting
-from lendloom.sources.files import list_paths, read_parquet, write_partitioned
+from lendloom.sources.files import read_parquet, replace_folders
 from lendloom.sources.merge_table import MergeTable
+from lendloom.sources.paths import list_paths
 from lendloom.sources.scratch import checkpoint, small_table
 
 _LANES = 64
+_BATCH = "batch_id"
 
 
 def drop_repeats(stream: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -60,18 +62,31 @@ def for_each_batch(
 
 def upsert_into(stream: DataFrame, table: MergeTable, checkpoint_path: str) -> StreamingQuery:
     """Merge the changed rows of a streaming aggregation into a table with the same keys."""
-    return for_each_batch(stream, table.merge, checkpoint_path, "update")
+
+    def write(changed: DataFrame, batch: int) -> None:
+        if not table.merge(changed, batch):
+            # A batch that was stored before a stop must run all the same, to rebuild its state.
+            changed.write.format("noop").mode("append").save()
+
+    return _writer(stream, checkpoint_path).outputMode("update").foreachBatch(write).start()
 
 
 def append_by_date(rows: DataFrame, path: str, date: str, batch: int) -> None:
     """Add a batch to a table with one folder per date. A repeated batch replaces its own files."""
-    numbered = rows.withColumn("batch_id", F.lit(batch))
-    write_partitioned(numbered, path, date, "batch_id", keep_others=True)
+    replace_folders(rows.withColumn(_BATCH, F.lit(batch)), path, date, _BATCH)
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A table that a stream appends to, which is empty until the first rows arrive."""
-    return read_parquet(spark, path, schema) if list_paths(spark, path) else small_table(spark, [], schema)
+    if not list_paths(spark, path):
+        return small_table(spark, [], schema)
+    return read_parquet(spark, path, schema)
+
+
+def read_earlier(spark: SparkSession, path: str, schema: StructType, batch: int) -> DataFrame:
+    """The rows that ``append_by_date`` has stored for the batches before this one."""
+    numbered = read_appended(spark, path, StructType([*schema, StructField(_BATCH, LongType())]))
+    return numbered.where(F.col(_BATCH) < batch).drop(_BATCH)
 
 
 def _writer(stream: DataFrame, checkpoint_path: str) -> DataStreamWriter:

@@ -10,19 +10,21 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendloom import layouts
 from lendloom.functions.parsing import parse_date
 from lendloom.layouts import DATE, KEY
 from lendloom.operators.skew import HotKeys
 from lendloom.plans import gold
-from lendloom.plans.jobs import FREEZE_DATE
+from lendloom.plans.gold import FREEZE_DATE
 from lendloom.plans.refresh import Lake
-from lendloom.plans.silver import first_loan_dates
+from lendloom.plans.silver import build_silver, first_loan_dates
 from lendloom.sources.feeds import parse_feed
-from lendloom.sources.files import list_paths, write_parquet
+from lendloom.sources.files import write_parquet
 from lendloom.sources.merge_table import MergeTable
-from lendloom.sources.scratch import output_folder, small_table
+from lendloom.sources.paths import list_paths
+from lendloom.sources.scratch import output_folder, small_table, stage
 from lendloom.sources.tables import Bronze, bronze_paths, stream_table
 from lendloom.streaming import corrections, landing, loans, snapshots
 from lendloom.streaming.delivery import append_to_files, read_appended, upsert_into
@@ -49,7 +51,8 @@ def stream_click_activity(
 ) -> DataFrame:
     """Drop repeated clickstream rows as they arrive, and store the features of each new one."""
     root = output_folder(spark, output_dir)
-    rows = landing.new_click_activity(stream_table(spark, data_dir, "clickstream", layouts.CLICKSTREAM))
+    arriving = stream_table(spark, data_dir, "clickstream", layouts.CLICKSTREAM)
+    rows = landing.new_click_activity(arriving)
     append_to_files(rows, f"{root}/click_activity", f"{root}/progress/clicks").awaitTermination()
     return read_appended(spark, f"{root}/click_activity", rows.schema)
 
@@ -115,9 +118,10 @@ def stream_gold_features(
     root = output_folder(spark, output_dir)
     lake, progress = Lake.under(root), f"{root}/progress/gold"
     standing = Bronze.read(spark, data_dir)
-    if not list_paths(spark, progress):
-        gold.fit_from_bronze(standing, cutoff).save(lake.fit)
     first_loans = write_parquet(first_loan_dates(standing.loan_daily), f"{root}/first_loans")
+    if not list_paths(spark, progress):
+        earlier = build_silver(standing, first_loans).where(F.col(DATE) < cutoff)
+        gold.GoldFit.fit(stage(earlier.select(gold.FIT_INPUTS)), exact=True).save(lake.fit)
     attributes = stream_table(spark, data_dir, "customer_attributes", layouts.ATTRIBUTES)
     arriving = standing._replace(attributes=attributes.where(parse_date(DATE) >= cutoff))
     fit = gold.GoldFit.load(spark, lake.fit)

@@ -14,9 +14,11 @@ from lendloom.operators.skew import HotKeys
 from lendloom.plans import cleaning
 from lendloom.plans.gold import GoldFit
 from lendloom.plans.silver import build_silver
+from lendloom.session import side_by_side
+from lendloom.sources.files import dates_of
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.tables import Bronze
-from lendloom.streaming.delivery import append_by_date, drop_repeats, for_each_batch, read_appended
+from lendloom.streaming.delivery import append_by_date, drop_repeats, for_each_batch, read_earlier
 
 _ATTRIBUTES = ["age", "occupation"]
 _FINANCIALS = ["annual_income", "outstanding_debt", "credit_mix"]
@@ -32,7 +34,7 @@ def append_gold(
     """
 
     def write(attributes: DataFrame, batch: int) -> None:
-        days = [str(day) for day in _dates_of(attributes)]
+        days = [str(day) for day in dates_of(attributes, DATE)]
         if days:
             standing = arriving.map(lambda table: table.where(F.col(DATE).isin(days)))
             silver = build_silver(standing._replace(attributes=attributes), first_loans)
@@ -76,15 +78,16 @@ def keep_joined(
     """
 
     def write(arrived: DataFrame, batch: int) -> None:
-        days = _dates_of(arrived)
-        if days:
-            append_by_date(arrived, sides_path, DATE, batch)
-            stored = read_appended(arrived.sparkSession, sides_path, arrived.schema)
+        spark, known = arrived.sparkSession, arrived
+        if batch > 0:
+            earlier = read_earlier(spark, sides_path, arrived.schema, batch)
+            same_days = earlier.where(F.col(DATE).isin(dates_of(arrived, DATE)))
             touched = Lookup(arrived.select(*KEY).distinct(), KEY)
-            table.merge(pair_sides(touched.restrict(stored.where(F.col(DATE).isin(days)))), batch)
+            known = arrived.unionByName(touched.restrict(same_days))
+        side_by_side(
+            spark,
+            lambda: append_by_date(arrived, sides_path, DATE, batch),
+            lambda: table.merge(pair_sides(known), batch),
+        )
 
     return for_each_batch(sides, write, checkpoint_path)
-
-
-def _dates_of(rows: DataFrame) -> list:
-    return [row[DATE] for row in rows.select(DATE).distinct().collect()]

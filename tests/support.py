@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lendloom import layouts
 from lendloom.definitions import definition
-from lendloom.session import BROADCAST_BYTES, INLINE_LABELS, ROWS_PER_TASK
+from lendloom.session import BROADCAST_BYTES, LISTED_LABELS, ROWS_PER_TASK
 from lendloom.sources.scratch import small_table
 
 LAYOUTS = {
@@ -27,7 +27,7 @@ LAYOUTS = {
 }
 
 # Limits so low that a few hundred rows take every path meant for a very large table.
-TINY_LIMITS = {ROWS_PER_TASK: "20", BROADCAST_BYTES: "0", INLINE_LABELS: "3"}
+TINY_LIMITS = {ROWS_PER_TASK: "20", BROADCAST_BYTES: "0", LISTED_LABELS: "3"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -102,6 +102,11 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_tables(df: DataFrame) -> set[str]:
+    """The names of the tables of a data folder that a DataFrame reads."""
+    return {name for name in LAYOUTS if any(f"/{name}.parquet" in path for path in df.inputFiles())}
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]

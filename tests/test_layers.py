@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendloom.cli import main
-from lendloom.layouts import BRONZE_TABLES, FEEDS, MEASURES
+from lendloom.functions.parsing import parse_date
+from lendloom.layouts import BRONZE_TABLES, DATE, FEEDS, MEASURES
 from lendloom.plans import jobs
 from lendloom.plans.gold import CODES, GOLD, GoldFit, read_gold
 from lendloom.plans.refresh import Lake, refresh
@@ -19,7 +22,14 @@ from lendloom.sources.files import read_csv
 from lendloom.sources.tables import Bronze, read_table
 from lendloom.streaming.jobs import stream_bronze_landing
 from tests.awkward import awkward_tables
-from tests.support import assert_same, expected, physical_plan, session_with, write_tables
+from tests.support import (
+    assert_same,
+    expected,
+    physical_plan,
+    scanned_tables,
+    session_with,
+    write_tables,
+)
 
 JANUARY, FEBRUARY, MARCH = "2023-01-01", "2023-02-01", "2023-03-01"
 
@@ -104,7 +114,8 @@ def test_gold_of_a_small_book(spark, lake):
     assert gold.dtypes == list(GOLD.items())
     found = gold.orderBy("customer_id").toArrow().to_pydict()
     for name, values in WORKED_OUT_BY_HAND.items():
-        assert found[name] == pytest.approx(values, rel=1e-9), name
+        wanted = [value if value is None else pytest.approx(value, rel=1e-9) for value in values]
+        assert found[name] == wanted, name
 
 
 def test_silver_passes_extra_columns_through(spark, lake):
@@ -169,8 +180,22 @@ def test_silver_names_a_shared_or_missing_column(spark, awkward_dir):
 def test_silver_shuffles_each_wide_table_once(spark, sample_dir):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = physical_plan(silver_of(session, sample_dir))
-    # Attributes by customer and by key, loans by customer and by key, financials and clicks by key.
-    assert plan.count("Exchange hashpartitioning") == 6
+    keys = [re.sub(r"#\d+", "", found) for found in re.findall(r"hashpartitioning\((.*?), \d", plan)]
+    # Attributes and loans go by customer and by key, financials and clicks only by key.
+    by_customer, by_key, calendar = "customer_id", "customer_id, snapshot_date", "snapshot_date"
+    assert Counter(keys) == {by_customer: 2, by_key: 4, calendar: 1}
+
+
+def test_silver_does_not_read_loans_for_a_reader_that_needs_none(spark, sample_dir):
+    silver = silver_of(spark, sample_dir)
+    assert "loan_daily" in scanned_tables(silver.select("first_loan_date"))
+    assert "loan_daily" not in scanned_tables(silver.select("age"))
+
+
+def test_silver_takes_dates_that_are_already_typed(spark, awkward_dir):
+    bronze = Bronze.read(spark, awkward_dir)
+    typed = bronze.map(lambda table: table.withColumn(DATE, parse_date(DATE)))
+    assert_same(build_silver(typed), expected(awkward_dir, "silver_feature_store"))
 
 
 def test_csv_types_are_inferred(spark, tmp_path):

@@ -17,7 +17,7 @@ from lendloom.layouts import KEY, MEASURES
 from lendloom.models import clicks, jobs, selection
 from lendloom.models.terms import FLAGS
 from lendloom.operators.neighbours import nearest_neighbours
-from lendloom.plans.jobs import FREEZE_DATE
+from lendloom.plans.gold import FREEZE_DATE
 from lendloom.plans.silver import silver_of
 from lendloom.sources.scratch import small_table
 from tests.awkward import awkward_tables

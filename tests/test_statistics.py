@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import sys
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from lendloom.features.jobs import expanding_quantiles
@@ -17,8 +19,10 @@ from lendloom.operators.categories import encode_categories, fit_categories, new
 from lendloom.operators.clipping import clip_extremes
 from lendloom.operators.expanding import quantiles_to_date
 from lendloom.operators.moments import PairSums
+from lendloom.operators.narrowing import narrow_down
 from lendloom.operators.ordering import running_total
-from lendloom.operators.quantiles import exact_quantiles, fit_quantiles, impute_median, quantiles
+from lendloom.operators.quantiles import fit_quantiles, impute_median, quantile_by_group, quantiles
+from lendloom.operators.regression import fit_logistic
 from lendloom.plans.jobs import fitted_quantiles
 from lendloom.reports.jobs import approx_active_borrowers
 from lendloom.sources.scratch import small_table
@@ -29,6 +33,10 @@ def numbers(spark, values, kind="double"):
     return small_table(spark, [[value] for value in values], f"x {kind}")
 
 
+def exact_quantile(ordered, percent):
+    return ordered[-(-len(ordered) * percent // 100) - 1]
+
+
 def assert_near_rank(found, count, values, percent):
     ordered = sorted(value for value in values if value is not None and not math.isnan(value))
     assert count == len(ordered)
@@ -48,7 +56,34 @@ def test_quantiles_are_data_values_and_skip_gaps(either, exact):
     assert quantiles(numbers(either, [None, math.nan]), "x", [50], exact) == [None]
 
 
-def test_exact_quantiles_per_group(either):
+def test_a_percent_out_of_range_is_refused(spark):
+    with pytest.raises(ValueError, match="percent"):
+        quantiles(numbers(spark, [1.0]), "x", [0])
+
+
+def test_exact_quantiles_of_crowded_and_extreme_values(either):
+    chance, largest = random.Random(4), sys.float_info.max
+    columns = {
+        "spread": [chance.gauss(0, 1) * 10 ** chance.randrange(-300, 300) for _ in range(2_000)],
+        "neighbours": [1 + n * sys.float_info.epsilon for n in range(3_000)] + [1.0002],
+        "largest": [sign * largest * (1 - n * 1e-6) for n in range(50) for sign in (1, -1)],
+        "smallest": [n * 5e-324 for n in range(-3_000, 3_000)],
+        "lumpy": [0.0] * 40 + [-0.0] * 40 + [-math.inf] * 10 + [math.inf] * 20 + [math.nan] * 9,
+        "single": [4.0],
+    }
+    rows = [(name, x, n % 3 + 1) for name, xs in columns.items() for n, x in enumerate([*xs, None])]
+    values = small_table(either, rows, "column_name string, value double, copies int")
+    percents = [1, 10, 50, 75, 90, 100]
+    found = narrow_down(values, dict.fromkeys([*columns, "absent"], percents), F.col("copies"))
+    assert len(found) == len(columns) * len(percents)
+    for (name, percent), (value, count) in found.items():
+        ordered = np.sort([x for n, x in enumerate(columns[name]) for _ in range(n % 3 + 1)])
+        assert count == len(ordered)
+        np.testing.assert_equal(value + 0.0, exact_quantile(ordered, percent) + 0.0)
+
+
+@pytest.mark.parametrize("percent", [1, 10, 50, 100])
+def test_exact_quantiles_per_group(either, percent):
     chance = random.Random(2)
     groups = {
         "spread": [chance.gauss(0, 1) for _ in range(300)],
@@ -56,11 +91,10 @@ def test_exact_quantiles_per_group(either):
         None: [4.0],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    found = exact_quantiles(small_table(either, rows, "g string, x double"), ["g"], "x", [1, 10, 50, 100])
-    assert {(row.g, row.pct): (row.quantile_value, row.value_count) for row in found.collect()} == {
-        (name, percent): (sorted(values)[-(-len(values) * percent // 100) - 1], len(values))
+    found = quantile_by_group(small_table(either, rows, "g string, x double"), ["g"], "x", percent)
+    assert {row.g: (row.quantile_value, row.value_count) for row in found.collect()} == {
+        name: (exact_quantile(sorted(values), percent), len(values))
         for name, values in groups.items()
-        for percent in [1, 10, 50, 100]
     }
 
 
@@ -147,6 +181,18 @@ def test_codes_are_marked_as_the_indexer_marks_them(spark):
     assert encoded.schema["x_idx"].metadata == indexer.transform(rows).schema["x_idx"].metadata
 
 
+def test_many_or_very_long_categories_are_encoded_whole(either):
+    rambling = "x" * 5_000
+    many = [f"c{n:03}" for n in range(300) for _ in range(1 + (n == 299))]
+    for values, first in [(many, "c299"), ([f"{rambling}a", *[f"{rambling}b"] * 2], f"{rambling}b")]:
+        rows = numbers(either, [*values, None], "string")
+        encoded = encode_categories(rows, fit_categories(rows, ["x"]), ["x"])
+        ranked = [first, *sorted(set(values) - {first}), None]
+        assert dict(encoded.collect()) == {value: code for code, value in enumerate(ranked)}
+        nominal = encoded.schema["x_idx"].metadata["ml_attr"]
+        assert (nominal.get("num_vals") or len(nominal["vals"])) == len(ranked)
+
+
 def test_extending_a_vocabulary_twice_changes_no_code(either):
     vocabulary = fit_categories(numbers(either, "aab", "string"), ["x"]).withColumn("is_new", F.lit(False))
     for later in ["addcd", "eeeec", "ea"]:
@@ -156,19 +202,36 @@ def test_extending_a_vocabulary_twice_changes_no_code(either):
     assert dict(encoded.collect()) == {"a": 0, "b": 1, None: 2, "?": 2, "d": 3, "c": 4, "e": 5}
 
 
-def test_clipping_takes_as_many_passes_as_needed(either):
-    groups = {
-        "tiered": [10.0 + n % 3 for n in range(60)] + [1e3, 1e6, 1e9],
-        "equal": [0.1] * 30,
-        "single": [5.0],
-    }
-    rows = small_table(either, [(g, x) for g, xs in groups.items() for x in xs], "g string, x double")
-    found = {row.g: tuple(row)[1:] for row in clip_extremes(rows, "g", "x").collect()}
-    assert found["tiered"] == pytest.approx((3, 60, 3, 10, 12, 11, np.std(groups["tiered"][:60], ddof=1)))
-    assert found["equal"] == pytest.approx((0, 30, 0, 0.1, 0.1, 0.1, 0))
+@pytest.mark.parametrize("size", [60, 600])
+def test_clipping_takes_as_many_passes_as_needed(either, size):
+    plausible = [10.0 + n % 3 for n in range(size)]
+    groups = {"tiered": [*plausible, 1e3, 1e6, 1e9], "equal": [0.1] * size, "single": [5.0]}
+    values = [(group, x) for group, xs in groups.items() for x in xs]
+    clipped = clip_extremes(small_table(either, values, "g string, x double"), "g", "x")
+    found = {row.g: tuple(row)[1:] for row in clipped.collect()}
+    assert found["tiered"] == pytest.approx((3, size, 3, 10, 12, 11, np.std(plausible, ddof=1)))
+    assert found["equal"] == pytest.approx((0, size, 0, 0.1, 0.1, 0.1, 0))
     assert found["single"] == (0, 1, 0, 5, 5, 5, None)
 
 
+def test_logistic_weights_equal_those_of_spark_ml(spark):
+    generator = np.random.default_rng(5)
+    terms = generator.normal(size=(2_000, 3)) * [1, 30, 0] + [0, 100, 7]
+    labels = generator.random(2_000) < 1 / (1 + np.exp(4 - terms @ [1, 0.03, 0]))
+    rows = np.column_stack([labels, terms]).tolist()
+    examples = small_table(spark, rows, "label double, a double, b double, constant double")
+    vectors = VectorAssembler(inputCols=examples.columns[1:], outputCol="features")
+    theirs = LogisticRegression(regParam=0.02, standardization=False, tol=1e-12)
+    model = theirs.fit(vectors.transform(examples))
+
+    fit = fit_logistic(examples, ridge=0.01)
+    assert (fit.rows, fit.positives) == (2_000, labels.sum())
+    assert fit.means == pytest.approx(terms.mean(axis=0))
+    assert [fit.intercept, *fit.weights] == pytest.approx(
+        [model.intercept, *model.coefficients], abs=1e-5
+    )
+
+
 def test_moments_stay_exact_at_the_limit_of_32_bits(spark):
     top = 2**31 - 1
     rows = [(top - n % 2, -top + n % 2, top, None if n else 1) for n in range(5_000)]
