@@ -69,8 +69,7 @@ def score(silver: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
     ``keep`` names input columns that have one value per key, such as the label.
     """
     gold, model = _load(silver, path, keep)
-    rows = gold.select(*KEY, *keep, model.probability().alias(PROBABILITY))
-    return rows.groupBy(*KEY, *keep).agg(F.avg(PROBABILITY).alias(PROBABILITY))
+    return _score_keys(gold, model, keep)
 
 
 def explain(silver: DataFrame, path: str, count: int = MAX_REASONS) -> DataFrame:
@@ -87,7 +86,7 @@ def explain(silver: DataFrame, path: str, count: int = MAX_REASONS) -> DataFrame
                 F.lit(feature).alias("feature_name"),
                 F.max(feature).cast("double").alias("feature_value"),
             )
-            for feature, shift in model.contributions.items()
+            for feature, shift in model.contributions().items()
         )
     ).cast("array<struct<contribution: double, feature_name: string, feature_value: double>>")
     adverse = F.filter(F.sort_array(reasons, asc=False), lambda reason: reason.contribution > 0)
@@ -112,11 +111,10 @@ def backtest(rows: DataFrame, periods: Sequence[Period], scores_path: str) -> Da
 
     def scored_cases(period: Period) -> DataFrame:
         _, earlier, within = split_trial(rows, period)
-        scored = within.select(*KEY, LABEL, RiskModel.fit(earlier).probability().alias(PROBABILITY))
-        return scored.withColumn("quarter_start", F.lit(period.start))
+        scored = _score_keys(within, RiskModel.fit(earlier), [LABEL])
+        return scored.select(F.lit(period.start).alias("quarter_start"), "*")
 
-    scores = stack(in_parallel(spark, scored_cases, periods)).groupBy("quarter_start", *KEY, LABEL)
-    stored = write_parquet(scores.agg(F.avg(PROBABILITY).alias(PROBABILITY)), scores_path)
+    stored = write_parquet(stack(in_parallel(spark, scored_cases, periods)), scores_path)
 
     is_default = F.col(LABEL) == 1
     cases = rows.where(has_outcome()).select(*KEY, LABEL).distinct()
@@ -139,10 +137,15 @@ def backtest(rows: DataFrame, periods: Sequence[Period], scores_path: str) -> Da
     )
 
 
-def _load(silver: DataFrame, path: str, keep: Sequence[str] = ()) -> list:
+def _score_keys(gold: DataFrame, model: RiskModel, keep: Sequence[str]) -> DataFrame:
+    return gold.groupBy(*KEY, *keep).agg(F.avg(model.probability()).alias(PROBABILITY))
+
+
+def _load(silver: DataFrame, path: str, keep: Sequence[str] = ()) -> tuple[DataFrame, RiskModel]:
     spark = silver.sparkSession
-    return side_by_side(
+    gold, model = side_by_side(
         spark,
         lambda: GoldFit.load(spark, f"{path}/fit").transform(keyed(silver), keep),
         lambda: RiskModel.load(spark, f"{path}/weights"),
     )
+    return gold, model

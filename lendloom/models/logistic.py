@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.models.terms import Terms, feature_of, risk_terms, scorecard_terms
+from lendloom.functions.cleaning import zero_if_null
+from lendloom.models.terms import (
+    COMMON_CODES,
+    feature_of,
+    level_names,
+    risk_terms,
+    scorecard_terms,
+    stage_terms,
+)
 from lendloom.operators.regression import fit_logistic
-from lendloom.operators.rows import select_features
+from lendloom.plans.gold import CODES
 from lendloom.plans.labels import LABEL
 from lendloom.sources.files import write_parquet
-from lendloom.sources.scratch import small_table, stage
+from lendloom.sources.scratch import small_table
 
 # The scorecard adds this times the sum of its squared weights to the mean logistic loss.
 SCORECARD_PENALTY = 0.0005
@@ -34,7 +44,7 @@ _WEIGHT_TABLE = "term string, weight double, mean double"
 def fit_scorecard(labelled: DataFrame) -> DataFrame:
     """The intercept and the weight of each scorecard term; all null without both outcomes."""
     terms = scorecard_terms()
-    fit = fit_logistic(_examples(labelled, terms), SCORECARD_PENALTY)
+    fit = fit_logistic(stage_terms(labelled, terms, [LABEL]), SCORECARD_PENALTY)
     weights = [fit.intercept, *(fit.weights or [None] * len(terms))]
     rows = [(term, weight, fit.rows) for term, weight in zip(["intercept", *terms], weights)]
     return small_table(labelled.sparkSession, rows, _SCORECARD_TABLE)
@@ -53,11 +63,13 @@ class RiskModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> RiskModel:
         """Learn from labelled gold rows. Without both outcomes, everyone gets the smoothed rate."""
-        terms = risk_terms()
-        fit = fit_logistic(_examples(labelled, terms), _SLIGHT_PENALTY, PRIOR_ROWS, _RISK_TOLERANCE)
+        examples = stage_terms(labelled, risk_terms(), [LABEL], CODES)
+        levels = [COMMON_CODES] * len(CODES)
+        fit = fit_logistic(examples, _SLIGHT_PENALTY, PRIOR_ROWS, levels, _RISK_TOLERANCE)
         if fit.weights is None:
             return cls(math.log((fit.positives + 0.5) / (fit.rows - fit.positives + 0.5)), {})
-        weights = dict(zip(terms, zip(fit.weights, fit.means)))
+        names = [*risk_terms(), *(name for code in CODES for name in level_names(code))]
+        weights = dict(zip(names, zip(fit.weights, fit.means)))
         return cls(fit.intercept + sum(weight * mean for weight, mean in weights.values()), weights)
 
     @classmethod
@@ -72,18 +84,29 @@ class RiskModel:
         rows = [(_BASE, self.base, None), *((term, *fit) for term, fit in self.weights.items())]
         write_parquet(small_table(spark, rows, _WEIGHT_TABLE), path)
 
-    @cached_property
     def contributions(self) -> dict[str, Column]:
         """How far each gold feature moves a row's log-odds from those of the average snapshot."""
-        terms, parts = risk_terms(), defaultdict(list)
-        for term, (weight, mean) in self.weights.items():
-            parts[feature_of(term)].append((terms[term] - mean) * weight)
-        return {feature: sum(shifts[1:], shifts[0]) for feature, shifts in parts.items()}
+        return {feature: effect - average for feature, (effect, average) in self._effects.items()}
 
     def probability(self) -> Column:
         """A gold row's probability of default."""
-        return 1 / (1 + F.exp(-sum(self.contributions.values(), F.lit(self.base))))
-
+        intercept = self.base - sum(average for _, average in self._effects.values())
+        log_odds = sum((effect for effect, _ in self._effects.values()), F.lit(intercept))
+        return 1 / (1 + F.exp(-log_odds))
 
-def _examples(labelled: DataFrame, terms: Terms) -> DataFrame:
-    return stage(select_features(labelled.withColumns(terms), [LABEL, *terms]))
+    @cached_property
+    def _effects(self) -> dict[str, tuple[Column, float]]:
+        """What each feature adds to the log-odds, and what it added on average in training."""
+        terms = defaultdict(list)
+        for term in self.weights:
+            terms[feature_of(term)].append(term)
+        return {
+            feature: (self._effect(feature, names), sum(math.prod(self.weights[n]) for n in names))
+            for feature, names in terms.items()
+        }
+
+    def _effect(self, feature: str, terms: Sequence[str]) -> Column:
+        if feature in CODES:
+            by_code = F.lit([self.weights[name][0] for name in level_names(feature)])
+            return zero_if_null(F.get(by_code, F.col(feature).cast("int")))
+        return reduce(add, (risk_terms()[term] * self.weights[term][0] for term in terms))

@@ -15,18 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.features.imputation import known_income
-from lendloom.functions.features import flag
-from lendloom.functions.parsing import finite
+from lendloom.functions import built_once
 from lendloom.layouts import DATE, KEY
-from lendloom.models.terms import as_vector, compressed, indicators, limited
+from lendloom.models.terms import as_vector, gap_free, indicators, limited, log_scaled
 from lendloom.operators.categories import encode_categories, fit_categories
 from lendloom.operators.rows import with_all
 from lendloom.plans.cleaning import FINANCIAL_DEFAULTS, FINANCIAL_NUMBERS, keyed
+from lendloom.session import side_by_side
 from lendloom.sources.scratch import checkpoint, stage
 
 # A rating is a class if it holds at least one in a hundred of the training rows.
 CLASS_ONE_IN = 100
 
+# What the income is estimated from, beginning with the pay.
 _INCOME_CLUES = [
     "monthly_inhand_salary",
     "monthly_balance",
@@ -52,13 +53,15 @@ def estimate_incomes(silver: DataFrame, cutoff: date) -> DataFrame:
     weight and each step is one pass over the rows.
     """
     usable = with_all(keyed(silver), ["annual_income"])
-    rows = stage(usable.select(*KEY, "occupation", *_INCOME_CLUES, known_income().alias("income")))
-    earlier = rows.where((F.col(DATE) < cutoff) & F.col("income").isNotNull())
-    vocabulary = fit_categories(earlier, ["occupation"])
+    # Silver writes 0 or -1 for a missing value.
+    clues = [log_scaled(F.when(F.col(name) > 0, F.col(name))).alias(name) for name in _INCOME_CLUES]
+    rows = stage(usable.select(*KEY, "occupation", known_income().alias("income"), *clues))
+    is_example = (F.col(DATE) < cutoff) & F.col("income").isNotNull()
+    vocabulary = fit_categories(rows.where(is_example), ["occupation"])
     examples = encode_categories(rows, vocabulary, ["occupation"]).select(
-        *KEY, "income", F.log("income").alias("label"), as_vector(_income_terms())
+        *KEY, "income", F.log("income").alias("label"), _income_features()
     )
-    training = checkpoint(examples.where(F.col(DATE) < cutoff).select("label", "features").dropna())
+    training = checkpoint(examples.where(is_example).select("label", "features"))
     later = examples.where(F.col(DATE) >= cutoff)
 
     low, high = training.agg(F.min("label"), F.max("label")).first()
@@ -78,40 +81,51 @@ def estimate_incomes(silver: DataFrame, cutoff: date) -> DataFrame:
 
 def estimate_ratings(financials: DataFrame, cutoff: date) -> DataFrame:
     """Learn the credit rating from cleaned financials before a day, and predict each later key's."""
-    rows = stage(keyed(financials).select(*KEY, "credit_mix", *FINANCIAL_NUMBERS, *_RATING_HABITS))
+    numbers = [log_scaled(name).alias(name) for name in FINANCIAL_NUMBERS]
+    rows = stage(keyed(financials).select(*KEY, "credit_mix", *_RATING_HABITS, *numbers))
     earlier = rows.where(F.col(DATE) < cutoff)
-    classes = _rating_classes(earlier)
+    classes, vocabulary = side_by_side(
+        rows.sparkSession,
+        lambda: _rating_classes(earlier),
+        lambda: fit_categories(earlier, _RATING_HABITS),
+    )
     listed = F.lit(classes).cast("array<string>")
     place = F.array_position(listed, F.col("credit_mix"))
-    terms = [term for name in FINANCIAL_NUMBERS for term in compressed(name).values()]
-    terms += [term for name in _RATING_HABITS for term in indicators(f"{name}_idx").values()]
-    vocabulary = fit_categories(earlier, _RATING_HABITS)
     examples = encode_categories(rows, vocabulary, _RATING_HABITS).select(
-        *KEY, F.when(place > 0, place - 1).cast("int").alias("label"), as_vector(terms)
+        *KEY, F.when(place > 0, place - 1).cast("int").alias("label"), _rating_features()
     )
     later = examples.where(F.col(DATE) >= cutoff)
 
     confidence, choice = F.lit(1.0 if classes else None).cast("double"), F.lit(0)
     if len(classes) > 1:
-        training = checkpoint(examples.where(F.col(DATE) < cutoff).select("label", "features").dropna())
-        later = LogisticRegression(regParam=0.001, tol=1e-5).fit(training).transform(later)
-        confidence, choice = F.array_max(vector_to_array("probability")), F.col("prediction").cast("int")
-    surest = F.max(F.struct(confidence.alias("confidence"), choice.alias("choice")))
-    return later.groupBy(*KEY).agg(
+        training = with_all(examples.where(F.col(DATE) < cutoff), ["label"])
+        learner = LogisticRegression(regParam=0.001, tol=1e-5)
+        later = learner.fit(checkpoint(training.select("label", "features"))).transform(later)
+        confidence = F.array_max(vector_to_array("probability"))
+        choice = F.col("prediction").cast("int")
+    guesses = later.select(*KEY, "label", confidence.alias("confidence"), choice.alias("choice"))
+    surest = F.max(F.struct("confidence", "choice"))
+    return guesses.groupBy(*KEY).agg(
         F.get(listed, F.min("label")).alias("known_mix"),
         F.get(listed, surest["choice"]).alias("predicted_mix"),
         surest["confidence"].alias("confidence"),
     )
 
 
-def _income_terms() -> list[Column]:
-    # Silver writes 0 or -1 for a missing value. Pay nearly fixes the income, so the other clues
-    # get a second set of weights for the rows that lack it.
-    stated = {name: F.when(F.col(name) > 0, F.col(name)) for name in _INCOME_CLUES}
-    clues = [term for name, value in stated.items() for term in compressed(name, value).values()]
-    lacks_pay = flag(finite(stated["monthly_inhand_salary"]).isNull())
-    others = [*clues[2:], *indicators("occupation_idx", _OCCUPATIONS).values()]
-    return [*clues, *(term * lacks_pay for term in others)]
+@built_once
+def _income_features() -> Column:
+    pay, *others = (list(gap_free(name).values()) for name in _INCOME_CLUES)
+    clues = [term for terms in others for term in terms]
+    occupations = indicators("occupation_idx", _OCCUPATIONS).values()
+    # Pay nearly fixes the income, so the other clues get further weights for where it is missing.
+    _, lacks_pay = pay
+    return as_vector([*pay, *clues, *(term * lacks_pay for term in [*clues, *occupations])])
+
+
+@built_once
+def _rating_features() -> Column:
+    groups = [*map(gap_free, FINANCIAL_NUMBERS), *(indicators(f"{n}_idx") for n in _RATING_HABITS)]
+    return as_vector(term for terms in groups for term in terms.values())
 
 
 def _rating_classes(rows: DataFrame) -> list[str]:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions import ColumnOrName, as_column, built_once
-from lendloom.functions.features import flag
+from lendloom.functions.cleaning import zero_if_null
 from lendloom.functions.parsing import finite
 from lendloom.layouts import MEASURES
+from lendloom.operators.rows import select_features
 from lendloom.plans.gold import CODES
 from lendloom.plans.publishing import BLOWN_RATIO
+from lendloom.sources.scratch import stage
 
 # A term is named after its feature, with a colon and a qualifier if the feature has several.
 Terms = dict[str, Column]
@@ -30,7 +32,11 @@ def feature_of(term: str) -> str:
 
 
 def as_vector(terms: Iterable[Column]) -> Column:
-    """The terms as the ``features`` column of Spark ML."""
+    """The terms as the ``features`` column of Spark ML.
+
+    Keep each term simple. Spark generates one method for all of them, and the JVM does not compile
+    a method that is too long.
+    """
     return array_to_vector(F.array(*terms).cast("array<double>")).alias("features")
 
 
@@ -39,16 +45,27 @@ def limited(column: ColumnOrName, low: float, high: float) -> Column:
     return F.least(F.greatest(column, F.lit(low)), F.lit(high))
 
 
-def indicators(code: str, levels: int = COMMON_CODES) -> Terms:
-    """One flag for each of a category's commonest codes."""
-    return {f"{code}:{level}": flag(F.col(code) == level) for level in range(levels)}
+def log_scaled(column: ColumnOrName) -> Column:
+    """A number on a signed logarithmic scale, which tames junk values; null unless it is finite."""
+    value = as_column(column).cast("double")
+    return finite(F.signum(value) * F.log1p(F.abs(value)))
+
 
+def gap_free(name: str, column: Column | None = None) -> Terms:
+    """A number with 0 in place of null, and a flag that tells where it was null."""
+    value = F.col(name) if column is None else column
+    return {name: zero_if_null(value), f"{name}:missing": value.isNull().cast("int")}
 
-def compressed(name: str, column: ColumnOrName | None = None) -> Terms:
-    """A number on a signed logarithmic scale, which tames junk values, and a flag for its gaps."""
-    value = finite(as_column(name if column is None else column))
-    scaled = F.signum(value) * F.log1p(F.abs(value))
-    return {name: F.coalesce(scaled, F.lit(0.0)), f"{name}:missing": flag(value.isNull())}
+
+def level_names(code: str, levels: int = COMMON_CODES) -> list[str]:
+    """The names of the terms that stand for a category's commonest codes, in code order."""
+    return [f"{code}:{level}" for level in range(levels)]
+
+
+def indicators(code: str, levels: int = COMMON_CODES) -> Terms:
+    """One flag for each of a category's commonest codes."""
+    value = F.col(code)
+    return {name: (value == n).cast("int") for n, name in enumerate(level_names(code, levels))}
 
 
 @built_once
@@ -63,14 +80,26 @@ def scorecard_terms() -> Terms:
 
 @built_once
 def risk_terms() -> Terms:
-    """Terms for every gold feature. A ratio blown up by a missing income counts as unknown."""
+    """Terms for gold's numeric features. A ratio blown up by a missing income counts as unknown."""
     terms = {name: F.col(name) for name in [*FLAGS, *MEASURES]}
     for name in ["debt_to_income", "loan_to_income"]:
-        ratio = F.when(F.col(name).between(0, BLOWN_RATIO), F.col(name))
-        terms |= {name: limited(ratio, 0, 1), f"{name}:missing": flag(ratio.isNull())}
+        is_known = F.col(name).between(0, BLOWN_RATIO)
+        terms |= gap_free(name, F.when(is_known, F.least(name, F.lit(1))))
     terms["age_imputed"] = limited("age_imputed", 18, 100)
     # A negative number of days tells of a loan that is yet to come, which no lender could know.
     terms["days_since_first_loan"] = F.log1p(F.greatest("days_since_first_loan", F.lit(0)))
-    for code in CODES:
-        terms |= indicators(code)
     return terms
+
+
+def stage_terms(
+    gold: DataFrame, terms: Terms, keep: Sequence[str], codes: Sequence[str] = ()
+) -> DataFrame:
+    """Store the ``keep`` columns, the terms and the ``codes`` of gold rows, in that order."""
+    return stage(select_features(gold.withColumns(terms), [*keep, *terms, *codes]))
+
+
+def risk_vectors(gold: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The risk terms and the flags of all category codes, for the learners of Spark ML."""
+    flags = [flag for code in CODES for flag in indicators(code).values()]
+    features = as_vector([*map(F.col, risk_terms()), *flags])
+    return stage_terms(gold, risk_terms(), keep, CODES).select(*keep, features)

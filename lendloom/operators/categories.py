@@ -7,6 +7,7 @@ unseen. Categories added later have ``is_new`` set and codes above n.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -77,7 +78,7 @@ def new_categories(vocabulary: DataFrame, df: DataFrame, columns: Sequence[str])
 class CategoryEncoder:
     """Applies a vocabulary to any number of tables, after reading it once.
 
-    A short vocabulary becomes a literal list that is searched in place, most frequent category
+    A short vocabulary becomes a literal map that is searched in place, most frequent category
     first, and a longer one is joined. Beyond the session's limit on listed labels, the column
     metadata gives only their number.
     """
@@ -109,9 +110,8 @@ class CategoryEncoder:
         if name in self._lookups:
             code = F.col(f"_code_{name}")
         else:
-            listed = F.lit(labels).cast("array<string>")
-            place = F.array_position(listed, F.col(name).cast("string"))
-            code = F.when(place > 0, place - 1)
+            listed = json.dumps({label: n for n, label in enumerate(labels) if label is not None})
+            code = F.from_json(F.lit(listed), "map<string, int>")[F.col(name).cast("string")]
         nominal = {"type": "nominal", "name": f"{name}_idx"}
         if labels is None:
             nominal["num_vals"] = size

@@ -2,34 +2,40 @@
 
 A first pass counts each column's values in spans of equal relative width, which tells in which
 span a quantile lies. Each further pass cuts just those spans finer, until one value is left in
-each. Tasks send on nothing but counts, and one row per quantile is collected. Small whole numbers
-take one pass, a million different values two, and a trillion about four.
+each. Small whole numbers take one pass, a million different values two, and a trillion about four.
+
+Only the counts are shuffled and collected. Their number is bounded by the range of a double, not by
+the rows, and is a few thousand for a typical column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.sources.scratch import small_table
 
-_SPANS_PER_DOUBLING = 1_024
-_CUTS_PER_PASS = 16_384
+_SPANS_PER_DOUBLING = 512
 
 # Lifts the logarithm of the smallest double above zero, so that a span's sign is its values'.
 _LOG_OFFSET = 1_100
 
-# A span holds a quantile's column values from ``low`` to ``high``; ``before`` others lie below.
-_SPAN = {
-    "column_name": "string",
-    "pct": "int",
-    "value_count": "bigint",
-    "before": "bigint",
-    "low": "double",
-    "high": "double",
-}
+# The cuts of a later pass, shared out among the spans that are still open.
+_CUTS = 2**17
+_FEWEST_CUTS = 2**8
+
+
+class _Span(NamedTuple):
+    """A quantile is the ``rank``-th of its column's values from ``low`` to ``high``."""
+
+    low: float
+    high: float
+    rank: int
 
 
 def narrow_down(
@@ -40,44 +46,46 @@ def narrow_down(
     ``values`` has a ``column_name`` and a ``value`` that stands for ``weight`` rows. It is read
     once per pass. Nulls are skipped, and NaN counts as the greatest value.
     """
-    values = values.where(F.col("value").isNotNull()).withColumn("_weight", weight)
-    percents = sorted({percent for percents in wanted.values() for percent in percents})
-    spans = [s for s in _first_spans(values, percents) if s.pct in wanted.get(s.column_name, ())]
-    found = {}
-    while spans:
-        found |= {(span.column_name, span.pct): (span.low, span.value_count) for span in spans}
-        wide = [span for span in spans if span.low < span.high]
-        spans = _finer_spans(values, wide) if wide else []
-    return found
-
-
-def _first_spans(values: DataFrame, percents: Sequence[int]) -> list[Row]:
+    values = values.where(F.col("value").isNotNull())
     magnitude = (F.log2(F.abs("value")) + _LOG_OFFSET) * _SPANS_PER_DOUBLING
-    spans = _count_spans(values, ["column_name"], F.floor(F.signum("value") * magnitude))
-    total = F.sum("rows").over(Window.partitionBy("column_name"))
-    return _holding_their_quantile(
-        spans.withColumn("value_count", total).withColumn("pct", F.explode(F.lit(list(percents))))
-    )
-
-
-def _finer_spans(values: DataFrame, spans: Sequence[Row]) -> list[Row]:
-    schema = ", ".join(f"{name} {kind}" for name, kind in _SPAN.items())
-    known = small_table(values.sparkSession, spans, schema).withColumnRenamed("before", "offset")
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = values.join(F.broadcast(known), "column_name").where(value.between(low, high))
-    cut = F.floor((value - low) / (high - low) * _CUTS_PER_PASS)
-    finer = _count_spans(inside, ["column_name", "pct", "value_count", "offset"], cut)
-    return _holding_their_quantile(finer.withColumn("before", F.col("before") + F.col("offset")))
-
-
-def _count_spans(values: DataFrame, by: Sequence[str], span: Column) -> DataFrame:
-    spans = values.groupBy(*by, span.alias("span")).agg(
-        F.sum("_weight").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+    coarse = _histograms(values, "column_name", F.floor(F.signum("value") * magnitude), weight)
+    counts = {name: int(histogram["rows"].sum()) for name, histogram in coarse.items()}
+    spans = {
+        (name, percent): _span_holding(coarse[name], rank=-(-counts[name] * percent // 100))
+        for name in coarse
+        for percent in wanted.get(name, ())
+    }
+    while unsettled := [key for key, span in spans.items() if span.low < span.high]:
+        bounds = [(key[0], spans[key].low, spans[key].high) for key in unsettled]
+        finer = _finer_histograms(values, bounds, weight)
+        for number, key in enumerate(unsettled):
+            spans[key] = _span_holding(finer[number], spans[key].rank)
+    return {key: (span.low, counts[key[0]]) for key, span in spans.items()}
+
+
+def _finer_histograms(
+    values: DataFrame, bounds: Sequence[tuple[str, float, float]], weight: Column
+) -> dict[Hashable, pd.DataFrame]:
+    schema = "_number int, column_name string, _low double, _high double"
+    spans = small_table(values.sparkSession, [(n, *span) for n, span in enumerate(bounds)], schema)
+    inside = values.join(F.broadcast(spans), "column_name").where("value BETWEEN _low AND _high")
+    cuts = max(_CUTS // len(bounds), _FEWEST_CUTS)
+    cut = F.expr(f"floor((value - _low) / (_high - _low) * {cuts})")
+    return _histograms(inside, "_number", cut, weight)
+
+
+def _histograms(
+    values: DataFrame, by: str, span: Column, weight: Column
+) -> dict[Hashable, pd.DataFrame]:
+    spans = values.groupBy(by, span.alias("_span")).agg(
+        F.sum(weight).alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    through = F.sum("rows").over(Window.partitionBy(*by).orderBy("low"))
-    return spans.withColumn("before", through - F.col("rows"))
+    ordered = spans.drop("_span").toArrow().to_pandas().sort_values("low", na_position="last")
+    return dict(iter(ordered.groupby(by)))
 
 
-def _holding_their_quantile(spans: DataFrame) -> list[Row]:
-    holds = "before * 100 < value_count * pct AND value_count * pct <= (before + rows) * 100"
-    return spans.where(holds).select(*_SPAN).collect()
+def _span_holding(histogram: pd.DataFrame, rank: int) -> _Span:
+    through = histogram["rows"].to_numpy().cumsum()
+    place = int(np.searchsorted(through, rank))
+    low, high = (float(histogram[bound].iloc[place]) for bound in ("low", "high"))
+    return _Span(low, high, rank - int(through[place - 1] if place else 0))
