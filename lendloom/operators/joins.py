@@ -28,17 +28,22 @@ def join_snapshots(
     reject_shared_columns([spine, *others], keys)
     others = [with_all(other, keys) for other in others]
     hot = HotKeys.find([spine, *others], keys) if hot is None else hot
-    joined = hot.spread(spine, 0, keep_sizes=True)
-    for side, other in enumerate(others, start=1):
-        is_split = bool(hot) and side < hot.sides
-        rows = hot.spread(other, side)
-        rows = rows.withColumn("_matched", F.lit(True)) if is_split else rows
+    sides = [spine, *others]
+    return join_spread([hot.spread(rows, n, n == 0) for n, rows in enumerate(sides)], keys, hot)
+
+
+def join_spread(sides: Sequence[DataFrame], keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Left-join tables that ``hot`` has already spread, the first of them keeping its sizes."""
+    joined, *others = sides
+    for side, rows in enumerate(others, start=1):
+        size = hot.size_columns.get(side)
+        rows = rows.withColumn("_matched", F.lit(True)) if size else rows
         joined = joined.join(rows, [*keys, *hot.part_columns], "left")
-        if is_split:
+        if size:
             # A key is split only where it has rows, so an empty part is not a missing match.
-            is_whole = F.coalesce(f"_parts_{side}", F.lit(1)) == 1
+            is_whole = F.coalesce(size, F.lit(1)) == 1
             joined = joined.where(is_whole | F.col("_matched")).drop("_matched")
-    return joined.drop(*hot.part_columns, *(f"_parts_{side}" for side in range(hot.sides)))
+    return joined.drop(*hot.part_columns, *hot.size_columns.values())
 
 
 def join_entity(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.operators.ordering import running_total
+from lendloom.session import shuffle_partitions
 
 _PLANES = 62
 _FEWEST_ORDERS = 4
@@ -98,6 +99,5 @@ def _search_blocks(blocks: DataFrame, count: int) -> DataFrame:
     id_type = dict(blocks.dtypes)["id"]
     schema = f"id {id_type}, neighbour_id {id_type}, distance double"
     # The search costs far more than its rows weigh, so Spark is told how many tasks to use.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = blocks.repartition(tasks, "order", "block")
+    spread = blocks.repartition(shuffle_partitions(blocks.sparkSession), "order", "block")
     return spread.groupBy("order", "block").applyInArrow(search, schema)

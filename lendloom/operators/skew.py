@@ -7,6 +7,7 @@ aggregate, gets no such help, so the joins here split their hot keys themselves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.operators.rows import quoted, stack
-from lendloom.session import ROWS_PER_TASK, setting
-from lendloom.sources.scratch import small_table
+from lendloom.session import ROWS_PER_TASK, in_parallel, setting, shuffle_partitions
+from lendloom.sources.scratch import small_table, stage
 
 # A key outside the largest ten thousand holds under a ten-thousandth of the rows, no more than a
 # task's fair share on a large cluster. It is joined as usual.
@@ -31,55 +32,44 @@ _PROBE_HITS = 50
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys too large for one task, with the number of parts each needs in each table.
+    """The keys too large for one task, with the number of parts each needs on each side of a join.
 
     The list decides only where a row is processed, never whether it is. It has at most
     ``MAX_HOT_KEYS`` entries, which is what makes it safe to broadcast, and is falsy when empty.
     """
 
     keys: Sequence[str] = ()
-    sides: int = 0
+    split_sides: Sequence[int] = ()
     table: DataFrame | None = None
 
     @classmethod
-    def find(cls, tables: Sequence[DataFrame], keys: Sequence[str]) -> HotKeys:
+    def find(cls, sides: Sequence[DataFrame], keys: Sequence[str]) -> HotKeys:
         """Estimate key sizes from a thin probe of the tables' key columns, in one job."""
-        spark = tables[0].sparkSession
+        spark = sides[0].sparkSession
         rows_per_task = setting(spark, ROWS_PER_TASK)
         hits_per_part = min(_PROBE_HITS, rows_per_task)
-        most_parts = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        probe = stack(
-            table.select(*keys, F.lit(side).alias("_side")) for side, table in enumerate(tables)
-        ).sample(hits_per_part / rows_per_task, seed=0)
-        hits = [F.count_if(F.col("_side") == side) for side in range(len(tables))]
-        parts = [
-            F.least(F.greatest(F.ceil(count / hits_per_part), F.lit(1)), F.lit(most_parts))
-            .cast("int")
-            .alias(f"_parts_{side}")
-            for side, count in enumerate(hits)
-        ]
+        most_parts = _PARTS_PER_PARTITION * shuffle_partitions(spark)
+        named = [f"{quoted(key)} AS {quoted(_hot(key))}" for key in keys]
+        probe = stack(rows.selectExpr(*named, f"{n} AS _side") for n, rows in enumerate(sides))
+        hits = [F.expr(f"count_if(_side = {side})") for side in range(len(sides))]
         largest = (
-            probe.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys))
-            .agg(*parts, F.array_max(F.array(*hits)).alias("_hits"))
-            .where(F.col("_hits") > hits_per_part)
-            .orderBy(F.desc("_hits"))
+            probe.sample(hits_per_part / rows_per_task, seed=0)
+            .groupBy(*map(_hot, keys))
+            .agg(F.array(*hits).alias("_hits"))
+            .where(f"array_max(_hits) > {hits_per_part}")
+            .orderBy(F.array_max("_hits").desc())
             .limit(MAX_HOT_KEYS)
-            .drop("_hits")
         )
-        found = largest.collect()
-        return cls(keys, len(tables), small_table(spark, found, largest.schema) if found else None)
-
-    @classmethod
-    def find_nested(
-        cls, tables: Sequence[DataFrame], keys: Sequence[str]
-    ) -> tuple[HotKeys, HotKeys]:
-        """The hot values of the first key column in the first table, and the hot whole keys.
-
-        A whole key is hot only if its first column is, so one probe usually answers both.
-        """
-        if not cls.find(tables, keys[:1]):
-            return cls(), cls()
-        return cls.find(tables[:1], keys[:1]), cls.find(tables, keys)
+        rows = [
+            (*key, [min(max(math.ceil(n / hits_per_part), 1), most_parts) for n in counts])
+            for *key, counts in largest.collect()
+        ]
+        if not rows:
+            return cls()
+        split = [side for side in range(len(sides)) if any(row[-1][side] > 1 for row in rows)]
+        table = small_table(spark, rows, largest.schema)
+        sizes = [F.col("_hits")[side].cast("int").alias(_parts(side)) for side in split]
+        return cls(keys, split, table.select(*map(_hot, keys), *sizes))
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -87,39 +77,73 @@ class HotKeys:
     @property
     def part_columns(self) -> list[str]:
         """The columns that ``spread`` adds, to be joined on together with the keys."""
-        return [f"_part_{side}" for side in range(self.sides)] if self else []
+        return [f"_part_{side}" for side in self.split_sides]
 
-    def only(self, df: DataFrame) -> DataFrame:
-        """The rows of the hot keys."""
-        return self._match(df, "left_semi") if self else df.where(F.lit(False))
-
-    def without(self, df: DataFrame) -> DataFrame:
-        """The rows of all other keys."""
-        return self._match(df, "left_anti") if self else df
+    @property
+    def size_columns(self) -> dict[int, str]:
+        """For each split side, the column that holds a key's number of parts on it, or null."""
+        return {side: _parts(side) for side in self.split_sides}
+
+    def of_side(self, side: int) -> HotKeys:
+        """The keys that are hot on one side, for a join that has this side first."""
+        if side not in self.split_sides:
+            return HotKeys()
+        size = F.col(_parts(side))
+        table = self.table.where(size > 1).select(*map(_hot, self.keys), size.alias(_parts(0)))
+        return HotKeys(self.keys, [0], table)
+
+    def thin_out(self, sides: Sequence[DataFrame]) -> tuple[list[DataFrame], HotKeys]:
+        """The tables without copies among their hot rows, and the keys that are hot even then.
+
+        A shuffle by key alone would send all copies to one task. Here each task drops its own
+        copies first, and the rest are shuffled by whole row.
+        """
+        if not self:
+            return list(sides), self
+        own = [self.of_side(side) for side in range(len(sides))]
+
+        def distinct_hot_rows(side: int) -> DataFrame:
+            if not own[side]:
+                return sides[side].limit(0)
+            return stage(own[side]._match(sides[side], "left_semi").distinct())
+
+        crowded = in_parallel(sides[0].sparkSession, distinct_hot_rows, range(len(sides)))
+        thinned = [
+            hot._match(rows, "left_anti").union(distinct) if hot else rows
+            for hot, rows, distinct in zip(own, sides, crowded)
+        ]
+        return thinned, HotKeys.find(crowded, self.keys)
 
     def spread(self, df: DataFrame, side: int, keep_sizes: bool = False) -> DataFrame:
         """Deal a table's hot rows over its own parts, with a copy for each part of the others.
 
-        Any combination of one row per table then meets in exactly one task. A ``side`` beyond
-        the probed tables stands for a table with few rows per key, which is only copied. With
-        ``keep_sizes`` the number of parts stays in the columns ``_parts_<side>``.
+        Any combination of one row per side then meets in exactly one task. A ``side`` beyond
+        the probed ones stands for a table with few rows per key, which is only copied.
         """
         if not self:
             return df
         # The input partition separates identical rows and, unlike a random number, is the same
         # when a lost task runs again.
         salt = F.xxhash64(F.spark_partition_id(), *map(quoted, df.columns))
-        rows = self._match(df.withColumn("_salt", salt), "left")
-        sizes = [f"_parts_{index}" for index in range(self.sides)]
-        for index, (size, part) in enumerate(zip(sizes, self.part_columns)):
-            parts = F.coalesce(size, F.lit(1))
-            if index == side:
-                rows = rows.withColumn(part, F.pmod("_salt", parts).cast("int"))
+        rows = self._match(df, "left")
+        for split, part in zip(self.split_sides, self.part_columns):
+            size = F.col(_parts(split))
+            if split == side:
+                numbers = F.when(size > 1, F.pmod(salt, size).cast("int")).otherwise(0)
             else:
-                rows = rows.withColumn(part, F.explode(F.sequence(F.lit(0), parts - 1)))
-        rows = rows.drop("_salt", *(f"_hot_{key}" for key in self.keys))
-        return rows if keep_sizes else rows.drop(*sizes)
+                numbers = F.explode(F.sequence(F.lit(0), F.coalesce(size, F.lit(1)) - 1))
+            rows = rows.withColumn(part, numbers)
+        rows = rows.drop(*map(_hot, self.keys))
+        return rows if keep_sizes else rows.drop(*self.size_columns.values())
 
     def _match(self, df: DataFrame, how: str) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        same_key = [F.col(key).eqNullSafe(F.col(_hot(key))) for key in self.keys]
         return df.join(F.broadcast(self.table), same_key, how)
+
+
+def _hot(key: str) -> str:
+    return f"_hot_{key}"
+
+
+def _parts(side: int) -> str:
+    return f"_parts_{side}"

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.operators.aggregates import aggregate_snapshots, first_seen
-from lendloom.operators.joins import join_entity, join_snapshots, reject_shared_columns
+from lendloom.operators.joins import join_entity, join_spread, reject_shared_columns
 from lendloom.operators.rows import dedupe_rows, select_features, with_all
 from lendloom.operators.skew import HotKeys
 from lendloom.plans import cleaning
-from lendloom.session import in_parallel
 from lendloom.sources.files import write_parquet
-from lendloom.sources.scratch import stage
 from lendloom.sources.tables import Bronze
 
 FIRST_LOAN_DATE = "first_loan_date"
@@ -62,28 +60,37 @@ def build_silver(
     ``extras`` are further tables with one row per key, which join at no further shuffle of silver.
 
     Each wide table is shuffled once, by key, and that partitioning serves its deduplication and
-    all the joins. The rows of hot keys cannot go that way, so they take a second route:
-    deduplicated before the shuffle, then joined in parts.
+    all the joins. A key too large for one task is freed of copies beforehand, and split if it is
+    too large even then.
     """
     attributes = cleaning.read_attributes(bronze.attributes)
-    financials = cleaning.keyed(cleaning.read_financials(bronze.financials))
-    clicks = cleaning.keyed(cleaning.read_clickstream(bronze.clickstream))
+    financials = cleaning.read_financials(bronze.financials)
+    clicks = cleaning.read_clickstream(bronze.clickstream)
     # Loans are reported on many more days than snapshots are taken, and only those days can match.
     per_key = [loan_totals(cleaning.on_dates_of(bronze.loan_daily, attributes)), *extras]
     first_loans = first_loan_dates(bronze.loan_daily) if first_loans is None else first_loans
     reject_shared_columns([attributes, financials, clicks, *per_key, first_loans], KEY)
 
+    # A key can be hot only if its customer is, so a probe of one column usually settles both.
+    hot_customers = HotKeys.find([attributes, financials, clicks], [CUSTOMER])
+    sides = [attributes, cleaning.keyed(financials), cleaning.keyed(clicks)]
+    hot = HotKeys.find(sides, KEY) if hot_customers else HotKeys()
+    (attributes, financials, clicks), hot = hot.thin_out(sides)
+
+    def distinct_by_key(rows: DataFrame, side: int) -> DataFrame:
+        shuffled = hot.spread(rows, side, side == 0).repartition(*KEY, *hot.part_columns)
+        return dedupe_rows(shuffled, derived=[FIRST_LOAN_DATE])
+
     # The only join on the customer alone comes first, while the rows are still narrow.
-    hot_customers, hot = HotKeys.find_nested([attributes, financials, clicks], KEY)
-    sides = [join_entity(attributes, first_loans, CUSTOMER, hot=hot_customers), financials, clicks]
-
-    ordinary = [_dedupe(hot.without(side).repartition(*KEY)) for side in sides]
-    silver = _fill_and_join([*ordinary, *per_key], HotKeys())
-    if hot:
-        spark = attributes.sparkSession
-        crowded = in_parallel(spark, lambda side: stage(_dedupe(hot.only(side))), sides)
-        still_hot = HotKeys.find(crowded, KEY)
-        silver = silver.unionByName(_fill_and_join([*crowded, *map(hot.only, per_key)], still_hot))
+    spine = join_entity(attributes, first_loans, CUSTOMER, hot=hot_customers.of_side(0))
+    # Defaults go in before the join, so that a snapshot without financials keeps its nulls.
+    cleaned = [
+        cleaning.fill_attributes(distinct_by_key(spine, 0)),
+        cleaning.fill_financials(distinct_by_key(financials, 1)),
+        distinct_by_key(clicks, 2),
+        *(hot.spread(rows, side) for side, rows in enumerate(per_key, start=len(sides))),
+    ]
+    silver = join_spread(cleaned, KEY, hot)
     others = [name for name in silver.columns if name != FIRST_LOAN_DATE]
     return select_features(silver, [*others, FIRST_LOAN_DATE])
 
@@ -98,14 +105,3 @@ def store_silver(
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows of a data folder, built on the fly from its bronze tables."""
     return build_silver(Bronze.read(spark, data_dir))
-
-
-def _dedupe(rows: DataFrame) -> DataFrame:
-    return dedupe_rows(rows, derived=[FIRST_LOAN_DATE])
-
-
-def _fill_and_join(tables: Sequence[DataFrame], hot: HotKeys) -> DataFrame:
-    attributes, financials, *others = tables
-    # Defaults go in before the join, so that a snapshot without financials keeps its nulls.
-    filled = [cleaning.fill_financials(financials), *others]
-    return join_snapshots(cleaning.fill_attributes(attributes), filled, KEY, hot)

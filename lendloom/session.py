@@ -59,6 +59,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, action: Callable[..., T], items: Iterable) -> list[T]:
     """Submit a handful of independent Spark actions at once, so that their stages overlap."""
     with ThreadPoolExecutor(max_workers=8) as pool:
