@@ -43,9 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         full.add_argument(_flag(feed), required=True, metavar="CSV", help=f"the {feed} feed")
     full.add_argument("--lake", required=True, help="the folder for the layers")
     full.add_argument("--exact", action="store_true", help="fit exact quantiles")
-    full.add_argument(
-        "--standard", action="store_true", help="the files have the standard layouts: skip inference"
-    )
+    full.add_argument("--standard", action="store_true", help="assume the standard layouts")
 
     run = commands.add_parser("run", help="run one job on a data folder")
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")

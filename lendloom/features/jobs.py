@@ -1,4 +1,8 @@
-"""Feature jobs. Each takes a session and a data folder."""
+"""Feature jobs. Each takes a session and a data folder.
+
+A job that starts from silver builds it from the data folder, unless ``silver_path`` names a
+stored table.
+"""
 
 from __future__ import annotations
 
@@ -20,20 +24,24 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.calendar(attributes, read_table(spark, data_dir, "loan_daily"))
 
 
-def loan_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_burden(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
     """Set debts and loans against income, without the huge ratios of a missing income."""
-    return snapshots.burden(silver_of(spark, data_dir))
+    return snapshots.burden(silver_of(spark, data_dir, silver_path))
 
 
-def credit_history_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_history_buckets(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None
+) -> DataFrame:
     """Give each snapshot its ordered quartile of credit history."""
-    return snapshots.history_quartiles(silver_of(spark, data_dir))
+    return snapshots.history_quartiles(silver_of(spark, data_dir, silver_path))
 
 
-def expanding_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def expanding_quantiles(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None
+) -> DataFrame:
     """Fit gold's quantiles as they stood at each month's end, so later data cannot leak back."""
-    dated = with_all(silver_of(spark, data_dir), [DATE]).withColumn(MONTH, month_start(DATE))
-    return quantiles_to_date(dated, MONTH, FITTED_PERCENTS)
+    dated = with_all(silver_of(spark, data_dir, silver_path), [DATE])
+    return quantiles_to_date(dated.withColumn(MONTH, month_start(DATE)), MONTH, FITTED_PERCENTS)
 
 
 def age_imputation_known_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +49,18 @@ def age_imputation_known_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.impute_ages(read_table(spark, data_dir, "customer_attributes"))
 
 
-def income_imputation_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_imputation_by_occupation(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None
+) -> DataFrame:
     """Replace missing incomes with the occupation's median, so the debt ratio stays usable."""
-    return imputation.impute_incomes(silver_of(spark, data_dir))
+    return imputation.impute_incomes(silver_of(spark, data_dir, silver_path))
 
 
-def income_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_clipping(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None
+) -> DataFrame:
     """Find each occupation's plausible income range by repeatedly removing extreme incomes."""
-    return imputation.plausible_incomes(silver_of(spark, data_dir))
+    return imputation.plausible_incomes(silver_of(spark, data_dir, silver_path))
 
 
 def occupation_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,8 +63,8 @@ def anomalies(clicks: DataFrame, limit: float = ANOMALY_LIMIT) -> DataFrame:
         return pd.Series((((measures.to_numpy(float) - mean) @ whitening) ** 2).sum(axis=1))
 
     # Without the mark, Spark would evaluate the function once for the filter and once more after.
-    distance = squared_distance.asNondeterministic()(F.struct(*MEASURES))
-    scored = rows.select(*KEY, row_sum(MEASURES).alias("session_sum"), distance.alias("squared_distance"))
+    distance = squared_distance.asNondeterministic()(F.struct(*MEASURES)).alias("squared_distance")
+    scored = rows.select(*KEY, row_sum(MEASURES).alias("session_sum"), distance)
     return scored.where(F.col("squared_distance") > limit)
 
 

@@ -1,7 +1,8 @@
 """Model jobs. Each takes a session and a data folder.
 
 One that stores a model puts it under ``output_dir``, or else in a new folder under
-``spark.checkpoint.dir``. Models learn from the snapshots before ``cutoff``.
+``spark.checkpoint.dir``. Models learn from the snapshots before ``cutoff``. A job that starts from
+silver builds it from the data folder, unless ``silver_path`` names a stored table.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from lendloom.layouts import CUSTOMER, DATE
 from lendloom.models import clicks, defaults, selection, stand_ins
 from lendloom.models.logistic import fit_scorecard
 from lendloom.operators.neighbours import nearest_neighbours
-from lendloom.operators.rows import with_all
 from lendloom.plans.cleaning import cleaned_clickstream, cleaned_financials
 from lendloom.plans.gold import FREEZE_DATE, GoldFit, stage_inputs
 from lendloom.plans.labels import LABEL, has_outcome, labelled_silver
@@ -26,41 +26,58 @@ from lendloom.sources.tables import read_table
 
 
 def default_scorecard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = FREEZE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FREEZE_DATE,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Fit and store a readable logistic scorecard for default on the gold features."""
-    rows = stage_inputs(labelled_silver(spark, data_dir).where(F.col(DATE) < cutoff), [LABEL])
+    earlier = labelled_silver(spark, data_dir, silver_path).where(F.col(DATE) < cutoff)
+    rows = stage_inputs(earlier, [LABEL])
     gold = GoldFit.fit(rows, exact=True).transform(rows.where(has_outcome()), [LABEL])
     return write_parquet(fit_scorecard(gold), f"{output_folder(spark, output_dir)}/scorecard")
 
 
 def default_risk_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = FREEZE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FREEZE_DATE,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Train and store a default model, and score every later snapshot with the stored model."""
     path = f"{output_folder(spark, output_dir)}/risk_model"
-    rows = _learning_rows(spark, data_dir)
+    rows = _learning_rows(spark, data_dir, silver_path)
     defaults.train(rows, cutoff, path)
     return defaults.score(rows.where(F.col(DATE) >= cutoff), path, [LABEL])
 
 
 def default_score_reasons(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = FREEZE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FREEZE_DATE,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Give each scored snapshot the features that raise its default probability most."""
     path = f"{output_folder(spark, output_dir)}/risk_model"
-    rows = _learning_rows(spark, data_dir)
+    rows = _learning_rows(spark, data_dir, silver_path)
     defaults.train(rows, cutoff, path)
     return defaults.explain(rows.where(F.col(DATE) >= cutoff), path)
 
 
 def default_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = 2024,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Test quarter by quarter whether the features predict defaults, training on the past only."""
     path = f"{output_folder(spark, output_dir)}/backtest_scores"
     periods = defaults.quarters(date(year, 1, 1), 4)
-    return defaults.backtest(_learning_rows(spark, data_dir), periods, path)
+    return defaults.backtest(_learning_rows(spark, data_dir, silver_path), periods, path)
 
 
 def default_model_selection(
@@ -69,16 +86,19 @@ def default_model_selection(
     output_dir: str | None = None,
     first_trial: date = date(2023, 10, 1),
     trials: int = 3,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Compare model families and settings over successive quarters, and store the best."""
     path = f"{output_folder(spark, output_dir)}/selected_model"
     periods = defaults.quarters(first_trial, trials)
-    return selection.select_model(_learning_rows(spark, data_dir), periods, path)
+    return selection.select_model(_learning_rows(spark, data_dir, silver_path), periods, path)
 
 
-def income_model(spark: SparkSession, data_dir: str, cutoff: date = FREEZE_DATE) -> DataFrame:
+def income_model(
+    spark: SparkSession, data_dir: str, cutoff: date = FREEZE_DATE, silver_path: str | None = None
+) -> DataFrame:
     """Estimate annual income from a snapshot's other values, to stand in where it is missing."""
-    return stand_ins.estimate_incomes(silver_of(spark, data_dir), cutoff)
+    return stand_ins.estimate_incomes(silver_of(spark, data_dir, silver_path), cutoff)
 
 
 def credit_mix_model(spark: SparkSession, data_dir: str, cutoff: date = FREEZE_DATE) -> DataFrame:
@@ -118,5 +138,5 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_clickstream(read_table(spark, data_dir, "clickstream"))
 
 
-def _learning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_inputs(with_all(labelled_silver(spark, data_dir), [DATE]), [LABEL])
+def _learning_rows(spark: SparkSession, data_dir: str, silver_path: str | None) -> DataFrame:
+    return stage_inputs(labelled_silver(spark, data_dir, silver_path), [LABEL])

@@ -80,7 +80,7 @@ def estimate_incomes(silver: DataFrame, cutoff: date) -> DataFrame:
 
 
 def estimate_ratings(financials: DataFrame, cutoff: date) -> DataFrame:
-    """Learn the credit rating from cleaned financials before a day, and predict each later key's."""
+    """Learn the credit rating from cleaned financials before a day, and predict later keys'."""
     numbers = [log_scaled(name).alias(name) for name in FINANCIAL_NUMBERS]
     rows = stage(keyed(financials).select(*KEY, "credit_mix", *_RATING_HABITS, *numbers))
     earlier = rows.where(F.col(DATE) < cutoff)

@@ -36,7 +36,7 @@ def quantiles_to_date(df: DataFrame, period: str, wanted: Mapping[str, Sequence[
     timeline = Window.partitionBy("column_name").orderBy(period)
     onward = timeline.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     weights = (
-        summaries.select("column_name", F.collect_list(period).over(onward).alias("periods"), "rows", "points")
+        summaries.withColumn("periods", F.collect_list(period).over(onward))
         .withColumn(period, F.explode("periods"))
         .withColumn("point", F.explode_outer("points"))
         .groupBy("column_name", period, "point")
@@ -46,9 +46,11 @@ def quantiles_to_date(df: DataFrame, period: str, wanted: Mapping[str, Sequence[
     percents = F.coalesce(
         *(F.when(F.col("column_name") == name, F.lit(list(ps))) for name, ps in wanted.items())
     )
-    placed = weights.withColumns(
-        {"through": F.sum("weight").over(group.orderBy("point")), "total": F.sum("weight").over(group)}
-    ).withColumn("pct", F.explode(percents))
+    placed = (
+        weights.withColumn("through", F.sum("weight").over(group.orderBy("point")))
+        .withColumn("total", F.sum("weight").over(group))
+        .withColumn("pct", F.explode(percents))
+    )
     is_reached = F.col("through") * 100 >= F.col("total") * F.col("pct")
     return placed.groupBy(period, "column_name", "pct").agg(
         F.expr(f"max(total) div {_POINTS}").alias("value_count"),

@@ -1,4 +1,4 @@
-"""Means, covariances and correlations of many integer columns, from one pass without a wide shuffle."""
+"""Means, covariances and correlations of many integer columns, from one pass over the rows."""
 
 from __future__ import annotations
 
@@ -46,8 +46,8 @@ class PairSums:
                 is_exact = np.abs(values).max(initial=0) ** 2 * len(values) < 2**53
                 if not is_exact:
                     present, values = (m.astype(np.int64).astype(object) for m in (present, values))
-                pairs = [(present, present), (values, present), (values**2, present), (values, values)]
-                partial = np.stack([left.T @ right for left, right in pairs])
+                where_present = [factor.T @ present for factor in (present, values, values**2)]
+                partial = np.stack([*where_present, values.T @ values])
                 sums += partial.astype(np.int64).astype(object) if is_exact else partial
             cells = [pa.array(matrix.ravel().tolist(), pa.decimal128(38, 0)) for matrix in sums]
             yield pa.record_batch([pa.array(range(width * width)), *cells], ["pair", *names])

@@ -112,7 +112,7 @@ def history_bucket(quantiles: Quantiles) -> Column:
 
 
 def fit_vocabulary(silver: DataFrame, quantiles: Quantiles) -> DataFrame:
-    """Rank the values of the five categories. The history bucket is one, so quartiles come first."""
+    """Rank the values of the five categories. The history bucket needs the fitted quartiles."""
     return fit_categories(silver.withColumn("hist_bucket", history_bucket(quantiles)), CATEGORIES)
 
 
@@ -187,6 +187,7 @@ def store_gold(
     silver = read_parquet(spark, silver_path)
     fit = GoldFit.fit(silver, exact)
     if fit_path:
+        # The fit goes first, so that a complete gold table always has the fit it was built on.
         fit.save(fit_path)
     return write_partitioned(fit.transform(silver), gold_path, DATE)
 

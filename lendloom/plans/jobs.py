@@ -1,7 +1,8 @@
 """Jobs that build and maintain the layers.
 
 Each takes a session and a data folder. One that stores tables puts them under ``output_dir``,
-or else in a new folder under ``spark.checkpoint.dir``, and returns what it stored.
+or else in a new folder under ``spark.checkpoint.dir``, and returns what it stored. One that starts
+from silver builds it from the data folder, unless ``silver_path`` names a stored table.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, FEEDS, KEY, ddl
 from lendloom.operators.categories import fit_categories, new_categories
-from lendloom.operators.quantiles import QUARTILES, fit_quantiles
+from lendloom.operators.quantiles import QUARTILES, Quantiles, fit_quantiles
 from lendloom.operators.rows import with_all
 from lendloom.plans import corrections, gold, incremental, publishing
 from lendloom.plans.bronze import land_csv
@@ -25,6 +26,7 @@ from lendloom.session import in_parallel, side_by_side
 from lendloom.sources.feeds import export_feed
 from lendloom.sources.files import read_parquet, write_parquet, write_partitioned
 from lendloom.sources.merge_table import MergeTable
+from lendloom.sources.paths import is_complete
 from lendloom.sources.scratch import output_folder, stage
 from lendloom.sources.tables import Bronze, bronze_paths, read_table, table_path
 
@@ -74,7 +76,7 @@ def gold_feature_store(
     """Store silver, then turn it into the stored feature table, with one folder per date."""
     lake = Lake.under(output_folder(spark, output_dir))
     store_silver(spark, bronze_paths(data_dir), lake.silver)
-    return gold.store_gold(spark, lake.silver, lake.gold, exact=exact)
+    return gold.store_gold(spark, lake.silver, lake.gold, lake.fit, exact)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,46 +101,66 @@ def loan_snapshot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_quantiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exact: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Fit and store the five quantiles behind gold, within a rank error of 0.001."""
-    numbers = silver_of(spark, data_dir).select(*gold.FITTED_PERCENTS)
-    fitted = fit_quantiles(stage(numbers) if exact else numbers, gold.FITTED_PERCENTS, exact)
-    lake = Lake.under(output_folder(spark, output_dir))
-    return write_parquet(fitted.to_table(spark), f"{lake.fit}/quantiles")
+    fitted = fit_quantiles(silver_of(spark, data_dir, silver_path), gold.FITTED_PERCENTS)
+    return _store_quantiles(spark, fitted, output_dir)
 
 
 def fitted_quantiles_exact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Fit and store the five quantiles exactly, so that any cluster gives the same features."""
-    return fitted_quantiles(spark, data_dir, output_dir, exact=True)
+    numbers = stage(silver_of(spark, data_dir, silver_path).select(*gold.FITTED_PERCENTS))
+    fitted = fit_quantiles(numbers, gold.FITTED_PERCENTS, exact=True)
+    return _store_quantiles(spark, fitted, output_dir)
 
 
 def category_vocabularies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Fit and store the frequency-ranked vocabularies behind the five category codes."""
-    rows = stage(silver_of(spark, data_dir).select("credit_history_age", *gold.TEXT_CATEGORIES))
+    silver = silver_of(spark, data_dir, silver_path)
+    rows = stage(silver.select("credit_history_age", *gold.TEXT_CATEGORIES))
     quartiles = fit_quantiles(rows, {"credit_history_age": QUARTILES}, exact=True)
     lake = Lake.under(output_folder(spark, output_dir))
     return write_parquet(gold.fit_vocabulary(rows, quartiles), f"{lake.fit}/vocabulary")
 
 
 def vocabulary_extension(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = FREEZE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FREEZE_DATE,
+    silver_path: str | None = None,
 ) -> DataFrame:
-    """Append later categories to stored vocabularies, and show the codes a refit would give."""
-    path = f"{Lake.under(output_folder(spark, output_dir)).fit}/vocabulary"
+    """Append later categories to stored vocabularies, and show the codes a refit would give.
+
+    The first run starts by storing the vocabularies of the snapshots before ``cutoff``.
+    """
+    path = f"{output_folder(spark, output_dir)}/stable_vocabulary"
     columns = gold.TEXT_CATEGORIES
-    dated = stage(with_all(silver_of(spark, data_dir), [DATE]).select(DATE, *columns))
-    earlier, refit = side_by_side(
+    silver = silver_of(spark, data_dir, silver_path)
+    dated = stage(with_all(silver, [DATE]).select(DATE, *columns))
+    if not is_complete(spark, path):
+        earlier = fit_categories(dated.where(F.col(DATE) < cutoff), columns)
+        write_parquet(earlier.withColumn("is_new", F.lit(False)), path)
+    stored = read_parquet(spark, path)
+    additions, refit = side_by_side(
         spark,
-        lambda: fit_categories(dated.where(F.col(DATE) < cutoff), columns),
+        lambda: new_categories(stored, dated.where(F.col(DATE) >= cutoff), columns),
         lambda: fit_categories(dated, columns),
     )
-    stored = write_parquet(earlier.withColumn("is_new", F.lit(False)), path)
-    additions = new_categories(stored, dated.where(F.col(DATE) >= cutoff), columns)
     additions.write.parquet(path, mode="append")
     entry = ["column_name", "category"]
     return (
@@ -155,19 +177,27 @@ def gold_date_range_read(
     first: date = date(2024, 4, 1),
     last: date = date(2024, 6, 30),
 ) -> DataFrame:
-    """Store gold and read a range of dates back, opening only those dates' folders."""
+    """Read a range of dates from stored gold, opening only those dates' folders.
+
+    The first run starts by storing gold, with exact quantiles.
+    """
     lake = Lake.under(output_folder(spark, output_dir))
-    silver = gold.stage_inputs(silver_of(spark, data_dir))
-    write_partitioned(GoldFit.fit(silver, exact=True).transform(silver), lake.gold, DATE)
+    if not is_complete(spark, lake.gold):
+        silver = _gold_inputs(spark, data_dir)
+        write_partitioned(GoldFit.fit(silver, exact=True).transform(silver), lake.gold, DATE)
     return gold.read_gold(spark, lake.gold, first, last)
 
 
 def gold_frozen_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = FREEZE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FREEZE_DATE,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Fit on earlier snapshots, store the fit, and build later snapshots without refitting."""
     lake = Lake.under(output_folder(spark, output_dir))
-    silver = gold.stage_inputs(with_all(silver_of(spark, data_dir), [DATE]))
+    silver = _gold_inputs(spark, data_dir, silver_path)
     GoldFit.fit_before(silver, cutoff).save(lake.fit)
     later = GoldFit.load(spark, lake.fit).transform(silver.where(F.col(DATE) >= cutoff))
     return write_partitioned(later, lake.gold, DATE)
@@ -180,10 +210,14 @@ def gold_partition_backfill(
     first: date = date(2024, 9, 1),
     last: date = date(2024, 9, 30),
 ) -> DataFrame:
-    """Store gold on a frozen fit, then rebuild a range of dates from corrected financials."""
+    """Rebuild a range of dates of stored gold from corrected financials, on its stored fit.
+
+    The first run starts by storing gold on a frozen fit, from the uncorrected tables.
+    """
     root = output_folder(spark, output_dir)
-    gold_frozen_statistics(spark, data_dir, root)
     lake = Lake.under(root)
+    if not is_complete(spark, lake.gold):
+        gold_frozen_statistics(spark, data_dir, root)
     corrected = incremental.with_corrections(
         Bronze.read(spark, data_dir), read_table(spark, data_dir, "financial_corrections")
     )
@@ -191,30 +225,38 @@ def gold_partition_backfill(
     return incremental.backfill_gold(corrected, fit, lake.gold, first, last)
 
 
-def gold_change_report(spark: SparkSession, data_dir: str, cutoff: date = FREEZE_DATE) -> DataFrame:
+def gold_change_report(
+    spark: SparkSession, data_dir: str, cutoff: date = FREEZE_DATE, silver_path: str | None = None
+) -> DataFrame:
     """Show which features of which later snapshots the corrections would change."""
-    silver = gold.stage_inputs(with_all(silver_of(spark, data_dir), [DATE]))
+    silver = _gold_inputs(spark, data_dir, silver_path)
     fit = GoldFit.fit_before(silver, cutoff)
     restatements = read_table(spark, data_dir, "financial_corrections")
     return incremental.feature_changes(silver.where(F.col(DATE) >= cutoff), restatements, fit)
 
 
 def gold_publish_gate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Check each date of a new gold table; publish those that pass and quarantine the others."""
     root = output_folder(spark, output_dir)
-    silver = gold.stage_inputs(silver_of(spark, data_dir))
+    silver = _gold_inputs(spark, data_dir, silver_path)
     candidate = GoldFit.fit(silver).transform(silver)
     return publishing.publish_checked(candidate, f"{root}/published", f"{root}/quarantine")
 
 
 def latest_customer_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Replace the serving table, which holds the newest feature row of each customer."""
     root = output_folder(spark, output_dir)
-    silver = gold.stage_inputs(silver_of(spark, data_dir))
+    silver = _gold_inputs(spark, data_dir, silver_path)
     features = GoldFit.fit(silver, exact=True).transform(silver)
     return write_parquet(publishing.latest_rows(features), f"{root}/serving")
 
@@ -252,6 +294,16 @@ def silver_incremental_refresh(
     return table.read()
 
 
+def _gold_inputs(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
+    silver = silver_of(spark, data_dir, silver_path)
+    return silver if silver_path else gold.stage_inputs(silver)
+
+
+def _store_quantiles(spark: SparkSession, fitted: Quantiles, output_dir: str | None) -> DataFrame:
+    lake = Lake.under(output_folder(spark, output_dir))
+    return write_parquet(fitted.to_table(spark), f"{lake.fit}/quantiles")
+
+
 def _land(spark: SparkSession, data_dir: str, feed: str, output_dir: str | None) -> DataFrame:
     root = output_folder(spark, output_dir)
     files = export_feed(read_table(spark, data_dir, "feed_lines"), feed, f"{root}/csv/{feed}")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.layouts import KEY
+from lendloom.operators.joins import join_entity
 from lendloom.plans.silver import build_silver
+from lendloom.sources.files import read_parquet
 from lendloom.sources.tables import Bronze, read_table
 
 LABEL = "defaulted"
@@ -17,7 +19,11 @@ def has_outcome() -> Column:
     return F.col(LABEL).isin(0, 1)
 
 
-def labelled_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows of a data folder, each with its key's label or null."""
+def labelled_silver(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None
+) -> DataFrame:
+    """The rows of ``silver_of``, each with its key's label or null."""
     labels = read_table(spark, data_dir, "default_labels").select(*KEY, LABEL)
+    if silver_path:
+        return join_entity(read_parquet(spark, silver_path), labels, KEY)
     return build_silver(Bronze.read(spark, data_dir), extras=[labels])

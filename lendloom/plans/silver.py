@@ -18,7 +18,7 @@ from lendloom.operators.joins import join_entity, join_spread, reject_shared_col
 from lendloom.operators.rows import dedupe_rows, select_features, with_all
 from lendloom.operators.skew import HotKeys
 from lendloom.plans import cleaning
-from lendloom.sources.files import write_parquet
+from lendloom.sources.files import read_parquet, write_parquet
 from lendloom.sources.tables import Bronze
 
 FIRST_LOAN_DATE = "first_loan_date"
@@ -102,6 +102,8 @@ def store_silver(
     return write_parquet(build_silver(Bronze.from_paths(spark, bronze_paths)), silver_path)
 
 
-def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows of a data folder, built on the fly from its bronze tables."""
+def silver_of(spark: SparkSession, data_dir: str, silver_path: str | None = None) -> DataFrame:
+    """The stored silver table if its path is given, else rows built from the bronze tables."""
+    if silver_path:
+        return read_parquet(spark, silver_path)
     return build_silver(Bronze.read(spark, data_dir))

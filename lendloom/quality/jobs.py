@@ -1,4 +1,8 @@
-"""Data quality jobs. Each takes a session and a data folder."""
+"""Data quality jobs. Each takes a session and a data folder.
+
+A job that starts from silver builds it from the data folder, unless ``silver_path`` names a
+stored table.
+"""
 
 from __future__ import annotations
 
@@ -29,9 +33,11 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.cast_losses(Bronze.read(spark, data_dir))
 
 
-def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_column_profile(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None
+) -> DataFrame:
     """Profile every numeric silver column: gaps, distinct values, range, mean and spread."""
-    return values.profile_numbers(silver_of(spark, data_dir))
+    return values.profile_numbers(silver_of(spark, data_dir, silver_path))
 
 
 def financial_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,11 @@ def heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(
-    spark: SparkSession, data_dir: str, baseline_end: date = date(2024, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    baseline_end: date = date(2024, 1, 1),
+    silver_path: str | None = None,
 ) -> DataFrame:
     """Monitor month by month how far each gold feature has moved from a baseline period."""
-    return drift.population_stability(with_row_features(silver_of(spark, data_dir)), baseline_end)
+    features = with_row_features(silver_of(spark, data_dir, silver_path))
+    return drift.population_stability(features, baseline_end)

@@ -79,8 +79,8 @@ def land_with_quarantine(lines: DataFrame, root: str) -> DataFrame:
     tables = {f"{root}/quarantine": checked.where(F.col("reason").isNotNull())}
     for feed, path in bronze_paths(f"{root}/bronze").items():
         tables[path] = parse_feed(accepted, feed).drop("file_id", "line_no")
-    quarantine, *_ = in_parallel(lines.sparkSession, lambda at: write_parquet(tables[at], at), tables)
-    return quarantine
+    stored = in_parallel(lines.sparkSession, lambda path: write_parquet(tables[path], path), tables)
+    return stored[0]
 
 
 def _types_that_fit(value: Column) -> Column:

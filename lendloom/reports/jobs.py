@@ -1,4 +1,8 @@
-"""Reporting jobs. Each takes a session and a data folder."""
+"""Reporting jobs. Each takes a session and a data folder.
+
+A job that starts from silver builds it from the data folder, unless ``silver_path`` names a
+stored table.
+"""
 
 from __future__ import annotations
 
@@ -52,9 +56,11 @@ def overdue_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrears.arrears_spells(read_table(spark, data_dir, "loan_daily"))
 
 
-def overdue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_by_segment(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None
+) -> DataFrame:
     """Compare overdue rates across occupations and credit ratings."""
-    return segments.overdue_segments(silver_of(spark, data_dir))
+    return segments.overdue_segments(silver_of(spark, data_dir, silver_path))
 
 
 def loan_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +68,9 @@ def loan_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.loan_kinds(read_table(spark, data_dir, "customer_financials"))
 
 
-def default_rate_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_rate_by_decile(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None
+) -> DataFrame:
     """Show how the default rate varies across the range of each main gold feature."""
-    return segments.default_rates_by_band(with_row_features(labelled_silver(spark, data_dir)))
+    features = with_row_features(labelled_silver(spark, data_dir, silver_path))
+    return segments.default_rates_by_band(features)

@@ -37,7 +37,11 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One silver build generates more classes than Spark keeps by default, so each later job or
+    # batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams accept rows however late, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,6 +12,11 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def is_complete(spark: SparkSession, table_path: str) -> bool:
+    """Whether Spark has finished writing a table, as opposed to having stopped or never begun."""
+    return bool(list_paths(spark, f"{table_path}/_SUCCESS"))
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, path = _locate(spark, own_folder)

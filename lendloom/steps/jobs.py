@@ -18,6 +18,7 @@ from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, KEY, LOAN_FEED, MEAS
 from lendloom.operators import quantiles
 from lendloom.operators.categories import encode_categories, fit_categories
 from lendloom.operators.joins import join_entity, join_snapshots
+from lendloom.operators.quantiles import QUARTILES
 from lendloom.operators.rows import stack, zero_fill
 from lendloom.plans import cleaning, gold, silver
 from lendloom.sources.feeds import export_feed
@@ -131,7 +132,8 @@ def filled_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_filled_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn null clickstream measures into zero."""
-    return zero_fill(cleaning.read_clickstream(read_table(spark, data_dir, "clickstream")), MEASURES)
+    raw = read_table(spark, data_dir, "clickstream")
+    return zero_fill(cleaning.read_clickstream(raw), MEASURES)
 
 
 def daily_loan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +171,7 @@ def median_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_history_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the quartiles of credit history in the cleaned financials."""
     history = stage(_clean_financials(spark, data_dir).select(_HISTORY))
-    fitted = quantiles.fit_quantiles(history, {_HISTORY: quantiles.QUARTILES}, exact=True)
+    fitted = quantiles.fit_quantiles(history, {_HISTORY: QUARTILES}, exact=True)
     return fitted.to_table(spark)
 
 
@@ -239,7 +241,7 @@ def days_as_borrower(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_history_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket the cleaned financials by their quartile of credit history."""
     history = stage(_clean_financials(spark, data_dir).select(*KEY, _HISTORY))
-    return quantiles.quantile_bucket(history, _HISTORY, quantiles.QUARTILES, "hist_bucket", True)
+    return quantiles.quantile_bucket(history, _HISTORY, QUARTILES, "hist_bucket", exact=True)
 
 
 def financial_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,5 @@ def posting_windows(
         "overdue_rows": F.count_if(F.col("overdue_amt") > 0),
     }
     windows = read_loans(raw_loans).groupBy(F.window("posted_at", length, slide))
-    return windows.agg(*(count.alias(name) for name, count in counts.items())).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *counts
-    )
+    bounds = [F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
+    return windows.agg(*(n.alias(name) for name, n in counts.items())).select(*bounds, *counts)
