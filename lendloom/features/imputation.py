@@ -1,4 +1,4 @@
-"""Better stand-ins for missing ages and incomes than the fixed defaults of silver."""
+"""Better stand-ins for missing or unreadable values than the fixed defaults of silver."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from lendloom.layouts import KEY
 from lendloom.operators.clipping import clip_extremes
 from lendloom.operators.joins import Lookup
 from lendloom.operators.quantiles import quantile, quantile_by_group
-from lendloom.plans.cleaning import read_attributes
+from lendloom.plans.cleaning import FINANCIAL_NUMBERS, read_attributes
 from lendloom.session import side_by_side
 from lendloom.sources.scratch import stage
 
@@ -24,6 +24,13 @@ def known_income() -> Column:
     return F.when(F.col("annual_income") > 0, finite("annual_income"))
 
 
+def strip_underscores(raw_financials: DataFrame) -> DataFrame:
+    """Raw financials in which a number written as ``52000_`` or ``__100__`` is readable again."""
+    text = [name for name, kind in raw_financials.dtypes if kind == "string"]
+    numbers = [name for name in text if name.lower() in FINANCIAL_NUMBERS]
+    return raw_financials.withColumns({name: F.btrim(name, F.lit("_")) for name in numbers})
+
+
 def impute_ages(raw_attributes: DataFrame) -> DataFrame:
     """Replace unreadable and negative ages with the exact median of the others."""
     ages = stage(read_attributes(raw_attributes).select(*KEY, "age").distinct())

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendloom.features import history, imputation, snapshots, trailing
+from lendloom.features import history, imputation, outcomes, snapshots, trailing
 from lendloom.functions.dates import month_start
 from lendloom.layouts import DATE, MONTH
 from lendloom.operators.expanding import quantiles_to_date
 from lendloom.operators.rows import with_all
+from lendloom.plans.cleaning import cleaned_financials
 from lendloom.plans.gold import FITTED_PERCENTS
 from lendloom.plans.silver import silver_of
 from lendloom.sources.tables import read_table
@@ -93,3 +94,16 @@ def trailing_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each customer's site activity over the 90 days up to each clickstream date."""
     return trailing.trailing_clicks(read_table(spark, data_dir, "clickstream"))
+
+
+def loan_outcomes(
+    spark: SparkSession, data_dir: str, months: int = outcomes.WATCHED_MONTHS
+) -> DataFrame:
+    """Tell for each loan old enough to be judged whether it fell overdue in its first months."""
+    return outcomes.early_outcomes(read_table(spark, data_dir, "loan_daily"), months)
+
+
+def repaired_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the financials as silver does, but keep the numbers that stray underscores hide."""
+    raw = read_table(spark, data_dir, "customer_financials")
+    return cleaned_financials(imputation.strip_underscores(raw))

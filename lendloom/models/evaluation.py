@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.operators.ordering import running_total
-from lendloom.plans.labels import LABEL
+from lendloom.plans.labels import LABEL, has_outcome
 
 PROBABILITY = "default_probability"
+PROBABILITY_BANDS = 20
 
 
 def auc_and_brier(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -32,3 +33,31 @@ def auc_and_brier(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.try_divide(F.sum(defaults * beaten), pairs).alias("auc"),
         F.when(pairs > 0, F.sum(error) / F.sum(cases)).alias("brier"),
     )
+
+
+def approval_table(scored: DataFrame, bands: int = PROBABILITY_BANDS) -> DataFrame:
+    """For each band of probability, how well it is calibrated and what approving up to it means.
+
+    ``approved_share`` and ``approved_default_rate`` describe the cases of this band and all safer
+    ones. Cases without a known outcome are left out.
+    """
+    band = F.least(F.floor(F.col(PROBABILITY) * bands), F.lit(bands - 1))
+    per_band = (
+        scored.where(has_outcome())
+        .groupBy(((band + 1) / bands).alias("score_limit"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.sum(LABEL).alias("defaults"),
+            F.avg(PROBABILITY).alias("mean_probability"),
+            F.avg(LABEL).alias("default_rate"),
+        )
+    )
+    # These windows see one row per band.
+    approved, everyone = Window.orderBy("score_limit"), Window.partitionBy()
+    approved_cases = F.sum("cases").over(approved)
+    return per_band.withColumns(
+        {
+            "approved_share": approved_cases / F.sum("cases").over(everyone),
+            "approved_default_rate": F.sum("defaults").over(approved) / approved_cases,
+        }
+    )

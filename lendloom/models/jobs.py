@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendloom.layouts import CUSTOMER, DATE
 from lendloom.models import clicks, defaults, selection, stand_ins
+from lendloom.models.evaluation import approval_table
 from lendloom.models.logistic import fit_scorecard
 from lendloom.operators.neighbours import nearest_neighbours
 from lendloom.plans.cleaning import cleaned_clickstream, cleaned_financials
@@ -67,6 +68,17 @@ def default_score_reasons(
     return defaults.explain(rows.where(F.col(DATE) >= cutoff), path)
 
 
+def default_approval_limits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FREEZE_DATE,
+    silver_path: str | None = None,
+) -> DataFrame:
+    """Show what share of later snapshots each score limit would approve, and how many default."""
+    return approval_table(default_risk_model(spark, data_dir, output_dir, cutoff, silver_path))
+
+
 def default_backtest(
     spark: SparkSession,
     data_dir: str,

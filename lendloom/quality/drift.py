@@ -12,6 +12,7 @@ from lendloom.functions.dates import month_start
 from lendloom.layouts import DATE, MEASURES, MONTH
 from lendloom.operators.quantiles import DECILES, with_decile_band
 from lendloom.operators.rows import melt, with_all
+from lendloom.plans.gold import TEXT_CATEGORIES
 from lendloom.sources.scratch import stage
 
 MONITORED = ["debt_to_income", "session_sum", *MEASURES]
@@ -57,3 +58,32 @@ def population_stability(
         .where(~is_baseline)
         .select("feature_name", MONTH, "row_count", index.alias("psi"))
     )
+
+
+def unknown_code_shares(
+    silver: DataFrame, cutoff: date, columns: Sequence[str] = TEXT_CATEGORIES
+) -> DataFrame:
+    """How many rows of each later month a vocabulary frozen at ``cutoff`` has no code for.
+
+    Gold gives null and unseen categories one and the same code, so a model cannot notice that a
+    new category is spreading. A rising share is the sign to extend the vocabulary.
+    """
+    month = F.when(F.col(DATE) >= cutoff, month_start(DATE)).alias(MONTH)
+    values = melt(with_all(silver, [DATE]).select(month, *columns), [MONTH], columns, "string")
+    is_earlier, is_null = F.col(MONTH).isNull(), F.col("value").isNull()
+    was_seen = F.bool_or(is_earlier).over(Window.partitionBy("column_name", "value"))
+    is_unseen = F.col("is_unseen")
+    return (
+        values.groupBy("column_name", "value", MONTH)
+        .count()
+        .withColumn("is_unseen", ~was_seen & ~is_null)
+        .where(~is_earlier)
+        .groupBy("column_name", MONTH)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(is_unseen, F.col("count")).otherwise(0)).alias("unseen_rows"),
+            F.count_if(is_unseen).alias("unseen_categories"),
+        )
+        .withColumn("unseen_share", F.col("unseen_rows") / F.col("row_count"))
+    )

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendloom.plans.gold import with_row_features
+from lendloom.plans.gold import FREEZE_DATE, with_row_features
 from lendloom.plans.silver import silver_of
 from lendloom.quality import drift, keys, landing, loans, values
 from lendloom.sources.scratch import output_folder
@@ -55,6 +55,11 @@ def orphan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_keys(Bronze.read(spark, data_dir))
 
 
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that miss their customer in the join only through case or stray spaces."""
+    return keys.id_variants(Bronze.read(spark, data_dir))
+
+
 def join_coverage_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per date how many customers have financials, clicks and loans to join with."""
     return keys.coverage_by_date(Bronze.read(spark, data_dir))
@@ -75,6 +80,11 @@ def late_loan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.posting_delays(read_table(spark, data_dir, "loan_daily"))
 
 
+def loan_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the loans whose rows contradict each other or skip a month."""
+    return loans.faulty_histories(read_table(spark, data_dir, "loan_daily"))
+
+
 def heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers whose share of the loan rows lets them dominate joins and totals."""
     return loans.heaviest_customers(read_table(spark, data_dir, "loan_daily"))
@@ -89,3 +99,10 @@ def feature_drift(
     """Monitor month by month how far each gold feature has moved from a baseline period."""
     features = with_row_features(silver_of(spark, data_dir, silver_path))
     return drift.population_stability(features, baseline_end)
+
+
+def unseen_category_rates(
+    spark: SparkSession, data_dir: str, cutoff: date = FREEZE_DATE, silver_path: str | None = None
+) -> DataFrame:
+    """Monitor how many rows carry a category that the frozen vocabularies have no code for."""
+    return drift.unknown_code_shares(silver_of(spark, data_dir, silver_path), cutoff)

@@ -1,6 +1,6 @@
 """Checks on the silver join: which keys it multiplies, drops and matches.
 
-All of them read one census, a count of each table's rows per key. It is made by a union and an
+Most of them read one census, a count of each table's rows per key. It is made by a union and an
 aggregation instead of the join itself, so a hot key costs no more than any other.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, KEY
-from lendloom.operators.rows import quoted, stack
+from lendloom.operators.rows import quoted, stack, with_all
 from lendloom.plans import cleaning
 from lendloom.sources.tables import Bronze
 
@@ -78,6 +78,27 @@ def orphan_keys(bronze: Bronze) -> DataFrame:
     )
 
 
+def id_variants(bronze: Bronze) -> DataFrame:
+    """The ids that differ from a known customer's only in case or outer spaces, per table.
+
+    Silver compares ids exactly, so these rows miss their customer. Of the spellings that occur in
+    the attributes, the most frequent is taken for the real one, and ties go by text order.
+    """
+
+    def spellings(feed: str) -> DataFrame:
+        ids = with_all(_READERS[feed](getattr(bronze, feed)), [CUSTOMER])
+        counts = ids.groupBy(CUSTOMER).agg(F.count("*").alias("row_count"))
+        marks = {"table_name": F.lit(BRONZE_TABLES[feed]), "plain": F.lower(F.trim(CUSTOMER))}
+        return counts.withColumns(marks)
+
+    commonest = F.min(F.struct(-F.col("row_count"), CUSTOMER))[CUSTOMER].alias("likely_id")
+    known = spellings("attributes").groupBy("plain").agg(commonest)
+    variants = stack(map(spellings, _READERS)).join(known, "plain")
+    return variants.where(F.col(CUSTOMER) != F.col("likely_id")).select(
+        "table_name", CUSTOMER, "likely_id", "row_count"
+    )
+
+
 def coverage_by_date(bronze: Bronze) -> DataFrame:
     """Per snapshot date, how many customers find financials, clicks and loans to join with."""
     financials, clicks, loans = map(_has, _JOINED)

@@ -1,11 +1,11 @@
-"""Checks on the loan rows: their repeats, their delay and who holds most of them."""
+"""Checks on the loan rows: their repeats, delays and contradictions, and who holds most."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.functions.dates import days_since, month_start, utc_day
+from lendloom.functions.dates import days_since, month_number, month_start, utc_day
 from lendloom.layouts import CUSTOMER, DATE, KEY, LOAN_FEED, MONTH
 from lendloom.operators.rows import with_all
 from lendloom.plans.cleaning import keyed, read_loans
@@ -84,3 +84,29 @@ def heaviest_customers(raw_loans: DataFrame, one_in: int = HEAVY_ONE_IN) -> Data
     return counts.withColumn("total_rows", total).where(
         F.col("estimated_rows") * one_in >= F.col("total_rows")
     )
+
+
+def faulty_histories(raw_loans: DataFrame) -> DataFrame:
+    """The loans whose rows contradict each other or skip a month, with each kind of fault.
+
+    Silver totals a customer's rows day by day and never follows a loan, so it passes all of these.
+    """
+    overdue, balance = F.col("overdue_amt"), F.col("balance")
+    counted = {
+        "negative_balance_rows": balance < 0,
+        "overdue_above_balance_rows": (overdue > 0) & (overdue > balance),
+    }
+    month = month_number(DATE)
+    loans = (
+        with_all(read_loans(raw_loans), ["loan_id", DATE])
+        .groupBy("loan_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.min(CUSTOMER) != F.max(CUSTOMER)).eqNullSafe(True).alias("customer_varies"),
+            (F.min("loan_amt") != F.max("loan_amt")).eqNullSafe(True).alias("principal_varies"),
+            (F.max(month) - F.min(month) + 1 - F.count_distinct(month)).alias("missing_months"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        )
+    )
+    has_counted_fault = F.greatest("missing_months", *counted) > 0
+    return loans.where(F.col("customer_varies") | F.col("principal_varies") | has_counted_fault)

@@ -74,3 +74,10 @@ def default_rate_by_decile(
     """Show how the default rate varies across the range of each main gold feature."""
     features = with_row_features(labelled_silver(spark, data_dir, silver_path))
     return segments.default_rates_by_band(features)
+
+
+def feature_information_value(
+    spark: SparkSession, data_dir: str, silver_path: str | None = None
+) -> DataFrame:
+    """Measure how much each main gold feature tells about default on its own."""
+    return segments.information_values(default_rate_by_decile(spark, data_dir, silver_path))

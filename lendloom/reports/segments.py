@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.functions.cleaning import title_case
@@ -91,3 +91,26 @@ def default_rates_by_band(
         )
         .withColumn("default_rate", F.col("defaults") / F.col("row_count"))
     )
+
+
+def information_values(bands: DataFrame) -> DataFrame:
+    """How well each feature's bands, from ``default_rates_by_band``, separate the two outcomes.
+
+    As a rule of thumb, a value below 0.02 is useless and one above 0.3 is strong. One far above
+    0.5 suggests that the outcome has leaked into the feature.
+    """
+
+    def share(cases: Column) -> Column:
+        # Half a case more in each band keeps one that lacks an outcome from counting infinitely.
+        return (cases + 0.5) / F.sum(cases + 0.5).over(Window.partitionBy("feature_name"))
+
+    shares = bands.withColumns(
+        {"bad": share(F.col("defaults")), "good": share(F.col("row_count") - F.col("defaults"))}
+    )
+    bad, good = F.col("bad"), F.col("good")
+    return shares.groupBy("feature_name").agg(
+        F.count("*").alias("bands"),
+        F.min("default_rate").alias("lowest_default_rate"),
+        F.max("default_rate").alias("highest_default_rate"),
+        F.sum((bad - good) * F.log(bad / good)).alias("information_value"),
+    )
