@@ -123,9 +123,8 @@ def stream_gold_features(
         earlier = build_silver(standing, first_loans).where(F.col(DATE) < cutoff)
         gold.GoldFit.fit(stage(earlier.select(gold.FIT_INPUTS)), exact=True).save(lake.fit)
     attributes = stream_table(spark, data_dir, "customer_attributes", layouts.ATTRIBUTES)
-    arriving = standing._replace(attributes=attributes.where(parse_date(DATE) >= cutoff))
-    fit = gold.GoldFit.load(spark, lake.fit)
-    snapshots.append_gold(arriving, first_loans, fit, lake.gold, progress).awaitTermination()
+    later, fit = attributes.where(parse_date(DATE) >= cutoff), gold.GoldFit.load(spark, lake.fit)
+    snapshots.append_gold(later, standing, first_loans, fit, lake.gold, progress).awaitTermination()
     if not list_paths(spark, lake.gold):
         return small_table(spark, [], layouts.ddl(gold.GOLD))
     return gold.read_gold(spark, lake.gold)

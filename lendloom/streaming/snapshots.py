@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendloom.functions.features import smoothed_ratio
-from lendloom.layouts import DATE, KEY
+from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.operators.joins import Lookup, join_snapshots
 from lendloom.operators.rows import stack
 from lendloom.operators.skew import HotKeys
@@ -25,22 +25,34 @@ _FINANCIALS = ["annual_income", "outstanding_debt", "credit_mix"]
 
 
 def append_gold(
-    arriving: Bronze, first_loans: DataFrame, fit: GoldFit, gold_path: str, checkpoint_path: str
+    raw_attributes: DataFrame,
+    standing: Bronze,
+    first_loans: DataFrame,
+    fit: GoldFit,
+    gold_path: str,
+    checkpoint_path: str,
 ) -> StreamingQuery:
     """Append the gold rows of each new attributes row, from standing tables and a stored fit.
 
-    Only ``arriving.attributes`` is a stream. A batch reads the other tables for its own dates
-    alone, and takes first loan dates from ``first_loans`` instead of the whole loan history.
+    A batch reads the standing tables for its own dates alone, and takes first loan dates from
+    ``first_loans`` instead of the whole loan history. If it has few enough customers to broadcast,
+    only their rows are shuffled.
     """
 
     def write(attributes: DataFrame, batch: int) -> None:
-        days = [str(day) for day in dates_of(attributes, DATE)]
-        if days:
-            standing = arriving.map(lambda table: table.where(F.col(DATE).isin(days)))
-            silver = build_silver(standing._replace(attributes=attributes), first_loans)
-            append_by_date(fit.transform(silver), gold_path, DATE, batch)
-
-    dated = cleaning.read_attributes(arriving.attributes).where(F.col(DATE).isNotNull())
+        days, customers = side_by_side(
+            attributes.sparkSession,
+            lambda: [str(day) for day in dates_of(attributes, DATE)],
+            lambda: Lookup(attributes.select(CUSTOMER).distinct(), [CUSTOMER]),
+        )
+        if not days:
+            return
+        theirs = customers.restrict if customers.is_small else lambda table: table
+        needed = standing.map(lambda table: theirs(table.where(F.col(DATE).isin(days))))
+        silver = build_silver(needed._replace(attributes=attributes), theirs(first_loans))
+        append_by_date(fit.transform(silver), gold_path, DATE, batch)
+
+    dated = cleaning.read_attributes(raw_attributes).where(F.col(DATE).isNotNull())
     return for_each_batch(drop_repeats(dated), write, checkpoint_path)
 
 

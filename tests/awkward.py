@@ -16,7 +16,9 @@ GOOD_DATES = [
 ]
 BAD_DATES = [None, "", "2023-02-30", "2024-9-1", "2024-09-1", " 2024-09-01", "2024-09-01 00:00:00"]
 
-WHOLE_TEXT = ["3", " 4 ", "+5", "-2.9", ".5", "7.", "3_", "__3__", "_", "", "1e3", "3000000000", None]
+WHOLE_TEXT = [
+    "3", " 4 ", "+5", "-2.9", ".5", "7.", "3_", "__3__", "_", "", "1e3", "3000000000", None,
+]
 NUMBER_TEXT = [
     "0", "-0.0", "1200.5", " 1200.50", "1.2e4", "-800", "900_", "1,200", "NaN", "inf", "-Infinity",
     "1d", "", None, "52000", "47000.25", "61000", "9e12",
@@ -78,20 +80,23 @@ def awkward_tables() -> dict[str, list[dict]]:
         amounts = {name: pick(AMOUNTS) for name in ["loan_amt", "overdue_amt", "balance"]}
         if chance.random() < 0.03:
             amounts[pick(list(amounts))] = math.nan
-        return at | amounts | {"loan_id": pick([None, *range(25)]), "posted_at": pick([None, posted, posted])}
+        loan_id, posted_at = pick([None, *range(25)]), pick([None, posted, posted])
+        return at | amounts | {"loan_id": loan_id, "posted_at": posted_at}
 
     def table(values, size: int, crowded: dict[tuple, int]) -> list[dict]:
         rows = [key() | values() for _ in range(size)]
         for (customer, day), versions in crowded.items():
-            rows += [{"customer_id": customer, "snapshot_date": day} | values() for _ in range(versions)]
+            at = {"customer_id": customer, "snapshot_date": day}
+            rows += [at | values() for _ in range(versions)]
         rows += chance.sample(rows, size // 10)
         rows += [{"customer_id": "COPIES", "snapshot_date": "2024-08-01"} | values()] * 45
         chance.shuffle(rows)
         return rows
 
     wide, deep, lost = ("WIDE", "2024-09-01"), ("DEEP", "2024-04-01"), ("LOST", "2024-09-01")
+    nameless = (None, "2024-07-01")
     tables = {
-        "customer_attributes": table(attributes, 150, {wide: 70, deep: 1, (None, "2024-07-01"): 60}),
+        "customer_attributes": table(attributes, 150, {wide: 70, deep: 1, nameless: 60}),
         "customer_financials": table(financials, 130, {wide: 2, deep: 24, lost: 30}),
         "clickstream": table(clicks, 120, {deep: 30, (None, None): 40}),
     }
@@ -103,14 +108,15 @@ def awkward_tables() -> dict[str, list[dict]]:
     corrections = []
     for number, at in enumerate([*(key() for _ in range(90)), *fleet[:40]]):
         is_removal = chance.random() < 0.2
-        stamp = {"correction_id": number * 37 % 131, "issued_at": pick(instants), "is_removal": is_removal}
-        corrections.append(stamp | at | ({} if is_removal else financials()))
+        stamp = {"correction_id": number * 37 % 131, "issued_at": pick(instants)}
+        values = {} if is_removal else financials()
+        corrections.append(stamp | {"is_removal": is_removal} | at | values)
     tables["financial_corrections"] = corrections + chance.sample(corrections, 25)
 
     tables["default_labels"] = [
-        {"customer_id": name, "snapshot_date": date.fromisoformat(day), "defaulted": pick([0, 0, 1, None])}
+        {"customer_id": name, "snapshot_date": day, "defaulted": pick([0, 0, 1, None])}
         for name in [*CUSTOMERS[:-1], "WIDE", "DEEP"]
-        for day in GOOD_DATES
+        for day in map(date.fromisoformat, GOOD_DATES)
     ]
     tables["feed_lines"] = _feed_lines(tables, chance)
     return tables

@@ -55,3 +55,9 @@ def empty_dir(tmp_path_factory):
 def either(request):
     """Each of the two sessions in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """The sample tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)

@@ -118,7 +118,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = sorted(range(table.num_columns), key=lambda n: table.field(n).type == pa.float64())
 
     def order(row: tuple) -> list[str]:
-        return [f"{row[n] + 0.0:.6e}" if isinstance(row[n], float) else repr(row[n]) for n in columns]
+        cells = (row[n] for n in columns)
+        return [f"{cell + 0.0:.6e}" if isinstance(cell, float) else repr(cell) for cell in cells]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 

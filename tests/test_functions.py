@@ -53,11 +53,22 @@ def test_doubles_from_text(either):
     readable = {"1e3": 1000.0, " -.5 ": -0.5, "5.": 5.0, "iNf": math.inf, "-Infinity": -math.inf}
     unreadable = ["23_", "1_000", "__10000__", "", "1d", "1f", "0x10", "1,200", "e3", "1e", None]
     assert_maps(either, parsing.cast_double("x"), readable | dict.fromkeys(unreadable))
-    assert all(map(math.isnan, evaluate(either, parsing.cast_double("x"), ["NaN", "nan"], "string")))
+    not_numbers = evaluate(either, parsing.cast_double("x"), ["NaN", "nan"], "string")
+    assert all(map(math.isnan, not_numbers))
+
+
+def test_finite_numbers(either):
+    doubles = [1.5, math.inf, -math.inf, math.nan, None]
+    assert evaluate(either, parsing.finite("x"), doubles, "double") == [1.5, None, None, None, None]
+    assert evaluate(either, parsing.finite("x"), [-(2**31)], "int") == [-(2**31)]
 
 
 def test_durations_need_both_units(either):
-    readable = {"2 Years and 6 Months": 2.5, "6Months 2Years": 2.5, "1 Years 9 Years 3 Months": 1.25}
+    readable = {
+        "2 Years and 6 Months": 2.5,
+        "6Months 2Years": 2.5,
+        "1 Years 9 Years 3 Months": 1.25,
+    }
     unreadable = ["7 Years", "1 Year and 2 Months", "2 years and 6 months", "", None]
     assert_maps(either, parsing.duration_years("x"), readable | dict.fromkeys(unreadable))
 
@@ -126,7 +137,8 @@ def test_broken_quoting(spark, line):
 def test_a_very_long_quoted_field_is_read_whole(spark):
     value = 'ab,"\\' * 40_000
     line = 'k,"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
-    fields = F.when(csv_text.is_well_quoted("x"), F.transform(csv_text.written_fields("x"), csv_text.unquote))
+    values = F.transform(csv_text.written_fields("x"), csv_text.unquote)
+    fields = F.when(csv_text.is_well_quoted("x"), values)
     assert evaluate(spark, fields, [line], "string") == [["k", value]]
 
 

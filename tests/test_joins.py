@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lendloom.operators.joins import Lookup, join_as_of, join_entity, join_snapshots
 from lendloom.operators.skew import HotKeys
+from lendloom.plans.silver import build_silver
 from lendloom.session import ROWS_PER_TASK
 from lendloom.sources.scratch import small_table
+from lendloom.sources.tables import Bronze
 from tests.support import assert_same, physical_plan, session_with
 
 
@@ -37,7 +39,8 @@ def shuffling(spark):
 
 
 def test_snapshot_join_equals_chained_left_joins(either):
-    spine = table(either, "a", {"left": 90, "right": 1, "both": 30, "alone": 45, "calm": 2, None: 60})
+    sizes = {"left": 90, "right": 1, "both": 30, "alone": 45, "calm": 2, None: 60}
+    spine = table(either, "a", sizes)
     second = table(either, "b", {"left": 2, "right": 80, "both": 25, "orphan": 70, None: 60})
     third = table(either, "c", {"right": 21, "both": 3, "calm": 2})
     plain = spine.join(second, "k", "left").join(third, "k", "left")
@@ -81,11 +84,36 @@ def test_a_key_with_a_third_of_the_spine_is_spread(shuffling, hot_key):
 def test_a_key_with_a_third_of_the_right_side_is_spread(shuffling):
     key = F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).otherwise("0")
     other = shuffling.range(30_000).select(key.alias("k"), F.col("id").alias("b"))
-    spine = shuffling.range(30_000).where("id % 3 > 0 or id = 0").select(F.col("id").cast("string").alias("k"))
+    spine = other.select("k").distinct()
     assert largest_task_share(spine.join(other, "k", "left")) > 0.33
     assert largest_task_share(join_snapshots(spine, [other], ["k"])) < 0.15
 
 
+def test_copies_are_thinned_out_before_a_key_is_split(strained):
+    copies = small_table(strained, [("copied", "same")] * 300, "k string, b string")
+    versions = table(strained, "b", {"varied": 50})
+    sides = [table(strained, "a", {"copied": 1}), copies.union(versions)]
+    thinned, still_hot = HotKeys.find(sides, ["k"]).thin_out(sides)
+    assert_same(thinned[1], sides[1].distinct())
+    assert still_hot.split_sides == [1]
+    assert [row[0] for row in still_hot.table.collect()] == ["varied"]
+
+
+@pytest.mark.parametrize("crowd", ["copies", "versions", "unkeyed"])
+def test_silver_is_balanced_when_a_third_of_its_spine_shares_a_key(shuffling, sample_dir, crowd):
+    bronze = Bronze.read(shuffling, sample_dir)
+    size = bronze.attributes.count() // 2
+    rows = shuffling.range(size, numPartitions=1).select(
+        F.lit(None if crowd == "unkeyed" else "FLEET").cast("string").alias("customer_id"),
+        F.lit("2024-01-01").alias("snapshot_date"),
+        (F.lit(30) if crowd == "copies" else F.col("id")).cast("string").alias("age"),
+        F.lit("Cook").alias("occupation"),
+    )
+    silver = build_silver(bronze._replace(attributes=bronze.attributes.union(rows)))
+    assert silver.count() == build_silver(bronze).count() + (1 if crowd == "copies" else size)
+    assert largest_task_share(silver) < 0.25
+
+
 def test_even_keys_are_left_alone(shuffling):
     assert not HotKeys.find([shuffling.range(30_000).select((F.col("id") % 500).alias("k"))], ["k"])
 

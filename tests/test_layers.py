@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lendloom.catalog import all_jobs
 from lendloom.cli import main
 from lendloom.functions.parsing import parse_date
 from lendloom.layouts import BRONZE_TABLES, DATE, FEEDS, MEASURES
@@ -104,11 +105,18 @@ def date_folders(lake: Lake) -> set[str]:
 def lake(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("book")
     paths = write_book(folder)
-    options = [part for feed, path in paths.items() for part in (f"--{feed.replace('_', '-')}", path)]
+    options = [f"--{feed.replace('_', '-')}={path}" for feed, path in paths.items()]
     main(["refresh", *options, "--lake", str(folder / "lake")])
     return Lake.under(str(folder / "lake"))
 
 
+@pytest.fixture(scope="module")
+def stored_silver(spark, awkward_dir, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("stored"))
+    jobs.silver_feature_store(spark, awkward_dir, root)
+    return Lake.under(root).silver
+
+
 def test_gold_of_a_small_book(spark, lake):
     gold = read_gold(spark, lake.gold)
     assert gold.dtypes == list(GOLD.items())
@@ -128,7 +136,8 @@ def test_silver_passes_extra_columns_through(spark, lake):
 def test_stored_codes_carry_their_labels(spark, lake):
     schema = read_gold(spark, lake.gold).schema
     assert {schema[name].metadata["ml_attr"]["type"] for name in CODES} == {"nominal"}
-    assert schema["credit_mix_idx"].metadata["ml_attr"]["vals"] == ["Good", "Bad", "unknown", "__unknown"]
+    labels = schema["credit_mix_idx"].metadata["ml_attr"]["vals"]
+    assert labels == ["Good", "Bad", "unknown", "__unknown"]
 
 
 def test_the_stored_fit_rebuilds_gold(spark, lake):
@@ -180,7 +189,7 @@ def test_silver_names_a_shared_or_missing_column(spark, awkward_dir):
 def test_silver_shuffles_each_wide_table_once(spark, sample_dir):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = physical_plan(silver_of(session, sample_dir))
-    keys = [re.sub(r"#\d+", "", found) for found in re.findall(r"hashpartitioning\((.*?), \d", plan)]
+    keys = re.findall(r"hashpartitioning\((.*?), \d", re.sub(r"#\d+", "", plan))
     # Attributes and loans go by customer and by key, financials and clicks only by key.
     by_customer, by_key, calendar = "customer_id", "customer_id, snapshot_date", "snapshot_date"
     assert Counter(keys) == {by_customer: 2, by_key: 4, calendar: 1}
@@ -192,6 +201,13 @@ def test_silver_does_not_read_loans_for_a_reader_that_needs_none(spark, sample_d
     assert "loan_daily" not in scanned_tables(silver.select("age"))
 
 
+@pytest.mark.parametrize("name", ["loan_burden", "default_rate_by_decile", "gold_change_report"])
+def test_a_job_reads_stored_silver_instead_of_bronze(spark, awkward_dir, stored_silver, name):
+    result = all_jobs()[name](spark, awkward_dir, silver_path=stored_silver)
+    assert_same(result, expected(awkward_dir, name))
+    assert "customer_attributes" not in scanned_tables(result)
+
+
 def test_silver_takes_dates_that_are_already_typed(spark, awkward_dir):
     bronze = Bronze.read(spark, awkward_dir)
     typed = bronze.map(lambda table: table.withColumn(DATE, parse_date(DATE)))
@@ -215,7 +231,8 @@ def test_approximate_gold_is_exact_on_few_rows(spark, request, data):
 def test_every_line_is_either_accepted_or_quarantined(spark, tmp_path):
     lines = awkward_tables()["feed_lines"]
     broken = ['K,2024-01-01,3,say "hi"', '"K,2024-01-01,3,x', 'K,"2024-01-01"x,3,x']
-    lines += [lines[-1] | {"file_id": 99, "line_no": n, "feed": "attributes", "line_text": text} for n, text in enumerate(broken, 2)]
+    in_file = lines[-1] | {"file_id": 99, "feed": "attributes"}
+    lines += [in_file | {"line_no": n, "line_text": text} for n, text in enumerate(broken, 2)]
     data_dir, output = write_tables(tmp_path / "data", {"feed_lines": lines}), str(tmp_path / "out")
     for job in [csv_schema_inference, stream_bronze_landing]:
         assert_same(job(spark, data_dir), expected(data_dir, job.__name__))
@@ -224,7 +241,13 @@ def test_every_line_is_either_accepted_or_quarantined(spark, tmp_path):
     refused = csv_quarantine(spark, data_dir, output)
     assert_same(refused, expected(data_dir, "csv_quarantine"))
     assert refused.where("reason = 'broken_quoting'").count() == len(broken)
+    records = Counter(r["feed"] for r in lines if r["line_no"] > 1 and r["line_text"].strip())
     for feed in FEEDS:
-        records = [r for r in lines if r["feed"] == feed and r["line_no"] > 1 and r["line_text"].strip()]
         accepted = read_table(spark, f"{output}/bronze", BRONZE_TABLES[feed])
-        assert accepted.count() + refused.where(F.col("feed") == feed).count() == len(records)
+        assert accepted.count() + refused.where(F.col("feed") == feed).count() == records[feed]
+
+
+def test_every_job_is_documented_as_its_docstring_has_it():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in listed

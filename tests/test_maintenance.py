@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendloom.layouts import KEY
-from lendloom.plans import corrections, incremental, jobs
-from lendloom.plans.gold import GoldFit, read_gold
+from lendloom.plans import corrections, jobs
+from lendloom.plans.gold import read_gold
 from lendloom.sources.files import replace_date_range, write_partitioned
 from lendloom.sources.merge_table import MergeTable
-from lendloom.sources.scratch import shared_folder, small_table
-from lendloom.sources.tables import Bronze, read_table
+from lendloom.sources.scratch import shared_folder, small_table, stage
+from lendloom.sources.tables import read_table
 from tests.support import assert_same, expected, stored_files
 
 
@@ -45,7 +45,7 @@ def test_a_failed_or_repeated_merge_changes_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.merge(pairs(spark, ("a", 1)), version=0)
-    failing = spark.range(8).select(F.lit("a").alias("k"), F.raise_error("stop").cast("int").alias("v"))
+    failing = spark.range(8).selectExpr("'a' AS k", "CAST(raise_error('stop') AS INT) AS v")
     with pytest.raises(Exception, match="stop"):
         table.merge(failing, version=1)
     assert contents(table) == [("a", 1)]
@@ -70,29 +70,39 @@ def test_an_increment_writes_only_its_customers_and_can_be_repeated(spark, sampl
     jobs.silver_incremental_refresh(spark, sample_dir, str(tmp_path))
     again = jobs.silver_incremental_refresh(spark, sample_dir, str(tmp_path))
     assert_same(again, expected(sample_dir, "silver_incremental_refresh"))
-    base, change, _ = (spark.read.parquet(str(p)) for p in sorted((tmp_path / "current_silver").glob("0*")))
+    versions = sorted((tmp_path / "current_silver").glob("0*"))
+    base, change, _ = (spark.read.parquet(str(folder)) for folder in versions)
     assert 0 < change.count() < base.count() / 2
 
 
 def test_a_backfill_leaves_other_dates_untouched(spark, awkward_dir, tmp_path):
     jobs.gold_frozen_statistics(spark, awkward_dir, str(tmp_path))
     before = stored_files(tmp_path / "gold")
-    corrected = incremental.with_corrections(
-        Bronze.read(spark, awkward_dir), read_table(spark, awkward_dir, "financial_corrections")
-    )
-    fit = GoldFit.load(spark, str(tmp_path / "fit"))
     for _ in range(2):
-        gold = incremental.backfill_gold(
-            corrected, fit, str(tmp_path / "gold"), date(2024, 9, 1), date(2024, 9, 30)
-        )
+        gold = jobs.gold_partition_backfill(spark, awkward_dir, str(tmp_path))
     assert_same(gold, expected(awkward_dir, "gold_partition_backfill"))
     unchanged = before.items() & stored_files(tmp_path / "gold").items()
     assert unchanged == {item for item in before.items() if "=2024-09" not in str(item[0])}
 
 
+def test_extending_stored_vocabularies_again_adds_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        extended = jobs.vocabulary_extension(spark, awkward_dir, str(tmp_path))
+    assert_same(extended, expected(awkward_dir, "vocabulary_extension"))
+
+
+def test_an_unfinished_gold_table_is_built_again(spark, awkward_dir, tmp_path):
+    # What a first build leaves behind when it stops before it has marked the table complete.
+    leftover = tmp_path / "gold" / "snapshot_date=2024-05-05"
+    pairs(spark, ("a", 1)).write.parquet(str(leftover))
+    rows = jobs.gold_date_range_read(spark, awkward_dir, str(tmp_path))
+    assert_same(rows, expected(awkward_dir, "gold_date_range_read"))
+
+
 def test_a_date_that_loses_its_rows_is_emptied(spark, tmp_path):
     days = [date(2024, 1, day) for day in (1, 2, 3)]
-    write_partitioned(small_table(spark, [(1, d) for d in days], "v int, day date"), str(tmp_path), "day")
+    first_build = small_table(spark, [(1, day) for day in days], "v int, day date")
+    write_partitioned(first_build, str(tmp_path), "day")
     rebuilt = small_table(spark, [(2, days[0])], "v int, day date")
     stored = replace_date_range(rebuilt, str(tmp_path), "day", days[0], days[1])
     assert sorted(map(tuple, stored.collect())) == [(1, days[2]), (2, days[0])]
@@ -109,4 +119,5 @@ def test_each_row_is_published_or_held_with_its_date(spark, sample_dir, tmp_path
 def test_intermediate_results_lie_in_the_shared_folder(spark, awkward_dir):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(shared_folder(spark)) == folder
-    assert all(str(folder) in path for path in jobs.clean_financials(spark, awkward_dir).inputFiles())
+    for stored in [jobs.clean_financials(spark, awkward_dir), stage(spark.range(3))]:
+        assert stored.inputFiles() and all(str(folder) in path for path in stored.inputFiles())

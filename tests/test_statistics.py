@@ -7,6 +7,7 @@ import random
 import sys
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -109,10 +110,14 @@ def test_approximate_quantiles_keep_their_rank_error(spark):
 def test_quantiles_to_date_keep_their_rank_error(spark):
     chance = random.Random(3)
     sizes = {1: 0, 2: 3, 3: 30_000, 5: 0, 6: 700, 9: 20_000}
-    periods = {p: [None, math.nan] + [chance.gauss(p, 1) for _ in range(n)] for p, n in sizes.items()}
-    rows = [(period, value) for period, values in periods.items() for value in values]
-    found = quantiles_to_date(small_table(spark, rows, "p int, x double"), "p", {"x": [25, 90]}).collect()
-    assert sorted((row.p, row.pct) for row in found) == [(p, pct) for p in sizes for pct in (25, 90)]
+    rows = [
+        (period, value)
+        for period, size in sizes.items()
+        for value in [None, math.nan, *(chance.gauss(period, 1) for _ in range(size))]
+    ]
+    table = small_table(spark, rows, "p int, x double")
+    found = quantiles_to_date(table, "p", {"x": [25, 90]}).collect()
+    assert sorted((row.p, row.pct) for row in found) == list(product(sizes, [25, 90]))
     for row in found:
         so_far = [value for period, value in rows if period <= row.p]
         assert_near_rank(row.quantile_value, row.value_count, so_far, row.pct)
@@ -132,10 +137,12 @@ def test_approximate_jobs_keep_their_bounds(spark, request, data):
     expanding = expanding_quantiles(spark, data_dir).collect()
     assert len(expanding) == 5 * len({month for month, _ in dated})
     for row in expanding:
-        values = [snapshot[row.column_name] for month, snapshot in dated if month <= row.snapshot_month]
+        so_far = [snapshot for month, snapshot in dated if month <= row.snapshot_month]
+        values = [snapshot[row.column_name] for snapshot in so_far]
         assert_near_rank(row.quantile_value, row.value_count, values, row.pct)
 
-    estimates = {row.snapshot_month: row for row in approx_active_borrowers(spark, data_dir).collect()}
+    borrowers = approx_active_borrowers(spark, data_dir).collect()
+    estimates = {row.snapshot_month: row for row in borrowers}
     truths = expected(data_dir, "exact_active_borrowers").to_pylist()
     assert len(estimates) == len(truths)
     for truth in truths:
@@ -153,7 +160,8 @@ def test_missing_values_pull_the_median_down_unless_left_out(spark):
 
 
 def test_running_totals(either):
-    rows = [(group, n, n % 7) for group, size in {"a": 150, "b": 1, None: 30}.items() for n in range(size)]
+    sizes = {"a": 150, "b": 1, None: 30}
+    rows = [(group, n, n % 7) for group, size in sizes.items() for n in range(size)]
     table = small_table(either, rows, "g string, n int, w int")
     through, wanted = defaultdict(int), set()
     for group, n, weight in sorted(rows, key=lambda row: -row[1]):
@@ -171,7 +179,8 @@ def test_running_totals(either):
 def test_codes_equal_those_of_the_spark_ml_indexer(either, values, kind):
     rows = numbers(either, values, kind)
     indexer = StringIndexer(inputCol="x", outputCol="x_idx", handleInvalid="keep").fit(rows)
-    assert_same(encode_categories(rows, fit_categories(rows, ["x"]), ["x"]), indexer.transform(rows))
+    encoded = encode_categories(rows, fit_categories(rows, ["x"]), ["x"])
+    assert_same(encoded, indexer.transform(rows))
 
 
 def test_codes_are_marked_as_the_indexer_marks_them(spark):
@@ -182,19 +191,19 @@ def test_codes_are_marked_as_the_indexer_marks_them(spark):
 
 
 def test_many_or_very_long_categories_are_encoded_whole(either):
-    rambling = "x" * 5_000
-    many = [f"c{n:03}" for n in range(300) for _ in range(1 + (n == 299))]
-    for values, first in [(many, "c299"), ([f"{rambling}a", *[f"{rambling}b"] * 2], f"{rambling}b")]:
-        rows = numbers(either, [*values, None], "string")
+    many, rambling = [f"c{n:03}" for n in range(300)], ["x" * 5_000 + end for end in "ab"]
+    for *others, commonest in [many, rambling, ['"', "\\", "\n", "\U0001f600", "{"]]:
+        rows = numbers(either, [*others, commonest, commonest, None], "string")
         encoded = encode_categories(rows, fit_categories(rows, ["x"]), ["x"])
-        ranked = [first, *sorted(set(values) - {first}), None]
+        ranked = [commonest, *sorted(others), None]
         assert dict(encoded.collect()) == {value: code for code, value in enumerate(ranked)}
         nominal = encoded.schema["x_idx"].metadata["ml_attr"]
         assert (nominal.get("num_vals") or len(nominal["vals"])) == len(ranked)
 
 
 def test_extending_a_vocabulary_twice_changes_no_code(either):
-    vocabulary = fit_categories(numbers(either, "aab", "string"), ["x"]).withColumn("is_new", F.lit(False))
+    fitted = fit_categories(numbers(either, "aab", "string"), ["x"])
+    vocabulary = fitted.withColumn("is_new", F.lit(False))
     for later in ["addcd", "eeeec", "ea"]:
         additions = new_categories(vocabulary, numbers(either, later, "string"), ["x"])
         vocabulary = vocabulary.unionByName(additions)
@@ -232,6 +241,17 @@ def test_logistic_weights_equal_those_of_spark_ml(spark):
     )
 
 
+def test_a_category_code_stands_for_its_flags(spark):
+    generator = np.random.default_rng(6)
+    codes = generator.integers(4, size=500)
+    labels = generator.random(500) < (codes + 1) / 6
+    coded = np.column_stack([labels, codes]).astype(float).tolist()
+    flagged = np.column_stack([labels, codes == 0, codes == 1]).astype(float).tolist()
+    by_code = fit_logistic(small_table(spark, coded, "y double, c double"), 0.01, levels=[2])
+    by_flags = fit_logistic(small_table(spark, flagged, "y double, a double, b double"), 0.01)
+    assert by_code.weights == pytest.approx(by_flags.weights)
+
+
 def test_moments_stay_exact_at_the_limit_of_32_bits(spark):
     top = 2**31 - 1
     rows = [(top - n % 2, -top + n % 2, top, None if n else 1) for n in range(5_000)]

@@ -33,7 +33,8 @@ def deliveries(name: str) -> list[dict[str, list[dict]]]:
             part[table] = rows[number::DELIVERIES]
         if name == "stream_gold_features":
             # This stream needs its standing tables, and the rows it is fitted on, from the start.
-            arrives = [r for r in rows if table == "customer_attributes" and (r["snapshot_date"] or "") > "2024-07"]
+            streamed = rows if table == "customer_attributes" else []
+            arrives = [row for row in streamed if (row["snapshot_date"] or "") > "2024-07"]
             for number, part in enumerate(parts):
                 part[table] = arrives[number::DELIVERIES]
             parts[0][table] += [row for row in rows if row not in arrives]
