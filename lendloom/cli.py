@@ -15,6 +15,11 @@ from lendloom.plans.refresh import Lake, refresh
 from lendloom.session import build_session
 from lendloom.sources.files import write_parquet
 
+_PATH_HELP = {
+    "output_dir": "the folder for the job's tables; default: a new one under spark.checkpoint.dir",
+    "silver_path": "read this stored silver table instead of building it from the data folder",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given on the command line."""
@@ -63,7 +68,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(_flag(parameter.name), action="store_true")
         else:
             reader = readers.get(type(default), str)
-            hint = None if default is None else f"default: {default}"
+            hint = _PATH_HELP.get(parameter.name, f"default: {default}")
             parser.add_argument(_flag(parameter.name), type=reader, default=default, help=hint)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +101,18 @@ def stage_terms(
 
 
 def risk_vectors(gold: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The risk terms and the flags of all category codes, for the learners of Spark ML."""
-    flags = [flag for code in CODES for flag in indicators(code).values()]
-    features = as_vector([*map(F.col, risk_terms()), *flags])
-    return stage_terms(gold, risk_terms(), keep, CODES).select(*keep, features)
+    """The risk terms as vectors for Spark ML, in two forms.
+
+    ``with_flags`` has a flag per common category, as a linear model needs. ``with_codes`` has the
+    codes as they are, which is half as long and all that a tree needs.
+    """
+    # Looking up a row of flags takes far less generated code than comparing for each of them.
+    table = json.dumps(np.eye(COMMON_CODES + 1, COMMON_CODES).tolist())
+    flags_by_code = F.from_json(F.lit(table), "array<array<double>>")
+    flags = [flags_by_code[F.least(F.col(code).cast("int"), F.lit(COMMON_CODES))] for code in CODES]
+    numbers = F.array(*risk_terms()).cast("array<double>")
+    return stage_terms(gold, risk_terms(), keep, CODES).select(
+        *keep,
+        array_to_vector(F.concat(numbers, *flags)).alias("with_flags"),
+        array_to_vector(F.concat(numbers, F.array(*CODES))).alias("with_codes"),
+    )

@@ -8,10 +8,11 @@ aggregate, gets no such help, so the joins here split their hot keys themselves.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.operators.rows import quoted, stack
@@ -122,14 +123,11 @@ class HotKeys:
         """
         if not self:
             return df
-        # The input partition separates identical rows and, unlike a random number, is the same
-        # when a lost task runs again.
-        salt = F.xxhash64(F.spark_partition_id(), *map(quoted, df.columns))
         rows = self._match(df, "left")
         for split, part in zip(self.split_sides, self.part_columns):
             size = F.col(_parts(split))
             if split == side:
-                numbers = F.when(size > 1, F.pmod(salt, size).cast("int")).otherwise(0)
+                numbers = F.when(size > 1, F.pmod(_salt(df), size).cast("int")).otherwise(0)
             else:
                 numbers = F.explode(F.sequence(F.lit(0), F.coalesce(size, F.lit(1)) - 1))
             rows = rows.withColumn(part, numbers)
@@ -141,6 +139,16 @@ class HotKeys:
         return df.join(F.broadcast(self.table), same_key, how)
 
 
+def _salt(df: DataFrame) -> Column:
+    """A number that scatters rows, and is the same for a row when a lost task runs again.
+
+    The input partition separates identical rows. Fractional numbers are left out, because the last
+    bits of a sum depend on the order of addition, and maps because Spark does not hash them.
+    """
+    stable = [name for name, kind in df.dtypes if not re.search("double|float|map", kind)]
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, stable))
+
+
 def _hot(key: str) -> str:
     return f"_hot_{key}"
 

@@ -114,6 +114,17 @@ def test_silver_is_balanced_when_a_third_of_its_spine_shares_a_key(shuffling, sa
     assert largest_task_share(silver) < 0.25
 
 
+def test_a_row_keeps_its_part_when_the_last_bit_of_a_sum_changes(shuffling):
+    rows = shuffling.range(5_000).withColumns({"k": F.lit("hot"), "tags": F.create_map("id", "id")})
+    hot = HotKeys.find([rows], ["k"])
+    first, again = (
+        hot.spread(rows.withColumn("total", F.lit(total)), 0).select("id", *hot.part_columns)
+        for total in [0.1 + 0.2 + 0.3, 0.3 + 0.2 + 0.1]
+    )
+    assert first.select(*hot.part_columns).distinct().count() > 1
+    assert_same(first, again)
+
+
 def test_even_keys_are_left_alone(shuffling):
     assert not HotKeys.find([shuffling.range(30_000).select((F.col("id") % 500).alias("k"))], ["k"])
 
