@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.layouts import DATE, KEY
 from lendloom.models.evaluation import PROBABILITY, auc_and_brier
 from lendloom.models.logistic import RiskModel
+from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import stack
 from lendloom.plans.cleaning import keyed
 from lendloom.plans.gold import GoldFit
@@ -68,41 +69,38 @@ def score(silver: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
 
     ``keep`` names input columns that have one value per key, such as the label.
     """
-    gold, model = _load(silver, path, keep)
-    return _score_keys(gold, model, keep)
+    fit, model = _load(silver.sparkSession, path)
+    return _score_keys(fit.transform(keyed(silver), keep), model, keep)
 
 
 def explain(silver: DataFrame, path: str, count: int = MAX_REASONS) -> DataFrame:
     """For each key, the features that raise its log-odds of default most above the average's.
 
-    The model is additive, so the contributions are exact, not estimated. A key that no feature
+    The model is additive, so the contributions are exact, not estimated. A category code comes
+    with the ``category`` it stands for, which is null for an unknown one. A key that no feature
     speaks against has one row without a reason.
     """
-    gold, model = _load(silver, path)
-    reasons = F.array(
+    fit, model = _load(silver.sparkSession, path)
+    candidates = F.array(
         *(
-            F.struct(
-                F.avg(shift).alias("contribution"),
-                F.lit(feature).alias("feature_name"),
-                F.max(feature).cast("double").alias("feature_value"),
-            )
+            F.struct(F.avg(shift), F.lit(feature), F.max(feature).cast("double"))
             for feature, shift in model.contributions().items()
         )
     ).cast("array<struct<contribution: double, feature_name: string, feature_value: double>>")
-    adverse = F.filter(F.sort_array(reasons, asc=False), lambda reason: reason.contribution > 0)
-    return (
-        gold.groupBy(*KEY)
+    adverse = F.filter(F.sort_array(candidates, asc=False), lambda reason: reason.contribution > 0)
+    reasons = (
+        fit.transform(keyed(silver))
+        .groupBy(*KEY)
         .agg(F.avg(model.probability()).alias(PROBABILITY), F.slice(adverse, 1, count).alias("top"))
         .select(*KEY, PROBABILITY, F.posexplode_outer("top").alias("place", "reason"))
-        .select(
-            *KEY,
-            PROBABILITY,
-            (F.col("place") + 1).alias("reason_rank"),
-            "reason.feature_name",
-            "reason.feature_value",
-            "reason.contribution",
-        )
+        .select(*KEY, PROBABILITY, (F.col("place") + 1).alias("reason_rank"), "reason.*")
+    )
+    feature = ["feature_name", "feature_value"]
+    names = fit.vocabulary.select(
+        F.concat("column_name", F.lit("_idx")), F.col("code").cast("double"), "category"
     )
+    named = Lookup(names.toDF(*feature, "category"), feature).join(reasons)
+    return named.select(*KEY, PROBABILITY, "reason_rank", *feature, "category", "contribution")
 
 
 def backtest(rows: DataFrame, periods: Sequence[Period], scores_path: str) -> DataFrame:
@@ -141,11 +139,10 @@ def _score_keys(gold: DataFrame, model: RiskModel, keep: Sequence[str]) -> DataF
     return gold.groupBy(*KEY, *keep).agg(F.avg(model.probability()).alias(PROBABILITY))
 
 
-def _load(silver: DataFrame, path: str, keep: Sequence[str] = ()) -> tuple[DataFrame, RiskModel]:
-    spark = silver.sparkSession
-    gold, model = side_by_side(
+def _load(spark: SparkSession, path: str) -> tuple[GoldFit, RiskModel]:
+    fit, model = side_by_side(
         spark,
-        lambda: GoldFit.load(spark, f"{path}/fit").transform(keyed(silver), keep),
+        lambda: GoldFit.load(spark, f"{path}/fit"),
         lambda: RiskModel.load(spark, f"{path}/weights"),
     )
-    return gold, model
+    return fit, model

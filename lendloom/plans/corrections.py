@@ -13,6 +13,7 @@ from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.operators.aggregates import greatest_row
 from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import stack
+from lendloom.session import side_by_side
 from lendloom.sources.merge_table import MergeTable
 
 # Of a key's corrections the one issued last wins, and among those the one with the greatest id.
@@ -50,7 +51,6 @@ def merge_corrections(table: MergeTable, quarantine: MergeTable, corrections: Da
     come in any order, and more than once, without an older correction displacing a newer one.
     ``quarantine`` is keyed by correction id.
     """
-    quarantine.merge(corrections.where(~has_key()).distinct())
     applied = table.read().where(F.col("correction_id").isNotNull())
     rivals = stack(
         [
@@ -59,7 +59,11 @@ def merge_corrections(table: MergeTable, quarantine: MergeTable, corrections: Da
         ]
     )
     winners = greatest_row(rivals, KEY, [*PRECEDENCE, "_is_stored"])
-    table.merge(winners.where(~F.col("_is_stored")).drop("_is_stored"))
+    side_by_side(
+        table.spark,
+        lambda: table.merge(winners.where(~F.col("_is_stored")).drop("_is_stored")),
+        lambda: quarantine.merge(corrections.where(~has_key()).distinct()),
+    )
 
 
 def current_financials(table: MergeTable) -> DataFrame:

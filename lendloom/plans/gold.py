@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,8 @@ from lendloom.operators.quantiles import QUANTILE_TABLE, QUARTILES, Quantiles, f
 from lendloom.operators.rows import select_features, zero_fill
 from lendloom.plans.silver import FIRST_LOAN_DATE
 from lendloom.session import side_by_side
-from lendloom.sources.files import read_parquet, write_parquet, write_partitioned
+from lendloom.sources.files import date_folders, read_parquet, write_parquet, write_partitioned
+from lendloom.sources.paths import list_paths
 from lendloom.sources.scratch import small_table, stage
 
 # The percent points that gold fits: the median age, the bar for high credit use, and the
@@ -195,17 +195,18 @@ def store_gold(
 def read_gold(
     spark: SparkSession, gold_path: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """The stored gold rows, of all dates or of a range. Only the range's folders are read."""
-    try:
-        stored = read_parquet(spark, gold_path)
-    except AnalysisException as error:
-        # A partitioned table without rows has no file to take a schema from.
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+    """The stored gold rows, of all dates or of a range. Only the range's folders are opened."""
+    if not list_paths(spark, gold_path):
+        raise FileNotFoundError(f"There is no gold table at {gold_path}.")
+    if first or last:
+        dated = date_folders(spark, gold_path, DATE).items()
+        folders = [path for day, path in dated if (first or day) <= day <= (last or day)]
+    else:
+        folders = list_paths(spark, f"{gold_path}/{DATE}=*")
+    if not folders:
         return small_table(spark, [], ddl(GOLD))
-    gold = select_features(stored.withColumn(DATE, F.col(DATE).cast("date")), list(GOLD))
-    gold = gold if first is None else gold.where(F.col(DATE) >= first)
-    return gold if last is None else gold.where(F.col(DATE) <= last)
+    stored = spark.read.option("basePath", gold_path).parquet(*folders)
+    return select_features(stored.withColumn(DATE, F.col(DATE).cast("date")), list(GOLD))
 
 
 @built_once

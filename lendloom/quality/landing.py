@@ -11,6 +11,7 @@ from lendloom.layouts import FEEDS
 from lendloom.session import in_parallel
 from lendloom.sources.feeds import parse_feed, record_lines
 from lendloom.sources.files import write_parquet
+from lendloom.sources.scratch import stage
 from lendloom.sources.tables import bronze_paths
 
 # One bit per type that a field can fit, narrowest first.
@@ -74,7 +75,7 @@ def land_with_quarantine(lines: DataFrame, root: str) -> DataFrame:
     Every line is judged once and stored with its verdict, so it ends up on exactly one side.
     All tables are replaced whole, so a rerun adds no repeats.
     """
-    checked = write_parquet(check_lines(lines), f"{root}/checked_lines")
+    checked = stage(check_lines(lines))
     accepted = checked.where(F.col("reason").isNull())
     tables = {f"{root}/quarantine": checked.where(F.col("reason").isNotNull())}
     for feed, path in bronze_paths(f"{root}/bronze").items():

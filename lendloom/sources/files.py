@@ -44,7 +44,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned table."""
-    df.write.parquet(path, mode="overwrite")
+    # A few fitted values would otherwise be scattered over one file per core.
+    (df.coalesce(1) if df.isLocal() else df).write.parquet(path, mode="overwrite")
     return read_parquet(df.sparkSession, path, df.schema)
 
 
@@ -65,14 +66,19 @@ def replace_date_range(df: DataFrame, path: str, by: str, first: date, last: dat
     rows = stage(df.where(F.col(by).between(first, last)))
     replace_folders(rows, path, by)
     # A stored date that has lost all its rows has not been replaced yet.
-    written = {f"{by}={day}" for day in dates_of(rows, by)}
-    for folder in list_paths(spark, f"{path}/{by}=*"):
-        name = folder.rpartition("/")[2]
-        if f"{by}={first}" <= name <= f"{by}={last}" and name not in written:
+    written = set(dates_of(rows, by))
+    for day, folder in date_folders(spark, path, by).items():
+        if first <= day <= last and day not in written:
             rows.drop(by).limit(0).write.parquet(folder, mode="overwrite")
     return read_parquet(spark, path, df.schema)
 
 
+def date_folders(spark: SparkSession, path: str, by: str) -> dict[date, str]:
+    """Each date's folder in a partitioned table, found without listing any folder's files."""
+    folders = list_paths(spark, f"{path}/{by}=????-??-??")
+    return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
+
+
 def dates_of(df: DataFrame, column: str) -> list[date]:
     """The different days in a date column. The calendar bounds their number."""
     return [day for (day,) in df.select(column).distinct().collect() if day is not None]

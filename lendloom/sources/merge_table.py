@@ -12,6 +12,7 @@ from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import stack
 from lendloom.sources.files import read_parquet
 from lendloom.sources.paths import list_paths
+from lendloom.sources.scratch import small_table
 
 
 class MergeTable:
@@ -43,12 +44,13 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The current rows. A table never written reads as empty if its schema was declared."""
-        parts = [read_parquet(self.spark, f"{self.path}/{n}", self.schema) for n in self._live()]
-        if not parts:
+        folders = [f"{self.path}/{name}" for name in self._live()]
+        if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"There is no complete table at {self.path}.")
-            return self.spark.createDataFrame([], self.schema)
-        base, *changes = parts
+            return small_table(self.spark, [], self.schema)
+        base = read_parquet(self.spark, folders[0], self.schema)
+        changes = [read_parquet(self.spark, folder, base.schema) for folder in folders[1:]]
         if not changes:
             return base
         changed = stack(rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(changes))

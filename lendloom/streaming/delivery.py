@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lendloom.operators.rows import quoted
+from lendloom.operators.rows import quoted, select_features
 from lendloom.session import TRIGGER_SECONDS, setting
-from lendloom.sources.files import read_parquet, replace_folders
+from lendloom.sources.files import date_folders, dates_of, read_parquet, replace_folders
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.paths import list_paths
 from lendloom.sources.scratch import checkpoint, small_table
@@ -83,10 +83,16 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return read_parquet(spark, path, schema)
 
 
-def read_earlier(spark: SparkSession, path: str, schema: StructType, batch: int) -> DataFrame:
-    """The rows that ``append_by_date`` has stored for the batches before this one."""
-    numbered = read_appended(spark, path, StructType([*schema, StructField(_BATCH, LongType())]))
-    return numbered.where(F.col(_BATCH) < batch).drop(_BATCH)
+def read_earlier(rows: DataFrame, path: str, date: str, batch: int) -> DataFrame:
+    """What ``append_by_date`` has stored before this batch, for the dates that its rows have."""
+    spark = rows.sparkSession
+    stored = date_folders(spark, path, date)
+    folders = [stored[day] for day in dates_of(rows, date) if day in stored]
+    if not folders:
+        return rows.limit(0)
+    reader = spark.read.schema(StructType([*rows.schema, StructField(_BATCH, LongType())]))
+    numbered = reader.option("basePath", path).parquet(*folders)
+    return select_features(numbered.where(F.col(_BATCH) < batch), rows.columns)
 
 
 def _writer(stream: DataFrame, checkpoint_path: str) -> DataStreamWriter:

@@ -92,10 +92,9 @@ def keep_joined(
     def write(arrived: DataFrame, batch: int) -> None:
         spark, known = arrived.sparkSession, arrived
         if batch > 0:
-            earlier = read_earlier(spark, sides_path, arrived.schema, batch)
-            same_days = earlier.where(F.col(DATE).isin(dates_of(arrived, DATE)))
+            earlier = read_earlier(arrived, sides_path, DATE, batch)
             touched = Lookup(arrived.select(*KEY).distinct(), KEY)
-            known = arrived.unionByName(touched.restrict(same_days))
+            known = arrived.unionByName(touched.restrict(earlier))
         side_by_side(
             spark,
             lambda: append_by_date(arrived, sides_path, DATE, batch),

@@ -103,6 +103,12 @@ def test_reasons_explain_the_same_scores(spark, sample_dir, risk_scores):
     assert (reasons.feature_value[reasons.feature_name == "has_overdue"] == 1).all()
     assert np.corrcoef(per_key.contribution.sum(), scores)[0, 1] > 0.7
 
+    silver = expected(sample_dir, "silver_feature_store").to_pandas()
+    ratings = reasons[reasons.feature_name == "credit_mix_idx"].dropna(subset="category")
+    stated = ratings.merge(silver, left_on=[*KEY, "category"], right_on=[*KEY, "credit_mix"])
+    assert len(stated.drop_duplicates(KEY)) == len(ratings) > 0
+    assert reasons.category[~reasons.feature_name.str.endswith("_idx")].isna().all()
+
 
 def test_approval_limits_equal_counting_the_scores(spark, sample_dir, risk_scores):
     cases, limits = risk_scores.dropna(), jobs.default_approval_limits(spark, sample_dir).collect()

@@ -153,8 +153,12 @@ def test_known_ages_only(spark, lake):
 def test_a_range_opens_only_its_own_folders(spark, lake):
     february = read_gold(spark, lake.gold, date(2023, 1, 15), date(2023, 2, 1))
     assert sorted(row.customer_id for row in february.collect()) == ["C", "D", "E"]
-    assert "PartitionFilters: [isnotnull(snapshot_date" in physical_plan(february)
-    assert read_gold(spark, lake.gold, date(2030, 1, 1)).count() == 0
+    assert {Path(file).parent.name for file in february.inputFiles()} == {f"{DATE}={FEBRUARY}"}
+    assert february.dtypes == list(GOLD.items())
+    assert read_gold(spark, lake.gold, last=date(2023, 1, 31)).count() == 2
+    assert read_gold(spark, lake.gold, first=date(2030, 1, 1)).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_gold(spark, f"{lake.gold}_elsewhere")
 
 
 def test_jobs_run_from_the_command_line(spark, lake, tmp_path, capsys):
