@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.operators.rows import quoted, select_features
+from lendloom.session import shuffle_partitions
 
 
 def aggregate_snapshots(
@@ -30,3 +31,13 @@ def greatest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     others = [name for name in df.columns if name not in [*keys, *order]]
     winner = F.max(F.struct(*map(quoted, [*order, *others]))).alias("_row")
     return select_features(df.groupBy(*keys).agg(winner).select(*keys, "_row.*"), df.columns)
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows in no more tasks than a shuffle has, without moving them.
+
+    Each task's sketch of a group is merged in one place. A scan of very many files would send
+    more sketches there than it can take.
+    """
+    spark = df.sparkSession
+    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendloom.operators.aggregates import for_sketching
 from lendloom.operators.quantiles import RANK_ERROR
 from lendloom.operators.rows import melt
 
@@ -26,7 +27,7 @@ def quantiles_to_date(df: DataFrame, period: str, wanted: Mapping[str, Sequence[
     value = F.nanvl("value", F.lit(None))
     midpoints = F.expr(f"array({', '.join(f'{(n + 0.5) / _POINTS}D' for n in range(_POINTS))})")
     summaries = (
-        melt(df, [period], list(wanted))
+        melt(for_sketching(df), [period], list(wanted))
         .groupBy("column_name", period)
         .agg(
             F.count(value).alias("rows"),

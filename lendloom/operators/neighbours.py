@@ -35,9 +35,11 @@ def nearest_neighbours(
     if block_size <= count:
         raise ValueError("A block must hold more points than there are neighbours to find.")
     points = points.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
+    size = points.count()
     # One order more for every eightfold growth keeps the choice of neighbours about as good.
-    orders = max(_FEWEST_ORDERS, math.ceil(math.log(1 + points.count() / block_size, 8)) + 1)
-    ranked = running_total(_sort_codes(points, orders), ["order"], ["code", "id"], F.lit(1))
+    orders = max(_FEWEST_ORDERS, math.ceil(math.log(1 + size / block_size, 8)) + 1)
+    codes = _sort_codes(points, _anchors(points, size, 2 * _PLANES * orders), orders)
+    ranked = running_total(codes, ["order"], ["code", "id"], F.lit(1))
     # The last points join the block before them, so that no block is too small to search.
     last_block = F.greatest(F.floor(F.col("group_total") / block_size) - 1, F.lit(0))
     block = F.least(F.floor(F.col("total_before") / block_size), last_block).alias("block")
@@ -56,10 +58,15 @@ def nearest_neighbours(
     )
 
 
-def _sort_codes(points: DataFrame, orders: int) -> DataFrame:
-    """Each point once per order, with one bit per plane. A plane halves two random points."""
-    picked = points.orderBy(F.xxhash64("id")).limit(2 * _PLANES * orders).collect()
-    anchors = np.array([row.vector for row in picked] or [[0.0]])
+def _anchors(points: DataFrame, size: int, wanted: int) -> np.ndarray:
+    """Some points picked at random. Thinning them first keeps every task from offering its own."""
+    likely_enough = points.sample(min(1.0, 2 * wanted / max(size, 1)), seed=0)
+    picked = likely_enough.orderBy(F.xxhash64("id")).limit(wanted).collect()
+    return np.array([row.vector for row in picked] or [[0.0]])
+
+
+def _sort_codes(points: DataFrame, anchors: np.ndarray, orders: int) -> DataFrame:
+    """Each point once per order, with a bit per plane. A plane lies midway between two anchors."""
     first, second = np.random.default_rng(0).choice(anchors, (2, orders, _PLANES))
     normals = first - second
     offsets = (normals * (first + second) / 2).sum(axis=2)

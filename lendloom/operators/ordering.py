@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendloom.functions import ColumnOrName
 from lendloom.operators.joins import Lookup
-from lendloom.session import ROWS_PER_TASK, setting
+from lendloom.session import pieces_for
 from lendloom.sources.scratch import checkpoint
 
 
@@ -32,8 +31,8 @@ def running_total(
     """
     wanted = F.lit(True) if wanted is None else wanted
     rows = checkpoint(df.withColumn("_weight", weight))
-    ranges = math.ceil(rows.count() / setting(df.sparkSession, ROWS_PER_TASK))
-    if ranges <= 1:
+    ranges = pieces_for(df.sparkSession, rows.count())
+    if ranges == 1:
         return _totals_within(rows, by, order).where(wanted).drop("_weight")
 
     # Range bounds are drawn anew on each evaluation, so the ranges are fixed by storing them.

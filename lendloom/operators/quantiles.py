@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.functions.features import above_flag, bucket_by_edges, replace_negative
+from lendloom.operators.aggregates import for_sketching
 from lendloom.operators.narrowing import narrow_down
 from lendloom.operators.ordering import running_total
 from lendloom.operators.rows import melt, quoted, with_all
@@ -145,7 +146,7 @@ def _fit_by_sketch(numbers: DataFrame, wanted: Mapping[str, Sequence[int]]) -> M
         F.struct(F.percentile_approx(name, [p / 100 for p in percents], accuracy), F.count(name))
         for name, percents in zip(map(quoted, wanted), wanted.values())
     ]
-    summaries = numbers.agg(*sketches).first()
+    summaries = for_sketching(numbers).agg(*sketches).first()
     return {
         (name, percent): (value, count)
         for (name, percents), (values, count) in zip(wanted.items(), summaries)

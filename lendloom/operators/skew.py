@@ -7,26 +7,22 @@ aggregate, gets no such help, so the joins here split their hot keys themselves.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.operators.rows import quoted, stack
-from lendloom.session import ROWS_PER_TASK, in_parallel, setting, shuffle_partitions
+from lendloom.session import ROWS_PER_TASK, in_parallel, pieces_for, setting
 from lendloom.sources.scratch import small_table, stage
 
 # A key outside the largest ten thousand holds under a ten-thousandth of the rows, no more than a
 # task's fair share on a large cluster. It is joined as usual.
 MAX_HOT_KEYS = 10_000
 
-# Parts fall on shuffle partitions by chance, so a few for each even them out. More would only
-# add copies of the other side.
-_PARTS_PER_PARTITION = 4
-
 # How often a key with exactly one task's worth of rows is expected to show up in the probe.
 _PROBE_HITS = 50
 
@@ -49,22 +45,19 @@ class HotKeys:
         spark = sides[0].sparkSession
         rows_per_task = setting(spark, ROWS_PER_TASK)
         hits_per_part = min(_PROBE_HITS, rows_per_task)
-        most_parts = _PARTS_PER_PARTITION * shuffle_partitions(spark)
         named = [f"{quoted(key)} AS {quoted(_hot(key))}" for key in keys]
         probe = stack(rows.selectExpr(*named, f"{n} AS _side") for n, rows in enumerate(sides))
-        hits = [F.expr(f"count_if(_side = {side})") for side in range(len(sides))]
+        per_side = [F.expr(f"count_if(_side = {side})") for side in range(len(sides))]
         largest = (
             probe.sample(hits_per_part / rows_per_task, seed=0)
             .groupBy(*map(_hot, keys))
-            .agg(F.array(*hits).alias("_hits"))
+            .agg(F.array(*per_side).alias("_hits"))
             .where(f"array_max(_hits) > {hits_per_part}")
             .orderBy(F.array_max("_hits").desc())
             .limit(MAX_HOT_KEYS)
         )
-        rows = [
-            (*key, [min(max(math.ceil(n / hits_per_part), 1), most_parts) for n in counts])
-            for *key, counts in largest.collect()
-        ]
+        parts_for = cache(lambda hits: pieces_for(spark, hits / hits_per_part * rows_per_task))
+        rows = [(*key, list(map(parts_for, counts))) for *key, counts in largest.collect()]
         if not rows:
             return cls()
         split = [side for side in range(len(sides)) if any(row[-1][side] > 1 for row in rows)]

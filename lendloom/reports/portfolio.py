@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendloom.functions.dates import month_number, month_start
 from lendloom.functions.parsing import finite
 from lendloom.layouts import CUSTOMER, DATE, MONTH
+from lendloom.operators.aggregates import for_sketching
 from lendloom.operators.rows import with_all
 from lendloom.plans.cleaning import read_loans
 
@@ -80,7 +81,7 @@ def borrower_sketches(raw_loans: DataFrame) -> DataFrame:
     """One small, mergeable summary of each month's distinct borrowers."""
     # Ids are hashed first because the sketch would ignore an empty one.
     sketch = F.hll_sketch_agg(F.xxhash64(CUSTOMER), _SKETCH_BITS)
-    months = monthly_rows(raw_loans, CUSTOMER).groupBy(MONTH)
+    months = for_sketching(monthly_rows(raw_loans, CUSTOMER)).groupBy(MONTH)
     return months.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
 
 

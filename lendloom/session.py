@@ -6,6 +6,7 @@ zone. No job changes a session's SQL settings.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,6 +32,8 @@ _DEFAULTS = {
     TRIGGER_SECONDS: 0,
 }
 
+_PIECES_PER_PARTITION = 4
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -68,6 +71,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def pieces_for(spark: SparkSession, rows: float) -> int:
+    """Into how many pieces to cut a group of this many rows, so that each fits one task.
+
+    Pieces fall on shuffle partitions by chance, so a few for each even them out. More than that
+    would balance nothing.
+    """
+    needed = math.ceil(rows / setting(spark, ROWS_PER_TASK))
+    return max(1, min(needed, _PIECES_PER_PARTITION * shuffle_partitions(spark)))
+
+
 def in_parallel(spark: SparkSession, action: Callable[..., T], items: Iterable) -> list[T]:
     """Submit a handful of independent Spark actions at once, so that their stages overlap."""
     with ThreadPoolExecutor(max_workers=8) as pool:

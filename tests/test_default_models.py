@@ -20,6 +20,7 @@ from lendloom.models.terms import FLAGS
 from lendloom.plans.gold import FREEZE_DATE
 from lendloom.plans.labels import LABEL
 from lendloom.plans.silver import silver_of
+from lendloom.session import in_parallel
 from lendloom.sources.scratch import small_table
 from tests.awkward import awkward_tables
 from tests.support import LAYOUTS, assert_same, expected, run_sql, write_tables
@@ -179,12 +180,14 @@ def test_ratings_are_predicted_without_seeing_them(spark, sample_dir, tmp_path):
 
 
 def test_junk_never_gives_a_missing_estimate(strained, awkward_dir):
-    incomes = jobs.income_model(strained, awkward_dir).toPandas().predicted_income
-    assert len(incomes) and np.isfinite(incomes).all() and (incomes > 0).all()
-    ratings = jobs.credit_mix_model(strained, awkward_dir).toPandas()
+    learned = [jobs.income_model, jobs.credit_mix_model, jobs.default_risk_model]
+    incomes, ratings, scores = in_parallel(
+        strained, lambda job: job(strained, awkward_dir).toPandas(), learned
+    )
+    estimates = incomes.predicted_income
+    assert len(estimates) and np.isfinite(estimates).all() and (estimates > 0).all()
     assert set(ratings.predicted_mix) <= {"Fair", "fair", "Weak", "__"}
     assert ratings.confidence.between(0, 1).all()
-    scores = jobs.default_risk_model(strained, awkward_dir).toPandas()
     assert scores[PROBABILITY].between(0, 1).all()
 
 

@@ -16,6 +16,7 @@ from lendloom.functions.parsing import parse_date
 from lendloom.layouts import BRONZE_TABLES, DATE, FEEDS, MEASURES
 from lendloom.plans import jobs
 from lendloom.plans.gold import CODES, GOLD, GoldFit, read_gold
+from lendloom.plans.incremental import silver_between
 from lendloom.plans.refresh import Lake, refresh
 from lendloom.plans.silver import build_silver, silver_of
 from lendloom.quality.jobs import csv_quarantine, csv_schema_inference
@@ -212,6 +213,18 @@ def test_a_job_reads_stored_silver_instead_of_bronze(spark, awkward_dir, stored_
     assert "customer_attributes" not in scanned_tables(result)
 
 
+def test_a_range_of_silver_is_bounded_at_the_scans(spark, sample_dir):
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "2000"})
+    bronze = Bronze.read(session, sample_dir)
+    september = silver_between(bronze, date(2024, 9, 1), date(2024, 9, 30))
+    scans = [line for line in physical_plan(september).splitlines() if "FileScan" in line]
+    unbounded = [scan for scan in scans if "LessThan(snapshot_date,2024-10-01)" not in scan]
+    # Only the first loan dates need the whole history, and just two of its columns.
+    (first_loans,) = unbounded
+    assert "loan_daily" in first_loans and len(scans) > 4
+    assert first_loans.endswith("struct<customer_id:string,snapshot_date:string>")
+
+
 def test_silver_takes_dates_that_are_already_typed(spark, awkward_dir):
     bronze = Bronze.read(spark, awkward_dir)
     typed = bronze.map(lambda table: table.withColumn(DATE, parse_date(DATE)))

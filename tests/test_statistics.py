@@ -16,6 +16,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from lendloom.features.jobs import expanding_quantiles
+from lendloom.operators.aggregates import for_sketching
 from lendloom.operators.categories import encode_categories, fit_categories, new_categories
 from lendloom.operators.clipping import clip_extremes
 from lendloom.operators.expanding import quantiles_to_date
@@ -107,6 +108,11 @@ def test_approximate_quantiles_keep_their_rank_error(spark):
         assert_near_rank(found, count, column, percent)
 
 
+def test_a_scan_of_many_files_sends_only_a_few_sketches(spark):
+    tasks = for_sketching(spark.range(5_000, numPartitions=500)).select(F.spark_partition_id())
+    assert 1 < tasks.distinct().count() <= max(8, spark.sparkContext.defaultParallelism)
+
+
 def test_quantiles_to_date_keep_their_rank_error(spark):
     chance = random.Random(3)
     sizes = {1: 0, 2: 3, 3: 30_000, 5: 0, 6: 700, 9: 20_000}
