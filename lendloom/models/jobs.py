@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.layouts import CUSTOMER, DATE
-from lendloom.models import clicks, defaults, selection, stand_ins
+from lendloom.models import clicks, defaults, losses, selection, stand_ins
 from lendloom.models.evaluation import approval_table
 from lendloom.models.logistic import fit_scorecard
 from lendloom.operators.neighbours import nearest_neighbours
@@ -79,6 +79,18 @@ def default_approval_limits(
     return approval_table(default_risk_model(spark, data_dir, output_dir, cutoff, silver_path))
 
 
+def default_balance_at_risk(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FREEZE_DATE,
+    silver_path: str | None = None,
+) -> DataFrame:
+    """Weigh each later snapshot's balances by its default probability, and total them per date."""
+    scores = default_risk_model(spark, data_dir, output_dir, cutoff, silver_path)
+    return losses.balance_at_risk(scores, read_table(spark, data_dir, "loan_daily"))
+
+
 def default_backtest(
     spark: SparkSession,
     data_dir: str,

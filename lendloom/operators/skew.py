@@ -47,23 +47,27 @@ class HotKeys:
         hits_per_part = min(_PROBE_HITS, rows_per_task)
         named = [f"{quoted(key)} AS {quoted(_hot(key))}" for key in keys]
         probe = stack(rows.selectExpr(*named, f"{n} AS _side") for n, rows in enumerate(sides))
-        per_side = [F.expr(f"count_if(_side = {side})") for side in range(len(sides))]
+        counts = [F.expr(f"count_if(_side = {side})") for side in range(len(sides))]
         largest = (
             probe.sample(hits_per_part / rows_per_task, seed=0)
             .groupBy(*map(_hot, keys))
-            .agg(F.array(*per_side).alias("_hits"))
-            .where(f"array_max(_hits) > {hits_per_part}")
-            .orderBy(F.array_max("_hits").desc())
+            .agg(F.array(*counts).alias("_per_side"))
+            .where(f"array_max(_per_side) > {hits_per_part}")
+            .orderBy(F.array_max("_per_side").desc())
             .limit(MAX_HOT_KEYS)
         )
-        parts_for = cache(lambda hits: pieces_for(spark, hits / hits_per_part * rows_per_task))
-        rows = [(*key, list(map(parts_for, counts))) for *key, counts in largest.collect()]
-        if not rows:
+
+        @cache
+        def parts_for(hits: int) -> int:
+            return pieces_for(spark, hits / hits_per_part * rows_per_task)
+
+        found = [(*key, list(map(parts_for, hits))) for *key, hits in largest.collect()]
+        if not found:
             return cls()
-        split = [side for side in range(len(sides)) if any(row[-1][side] > 1 for row in rows)]
-        table = small_table(spark, rows, largest.schema)
-        sizes = [F.col("_hits")[side].cast("int").alias(_parts(side)) for side in split]
-        return cls(keys, split, table.select(*map(_hot, keys), *sizes))
+        split = [side for side in range(len(sides)) if any(parts[side] > 1 for *_, parts in found)]
+        sizes = [F.col("_per_side")[side].cast("int").alias(_parts(side)) for side in split]
+        table = small_table(spark, found, largest.schema).select(*map(_hot, keys), *sizes)
+        return cls(keys, split, table)
 
     def __bool__(self) -> bool:
         return self.table is not None

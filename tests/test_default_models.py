@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from pathlib import Path
 
@@ -13,9 +14,10 @@ import pytest
 
 from lendloom.catalog import jobs_of
 from lendloom.definitions import definition
-from lendloom.layouts import KEY, MEASURES
+from lendloom.layouts import KEY, LOAN_FEED, MEASURES, ddl
 from lendloom.models import jobs, selection
 from lendloom.models.evaluation import PROBABILITY, approval_table, auc_and_brier
+from lendloom.models.losses import balance_at_risk
 from lendloom.models.terms import FLAGS
 from lendloom.plans.gold import FREEZE_DATE
 from lendloom.plans.labels import LABEL
@@ -120,6 +122,34 @@ def test_approval_limits_equal_counting_the_scores(spark, sample_dir, risk_score
         assert row.approved_default_rate == pytest.approx(approved.defaulted.mean())
 
 
+def test_balance_at_risk_counts_each_owing_loan_once(either):
+    # Made-up loans: a repeat, a second version, a refund, junk, and rows without a loan or a score.
+    day, balances = "2024-08-01", [100.0, 100.0, 80.0]
+    loans = [("A", day, 1, balance) for balance in balances] + [
+        ("A", day, 2, 50.0),
+        ("A", day, 3, -20.0),
+        ("A", day, 4, math.nan),
+        ("A", day, None, 999.0),
+        ("A", "2024-08-02", 1, 999.0),
+        ("B", day, 5, 50.0),
+        ("C", day, 6, None),
+        ("unscored", day, 7, 999.0),
+    ]
+    raw = small_table(either, [(*row[:3], None, None, row[3]) for row in loans], ddl(LOAN_FEED))
+    scored = [(name, date(2024, 8, 1), p) for name, p in [("A", 0.1), ("B", 0.5), ("C", 0.9)]]
+    schema = f"customer_id string, snapshot_date date, {PROBABILITY} double"
+    (found,) = balance_at_risk(small_table(either, scored, schema), raw).collect()
+    assert tuple(found)[1:] == pytest.approx((2, 200, 40, 0.2))
+
+
+def test_balance_at_risk_follows_from_the_scores(spark, sample_dir, risk_scores):
+    loans = expected(sample_dir, "loan_values").to_pandas().query("balance > 0")
+    owed = loans.groupby([*KEY, "loan_id"]).balance.max().reset_index().merge(risk_scores)
+    wanted = (owed.balance * owed[PROBABILITY]).groupby(owed.snapshot_date).sum()
+    found = jobs.default_balance_at_risk(spark, sample_dir).toPandas().set_index("snapshot_date")
+    assert found.balance_at_risk.to_dict() == pytest.approx(wanted.to_dict())
+
+
 def test_figures_on_ties_certainties_and_unknown_outcomes(either):
     rows = [("a", 0, 0.0), ("a", 0, 0.5), ("a", 1, 0.5), ("a", 1, 1.0), ("b", 1, 0.3)]
     schema = f"g string, defaulted int, {PROBABILITY} double"
