@@ -17,6 +17,12 @@ def is_complete(spark: SparkSession, table_path: str) -> bool:
     return bool(list_paths(spark, f"{table_path}/_SUCCESS"))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path as a full URI, which names the same place for code that does not use Hadoop."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, path = _locate(spark, own_folder)
