@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.features import flag
-from lendloom.layouts import CUSTOMER, DATE, KEY
+from lendloom.layouts import CUSTOMER, DATE
 from lendloom.operators.rows import with_all
 from lendloom.plans.cleaning import read_loans
 
@@ -18,11 +18,13 @@ def early_outcomes(raw_loans: DataFrame, months: int = WATCHED_MONTHS) -> DataFr
     """For each loan, whether it fell overdue within its first months.
 
     A loan too young to have been watched for all of them has no outcome, even if it is overdue
-    already. Judging only the bad ones among the young would overstate the rate.
+    already. Judging only the bad ones among the young would overstate the rate. Rows without a
+    customer count like any other, and a loan's customer is the earliest one that it names.
     """
-    rows = with_all(read_loans(raw_loans), [*KEY, "loan_id"])
+    rows = with_all(read_loans(raw_loans), ["loan_id", DATE])
+    named = F.when(F.col(CUSTOMER).isNotNull(), F.struct(DATE, CUSTOMER))
     loans = rows.groupBy("loan_id").agg(
-        F.min(F.struct(DATE, CUSTOMER))[CUSTOMER].alias(CUSTOMER),
+        F.min(named)[CUSTOMER].alias(CUSTOMER),
         F.min(DATE).alias("start_date"),
         F.add_months(F.min(DATE), months).alias("judged_on"),
         F.min(F.when(F.col("overdue_amt") > 0, F.col(DATE))).alias("first_overdue_date"),

@@ -1,9 +1,9 @@
 -- uses: loan_values
 WITH keyed AS (
     SELECT * FROM loan_values
-    WHERE loan_id IS NOT NULL AND customer_id IS NOT NULL AND snapshot_date IS NOT NULL
+    WHERE loan_id IS NOT NULL AND snapshot_date IS NOT NULL
 ), loans AS (
-    SELECT loan_id, first(customer_id ORDER BY snapshot_date, customer_id) AS customer_id,
+    SELECT loan_id, first(customer_id ORDER BY customer_id IS NULL, snapshot_date, customer_id) AS customer_id,
            min(snapshot_date) AS start_date, (start_date + INTERVAL 6 MONTH)::DATE AS judged_on,
            min(snapshot_date) FILTER (overdue_amt > 0) AS first_overdue_date
     FROM keyed
