@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.features.snapshots import snapshot_keys
 from lendloom.functions.dates import days_since, utc_day
 from lendloom.layouts import CUSTOMER, DATE, KEY
+from lendloom.operators.aggregates import aggregate_snapshots
 from lendloom.operators.joins import join_entity
+from lendloom.operators.rows import stack
 from lendloom.plans.cleaning import cleaned_clickstream, keyed, read_loans
 from lendloom.plans.gold import with_click_features
 
@@ -19,45 +21,63 @@ TRAILING_DAYS = 90
 def trailing_loans(raw_attributes: DataFrame, raw_loans: DataFrame) -> DataFrame:
     """Loan activity in the 90 days up to each snapshot, from the rows that had arrived by then.
 
-    Each loan row looks up its customer's snapshot dates and goes only to those it bears on: the
-    ones it is recent for, and the first at which it is known, from where a running minimum
-    carries its date onward. A customer has at most one snapshot a day, so the calendar bounds the
-    lookup, and the rows of a large customer are spread over several tasks.
+    The first loan date comes from one timeline per customer, which has a row for each day on which
+    a loan row became known and one for each snapshot. So the calendar bounds that window.
     """
     snapshots = snapshot_keys(raw_attributes)
-    calendars = snapshots.groupBy(CUSTOMER).agg(F.sort_array(F.collect_list(DATE)).alias("dates"))
-    loans = keyed(read_loans(raw_loans)).select(
-        CUSTOMER,
-        F.col(DATE).alias("loan_date"),
-        F.greatest(DATE, utc_day("posted_at")).alias("known_from"),
-        "loan_id",
-        "overdue_amt",
-    )
-    is_recent = days_since(DATE, "loan_date") < TRAILING_DAYS
-    is_known = F.col("known_from") <= F.col(DATE)
-    was_known = F.col("known_from") <= F.get("dates", F.col("place") - 1)
+    loans = known_loans(raw_loans)
     counts = {
-        "loan_rows_90d": F.count_if(is_recent),
-        "loans_90d": F.count_distinct(F.when(is_recent, F.col("loan_id"))),
-        "overdue_rows_90d": F.count_if(is_recent & (F.col("overdue_amt") > 0)),
+        "loan_rows_90d": F.count("*"),
+        "loans_90d": F.count_distinct("loan_id"),
+        "overdue_rows_90d": F.count_if(F.col("overdue_amt") > 0),
     }
-    activity = (
-        join_entity(loans, calendars, CUSTOMER, "inner")
-        .select("*", F.posexplode("dates").alias("place", DATE))
-        .where(is_known & (is_recent | ~was_known.eqNullSafe(True)))
-        .groupBy(*KEY)
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.max(F.when(is_recent, F.col("overdue_amt"))).alias("max_overdue_90d"),
-            F.min("loan_date").alias("earliest"),
-        )
+    activity = aggregate_snapshots(
+        recent_pairs(snapshots, loans), KEY, {**counts, "max_overdue_90d": F.max("overdue_amt")}
+    )
+    arrivals = loans.select(CUSTOMER, F.col("known_from").alias(DATE), "loan_date")
+    days = stack([arrivals, snapshots.withColumn("is_snapshot", F.lit(True))]).groupBy(*KEY)
+    timeline = days.agg(
+        F.min("loan_date").alias("earliest"), F.max("is_snapshot").alias("is_snapshot")
     )
     first_loan = F.min("earliest").over(Window.partitionBy(CUSTOMER).orderBy(DATE))
     return (
-        snapshots.join(activity, KEY, "left")
+        timeline.withColumn("days_since_first_loan", days_since(DATE, first_loan))
+        .where("is_snapshot")
+        .join(activity, KEY, "left")
         .fillna(0, list(counts))
-        .withColumn("days_since_first_loan", days_since(DATE, first_loan))
-        .drop("earliest")
+        .select(*KEY, *counts, "max_overdue_90d", "days_since_first_loan")
+    )
+
+
+def known_loans(raw_loans: DataFrame) -> DataFrame:
+    """The keyed loan rows, each with its ``loan_date`` and the day it is ``known_from``."""
+    return keyed(read_loans(raw_loans)).select(
+        CUSTOMER,
+        F.col(DATE).alias("loan_date"),
+        F.greatest(DATE, utc_day("posted_at")).alias("known_from"),
+        "loan_id",
+        "overdue_amt",
+    )
+
+
+def recent_pairs(snapshots: DataFrame, loans: DataFrame) -> DataFrame:
+    """Each loan row with each snapshot of its customer for which it is both known and recent.
+
+    Time is cut into spans of 90 days. A loan row looks up the snapshot dates of its own span and
+    the next, at most 180 however long the history is, and a large customer's rows are spread.
+    """
+
+    def span(day: str) -> Column:
+        return F.floor(F.unix_date(day) / TRAILING_DAYS)
+
+    reached_from = F.explode(F.array(span(DATE) - 1, span(DATE))).alias("span")
+    calendars = snapshots.select(*KEY, reached_from).groupBy(CUSTOMER, "span")
+    calendars = calendars.agg(F.collect_list(DATE).alias("dates"))
+    rows = loans.withColumn("span", span("loan_date"))
+    last_day = F.date_add("loan_date", TRAILING_DAYS - 1)
+    dates = F.filter("dates", lambda day: day.between(F.col("known_from"), last_day))
+    return join_entity(rows, calendars, [CUSTOMER, "span"], "inner").select(
+        CUSTOMER, F.explode(dates).alias(DATE), "loan_id", "overdue_amt"
     )
 
 
