@@ -18,7 +18,8 @@ T = TypeVar("T")
 
 ROWS_PER_TASK = "spark.lendloom.rowsPerTask"
 BROADCAST_BYTES = "spark.lendloom.broadcastBytes"
-LISTED_LABELS = "spark.lendloom.listedLabels"
+LABEL_BYTES = "spark.lendloom.labelBytes"
+KEY_BUCKETS = "spark.lendloom.keyBuckets"
 TRIGGER_SECONDS = "spark.lendloom.triggerSeconds"
 
 _DEFAULTS = {
@@ -26,8 +27,10 @@ _DEFAULTS = {
     ROWS_PER_TASK: 200_000,
     # A lookup table is broadcast up to this measured size, and shuffled beyond it.
     BROADCAST_BYTES: 64 * 1024 * 1024,
-    # A vocabulary up to this length is held in memory and named in the column metadata.
-    LISTED_LABELS: 10_000,
+    # A column's labels are listed in its metadata while they take no more bytes than this.
+    LABEL_BYTES: 1024 * 1024,
+    # A new stream spreads the customers of the tables it looks up over so many folders a date.
+    KEY_BUCKETS: 8,
     # Streams keep running at this interval; with 0 they stop once they have caught up.
     TRIGGER_SECONDS: 0,
 }

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import stack
 from lendloom.sources.files import read_parquet
-from lendloom.sources.paths import list_paths
+from lendloom.sources.paths import list_paths, stored_bytes
 from lendloom.sources.scratch import small_table
 
+# A folder is rewritten with the later ones only if it is at most so many times their size.
+_WORTH_REWRITING = 2
+
 
 class MergeTable:
     """A table whose rows are replaced key by key, at a cost that follows the size of the change.
 
-    ``<path>/<version>-full`` holds all rows, and each later ``<version>-partial`` the new rows
-    of some keys. A folder counts only once Spark has marked it complete, so a job that stops
-    halfway leaves the table as it was. After ``max_changes`` merges a new full version is
-    written, which keeps reads cheap. The table takes one writer at a time.
+    The folder ``<last>-<first>`` holds the rows that a range of versions brought, and one that
+    begins at 0 holds the whole table. A folder counts only once Spark has marked it complete, so a
+    job that stops halfway leaves the table as it was. Beyond ``max_changes`` folders the newest are
+    combined, together with those older ones that are not much larger. Small changes thus never
+    rewrite a large table. ``by`` names columns, fixed by the key, that split each folder further.
+    The table takes one writer at a time.
     """
 
     def __init__(
@@ -31,37 +36,33 @@ class MergeTable:
         keys: Sequence[str],
         schema: StructType | None = None,
         max_changes: int = 32,
+        by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
         self.max_changes = max_changes
+        self.by = list(by)
 
     def version(self) -> int:
         """The newest complete version, or -1 for a table never written."""
-        return max((int(name.partition("-")[0]) for name in self._complete()), default=-1)
-
-    def read(self) -> DataFrame:
-        """The current rows. A table never written reads as empty if its schema was declared."""
-        folders = [f"{self.path}/{name}" for name in self._live()]
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"There is no complete table at {self.path}.")
-            return small_table(self.spark, [], self.schema)
-        base = read_parquet(self.spark, folders[0], self.schema)
-        changes = [read_parquet(self.spark, folder, base.schema) for folder in folders[1:]]
-        if not changes:
-            return base
-        changed = stack(rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(changes))
-        last = Lookup(changed.groupBy(*self.keys).agg(F.max("_turn").alias("_last")), self.keys)
-        if len(changes) > 1:
-            changed = last.join(changed).where(F.col("_turn") == F.col("_last"))
-        return last.join(base, "left_anti").unionByName(changed.drop("_turn", "_last"))
+        return max((last for last, _ in self._complete()), default=-1)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, of all keys or of those that meet a condition on the ``by`` columns.
+
+        A table never written reads as empty if its schema was declared.
+        """
+        if live := self._live():
+            return self._combined(live, where)
+        if self.schema is None:
+            raise FileNotFoundError(f"There is no complete table at {self.path}.")
+        return small_table(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(rows, self.version() + 1, "full")
+        self._write(rows, self.version() + 1, 0)
 
     def merge(self, rows: DataFrame, version: int | None = None) -> bool:
         """Put these rows in place of all stored rows with the same keys, which are not null.
@@ -73,26 +74,51 @@ class MergeTable:
         version = stored + 1 if version is None else version
         if version <= stored:
             return False
-        self._write(rows, version, "partial" if stored >= 0 else "full")
-        if len(self._live()) > self.max_changes:
-            self._write(self.read(), version, "full")
+        self._write(rows, version, stored + 1)
+        live = self._live()
+        if len(live) > self.max_changes:
+            sizes = [stored_bytes(self.spark, self._folder(*span)) for span in live]
+            start = len(live) - 2
+            while start > 0 and sizes[start - 1] <= _WORTH_REWRITING * sum(sizes[start:]):
+                start -= 1
+            self._write(self._combined(live[start:]).hint("rebalance"), version, live[start][1])
         return True
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to remove."""
         live = self._live()
-        return [f"{self.path}/{name}" for name in self._complete() if name not in live]
+        return [self._folder(*span) for span in self._complete() if span not in live]
+
+    def _combined(self, spans: Sequence[tuple[int, int]], where: Column | None = None) -> DataFrame:
+        """Each key's rows from the newest of these folders that has the key."""
+        base = read_parquet(self.spark, self._folder(*spans[0]), self.schema)
+        changes = [read_parquet(self.spark, self._folder(*span), base.schema) for span in spans[1:]]
+        if where is not None:
+            base, *changes = (rows.where(where) for rows in [base, *changes])
+        if not changes:
+            return base
+        changed = stack(rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(changes))
+        last = Lookup(changed.groupBy(*self.keys).agg(F.max("_turn").alias("_last")), self.keys)
+        if len(changes) > 1:
+            changed = last.join(changed).where(F.col("_turn") == F.col("_last"))
+        return last.join(base, "left_anti").unionByName(changed.drop("_turn", "_last"))
+
+    def _complete(self) -> list[tuple[int, int]]:
+        names = (path.split("/")[-2] for path in list_paths(self.spark, f"{self.path}/*/_SUCCESS"))
+        return [tuple(map(int, name.split("-"))) for name in names]
 
-    def _complete(self) -> list[str]:
-        return [path.split("/")[-2] for path in list_paths(self.spark, f"{self.path}/*/_SUCCESS")]
+    def _live(self) -> list[tuple[int, int]]:
+        """The widest ranges that cover all versions, oldest first."""
+        live = []
+        for last, first in sorted(self._complete(), key=lambda span: (-span[0], span[1])):
+            if not live or last < live[0][1]:
+                live.insert(0, (last, first))
+        return live
 
-    def _live(self) -> list[str]:
-        names = self._complete()
-        base = max((name for name in names if name.endswith("-full")), default=None)
-        if base is None:
-            return []
-        return [base, *(name for name in names if name.partition("-")[0] > base.partition("-")[0])]
+    def _folder(self, last: int, first: int) -> str:
+        return f"{self.path}/{last:012d}-{first:012d}"
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, last: int, first: int) -> None:
+        rows = rows.hint("rebalance", *self.by) if self.by else rows
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
+        writer.parquet(self._folder(last, first), mode="overwrite", partitionBy=self.by or None)

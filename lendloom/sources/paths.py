@@ -17,6 +17,12 @@ def is_complete(spark: SparkSession, table_path: str) -> bool:
     return bool(list_paths(spark, f"{table_path}/_SUCCESS"))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all the files under a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A path as a full URI, which names the same place for code that does not use Hadoop."""
     file_system, path = _locate(spark, location)

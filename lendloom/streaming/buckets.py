@@ -1,0 +1,34 @@
+"""Tables stored by date and by a bucket of customers, so that a batch opens only what it needs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendloom.layouts import CUSTOMER, DATE
+from lendloom.session import KEY_BUCKETS, setting
+from lendloom.sources.files import read_parquet, write_parquet
+from lendloom.sources.paths import is_complete
+from lendloom.sources.scratch import small_table
+
+BUCKET = "key_bucket"
+FOLDERS = [DATE, BUCKET]
+
+
+def customer_bucket(spark: SparkSession, path: str) -> Column:
+    """A row's bucket. Their number is the session's at the first call, and kept at ``path``."""
+    if not is_complete(spark, path):
+        write_parquet(small_table(spark, [(setting(spark, KEY_BUCKETS),)], "buckets int"), path)
+    (buckets,) = read_parquet(spark, path).first()
+    return F.pmod(F.xxhash64(CUSTOMER), F.lit(buckets)).cast("int")
+
+
+def in_folders_of(rows: DataFrame, by: Sequence[str] = FOLDERS) -> Column:
+    """A condition that prunes a stored table to the folders that these rows belong in.
+
+    The calendar and the number of buckets bound the list.
+    """
+    folder = F.concat_ws("/", *(F.col(name).cast("string") for name in by))
+    return folder.isin([name for (name,) in rows.select(folder).distinct().collect()])

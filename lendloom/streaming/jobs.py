@@ -19,14 +19,14 @@ from lendloom.operators.skew import HotKeys
 from lendloom.plans import gold
 from lendloom.plans.gold import FREEZE_DATE
 from lendloom.plans.refresh import Lake
-from lendloom.plans.silver import build_silver, first_loan_dates
+from lendloom.plans.silver import build_silver
 from lendloom.sources.feeds import parse_feed
-from lendloom.sources.files import write_parquet
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.paths import list_paths
 from lendloom.sources.scratch import output_folder, small_table, stage
 from lendloom.sources.tables import Bronze, bronze_paths, stream_table
 from lendloom.streaming import corrections, landing, loans, snapshots
+from lendloom.streaming.buckets import customer_bucket
 from lendloom.streaming.delivery import append_to_files, read_appended, upsert_into
 
 
@@ -103,8 +103,9 @@ def stream_snapshot_join(
     )
     schema = snapshots.pair_sides(small_table(spark, [], sides.schema), HotKeys()).schema
     table = MergeTable(spark, f"{root}/joined_snapshots", KEY, schema)
-    progress = f"{root}/progress/join"
-    snapshots.keep_joined(sides, table, f"{root}/snapshot_sides", progress).awaitTermination()
+    bucket, progress = customer_bucket(spark, f"{root}/buckets"), f"{root}/progress/join"
+    query = snapshots.keep_joined(sides, table, bucket, f"{root}/snapshot_sides", progress)
+    query.awaitTermination()
     return table.read()
 
 
@@ -113,18 +114,19 @@ def stream_gold_features(
 ) -> DataFrame:
     """Build the gold rows of snapshots from ``cutoff`` on as they arrive, without refitting.
 
-    The first run fits on the earlier snapshots and stores the fit; later runs keep to it.
+    The first run fits on the earlier snapshots, and stores the fit and what it needs of the other
+    three tables. Later runs keep to both.
     """
     root = output_folder(spark, output_dir)
     lake, progress = Lake.under(root), f"{root}/progress/gold"
-    standing = Bronze.read(spark, data_dir)
-    first_loans = write_parquet(first_loan_dates(standing.loan_daily), f"{root}/first_loans")
+    bronze, bucket = Bronze.read(spark, data_dir), customer_bucket(spark, f"{root}/buckets")
+    standing = snapshots.Standing.stored(bronze, cutoff, bucket, f"{root}/standing")
     if not list_paths(spark, progress):
-        earlier = build_silver(standing, first_loans).where(F.col(DATE) < cutoff)
+        earlier = build_silver(bronze).where(F.col(DATE) < cutoff)
         gold.GoldFit.fit(stage(earlier.select(gold.FIT_INPUTS)), exact=True).save(lake.fit)
     attributes = stream_table(spark, data_dir, "customer_attributes", layouts.ATTRIBUTES)
     later, fit = attributes.where(parse_date(DATE) >= cutoff), gold.GoldFit.load(spark, lake.fit)
-    snapshots.append_gold(later, standing, first_loans, fit, lake.gold, progress).awaitTermination()
+    snapshots.append_gold(later, standing, bucket, fit, lake.gold, progress).awaitTermination()
     if not list_paths(spark, lake.gold):
         return small_table(spark, [], layouts.ddl(gold.GOLD))
     return gold.read_gold(spark, lake.gold)

@@ -2,55 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendloom.functions.features import smoothed_ratio
 from lendloom.layouts import CUSTOMER, DATE, KEY
-from lendloom.operators.joins import Lookup, join_snapshots
+from lendloom.operators.joins import Lookup, join_entity, join_snapshots
 from lendloom.operators.rows import stack
 from lendloom.operators.skew import HotKeys
 from lendloom.plans import cleaning
-from lendloom.plans.gold import GoldFit
-from lendloom.plans.silver import build_silver
-from lendloom.session import side_by_side
-from lendloom.sources.files import dates_of
+from lendloom.plans.gold import GOLD_INPUTS, GoldFit
+from lendloom.plans.silver import first_loan_dates, loan_totals
+from lendloom.session import in_parallel, side_by_side
+from lendloom.sources.files import read_parquet, write_partitioned
 from lendloom.sources.merge_table import MergeTable
+from lendloom.sources.paths import is_complete
+from lendloom.sources.scratch import checkpoint
 from lendloom.sources.tables import Bronze
-from lendloom.streaming.delivery import append_by_date, drop_repeats, for_each_batch, read_earlier
+from lendloom.streaming.buckets import BUCKET, FOLDERS, in_folders_of
+from lendloom.streaming.delivery import append_by_date, drop_repeats, for_each_batch
 
 _ATTRIBUTES = ["age", "occupation"]
 _FINANCIALS = ["annual_income", "outstanding_debt", "credit_mix"]
 
 
+class Standing(NamedTuple):
+    """What gold needs beside the attributes: cleaned, totalled, and stored by date and bucket."""
+
+    financials: DataFrame
+    clicks: DataFrame
+    totals: DataFrame
+    first_loans: DataFrame
+
+    @classmethod
+    def stored(cls, bronze: Bronze, since: date, bucket: Column, path: str) -> Standing:
+        """The tables under ``path``. Each is built from bronze only if it is not there yet."""
+        spark = bronze.attributes.sparkSession
+        by_key = [
+            cleaning.cleaned_financials(bronze.financials),
+            cleaning.cleaned_clickstream(bronze.clickstream),
+            loan_totals(bronze.loan_daily),
+        ]
+        by_key = [cleaning.keyed(rows).where(F.col(DATE) >= since) for rows in by_key]
+        tables = dict(zip(cls._fields, [*by_key, first_loan_dates(bronze.loan_daily)]))
+
+        def store(name: str) -> DataFrame:
+            needed = [column for column in tables[name].columns if column in GOLD_INPUTS]
+            rows = tables[name].select(*needed, bucket.alias(BUCKET))
+            if is_complete(spark, f"{path}/{name}"):
+                return read_parquet(spark, f"{path}/{name}", rows.schema)
+            by = [column for column in FOLDERS if column in rows.columns]
+            return write_partitioned(rows, f"{path}/{name}", *by)
+
+        return cls(*in_parallel(spark, store, tables))
+
+    def join_to(self, attributes: DataFrame) -> DataFrame:
+        """Silver's rows for cleaned attributes that have their bucket, from their folders alone."""
+        folders, buckets, customers = side_by_side(
+            attributes.sparkSession,
+            lambda: in_folders_of(attributes),
+            lambda: in_folders_of(attributes, [BUCKET]),
+            lambda: Lookup(attributes.select(CUSTOMER).distinct(), [CUSTOMER]),
+        )
+        theirs = customers.restrict if customers.is_small else lambda table: table
+        sides = [theirs(rows.where(folders).drop(BUCKET)) for rows in self[:3]]
+        first_loans = theirs(self.first_loans.where(buckets).drop(BUCKET))
+        return join_snapshots(join_entity(attributes, first_loans, CUSTOMER), sides, KEY)
+
+
 def append_gold(
     raw_attributes: DataFrame,
-    standing: Bronze,
-    first_loans: DataFrame,
+    standing: Standing,
+    bucket: Column,
     fit: GoldFit,
     gold_path: str,
     checkpoint_path: str,
 ) -> StreamingQuery:
-    """Append the gold rows of each new attributes row, from standing tables and a stored fit.
-
-    A batch reads the standing tables for its own dates alone, and takes first loan dates from
-    ``first_loans`` instead of the whole loan history. If it has few enough customers to broadcast,
-    only their rows are shuffled.
-    """
+    """Append the gold rows of each new attributes row, from standing tables and a stored fit."""
 
     def write(attributes: DataFrame, batch: int) -> None:
-        days, customers = side_by_side(
-            attributes.sparkSession,
-            lambda: [str(day) for day in dates_of(attributes, DATE)],
-            lambda: Lookup(attributes.select(CUSTOMER).distinct(), [CUSTOMER]),
-        )
-        if not days:
-            return
-        theirs = customers.restrict if customers.is_small else lambda table: table
-        needed = standing.map(lambda table: theirs(table.where(F.col(DATE).isin(days))))
-        silver = build_silver(needed._replace(attributes=attributes), theirs(first_loans))
-        append_by_date(fit.transform(silver), gold_path, DATE, batch)
+        if not attributes.isEmpty():
+            cleaned = cleaning.fill_attributes(attributes).withColumn(BUCKET, bucket)
+            append_by_date(fit.transform(standing.join_to(cleaned)), gold_path, DATE, batch)
 
     dated = cleaning.read_attributes(raw_attributes).where(F.col(DATE).isNotNull())
     return for_each_batch(drop_repeats(dated), write, checkpoint_path)
@@ -81,24 +118,25 @@ def pair_sides(sides: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 
 
 def keep_joined(
-    sides: DataFrame, table: MergeTable, sides_path: str, checkpoint_path: str
+    sides: DataFrame, table: MergeTable, bucket: Column, sides_path: str, checkpoint_path: str
 ) -> StreamingQuery:
     """Keep the left join of two streams in a table keyed by snapshot, whichever side comes first.
 
     Spark's own outer join would have to give up on a partner at a watermark, and could not take
-    back an unmatched row. So both sides are stored, and each batch joins its keys anew.
+    back an unmatched row. So both sides are stored by date and bucket, and each batch joins its
+    keys anew from just their folders.
     """
+    sides = sides.withColumn(BUCKET, bucket)
 
     def write(arrived: DataFrame, batch: int) -> None:
-        spark, known = arrived.sparkSession, arrived
+        known = arrived
+        stored = MergeTable(arrived.sparkSession, sides_path, KEY, sides.schema, by=FOLDERS)
         if batch > 0:
-            earlier = read_earlier(arrived, sides_path, DATE, batch)
             touched = Lookup(arrived.select(*KEY).distinct(), KEY)
-            known = arrived.unionByName(touched.restrict(earlier))
-        side_by_side(
-            spark,
-            lambda: append_by_date(arrived, sides_path, DATE, batch),
-            lambda: table.merge(pair_sides(known), batch),
-        )
+            earlier = touched.restrict(stored.read(in_folders_of(arrived)))
+            known = checkpoint(arrived.unionByName(earlier))
+        # The sides go last: once they hold a batch, repeating it must write nothing.
+        table.merge(pair_sides(known), batch)
+        stored.merge(known, batch)
 
     return for_each_batch(sides, write, checkpoint_path)
