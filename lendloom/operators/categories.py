@@ -8,6 +8,7 @@ unseen. Categories added later have ``is_new`` set and codes above n.
 from __future__ import annotations
 
 import json
+import warnings
 from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from lendloom.operators.joins import Lookup
 from lendloom.operators.ordering import rank_within
 from lendloom.operators.rows import melt, with_all
-from lendloom.session import LISTED_LABELS, setting
+from lendloom.session import LABEL_BYTES, setting
 from lendloom.sources.scratch import small_table
 
 # The label that Spark ML's own indexer gives to the code for null and unseen values.
@@ -27,8 +28,16 @@ UNKNOWN_LABEL = "__unknown"
 _ENTRY = ["column_name", "category"]
 _VOCABULARY = "column_name string, category string, row_count bigint, code int"
 
-# A longer label is never collected, and a longer list is joined instead of searched.
-_LONGEST_LISTED = 4_096
+# The metadata entry of a code column that names the stored vocabulary.
+VOCABULARY_PATH = "vocabulary"
+
+# What a listed label costs beside its text.
+_BYTES_PER_LABEL = 16
+
+# These choose a plan and never a result: more or longer categories are ranked by Spark instead of
+# being collected, and more labels are joined instead of searched.
+_BYTES_PER_RANKED = 100
+_LONGEST_RANKED = 4_096
 _MOST_SEARCHED = 256
 
 
@@ -47,8 +56,9 @@ def fit_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     which reads ``df`` a second time.
     """
     counts = count_categories(df, columns)
-    most = setting(df.sparkSession, LISTED_LABELS)
-    entries = counts.withColumn("category", _listable()).limit(most + 1).collect()
+    most = setting(df.sparkSession, LABEL_BYTES) // _BYTES_PER_RANKED
+    if_short = F.when(F.length("category") <= _LONGEST_RANKED, F.col("category"))
+    entries = counts.withColumn("category", if_short).limit(most + 1).collect()
     if len(entries) > most or any(entry.category is None for entry in entries):
         return _rank(counts)
     entries.sort(key=lambda entry: (entry.column_name, -entry.row_count, entry.category))
@@ -79,12 +89,13 @@ class CategoryEncoder:
     """Applies a vocabulary to any number of tables, after reading it once.
 
     A short vocabulary becomes a literal map that is searched in place, most frequent category
-    first, and a longer one is joined. Beyond the session's limit on listed labels, the column
-    metadata gives only their number.
+    first, and a longer one is joined. A code column's metadata names the ``path`` at which the
+    vocabulary is stored, from where ``labels_of`` reads every label. It also lists the labels, for
+    Spark ML, unless they exceed the session's budget of bytes, which gives a warning.
     """
 
-    def __init__(self, vocabulary: DataFrame, columns: Sequence[str]):
-        self.columns = list(columns)
+    def __init__(self, vocabulary: DataFrame, columns: Sequence[str], path: str | None = None):
+        self.columns, self.path = list(columns), path
         self._codes = _read_codes(vocabulary, self.columns)
         self._lookups = {
             name: Lookup(
@@ -112,18 +123,34 @@ class CategoryEncoder:
         else:
             listed = json.dumps({label: n for n, label in enumerate(labels) if label is not None})
             code = F.from_json(F.lit(listed), "map<string, int>")[F.col(name).cast("string")]
-        nominal = {"type": "nominal", "name": f"{name}_idx"}
         if labels is None:
-            nominal["num_vals"] = size
+            values = {"num_vals": size}
         else:
-            nominal["vals"] = [UNKNOWN_LABEL if label is None else label for label in labels]
-        code = F.coalesce(code, F.lit(unknown)).cast("double")
-        return code.alias(f"{name}_idx", metadata={"ml_attr": nominal})
+            values = {"vals": [UNKNOWN_LABEL if label is None else label for label in labels]}
+        return as_categorical(F.coalesce(code, F.lit(unknown)), name, self.path, **values)
+
+
+def encode_categories(
+    df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], path: str | None = None
+) -> DataFrame:
+    """Add ``<column>_idx`` for each column from a fitted vocabulary, which may lie at ``path``."""
+    return CategoryEncoder(vocabulary, columns, path).encode(df)
 
 
-def encode_categories(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_idx`` for each column from a fitted vocabulary."""
-    return CategoryEncoder(vocabulary, columns).encode(df)
+def as_categorical(code: Column, name: str, path: str | None, **values: object) -> Column:
+    """A column's codes as ``<name>_idx``, marked for Spark ML and with their vocabulary's path."""
+    metadata = {"ml_attr": {"type": "nominal", "name": f"{name}_idx", **values}}
+    stored = {VOCABULARY_PATH: path} if path else {}
+    return code.cast("double").alias(f"{name}_idx", metadata=metadata | stored)
+
+
+def labels_of(df: DataFrame, code_column: str) -> DataFrame:
+    """The stored vocabulary of a code column, with every ``code`` and its ``category``."""
+    metadata = df.schema[code_column].metadata
+    if VOCABULARY_PATH not in metadata:
+        raise ValueError(f"The vocabulary of {code_column} has not been stored.")
+    vocabulary = df.sparkSession.read.parquet(metadata[VOCABULARY_PATH])
+    return vocabulary.where(F.col("column_name") == code_column.removesuffix("_idx"))
 
 
 class _Codes(NamedTuple):
@@ -135,33 +162,33 @@ class _Codes(NamedTuple):
 
 
 def _read_codes(vocabulary: DataFrame, columns: Sequence[str]) -> dict[str, _Codes]:
-    most = setting(vocabulary.sparkSession, LISTED_LABELS)
-    is_fitted = _is_fitted(vocabulary).alias("is_fitted")
-    # Only the code for the unknown has no entry, so two codes more reveal a list that goes on.
-    first_entries = (
-        vocabulary.where(F.col("column_name").isin(columns) & (F.col("code") < most + 2))
-        .select("column_name", "code", _listable().alias("category"), is_fitted)
-        .collect()
+    """Measure each column's labels, and collect those that keep within the budget."""
+    budget = setting(vocabulary.sparkSession, LABEL_BYTES)
+    entries = vocabulary.where(F.col("column_name").isin(columns))
+    measured = entries.groupBy("column_name").agg(
+        F.count_if(_is_fitted(vocabulary)),
+        F.max("code"),
+        F.sum(F.octet_length("category") + _BYTES_PER_LABEL),
     )
+    sizes = dict.fromkeys(columns, (0, 0, 0)) | {row[0]: row[1:] for row in measured.collect()}
+    listed = [name for name, (_, _, cost) in sizes.items() if cost <= budget]
+    short = entries.where(F.col("column_name").isin(listed)).select(*_ENTRY, "code").collect()
+    labels = {(name, code): category for name, category, code in short}
 
     def read(name: str) -> _Codes:
-        entries = [entry for entry in first_entries if entry.column_name == name]
-        if all(entry.code < most and entry.category is not None for entry in entries):
-            labels = {entry.code: entry.category for entry in entries}
-            unknown = sum(entry.is_fitted for entry in entries)
-            size = max([unknown, *labels]) + 1
-            return _Codes(unknown, size, [labels.get(code) for code in range(size)])
-        of_column = vocabulary.where(F.col("column_name") == name)
-        unknown, last = of_column.agg(F.count_if(_is_fitted(vocabulary)), F.max("code")).first()
-        return _Codes(unknown, max(unknown, last) + 1, None)
+        unknown, last, cost = sizes[name]
+        size = max(unknown, last) + 1
+        if name in listed:
+            return _Codes(unknown, size, [labels.get((name, code)) for code in range(size)])
+        warnings.warn(
+            f"The labels of {name} take {cost} bytes, more than {LABEL_BYTES}. Its metadata gives "
+            "their number only; read them from the stored vocabulary."
+        )
+        return _Codes(unknown, size, None)
 
     return {name: read(name) for name in columns}
 
 
-def _listable() -> Column:
-    return F.when(F.length("category") <= _LONGEST_LISTED, F.col("category"))
-
-
 def _rank(counts: DataFrame) -> DataFrame:
     ranked = rank_within(counts, ["column_name"], [F.desc("row_count"), "category"], "code")
     return ranked.withColumn("code", F.col("code").cast("int"))

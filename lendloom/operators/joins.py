@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,6 +85,12 @@ class Lookup:
             return _left_columns_first(df.join(F.broadcast(self.table), self.keys, how), df)
         return join_entity(df, self.table, self.keys, how)
 
+    def part(self, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """A lookup of some of this one's rows and columns, which need not be measured again."""
+        part = copy(self)
+        part.table, part.keys = table, list(keys)
+        return part
+
     def restrict(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose key is in the table."""
         return self.join(df, "left_semi")

@@ -10,7 +10,7 @@ the rows, and is a few thousand for a typical column.
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,10 @@ _SPANS_PER_DOUBLING = 512
 # Lifts the logarithm of the smallest double above zero, so that a span's sign is its values'.
 _LOG_OFFSET = 1_100
 
+# Infinity lies beyond the span of every finite double, and NaN beyond infinity.
+_INFINITE_SPAN = 2**40
+_NAN_SPAN = _INFINITE_SPAN + 1
+
 # The cuts of a later pass, shared out among the spans that are still open.
 _CUTS = 2**17
 _FEWEST_CUTS = 2**8
@@ -46,42 +50,56 @@ def narrow_down(
     ``values`` has a ``column_name`` and a ``value`` that stands for ``weight`` rows. It is read
     once per pass. Nulls are skipped, and NaN counts as the greatest value.
     """
+    found = narrow_down_to_date(values.withColumn("period", F.lit(0)), wanted, weight, [0])
+    return {(name, percent): fit for (name, percent, _), fit in found.items()}
+
+
+def narrow_down_to_date(
+    values: DataFrame, wanted: Mapping[str, Sequence[int]], weight: Column, periods: Sequence[int]
+) -> dict[tuple[str, int, int], tuple[float, int]]:
+    """As ``narrow_down``, for each of some periods over the values of it and all earlier ones.
+
+    ``values`` also has a whole number ``period``. All periods are served by the same few passes.
+    """
     values = values.where(F.col("value").isNotNull())
     magnitude = (F.log2(F.abs("value")) + _LOG_OFFSET) * _SPANS_PER_DOUBLING
-    coarse = _histograms(values, "column_name", F.floor(F.signum("value") * magnitude), weight)
-    counts = {name: int(histogram["rows"].sum()) for name, histogram in coarse.items()}
-    spans = {
-        (name, percent): _span_holding(coarse[name], rank=-(-counts[name] * percent // 100))
-        for name in coarse
-        for percent in wanted.get(name, ())
-    }
+    magnitude = F.least(magnitude, F.lit(_INFINITE_SPAN))
+    span = F.when(F.isnan("value"), _NAN_SPAN).otherwise(F.floor(F.signum("value") * magnitude))
+    coarse = _histograms(values, ["column_name", "period"], span, weight)
+    counts, spans = {}, {}
+    for name, of_column in coarse.groupby("column_name"):
+        for period in periods:
+            so_far = of_column[of_column["period"] <= period].groupby("_span")
+            histogram = so_far.agg({"rows": "sum", "low": "min", "high": "max"})
+            count = int(histogram["rows"].sum())
+            for percent in wanted.get(name, ()) if count else ():
+                counts[name, percent, period] = count
+                spans[name, percent, period] = _span_holding(histogram, -(-count * percent // 100))
     while unsettled := [key for key, span in spans.items() if span.low < span.high]:
-        bounds = [(key[0], spans[key].low, spans[key].high) for key in unsettled]
-        finer = _finer_histograms(values, bounds, weight)
+        bounds = [(key[0], key[2], spans[key].low, spans[key].high) for key in unsettled]
+        finer = _finer_histograms(values, bounds, weight).sort_values("_span").groupby("_number")
         for number, key in enumerate(unsettled):
-            spans[key] = _span_holding(finer[number], spans[key].rank)
-    return {key: (span.low, counts[key[0]]) for key, span in spans.items()}
+            spans[key] = _span_holding(finer.get_group(number), spans[key].rank)
+    return {key: (span.low, counts[key]) for key, span in spans.items()}
 
 
 def _finer_histograms(
-    values: DataFrame, bounds: Sequence[tuple[str, float, float]], weight: Column
-) -> dict[Hashable, pd.DataFrame]:
-    schema = "_number int, column_name string, _low double, _high double"
+    values: DataFrame, bounds: Sequence[tuple[str, int, float, float]], weight: Column
+) -> pd.DataFrame:
+    schema = "_number int, column_name string, _through int, _low double, _high double"
     spans = small_table(values.sparkSession, [(n, *span) for n, span in enumerate(bounds)], schema)
-    inside = values.join(F.broadcast(spans), "column_name").where("value BETWEEN _low AND _high")
+    inside = values.join(F.broadcast(spans), "column_name")
+    inside = inside.where("period <= _through AND value BETWEEN _low AND _high")
     cuts = max(_CUTS // len(bounds), _FEWEST_CUTS)
     cut = F.expr(f"floor((value - _low) / (_high - _low) * {cuts})")
-    return _histograms(inside, "_number", cut, weight)
+    return _histograms(inside, ["_number"], cut, weight)
 
 
-def _histograms(
-    values: DataFrame, by: str, span: Column, weight: Column
-) -> dict[Hashable, pd.DataFrame]:
-    spans = values.groupBy(by, span.alias("_span")).agg(
+def _histograms(values: DataFrame, by: Sequence[str], span: Column, weight: Column) -> pd.DataFrame:
+    spans = values.groupBy(*by, span.alias("_span")).agg(
         F.sum(weight).alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    ordered = spans.drop("_span").toArrow().to_pandas().sort_values("low", na_position="last")
-    return dict(iter(ordered.groupby(by)))
+    return spans.toArrow().to_pandas()
 
 
 def _span_holding(histogram: pd.DataFrame, rank: int) -> _Span:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,10 +18,11 @@ def land_csv(
     csv_path: str,
     bronze_path: str,
     schema: StructType | str | None = None,
-    keep_text: Collection[str] = (),
+    known: Mapping[str, str] | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Replace a bronze table with the rows of CSV files, inferring types unless given a schema."""
-    return write_parquet(read_csv(spark, csv_path, schema, keep_text), bronze_path)
+    """Replace a bronze table with the rows of CSV files, typed as ``read_csv`` types them."""
+    return write_parquet(read_csv(spark, csv_path, schema, known, line_end), bronze_path)
 
 
 def land_feeds(
@@ -29,17 +30,17 @@ def land_feeds(
     csv_paths: Mapping[str, str],
     bronze_paths: Mapping[str, str],
     infer_types: bool = True,
+    line_end: str | None = None,
 ) -> Bronze:
     """Land the four feeds side by side. Both sets of paths are keyed by feed name.
 
-    With ``infer_types`` columns are found by their header, so files may order them freely and
-    carry more; those that silver reads from text stay text. Without it, the files must follow
-    the standard layouts, and each is read once instead of twice.
+    With ``infer_types`` columns are found by their header, so a feed may order them freely and
+    carry more, whose types are inferred. Without it, the files must follow the standard layouts.
+    Either way a standard column has its standard type, and a field that does not fit it is null.
     """
 
     def land(feed: str) -> DataFrame:
-        text = [name for name, kind in FEEDS[feed].items() if kind == "string"]
         schema = None if infer_types else ddl(FEEDS[feed])
-        return land_csv(spark, csv_paths[feed], bronze_paths[feed], schema, text)
+        return land_csv(spark, csv_paths[feed], bronze_paths[feed], schema, FEEDS[feed], line_end)
 
     return Bronze(*in_parallel(spark, land, Bronze._fields))

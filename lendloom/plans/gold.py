@@ -33,7 +33,7 @@ from lendloom.operators.rows import select_features, zero_fill
 from lendloom.plans.silver import FIRST_LOAN_DATE
 from lendloom.session import side_by_side
 from lendloom.sources.files import date_folders, read_parquet, write_parquet, write_partitioned
-from lendloom.sources.paths import list_paths
+from lendloom.sources.paths import list_paths, qualified
 from lendloom.sources.scratch import small_table, stage
 
 # The percent points that gold fits: the median age, the bar for high credit use, and the
@@ -111,17 +111,30 @@ def history_bucket(quantiles: Quantiles) -> Column:
     return bucket_by_edges("credit_history_age", quantiles.values("credit_history_age", QUARTILES))
 
 
+def fitted_features(ages: Sequence, uses: Sequence, histories: Sequence) -> dict[str, Column]:
+    """The features that rest on the quantiles of ``FITTED_PERCENTS``, as values or as columns."""
+    return {
+        "age_imputed": replace_negative("age", *ages),
+        "high_utilization": above_flag("credit_utilization_ratio", *uses),
+        "hist_bucket": bucket_by_edges("credit_history_age", histories),
+    }
+
+
 def fit_vocabulary(silver: DataFrame, quantiles: Quantiles) -> DataFrame:
     """Rank the values of the five categories. The history bucket needs the fitted quartiles."""
     return fit_categories(silver.withColumn("hist_bucket", history_bucket(quantiles)), CATEGORIES)
 
 
 class GoldFit:
-    """The fitted quantiles and vocabularies, and the step from silver to gold that uses them."""
+    """The fitted quantiles and vocabularies, and the step from silver to gold that uses them.
 
-    def __init__(self, quantiles: Quantiles, vocabulary: DataFrame):
+    The gold rows of a stored fit name its vocabulary in the metadata of their code columns.
+    """
+
+    def __init__(self, quantiles: Quantiles, vocabulary: DataFrame, path: str | None = None):
         self.quantiles = quantiles
         self.vocabulary = vocabulary
+        self.path = path
 
     @classmethod
     def fit(cls, silver: DataFrame, exact: bool = False, known_ages_only: bool = False) -> GoldFit:
@@ -143,33 +156,29 @@ class GoldFit:
     def load(cls, spark: SparkSession, path: str) -> GoldFit:
         """A fit stored by ``save``."""
         quantiles = spark.read.schema(QUANTILE_TABLE).parquet(f"{path}/quantiles")
-        return cls(Quantiles.from_table(quantiles), read_parquet(spark, f"{path}/vocabulary"))
+        return cls(Quantiles.from_table(quantiles), read_parquet(spark, f"{path}/vocabulary"), path)
 
-    def save(self, path: str) -> None:
-        """Store the fit as the tables ``quantiles`` and ``vocabulary`` under a folder."""
+    def save(self, path: str) -> GoldFit:
+        """Store the tables ``quantiles`` and ``vocabulary`` under a folder; give the stored fit."""
         spark = self.vocabulary.sparkSession
-        side_by_side(
+        _, stored = side_by_side(
             spark,
             lambda: write_parquet(self.quantiles.to_table(spark), f"{path}/quantiles"),
             lambda: write_parquet(self.vocabulary, f"{path}/vocabulary"),
         )
+        vocabulary = self.vocabulary if self.vocabulary.isLocal() else stored
+        return GoldFit(self.quantiles, vocabulary, path)
 
     def transform(self, silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The gold rows of any silver rows, followed by the input columns named in ``keep``."""
-        median_age = self.quantiles.value("age", 50)
-        high_use = self.quantiles.value("credit_utilization_ratio", 90)
-        features = with_row_features(silver).withColumns(
-            {
-                "age_imputed": replace_negative("age", median_age),
-                "high_utilization": above_flag("credit_utilization_ratio", high_use),
-                "hist_bucket": history_bucket(self.quantiles),
-            }
-        )
+        fitted = [self.quantiles.values(name, ps) for name, ps in FITTED_PERCENTS.items()]
+        features = with_row_features(silver).withColumns(fitted_features(*fitted))
         return select_features(self._encoder.encode(features), [*GOLD, *keep])
 
     @cached_property
     def _encoder(self) -> CategoryEncoder:
-        return CategoryEncoder(self.vocabulary, CATEGORIES)
+        stored_at = self.path and qualified(self.vocabulary.sparkSession, f"{self.path}/vocabulary")
+        return CategoryEncoder(self.vocabulary, CATEGORIES, stored_at)
 
 
 def store_gold(
@@ -181,14 +190,12 @@ def store_gold(
 ) -> DataFrame:
     """Fit on the stored silver table and replace the whole gold table, one folder per date.
 
-    Give ``fit_path`` to keep the fit for backfills and streams. ``exact`` makes the quantiles,
-    and with them the table, independent of how the data is partitioned.
+    The fit, with the labels of all codes, is kept at ``fit_path`` or else at ``<gold_path>_fit``.
+    ``exact`` makes the quantiles, and with them the table, independent of the partitioning.
     """
     silver = read_parquet(spark, silver_path)
-    fit = GoldFit.fit(silver, exact)
-    if fit_path:
-        # The fit goes first, so that a complete gold table always has the fit it was built on.
-        fit.save(fit_path)
+    # The fit goes first, so that a complete gold table always has the fit it was built on.
+    fit = GoldFit.fit(silver, exact).save(fit_path or f"{gold_path.rstrip('/')}_fit")
     return write_partitioned(fit.transform(silver), gold_path, DATE)
 
 

@@ -16,23 +16,28 @@ from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, FEEDS, KEY, ddl
 from lendloom.operators.categories import fit_categories, new_categories
 from lendloom.operators.quantiles import QUARTILES, Quantiles, fit_quantiles
 from lendloom.operators.rows import with_all
-from lendloom.plans import corrections, gold, incremental, publishing
+from lendloom.plans import corrections, gold, incremental, point_in_time, publishing
 from lendloom.plans.bronze import land_csv
 from lendloom.plans.cleaning import cleaned_financials
+from lendloom.plans.deliveries import DeliveredLake
 from lendloom.plans.gold import FREEZE_DATE, GoldFit
 from lendloom.plans.refresh import Lake, refresh
 from lendloom.plans.silver import build_silver, loan_totals_with_first_date, silver_of, store_silver
 from lendloom.session import in_parallel, side_by_side
-from lendloom.sources.feeds import export_feed
+from lendloom.sources.feeds import LINE_END, export_feed
 from lendloom.sources.files import read_parquet, write_parquet, write_partitioned
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.paths import is_complete
 from lendloom.sources.scratch import output_folder, stage
 from lendloom.sources.tables import Bronze, bronze_paths, read_table, table_path
+from lendloom.sources.versions import next_version
 
 # Where an increment begins unless the job is told otherwise.
 INCREMENT_START = datetime(2024, 12, 15, tzinfo=timezone.utc)
 
+# The files that arrive before this instant make the first build of a lake that takes deliveries.
+FIRST_BUILD_END = datetime(2024, 7, 1, tzinfo=timezone.utc)
+
 
 def bronze_attributes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -84,7 +89,25 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     root = output_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "feed_lines")
     folders = in_parallel(spark, lambda feed: export_feed(lines, feed, f"{root}/csv/{feed}"), FEEDS)
-    return refresh(spark, dict(zip(FEEDS, folders)), Lake.under(root))
+    return refresh(spark, dict(zip(FEEDS, folders)), Lake.under(root), line_end=LINE_END)
+
+
+def feed_delivery_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_build_end: datetime = FIRST_BUILD_END,
+) -> DataFrame:
+    """Take the CSV files not yet landed through stored bronze, silver and gold, without a refit.
+
+    The first run starts by building the layers from the files that arrived before an instant.
+    """
+    lake = DeliveredLake(spark, output_folder(spark, output_dir))
+    lines = read_table(spark, data_dir, "feed_lines")
+    if not lake.deliveries():
+        lake.take(lines, first_build_end)
+    lake.take(lines)
+    return lake.gold()
 
 
 def clean_financials(
@@ -184,7 +207,8 @@ def gold_date_range_read(
     lake = Lake.under(output_folder(spark, output_dir))
     if not is_complete(spark, lake.gold):
         silver = _gold_inputs(spark, data_dir)
-        write_partitioned(GoldFit.fit(silver, exact=True).transform(silver), lake.gold, DATE)
+        fit = GoldFit.fit(silver, exact=True).save(lake.fit)
+        write_partitioned(fit.transform(silver), lake.gold, DATE)
     return gold.read_gold(spark, lake.gold, first, last)
 
 
@@ -203,6 +227,15 @@ def gold_frozen_statistics(
     return write_partitioned(later, lake.gold, DATE)
 
 
+def gold_point_in_time(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each month's gold rows as they could have been built at that month's end."""
+    root = output_folder(spark, output_dir)
+    rows = point_in_time.monthly_gold(Bronze.read(spark, data_dir), f"{root}/monthly_fit")
+    return write_partitioned(rows, f"{root}/monthly_gold", DATE)
+
+
 def gold_partition_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -244,7 +277,8 @@ def gold_publish_gate(
     """Check each date of a new gold table; publish those that pass and quarantine the others."""
     root = output_folder(spark, output_dir)
     silver = _gold_inputs(spark, data_dir, silver_path)
-    candidate = GoldFit.fit(silver).transform(silver)
+    fit = GoldFit.fit(silver).save(next_version(spark, f"{root}/published_fit"))
+    candidate = fit.transform(silver)
     return publishing.publish_checked(candidate, f"{root}/published", f"{root}/quarantine")
 
 
@@ -257,8 +291,8 @@ def latest_customer_features(
     """Replace the serving table, which holds the newest feature row of each customer."""
     root = output_folder(spark, output_dir)
     silver = _gold_inputs(spark, data_dir, silver_path)
-    features = GoldFit.fit(silver, exact=True).transform(silver)
-    return write_parquet(publishing.latest_rows(features), f"{root}/serving")
+    fit = GoldFit.fit(silver, exact=True).save(next_version(spark, f"{root}/serving_fit"))
+    return publishing.serve_latest(fit.transform(silver), f"{root}/serving")
 
 
 def financials_upsert(
@@ -308,4 +342,4 @@ def _land(spark: SparkSession, data_dir: str, feed: str, output_dir: str | None)
     root = output_folder(spark, output_dir)
     files = export_feed(read_table(spark, data_dir, "feed_lines"), feed, f"{root}/csv/{feed}")
     target = table_path(Lake.under(root).bronze, BRONZE_TABLES[feed])
-    return land_csv(spark, files, target, ddl(FEEDS[feed]))
+    return land_csv(spark, files, target, ddl(FEEDS[feed]), line_end=LINE_END)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.operators.aggregates import greatest_row
 from lendloom.operators.rows import with_all
-from lendloom.session import in_parallel
-from lendloom.sources.files import dates_of, write_partitioned
+from lendloom.sources.files import dates_of, write_parquet, write_partitioned
 from lendloom.sources.scratch import checkpoint
+from lendloom.sources.versions import next_version
 
 # A ratio this large comes from a missing income. A date fails when more than one row in ten has
 # such a ratio, a bad key or a missing age.
@@ -42,13 +42,14 @@ def check_dates(gold: DataFrame) -> DataFrame:
 def publish_checked(gold: DataFrame, published_path: str, quarantine_path: str) -> DataFrame:
     """Publish the dates of a stored gold table that pass, hold back the rest, and report on all.
 
-    The checks finish before anything is written, so readers never see an unchecked date.
+    The checks finish before anything is written, so readers never see an unchecked date. Both
+    tables get a new version, the quarantine first, and ``current_version`` finds the one to read.
     """
     report = checkpoint(check_dates(gold))
     passing = dates_of(report.where("published"), DATE)
     passes = F.col(DATE).isNotNull() & F.col(DATE).isin(passing)
-    targets = {published_path: gold.where(passes), quarantine_path: gold.where(~passes)}
-    in_parallel(gold.sparkSession, lambda at: write_partitioned(targets[at], at, DATE), targets)
+    for path, belongs in [(quarantine_path, ~passes), (published_path, passes)]:
+        write_partitioned(gold.where(belongs), next_version(gold.sparkSession, path), DATE)
     label = F.coalesce(F.col(DATE).cast("string"), F.lit("undated"))
     return report.select(label.alias("date_label"), *report.drop(DATE).columns)
 
@@ -56,3 +57,8 @@ def publish_checked(gold: DataFrame, published_path: str, quarantine_path: str)
 def latest_rows(gold: DataFrame) -> DataFrame:
     """Each customer's newest row, whole. Of several on that date, the greatest column by column."""
     return greatest_row(with_all(gold, KEY), [CUSTOMER], [DATE])
+
+
+def serve_latest(gold: DataFrame, serving_path: str) -> DataFrame:
+    """Store the latest rows as a new version of the serving table, which stays readable."""
+    return write_parquet(latest_rows(gold), next_version(gold.sparkSession, serving_path))

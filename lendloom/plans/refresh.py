@@ -35,12 +35,13 @@ def refresh(
     lake: Lake,
     infer_types: bool = True,
     exact: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Rebuild every layer from the CSV paths, keyed by feed name, and return the gold table.
 
     Each layer is stored before the next reads it, and each is replaced whole. So after a stop
     at any point, running the refresh again gives complete layers without repeats.
     """
-    bronze = land_feeds(spark, csv_paths, bronze_paths(lake.bronze), infer_types)
+    bronze = land_feeds(spark, csv_paths, bronze_paths(lake.bronze), infer_types, line_end)
     write_parquet(build_silver(bronze), lake.silver)
     return store_gold(spark, lake.silver, lake.gold, lake.fit, exact)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lendloom.functions.csv_text import is_blank, is_well_quoted
 from lendloom.layouts import FEEDS, ddl
 
+# What ends a line of an exported file. A carriage return within a line is part of its text.
+LINE_END = "\n"
+
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -32,13 +35,16 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
 def export_feed(lines: DataFrame, feed: str, folder: str) -> str:
     """Write a feed's records back out as CSV files, each with a header, and return the folder.
 
-    Each task writes one file from the lines it reads, so nothing is shuffled.
+    Each task writes one file from the lines it reads, so nothing is shuffled. Read the files with
+    ``LINE_END`` as their separator.
     """
-    records = record_lines(lines).where(F.col("feed") == feed).select("line_text")
+    # A CSV reader skips a line of nothing but tabs and the like, unless it stands in quotes.
+    visible = F.regexp_replace("line_text", r"\A([\x00-\x20]++)\z", '"$1"').alias("line_text")
+    records = record_lines(lines).where(F.col("feed") == feed).select(visible)
     # One blank line more gives a feed without records a file with a header all the same.
     blank = lines.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("line_text"))
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
     header = F.when(opens_file, ",".join(FEEDS[feed]))
-    text = records.unionByName(blank).select(F.concat_ws("\n", header, "line_text"))
-    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
+    text = records.unionByName(blank).select(F.concat_ws(LINE_END, header, "line_text"))
+    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder, lineSep=LINE_END)
     return folder

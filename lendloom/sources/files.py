@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from lendloom.sources.paths import list_paths
 from lendloom.sources.scratch import stage
@@ -17,21 +17,25 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    keep_text: Collection[str] = (),
+    known: Mapping[str, str] | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Read CSV files that each start with a header.
+    """Read CSV files that all start with the same header; another header is an error.
 
-    A schema is applied by position and saves the pass that inference costs. Without one the
-    types are inferred, except that the columns in ``keep_text`` stay as written: inference
-    would drop the leading zeros of an id and accept ``2023-1-5`` as a date.
+    Types are inferred unless there is a ``schema``, which must follow the header. ``known`` gives
+    the types of some columns by name, in any case and order, so that one dirty value cannot change
+    them. The pass that inference costs is spent only if the files have further columns. Lines end
+    in CR, LF or both, unless ``line_end`` names the one separator.
     """
+    options = {"header": True, "enforceSchema": False, "lineSep": line_end}
     if schema is None:
-        inferred = spark.read.csv(path, header=True, inferSchema=True).schema
-        text = {name.lower() for name in keep_text}
-        schema = StructType(
-            [StructField(f.name, StringType()) if f.name.lower() in text else f for f in inferred]
-        )
-    return spark.read.csv(path, header=True, schema=schema)
+        layout = {name.lower(): DataType.fromDDL(kind) for name, kind in (known or {}).items()}
+        found = spark.read.csv(path, **options).schema if layout else None
+        if found is None or any(name.lower() not in layout for name in found.names):
+            found = spark.read.csv(path, inferSchema=True, **options).schema
+        fields = [StructField(f.name, layout.get(f.name.lower(), f.dataType)) for f in found]
+        schema = StructType(fields)
+    return spark.read.csv(path, schema=schema, **options)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

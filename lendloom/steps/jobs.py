@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from lendloom.functions import cleaning as rules
 from lendloom.functions import dates, features
 from lendloom.functions.parsing import cast_double, cast_int, duration_years, parse_date
-from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, KEY, LOAN_FEED, MEASURES
+from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, KEY, MEASURES
 from lendloom.operators import quantiles
 from lendloom.operators.categories import encode_categories, fit_categories
 from lendloom.operators.joins import join_entity, join_snapshots
 from lendloom.operators.quantiles import QUARTILES
 from lendloom.operators.rows import stack, zero_fill
 from lendloom.plans import cleaning, gold, silver
-from lendloom.sources.feeds import export_feed
+from lendloom.sources.feeds import LINE_END, export_feed
 from lendloom.sources.files import read_csv, write_parquet, write_partitioned
 from lendloom.sources.scratch import output_folder, stage
 from lendloom.sources.tables import Bronze, read_table
@@ -33,11 +33,10 @@ _CREDIT_USE = "credit_utilization_ratio"
 def inferred_loan_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the loan CSV files with inferred types, then widen those to the standard layout."""
+    """Read the loan CSV files with the types that Spark infers from their values."""
     folder = f"{output_folder(spark, output_dir)}/csv/loan_daily"
     files = export_feed(read_table(spark, data_dir, "feed_lines"), "loan_daily", folder)
-    inferred = read_csv(spark, files, keep_text=KEY)
-    return inferred.withColumns({n: F.col(n).try_cast(kind) for n, kind in LOAN_FEED.items()})
+    return read_csv(spark, files, line_end=LINE_END)
 
 
 def stored_financials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,17 +248,19 @@ def financial_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_categories(_clean_financials(spark, data_dir), gold.TEXT_CATEGORIES)
 
 
-def financial_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the categories of the cleaned financials by their frequency rank."""
     columns = gold.TEXT_CATEGORIES
     categories = stage(_clean_financials(spark, data_dir).select(*KEY, *columns))
-    return encode_categories(categories, fit_categories(categories, columns), columns)
+    path = f"{output_folder(spark, output_dir)}/financial_vocabulary"
+    vocabulary = write_parquet(fit_categories(categories, columns), path)
+    return encode_categories(categories, vocabulary, columns, path)
 
 
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the 37 gold columns without replacing any stored table."""
     rows = gold.stage_inputs(silver.silver_of(spark, data_dir))
-    return gold.GoldFit.fit(rows, exact=True).transform(rows)
+    return gold.GoldFit.fit(rows, exact=True).save(output_folder(spark)).transform(rows)
 
 
 def _clean_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

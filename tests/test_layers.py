@@ -14,6 +14,7 @@ from lendloom.catalog import all_jobs
 from lendloom.cli import main
 from lendloom.functions.parsing import parse_date
 from lendloom.layouts import BRONZE_TABLES, DATE, FEEDS, MEASURES
+from lendloom.operators.categories import labels_of
 from lendloom.plans import jobs
 from lendloom.plans.gold import CODES, GOLD, GoldFit, read_gold
 from lendloom.plans.incremental import silver_between
@@ -141,6 +142,21 @@ def test_stored_codes_carry_their_labels(spark, lake):
     assert labels == ["Good", "Bad", "unknown", "__unknown"]
 
 
+@pytest.mark.parametrize("habits", [["x" * 5_000, "y"], [f"{n:060}" for n in range(20_000)]])
+def test_every_label_can_be_read_back_from_stored_gold(spark, tmp_path, recwarn, habits):
+    keys = [{"customer_id": str(n), DATE: JANUARY} for n in range(len(habits))]
+    financials = [key | {"payment_behaviour": habit} for key, habit in zip(keys, habits)]
+    tables = {"customer_attributes": keys, "customer_financials": financials}
+    jobs.gold_feature_store(spark, write_tables(tmp_path / "data", tables), str(tmp_path))
+    gold = read_gold(spark, Lake.under(str(tmp_path)).gold)
+    labels = dict(labels_of(gold, "payment_behaviour_idx").select("code", "category").collect())
+    codes = dict(gold.select("customer_id", "payment_behaviour_idx").collect())
+    assert [labels[codes[key["customer_id"]]] for key in keys] == habits
+    listed = gold.schema["payment_behaviour_idx"].metadata["ml_attr"].get("vals")
+    warned = any("labelBytes" in str(warning.message) for warning in recwarn)
+    assert warned == (len(habits) > 2) and listed == (None if warned else [*habits, "__unknown"])
+
+
 def test_the_stored_fit_rebuilds_gold(spark, lake):
     rebuilt = GoldFit.load(spark, lake.fit).transform(silver_of(spark, lake.bronze))
     assert_same(rebuilt, read_gold(spark, lake.gold))
@@ -233,7 +249,7 @@ def test_silver_takes_dates_that_are_already_typed(spark, awkward_dir):
 
 def test_csv_types_are_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text('i,d,s,day,id\n1,1.5,1_,2023-01-05,007\n2,2,"x, y"\n')
-    table = read_csv(spark, str(tmp_path / "a.csv"), keep_text=["ID"])
+    table = read_csv(spark, str(tmp_path / "a.csv"), known={"ID": "string"})
     assert [kind for _, kind in table.dtypes] == ["int", "double", "string", "date", "string"]
     assert sorted(map(tuple, table.collect()))[1] == (2, 2.0, "x, y", None, None)
 

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendloom.layouts import KEY
-from lendloom.plans import corrections, jobs
+from lendloom.plans import corrections, jobs, publishing
 from lendloom.plans.gold import read_gold
 from lendloom.sources.files import replace_date_range, write_partitioned
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.scratch import shared_folder, small_table, stage
 from lendloom.sources.tables import read_table
-from tests.support import assert_same, expected, stored_files
+from lendloom.sources.versions import current_version
+from tests.support import assert_same, expected, physical_plan, stored_files
 
 
 def pairs(spark, *rows):
@@ -40,6 +41,45 @@ def test_a_merge_replaces_all_rows_of_its_keys(either, tmp_path):
     assert len(table.superseded()) == 4
 
 
+def test_small_merges_never_rewrite_or_open_the_rest_of_a_table(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id AS k", "hash(id) AS v", "int(id % 4) AS part")
+    table = MergeTable(spark, str(tmp_path), ["k"], rows.schema, max_changes=8, by=["part"])
+    table.replace(rows)
+    base = stored_files(tmp_path)
+    for n in range(34):
+        table.merge(small_table(spark, [(4 * (n % 20), -n, 0)], rows.schema))
+    written = stored_files(tmp_path).keys() - base.keys()
+    assert base.items() <= stored_files(tmp_path).items()
+    assert {path.parent.name for path in written} == {"part=0"}
+    assert sum(path.stat().st_size for path in written) < sum(p.stat().st_size for p in base) / 10
+    assert len(table.read().inputFiles()) <= len(base) + 8
+
+    changed = table.read(F.col("part") == 0)
+    assert "PartitionFilters: [isnotnull(part" in physical_plan(changed)
+    latest = {4 * (n % 20): -n for n in range(34)}
+    assert dict(changed.where("k < 80").select("k", "v").collect()) == latest
+    assert table.read().count() == 200_000
+
+
+def test_a_failed_write_leaves_the_published_and_serving_tables(spark, sample_dir, tmp_path):
+    jobs.gold_publish_gate(spark, sample_dir, str(tmp_path))
+    published, serving = str(tmp_path / "published"), str(tmp_path / "serving")
+    gold = read_gold(spark, current_version(spark, published))
+    counts = gold.count(), publishing.serve_latest(gold, serving).count()
+
+    # No check reads this column, so the failure comes while the rows are written.
+    failing = gold.withColumn("fe_1", F.expr("if(fe_2 IS NULL, 0, raise_error('stop'))"))
+    with pytest.raises(Exception, match="stop"):
+        publishing.publish_checked(failing, published, str(tmp_path / "quarantine"))
+    with pytest.raises(Exception, match="stop"):
+        publishing.serve_latest(failing, serving)
+    readable = (spark.read.parquet(current_version(spark, path)) for path in [published, serving])
+    assert tuple(table.count() for table in readable) == counts
+
+    publishing.serve_latest(gold.limit(1), serving)
+    assert spark.read.parquet(current_version(spark, serving)).count() == 1
+
+
 def test_a_failed_or_repeated_merge_changes_nothing(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), ["k"])
     with pytest.raises(FileNotFoundError):
@@ -111,7 +151,8 @@ def test_a_date_that_loses_its_rows_is_emptied(spark, tmp_path):
 def test_each_row_is_published_or_held_with_its_date(spark, sample_dir, tmp_path):
     report = jobs.gold_publish_gate(spark, sample_dir, str(tmp_path)).collect()
     for table, verdict in [("published", True), ("quarantine", False)]:
-        stored = read_gold(spark, str(tmp_path / table)).groupBy("snapshot_date").count().collect()
+        rows = read_gold(spark, current_version(spark, str(tmp_path / table)))
+        stored = rows.groupBy("snapshot_date").count().collect()
         wanted = {row.date_label: row.row_count for row in report if row.published == verdict}
         assert wanted and {str(day or "undated"): rows for day, rows in stored} == wanted
 
