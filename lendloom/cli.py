@@ -18,6 +18,7 @@ from lendloom.sources.files import write_parquet
 _PATH_HELP = {
     "output_dir": "the folder for the job's tables; default: a new one under spark.checkpoint.dir",
     "silver_path": "read this stored silver table instead of building it from the data folder",
+    "model_path": "score with this stored risk model instead of training one",
 }
 
 

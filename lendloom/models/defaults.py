@@ -24,6 +24,7 @@ from lendloom.plans.gold import GoldFit
 from lendloom.plans.labels import LABEL, has_outcome
 from lendloom.session import in_parallel, side_by_side
 from lendloom.sources.files import write_parquet
+from lendloom.sources.paths import is_complete
 
 MAX_REASONS = 4
 
@@ -46,6 +47,12 @@ def quarters(first: date, count: int) -> list[Period]:
     return [Period(start, end) for start, end in zip(starts, starts[1:])]
 
 
+def quarters_before(end: date, count: int) -> list[Period]:
+    """The quarters that lead up to the first day of a month."""
+    month = end.year * 12 + end.month - 1 - 3 * count
+    return quarters(date(month // 12, month % 12 + 1, 1), count)
+
+
 def split_trial(rows: DataFrame, period: Period) -> tuple[GoldFit, DataFrame, DataFrame]:
     """The fit on all rows before a period, and the gold rows with an outcome before and in it."""
     fit = GoldFit.fit_before(rows, period.start)
@@ -60,10 +67,16 @@ def train(rows: DataFrame, cutoff: date, path: str) -> None:
     side_by_side(
         spark,
         lambda: fit.save(f"{path}/fit"),
-        lambda: RiskModel.fit(earlier).save(spark, f"{path}/weights"),
+        lambda: RiskModel.fit(earlier).save(spark, path),
     )
 
 
+def is_trained(spark: SparkSession, path: str) -> bool:
+    """Whether ``train`` has stored all the tables of a model."""
+    tables = ["weights", "effects", "fit/quantiles", "fit/vocabulary"]
+    return all(is_complete(spark, f"{path}/{table}") for table in tables)
+
+
 def score(silver: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Each key's probability of default by a stored model; the mean if it has several rows.
 
@@ -89,7 +102,7 @@ def explain(silver: DataFrame, path: str, count: int = MAX_REASONS) -> DataFrame
     ).cast("array<struct<contribution: double, feature_name: string, feature_value: double>>")
     adverse = F.filter(F.sort_array(candidates, asc=False), lambda reason: reason.contribution > 0)
     reasons = (
-        fit.transform(keyed(silver))
+        model.prepare(fit.transform(keyed(silver)))
         .groupBy(*KEY)
         .agg(F.avg(model.probability()).alias(PROBABILITY), F.slice(adverse, 1, count).alias("top"))
         .select(*KEY, PROBABILITY, F.posexplode_outer("top").alias("place", "reason"))
@@ -136,13 +149,13 @@ def backtest(rows: DataFrame, periods: Sequence[Period], scores_path: str) -> Da
 
 
 def _score_keys(gold: DataFrame, model: RiskModel, keep: Sequence[str]) -> DataFrame:
-    return gold.groupBy(*KEY, *keep).agg(F.avg(model.probability()).alias(PROBABILITY))
+    return model.prepare(gold).groupBy(*KEY, *keep).agg(F.avg(model.probability()).alias(PROBABILITY))
 
 
 def _load(spark: SparkSession, path: str) -> tuple[GoldFit, RiskModel]:
     fit, model = side_by_side(
         spark,
         lambda: GoldFit.load(spark, f"{path}/fit"),
-        lambda: RiskModel.load(spark, f"{path}/weights"),
+        lambda: RiskModel.load(spark, path),
     )
     return fit, model

@@ -7,12 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendloom.functions.dates import month_start
+from lendloom.layouts import DATE, MONTH
 from lendloom.operators.ordering import running_total
 from lendloom.plans.labels import LABEL, has_outcome
+from lendloom.sources.scratch import checkpoint
 
 PROBABILITY = "default_probability"
 PROBABILITY_BANDS = 20
 
+_SCORE_BINS = 10
+
 
 def auc_and_brier(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the exact area under the ROC curve and the mean squared error.
@@ -61,3 +66,33 @@ def approval_table(scored: DataFrame, bands: int = PROBABILITY_BANDS) -> DataFra
             "approved_default_rate": F.sum("defaults").over(approved) / approved_cases,
         }
     )
+
+
+def monthly_health(scored: DataFrame) -> DataFrame:
+    """Per month: how well the scores rank and are calibrated, and how far they have moved.
+
+    ``score_psi`` is the population stability index of ten equal bins of probability against the
+    first month. It needs no outcomes, so it warns before those are in.
+    """
+    rows = checkpoint(scored.select(month_start(DATE).alias(MONTH), LABEL, PROBABILITY))
+    score_bin = F.least(F.floor(F.col(PROBABILITY) * _SCORE_BINS), F.lit(_SCORE_BINS - 1))
+    # Each bin is given half a row, so that none is empty.
+    padded = F.count("*") + _SCORE_BINS / 2
+    shares = [(F.count_if(score_bin == n) + 0.5) / padded for n in range(_SCORE_BINS)]
+    months = rows.groupBy(MONTH).agg(
+        F.count("*").alias("scored"),
+        F.count_if(has_outcome()).alias("labelled"),
+        F.count_if(F.col(LABEL) == 1).alias("defaults"),
+        F.avg(F.when(has_outcome(), F.col(LABEL))).alias("default_rate"),
+        F.avg(F.when(has_outcome(), F.col(PROBABILITY))).alias("expected_rate"),
+        F.array(*shares).alias("shares"),
+    )
+    ranking = auc_and_brier(rows.where(has_outcome()), [MONTH]).drop("brier")
+    terms = F.zip_with("shares", "first", lambda now, then: (now - then) * F.log(now / then))
+    # This window sees one row per month.
+    return (
+        months.withColumn("first", F.first("shares").over(Window.orderBy(MONTH)))
+        .join(ranking, MONTH, "left")
+        .withColumn("score_psi", F.reduce(terms, F.lit(0.0), lambda total, term: total + term))
+        .drop("shares", "first")
+    )

@@ -2,7 +2,8 @@
 
 One that stores a model puts it under ``output_dir``, or else in a new folder under
 ``spark.checkpoint.dir``. Models learn from the snapshots before ``cutoff``. A job that starts from
-silver builds it from the data folder, unless ``silver_path`` names a stored table.
+silver builds it from the data folder, unless ``silver_path`` names a stored table. One that scores
+with the risk model trains it first, unless ``model_path`` names a stored one, which it only reads.
 """
 
 from __future__ import annotations
@@ -13,17 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.layouts import CUSTOMER, DATE
-from lendloom.models import clicks, defaults, losses, selection, stand_ins
-from lendloom.models.evaluation import approval_table
+from lendloom.models import applications, clicks, defaults, losses, selection, stand_ins
+from lendloom.models.evaluation import approval_table, monthly_health
 from lendloom.models.logistic import fit_scorecard
 from lendloom.operators.neighbours import nearest_neighbours
+from lendloom.operators.rows import stack
+from lendloom.plans import point_in_time
 from lendloom.plans.cleaning import cleaned_clickstream, cleaned_financials
-from lendloom.plans.gold import FREEZE_DATE, GoldFit, stage_inputs
+from lendloom.plans.gold import CATEGORIES, FREEZE_DATE, GoldFit, stage_inputs
 from lendloom.plans.labels import LABEL, has_outcome, labelled_silver
 from lendloom.plans.silver import silver_of
+from lendloom.session import side_by_side
 from lendloom.sources.files import write_parquet
+from lendloom.sources.paths import is_complete
 from lendloom.sources.scratch import output_folder
-from lendloom.sources.tables import read_table
+from lendloom.sources.tables import Bronze, read_table
+
+_TRIALS = 3
 
 
 def default_scorecard(
@@ -46,12 +53,11 @@ def default_risk_model(
     output_dir: str | None = None,
     cutoff: date = FREEZE_DATE,
     silver_path: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Train and store a default model, and score every later snapshot with the stored model."""
-    path = f"{output_folder(spark, output_dir)}/risk_model"
-    rows = _learning_rows(spark, data_dir, silver_path)
-    defaults.train(rows, cutoff, path)
-    return defaults.score(rows.where(F.col(DATE) >= cutoff), path, [LABEL])
+    later, path = _rows_and_model(spark, data_dir, output_dir, cutoff, silver_path, model_path)
+    return defaults.score(later, path, [LABEL])
 
 
 def default_score_reasons(
@@ -60,12 +66,11 @@ def default_score_reasons(
     output_dir: str | None = None,
     cutoff: date = FREEZE_DATE,
     silver_path: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Give each scored snapshot the features that raise its default probability most."""
-    path = f"{output_folder(spark, output_dir)}/risk_model"
-    rows = _learning_rows(spark, data_dir, silver_path)
-    defaults.train(rows, cutoff, path)
-    return defaults.explain(rows.where(F.col(DATE) >= cutoff), path)
+    later, path = _rows_and_model(spark, data_dir, output_dir, cutoff, silver_path, model_path)
+    return defaults.explain(later, path)
 
 
 def default_approval_limits(
@@ -74,9 +79,11 @@ def default_approval_limits(
     output_dir: str | None = None,
     cutoff: date = FREEZE_DATE,
     silver_path: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Show what share of later snapshots each score limit would approve, and how many default."""
-    return approval_table(default_risk_model(spark, data_dir, output_dir, cutoff, silver_path))
+    scores = default_risk_model(spark, data_dir, output_dir, cutoff, silver_path, model_path)
+    return approval_table(scores)
 
 
 def default_balance_at_risk(
@@ -85,12 +92,74 @@ def default_balance_at_risk(
     output_dir: str | None = None,
     cutoff: date = FREEZE_DATE,
     silver_path: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Weigh each later snapshot's balances by its default probability, and total them per date."""
-    scores = default_risk_model(spark, data_dir, output_dir, cutoff, silver_path)
+    scores = default_risk_model(spark, data_dir, output_dir, cutoff, silver_path, model_path)
     return losses.balance_at_risk(scores, read_table(spark, data_dir, "loan_daily"))
 
 
+def default_model_monitoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FREEZE_DATE,
+    silver_path: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Watch month by month whether a stored model still ranks well and keeps its calibration."""
+    path = f"{output_folder(spark, output_dir)}/risk_model"
+    stored = model_path or (path if defaults.is_trained(spark, path) else None)
+    scores = default_risk_model(spark, data_dir, output_dir, cutoff, silver_path, stored)
+    return monthly_health(scores)
+
+
+def default_batch_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = FREEZE_DATE,
+    silver_path: str | None = None,
+) -> DataFrame:
+    """Score the later snapshots with the stored risk model and the stored winner of selection.
+
+    Both lie under ``output_dir``, where the jobs that train them put them. One that is missing is
+    trained first, on the snapshots before ``cutoff``; after that no label is read.
+    """
+    root = output_folder(spark, output_dir)
+    paths = {"risk": f"{root}/risk_model", "selected": f"{root}/selected_model"}
+    has_risk = defaults.is_trained(spark, paths["risk"])
+    has_selected = is_complete(spark, f"{paths['selected']}/report")
+    if has_risk and has_selected:
+        later = stage_inputs(silver_of(spark, data_dir, silver_path).where(F.col(DATE) >= cutoff))
+    else:
+        rows = _learning_rows(spark, data_dir, silver_path)
+        later, trials = rows.where(F.col(DATE) >= cutoff), defaults.quarters_before(cutoff, _TRIALS)
+        side_by_side(
+            spark,
+            lambda: has_risk or defaults.train(rows, cutoff, paths["risk"]),
+            lambda: has_selected or selection.select_model(rows, trials, paths["selected"]),
+        )
+    return stack(
+        selection.score_stored(later, path).select(F.lit(name).alias("model_name"), "*")
+        for name, path in paths.items()
+    )
+
+
+def loan_application_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_scored: date = date(2024, 1, 1),
+) -> DataFrame:
+    """Predict from the features known before each new loan began whether it will fall overdue."""
+    bronze = Bronze.read(spark, data_dir)
+    fit_path = f"{output_folder(spark, output_dir)}/monthly_fit"
+    gold = point_in_time.monthly_gold(bronze, fit_path, keep=CATEGORIES)
+    loans = applications.loan_starts(bronze.loan_daily)
+    return applications.score_applications(loans, gold, first_scored)
+
+
 def default_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -109,13 +178,15 @@ def default_model_selection(
     data_dir: str,
     output_dir: str | None = None,
     first_trial: date = date(2023, 10, 1),
-    trials: int = 3,
+    trials: int = _TRIALS,
     silver_path: str | None = None,
+    max_rows: int = selection.MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Compare model families and settings over successive quarters, and store the best."""
     path = f"{output_folder(spark, output_dir)}/selected_model"
     periods = defaults.quarters(first_trial, trials)
-    return selection.select_model(_learning_rows(spark, data_dir, silver_path), periods, path)
+    rows = _learning_rows(spark, data_dir, silver_path)
+    return selection.select_model(rows, periods, path, max_rows=max_rows)
 
 
 def income_model(
@@ -164,3 +235,21 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _learning_rows(spark: SparkSession, data_dir: str, silver_path: str | None) -> DataFrame:
     return stage_inputs(labelled_silver(spark, data_dir, silver_path), [LABEL])
+
+
+def _rows_and_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    cutoff: date,
+    silver_path: str | None,
+    model_path: str | None,
+) -> tuple[DataFrame, str]:
+    """The labelled rows from ``cutoff`` on, and the path of the model that is to score them."""
+    if model_path:
+        rows = labelled_silver(spark, data_dir, silver_path).where(F.col(DATE) >= cutoff)
+        return stage_inputs(rows, [LABEL]), model_path
+    path = f"{output_folder(spark, output_dir)}/risk_model"
+    rows = _learning_rows(spark, data_dir, silver_path)
+    defaults.train(rows, cutoff, path)
+    return rows.where(F.col(DATE) >= cutoff), path

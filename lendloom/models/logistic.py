@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import add
@@ -12,20 +11,21 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.functions.cleaning import zero_if_null
+from lendloom.layouts import CUSTOMER
 from lendloom.models.terms import (
-    COMMON_CODES,
+    all_risk_terms,
+    code_effects,
     feature_of,
-    level_names,
-    risk_terms,
     scorecard_terms,
     stage_terms,
 )
+from lendloom.operators.effects import CategoryEffects
 from lendloom.operators.regression import fit_logistic
 from lendloom.plans.gold import CODES
 from lendloom.plans.labels import LABEL
+from lendloom.session import side_by_side
 from lendloom.sources.files import write_parquet
-from lendloom.sources.scratch import small_table
+from lendloom.sources.scratch import small_table, stage
 
 # The scorecard adds this times the sum of its squared weights to the mean logistic loss.
 SCORECARD_PENALTY = 0.0005
@@ -54,59 +54,69 @@ def fit_scorecard(labelled: DataFrame) -> DataFrame:
 class RiskModel:
     """The log-odds of default: those of the average snapshot, plus a contribution per feature.
 
-    ``weights`` maps each term to its weight and its mean in training.
+    ``weights`` maps each term to its weight and its mean in training. A coded column has one
+    weight, by which the ``effects`` of all its categories are scaled.
     """
 
     base: float
     weights: dict[str, tuple[float, float]]
+    effects: CategoryEffects
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> RiskModel:
         """Learn from labelled gold rows. Without both outcomes, everyone gets the smoothed rate."""
-        examples = stage_terms(labelled, risk_terms(), [LABEL], CODES)
-        levels = [COMMON_CODES] * len(CODES)
-        fit = fit_logistic(examples, _SLIGHT_PENALTY, PRIOR_ROWS, levels, _RISK_TOLERANCE)
+        rows = stage(labelled)
+        effects = code_effects(rows)
+        examples = stage_terms(effects.add_to(rows, CUSTOMER), all_risk_terms(), [LABEL])
+        fit = fit_logistic(examples, _SLIGHT_PENALTY, PRIOR_ROWS, _RISK_TOLERANCE)
         if fit.weights is None:
-            return cls(math.log((fit.positives + 0.5) / (fit.rows - fit.positives + 0.5)), {})
-        names = [*risk_terms(), *(name for code in CODES for name in level_names(code))]
-        weights = dict(zip(names, zip(fit.weights, fit.means)))
-        return cls(fit.intercept + sum(weight * mean for weight, mean in weights.values()), weights)
+            odds = (fit.positives + 0.5) / (fit.rows - fit.positives + 0.5)
+            return cls(math.log(odds), {}, effects)
+        weights = dict(zip(all_risk_terms(), zip(fit.weights, fit.means)))
+        base = fit.intercept + sum(weight * mean for weight, mean in weights.values())
+        return cls(base, weights, effects)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
         """A model stored by ``save``."""
-        rows = spark.read.schema(_WEIGHT_TABLE).parquet(path).collect()
+        rows, effects = side_by_side(
+            spark,
+            lambda: spark.read.schema(_WEIGHT_TABLE).parquet(f"{path}/weights").collect(),
+            lambda: CategoryEffects.load(spark, f"{path}/effects", CODES),
+        )
         stored = {term: (weight, mean) for term, weight, mean in rows}
-        return cls(stored.pop(_BASE)[0], dict(sorted(stored.items())))
+        return cls(stored.pop(_BASE)[0], dict(sorted(stored.items())), effects)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model with one row per term."""
+        """Store the tables ``effects`` and ``weights``, which has one row per term."""
         rows = [(_BASE, self.base, None), *((term, *fit) for term, fit in self.weights.items())]
-        write_parquet(small_table(spark, rows, _WEIGHT_TABLE), path)
+        side_by_side(
+            spark,
+            lambda: self.effects.save(f"{path}/effects"),
+            lambda: write_parquet(small_table(spark, rows, _WEIGHT_TABLE), f"{path}/weights"),
+        )
+
+    def prepare(self, gold: DataFrame) -> DataFrame:
+        """Gold rows with what ``probability`` and ``contributions`` need beyond their columns."""
+        return self.effects.add_to(gold)
 
     def contributions(self) -> dict[str, Column]:
         """How far each gold feature moves a row's log-odds from those of the average snapshot."""
-        return {feature: effect - average for feature, (effect, average) in self._effects.items()}
+        return {feature: effect - average for feature, (effect, average) in self._shares.items()}
 
     def probability(self) -> Column:
-        """A gold row's probability of default."""
-        intercept = self.base - sum(average for _, average in self._effects.values())
-        log_odds = sum((effect for effect, _ in self._effects.values()), F.lit(intercept))
+        """A prepared gold row's probability of default."""
+        intercept = self.base - sum(average for _, average in self._shares.values())
+        log_odds = sum((effect for effect, _ in self._shares.values()), F.lit(intercept))
         return 1 / (1 + F.exp(-log_odds))
 
     @cached_property
-    def _effects(self) -> dict[str, tuple[Column, float]]:
+    def _shares(self) -> dict[str, tuple[Column, float]]:
         """What each feature adds to the log-odds, and what it added on average in training."""
-        terms = defaultdict(list)
-        for term in self.weights:
-            terms[feature_of(term)].append(term)
+        terms, shares = all_risk_terms(), defaultdict(list)
+        for term, (weight, mean) in self.weights.items():
+            shares[feature_of(term)].append((terms[term] * weight, weight * mean))
         return {
-            feature: (self._effect(feature, names), sum(math.prod(self.weights[n]) for n in names))
-            for feature, names in terms.items()
+            feature: (reduce(add, (now for now, _ in parts)), sum(usual for _, usual in parts))
+            for feature, parts in shares.items()
         }
-
-    def _effect(self, feature: str, terms: Sequence[str]) -> Column:
-        if feature in CODES:
-            by_code = F.lit([self.weights[name][0] for name in level_names(feature)])
-            return zero_if_null(F.get(by_code, F.col(feature).cast("int")))
-        return reduce(add, (risk_terms()[term] * self.weights[term][0] for term in terms))

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from lendloom.features.imputation import known_income
 from lendloom.functions import built_once
-from lendloom.layouts import DATE, KEY
-from lendloom.models.terms import as_vector, gap_free, indicators, limited, log_scaled
-from lendloom.operators.categories import encode_categories, fit_categories
+from lendloom.layouts import CUSTOMER, DATE, KEY
+from lendloom.models.terms import as_vector, effect_terms, gap_free, limited, log_scaled
+from lendloom.operators.effects import CategoryEffects
 from lendloom.operators.rows import with_all
 from lendloom.plans.cleaning import FINANCIAL_DEFAULTS, FINANCIAL_NUMBERS, keyed
-from lendloom.session import side_by_side
 from lendloom.sources.scratch import checkpoint, stage
 
 # A rating is a class if it holds at least one in a hundred of the training rows.
@@ -38,7 +37,6 @@ _INCOME_CLUES = [
     "interest_rate",
     "age",
 ]
-_OCCUPATIONS = 20
 _RATING_HABITS = ["payment_of_min_amount", "payment_behaviour"]
 
 # Errors in log income beyond this size count in proportion instead of squared.
@@ -57,12 +55,11 @@ def estimate_incomes(silver: DataFrame, cutoff: date) -> DataFrame:
     clues = [log_scaled(F.when(F.col(name) > 0, F.col(name))).alias(name) for name in _INCOME_CLUES]
     rows = stage(usable.select(*KEY, "occupation", known_income().alias("income"), *clues))
     is_example = (F.col(DATE) < cutoff) & F.col("income").isNotNull()
-    vocabulary = fit_categories(rows.where(is_example), ["occupation"])
-    examples = encode_categories(rows, vocabulary, ["occupation"]).select(
-        *KEY, "income", F.log("income").alias("label"), _income_features()
-    )
-    training = checkpoint(examples.where(is_example).select("label", "features"))
-    later = examples.where(F.col(DATE) >= cutoff)
+    examples = rows.where(is_example).withColumn("label", F.log("income"))
+    effects = CategoryEffects.fit(examples, ["occupation"], [F.col("label")], CUSTOMER)
+    training = checkpoint(effects.add_to(examples, CUSTOMER).select("label", _income_features()))
+    later = effects.add_to(rows.where(F.col(DATE) >= cutoff))
+    later = later.select(*KEY, "income", _income_features())
 
     low, high = training.agg(F.min("label"), F.max("label")).first()
     estimate = F.lit(low).cast("double")
@@ -83,24 +80,21 @@ def estimate_ratings(financials: DataFrame, cutoff: date) -> DataFrame:
     """Learn the credit rating from cleaned financials before a day, and predict later keys'."""
     numbers = [log_scaled(name).alias(name) for name in FINANCIAL_NUMBERS]
     rows = stage(keyed(financials).select(*KEY, "credit_mix", *_RATING_HABITS, *numbers))
-    earlier = rows.where(F.col(DATE) < cutoff)
-    classes, vocabulary = side_by_side(
-        rows.sparkSession,
-        lambda: _rating_classes(earlier),
-        lambda: fit_categories(earlier, _RATING_HABITS),
-    )
+    classes = _rating_classes(rows.where(F.col(DATE) < cutoff))
     listed = F.lit(classes).cast("array<string>")
     place = F.array_position(listed, F.col("credit_mix"))
-    examples = encode_categories(rows, vocabulary, _RATING_HABITS).select(
-        *KEY, F.when(place > 0, place - 1).cast("int").alias("label"), _rating_features()
-    )
-    later = examples.where(F.col(DATE) >= cutoff)
+    rows = rows.withColumn("label", F.when(place > 0, place - 1).cast("int"))
+    later = rows.where(F.col(DATE) >= cutoff)
 
     confidence, choice = F.lit(1.0 if classes else None).cast("double"), F.lit(0)
     if len(classes) > 1:
-        training = with_all(examples.where(F.col(DATE) < cutoff), ["label"])
-        learner = LogisticRegression(regParam=0.001, tol=1e-5)
-        later = learner.fit(checkpoint(training.select("label", "features"))).transform(later)
+        examples = with_all(rows.where(F.col(DATE) < cutoff), ["label"])
+        is_class = [(F.col("label") == n).cast("int") for n in range(len(classes))]
+        effects = CategoryEffects.fit(examples, _RATING_HABITS, is_class, CUSTOMER)
+        features = _rating_features(len(classes))
+        training = checkpoint(effects.add_to(examples, CUSTOMER).select("label", features))
+        model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
+        later = model.transform(effects.add_to(later).select(*KEY, "label", features))
         confidence = F.array_max(vector_to_array("probability"))
         choice = F.col("prediction").cast("int")
     guesses = later.select(*KEY, "label", confidence.alias("confidence"), choice.alias("choice"))
@@ -116,15 +110,15 @@ def estimate_ratings(financials: DataFrame, cutoff: date) -> DataFrame:
 def _income_features() -> Column:
     pay, *others = (list(gap_free(name).values()) for name in _INCOME_CLUES)
     clues = [term for terms in others for term in terms]
-    occupations = indicators("occupation_idx", _OCCUPATIONS).values()
+    clues += effect_terms(["occupation"]).values()
     # Pay nearly fixes the income, so the other clues get further weights for where it is missing.
     _, lacks_pay = pay
-    return as_vector([*pay, *clues, *(term * lacks_pay for term in [*clues, *occupations])])
+    return as_vector([*pay, *clues, *(term * lacks_pay for term in clues)])
 
 
 @built_once
-def _rating_features() -> Column:
-    groups = [*map(gap_free, FINANCIAL_NUMBERS), *(indicators(f"{n}_idx") for n in _RATING_HABITS)]
+def _rating_features(classes: int) -> Column:
+    groups = [*map(gap_free, FINANCIAL_NUMBERS), effect_terms(_RATING_HABITS, classes)]
     return as_vector(term for terms in groups for term in terms.values())
 
 

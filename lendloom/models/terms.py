@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +11,11 @@ from pyspark.sql import functions as F
 from lendloom.functions import ColumnOrName, as_column, built_once
 from lendloom.functions.cleaning import zero_if_null
 from lendloom.functions.parsing import finite
-from lendloom.layouts import MEASURES
+from lendloom.layouts import CUSTOMER, MEASURES
+from lendloom.operators.effects import CategoryEffects, effect_of
 from lendloom.operators.rows import select_features
 from lendloom.plans.gold import CODES
+from lendloom.plans.labels import LABEL
 from lendloom.plans.publishing import BLOWN_RATIO
 from lendloom.sources.scratch import stage
 
@@ -24,9 +24,6 @@ Terms = dict[str, Column]
 
 FLAGS = ["has_loans", "has_overdue", "high_utilization", "no_clicks", "age_missing"]
 
-# Codes go by frequency, so the first few cover nearly all rows and the rest share the base level.
-COMMON_CODES = 8
-
 
 def feature_of(term: str) -> str:
     """The feature that a term is derived from."""
@@ -59,15 +56,9 @@ def gap_free(name: str, column: Column | None = None) -> Terms:
     return {name: zero_if_null(value), f"{name}:missing": value.isNull().cast("int")}
 
 
-def level_names(code: str, levels: int = COMMON_CODES) -> list[str]:
-    """The names of the terms that stand for a category's commonest codes, in code order."""
-    return [f"{code}:{level}" for level in range(levels)]
-
-
-def indicators(code: str, levels: int = COMMON_CODES) -> Terms:
-    """One flag for each of a category's commonest codes."""
-    value = F.col(code)
-    return {name: (value == n).cast("int") for n, name in enumerate(level_names(code, levels))}
+def effect_terms(categories: Iterable[str], targets: int = 1) -> Terms:
+    """One term per category column and target, for rows that ``CategoryEffects`` has added to."""
+    return {f"{name}:{n}": F.col(effect_of(name))[n] for name in categories for n in range(targets)}
 
 
 @built_once
@@ -93,26 +84,22 @@ def risk_terms() -> Terms:
     return terms
 
 
-def stage_terms(
-    gold: DataFrame, terms: Terms, keep: Sequence[str], codes: Sequence[str] = ()
-) -> DataFrame:
-    """Store the ``keep`` columns, the terms and the ``codes`` of gold rows, in that order."""
-    return stage(select_features(gold.withColumns(terms), [*keep, *terms, *codes]))
+def stage_terms(gold: DataFrame, terms: Terms, keep: Sequence[str]) -> DataFrame:
+    """Store the ``keep`` columns and the terms of gold rows, in that order."""
+    return stage(select_features(gold.withColumns(terms), [*keep, *terms]))
 
 
-def risk_vectors(gold: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The risk terms as vectors for Spark ML, in two forms.
+def code_effects(labelled: DataFrame) -> CategoryEffects:
+    """How each category of gold's five coded columns bears on default."""
+    return CategoryEffects.fit(labelled, CODES, [F.col(LABEL)], CUSTOMER)
 
-    ``with_flags`` has a flag per common category, as a linear model needs. ``with_codes`` has the
-    codes as they are, which is half as long and all that a tree needs.
-    """
-    # Looking up a row of flags takes far less generated code than comparing for each of them.
-    table = json.dumps(np.eye(COMMON_CODES + 1, COMMON_CODES).tolist())
-    flags_by_code = F.from_json(F.lit(table), "array<array<double>>")
-    flags = [flags_by_code[F.least(F.col(code).cast("int"), F.lit(COMMON_CODES))] for code in CODES]
-    numbers = F.array(*risk_terms()).cast("array<double>")
-    return stage_terms(gold, risk_terms(), keep, CODES).select(
-        *keep,
-        array_to_vector(F.concat(numbers, *flags)).alias("with_flags"),
-        array_to_vector(F.concat(numbers, F.array(*CODES))).alias("with_codes"),
-    )
+
+def all_risk_terms() -> Terms:
+    """The terms of gold's numeric features, and one for the effect of each coded column."""
+    return risk_terms() | effect_terms(CODES)
+
+
+def risk_vectors(with_effects: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and all risk terms as ``features`` for Spark ML."""
+    terms = stage_terms(with_effects, all_risk_terms(), keep)
+    return terms.select(*keep, as_vector(map(F.col, all_risk_terms())))

@@ -7,7 +7,7 @@ loss, a gradient and a curvature matrix, and only the sums of those are collecte
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,22 +38,17 @@ class _Sums(NamedTuple):
 
 
 def fit_logistic(
-    examples: DataFrame,
-    ridge: float,
-    prior_rows: float = 0,
-    levels: Sequence[int] = (),
-    tolerance: float = 1e-12,
+    examples: DataFrame, ridge: float, prior_rows: float = 0, tolerance: float = 1e-12
 ) -> LogisticFit:
     """Minimise the mean logistic loss plus ``ridge`` times the sum of the squared weights.
 
     ``examples`` is a stored table of finite numbers: a label of 0 or 1, followed by the terms.
-    With ``levels`` its last columns are category codes, each standing for that many terms: a flag
-    for each of its first codes. ``prior_rows`` adds a pull toward zero that is blind to a term's
-    unit and fades as the rows grow. The fit ends when a step promises less than ``tolerance``.
+    ``prior_rows`` adds a pull toward zero that is blind to a term's unit and fades as the rows
+    grow. The fit ends when a step promises less than ``tolerance``.
     """
-    width = len(examples.columns) - len(levels) + sum(levels)
+    width = len(examples.columns)
     weights, axes = np.zeros(width), np.eye(width)
-    sums = _sum_up(examples, levels, weights, axes)
+    sums = _sum_up(examples, weights, axes)
 
     # With all weights at zero every row has even odds, so the sums reveal the plain moments.
     rows = round(4 * sums.curvature[0, 0])
@@ -81,7 +76,7 @@ def fit_logistic(
         else:
             break
         weights = best - length * step
-        sums = _sum_up(examples, levels, weights, axes)
+        sums = _sum_up(examples, weights, axes)
     else:
         raise ArithmeticError(f"The logistic fit has not settled after {_MOST_PASSES} passes.")
     return LogisticFit(rows, positives, float(best[0]), best[1:].tolist(), means[1:].tolist())
@@ -92,9 +87,7 @@ def _whitening(curvature: np.ndarray) -> np.ndarray:
     return directions / np.sqrt(np.maximum(sizes, sizes.max() * _RESOLUTION))
 
 
-def _sum_up(
-    examples: DataFrame, levels: Sequence[int], weights: np.ndarray, axes: np.ndarray
-) -> _Sums:
+def _sum_up(examples: DataFrame, weights: np.ndarray, axes: np.ndarray) -> _Sums:
     width = len(weights)
     size = 1 + width + width**2
 
@@ -102,9 +95,7 @@ def _sum_up(
         total = np.zeros(size)
         for batch in batches:
             label, *columns = (column.to_numpy() for column in batch.columns)
-            numbers = len(columns) - len(levels)
-            flags = [code == np.arange(n)[:, None] for code, n in zip(columns[numbers:], levels)]
-            terms = np.vstack([np.ones(len(label)), *columns[:numbers], *flags])
+            terms = np.vstack([np.ones(len(label)), *columns])
             odds = weights @ terms
             loss_if_0, loss_if_1 = np.logaddexp(0, odds), np.logaddexp(0, -odds)
             along_axes = axes.T @ terms

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,7 +17,7 @@ from lendloom.catalog import jobs_of
 from lendloom.definitions import definition
 from lendloom.layouts import KEY, LOAN_FEED, MEASURES, ddl
 from lendloom.models import jobs, selection
-from lendloom.models.evaluation import PROBABILITY, approval_table, auc_and_brier
+from lendloom.models.evaluation import PROBABILITY, approval_table, auc_and_brier, monthly_health
 from lendloom.models.losses import balance_at_risk
 from lendloom.models.terms import FLAGS
 from lendloom.plans.gold import FREEZE_DATE
@@ -113,6 +114,88 @@ def test_reasons_explain_the_same_scores(spark, sample_dir, risk_scores):
     assert reasons.category[~reasons.feature_name.str.endswith("_idx")].isna().all()
 
 
+def test_a_rare_category_moves_the_score_and_is_named(spark, tmp_path):
+    # Thirty made-up habits. The rarest always ends in default, and the others one time in ten.
+    habits = [f"h{rank:02}" for rank in range(30) for _ in range(100 - 2 * rank)]
+    keys = [{"customer_id": f"c{n}", "snapshot_date": "2024-01-01"} for n in range(len(habits))]
+    labels = [
+        key | {"snapshot_date": date(2024, 1, 1), LABEL: int(habit == "h29" or n % 10 == 0)}
+        for n, (key, habit) in enumerate(zip(keys, habits))
+    ]
+    habits += ["h28", "h29"]
+    keys += [{"customer_id": habit, "snapshot_date": "2024-08-01"} for habit in habits[-2:]]
+    financials = [key | {"payment_behaviour": habit} for key, habit in zip(keys, habits)]
+    tables = {"customer_attributes": keys, "customer_financials": financials}
+    data_dir = write_tables(tmp_path, tables | {"default_labels": labels})
+    reasons = jobs.default_score_reasons(spark, data_dir).where("coalesce(reason_rank, 1) = 1")
+    usual, rare = reasons.orderBy("customer_id").collect()
+    assert (rare.feature_name, rare.category) == ("payment_behaviour_idx", "h29")
+    assert rare.feature_value == 29 and rare[PROBABILITY] > 0.5 > 0.2 > usual[PROBABILITY]
+
+
+def test_stored_models_score_without_labels_or_writes(spark, sample_dir, risk_scores, tmp_path):
+    models = tmp_path / "models"
+    first = jobs.default_batch_scoring(spark, sample_dir, str(models)).toArrow()
+    for _, scores in first.to_pandas().groupby("model_name"):
+        assert len(scores) == len(risk_scores)
+        assert auc(scores.merge(known_outcomes(sample_dir))) >= 0.75
+    trained = pa.Table.from_pandas(risk_scores.drop(columns=LABEL))
+    assert_same(first.filter(pc.field("model_name") == "risk").drop_columns("model_name"), trained)
+
+    before = {path: path.stat().st_mtime_ns for path in models.rglob("*")}
+    unlabelled = tmp_path / "unlabelled"
+    unlabelled.mkdir()
+    for name in LAYOUTS.keys() - {"default_labels"}:
+        (unlabelled / f"{name}.parquet").symlink_to(Path(sample_dir) / f"{name}.parquet")
+    assert_same(jobs.default_batch_scoring(spark, str(unlabelled), str(models)), first)
+    again = jobs.default_risk_model(spark, sample_dir, model_path=str(models / "risk_model"))
+    assert_same(again.drop(LABEL), trained)
+    months = jobs.default_model_monitoring(spark, sample_dir, str(models)).collect()
+    assert sum(month.scored for month in months) == len(risk_scores)
+    assert {path: path.stat().st_mtime_ns for path in models.rglob("*")} == before
+
+
+def test_monthly_health_of_a_few_scores(either):
+    july, august = date(2024, 7, 1), date(2024, 8, 1)
+    rows = [(july, 0, 0.05), (july, 1, 0.95), (july, None, 1.0), (date(2024, 8, 15), None, 0.5)]
+    scored = small_table(either, rows, f"snapshot_date date, {LABEL} int, {PROBABILITY} double")
+    then = np.array([1.5, *[0.5] * 8, 2.5]) / 8
+    now = np.array([*[0.5] * 5, 1.5, *[0.5] * 4]) / 6
+    psi = pytest.approx(((now - then) * np.log(now / then)).sum())
+    assert sorted(map(tuple, monthly_health(scored).collect())) == [
+        (july, 3, 2, 1, 0.5, 0.5, 1.0, 0.0),
+        (august, 1, 0, 0, None, None, None, psi),
+    ]
+
+
+def test_loans_are_judged_by_the_month_before_they_began(spark, tmp_path):
+    # Made-up loans: overdue on the last watched day, a day later, and too young to tell.
+    states = [
+        (1, None, "2024-02-10", 0.0),
+        (1, "A", "2024-02-10", 0.0),
+        (1, None, "2024-08-31", 5.0),
+        (2, None, "2024-02-01", 0.0),
+        (2, "A", "2024-09-01", 5.0),
+        (3, "A", "2024-04-01", 5.0),
+        (4, "A", "2023-12-31", 0.0),
+    ]
+    loans = [dict(zip(["loan_id", *KEY, "overdue_amt"], state)) for state in states]
+    snapshots = [dict(zip(KEY, ("A", day))) for day in ["2024-01-15", "2024-02-01", "2024-04-01"]]
+    data_dir = write_tables(tmp_path, {"loan_daily": loans, "customer_attributes": snapshots})
+    assert sorted(map(tuple, jobs.loan_application_model(spark, data_dir).collect())) == [
+        (1, "A", date(2024, 2, 10), date(2024, 1, 15), 1, 0.5),
+        (2, None, date(2024, 2, 1), None, 0, 0.5),
+        (3, "A", date(2024, 4, 1), date(2024, 2, 1), None, 0.5),
+    ]
+
+
+def test_new_loans_are_ranked_better_than_by_chance(spark, sample_dir):
+    loans = jobs.loan_application_model(spark, sample_dir).toPandas()
+    assert loans.overdue_probability.between(0, 1).all() and loans.loan_id.is_unique
+    names = {"fell_overdue": LABEL, "overdue_probability": PROBABILITY}
+    assert auc(loans.dropna().rename(columns=names)) >= 0.55
+
+
 def test_approval_limits_equal_counting_the_scores(spark, sample_dir, risk_scores):
     cases, limits = risk_scores.dropna(), jobs.default_approval_limits(spark, sample_dir).collect()
     assert sum(row.cases for row in limits) == len(cases)
@@ -184,7 +267,7 @@ def test_the_selected_model_is_stored_and_holds_up(spark, sample_dir, tmp_path):
     assert report.family.nunique() == 3 and report.mean_auc.is_monotonic_decreasing
     assert report.is_selected.tolist() == [True] + [False] * (len(report) - 1)
     stored = str(tmp_path / "selected_model")
-    scores = selection.score_with_selected(silver_of(spark, sample_dir), stored)
+    scores = selection.score_stored(silver_of(spark, sample_dir), stored)
     cases = scores.toPandas().merge(known_outcomes(sample_dir))
     holdout = auc(cases[cases.snapshot_date >= FREEZE_DATE])
     assert holdout == pytest.approx(report.holdout_auc.iloc[0]) and holdout >= 0.75

@@ -19,6 +19,7 @@ from lendloom.features.jobs import expanding_quantiles
 from lendloom.operators.aggregates import for_sketching
 from lendloom.operators.categories import encode_categories, fit_categories, new_categories
 from lendloom.operators.clipping import clip_extremes
+from lendloom.operators.effects import CategoryEffects
 from lendloom.operators.expanding import quantiles_to_date
 from lendloom.operators.moments import PairSums
 from lendloom.operators.narrowing import narrow_down
@@ -196,7 +197,7 @@ def test_codes_are_marked_as_the_indexer_marks_them(spark):
     assert encoded.schema["x_idx"].metadata == indexer.transform(rows).schema["x_idx"].metadata
 
 
-def test_many_or_very_long_categories_are_encoded_whole(either):
+def test_many_or_very_long_categories_are_encoded_whole(spark, either):
     many, rambling = [f"c{n:03}" for n in range(300)], ["x" * 5_000 + end for end in "ab"]
     for *others, commonest in [many, rambling, ['"', "\\", "\n", "\U0001f600", "{"]]:
         rows = numbers(either, [*others, commonest, commonest, None], "string")
@@ -204,7 +205,10 @@ def test_many_or_very_long_categories_are_encoded_whole(either):
         ranked = [commonest, *sorted(others), None]
         assert dict(encoded.collect()) == {value: code for code, value in enumerate(ranked)}
         nominal = encoded.schema["x_idx"].metadata["ml_attr"]
-        assert (nominal.get("num_vals") or len(nominal["vals"])) == len(ranked)
+        if either is spark:
+            assert nominal["vals"] == [*ranked[:-1], "__unknown"]
+        else:
+            assert nominal["num_vals"] == len(ranked)
 
 
 def test_extending_a_vocabulary_twice_changes_no_code(either):
@@ -247,15 +251,17 @@ def test_logistic_weights_equal_those_of_spark_ml(spark):
     )
 
 
-def test_a_category_code_stands_for_its_flags(spark):
-    generator = np.random.default_rng(6)
-    codes = generator.integers(4, size=500)
-    labels = generator.random(500) < (codes + 1) / 6
-    coded = np.column_stack([labels, codes]).astype(float).tolist()
-    flagged = np.column_stack([labels, codes == 0, codes == 1]).astype(float).tolist()
-    by_code = fit_logistic(small_table(spark, coded, "y double, c double"), 0.01, levels=[2])
-    by_flags = fit_logistic(small_table(spark, flagged, "y double, a double, b double"), 0.01)
-    assert by_code.weights == pytest.approx(by_flags.weights)
+def test_every_category_has_an_effect_learned_without_its_own_fold(either):
+    rows = [(f"u{n}", "common", 0.0) for n in range(60)]
+    rows += [("u60", "rare", 1.0), ("u61", None, 1.0)]
+    table = small_table(either, rows, "unit string, c string, y double")
+    effects, mean = CategoryEffects.fit(table, ["c"], [F.col("y")], "unit"), 2 / 62
+    asked = numbers(either, ["common", "rare", None, "unseen", ""], "string").toDF("c")
+    found, single = {c: effect for c, (effect,) in effects.add_to(asked).collect()}, (1 - mean) / 21
+    wanted = {"common": -60 * mean / 80, "rare": single, None: single, "unseen": 0, "": 0}
+    assert found == pytest.approx(wanted)
+    trained = {row.unit: row.c_effect for row in effects.add_to(table, "unit").collect()}
+    assert trained["u60"] == trained["u61"] == [0] and trained["u0"][0] < 0
 
 
 def test_moments_stay_exact_at_the_limit_of_32_bits(spark):
