@@ -38,14 +38,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Store the rows of a large table as Parquet, so each later pass reads only what it needs.
 
     They lie in a new folder, which is removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
