@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.learning import labelled_sample, minimise, sigmoid
 from lendloom.llm.tables import summed_counts
-from lendloom.llm.text import distinct, folded, offsets, owners, per_text, run_sums, small_batches
+from lendloom.llm.text import folded, offsets, owners, per_text, run_sums, small_batches
 
 _ORDERS = (3, 5, 7)
 _BITS = 21
+# So many occurrences in one document count toward an n-gram's ratio; more would be one voice.
+_REPEATS = 4
 # Rates are per so many characters, and a shorter text is padded to them.
 _TYPICAL_CHARS = 500
 
@@ -51,7 +53,7 @@ class ToxicityModel:
         prior = np.log((toxic + 0.1) / (rows - toxic + 0.9))
         if toxic in (0, rows):
             return cls(np.zeros(0, np.int64), np.zeros(0), prior)
-        counts = summed_counts(sample, _count_documents, 2 << _BITS).reshape(2, -1)
+        counts = summed_counts(sample, _count_grams, 2 << _BITS).reshape(2, -1)
         grams, ratios = _telling_grams(counts, rows - toxic, toxic, max_grams)
         label, bounds, column, value = _collect_features(sample, grams)
         row, value = owners(bounds), value * ratios[column]
@@ -97,13 +99,16 @@ def _gram_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield slots, bounds
 
 
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """In how many clean and how many toxic documents each n-gram occurs."""
+def _count_grams(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """How often each n-gram occurs in clean and in toxic documents."""
     counts = np.zeros(2 << _BITS, np.int32)
     for batch in small_batches(batches):
         labels = batch["label"].to_numpy().astype(np.int64)
         for slots, bounds in _gram_slots(batch["text"]):
-            pairs = distinct((owners(bounds)[: len(slots)] << _BITS) + slots)
+            pairs = np.sort((owners(bounds)[: len(slots)] << _BITS) + slots)
+            counted = np.ones(len(pairs), bool)
+            counted[_REPEATS:] = pairs[_REPEATS:] != pairs[:-_REPEATS]
+            pairs = pairs[counted]
             cells = (labels[pairs >> _BITS] << _BITS) + (pairs & ((1 << _BITS) - 1))
             np.add.at(counts, cells, np.int32(1))
     return counts
@@ -113,6 +118,7 @@ def _telling_grams(
     counts: np.ndarray, clean: int, toxic: int, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams with the highest chi-squared statistic, and their log-count ratios."""
+    clean, toxic = _REPEATS * clean, _REPEATS * toxic
     seen = np.flatnonzero(counts[:, 1:].sum(axis=0) > 1) + 1
     in_clean, in_toxic = counts[:, seen].astype(np.float64)
     total = in_clean + in_toxic
