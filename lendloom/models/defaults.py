@@ -149,7 +149,8 @@ def backtest(rows: DataFrame, periods: Sequence[Period], scores_path: str) -> Da
 
 
 def _score_keys(gold: DataFrame, model: RiskModel, keep: Sequence[str]) -> DataFrame:
-    return model.prepare(gold).groupBy(*KEY, *keep).agg(F.avg(model.probability()).alias(PROBABILITY))
+    probability = F.avg(model.probability()).alias(PROBABILITY)
+    return model.prepare(gold).groupBy(*KEY, *keep).agg(probability)
 
 
 def _load(spark: SparkSession, path: str) -> tuple[GoldFit, RiskModel]:
