@@ -90,6 +90,13 @@ class HotKeys:
         table = self.table.where(size > 1).select(*map(_hot, self.keys), size.alias(_parts(0)))
         return HotKeys(self.keys, [0], table)
 
+    def without_nulls(self) -> HotKeys:
+        """The hot keys that have no null part, for a join in which the others match nothing."""
+        named = self.table.dropna(subset=list(map(_hot, self.keys))) if self else None
+        if named is None or named.isEmpty():
+            return HotKeys()
+        return HotKeys(self.keys, self.split_sides, named)
+
     def thin_out(self, sides: Sequence[DataFrame]) -> tuple[list[DataFrame], HotKeys]:
         """The tables without copies among their hot rows, and the keys that are hot even then.
 

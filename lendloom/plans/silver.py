@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.operators.aggregates import aggregate_snapshots, first_seen
 from lendloom.operators.joins import join_entity, join_spread, reject_shared_columns
-from lendloom.operators.rows import dedupe_rows, select_features, with_all
+from lendloom.operators.rows import dedupe_rows, select_features, stack, with_all
 from lendloom.operators.skew import HotKeys
 from lendloom.plans import cleaning
 from lendloom.sources.files import read_parquet, write_parquet
@@ -73,6 +73,12 @@ def build_silver(
 
     # A key can be hot only if its customer is, so a probe of one column usually settles both.
     hot_customers = HotKeys.find([attributes, financials, clicks], [CUSTOMER])
+    nameless = []
+    if hot_customers:
+        # The commonest id is usually the missing one. Its rows match nothing, and skip the joins.
+        distinct = dedupe_rows(attributes.where(F.col(CUSTOMER).isNull()))
+        nameless = [cleaning.fill_attributes(distinct)]
+        attributes, hot_customers = with_all(attributes, [CUSTOMER]), hot_customers.without_nulls()
     sides = [attributes, cleaning.keyed(financials), cleaning.keyed(clicks)]
     hot = HotKeys.find(sides, KEY) if hot_customers else HotKeys()
     (attributes, financials, clicks), hot = hot.thin_out(sides)
@@ -90,7 +96,7 @@ def build_silver(
         distinct_by_key(clicks, 2),
         *(hot.spread(rows, side) for side, rows in enumerate(per_key, start=len(sides))),
     ]
-    silver = join_spread(cleaned, KEY, hot)
+    silver = stack([join_spread(cleaned, KEY, hot), *nameless])
     others = [name for name in silver.columns if name != FIRST_LOAN_DATE]
     return select_features(silver, [*others, FIRST_LOAN_DATE])
 

@@ -21,6 +21,7 @@ from lendloom.plans.incremental import silver_between
 from lendloom.plans.refresh import Lake, refresh
 from lendloom.plans.silver import build_silver, silver_of
 from lendloom.quality.jobs import csv_quarantine, csv_schema_inference
+from lendloom.session import ROWS_PER_TASK
 from lendloom.sources.files import read_csv
 from lendloom.sources.tables import Bronze, read_table
 from lendloom.streaming.jobs import stream_bronze_landing
@@ -216,6 +217,16 @@ def test_silver_shuffles_each_wide_table_once(spark, sample_dir):
     assert Counter(keys) == {by_customer: 2, by_key: 4, calendar: 1}
 
 
+def test_a_flood_of_missing_ids_goes_around_the_joins(spark, tmp_path):
+    nameless = [{DATE: JANUARY, "age": str(n % 50)} for n in range(300)]
+    named = {"customer_id": "A", DATE: JANUARY}
+    tables = {"customer_attributes": [*nameless, named], "clickstream": [named | {"fe_1": 1}]}
+    data_dir = write_tables(tmp_path, tables)
+    silver = silver_of(session_with(spark, {ROWS_PER_TASK: "20"}), data_dir)
+    assert "_part_" not in physical_plan(silver) and "staged" not in str(silver.inputFiles())
+    assert_same(silver, expected(data_dir, "silver_feature_store"))
+
+
 def test_silver_does_not_read_loans_for_a_reader_that_needs_none(spark, sample_dir):
     silver = silver_of(spark, sample_dir)
     assert "loan_daily" in scanned_tables(silver.select("first_loan_date"))
