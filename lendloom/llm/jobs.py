@@ -70,7 +70,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows of earlier ones, as a digest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
-    return remove_repeats(docs, 13, single_spaces=True).select("doc_id", "n_words", "n_removed", kept)
+    left = remove_repeats(docs, window=13, single_spaces=True)
+    return left.select("doc_id", "n_words", "n_removed", kept)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendloom.functions import as_column
 from lendloom.llm.text import SPACE, folded, offsets, owners, ranges, run_sums, text_slices
 
 UNDETERMINED = "und"
@@ -39,12 +40,13 @@ class LanguageModel:
         docs: DataFrame,
         reference_chars: int = _LONGEST_REFERENCE,
         max_languages: int = 256,
+        id_col: str = "doc_id",
         text_col: str = "text",
         lang_col: str = "lang",
     ) -> LanguageModel:
-        """Build each language's reference of ``reference_chars`` from 200 of its texts at most.
+        """Build each language's reference of ``reference_chars`` from 200 of its rows at most.
 
-        The texts are chosen by hash, and each gives an excerpt from its middle. Rows without a
+        The rows are chosen by hash, and each gives an excerpt from its middle. Rows without a
         language or a letter teach nothing, and a repeated text counts once. More than
         ``max_languages`` labels are an error, since every automaton is broadcast.
         """
@@ -54,12 +56,12 @@ class LanguageModel:
         middle = F.greatest((F.length(text) - most) / 2, F.lit(1)).cast("int")
         rows = docs.select(
             docs[lang_col].cast("string").alias("lang"),
-            F.xxhash64(text).alias("order"),
+            F.xxhash64(docs[id_col], text).alias("order"),
             F.substring(text, middle, most).alias("excerpt"),
         ).where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
         # Spark applies this limit in every task before the shuffle, so no language gathers.
-        rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("order"))
-        chosen = rows.withColumn("rank", rank).where(F.col("rank") <= _EXCERPTS).distinct()
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+        chosen = rows.withColumn("rank", rank).where(F.col("rank") <= _EXCERPTS)
         excerpts = defaultdict(list)
         collected = chosen.limit(max_languages * _EXCERPTS + 1).toArrow().sort_by("order")
         for lang, excerpt in zip(collected["lang"].to_pylist(), collected["excerpt"].to_pylist()):
@@ -67,7 +69,8 @@ class LanguageModel:
         if len(excerpts) > max_languages:
             raise ValueError(f"There are more than {max_languages} languages.")
         languages = sorted(excerpts)
-        references = [_reference(excerpts[lang], reference_chars) for lang in languages]
+        different = [list(dict.fromkeys(excerpts[lang])) for lang in languages]
+        references = [_reference(texts, reference_chars) for texts in different]
         alphabet = _alphabet(references)
         automata = [suffix_automaton(_symbols(text, alphabet).tolist()) for text in references]
         model = {"alphabet": alphabet, "edges": automata, "sizes": list(map(len, references))}
@@ -93,7 +96,7 @@ class LanguageModel:
                     [_judge(texts[rows], model, tables, names) for rows in text_slices(texts)]
                 )
 
-        return language.asNondeterministic()(text)
+        return language.asNondeterministic()(as_column(text).cast("string"))
 
 
 def suffix_automaton(symbols: Sequence[int]) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendloom.llm.tables import documents, part_of, parts_for, settle, text_key
 from lendloom.llm.text import Words, offsets, owners, range_hashes, ranges, small_batches
 
+_TIE_BREAKERS = ["doc_id", "piece", "text_key", "source", "cluster"]
 _PIECES = (
     "doc_id long, text_key long, source string, cluster string, piece long, n_tokens long, "
     "first_byte long, n_bytes long"
@@ -58,7 +59,7 @@ def pack_documents(
     shard = part_of(parts_for(pieces.count(), shard_pieces), "doc_id", "text_key", "piece")
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "piece", "text_key", "source", "cluster")]
+        ties = [(name, "ascending") for name in _TIE_BREAKERS]
         table = table.drop_columns("shard").sort_by([("n_tokens", "descending"), *ties])
         sizes = table["n_tokens"].to_pylist()
         placed = best_fit(sizes, _bitmaps(table["source"]), _bitmaps(table["cluster"]), capacity)
@@ -79,7 +80,7 @@ def with_piece_texts(
     texts = documents(docs, id_col, text_col).withColumn("text_key", text_key())
     piece = F.substring(F.col("text").cast("binary"), F.col("first_byte") + 1, F.col("n_bytes"))
     joined = texts.dropDuplicates(keys).join(placements.hint("shuffle_hash"), keys)
-    kept = [name for name in placements.columns if name not in ("text_key", "first_byte", "n_bytes")]
+    kept = placements.drop("text_key", "first_byte", "n_bytes").columns
     return joined.select(*kept, piece.cast("string").alias("text"))
 
 

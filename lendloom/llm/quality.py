@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions import as_column
 from lendloom.llm.learning import labelled_sample, minimise, sigmoid
 from lendloom.llm.tables import summed_counts
 from lendloom.llm.text import Words, distinct, mix, owners, per_text, run_sums, small_batches
@@ -63,7 +64,8 @@ class QualityModel:
         label = table["label"].to_numpy()
         unseen = np.arange(1, len(label) + 1) % _CALIBRATION_SHARE == 0
         layers = _train(features[~unseen], label[~unseen], hidden)
-        return cls(vectors, layers, fit_temperature(_logits(features[unseen], layers), label[unseen]))
+        temperature = fit_temperature(_logits(features[unseen], layers), label[unseen])
+        return cls(vectors, layers, temperature)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is of good quality, however long it is.
@@ -79,7 +81,7 @@ class QualityModel:
             return pa.array(sigmoid(_logits(pooled, layers) / temperature))
 
         # Spark would otherwise score a text once for a filter and again for the result.
-        return quality.asNondeterministic()(text)
+        return quality.asNondeterministic()(as_column(text).cast("string"))
 
 
 def context_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:

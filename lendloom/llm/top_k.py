@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.tables import part_of, parts_for
 from lendloom.llm.text import offsets, owners, ranges
+from lendloom.session import shuffle_partitions
 
 # The share of each list that has been read at each look at the bounds.
 _DEPTHS = (0.5, 0.875, 0.97, 1.0)
@@ -63,7 +64,8 @@ def top_k(
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1).cast("long")))
         rows = rows.select("*", part_of(blocks, "id").alias(own), every.alias(other))
         # Tiles are small in bytes but long to search, so Spark must not merge their partitions.
-        return rows.repartition(2 * blocks * others, "query_block", "candidate_block")
+        tasks = min(2 * blocks * others, 4 * shuffle_partitions(rows.sparkSession))
+        return rows.repartition(tasks, "query_block", "candidate_block")
 
     left = tiled(asked, "query_block", query_blocks, "candidate_block", candidate_blocks)
     right = tiled(offered, "candidate_block", candidate_blocks, "query_block", query_blocks)
@@ -73,31 +75,39 @@ def top_k(
         lambda some, others: _search_tile(some, others, k), "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return leaders.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = leaders.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 class SortedLists:
-    """The candidates of a tile, in order of id, and what each depth of their lists reveals."""
+    """The candidates of a tile, in order of id, as one sorted list per dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, kind: type):
-        self.ids, self.vectors, self.kind = ids, vectors, kind
-        order = np.argsort(-np.abs(vectors), axis=0, kind="stable")
-        lists = np.take_along_axis(vectors, order, axis=0)
-        self.seen, self.doubt = [], []
-        for share in _DEPTHS:
-            depth = int(share * len(ids))
-            seen, doubt = np.zeros((2, *vectors.shape), kind)
-            np.put_along_axis(seen, order[:depth], lists[:depth], axis=0)
-            np.put_along_axis(doubt, order[depth:], np.abs(lists[depth : depth + 1]), axis=0)
-            self.seen.append(seen)
-            self.doubt.append(doubt)
+        self.ids, self.kind = ids, kind
+        self.rows = np.argsort(-np.abs(vectors), axis=0, kind="stable")
+        self.values = np.take_along_axis(vectors, self.rows, axis=0)
+        self.readings = {}
+
+    def read_to(self, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each candidate's values seen so far, and how large each unseen one can be at most.
+
+        A depth is read when the first query needs it, and serves all later ones.
+        """
+        if share not in self.readings:
+            depth = int(share * len(self.ids))
+            seen, doubt = self.readings[share] = np.zeros((2, *self.values.shape), self.kind)
+            np.put_along_axis(seen, self.rows[:depth], self.values[:depth], axis=0)
+            frontier = np.abs(self.values[depth : depth + 1])
+            np.put_along_axis(doubt, self.rows[depth:], frontier, axis=0)
+        return self.readings[share]
 
     def leaders(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The row numbers of queries and of their ``k`` best candidates, pair by pair."""
         weights, found = queries.astype(self.kind), []
         reading, rivals = np.arange(len(ids)), np.arange(len(self.ids))
         never = -np.inf if self.kind != np.int64 else -np.iinfo(np.int64).max
-        for share, seen, doubt in zip(_DEPTHS, self.seen, self.doubt):
+        for share in _DEPTHS:
+            seen, doubt = self.read_to(share)
             if len(rivals) < len(self.ids):
                 seen, doubt = seen[rivals], doubt[rivals]
             partial, slack = weights[reading] @ seen.T, np.abs(weights[reading]) @ doubt.T

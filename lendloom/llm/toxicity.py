@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions import as_column
 from lendloom.llm.learning import labelled_sample, minimise, sigmoid
 from lendloom.llm.tables import summed_counts
 from lendloom.llm.text import folded, offsets, owners, per_text, run_sums, small_batches
@@ -82,7 +83,7 @@ class ToxicityModel:
             return pa.array(sigmoid(logits + bias))
 
         # Spark would otherwise score a text once for a filter and again for the result.
-        return toxicity.asNondeterministic()(text)
+        return toxicity.asNondeterministic()(as_column(text).cast("string"))
 
 
 def _gram_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

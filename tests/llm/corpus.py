@@ -17,7 +17,7 @@ from lendloom.sources.scratch import small_table
 INSULTS = ["grobnix", "zuffwad", "plonkjaw"]
 
 # Texts on which word splitting or an empty array could go wrong.
-ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "é\u00a0É x\x0by\x1cz", "\x00 \U0001f600", "a " * 99]
+ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "é\xa0É x\x0by\x1cz", "\x00 \U0001f600", "a " * 99]
 
 
 def words_of(text: str | None) -> list[str]:

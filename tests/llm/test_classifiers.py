@@ -133,3 +133,10 @@ def test_models_without_anything_to_learn(spark):
     for kind in [ToxicityModel, QualityModel]:
         model = kind.fit(docs, one_class)
         assert scores(spark, model, ["a b"])[0] > 0.5 and scores(spark, model, []) == []
+
+
+def test_models_trained_on_blank_texts(spark):
+    docs = docs_of(spark, [(n, None if n % 2 else " ") for n in range(10)])
+    labels = labels_of(spark, [(n, int(n < 5), int(n < 5)) for n in range(10)])
+    for kind in [ToxicityModel, QualityModel]:
+        assert all(0.2 < score < 0.8 for score in scores(spark, kind.fit(docs, labels), [None, ""]))

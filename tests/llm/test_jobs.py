@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from lendloom.llm import jobs, sql
-from tests.llm.corpus import query
+from tests.llm.corpus import query, rows_of, write_folder
 from tests.support import assert_same, physical_plan
 
 DEFINED = {
@@ -69,3 +70,29 @@ def test_sequences_hold_every_word_and_are_well_filled(spark, sample_dir):
     filled = pieces.groupby("bin_id").n_tokens.sum()
     assert filled.max() <= 1_024 and filled.mean() > 0.95 * 1_024
     assert not pieces.duplicated(["bin_id", "source"]).any()
+
+
+def test_tables_in_which_every_value_but_the_id_is_null(spark, tmp_path):
+    def nulls(id_col, **kinds):
+        return pa.table({id_col: [0, 1], **{name: pa.nulls(2, k) for name, k in kinds.items()}})
+
+    text, number = pa.string(), pa.int32()
+    data_dir = write_folder(
+        tmp_path,
+        documents=nulls("doc_id", text=text, lang=text, source=text, n_chars=number),
+        labels=nulls("doc_id", toxic=number, quality=number),
+        benchmark=nulls("item_id", text=text),
+        pages=nulls("page_id", url=text, html=text),
+        embeddings=nulls("vec_id", embedding=pa.list_(pa.float32())),
+    )
+    for job, definition in DEFINED.items():
+        assert_same(job(spark, data_dir), query(data_dir, definition))
+    answers = {
+        jobs.document_languages: ("lang_pred", "und"),
+        jobs.toxicity_scores: ("predicted", 0),
+        jobs.quality_scores: ("score", 0.5),
+        jobs.benchmark_leaks: ("contaminated", False),
+        jobs.packed_sequences: ("n_tokens", 0),
+    }
+    for job, (column, answer) in answers.items():
+        assert rows_of(job(spark, data_dir), "doc_id", column) == [(0, answer), (1, answer)]

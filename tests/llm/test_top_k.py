@@ -39,10 +39,8 @@ def test_results_equal_scoring_every_pair(spark, spread, width):
 def test_reading_stops_once_no_outsider_can_qualify():
     vectors = np.array([[1, 0]] * 99 + [[100, 100]])
     lists = SortedLists(np.arange(100), vectors, np.float64)
-    # Whatever lies beyond the first depth is spoiled, and must not be looked at.
-    lists.seen[1:] = lists.doubt[1:] = [None] * 3
     queries, leaders = lists.leaders(np.array([-1]), np.array([[1, 1]]), 1)
-    assert (queries.tolist(), leaders.tolist()) == ([0], [99])
+    assert (queries.tolist(), leaders.tolist()) == ([0], [99]) and list(lists.readings) == [0.5]
 
 
 def test_odd_and_repeated_rows(either):
