@@ -29,6 +29,7 @@ _SIZE_RATIO = 1.25
 _SAMPLES = 3
 _TABLES_PER_WALK = 8
 _TRIALS = 400
+_MOST_WALKS = 256
 _WINDOWS_AT_ONCE = 256
 
 
@@ -158,12 +159,12 @@ def _walks_for(size: int, edits: int, recall: float) -> int:
             row[place : place + dropped] = random.integers(1, 2**63, added).tolist()
         changed.append(row[:size])
     pairs, walks = (originals[:, :size], np.array(changed, np.uint64)), 2
-    while walks < 256:
+    while walks <= _MOST_WALKS:
         left, right = (_table_keys(windows, walks) for windows in pairs)
         if (left == right).any(axis=1).mean() >= recall:
-            break
+            return walks
         walks = math.ceil(walks * 1.5)
-    return walks
+    raise ValueError(f"A recall of {recall} is out of reach at {edits} edits in {size} words.")
 
 
 def _index(table: pa.Table, edit_share: float, recall: float, min_words: int) -> dict:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -65,6 +66,11 @@ def test_unchanged_items_are_always_found_and_nothing_else(strained):
     assert rows_of(flags) == [(1, True, [4], 0), (2, True, [4, 8], 0), *clean]
 
 
+def test_a_recall_out_of_reach_is_refused(spark):
+    with pytest.raises(ValueError, match="out of reach"):
+        find_leaks(docs_of(spark, []), benchmark(spark, [(1, text_of(ITEMS[0]))]), recall=1.1)
+
+
 def test_empty_tables(spark):
     assert find_leaks(docs_of(spark, []), benchmark(spark)).collect() == []
     assert find_leaks(docs_of(spark, [(1, "a b")]), benchmark(spark, [])).collect() == []
