@@ -91,4 +91,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _as_rows(docs: DataFrame) -> DataFrame:
     """Each row as one struct beside its id, where no column of a step can clash with its own."""
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.struct(docs["*"]).alias("row"))
+    row = F.struct(docs["*"]).alias("row")
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), row)
