@@ -1,7 +1,7 @@
 """A session with the settings the jobs run best under, and the library's own settings.
 
 Every job also works on a session built elsewhere, with ANSI mode on or off and in any time
-zone. No job changes a session's SQL settings.
+zone. No job leaves a session's SQL settings changed.
 """
 
 from __future__ import annotations
