@@ -60,7 +60,7 @@ def duplicate_spans(
     phrases = _split_crowded(phrases, window, parts_for(block_words, 2 * window))
     blocks = parts_for(phrases.agg(F.sum("length")).first()[0], block_words)
     earliest = phrases.groupBy("seed", "digest", "phrase").agg(F.min("doc_id").alias("first_id"))
-    parsed = (
+    parsed = settle(
         earliest.withColumn("block", part_of(blocks, "seed"))
         .groupBy("block")
         .applyInArrow(

@@ -42,13 +42,15 @@ def parts_for(total: float | None, per_part: float) -> int:
 def settle(df: DataFrame) -> DataFrame:
     """Store a step's result in the shared folder, and free its shuffle files at once.
 
-    Spark would otherwise hold the files of all steps until some garbage collection.
+    Spark would otherwise hold the files of all steps until some garbage collection. It also splits
+    a join's hot keys only if neither side keeps the partitioning of an aggregate, as a stored one
+    does not.
     """
     settings = df.sparkSession.conf
     before = settings.get(_DROP_SHUFFLES)
     settings.set(_DROP_SHUFFLES, "true")
     try:
-        return stage(df)
+        return stage(df, "zstd")
     finally:
         settings.set(_DROP_SHUFFLES, before)
 
