@@ -26,27 +26,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
     )
     edges = settle(downward.where("node != parent").distinct())
-    while not _only_stars(edges):
-        above = _lowest(edges).withColumnRenamed("node", "parent")
+    while True:
+        size = edges.count()
+        nodes = settle(_neighbourhoods(edges), 2 * size)
+        if nodes.where("degree > 1").isEmpty():
+            return edges
+        above = nodes.select(F.col("node").alias("parent"), "lowest")
         lifted = edges.join(above, "parent", "left").select(
             "node", F.coalesce("lowest", "parent").alias("parent")
         )
+        lowest = lifted.groupBy("node").agg(F.min("parent").alias("lowest"))
         other = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-        merged = lifted.join(_lowest(lifted), "node").select(
+        merged = lifted.join(lowest, "node").select(
             other.alias("node"), F.col("lowest").alias("parent")
         )
-        edges = settle(merged.distinct())
-    return edges
+        edges = settle(merged.distinct(), size)
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    ends = edges.select("node", F.lit(1).alias("upward")).union(edges.select("parent", F.lit(0)))
-    degrees = ends.groupBy("node").agg(F.max("upward").alias("upward"), F.count("*").alias("all"))
-    return degrees.where("upward = 1 AND all > 1").count() == 0
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """For each node with a smaller neighbour, the ``lowest`` of them and its number of links."""
+    ends = edges.union(edges.select("parent", F.lit(None)))
+    nodes = ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree"))
+    return nodes.where("lowest IS NOT NULL")
 
 
 def link_within(

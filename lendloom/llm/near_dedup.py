@@ -127,13 +127,12 @@ def near_duplicate_classes(
     minhash = minhash or MinHash()
     texts = documents(docs, id_col, text_col).withColumn("text_key", text_key())
     signed = _signed(texts, minhash)
-    firsts = signed.where("n_shingles > 0").groupBy(*_SET).agg(F.min("doc_id").alias("doc_id"))
-    firsts = settle(firsts)
-    sets = signed.join(firsts.select("doc_id"), "doc_id", "left_semi")
+    first = F.min(F.struct("doc_id", "text_key", "sketch", "signature")).alias("first")
+    sets = settle(signed.where("n_shingles > 0").groupBy(*_SET).agg(first).select(*_SET, "first.*"))
     clusters = connected_components(_matches(sets, minhash, list_rows))
-    members = _members(texts, signed, clusters, minhash, tile_rows)
+    members = _members(texts, sets, clusters, minhash, tile_rows)
     components = _confirmed_components(members, minhash)
-    classes = firsts.join(components, firsts.doc_id == components.node, "left").select(
+    classes = sets.join(components, sets.doc_id == components.node, "left").select(
         *_SET, F.coalesce("parent", "doc_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")
@@ -178,7 +177,7 @@ def _matches(sets: DataFrame, minhash: MinHash, list_rows: int) -> DataFrame:
     """Links that connect every pair of sets whose signatures match."""
     postings = sets.select("doc_id", F.explode("signature").alias("list"))
     lists = postings.groupBy("list").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
-    shared = postings.join(lists.where("size > 1").hint("shuffle_hash"), "list")
+    shared = postings.join(settle(lists.where("size > 1")).hint("shuffle_hash"), "list")
     rarest_first = F.array_sort(F.collect_list(F.struct("size", "list", "head")))
     # Values that no other document has would lead the order, and so use up part of the prefix.
     prefix_size = F.size("lists") - minhash.min_collisions + 1
@@ -209,25 +208,25 @@ def _matches(sets: DataFrame, minhash: MinHash, list_rows: int) -> DataFrame:
 
 
 def _members(
-    texts: DataFrame, signed: DataFrame, clusters: DataFrame, minhash: MinHash, tile_rows: int
+    texts: DataFrame, sets: DataFrame, clusters: DataFrame, minhash: MinHash, tile_rows: int
 ) -> DataFrame:
     """The clustered documents with their full sets, and the share of a tile that each takes."""
     heads = clusters.select("parent", "parent").distinct()
     load = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_MEMBER) / tile_rows
-    clustered = signed.join(clusters.union(heads).toDF("doc_id", "cluster"), "doc_id").select(
+    clustered = sets.join(clusters.union(heads).toDF("doc_id", "cluster"), "doc_id").select(
         "doc_id", "text_key", "cluster", "sketch", load.alias("load")
     )
     sizes = clustered.groupBy("cluster").agg(
         F.count("*").alias("size"), F.ceil(F.sum("load")).alias("chunks")
     )
-    wanted = clustered.join(sizes, "cluster").hint("shuffle_hash")
+    wanted = clustered.join(settle(sizes, clusters.count()), "cluster").hint("shuffle_hash")
     fetched = texts.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
 
     def add_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             shingles, bounds = minhash.shingle_sets(batch["text"])
-            sets = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
-            yield batch.drop_columns("text").append_column("shingles", sets)
+            lists = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
+            yield batch.drop_columns("text").append_column("shingles", lists)
 
     layout = fetched.drop("text").withColumn("shingles", F.lit(None).cast("array<long>")).schema
     return settle(fetched.mapInArrow(add_sets, layout))
@@ -247,7 +246,8 @@ def _confirmed_components(members: DataFrame, minhash: MinHash) -> DataFrame:
     components = connected_components(_tile_links(alone, tiles, minhash))
 
     large = members.where(chunks > 1)
-    if large.isEmpty():
+    large_rows = large.count()
+    if not large_rows:
         return components
     large = large.join(components, large.doc_id == components.node, "left")
     large = large.withColumn("label", F.coalesce("parent", "doc_id"))
@@ -256,7 +256,7 @@ def _confirmed_components(members: DataFrame, minhash: MinHash) -> DataFrame:
         F.max(F.struct("load", "label"))["label"].alias("main"),
         F.ceil(F.sum("load") - F.max("load")).alias("outer_chunks"),
     )
-    unsettled = large.join(settle(mains.where("outer_chunks > 0")), "cluster")
+    unsettled = large.join(settle(mains.where("outer_chunks > 0"), large_rows), "cluster")
     is_main, outer = F.col("label") == F.col("main"), F.col("outer_chunks")
     own = F.when(is_main, outer + part_of(chunks, "doc_id")).otherwise(part_of(outer, "doc_id"))
     tiles = F.transform(
@@ -297,7 +297,6 @@ def _tile_links(members: DataFrame, tiles: Column, minhash: MinHash) -> DataFram
         labels = pd.factorize(tile["label"].to_numpy())[0]
         return link_within(tile["doc_id"].to_numpy(), np.array([0, len(tile)]), labels, is_linked)
 
-    rows = members.select(
-        "cluster", F.explode(tiles).alias("tile"), "doc_id", "label", "is_main", "sketch", "shingles"
-    )
+    needed = ["doc_id", "label", "is_main", "sketch", "shingles"]
+    rows = members.select("cluster", F.explode(tiles).alias("tile"), *needed)
     return rows.groupBy("cluster", "tile").applyInArrow(confirm, LINKS)

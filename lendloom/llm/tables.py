@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.session import ROWS_PER_TASK, setting
 from lendloom.sources.scratch import stage
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,13 +40,15 @@ def parts_for(total: float | None, per_part: float) -> int:
     return max(1, math.ceil((total or 0) / per_part))
 
 
-def settle(df: DataFrame) -> DataFrame:
+def settle(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Store a step's result in the shared folder, and free its shuffle files at once.
 
     Spark would otherwise hold the files of all steps until some garbage collection. It also splits
     a join's hot keys only if neither side keeps the partitioning of an aggregate, as a stored one
-    does not.
+    does not. A step known to handle about so many ``rows`` gets no more files than those need.
     """
+    if rows is not None:
+        df = df.coalesce(parts_for(rows, setting(df.sparkSession, ROWS_PER_TASK)))
     settings = df.sparkSession.conf
     before = settings.get(_DROP_SHUFFLES)
     settings.set(_DROP_SHUFFLES, "true")
