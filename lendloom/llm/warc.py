@@ -84,7 +84,10 @@ def write_archives(
     digests = settle(rows.select(*keys, "payload_bytes"))
     count, size = digests.agg(F.count("*"), F.sum("payload_bytes")).first()
     large = digests.where(F.col("payload_bytes") >= min_revisit_bytes).select(keys).distinct()
-    firsts = large.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"))
+    payloads = large.groupBy("payload_digest").agg(
+        F.min("page_id").alias("refers_to"), F.count("*").alias("pages")
+    )
+    firsts = settle(payloads.where("pages > 1").drop("pages"))
     revisits = large.join(firsts, "payload_digest").where("page_id > refers_to")
 
     date = f"{(fetched_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
@@ -232,5 +235,6 @@ def _write_file(
                 for page in batch.slice(start, _ROWS_AT_ONCE).to_pylist():
                     places["offset"].append(file.tell())
                     places["length"].append(file.write(compressor.compress(_record(page, date))))
-            yield pa.record_batch({"page_id": batch["page_id"], "file": [name] * len(batch), **places})
+            entries = {"page_id": batch["page_id"], "file": [name] * len(batch), **places}
+            yield pa.record_batch(entries)
     store.move(unfinished, f"{folder}/{name}")
