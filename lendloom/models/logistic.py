@@ -25,7 +25,7 @@ from lendloom.plans.gold import CODES
 from lendloom.plans.labels import LABEL
 from lendloom.session import side_by_side
 from lendloom.sources.files import write_parquet
-from lendloom.sources.scratch import small_table, stage
+from lendloom.sources.scratch import small_table
 
 # The scorecard adds this times the sum of its squared weights to the mean logistic loss.
 SCORECARD_PENALTY = 0.0005
@@ -65,9 +65,8 @@ class RiskModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> RiskModel:
         """Learn from labelled gold rows. Without both outcomes, everyone gets the smoothed rate."""
-        rows = stage(labelled)
-        effects = code_effects(rows)
-        examples = stage_terms(effects.add_to(rows, CUSTOMER), all_risk_terms(), [LABEL])
+        effects = code_effects(labelled)
+        examples = stage_terms(effects.add_to(labelled, CUSTOMER), all_risk_terms(), [LABEL])
         fit = fit_logistic(examples, _SLIGHT_PENALTY, PRIOR_ROWS, _RISK_TOLERANCE)
         if fit.weights is None:
             odds = (fit.positives + 0.5) / (fit.rows - fit.positives + 0.5)

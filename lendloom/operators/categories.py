@@ -165,7 +165,8 @@ def _read_codes(vocabulary: DataFrame, columns: Sequence[str]) -> dict[str, _Cod
     """Measure each column's labels, and collect those that keep within the budget."""
     budget = setting(vocabulary.sparkSession, LABEL_BYTES)
     entries = vocabulary.where(F.col("column_name").isin(columns))
-    measured = entries.groupBy("column_name").agg(
+    together = entries.coalesce(1) if vocabulary.isLocal() else entries
+    measured = together.groupBy("column_name").agg(
         F.count_if(_is_fitted(vocabulary)),
         F.max("code"),
         F.sum(F.octet_length("category") + _BYTES_PER_LABEL),
