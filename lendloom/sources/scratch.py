@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lendloom-"))
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -57,3 +58,10 @@ def small_table(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    """A new local folder that lasts as long as the application."""
+    folder = Path(tempfile.mkdtemp(prefix="lendloom-")).as_uri()
+    remove_at_exit(spark, folder)
+    return folder

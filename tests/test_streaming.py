@@ -60,6 +60,27 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(session, tmp_path, na
             forget_last_commit(output)
 
 
+@pytest.mark.parametrize(
+    "name, stored",
+    [("stream_snapshot_join", "snapshot_sides"), ("stream_gold_features", "standing")],
+)
+def test_a_batch_opens_only_the_folders_of_its_own_rows(session, tmp_path, name, stored):
+    august, september = ({"customer_id": "A", "snapshot_date": f"2024-0{n}-01"} for n in (8, 9))
+    money = {"annual_income": "10", "outstanding_debt": "5"}
+    data, output = tmp_path / "data", tmp_path / "output"
+    financials = [august | money, september | money]
+    write_tables(data, {"customer_attributes": [august], "customer_financials": financials})
+    STREAMS[name](session, str(data), str(output))
+
+    # August's stored rows are corrupted on purpose, so that reading them would fail.
+    spoiled = list((output / stored).glob("**/snapshot_date=2024-08-01/*/*.parquet"))
+    for path in spoiled:
+        path.write_bytes(b"spoiled")
+    write_tables(data, {"customer_attributes": [september]}, 1)
+    rows = STREAMS[name](session, str(data), str(output)).collect()
+    assert spoiled and [row.debt_to_income for row in rows] == pytest.approx([0.5, 0.5])
+
+
 def test_a_stream_without_files_has_an_empty_result(session, tmp_path):
     for table in ["loan_daily", "clickstream"]:
         (tmp_path / f"{table}.parquet").mkdir()
