@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.llm.tables import settle
 from lendloom.operators.joins import Lookup
 from lendloom.sources.scratch import checkpoint
 
@@ -64,18 +65,19 @@ def judge_urls(
         url_path(url).alias("path"),
         F.concat(url_host(url), after_host).alias("address"),
     )
-    tokens = F.array_union(F.split(_lower(F.col("address")), "[^a-z0-9]+"), F.array(F.lit(_ANY_URL)))
+    tokens = F.split(_lower(F.col("address")), "[^a-z0-9]+")
+    tokens = F.array_distinct(F.array_append(tokens, _ANY_URL))
     postings = rows.select("address").distinct().select("address", F.explode(tokens).alias("token"))
     rules = _site_expressions(site_rules).unionByName(_pattern_expressions(pattern_rules))
     candidates = rule_index(rules, postings).join(postings, "inner")
     candidates = candidates.select("address", F.inline("rules"))
     strength = F.struct("is_site", F.length("name"), F.col("verdict") == "block", "name", "verdict")
-    decided = (
+    decided = settle(
         candidates.where(F.regexp_like("address", "expression"))
         .groupBy("address")
         .agg(F.max(strength).alias("best"))
     )
-    return rows.join(decided, "address", "left").select(
+    return rows.join(decided.hint("shuffle_hash"), "address", "left").select(
         "page_id",
         "host",
         "path",
