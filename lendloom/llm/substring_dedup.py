@@ -38,6 +38,7 @@ from lendloom.llm.text import (
 from lendloom.operators.joins import Lookup
 
 _PHRASE_WINDOWS = 48
+_REMEMBERED_SEEDS = 1 << 20
 _FACTORS = "array<struct<start: int, length: int, source_id: long>>"
 
 
@@ -153,26 +154,47 @@ def _seed_runs(words: Words, window: int) -> tuple[np.ndarray, ...]:
     return text[fresh], starts[fresh], np.diff(fresh, append=len(seeds)), seeds[fresh]
 
 
+class _RecentSeeds:
+    """A set of fixed size, in which a new seed may take the place of an older one."""
+
+    def __init__(self):
+        # No slot starts out with a number that belongs in it.
+        self.slots = ~np.arange(_REMEMBERED_SEEDS, dtype=np.int64)
+
+    def add(self, seeds: np.ndarray) -> None:
+        self.slots[seeds & (_REMEMBERED_SEEDS - 1)] = seeds
+
+    def holds(self, seeds: np.ndarray) -> np.ndarray:
+        return self.slots[seeds & (_REMEMBERED_SEEDS - 1)] == seeds
+
+
+def post_seeds(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The seeds of a task's rows, each ``settled`` if the task has met it in another row.
+
+    One posting without an id stands for all the settled ones of a seed, so a passage that is
+    everywhere gathers about two postings a task. A seed that was forgotten is only posted again.
+    """
+    met, announced = _RecentSeeds(), _RecentSeeds()
+    for batch in small_batches(batches):
+        text, _, _, seeds = _seed_runs(Words.of(batch["text"]), window)
+        order = np.argsort(seeds, kind="stable")
+        order = order[run_starts(seeds[order], text[order])]
+        seeds, ids = seeds[order], batch["doc_id"].to_numpy()[text[order]]
+        fresh, has_proxy = run_starts(seeds), announced.holds(seeds)
+        settled = ~(fresh & np.append(fresh[1:], True)) | has_proxy | met.holds(seeds)
+        yield pa.record_batch({"seed": seeds, "doc_id": ids, "settled": settled})
+        proxies = seeds[fresh & settled & ~has_proxy]
+        nobody, unsettled = pa.nulls(len(proxies), pa.int64()), np.zeros(len(proxies), bool)
+        yield pa.record_batch({"seed": proxies, "doc_id": nobody, "settled": unsettled})
+        met.add(seeds)
+        announced.add(proxies)
+
+
 def _shared_seeds(texts: DataFrame, window: int) -> DataFrame:
     """Per id, the ``seeds`` of its windows that occur in another row too."""
-
-    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A seed that several rows of a slice have is settled on the spot. One posting without an
-        # id stands for them all, so a passage that is everywhere gathers nowhere.
-        for batch in small_batches(batches):
-            text, _, _, seeds = _seed_runs(Words.of(batch["text"]), window)
-            order = np.argsort(seeds, kind="stable")
-            order = order[run_starts(seeds[order], text[order])]
-            seeds, ids = seeds[order], batch["doc_id"].to_numpy()[text[order]]
-            fresh = run_starts(seeds)
-            settled = ~(fresh & np.append(fresh[1:], True))
-            yield pa.record_batch({"seed": seeds, "doc_id": ids, "settled": settled})
-            proxies = seeds[fresh & settled]
-            nobody = pa.nulls(len(proxies), pa.int64())
-            unsettled = np.zeros(len(proxies), bool)
-            yield pa.record_batch({"seed": proxies, "doc_id": nobody, "settled": unsettled})
-
-    postings = texts.mapInArrow(post, "seed long, doc_id long, settled boolean")
+    postings = texts.mapInArrow(
+        lambda batches: post_seeds(batches, window), "seed long, doc_id long, settled boolean"
+    )
     same_seed = Window.partitionBy("seed", F.when(F.col("settled"), F.col("doc_id")))
     is_shared = F.col("settled") | (F.count("*").over(same_seed) > 1)
     shared = postings.withColumn("is_shared", is_shared).where("is_shared AND doc_id IS NOT NULL")

@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from lendloom.llm.substring_dedup import duplicate_spans, remove_repeats
+from lendloom.llm.substring_dedup import duplicate_spans, post_seeds, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, docs_of, edited, prose, rows_of, text_of, words_of
+from tests.support import session_with
 
 
 def brute_force(rows, window):
@@ -48,6 +50,23 @@ def test_each_span_stands_in_its_source(spark):
     assert max(span.length for span in spans) > 13
 
 
+def test_a_passage_that_is_everywhere_gathers_two_postings_a_task():
+    passage = text_of(prose("passage", 13))
+    texts = [[passage, text_of(prose(n, 13))] for n in range(200)]
+    batches = [pa.record_batch({"doc_id": [n, -1], "text": two}) for n, two in enumerate(texts)]
+    postings = pa.Table.from_batches(post_seeds(batches, 13)).to_pylist()
+    gathered = [row["doc_id"] for row in postings if not row["settled"] and row["doc_id"] != -1]
+    assert gathered == [0, None]
+    assert [row["doc_id"] for row in postings if row["settled"]] == list(range(1, 200))
+
+
+def test_the_result_is_the_same_when_a_task_gets_its_rows_one_by_one(spark):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    rows = [row for row in corpus() if len(row[1] or "") < 1_000]
+    found = remove_repeats(docs_of(session, rows), 13, single_spaces=True)
+    assert rows_of(found, "doc_id", "text", "n_words", "n_removed") == brute_force(rows, 13)
+
+
 def test_a_window_across_two_factors_is_removed(spark):
     # The third text parses as "a b c" and "d e"; only "b c d", across their boundary, covers "d".
     rows = [(1, "a b c"), (2, "b c d"), (3, "a b c d e")]
