@@ -14,7 +14,8 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import chain, islice
+from itertools import chain, groupby, islice
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendloom.llm.tables import part_of, parts_for, settle
+from lendloom.session import shuffle_partitions
 from lendloom.sources.paths import qualified
 
 # The skippable frame that the Zstandard profile of WARC reserves for a dictionary.
@@ -121,23 +123,63 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                records = parse_archive(content.as_py())
-                while some := list(islice(records, _ROWS_AT_ONCE)):
-                    yield pa.RecordBatch.from_pylist(some, layout)
+                yield from _as_batches(parse_archive(content.as_py()), layout)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
     return files.select("content").mapInArrow(read, from_arrow_schema(layout))
 
 
+def fetch_records(index: DataFrame, folder: str) -> DataFrame:
+    """The records that some rows of a folder's index point to, as ``read_archives`` gives them.
+
+    Only a file's dictionary and the wanted frames are read, so the cost follows the rows asked for
+    and not the archive. Entries with a null ``file``, ``offset`` or ``length`` are ignored, and a
+    repeated one is fetched once. Other columns are ignored, and no entries give no rows.
+    """
+    spark = index.sparkSession
+    location = qualified(spark, folder)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        store, root = FileSystem.from_uri(location)
+        entries = (entry for batch in batches for entry in batch.to_pylist())
+        for name, wanted in groupby(entries, lambda entry: entry["file"]):
+            with store.open_input_file(f"{root}/{name}") as file:
+                decompressor = _open_frames(file)
+                for entry in wanted:
+                    frame = file.read_at(entry["length"], entry["offset"])
+                    yield from _parse_frames(io.BytesIO(frame), decompressor)
+
+    places = index.select("file", "offset", "length").dropna().distinct()
+    by_file = places.repartition(shuffle_partitions(spark), "file")
+    return by_file.sortWithinPartitions("file", "offset").mapInArrow(
+        lambda batches: _as_batches(read(batches), _RECORD), from_arrow_schema(_RECORD)
+    )
+
+
 def parse_archive(content: bytes) -> Iterator[dict]:
-    """The responses and revisits of one file, whose dictionary may itself be compressed."""
-    source, dictionary = io.BytesIO(content), None
-    if content[:4] == struct.pack("<I", DICTIONARY_FRAME):
-        data = source.read(struct.unpack("<4xI", source.read(8))[0])
-        if data.startswith(_ZSTANDARD_FRAME):
-            data = zstandard.decompress(data)
-        dictionary = zstandard.ZstdCompressionDict(data)
-    frames = zstandard.ZstdDecompressor(dictionary).stream_reader(source, read_across_frames=True)
+    """The responses and revisits of one file."""
+    source = io.BytesIO(content)
+    return _parse_frames(source, _open_frames(source))
+
+
+def _as_batches(records: Iterator[dict], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(records, _ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, layout)
+
+
+def _open_frames(source: BinaryIO) -> zstandard.ZstdDecompressor:
+    """Move past a file's dictionary, which may be absent or itself compressed, and load it."""
+    if source.read(4) != struct.pack("<I", DICTIONARY_FRAME):
+        source.seek(0)
+        return zstandard.ZstdDecompressor()
+    data = source.read(struct.unpack("<I", source.read(4))[0])
+    if data.startswith(_ZSTANDARD_FRAME):
+        data = zstandard.decompress(data)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data))
+
+
+def _parse_frames(source: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[dict]:
+    frames = decompressor.stream_reader(source, read_across_frames=True)
     stream = io.BufferedReader(frames)
     while stream.readline():
         header = _fields(iter(lambda: stream.readline().rstrip(b"\r\n"), b""))

@@ -9,7 +9,13 @@ from datetime import datetime, timezone
 import pytest
 import zstandard
 
-from lendloom.llm.warc import DICTIONARY_FRAME, parse_archive, read_archives, write_archives
+from lendloom.llm.warc import (
+    DICTIONARY_FRAME,
+    fetch_records,
+    parse_archive,
+    read_archives,
+    write_archives,
+)
 from lendloom.sources.scratch import small_table
 from tests.llm.corpus import prose, rows_of, text_of
 
@@ -35,7 +41,7 @@ def test_odd_pages_come_back_whole(either, tmp_path):
     rows = [(5, "a", at_limit), (3, "b", at_limit), (3, "b", at_limit), (None, "c", at_limit)]
     rows += [(6, "d", below), (7, "é", below), (8, None, None), (9, "", "")]
     rows += [(10, "f\r\n g", tricky), (11, "h", text_of(prose("long", 500_000)))]
-    write_archives(pages_of(either, rows), str(tmp_path / "out"), file_bytes=500_000)
+    index = write_archives(pages_of(either, rows), str(tmp_path / "out"), file_bytes=500_000)
     wanted = []
     for page_id, url, html in rows:
         payload, is_revisit = (html or "").encode(), page_id == 5
@@ -44,6 +50,7 @@ def test_odd_pages_come_back_whole(either, tmp_path):
         wanted.append((page_id, "f%0D%0A%20g" if page_id == 10 else url, *tail))
     found = rows_of(read_archives(either, str(tmp_path / "out")))
     assert found == sorted(wanted, key=lambda row: row[0] or -1)
+    assert rows_of(fetch_records(index, str(tmp_path / "out"))) == found
 
 
 def test_one_record_is_read_from_its_offset_with_the_leading_dictionary(archive):
@@ -61,6 +68,23 @@ def test_one_record_is_read_from_its_offset_with_the_leading_dictionary(archive)
     assert len(frame) < len(zstandard.compress(record)) / 2
 
 
+def test_fetching_touches_only_the_wanted_frames(spark, archive, tmp_path):
+    folder, index = archive
+    wanted = [entry for entry in index if entry.page_id in (7, 250)]
+    # In this copy every other record is wiped on purpose, so reading one would be an error.
+    for entry in index:
+        copy = tmp_path / entry.file
+        content = bytearray((copy if copy.exists() else folder / entry.file).read_bytes())
+        if entry not in wanted:
+            content[entry.offset : entry.offset + entry.length] = bytes(entry.length)
+        copy.write_bytes(content)
+    layout = "page_id long, file string, offset long, length long"
+    asked = small_table(spark, [*wanted, wanted[0], (1, None, 0, 9)], layout)
+    found = rows_of(fetch_records(asked, str(tmp_path)), "page_id", "payload")
+    assert found == [(n, PAGES[n][2].encode()) for n in (7, 250)]
+    assert fetch_records(asked.limit(0), str(tmp_path)).collect() == []
+
+
 def test_a_second_write_gives_the_same_bytes_and_never_replaces_a_folder(spark, archive, tmp_path):
     folder, index = archive
     write_archives(pages_of(spark, PAGES[::-1]), str(tmp_path), FETCHED)
