@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def top_k(
 
     def tiled(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1).cast("long")))
-        rows = rows.select("*", part_of(blocks, "id").alias(own), every.alias(other))
+        rows = rows.select("*", part_of(blocks, "id", "vector").alias(own), every.alias(other))
         # Tiles are small in bytes but long to search, so Spark must not merge their partitions.
         tasks = min(2 * blocks * others, 4 * shuffle_partitions(rows.sparkSession))
         return rows.repartition(tasks, "query_block", "candidate_block")
@@ -137,12 +138,16 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The vectors of each table as the rows of a matrix, all padded to one width."""
-    columns = [table["vector"].combine_chunks() for table in tables]
-    lengths = [column.value_lengths().to_numpy() for column in columns]
-    width = max(sizes.max(initial=1) for sizes in lengths)
+    """The vectors of each table as the rows of a matrix, all of one width.
+
+    A dimension that one table lacks adds nothing to any score, so the matrices leave it out. A
+    stray long vector then does not widen all the others.
+    """
+    width = min(pc.max(pc.list_value_length(table["vector"])).as_py() or 1 for table in tables)
     matrices = [np.zeros((len(table), width), np.int64) for table in tables]
-    for matrix, column, sizes in zip(matrices, columns, lengths):
+    for matrix, table in zip(matrices, tables):
+        column = pc.list_slice(table["vector"].combine_chunks(), 0, width)
+        sizes = column.value_lengths().to_numpy()
         matrix[owners(offsets(sizes)), ranges(0 * sizes, sizes)] = column.flatten().to_numpy()
     return matrices
 

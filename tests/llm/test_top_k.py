@@ -50,6 +50,14 @@ def test_odd_and_repeated_rows(either):
     assert rows_of(found) == brute_force(list(dict(usable).items()), usable, 5)
 
 
+def test_many_vectors_under_one_id_and_a_stray_long_one(spark):
+    matrix = np.random.default_rng(0).integers(-99, 100, (3_000, 4)).tolist()
+    rows = [(n if n % 3 else 0, vector) for n, vector in enumerate(matrix)]
+    rows.append((-1, [99] * 2_000_000))
+    found = top_k(vectors_of(spark, rows[:3]), vectors_of(spark, rows), 5, candidate_rows=1_000)
+    assert rows_of(found) == brute_force(rows[:3], rows, 5)
+
+
 def test_empty_tables_and_a_query_without_others(spark):
     one, none = vectors_of(spark, [(1, [1])]), vectors_of(spark, [])
     for queries, candidates in [(one, none), (none, one), (none, none), (one, one)]:
