@@ -26,7 +26,7 @@ def pack_documents(
     capacity: int = 1_024,
     id_col: str = "doc_id",
     text_col: str = "text",
-    source_col: str = "source",
+    source_col: str | None = "source",
     cluster_col: str | None = None,
     shard_pieces: int = 4_096,
 ) -> DataFrame:
@@ -39,15 +39,17 @@ def pack_documents(
     UTF-8 of its text. Pieces are dealt evenly into shards of about ``shard_pieces``, whatever their
     source, and each shard is packed longest first, with ties going to the smaller id.
 
-    A null source or cluster conflicts with nothing. A null or blank text is one piece of no words
-    with a null ``bin_id``. Rows without an id are left out, and a repeated row is packed once.
-    Other columns are ignored, and an empty table gives an empty result.
+    A null source or cluster conflicts with nothing. A source takes a sequence for each of its
+    pieces, so pack a corpus of few sources with a ``source_col`` of None. A null or blank text is
+    one piece of no words with a null ``bin_id``. Rows without an id are left out, and a repeated
+    row is packed once. Other columns are ignored, and an empty table gives an empty result.
     """
+    source = docs[source_col] if source_col else F.lit(None)
     cluster = docs[cluster_col] if cluster_col else F.lit(None)
     rows = docs.select(
         docs[id_col].cast("long").alias("doc_id"),
         text_key(docs[text_col].cast("string")),
-        docs[source_col].cast("string").alias("source"),
+        source.cast("string").alias("source"),
         cluster.cast("string").alias("cluster"),
         docs[text_col].cast("string").alias("text"),
     ).where("doc_id IS NOT NULL")

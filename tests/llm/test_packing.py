@@ -41,6 +41,12 @@ def test_conflicts_send_a_piece_past_the_tightest_bin(spark):
     assert together.select("bin_id").distinct().count() == 5
 
 
+def test_without_sources_only_copies_are_kept_apart(spark):
+    docs = docs_of(spark, [(1, "a b"), (2, "c d"), (3, "A B"), (4, "e f")])
+    found = pack_documents(docs, 10, source_col=None)
+    assert rows_of(found, "doc_id", "bin_id") == [(1, 0), (2, 0), (3, 1), (4, 0)]
+
+
 def test_pieces_give_back_every_text_and_never_overlap(either):
     texts = [*ODD_TEXTS, text_of(prose("long", 200_000)), *["the same words"] * 40]
     texts += ["\n".join(prose(n, n)) for n in range(200)]
