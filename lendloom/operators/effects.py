@@ -45,24 +45,18 @@ class CategoryEffects:
         names = [f"_target_{n}" for n in range(len(targets))]
         marked = rows.withColumns({"_fold": _fold(unit), **dict(zip(names, targets))})
         means = [mean or 0.0 for mean in marked.agg(*map(F.avg, names)).first()]
-        excess = [F.sum(F.col(name) - mean).alias(name) for name, mean in zip(names, means)]
-        per_fold = (
-            melt(marked, ["_fold", *names], columns, "string")
-            .groupBy("column_name", _category(F.col("value")).alias("category"), "_fold")
-            .agg(F.count("*").alias("rows"), *excess)
-            .withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(FOLDS))))
-        )
+        excesses = [F.col(name) - mean for name, mean in zip(names, means)]
 
-        def total(name: str) -> Column:
-            return F.sum(F.when(F.col("_fold") != F.col("left_out"), F.col(name)).otherwise(0))
+        def effects_without(fold: int) -> Column:
+            counts = F.col("_fold") != fold
+            size = F.count_if(counts) + PRIOR_ROWS
+            return F.array(*(F.sum(F.when(counts, part).otherwise(0)) / size for part in excesses))
 
-        effects = F.array(*(total(name) / (total("rows") + PRIOR_ROWS) for name in names))
-        in_order = F.sort_array(F.collect_list(F.struct("left_out", "effects")))["effects"]
+        # No row has the last fold number, so leaving it out gives the effects of all rows.
         table = (
-            per_fold.groupBy("column_name", "category", "left_out")
-            .agg(effects.alias("effects"))
-            .groupBy("column_name", "category")
-            .agg(in_order.alias("effects"))
+            melt(marked, ["_fold", *names], columns, "string")
+            .groupBy("column_name", _category(F.col("value")).alias("category"))
+            .agg(F.array(*map(effects_without, range(FOLDS + 1))).alias("effects"))
         )
         return cls(table, columns, len(targets))
 
