@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendloom.llm.collocations import collocations, phrase_counts
 from lendloom.llm.decontamination import find_leaks, flag_contaminated
 from lendloom.llm.language_id import LanguageModel
+from lendloom.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from lendloom.llm.near_dedup import MinHash, near_duplicate_classes
 from lendloom.llm.packing import pack_documents
 from lendloom.llm.quality import QualityModel
@@ -69,9 +71,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows of earlier ones, as a digest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     left = remove_repeats(docs, window=13, single_spaces=True)
-    return left.select("doc_id", "n_words", "n_removed", kept)
+    return left.select("doc_id", "n_words", "n_removed", _kept_digest())
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +117,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
 
 
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    return collocations(phrase_counts(read_table(spark, data_dir, "documents")))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once long lines that five share stay only in the last one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    left = apply_bitmaps(docs, keep_bitmaps(docs, keep_largest=True))
+    return left.select("doc_id", "n_lines", "n_dropped", _kept_digest())
+
+
 def is_held_out(folds: int, fold: int) -> Column:
     """Whether a row's id falls in the fold that is kept from training; a null id does not."""
     remainder = F.crc32(F.col("doc_id").cast("string")) % folds
@@ -125,3 +138,7 @@ def is_held_out(folds: int, fold: int) -> Column:
 def _verdicts(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out, score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _kept_digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")

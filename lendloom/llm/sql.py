@@ -111,3 +111,55 @@ SELECT query_id,
     vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+LANGUAGE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS w
+    FROM documents
+), counts AS (
+    SELECT lang, array_to_string(w[i:i + size - 1], ' ') AS phrase, size, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(w) + 1)) AS i FROM pieces), range(1, 5) AS sizes(size)
+    WHERE i + size - 1 <= len(w) GROUP BY ALL HAVING f >= 30
+), candidates AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS w, f AS a FROM counts WHERE size > 1
+), scored AS (
+    SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r,
+        (2000000 * a::HUGEINT // (x.f + y.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(w))) AS k FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(w[:k], ' ')
+    JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(w[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, array_to_string(w[i:j], ' ') AS phrase, max(a) AS longer
+    FROM candidates, range(1, 5) AS firsts(i), range(1, 5) AS lasts(j)
+    WHERE i < j AND j <= len(w) AND j - i + 1 < len(w) GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) LEFT JOIN inside USING (lang, phrase)
+WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000
+"""
+
+REPEATED_LINES = r"""
+WITH docs AS (
+    SELECT doc_id, row_number() OVER () AS row_no, string_split(coalesce(text, ''), chr(10)) AS parts
+    FROM documents
+), lines AS (
+    SELECT doc_id, row_no, place, line, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT *, unnest(parts) AS line, unnest(range(len(parts))) AS place FROM docs)
+), common AS (
+    SELECT key, max(doc_id) AS keeper FROM lines
+    WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+), judged AS (
+    SELECT *, coalesce(doc_id < keeper, false) AS dropped FROM lines LEFT JOIN common USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped, sha256(
+    coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY row_no, doc_id
+"""

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.session import ROWS_PER_TASK, setting
+from lendloom.session import BROADCAST_BYTES, ROWS_PER_TASK, setting
 from lendloom.sources.scratch import stage
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUM_BLOCK = 8_192
+_BROADCAST_ROW_BYTES = 64
 
 
 def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -45,10 +46,11 @@ def settle(df: DataFrame, rows: int | None = None) -> DataFrame:
 
     Spark would otherwise hold the files of all steps until some garbage collection. It also splits
     a join's hot keys only if neither side keeps the partitioning of an aggregate, as a stored one
-    does not. A step known to handle about so many ``rows`` gets no more files than those need.
+    does not. A result of about so many ``rows`` is computed as widely as any other, and then dealt
+    into no more files than it needs.
     """
     if rows is not None:
-        df = df.coalesce(parts_for(rows, setting(df.sparkSession, ROWS_PER_TASK)))
+        df = df.repartition(parts_for(rows, setting(df.sparkSession, ROWS_PER_TASK)))
     settings = df.sparkSession.conf
     before = settings.get(_DROP_SHUFFLES)
     settings.set(_DROP_SHUFFLES, "true")
@@ -58,6 +60,19 @@ def settle(df: DataFrame, rows: int | None = None) -> DataFrame:
         settings.set(_DROP_SHUFFLES, before)
 
 
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a narrow table to wide rows, which stay where they are if the table is small.
+
+    The table is stored and measured. It is broadcast within the session's limit; beyond it both
+    sides are shuffled without being sorted, and Spark splits the hot keys.
+    """
+    stored = settle(table)
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BROADCAST_ROW_BYTES
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    is_small = size <= setting(table.sparkSession, BROADCAST_BYTES)
+    return rows.join(stored.hint("broadcast" if is_small else "shuffle_hash"), list(keys), how)
+
+
 def summed_counts(
     df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:

@@ -2,31 +2,102 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = 32
+# What each byte becomes when A to Z are lower-cased.
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 _SLICE_BYTES = 1 << 20
-_SLICE_ROWS = 1_024
+_BYTES_PER_ROW = 1_024
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut rows into runs of about a megabyte, which bounds a task's memory. No text is cut."""
+class WordChunk(NamedTuple):
+    """The words of some whole texts, or of one stretch of a long text.
+
+    A stretch begins ``first_word`` words and ``first_byte`` bytes into its text. What lies beyond
+    its ``own_bytes`` is only looked ahead at, and comes again in the next chunk.
+    """
+
+    rows: slice
+    words: Words
+    own_bytes: int
+    first_word: int = 0
+    first_byte: int = 0
+    goes_on: bool = False
+
+
+class CharacterChunk(NamedTuple):
+    """The code points of some whole texts with their bounds, or of one stretch of a long text."""
+
+    rows: slice
+    points: np.ndarray
+    bounds: np.ndarray
+    goes_on: bool = False
+
+
+def text_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Cut rows into runs of at most so many bytes. A longer text is a run of its own."""
     ends = offsets(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        stop = int(np.searchsorted(ends, ends[start] + _SLICE_BYTES))
-        stop = min(stop, start + _SLICE_ROWS, len(texts))
+        stop = int(np.searchsorted(ends, ends[start] + size, "right")) - 1
+        stop = max(min(stop, start + size // _BYTES_PER_ROW), start + 1)
         yield slice(start, stop)
         start = stop
 
 
+def word_chunks(
+    texts: pa.Array, ahead: int = 0, fold: np.ndarray | None = None, size: int = _SLICE_BYTES
+) -> Iterator[WordChunk]:
+    """All the words, about ``size`` bytes at a time, which bounds the working memory of a task.
+
+    A long text is cut at white space, and each stretch looks so many words ``ahead``. ``fold``
+    gives each byte a replacement before the words are split.
+    """
+    rest_of_word, following = re.compile(rb"\S*"), re.compile(rb"(?:\s+\S+){0,%d}" % ahead)
+    for rows in text_slices(texts, size):
+        data, bounds = utf8_bytes(texts[rows])
+        if len(data) <= size:
+            yield WordChunk(rows, Words(_replaced(data, fold), bounds), len(data))
+            continue
+        start = passed = 0
+        while start < len(data):
+            stop = rest_of_word.match(data.data, start + size).end()
+            end = following.match(data.data, stop).end()
+            words = Words(_replaced(data[start:end], fold), np.array([0, end - start]))
+            yield WordChunk(rows, words, stop - start, passed, start, stop < len(data))
+            start, passed = stop, passed + int(np.searchsorted(words.starts, stop - start))
+
+
+def character_chunks(
+    texts: pa.Array, keep: Callable[[str], bool], size: int = _SLICE_BYTES
+) -> Iterator[CharacterChunk]:
+    """What ``folded`` gives, about ``size`` bytes at a time, with long texts cut anywhere."""
+    rest_of_character = re.compile(rb"[\x80-\xbf]{0,3}")
+    for rows in text_slices(texts, size):
+        data, _ = utf8_bytes(texts[rows])
+        if len(data) <= size:
+            yield CharacterChunk(rows, *folded(texts[rows], keep))
+            continue
+        start = 0
+        while start < len(data):
+            stop = rest_of_character.match(data.data, start + size).end()
+            points, _ = folded(pa.array([data[start:stop].tobytes()]), keep)
+            points = points[int(start > 0) : len(points) - (stop < len(data))]
+            yield CharacterChunk(rows, points, np.array([0, len(points)]), stop < len(data))
+            start = stop
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose column ``text`` holds about a megabyte."""
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
@@ -92,9 +163,53 @@ def range_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mix(sums + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """The 64-bit SipHash of each word. Unlike a polynomial, it has no pattern of collisions."""
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+
+
+def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of so many consecutive hashes, by the place at which it begins."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes, covered = mix(hashes[:-step]) + hashes[step:], covered + step
+    return hashes
+
+
+def gram_codes(codes: np.ndarray, length: int, room: int = 1) -> np.ndarray:
+    """Number every run of so many codes, alike only if the runs are equal: nothing is hashed.
+
+    The numbers leave enough of 63 bits free to be multiplied by ``room``.
+    """
+
+    def at_most(numbers: np.ndarray, limit: int) -> np.ndarray:
+        return pd.factorize(numbers)[0] if numbers.max(initial=0) >= limit else numbers
+
+    codes, covered = codes.astype(np.int64), 1
+    while covered < length:
+        step, codes = min(covered, length - covered), at_most(codes, 1 << 31)
+        longer = codes[:-step] * (codes.max(initial=0) + 1)
+        longer += codes[step:]
+        codes, covered = longer, covered + step
+    return at_most(codes, ((1 << 63) - 1) // room)
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of rows of an array as one binary value, which Spark moves without looking at it."""
+    row_bytes = values.itemsize * int(np.prod(values.shape[1:]))
+    return strings(values.ravel().view(np.uint8), bounds * row_bytes).view(pa.binary())
+
+
+def unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    """The numbers of all the values that ``packed`` made, one after another."""
+    return utf8_bytes(column)[0].view(kind)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the texts in one array, and the bounds of each text in it."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.cast(pa.large_binary())
+    texts = texts.fill_null(b"") if texts.null_count else texts
     _, bounds, data = texts.buffers()
     bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
@@ -144,7 +259,19 @@ class Words:
     def of(cls, texts: pa.Array, lower: bool = False) -> Words:
         """Split at ASCII white space, after lower-casing A to Z if asked to."""
         data, bounds = utf8_bytes(texts)
-        return cls(data + ((data - 65 < 26).view(np.uint8) << 5) if lower else data, bounds)
+        return cls(_replaced(data, LOWER_CASE if lower else None), bounds)
+
+    def strings(self) -> pa.Array:
+        """The bytes of each word, for words whose symbols are bytes."""
+        edges = np.append(0, np.column_stack([self.starts, self.ends]))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.symbols)]
+        gaps_and_words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return gaps_and_words.take(np.arange(1, len(edges), 2))
+
+    def strong_hashes(self) -> np.ndarray:
+        """The ``word_hashes`` of words whose symbols are bytes."""
+        encoded = self.strings().dictionary_encode()
+        return word_hashes(encoded.dictionary)[encoded.indices.to_numpy()]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
@@ -157,3 +284,7 @@ class Words:
         bounds = offsets(sizes)
         data[bounds[1:] - 1] = SPACE
         return data, bounds
+
+
+def _replaced(data: np.ndarray, fold: np.ndarray | None) -> np.ndarray:
+    return data if fold is None else np.frombuffer(data.tobytes().translate(fold), np.uint8)
