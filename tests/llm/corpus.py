@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -20,6 +21,15 @@ INSULTS = ["grobnix", "zuffwad", "plonkjaw"]
 ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "é\xa0É x\x0by\x1cz", "\x00 \U0001f600", "a " * 99]
 
 
+def lowered(text: str | None) -> str:
+    return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+
+
+def colliding_words() -> list[str]:
+    """The Thue-Morse word and its complement, which every polynomial hash modulo 2**64 confuses."""
+    return ["".join(letters[n.bit_count() % 2] for n in range(2_048)) for letters in ("ab", "ba")]
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
