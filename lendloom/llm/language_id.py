@@ -1,106 +1,284 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 A text is parsed greedily into the longest phrases that occur in a language's reference text, by
-walking the suffix automaton of that reference. The number of phrases, times the bits that it takes
-to point into the reference, per character, estimates the cross entropy; the lowest wins.
+walking the suffix automaton of that reference. The phrases are normalised into bits, and the
+language that needs the fewest wins.
+
+A phrase costs a pointer into the reference and a length, so a small reference pays less for its
+shorter matches. A phrase of one letter matches nothing and has the same price in every language,
+with a surcharge for spelling a letter that the reference lacks. A reference too small to know any
+words is therefore the dearest way to write a text, not the cheapest.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendloom.functions import as_column
-from lendloom.llm.text import SPACE, folded, offsets, owners, ranges, run_sums, text_slices
+from lendloom.llm.tables import attach, settle
+from lendloom.llm.text import SPACE, character_chunks, mix, offsets, run_sums
+from lendloom.sources.files import read_parquet, write_parquet
 
 UNDETERMINED = "und"
 
-# An automaton has under two states a character, and its states are numbered in 16 bits.
-_LONGEST_REFERENCE = 32_000
-_EXCERPTS = 200
-_OWN_SYMBOLS, _SHARED_SYMBOLS = 96, 32
-_LANE = 256
+_PASSAGE_CHARS = 256
+_LENGTH_BITS = 4
+# Phrases are far from independent, so likelihoods are compared at this fraction of their bits.
+_EVIDENCE = 1 / 4
+_LANE, _RUN_UP = 384, 64
+_PACKING_REACH = 512
+
+
+class Automaton(NamedTuple):
+    """The suffix automaton of one reference, with its sparse rows laid over each other.
+
+    Symbol ``n`` is the ``n``-th code point of ``alphabet``, from 1, and 0 is any other. A state is
+    the offset of its row (Tarjan and Yao, 1979). It has an edge for a symbol if ``labels`` holds
+    that symbol at the sum of the two, and ``targets`` then holds the next state. The start is 0,
+    and its edges have no labels, since they begin a phrase instead of prolonging one.
+    """
+
+    alphabet: np.ndarray
+    labels: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray) -> Automaton:
+        """The automaton that spells exactly the substrings of some code points."""
+        alphabet, symbols = np.unique(points, return_inverse=True)
+        edges = _suffix_edges((symbols + 1).tolist())
+        rows = np.array(_row_offsets(edges))
+        state, symbol, target = np.array(
+            [(state, *edge) for state, out in enumerate(edges) for edge in out.items()]
+        ).T
+        labels, targets = np.full((2, rows.max() + len(alphabet) + 1), [[-1], [0]], np.int32)
+        labels[rows[state] + symbol], targets[rows[state] + symbol] = symbol, rows[target]
+        labels[: len(alphabet) + 1] = -1
+        return cls(alphabet.astype(np.int32), labels, targets)
+
+    def symbols(self, points: np.ndarray) -> np.ndarray:
+        """Code points as this automaton's symbols."""
+        table = np.zeros(self.alphabet[-1] + 2, np.int32)
+        table[self.alphabet] = np.arange(1, len(self.alphabet) + 1)
+        return table.take(points, mode="clip")
+
+    def parse(self, symbols: np.ndarray, state: int = 0) -> tuple[np.ndarray, int]:
+        """Mark the symbols that prolong the phrase before them, and give the state at the end.
+
+        The symbols are cut into lanes that advance together. Each lane takes a run-up, within which
+        it nearly always falls in step with the lane before. One that does not is walked again from
+        the true state, so the parse is exactly the greedy one.
+        """
+        lanes = len(symbols) // _LANE
+        padded = np.pad(symbols, (_RUN_UP, _LANE))
+        steps = np.lib.stride_tricks.sliding_window_view(padded, _RUN_UP + _LANE)[::_LANE][:lanes]
+        steps, states = np.ascontiguousarray(steps.T), np.zeros(lanes, np.int32)
+        prolongs = np.empty(steps.shape, bool)
+        for step, symbol in enumerate(steps):
+            if step == _RUN_UP:
+                entries = states
+            np.equal(self.labels.take(states + symbol), symbol, out=prolongs[step])
+            states = self.targets.take(states * prolongs[step] + symbol)
+        marks = np.empty(len(symbols), bool)
+        marks[: lanes * _LANE] = prolongs[_RUN_UP:].T.ravel()
+        for lane, (entry, end) in enumerate([*zip(entries.tolist(), states.tolist()), (None, 0)]):
+            if entry != state:
+                stretch = slice(lane * _LANE, (lane + 1) * _LANE)
+                marks[stretch], end = self._walk(symbols[stretch].tolist(), state)
+            state = end
+        return marks, state
+
+    def _walk(self, symbols: list[int], state: int) -> tuple[list[bool], int]:
+        labels, targets, prolongs = self.labels.data, self.targets.data, []
+        for symbol in symbols:
+            prolongs.append(labels[state + symbol] == symbol)
+            state = targets[state * prolongs[-1] + symbol]
+        return prolongs, state
 
 
 class LanguageModel:
-    """The languages, their common alphabet and the edges of each one's automaton."""
+    """A table with each ``lang``, the ``size`` of its reference and its automaton's arrays."""
 
-    def __init__(self, languages: list[str], automata: Broadcast):
-        self.languages, self.automata = languages, automata
+    def __init__(self, table: DataFrame):
+        rows = table.toArrow().sort_by("lang")
+        arrays = zip(*(rows[name] for name in Automaton._fields))
+        automata = [Automaton(*(part.values.to_numpy() for part in parts)) for parts in arrays]
+        self.table, self.languages = table, rows["lang"].to_pylist()
+        self.automata = table.sparkSession.sparkContext.broadcast((automata, rows["size"].to_numpy()))
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
-        reference_chars: int = _LONGEST_REFERENCE,
-        max_languages: int = 256,
-        id_col: str = "doc_id",
+        max_rows: int = 200,
+        reference_chars: int = 32_000,
+        total_chars: int = 4_000_000,
         text_col: str = "text",
         lang_col: str = "lang",
     ) -> LanguageModel:
-        """Build each language's reference of ``reference_chars`` from 200 of its rows at most.
+        """Learn every language that has a row with a letter, from the sample ``references`` draws.
 
-        The rows are chosen by hash, and each gives an excerpt from its middle. Rows without a
-        language or a letter teach nothing, and a repeated text counts once. More than
-        ``max_languages`` labels are an error, since every automaton is broadcast.
+        The automata are built on the executors. ``total_chars`` bounds the model that is
+        broadcast, at some 20 bytes a character, however many languages and letters there are.
         """
-        if not 0 < reference_chars <= _LONGEST_REFERENCE:
-            raise ValueError(f"A reference has from 1 to {_LONGEST_REFERENCE} characters.")
-        text, most = docs[text_col].cast("string"), reference_chars // 16 + 1
-        middle = F.greatest((F.length(text) - most) / 2, F.lit(1)).cast("int")
-        rows = docs.select(
-            docs[lang_col].cast("string").alias("lang"),
-            F.xxhash64(docs[id_col], text).alias("order"),
-            F.substring(text, middle, most).alias("excerpt"),
-        ).where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
-        # Spark applies this limit in every task before the shuffle, so no language gathers.
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-        chosen = rows.withColumn("rank", rank).where(F.col("rank") <= _EXCERPTS)
-        excerpts = defaultdict(list)
-        collected = chosen.limit(max_languages * _EXCERPTS + 1).toArrow().sort_by("order")
-        for lang, excerpt in zip(collected["lang"].to_pylist(), collected["excerpt"].to_pylist()):
-            excerpts[lang].append(excerpt)
-        if len(excerpts) > max_languages:
-            raise ValueError(f"There are more than {max_languages} languages.")
-        languages = sorted(excerpts)
-        different = [list(dict.fromkeys(excerpts[lang])) for lang in languages]
-        references = [_reference(texts, reference_chars) for texts in different]
-        alphabet = _alphabet(references)
-        automata = [suffix_automaton(_symbols(text, alphabet).tolist()) for text in references]
-        model = {"alphabet": alphabet, "edges": automata, "sizes": list(map(len, references))}
-        return cls(languages, docs.sparkSession.sparkContext.broadcast(model))
+
+        def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                points = np.frombuffer(row["reference"].encode("utf-32-le"), np.uint32)
+                arrays = {name: [part] for name, part in Automaton.of(points)._asdict().items()}
+                yield pa.record_batch({"lang": [row["lang"]], "size": [len(points)], **arrays})
+
+        sample = references(docs, max_rows, reference_chars, total_chars, text_col, lang_col)
+        arrays = ", ".join(f"{name} array<int>" for name in Automaton._fields)
+        spread = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        return cls(settle(spread.mapInArrow(build, f"lang string, size long, {arrays}")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that ``save`` stored."""
+        return cls(read_parquet(spark, path))
+
+    def save(self, path: str) -> None:
+        """Store the model as a Parquet table."""
+        write_parquet(self.table, path)
 
     def predict(self, text: Column | str) -> Column:
         """A struct of ``lang``, its ``score`` from 0 to 1, and its ``bits`` per character.
 
-        Only letters count, without case. The whole text is parsed however long it is, in lanes of
-        256 characters that advance together, each beginning a new phrase. The score is the
-        winner's share of the likelihood, and a tie goes to the first language by name. A text that
-        is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
+        Only letters count, without case. The whole text is parsed however long it is, a megabyte
+        at a time. The score is the winner's share of the likelihood, and a tie goes to the first
+        language by name. A text that is null or has no letter is ``und`` with score 0, as is every
+        text if nothing was learned. No other column is read, so repeated rows get the same answer.
         """
-        names, automata = np.array([*self.languages, UNDETERMINED], object), self.automata
+        names, shared = np.array([*self.languages, UNDETERMINED], object), self.automata
 
         @F.arrow_udf("lang string, score double, bits double")
-        def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = automata.value
-            width = len(model["alphabet"]) + _SHARED_SYMBOLS
-            tables = [parsing_table(edges, width) for edges in model["edges"]]
-            for texts in batches:
-                yield pa.concat_arrays(
-                    [_judge(texts[rows], model, tables, names) for rows in text_slices(texts)]
-                )
-
+        def language(texts: pa.Array) -> pa.Array:
+            bits, lengths = code_lengths(texts, *shared.value)
+            known, fewest = lengths > 0, bits.min(axis=1)
+            shares = 1 / np.exp2((fewest[:, None] - bits) * _EVIDENCE).sum(axis=1)
+            answer = [
+                pa.array(names[np.where(known, bits.argmin(axis=1), -1)], pa.string()),
+                pa.array(shares * known),
+                pa.array(fewest / np.maximum(lengths, 1), mask=~known),
+            ]
+            return pa.StructArray.from_arrays(answer, ["lang", "score", "bits"])
+
+        # Spark would otherwise parse a text once for each field that is asked for.
         return language.asNondeterministic()(as_column(text).cast("string"))
 
 
-def suffix_automaton(symbols: Sequence[int]) -> np.ndarray:
-    """The edges, as rows of state, symbol and next state, that spell every substring from 0."""
+def references(
+    docs: DataFrame,
+    max_rows: int = 200,
+    reference_chars: int = 32_000,
+    total_chars: int = 4_000_000,
+    text_col: str = "text",
+    lang_col: str = "lang",
+) -> DataFrame:
+    """Each ``lang`` with its ``reference``: a bounded sample of its letters, in spaced words.
+
+    Up to ``max_rows`` different texts of a language are drawn by hash and reduced to their letters.
+    They take turns to give a passage from anywhere within them, until all is given or the reference
+    has ``reference_chars``, or its equal share of ``total_chars``. The draw is a filter on the
+    scan, so only the chosen rows are shuffled, however large a language is.
+
+    Rows without a language or a letter teach nothing, a repeated text counts once, other columns
+    are ignored, and an empty table gives no row.
+    """
+    rows = docs.select(
+        docs[lang_col].cast("string").alias("lang"), docs[text_col].cast("string").alias("text")
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 2))
+    share = F.least(F.lit(1.0), 2 * max_rows / F.count("*"))
+    bar = F.greatest(F.min("draw"), (share * 2.0**62).cast("long")).alias("bar")
+    bars = settle(rows.groupBy("lang").agg(bar))
+    size = max(1, min(reference_chars, total_chars // max(bars.count(), 1)))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for row, key in enumerate(zip(batch["lang"].to_pylist(), batch["draw"].to_pylist())):
+                if key not in seen:
+                    seen.add(key)
+                    passages = pa.array([_passages(batch["text"][row : row + 1], key[1], size)])
+                    found = [[key[0]], [key[1]], passages.cast(pa.list_(pa.string()))]
+                    yield pa.record_batch(found, ["lang", "draw", "passages"])
+
+    drawn = attach(rows, bars, ["lang"]).where("draw <= bar")
+    drawn = drawn.mapInArrow(cut, "lang string, draw long, passages array<string>").distinct()
+    same_lang = Window.partitionBy("lang")
+    chosen = drawn.withColumn("rank", F.row_number().over(same_lang.orderBy("draw")))
+    given = chosen.where(F.col("rank") <= max_rows).select(
+        "lang", "rank", F.posexplode("passages").alias("turn", "passage")
+    )
+    before = F.sum(F.length("passage")).over(same_lang.orderBy("turn", "rank")) - F.length("passage")
+    needed = given.withColumn("before", before).where(F.col("before") < size)
+    in_turn = F.array_sort(F.collect_list(F.struct("before", "passage")))["passage"]
+    return needed.groupBy("lang").agg(F.left(F.array_join(in_turn, ""), F.lit(size)).alias("reference"))
+
+
+def code_lengths(
+    texts: pa.Array, automata: Sequence[Automaton], sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of each text, in rows, in each language, in columns; and its characters."""
+    if not automata:
+        return np.zeros((len(texts), 1)), np.zeros(len(texts))
+    matches, singles, unknown = np.zeros((3, len(texts), len(automata)), np.int64)
+    lengths, carried = np.zeros(len(texts), np.int64), [(0, False)] * len(automata)
+    for rows, points, bounds in _letters(texts):
+        lengths[rows] += np.diff(bounds)
+        for column, automaton in enumerate(automata):
+            symbols, (state, was_prolonging) = automaton.symbols(points), carried[column]
+            prolongs, state = automaton.parse(symbols, state)
+            so_far = np.append(was_prolonging, prolongs)
+            seconds = _count(prolongs & ~so_far[:-1], bounds)
+            matches[rows, column] += seconds
+            singles[rows, column] += _count(~prolongs, bounds) - seconds
+            unknown[rows, column] += _count(symbols == 0, bounds)
+            carried[column] = state, so_far[-1]
+    prices = np.log2(sizes + 1.0) + _LENGTH_BITS
+    spelling = np.log2(len(np.unique(np.concatenate([each.alphabet for each in automata]))) + 1)
+    # Each text begins with a mark that no reference has, and which is not charged.
+    return matches * prices + (singles - 1) * prices.max() + (unknown - 1) * spelling, lengths - 1
+
+
+def _count(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return run_sums(marks.astype(np.int32), bounds)
+
+
+def _letters(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Chunk by chunk, each text as a zero and then its words with one space after each."""
+    after_letter, continued = False, False
+    for rows, points, bounds, goes_on in character_chunks(texts, str.isalpha):
+        is_letter = points != SPACE
+        kept = is_letter | np.append(after_letter, is_letter[:-1])
+        if not continued:
+            points[bounds[:-1]], kept[bounds[:-1]] = 0, True
+        yield rows, points[kept], offsets(_count(kept, bounds))
+        after_letter, continued = is_letter[-1], goes_on
+
+
+def _passages(text: pa.Array, draw: int, size: int) -> list[str]:
+    """Passages of one text's letters in random order, as many as could fill a reference."""
+    drawn = []
+    for chunk, (_, points, _) in enumerate(_letters(text)):
+        letters = points[points > 0].tobytes().decode("utf-32-le")
+        starts = np.arange(0, len(letters), _PASSAGE_CHARS, dtype=np.uint64)
+        passages = (letters[start : start + _PASSAGE_CHARS] for start in starts.tolist())
+        drawn += zip(mix(starts + (draw + (chunk << 32))).tolist(), passages)
+        drawn = sorted(drawn)[: size // _PASSAGE_CHARS + 2]
+    return [passage for _, passage in drawn]
+
+
+def _suffix_edges(symbols: Sequence[int]) -> list[dict[int, int]]:
+    """Each state's next states by symbol, built one symbol at a time (Blumer et al., 1985)."""
     edges, links, depths, last = [{}], [-1], [0], 0
     for symbol in symbols:
         state, last = last, len(edges)
@@ -122,86 +300,23 @@ def suffix_automaton(symbols: Sequence[int]) -> np.ndarray:
         links[target] = links[last] = clone
         while state >= 0 and edges[state].get(symbol) == target:
             edges[state][symbol], state = clone, links[state]
-    rows = [(state, *edge) for state, out in enumerate(edges) for edge in out.items()]
-    return np.array(rows, np.uint16).reshape(-1, 3)
+    return edges
 
 
-def parsing_table(edges: np.ndarray, width: int) -> np.ndarray:
-    """The automaton as a table of next states in which a failed match begins the next phrase.
+def _row_offsets(edges: Sequence[dict[int, int]]) -> list[int]:
+    """Give each state the first offset of its own at which all its symbols fall on free slots.
 
-    State ``s`` below ``width`` means that a phrase has just begun with symbol ``s``. State
-    ``width`` is the start, in which nothing matches, and the automaton's own states follow it.
+    Bit masks hold the slots and offsets taken. Gaps that lie far behind are given up.
     """
-    state, symbol, target = edges.astype(np.int64).T
-    table = np.tile(np.arange(width, dtype=np.uint16), (width + target.max(initial=0) + 1, 1))
-    table[width + state[state > 0], symbol[state > 0]] = width + target[state > 0]
-    table[symbol[state == 0]] = table[width + target[state == 0]]
-    return table
-
-
-def count_phrases(symbols: np.ndarray, bounds: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
-    """The phrases of each text, in rows, against each automaton, in columns."""
-    lanes = -(-np.diff(bounds) // _LANE)
-    text = owners(offsets(lanes))
-    starts = bounds[text] + ranges(0 * lanes, lanes) * _LANE
-    places = starts + np.arange(_LANE)[:, None]
-    steps, inside = symbols.take(places, mode="clip"), places < bounds[text + 1]
-    phrases = np.zeros((len(text), len(tables)), np.int64)
-    for column, table in enumerate(tables):
-        width, flat = table.shape[1], table.ravel()
-        states = np.full((_LANE + 1, len(text)), width, np.uint16)
-        for step in range(_LANE):
-            flat.take(states[step] * np.int64(width) + steps[step], out=states[step + 1])
-        phrases[:, column] = np.count_nonzero((states[1:] < width) & inside, axis=0)
-    return run_sums(phrases, offsets(lanes))
-
-
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words of each text with one space after each, and the bounds of the texts."""
-    points, bounds = folded(texts, str.isalpha)
-    kept = points != SPACE
-    kept[1:] |= kept[:-1].copy()
-    return points[kept], offsets(np.add.reduceat(kept, bounds[:-1], dtype=np.int64))
-
-
-def _reference(excerpts: list[str], size: int) -> np.ndarray:
-    """The excerpts as one text, with the longest cut down so that all fit."""
-    points, bounds = _letters(pa.array(excerpts))
-    lengths, limit = np.diff(bounds), size
-    while np.minimum(lengths, limit).sum() > size and limit > 1:
-        limit = limit * 15 // 16
-    return points[ranges(bounds[:-1], np.minimum(lengths, limit))][:size]
-
-
-def _alphabet(references: list[np.ndarray]) -> np.ndarray:
-    points, counts = np.unique(np.concatenate([[SPACE], *references]), return_counts=True)
-    return points[np.argsort(-counts, kind="stable")[:_OWN_SYMBOLS]]
-
-
-def _symbols(points: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
-    """The commonest letters have a symbol each, and all others share a few."""
-    size = int(max(points.max(initial=0), alphabet.max())) + 1
-    table = (len(alphabet) + np.arange(size) % _SHARED_SYMBOLS).astype(np.uint8)
-    table[alphabet] = np.arange(len(alphabet))
-    return table[points]
-
-
-def _judge(texts: pa.Array, model: dict, tables: list[np.ndarray], names: np.ndarray) -> pa.Array:
-    points, bounds = _letters(texts)
-    lengths = np.diff(bounds)
-    known = (lengths > 0) & bool(tables)
-    bits = np.zeros((len(texts), 1))
-    if known.any():
-        phrases = count_phrases(_symbols(points, model["alphabet"]), bounds, tables)
-        bits = phrases * np.log2(np.array(model["sizes"]) + 1.0)
-    fewest = bits.min(axis=1)
-    # Phrases are far from independent, so the likelihoods are tempered before they are compared.
-    shares = 1 / np.exp2((fewest[:, None] - bits) / 4).sum(axis=1)
-    return pa.StructArray.from_arrays(
-        [
-            pa.array(names[np.where(known, bits.argmin(axis=1), -1)], pa.string()),
-            pa.array(shares * known),
-            pa.array(fewest / np.maximum(lengths, 1), mask=~known),
-        ],
-        ["lang", "score", "bits"],
-    )
+    found, origin, slots, taken = [], 0, 0, 0
+    for symbols in edges:
+        blocked = taken
+        for symbol in symbols:
+            blocked |= slots >> symbol
+        offset = (blocked + 1 & ~blocked).bit_length() - 1
+        found.append(origin + offset)
+        slots |= sum(1 << symbol for symbol in symbols) << offset
+        taken |= 1 << offset
+        behind = max(offset - _PACKING_REACH, 0) * (len(symbols) == 1)
+        origin, slots, taken = origin + behind, slots >> behind, taken >> behind
+    return found

@@ -1,14 +1,17 @@
-"""What the text classifiers share: a bounded labelled sample and a small optimiser."""
+"""What the text classifiers share: a bounded labelled sample, a small optimiser, and storage."""
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.llm.tables import documents, settle
+from lendloom.sources.files import read_parquet, write_parquet
+from lendloom.sources.scratch import small_table
 
 FIT_TASKS = 8
 
@@ -30,17 +33,30 @@ def labelled_sample(
     known = labels.select(
         labels[id_col].cast("long").alias("doc_id"), labels[label_col].cast("int").alias("label")
     ).where("label IN (0, 1)")
-    chosen = (
-        known.groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(texts.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = settle(known.join(texts.select("doc_id"), "doc_id", "left_semi"))
+    # Only the lowest hashes are ranked, about twice as many as are wanted.
+    share, draw = (2 * max_rows + 100) / max(known.count(), 1), F.xxhash64("doc_id")
+    chosen = known.where(draw <= (2 * share - 1) * 2.0**63).orderBy(draw, "doc_id").limit(max_rows)
     sample = texts.join(F.broadcast(settle(chosen)), "doc_id").groupBy("doc_id", "label")
     return settle(sample.agg(F.max("text").alias("text"))).coalesce(FIT_TASKS)
 
 
+def save_arrays(spark: SparkSession, arrays: Sequence[np.ndarray], path: str) -> None:
+    """Store a model's arrays as a Parquet table, one row each, in numpy's own format."""
+    files = [io.BytesIO() for _ in arrays]
+    for file, array in zip(files, arrays):
+        np.save(file, array, allow_pickle=False)
+    rows = [(number, file.getvalue()) for number, file in enumerate(files)]
+    write_parquet(small_table(spark, rows, "number int, array binary"), path)
+
+
+def load_arrays(spark: SparkSession, path: str) -> list[np.ndarray]:
+    """The arrays that ``save_arrays`` stored, in order."""
+    rows = read_parquet(spark, path).toArrow().sort_by("number")
+    return [np.load(io.BytesIO(data)) for data in rows["array"].to_pylist()]
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Log odds as probabilities, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

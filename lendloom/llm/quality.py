@@ -13,13 +13,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.functions import as_column
-from lendloom.llm.learning import labelled_sample, minimise, sigmoid
+from lendloom.llm.learning import labelled_sample, load_arrays, minimise, save_arrays, sigmoid
 from lendloom.llm.tables import summed_counts
-from lendloom.llm.text import Words, distinct, mix, owners, per_text, run_sums, small_batches
+from lendloom.llm.text import distinct, mix, owners, run_sums, word_chunks
 
 _WORD_BITS = 15
 _DIMENSIONS = 32
@@ -31,8 +31,10 @@ _CALIBRATION_SHARE = 5
 class QualityModel:
     """The context vectors, the two layers of the network and its temperature."""
 
-    def __init__(self, vectors: Broadcast, layers: list[np.ndarray], temperature: float):
-        self.vectors, self.layers, self.temperature = vectors, layers, temperature
+    def __init__(
+        self, spark: SparkSession, vectors: Broadcast, layers: list[np.ndarray], temperature: float
+    ):
+        self.spark, self.vectors, self.layers, self.temperature = spark, vectors, layers, temperature
 
     @classmethod
     def fit(
@@ -48,12 +50,12 @@ class QualityModel:
         """Learn word vectors from all texts, and the network from at most ``max_rows`` labels.
 
         ``labelled_sample`` picks those rows, and every fifth of them sets the temperature. Without
-        any label, every text scores one half.
+        any label, every text scores one half. Other columns of either table are ignored.
         """
         vectors = docs.sparkSession.sparkContext.broadcast(context_vectors(docs, text_col))
 
         def embed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
+            for batch in batches:
                 rows = [row.tobytes() for row in _pooled(batch["text"], vectors.value)]
                 yield batch.drop_columns("text").append_column("pooled", pa.array(rows))
 
@@ -65,20 +67,29 @@ class QualityModel:
         unseen = np.arange(1, len(label) + 1) % _CALIBRATION_SHARE == 0
         layers = _train(features[~unseen], label[~unseen], hidden)
         temperature = fit_temperature(_logits(features[unseen], layers), label[unseen])
-        return cls(vectors, layers, temperature)
+        return cls(docs.sparkSession, vectors, layers, temperature)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that ``save`` stored."""
+        vectors, *layers, temperature = load_arrays(spark, path)
+        return cls(spark, spark.sparkContext.broadcast(vectors), layers, float(temperature))
+
+    def save(self, path: str) -> None:
+        """Store the model as a Parquet table."""
+        save_arrays(self.spark, [self.vectors.value, *self.layers, np.array(self.temperature)], path)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is of good quality, however long it is.
+        """The probability that a whole text is of good quality; a long one is pooled in chunks.
 
-        A null or blank text pools to zero and is scored like any other. Only the text is read, so
+        A null or blank text pools to zero and is scored like any other. No other column is read, so
         repeated rows score alike.
         """
         vectors, layers, temperature = self.vectors, self.layers, self.temperature
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            pooled = per_text(lambda part: _pooled(part, vectors.value), texts)
-            return pa.array(sigmoid(_logits(pooled, layers) / temperature))
+            return pa.array(sigmoid(_logits(_pooled(texts, vectors.value), layers) / temperature))
 
         # Spark would otherwise score a text once for a filter and again for the result.
         return quality.asNondeterministic()(as_column(text).cast("string"))
@@ -90,9 +101,8 @@ def context_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros(size, np.int64)
-        for batch in small_batches(batches):
-            words = Words.of(batch["text"])
-            hashes, text = words.hashes(), owners(words.first)
+        for chunk in (chunk for batch in batches for chunk in word_chunks(batch["text"], ahead=1)):
+            hashes, text = chunk.words.hashes(), owners(chunk.words.first)
             left = np.flatnonzero(text[1:] == text[:-1])
             rows = _rows(hashes) * _DIMENSIONS
             for dimension, sign in _index_vectors(hashes):
@@ -130,24 +140,25 @@ def _pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     A word's shape is its last byte and whether it begins with a capital, which also describes
     words too rare to have a context. Size is the words, the distinct ones and the bytes per word.
     """
-    words = Words.of(texts)
-    hashes, text, counts = words.hashes(), owners(words.first), np.maximum(words.counts, 1)
-    contexts = run_sums(vectors[_rows(hashes)], words.first)
-    capitals = words.symbols[words.starts] - 65 < 26
-    shapes = np.zeros(len(texts) * _DIMENSIONS)
-    endings = mix(words.symbols[words.ends - 1].astype(np.uint64) * 2 + capitals + 1)
-    for dimension, sign in _index_vectors(endings):
-        shapes += np.bincount(text * _DIMENSIONS + dimension, sign, len(shapes))
-    different = distinct(text << 40 | (hashes >> 24).view(np.int64)) >> 40
-    return np.column_stack(
-        [
-            contexts / counts[:, None],
-            shapes.reshape(-1, _DIMENSIONS) / counts[:, None],
-            np.log(counts),
-            np.bincount(different, minlength=len(texts)) / counts,
-            np.log1p(np.diff(words.bounds) / counts),
-        ]
-    )
+    contexts, shapes = np.zeros((2, len(texts), _DIMENSIONS))
+    counts, different, n_bytes = np.zeros((3, len(texts)))
+    met = np.zeros(0, np.int64)
+    for rows, words, *_, goes_on in word_chunks(texts):
+        hashes, text = words.hashes(), owners(words.first)
+        contexts[rows] += run_sums(vectors[_rows(hashes)], words.first)
+        capitals = words.symbols[words.starts] - 65 < 26
+        endings = mix(words.symbols[words.ends - 1].astype(np.uint64) * 2 + capitals + 1)
+        for dimension, sign in _index_vectors(endings):
+            sums = np.bincount(text * _DIMENSIONS + dimension, sign, shapes[rows].size)
+            shapes[rows] += sums.reshape(-1, _DIMENSIONS)
+        met = distinct(np.append(met, text << 40 | (hashes >> 24).view(np.int64)))
+        different[rows] = np.bincount(met >> 40, minlength=len(words.counts))
+        counts[rows] += words.counts
+        n_bytes[rows] += np.diff(words.bounds)
+        met = met if goes_on else met[:0]
+    counts = np.maximum(counts, 1)
+    sizes = [np.log(counts), different / counts, np.log1p(n_bytes / counts)]
+    return np.column_stack([contexts / counts[:, None], shapes / counts[:, None], *sizes])
 
 
 def _logits(features: np.ndarray, layers: list[np.ndarray]) -> np.ndarray:

@@ -61,10 +61,10 @@ def word_chunks(
 ) -> Iterator[WordChunk]:
     """All the words, about ``size`` bytes at a time, which bounds the working memory of a task.
 
-    A long text is cut at white space, and each stretch looks so many words ``ahead``. ``fold``
+    A long text is cut before a word, and each stretch looks so many words ``ahead``. ``fold``
     gives each byte a replacement before the words are split.
     """
-    rest_of_word, following = re.compile(rb"\S*"), re.compile(rb"(?:\s+\S+){0,%d}" % ahead)
+    rest_of_word, following = re.compile(rb"\S*\s*"), re.compile(rb"(?:\S+\s*){0,%d}" % ahead)
     for rows in text_slices(texts, size):
         data, bounds = utf8_bytes(texts[rows])
         if len(data) <= size:
@@ -103,11 +103,6 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
 
 
-def per_text(function: Callable[[pa.Array], np.ndarray], texts: pa.Array) -> np.ndarray:
-    """Apply a function that gives one row per text to all the texts, a slice at a time."""
-    return np.concatenate([function(texts[rows]) for rows in text_slices(texts)])
-
-
 def offsets(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,36 +1,47 @@
 """A toxicity score from character n-grams scaled by naive Bayes log-count ratios.
 
 The ratios say how much likelier an n-gram is in toxic text. A logistic regression on the scaled
-features then corrects for n-grams that come together (Wang and Manning, 2012).
+features then corrects for n-grams that come together (Wang and Manning, 2012). Every n-gram has a
+weight, in a table that is indexed by its hash, and every occurrence counts.
+
+The regression is solved by dual coordinate ascent on shards of the labelled rows, side by side, and
+the shards' weights are averaged. Only that one table is collected, and no document's features.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.functions import as_column
-from lendloom.llm.learning import labelled_sample, minimise, sigmoid
-from lendloom.llm.tables import summed_counts
-from lendloom.llm.text import folded, offsets, owners, per_text, run_sums, small_batches
-
-_ORDERS = (3, 5, 7)
-_BITS = 21
-# So many occurrences in one document count toward an n-gram's ratio; more would be one voice.
-_REPEATS = 4
+from lendloom.llm.learning import FIT_TASKS, labelled_sample, load_arrays, save_arrays, sigmoid
+from lendloom.llm.tables import part_of, parts_for, summed_counts
+from lendloom.llm.text import character_chunks, owners, run_starts, run_sums
+
+ORDERS = (3, 5, 7)
+SLOT_BITS = 21
 # Rates are per so many characters, and a shorter text is padded to them.
-_TYPICAL_CHARS = 500
+TYPICAL_CHARS = 500
+# A ratio counts by half where its chi-squared statistic is this large.
+DOUBT = 20
+
+_SHARD_CHARS = 4_000_000
+_EPOCHS = 6
+# Rates and weights are added up in whole multiples of this, so the order of adding cannot matter.
+_UNIT = 2.0**-24
 
 
 class ToxicityModel:
-    """The hashed n-grams that count, and a weight for each."""
+    """A weight for each hashed n-gram, and a bias."""
 
-    def __init__(self, grams: np.ndarray, weights: np.ndarray, bias: float):
-        self.grams, self.weights, self.bias = grams, weights, bias
+    def __init__(self, spark: SparkSession, weights: np.ndarray, bias: float):
+        self.spark, self.bias = spark, float(bias)
+        self.weights = spark.sparkContext.broadcast(weights.astype(np.float32))
 
     @classmethod
     def fit(
@@ -39,142 +50,158 @@ class ToxicityModel:
         labels: DataFrame,
         label_col: str = "toxic",
         max_rows: int = 20_000,
-        max_grams: int = 2_048,
         ridge: float = 1.0,
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> ToxicityModel:
         """Train on at most ``max_rows`` labelled documents, as ``labelled_sample`` picks them.
 
-        The ``max_grams`` n-grams most tied to the label are kept. Without labels, or with one
-        class only, every text gets the smoothed share of toxic labels, which starts at a tenth.
+        Their texts are read whole, and other columns of either table are ignored. Without labels,
+        or with one class only, every text gets the smoothed share of toxic labels, from a tenth.
         """
+        spark = docs.sparkSession
         sample = labelled_sample(docs, labels, label_col, max_rows, id_col, text_col)
-        rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        prior = np.log((toxic + 0.1) / (rows - toxic + 0.9))
+        sizes = F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.length("text"))
+        rows, toxic, chars = sample.agg(*sizes).first()
+        prior = math.log((toxic + 0.1) / (rows - toxic + 0.9))
         if toxic in (0, rows):
-            return cls(np.zeros(0, np.int64), np.zeros(0), prior)
-        counts = summed_counts(sample, _count_grams, 2 << _BITS).reshape(2, -1)
-        grams, ratios = _telling_grams(counts, rows - toxic, toxic, max_grams)
-        label, bounds, column, value = _collect_features(sample, grams)
-        row, value = owners(bounds), value * ratios[column]
+            return cls(spark, np.zeros(1 << SLOT_BITS), prior)
+        ratios = spark.sparkContext.broadcast(log_count_ratios(sample, rows - toxic, toxic))
+
+        def train(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+            total = np.zeros(1 << SLOT_BITS, np.int64)
+            for examples in _shards(batches, ratios.value):
+                weights = _regress(examples, prior, ridge) * (len(examples) / rows)
+                total += np.rint(weights / _UNIT).astype(np.int64)
+            return total
+
+        dealt = sample.withColumn("shard", part_of(parts_for(chars, _SHARD_CHARS), "doc_id", "label"))
+        dealt = dealt.repartitionById(FIT_TASKS, F.col("shard").cast("int"))
+        dealt = dealt.sortWithinPartitions("shard", "doc_id")
+        weights = summed_counts(dealt, train, 1 << SLOT_BITS) * _UNIT
+        return cls(spark, weights * ratios.value, prior + weights[0])
 
-        def gradients(weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-            errors = sigmoid(run_sums(value * weights[column], bounds) + bias) - label
-            slopes = np.bincount(column, value * errors[row], len(grams))
-            return [slopes + ridge * weights, errors.sum(keepdims=True)]
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that ``save`` stored."""
+        return cls(spark, *load_arrays(spark, path))
 
-        weights, bias = np.zeros(len(grams)), np.array([prior])
-        minimise([weights, bias], gradients, steps=150, rate=0.05)
-        return cls(grams, weights * ratios, float(bias[0]))
+    def save(self, path: str) -> None:
+        """Store the model as a Parquet table."""
+        save_arrays(self.spark, [self.weights.value, np.array(self.bias)], path)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic, however long it is.
+        """The probability that a whole text is toxic; a long one is read a megabyte at a time.
 
         Case, digits and punctuation are ignored. A null or empty text has no n-grams and gets the
-        score of the bias. Only the text is read, so repeated rows score alike.
+        score of the bias. No other column is read, so repeated rows score alike.
         """
-        grams, weights, bias = self.grams, self.weights, self.bias
+        weights, bias = self.weights, self.bias
 
         @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            columns = _columns(grams)
-            logits = per_text(lambda part: _features(part, columns, len(grams)) @ weights, texts)
-            return pa.array(sigmoid(logits + bias))
+        def toxicity(texts: pa.Array, scales: pa.Array) -> pa.Array:
+            sums = np.zeros(len(texts))
+            for rows, slots, bounds in gram_slots(texts):
+                sums[rows] += run_sums(weights.value.take(slots), bounds)
+            return pa.array(sigmoid(sums * scales.to_numpy() + bias))
 
+        text = as_column(text).cast("string")
         # Spark would otherwise score a text once for a filter and again for the result.
-        return toxicity.asNondeterministic()(as_column(text).cast("string"))
-
-
-def _gram_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order: the hashed n-gram at each character, and the bounds of the texts."""
-    points, bounds = folded(texts, str.isalpha)
-    hashes = np.zeros(len(points), np.uint32)
-    for order in range(1, min(max(_ORDERS), len(points)) + 1):
-        hashes = (hashes[: len(points) - order + 1] + points[order - 1 :]) * np.uint32(0x9E3779B1)
-        if order in _ORDERS:
-            slots = np.maximum(hashes >> (32 - _BITS), 1)
-            # Slot 0 takes the n-grams that run from one text into the next.
-            across = (bounds[1:, None] - np.arange(1, order)).ravel()
-            slots[across[(across >= 0) & (across < len(slots))]] = 0
-            yield slots, bounds
-
-
-def _count_grams(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """How often each n-gram occurs in clean and in toxic documents."""
-    counts = np.zeros(2 << _BITS, np.int32)
-    for batch in small_batches(batches):
-        labels = batch["label"].to_numpy().astype(np.int64)
-        for slots, bounds in _gram_slots(batch["text"]):
-            pairs = np.sort((owners(bounds)[: len(slots)] << _BITS) + slots)
-            counted = np.ones(len(pairs), bool)
-            counted[_REPEATS:] = pairs[_REPEATS:] != pairs[:-_REPEATS]
-            pairs = pairs[counted]
-            cells = (labels[pairs >> _BITS] << _BITS) + (pairs & ((1 << _BITS) - 1))
-            np.add.at(counts, cells, np.int32(1))
-    return counts
-
-
-def _telling_grams(
-    counts: np.ndarray, clean: int, toxic: int, most: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the highest chi-squared statistic, and their log-count ratios."""
-    clean, toxic = _REPEATS * clean, _REPEATS * toxic
-    seen = np.flatnonzero(counts[:, 1:].sum(axis=0) > 1) + 1
-    in_clean, in_toxic = counts[:, seen].astype(np.float64)
-    total = in_clean + in_toxic
-    tied = (in_toxic * clean - in_clean * toxic) ** 2 / (total * (clean + toxic - total + 1))
-    best = np.argsort(-tied, kind="stable")[:most]
-    # Each class is smoothed in proportion to its size, so a rare n-gram leans to neither.
-    smoothing = 2 / (clean + toxic)
-    ratios = np.log((in_toxic[best] / toxic + smoothing) / (in_clean[best] / clean + smoothing))
-    return seen[best], ratios
-
-
-def _columns(grams: np.ndarray) -> np.ndarray:
-    columns = np.full(1 << _BITS, -1, np.int32)
-    columns[grams] = np.arange(len(grams))
-    return columns
-
-
-def _features(texts: pa.Array, columns: np.ndarray, width: int) -> np.ndarray:
-    """Per text and n-gram, the square root of its rate, so that length alone is no evidence."""
-    counts, lengths = np.zeros(len(texts) * width), np.zeros(len(texts))
-    for slots, bounds in _gram_slots(texts):
-        column = columns[slots]
-        places = np.flatnonzero(column >= 0)
-        text = owners(np.searchsorted(places, bounds))
-        counts += np.bincount(text * width + column[places], minlength=len(counts))
-        lengths = np.diff(bounds)
-    scale = _TYPICAL_CHARS / np.maximum(lengths, _TYPICAL_CHARS)
-    return np.sqrt(counts.reshape(len(texts), width) * scale[:, None])
-
-
-def _collect_features(sample: DataFrame, grams: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The sample's labels and its features as a sparse matrix: row bounds, columns and values."""
-
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = _columns(grams)
-        for batch in small_batches(batches):
-            features = _features(batch["text"], columns, len(grams))
-            row, column = np.nonzero(features)
-            bounds = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
-            values = features[row, column].astype(np.float32)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "label": batch["label"],
-                    "columns": pa.ListArray.from_arrays(bounds, column.astype(np.int32)),
-                    "values": pa.ListArray.from_arrays(bounds, values),
-                }
-            )
-
-    layout = "doc_id long, label int, columns array<int>, values array<float>"
-    table = sample.mapInArrow(extract, layout).toArrow().sort_by("doc_id")
-    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    return (
-        table["label"].to_numpy(),
-        offsets(columns.value_lengths().to_numpy()),
-        columns.flatten().to_numpy().astype(np.int64),
-        values.flatten().to_numpy(),
-    )
+        return toxicity.asNondeterministic()(text, _scale(text))
+
+
+def gram_slots(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For each chunk and order: its rows, the n-gram that ends at each character, and the bounds.
+
+    Slot 0 stands where an n-gram would begin before its text, and has no weight.
+    """
+    carried = np.zeros(0, np.uint32)
+    for rows, points, bounds, goes_on in character_chunks(texts, str.isalpha):
+        points = np.append(carried, points)
+        hashes = np.zeros(len(points) + 1, np.uint32)
+        for order in range(1, max(ORDERS) + 1):
+            hashes[1:] = (hashes[:-1] + points) * np.uint32(0x9E3779B1)
+            if order in ORDERS:
+                slots = np.maximum(hashes[1:] >> (32 - SLOT_BITS), 1).view(np.int32)
+                too_early = (bounds[:-1, None] + np.arange(order - 1)).ravel()
+                slots[too_early[too_early < len(slots)]] = 0
+                yield rows, slots[len(carried) :], bounds
+        carried = points[-max(ORDERS) :] if goes_on else carried[:0]
+
+
+def log_count_ratios(sample: DataFrame, clean: int, toxic: int) -> np.ndarray:
+    """The log of each n-gram's mean rate in so many toxic texts over that in so many clean ones.
+
+    Both are smoothed alike, and the ratio is shrunk by how easily chance could have made it.
+    """
+
+    def add_rates(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros(2 << SLOT_BITS, np.int64)
+        for batch in batches:
+            halves = batch["label"].to_numpy() << SLOT_BITS
+            units = np.rint(batch["scale"].to_numpy() / _UNIT).astype(np.int64)
+            for rows, slots, bounds in gram_slots(batch["text"]):
+                text = owners(bounds)
+                np.add.at(sums, halves[rows][text] + slots, units[rows][text])
+        return sums
+
+    scaled = sample.withColumn("scale", _scale(F.col("text")))
+    in_clean, in_toxic = summed_counts(scaled, add_rates, 2 << SLOT_BITS).reshape(2, -1) * _UNIT
+    smoothing = 1 / (clean + toxic)
+    ratios = np.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing))
+    tied = (in_toxic * clean - in_clean * toxic) ** 2 / (clean * toxic * (in_clean + in_toxic + 1))
+    ratios[0] = 0
+    return (ratios * tied / (tied + DOUBT)).astype(np.float32)
+
+
+def _scale(text: Column) -> Column:
+    """What turns a count into a rate, so that length alone is no evidence."""
+    return TYPICAL_CHARS / F.greatest(F.length(text), F.lit(TYPICAL_CHARS))
+
+
+def _shards(batches: Iterable[pa.RecordBatch], ratios: np.ndarray) -> Iterator[list[tuple]]:
+    """The examples of each shard in turn, from rows that are sorted by shard."""
+    examples, current = [], None
+    for batch in batches:
+        for row, (shard, label) in enumerate(zip(batch["shard"], batch["label"].to_pylist())):
+            if examples and shard != current:
+                yield examples
+                examples = []
+            examples.append((2 * label - 1, *_features(batch["text"][row : row + 1], ratios)))
+            current = shard
+    if examples:
+        yield examples
+
+
+def _features(text: pa.Array, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One text's different slots and their scaled rates. Slot 0 is the constant of the bias."""
+    slots, counts, length = np.zeros(1, np.int32), np.zeros(1, np.int64), 0
+    for _, found, _ in gram_slots(text):
+        found, length = np.sort(found), length + len(found)
+        first = np.flatnonzero(run_starts(found))
+        slots = np.append(slots, found[first])
+        counts = np.append(counts, np.diff(first, append=len(found)))
+        order = np.argsort(slots, kind="stable")
+        first = np.flatnonzero(run_starts(slots[order]))
+        slots, counts = slots[order[first]], np.add.reduceat(counts[order], first)
+    values = counts * ratios[slots] * TYPICAL_CHARS / max(length // len(ORDERS) - 2, TYPICAL_CHARS)
+    values[0] = 1
+    return slots, values.astype(np.float32)
+
+
+def _regress(examples: list[tuple], prior: float, ridge: float) -> np.ndarray:
+    """Ridge logistic regression, solving for one example's dual variable at a time by bisection."""
+    weights, duals = np.zeros(1 << SLOT_BITS, np.float32), [0.0] * len(examples)
+    chance = np.random.default_rng(0)
+    for number in np.concatenate([chance.permutation(len(examples)) for _ in range(_EPOCHS)]):
+        sign, slots, values = examples[number]
+        own, norm = weights.take(slots), float(np.square(values).sum())
+        without = sign * (float((own * values).sum()) + prior) - duals[number] * norm
+        low, high = 0.0, 1 / ridge
+        while (high - low) * norm > 1e-3:
+            dual = (low + high) / 2
+            is_short = 2 * dual * ridge < 1 - math.tanh((without + dual * norm) / 2)
+            low, high = (dual, high) if is_short else (low, dual)
+        weights[slots] = own + sign * (low - duals[number]) * values
+        duals[number] = low
+    return weights

@@ -1,21 +1,21 @@
-"""Language, toxicity and quality, on made-up languages, insults and junk."""
+"""Toxicity and quality, on made-up insults and junk."""
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from lendloom.llm.language_id import LanguageModel, count_phrases, parsing_table, suffix_automaton
+from lendloom.llm import toxicity
 from lendloom.llm.learning import labelled_sample, sigmoid
 from lendloom.llm.quality import QualityModel, context_vectors, fit_temperature
-from lendloom.llm.toxicity import ToxicityModel
+from lendloom.llm.text import Words, mix
+from lendloom.llm.toxicity import ToxicityModel, log_count_ratios
 from lendloom.sources.scratch import small_table
-from tests.llm.corpus import INSULTS, ODD_TEXTS, docs_of, prose, rows_of, text_of
-
-LETTERS = {"aa": "aeinorst", "bb": "aeinoruk", "cc": "абвгдежз"}
-SYMBOLS = st.lists(st.integers(0, 3), min_size=1, max_size=200)
+from tests.llm.corpus import INSULTS, ODD_TEXTS, docs_of, prose, rows_of, text_of, words_of
 
 
 def labels_of(spark, rows):
@@ -46,46 +46,6 @@ def examples(spark, bad):
     return docs_of(spark, rows), labels_of(spark, labels)
 
 
-@given(SYMBOLS, SYMBOLS)
-def test_phrases_are_those_of_a_greedy_parse(reference, text):
-    phrases, start = 0, 0
-    while start < len(text):
-        end = start + 1
-        while end < len(text) and bytes(text[start : end + 1]) in bytes(reference):
-            end += 1
-        phrases, start = phrases + 1, end
-    table = parsing_table(suffix_automaton(reference), 4)
-    counted = count_phrases(np.array(text * 2, np.uint8), np.arange(3) * len(text), [table])
-    assert counted.tolist() == [[phrases]] * 2
-
-
-def test_languages_are_told_from_whole_texts(either):
-    rows = [(n, text_of(prose(n, 80, LETTERS[lang])), lang) for lang in LETTERS for n in range(30)]
-    rows += [rows[0], (None, None, "dd"), (1, "123", "dd"), (2, "words", None)]
-    model = LanguageModel.fit(docs_of(either, rows, "lang string"))
-    turning = text_of(prose(0, 5_000, LETTERS["aa"]), prose(0, 200_000, LETTERS["bb"]))
-    texts = [text_of(prose("new", 12, letters)).upper() for letters in LETTERS.values()]
-    texts += [turning, None, "", "12 -- \U0001f600", "語"]
-    asked = docs_of(either, list(enumerate(texts)))
-    guesses = [guess for _, guess in rows_of(asked.select("doc_id", model.predict("text")))]
-    assert [guess.lang for guess in guesses[:7]] == ["aa", "bb", "cc", "bb", "und", "und", "und"]
-    assert min(guess.score for guess in guesses[:4]) > 0.9 and guesses[4].score == 0
-    assert guesses[7].lang in LETTERS and guesses[7].score < 0.5
-
-
-def test_languages_tie_by_name_and_may_be_none_or_too_many(spark):
-    docs = docs_of(spark, [(1, "same text", "zz"), (2, "same text", "yy")], "lang string")
-
-    def guesses(model, rows):
-        return {guess[:2] for (guess,) in rows.select(model.predict("text")).collect()}
-
-    assert guesses(LanguageModel.fit(docs), docs) == {("yy", 0.5)}
-    assert guesses(LanguageModel.fit(docs.limit(0)), docs) == {("und", 0)}
-    assert guesses(LanguageModel.fit(docs), docs.limit(0)) == set()
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        LanguageModel.fit(docs, max_languages=1)
-
-
 def test_the_labelled_sample_is_bounded_and_has_one_row_per_document(spark):
     docs, labels = examples(spark, rude)
     assert labelled_sample(docs, labels, "toxic", 50).count() == 50
@@ -140,3 +100,94 @@ def test_models_trained_on_blank_texts(spark):
     labels = labels_of(spark, [(n, int(n < 5), int(n < 5)) for n in range(10)])
     for kind in [ToxicityModel, QualityModel]:
         assert all(0.2 < score < 0.8 for score in scores(spark, kind.fit(docs, labels), [None, ""]))
+
+
+def gram_rates(text):
+    padded = [c.casefold()[0] if c.isalpha() else " " for c in f" {text or ''} "]
+    grams = Counter(
+        gram for n in toxicity.ORDERS for gram in zip(*(padded[skip:] for skip in range(n)))
+    )
+    rates = Counter()
+    for gram, count in grams.items():
+        slot = 0
+        for character in gram:
+            slot = (slot + ord(character)) * 0x9E3779B1 % 2**32
+        rates[max(slot >> 32 - toxicity.SLOT_BITS, 1)] += count * 500 / max(len(text or ""), 500)
+    return rates
+
+
+def test_toxicity_equals_counting_every_gram_by_hand(spark):
+    docs, labels = examples(spark, rude)
+    sample = labelled_sample(docs, labels, "toxic", 999)
+    rows = [(row.label, gram_rates(row.text)) for row in sample.collect()]
+    sums, (clean, toxic) = [Counter(), Counter()], np.bincount([label for label, _ in rows])
+    for label, rates in rows:
+        sums[label].update(rates)
+    ratios = np.zeros(1 << toxicity.SLOT_BITS)
+    for slot in sums[0] | sums[1]:
+        good, bad = sums[0][slot], sums[1][slot]
+        chi = (bad * clean - good * toxic) ** 2 / (clean * toxic * (good + bad + 1))
+        ratio = math.log((bad / toxic + 1 / len(rows)) / (good / clean + 1 / len(rows)))
+        ratios[slot] = ratio * chi / (chi + toxicity.DOUBT)
+    np.testing.assert_allclose(log_count_ratios(sample, clean, toxic), ratios, atol=1e-5)
+
+    model = ToxicityModel.fit(docs, labels)
+    weights = model.weights.value.astype(float)
+    assert np.count_nonzero(weights) > 50_000
+
+    def by_hand(text):
+        return sigmoid(sum(weights[n] * rate for n, rate in gram_rates(text).items()) + model.bias)
+
+    over_several_chunks = (text_of(prose("long", 900, "aeéinß")) + " " + INSULTS[0]) * 500
+    texts = [rude("new", 90), text_of(prose("new", 90)), over_several_chunks, *ODD_TEXTS]
+    assert scores(spark, model, texts) == pytest.approx(list(map(by_hand, texts)), rel=1e-3)
+
+
+def test_toxicity_is_learned_alike_from_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_SHARD_CHARS", 25_000)
+    model = ToxicityModel.fit(*examples(spark, rude))
+    bad, good = scores(spark, model, [rude("new", 200), text_of(prose("new", 200))])
+    assert bad > 0.5 and good < 0.3
+
+
+def index_vector(number):
+    vector = np.zeros(32)
+    for bits in (int(number) & 0xFFFF, int(number) >> 16 & 0xFFFF):
+        vector[bits // 2 % 32] += 1 if bits % 2 else -1
+    return vector
+
+
+def test_quality_equals_pooling_every_word_by_hand(spark):
+    docs, labels = examples(spark, junk)
+    over_several_chunks = text_of([word * 40 for word in prose("long", 50)] * 250)
+    docs = docs.union(docs_of(spark, [(500, over_several_chunks)]))
+    corpus = [words_of(text) for (text,) in docs.select("text").collect()]
+    vocabulary = sorted({word for words in corpus for word in words})
+    hashes = dict(zip(vocabulary, Words.of(pa.array(vocabulary)).hashes().tolist()))
+    contexts = defaultdict(lambda: np.zeros(32))
+    for words in corpus:
+        for word, neighbour in [*zip(words, words[1:]), *zip(words[1:], words)]:
+            contexts[hashes[word] >> 49] += index_vector(hashes[neighbour])
+    model = QualityModel.fit(docs, labels)
+    inner, inner_bias, outer, outer_bias = model.layers
+
+    def by_hand(text):
+        words, pooled = words_of(text), np.zeros(64)
+        for word in words:
+            context, shape = contexts[hashes[word] >> 49], 2 * word.encode()[-1] + 1
+            pooled[:32] += context / max(np.linalg.norm(context), 1)
+            pooled[32:] += index_vector(mix(np.uint64([shape + ("A" <= word[0] <= "Z")]))[0])
+        n, size = max(len(words), 1), len((text or "").encode())
+        features = [*(pooled / n), math.log(n), len(set(words)) / n, math.log1p(size / n)]
+        logit = np.maximum(features @ inner + inner_bias, 0) @ outer + outer_bias[0]
+        return sigmoid(logit / model.temperature)
+
+    texts = [text_of(prose(7, 20)), junk(10, 25), over_several_chunks, *ODD_TEXTS]
+    assert scores(spark, model, texts) == pytest.approx(list(map(by_hand, texts)), abs=1e-3)
+
+
+@pytest.mark.parametrize("kind, bad", [(ToxicityModel, rude), (QualityModel, junk)])
+def test_a_stored_model_scores_like_the_fitted_one(spark, tmp_path, kind, bad):
+    model, texts = kind.fit(*examples(spark, bad)), [bad("new", 40), *ODD_TEXTS]
+    model.save(str(tmp_path))
+    assert scores(spark, kind.load(spark, str(tmp_path)), texts) == scores(spark, model, texts)
