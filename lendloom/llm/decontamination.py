@@ -2,35 +2,114 @@
 
 Items and item-sized windows of the documents are embedded by the random walk of Chakraborty,
 Goldenberg and Koucký, which turns a small edit distance into a small Hamming distance. Each hash
-table samples a few steps of one walk, and there are as many tables as the target recall takes.
-Windows that collide with an item are then verified by their exact edit distance.
+table samples two steps of one walk, and there are as many tables as the target recall takes under
+the hardest kind of edit. Windows are joined to items on their keys in these tables, and every
+collision is verified by the exact edit distance of the words.
 
-Only windows with enough word triples from the benchmark are embedded. An edit spoils three triples
-at most, so that test loses no match, and it spares the walks over nearly all clean text.
+The corpus is scanned once, whatever the size of the benchmark. Two filters of bounded size keep the
+join small, and neither loses a match. Only windows with enough word triples from the benchmark are
+embedded, since an edit spoils three triples at most; and only keys that some item may have travel.
 """
 
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.llm.tables import documents, part_of, parts_for
-from lendloom.llm.text import Words, folded, mix, offsets, owners, ranges, small_batches
+from lendloom.llm.tables import documents, settle, text_key
+from lendloom.llm.text import (
+    SPACE,
+    Words,
+    character_chunks,
+    distinct,
+    gram_hashes,
+    mix,
+    owners,
+    ranges,
+    run_starts,
+)
+
+# The code points of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana,
+# and the blocks of Chinese characters. Each of their characters is a word.
+_UNSPACED = [
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x323B0),
+]
 
 _LONGEST_WINDOW = 64
+_EXACT_SIZES = 8
 _SIZE_RATIO = 1.25
-_SAMPLES = 3
-_TABLES_PER_WALK = 8
-_TRIALS = 400
+_TABLES_PER_WALK = 16
+_WALKS_AT_ONCE = 4
 _MOST_WALKS = 256
+_TRIALS = 400
+# Each kind of edit as the words that it drops and adds.
+_EDITS = [(0, 1), (1, 1), (1, 0)]
 _WINDOWS_AT_ONCE = 256
+_LARGEST_FILTER_BITS = 25
+
+
+class Shape(NamedTuple):
+    """The items that are indexed by windows of one ``size``, in which ``edits`` are allowed.
+
+    A match lies within ``reach`` words of the start of its window.
+    """
+
+    size: int
+    edits: int
+    reach: int = 0
+    walks: int = 1
+    bit: int = 0
+
+    @property
+    def gram(self) -> int:
+        """How many words in a row make a symbol: the most, up to three, that edits leave whole."""
+        if not self.edits:
+            return self.size
+        return next((n for n in (3, 2) if self.size - n + 1 > n * self.edits), 1)
+
+    def keys(self, words: np.ndarray, starts: np.ndarray, walks: range | None = None) -> np.ndarray:
+        """Embed the window at each start by each walk, and give its key in all their hash tables.
+
+        At every step a walk writes down its symbol, then moves on or stays by a coin that depends
+        only on the step and the word. Two walks that an edit has parted can thus fall in step
+        again. A window in which no edit is allowed is one symbol, and its own key.
+        """
+        windows = words[starts[:, None] + np.arange(self.size)].ravel()
+        symbols, first = gram_hashes(windows, self.gram), np.arange(len(starts)) * self.size
+        if not self.edits:
+            return mix(symbols[first, None] + self.size)
+        walks, steps = walks or range(self.walks), 2 * (self.size - self.gram + 1)
+        seeds = mix(np.array(walks, np.uint64)[:, None] + (self.size << 32))
+        numbers = mix(seeds + np.arange(steps + 2 * _TABLES_PER_WALK, dtype=np.uint64))
+        coins, last = numbers[:, :steps, None] | 1, first + self.size - self.gram
+        places = np.empty((steps, len(walks), len(starts)), np.int64)
+        places[0] = first
+        for step in range(steps - 1):
+            moves = (windows.take(places[step]) * coins[:, step]) >> 63
+            np.minimum(places[step] + moves.view(np.int64), last, out=places[step + 1])
+        keys, gaps = np.split(numbers[:, steps:], 2, axis=1)
+        sampled = (keys >> 32) % steps
+        # Neighbouring steps mostly write the same symbol, so the two samples keep apart.
+        further = (sampled + steps // 8 + 1 + (gaps >> 32) % (3 * steps // 4)) % steps
+        keys = keys[:, :, None]
+        for step in (sampled, further):
+            keys = mix(keys + symbols.take(places[step, np.arange(len(walks))[:, None]]))
+        return keys.reshape(-1, len(starts)).T
 
 
 def find_leaks(
@@ -38,41 +117,56 @@ def find_leaks(
     benchmark: DataFrame,
     edit_share: float = 0.15,
     recall: float = 0.99,
-    min_words: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
-    index_chars: int = 2_000_000,
 ) -> DataFrame:
     """One row per document and item found in it: ``doc_id``, ``item_id`` and the fewest ``edits``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared
-    without case. An item is found where a stretch of the document differs from it by at most
-    ``edit_share`` of its words. Unchanged items are always found, and those with that many edits at
-    random places with about the given ``recall``; no reported match is false. The benchmark is
-    indexed and broadcast in parts of about ``index_chars``, each of which takes one scan.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, or single
+    characters of a script without spaces, and are compared without case. An item is found where a
+    stretch of the document differs from it in at most ``edit_share`` of its words, rounded down, so
+    a short item must stand there unchanged. Unchanged items are always found, and those with all
+    the edits allowed, scattered or together, with about the given ``recall``. No match is false.
 
-    Items with fewer than ``min_words`` words prove nothing and are ignored, as are rows of either
-    table without an id or a text. Repeated rows and ids are reported once, texts are searched whole
-    however long they are, other columns are ignored, and an empty table gives no rows.
+    An item of one word flags every document with that word. Rows of either table without an id or
+    a word match nothing. Repeated rows and ids are reported once, and other columns are ignored.
+    Texts are searched whole, a megabyte at a time, and an empty table gives no rows.
     """
-    texts = documents(docs, id_col, text_col)
-    items = documents(benchmark, "item_id").distinct()
-    parts = parts_for(items.agg(F.sum(F.length("text"))).first()[0], index_chars)
-
-    def search(part: int) -> DataFrame:
-        chosen = items.where(part_of(parts, "doc_id", "text") == part).toArrow()
-        index = _index(chosen, edit_share, recall, min_words)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-
-        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                found = np.array(list(_leaks(batch["text"], shared.value)), np.int64).reshape(-1, 3)
-                ids = batch["doc_id"].take(found[:, 0])
-                yield pa.record_batch({"doc_id": ids, "item_id": found[:, 1], "edits": found[:, 2]})
-
-        return texts.mapInArrow(scan, "doc_id long, item_id long, edits long")
+    spark = docs.sparkSession
+    items = settle(_items(documents(benchmark, "item_id").distinct(), edit_share))
+    sizes = items.groupBy("size").agg(
+        F.max("edits"), F.max(F.size("words") + F.col("allowed")), F.sum("pieces")
+    )
+    shapes, n_grams, n_keys = {}, 0, 0
+    for number, (size, edits, reach, pieces) in enumerate(sorted(sizes.collect())):
+        shapes[size] = Shape(size, edits, reach, walks_for(size, edits, recall), number % 8)
+        n_grams += pieces * size
+        n_keys += pieces * shapes[size].walks * _TABLES_PER_WALK
+    index = settle(_index(items, shapes))
+    filters = _filter(index, "grams", n_grams), _filter(index, "keys", n_keys)
+    shared = spark.sparkContext.broadcast(filters)
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches if shapes else []:
+            for found in filter(None, _excerpts(batch["text"], shapes.values(), *shared.value)):
+                rows, excerpts, keys = zip(*found)
+                ids = batch["doc_id"].take(list(rows))
+                yield pa.record_batch({"doc_id": ids, "excerpt": excerpts, "keys": keys})
 
-    leaks = reduce(lambda found, more: found.union(more), map(search, range(parts)))
+    texts = documents(docs, id_col, text_col)
+    suspects = texts.mapInArrow(scan, "doc_id long, excerpt string, keys array<long>")
+    suspects = settle(suspects.withColumn("excerpt_key", F.xxhash64("excerpt")))
+    excerpt, item, key = ["doc_id", "excerpt_key"], ["item_id", "text_key"], F.explode("keys")
+    collisions = suspects.select(*excerpt, key.alias("key")).join(
+        index.select(*item, key.alias("key")), "key"
+    )
+    pairs = (
+        collisions.select(*excerpt, *item)
+        .distinct()
+        .join(suspects.select(*excerpt, "excerpt").distinct(), excerpt)
+        .join(items.select(*item, "words", "allowed"), item)
+    )
+    leaks = pairs.mapInArrow(_verified, "doc_id long, item_id long, edits long")
     return leaks.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
@@ -90,7 +184,7 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id")
     )
 
 
-def fewest_edits(item: Sequence[int], text: Sequence[int]) -> int:
+def fewest_edits(item: Sequence[Hashable], text: Sequence[Hashable]) -> int:
     """The edit distance between an item and the closest stretch of a text (Myers, 1999)."""
     places = defaultdict(int)
     for place, word in enumerate(item):
@@ -108,144 +202,198 @@ def fewest_edits(item: Sequence[int], text: Sequence[int]) -> int:
     return best
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(*folded(texts, str.isalnum))
-    return words.hashes(), words.first
+@cache
+def walks_for(size: int, edits: int, recall: float) -> int:
+    """How many walks it takes to reach the recall under every kind of edit, by trial.
 
+    An edited copy is tried only in the windows that begin and end with it. The search tries all.
+    """
+    shape, chance = Shape(size, edits), np.random.default_rng(size)
+    originals = chance.integers(1, 2**63, (_TRIALS, size), np.uint64)
+    copies = [list(_edited_windows(row, edits, chance)) for row in originals.tolist()]
+    copies = np.array(copies, np.uint64)
+    found = np.zeros(copies.shape[:2], bool)
+    for done in range(0, _MOST_WALKS, _WALKS_AT_ONCE):
+        walks, (trial, kind) = range(done, done + _WALKS_AT_ONCE), np.nonzero(~found)
+        windows = np.concatenate([originals[trial, None], copies[trial, kind]], axis=1)
+        if len(trial):
+            keys = shape.keys(windows.ravel(), np.arange(0, windows.size, size), walks)
+            keys = keys.reshape(*windows.shape[:2], -1)
+            found[trial, kind] = (keys[:, :1] == keys[:, 1:]).any(axis=(1, 2))
+        if found.mean(axis=0).min() >= recall:
+            return walks.stop
+    raise ValueError(f"A recall of {recall} is out of reach at {edits} edits in {size} words.")
 
-def _grams(words: np.ndarray, length: int, bits: int) -> np.ndarray:
-    """For each sequence of so many words, its slot in a table."""
-    hashes = words[: max(len(words) - length + 1, 0)]
-    for step in range(1, length):
-        hashes = hashes * 0x9E3779B97F4A7C15 + words[step : step + len(hashes)]
-    return (hashes >> (64 - bits)).view(np.int64)
 
+def _edited_windows(words: list[int], edits: int, chance: np.random.Generator) -> Iterator[list]:
+    """The first and last window of copies with edits together, evenly spread and scattered."""
+    size, spacing = len(words), len(words) // max(edits, 1)
+    together = (chance.integers(size - edits + 1) + np.arange(edits)).tolist()
+    spread = (chance.integers(spacing) + spacing * np.arange(edits)).tolist()
+    scattered = sorted(chance.permutation(size)[:edits].tolist())
+    plans = [(places, [kind] * edits) for places in (together, spread) for kind in _EDITS]
+    plans.append((scattered, [_EDITS[kind] for kind in chance.integers(3, size=edits)]))
+    for places, kinds in plans:
+        copy = list(words)
+        for place, (dropped, added) in zip(reversed(places), kinds):
+            copy[place : place + dropped] = [words[place] // 3] * added
+        yield [(copy + [0] * edits)[:size], ([0] * edits + copy)[-size:]]
+
+
+def _is_in_word(character: str) -> bool:
+    return unicodedata.category(character)[0] in "LMN"
+
+
+def _word_chunks(texts: pa.Array, overlap: int) -> Iterator[tuple[int, Words]]:
+    """The first row and the words of each chunk. The chunks of a long text share so many words."""
+    carried, edges = np.zeros(0, np.uint32), np.ravel(_UNSPACED)
+    for rows, points, bounds, goes_on in character_chunks(texts, _is_in_word):
+        if points.max() >= edges[0]:
+            alone = np.flatnonzero(np.searchsorted(edges, points, "right") % 2)
+            gaps = np.column_stack([alone, alone + 1]).ravel()
+            points = np.insert(points, gaps, SPACE)
+            bounds = bounds + 2 * np.searchsorted(alone, bounds)
+        if len(carried):
+            points, bounds = np.append(carried, points), bounds + [0, len(carried)]
+        words, carried = Words(points, bounds), carried[:0]
+        if goes_on and len(words.starts):
+            # The last word may be cut short, so it waits for the next chunk.
+            carried = points[words.starts[-overlap - 1 :][0] :]
+            carried = carried[(carried != SPACE) | run_starts(carried)]
+            words = Words(points[: words.starts[-1]], np.array([0, words.starts[-1]]))
+        yield rows.start, words
+
+
+def _spelled(words: Words, first: int, stop: int) -> list[str]:
+    if first >= stop:
+        return []
+    points = words.symbols[words.starts[first] : words.ends[stop - 1]]
+    return points.tobytes().decode("utf-32-le").split()
+
+
+def _items(rows: DataFrame, edit_share: float) -> DataFrame:
+    """Each item's ``words``, the edits ``allowed``, and the ``size`` and ``edits`` of its windows.
+
+    Sizes step by a quarter, and a window takes the opening words. A long item is indexed in equal
+    ``pieces``, of which one at least has no more than its share of the edits.
+    """
 
-def _table_keys(windows: np.ndarray, walks: int) -> np.ndarray:
-    """Embed each row of words by so many walks, and give its key in each of their hash tables.
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spelled = [[] for _ in range(len(batch))]
+            for row, words in _word_chunks(batch["text"], 0):
+                for text, (first, stop) in enumerate(zip(words.first, words.first[1:]), row):
+                    spelled[text] += _spelled(words, first, stop)
+            lists = pa.array(spelled, pa.list_(pa.string()))
+            yield batch.drop_columns("text").append_column("words", lists)
+
+    named = rows.select(F.col("doc_id").alias("item_id"), text_key(), "text")
+    items = named.mapInArrow(split, "item_id long, text_key long, words array<string>")
+    length = F.size("words")
+    allowed, pieces = F.floor(length * edit_share + 1e-9), F.ceil(length / _LONGEST_WINDOW)
+    return items.where(length > 0).withColumns(
+        {
+            "allowed": allowed,
+            "pieces": pieces,
+            "size": _window_size(F.floor(length / pieces)),
+            "edits": F.floor(allowed / pieces),
+        }
+    )
 
-    At every step a walk writes down its word, then moves on or stays by a coin that depends only
-    on the step and the word. Two walks that an edit has parted therefore soon fall in step again.
-    """
-    count, size = windows.shape
-    steps = 2 * size
-    numbers = mix(np.arange(1, walks * (steps + _TABLES_PER_WALK * _SAMPLES) + 1, dtype=np.uint64))
-    numbers = numbers.reshape(walks, -1)
-    coins, sampled = numbers[:, :steps] | 1, (numbers[:, steps:] >> 32).view(np.int64)
-    padded = np.pad(windows, ((0, 0), (0, size + 1))).ravel()
-    places = np.tile(np.arange(count) * (steps + 1), (walks, 1))
-    embedded = np.empty((steps, walks, count), np.uint64)
-    for step in range(steps):
-        np.take(padded, places, out=embedded[step])
-        places += ((embedded[step] * coins[:, step, None]) >> 63).view(np.int64)
-    # The samples of a table lie in different thirds of the walk, before most walks run out.
-    stride = max(1, 3 * size // (2 * _SAMPLES))
-    sampled = sampled.reshape(walks, _TABLES_PER_WALK, _SAMPLES) % stride
-    keys = np.arange(walks * _TABLES_PER_WALK, dtype=np.uint64).reshape(walks, -1, 1)
-    for sample in range(_SAMPLES):
-        step = np.minimum(sampled[:, :, sample] + sample * stride, steps - 1)
-        keys = keys * 0x9E3779B97F4A7C15 + embedded[step, np.arange(walks)[:, None]]
-    return keys.reshape(-1, count).T
-
-
-def _walks_for(size: int, edits: int, recall: float) -> int:
-    """How many walks it takes to reach the recall, tried on random windows with random edits."""
-    random = np.random.default_rng(size)
-    originals = random.integers(1, 2**63, (_TRIALS, size + edits), np.uint64)
-    changed = []
-    for row in originals.tolist():
-        for place in random.integers(0, size, edits).tolist():
-            dropped, added = ((0, 1), (1, 1), (1, 0))[random.integers(3)]
-            row[place : place + dropped] = random.integers(1, 2**63, added).tolist()
-        changed.append(row[:size])
-    pairs, walks = (originals[:, :size], np.array(changed, np.uint64)), 2
-    while walks <= _MOST_WALKS:
-        left, right = (_table_keys(windows, walks) for windows in pairs)
-        if (left == right).any(axis=1).mean() >= recall:
-            return walks
-        walks = math.ceil(walks * 1.5)
-    raise ValueError(f"A recall of {recall} is out of reach at {edits} edits in {size} words.")
 
+def _window_size(length: Column) -> Column:
+    stepped = F.round(F.pow(_SIZE_RATIO, F.floor(F.log(_SIZE_RATIO, length)))).cast("long")
+    return F.least(length, F.greatest(stepped, F.lit(_EXACT_SIZES)))
 
-def _index(table: pa.Table, edit_share: float, recall: float, min_words: int) -> dict:
-    """The items' words, their hash tables by window size, and which sizes have which triples.
 
-    Sizes step by a quarter, and an item is indexed by its opening words. A long item is indexed in
-    equal pieces, of which one at least has no more than its share of the edits.
+def _index(items: DataFrame, shapes: dict[int, Shape]) -> DataFrame:
+    """One row per window of an item, with its ``grams``, its ``keys`` and its shape's ``bit``."""
+
+    def embed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for item in (item for batch in batches for item in batch.to_pylist()):
+            shape, pieces = shapes[item["size"]], item["pieces"]
+            points = np.frombuffer(" ".join(item["words"]).encode("utf-32-le"), np.uint32)
+            hashes = Words(points, np.array([0, len(points)])).hashes()
+            starts = np.arange(pieces) * (len(hashes) // pieces)
+            places = starts[:, None] + np.arange(shape.size - shape.gram + 1)
+            yield pa.record_batch(
+                {
+                    **{name: [item[name]] * pieces for name in ("item_id", "text_key")},
+                    "bit": [shape.bit] * pieces,
+                    "grams": list(gram_hashes(hashes, shape.gram)[places].view(np.int64)),
+                    "keys": list(np.ascontiguousarray(shape.keys(hashes, starts)).view(np.int64)),
+                }
+            )
+
+    layout = "item_id long, text_key long, bit long, grams array<long>, keys array<long>"
+    return items.mapInArrow(embed, layout)
+
+
+def _filter(index: DataFrame, column: str, entries: int) -> np.ndarray:
+    """A table of bytes in which every hash of a column has set the bit of its shape.
+
+    It takes 32 MB at most. A benchmark that crowds it only lets more windows through to the join.
     """
-    words, first = _word_hashes(table["text"].combine_chunks())
-    items, pieces, most_edits = [], defaultdict(list), defaultdict(int)
-    for item_id, start, end in zip(table["doc_id"].to_pylist(), first[:-1], first[1:]):
-        length = int(end - start)
-        if length >= max(min_words, 1):
-            allowed, count = int(edit_share * length + 1e-9), -(-length // _LONGEST_WINDOW)
-            size = round(_SIZE_RATIO ** int(math.log(length // count, _SIZE_RATIO)))
-            pieces[size] += [(len(items), piece * (length // count)) for piece in range(count)]
-            most_edits[size] = max(most_edits[size], allowed // count)
-            items.append((item_id, words[start:end], allowed))
-    bits = max(16, (16 * len(words)).bit_length())
-    known, sizes = np.zeros(1 << bits, np.uint32), []
-    for bit, (size, places) in enumerate(pieces.items()):
-        edits = most_edits[size]
-        gram = next((n for n in (3, 2) if size - n + 1 > n * edits), 1)
-        for item in {item for item, _ in places}:
-            known[_grams(items[item][1], gram, bits)] |= 1 << bit
-        windows = np.array([items[item][1][start : start + size] for item, start in places])
-        walks = _walks_for(size, edits, recall)
-        chunks = np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE))
-        keys = np.concatenate([_table_keys(chunk, walks) for chunk in chunks])
-        order = np.argsort(keys.ravel())
-        sizes.append(
-            {
-                "size": size,
-                "gram": gram,
-                "min_grams": size - gram + 1 - gram * edits,
-                "walks": walks,
-                "keys": keys.ravel()[order],
-                "key_pieces": (order // keys.shape[1]).astype(np.int32),
-                "pieces": np.array(places),
-            }
-        )
-    return {"items": items, "sizes": sizes, "known": known, "bits": bits}
-
-
-def _collisions(words: np.ndarray, first: np.ndarray, index: dict) -> Iterator[np.ndarray]:
-    """Rows of a text, an item, and the word at which a collision suggests that the item begins."""
-    lengths = {tables["gram"] for tables in index["sizes"]}
-    known = {n: index["known"][_grams(words, n, index["bits"])] for n in lengths}
-    text = owners(first)
-    for bit, tables in enumerate(index["sizes"]):
-        size, gram = tables["size"], tables["gram"]
-        so_far = offsets(np.pad(known[gram] >> bit & 1, (0, size)))
-        in_window = so_far[size - gram + 1 :][: len(words)] - so_far[: len(words)]
-        suspects = np.flatnonzero(in_window >= tables["min_grams"])
-        for at in range(0, len(suspects), _WINDOWS_AT_ONCE):
-            starts = suspects[at : at + _WINDOWS_AT_ONCE]
-            places = starts[:, None] + np.arange(size)
-            inside = places < first[text[starts] + 1, None]
-            keys = _table_keys(words.take(places, mode="clip") * inside, tables["walks"])
-            low = np.searchsorted(tables["keys"], keys.ravel())
-            hits = np.flatnonzero(tables["keys"].take(low, mode="clip") == keys.ravel())
-            counts = np.searchsorted(tables["keys"], keys.ravel()[hits], "right") - low[hits]
-            pairs = np.repeat(hits // keys.shape[1], counts) << 32
-            pairs = np.unique(pairs + tables["key_pieces"][ranges(low[hits], counts)])
-            start, (item, offset) = starts[pairs >> 32], tables["pieces"][pairs & 0xFFFFFFFF].T
-            yield np.column_stack([text[start], item, start - offset])
-
-
-def _leaks(texts: pa.Array, index: dict) -> Iterator[tuple[int, int, int]]:
-    """The row of a text, the id of an item and their edits, for each verified collision."""
-    words, first = _word_hashes(texts)
-    starts = defaultdict(list)
-    for collisions in _collisions(words, first, index):
-        for text, item, start in collisions.tolist():
-            starts[text, item].append(start)
-    for (text, item), places in starts.items():
-        item_id, item_words, allowed = index["items"][item]
-        length, places = len(item_words), np.sort(places)
-        for near in np.split(places, np.flatnonzero(np.diff(places) > 3 * length) + 1):
-            low = max(near[0] - length, first[text])
-            high = min(near[-1] + 2 * length, first[text + 1])
-            edits = fewest_edits(item_words.tolist(), words[low:high].tolist())
-            if edits <= allowed:
-                yield text, item_id, edits
+    bits = min(max((32 * entries).bit_length(), 16), _LARGEST_FILTER_BITS)
+    marks = index.select("bit", F.explode(column).alias("hash")).selectExpr(
+        f"shiftrightunsigned(hash, {64 - bits}) * 8 + bit AS place"
+    )
+    cells = marks.groupBy(F.shiftright("place", 6)).agg(F.expr("bit_or(1L << int(place % 64))"))
+    cell, value = (part.to_numpy() for part in cells.toArrow().columns)
+    table = np.zeros(1 << (bits - 3), "<i8")
+    table[cell] = value
+    return table.view(np.uint8)
+
+
+def _look_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return table.take((hashes >> (65 - len(table).bit_length())).view(np.int64))
+
+
+def _excerpts(
+    texts: pa.Array, shapes: Iterable[Shape], known_grams: np.ndarray, known_keys: np.ndarray
+) -> Iterator[list[tuple[int, str, np.ndarray]]]:
+    """For each group of suspect windows: its row, the words around it, and its keys."""
+    for row, words in _word_chunks(texts, max(shape.reach for shape in shapes)):
+        # Blanks lie between the texts, so a window may overhang its text but meets no other.
+        begins = words.first[:-1] + _LONGEST_WINDOW * np.arange(1, len(words.first))
+        hashes = np.zeros(begins[-1] + words.counts[-1] + _LONGEST_WINDOW, np.uint64)
+        shift = begins - words.first[:-1]
+        hashes[np.arange(len(words.starts)) + shift[owners(words.first)]] = words.hashes()
+        lengths = {shape.gram for shape in shapes}
+        seen = {n: _look_up(known_grams, gram_hashes(hashes, n)) for n in lengths}
+        for shape in shapes:
+            starts = _suspect_windows(seen[shape.gram], hashes, shape)
+            for some in np.split(starts, range(_WINDOWS_AT_ONCE, len(starts), _WINDOWS_AT_ONCE)):
+                if not len(some):
+                    continue
+                keys = shape.keys(hashes, some)
+                is_known = _look_up(known_keys, keys) >> shape.bit & 1 > 0
+                text, found = np.searchsorted(begins + words.counts, some, "right"), []
+                apart = run_starts(text) | (np.diff(some, prepend=0) > shape.reach)
+                for group in np.split(np.arange(len(some)), np.flatnonzero(apart)[1:]):
+                    owner, shared = text[group[0]], distinct(keys[group][is_known[group]])
+                    around = some[group[[0, -1]]] - shift[owner] + [-shape.reach, 2 * shape.reach]
+                    if len(shared):
+                        excerpt = _spelled(words, *around.clip(*words.first[owner : owner + 2]))
+                        found.append((row + owner, " ".join(excerpt), shared.view(np.int64)))
+                yield found
+
+
+def _suspect_windows(seen: np.ndarray, hashes: np.ndarray, shape: Shape) -> np.ndarray:
+    """The starts of the windows that hold as many known grams as the allowed edits must leave."""
+    span = shape.size - shape.gram
+    needed = max(span + 1 - shape.gram * shape.edits, 1)
+    known = np.flatnonzero(seen >> shape.bit & 1)
+    known = known[hashes[known] > 0]
+    latest, earliest = known[: max(len(known) - needed + 1, 0)], known[needed - 1 :] - span
+    earliest = np.maximum(earliest, np.append(0, latest[:-1] + 1)[: len(latest)])
+    return ranges(earliest, np.maximum(latest - earliest + 1, 0))
+
+
+def _verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch["words"], batch["excerpt"])
+        edits = [fewest_edits(item.as_py(), excerpt.as_py().split()) for item, excerpt in pairs]
+        edits = np.array(edits, np.int64)
+        judged = batch.select(["doc_id", "item_id"]).append_column("edits", pa.array(edits))
+        yield judged.filter(edits <= batch["allowed"].to_numpy())

@@ -2,13 +2,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lendloom.llm import decontamination
 from lendloom.llm.decontamination import fewest_edits, find_leaks, flag_contaminated
 from lendloom.sources.scratch import small_table
-from tests.llm.corpus import ODD_TEXTS, docs_of, edited, prose, rows_of, text_of
+from tests.llm.corpus import ODD_TEXTS, colliding_words, docs_of, edited, prose, rows_of, text_of
 
 ITEMS = [prose(("item", n), length) for n, length in enumerate([5, 9, 15, 24, 40, 63, 64, 65, 300])]
 
@@ -61,9 +63,11 @@ def test_unchanged_items_are_always_found_and_nothing_else(strained):
     odd_items = [(4, text_of(item)), (None, halves[0]), (20, None), (21, ""), (22, "one")]
     items = benchmark(strained, [*enumerate(map(text_of, ITEMS)), *odd_items])
     docs = docs_of(strained, rows).coalesce(1)
-    flags = flag_contaminated(docs, find_leaks(docs, items, index_chars=1_500))
-    clean = [(doc_id, False, [], None) for doc_id in [3, 4, 5, *range(10, 10 + len(ODD_TEXTS))]]
-    assert rows_of(flags) == [(1, True, [4], 0), (2, True, [4, 8], 0), *clean]
+    flags = flag_contaminated(docs, find_leaks(docs, items))
+    assert "one" in rows[0][1].split()
+    leaked = [(1, True, [4, 22], 0), (2, True, [4, 8], 0), (13, True, [22], 0), (14, True, [22], 0)]
+    clean = [(doc_id, False, [], None) for doc_id in [3, 4, 5, 10, 11, 12, 15, 16, 17]]
+    assert rows_of(flags) == sorted(leaked + clean)
 
 
 def test_a_recall_out_of_reach_is_refused(spark):
@@ -74,3 +78,76 @@ def test_a_recall_out_of_reach_is_refused(spark):
 def test_empty_tables(spark):
     assert find_leaks(docs_of(spark, []), benchmark(spark)).collect() == []
     assert find_leaks(docs_of(spark, [(1, "a b")]), benchmark(spark, [])).collect() == []
+
+
+def all_pairs(texts, items):
+    """Every item against every text, with one row of the table of distances for all texts."""
+    words = np.array([[*map(hash, text), *[0] * (200 - len(text))] for text in texts])
+    steps = np.arange(201)
+    for item_id, item in enumerate(items):
+        row = np.zeros((len(texts), 201), int)
+        for word in item:
+            above, row = row, row + 1
+            row[:, 1:] = np.minimum(row[:, 1:], above[:, :-1] + (words != hash(word)))
+            row = np.minimum.accumulate(row - steps, axis=1) + steps
+        for doc_id in np.flatnonzero(row.min(axis=1) <= 0.15 * len(item) + 1e-9):
+            yield doc_id, item_id, row[doc_id].min()
+
+
+def test_every_kind_of_edit_reaches_the_recall_against_all_pairs(spark):
+    chance = random.Random(6)
+    items = [prose(("many", n), 7 + n % 74) for n in range(100)]
+    texts = []
+    for item in items:
+        edits = int(0.15 * len(item) + 1e-9)
+        at, new = chance.randrange(len(item) - edits), prose(("new", item), edits)
+        copies = [
+            edited(item, edits, chance),
+            item[:at] + item[at + edits :],
+            item[:at] + new + item[at:],
+            item[:at] + new + item[at + edits :],
+            [word for n, word in enumerate(item) if n % 7 != 3 or n > 7 * edits],
+        ]
+        texts += [prose(copy, at % 9) + copy + prose(new, edits % 3) for copy in copies]
+    docs = docs_of(spark, list(enumerate(map(text_of, texts))))
+    found = set(rows_of(find_leaks(docs, benchmark(spark, list(enumerate(map(text_of, items)))))))
+    wanted = set(all_pairs(texts, items))
+    assert found <= wanted and len(wanted) == len(texts)
+    assert np.bincount([doc_id % 5 for doc_id, *_ in found]).min() >= 0.98 * len(items)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # The questions are made up for the test.
+    chinese, (word, lookalike) = "下列哪一项是光合作用过程中产生的主要气体", colliding_words()
+    items = [(1, "Who wrote Paradise Lost?"), (2, chinese), (3, "?!"), (4, f"x {word}")]
+    rows = [(1, "Quiz: who wrote PARADISE lost"), (2, "Who wrote Paradise Regained?!")]
+    rows += [(3, f"问题{chinese}答案"), (4, f"请问{chinese[:9]}里{chinese[10:]}"), (5, chinese[:12])]
+    rows += [(6, f"x {word}"), (7, f"x {lookalike}")]
+    found = find_leaks(docs_of(spark, rows), benchmark(spark, items))
+    assert rows_of(found) == [(1, 1, 0), (3, 2, 0), (4, 2, 1), (6, 4, 0)]
+
+
+def test_an_item_is_found_wherever_a_long_text_is_cut(spark):
+    def ending_late(text, overhang):
+        return "." * ((1 << 20) - len(text) + overhang) + text + " filler" * 9
+
+    rows = [(n, ending_late(text_of(ITEMS[3]), n)) for n in (0, 1, 60)]
+    rows.append((99, ending_late("catalogue", 6)))
+    found = find_leaks(docs_of(spark, rows), benchmark(spark, [(1, text_of(ITEMS[3])), (2, "cat")]))
+    assert rows_of(found) == [(0, 1, 0), (1, 1, 0), (60, 1, 0)]
+
+
+def test_a_benchmark_that_floods_the_filters_still_takes_one_scan(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_LARGEST_FILTER_BITS", 6)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    items = [(n, text_of(prose(("flood", n), 30))) for n in range(1_000)]
+    rows = [(n, text_of(prose(n, 40)) + " " + items[n][1] * (n % 2)) for n in range(20)]
+    docs = docs_of(spark, rows).select("doc_id", "text")
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark(spark, items))
+    assert rows_of(found) == [(n, n, 0) for n in range(1, 20, 2)] and scanned.value == len(rows)
