@@ -10,6 +10,10 @@ Queries and candidates meet in tiles of bounded size, so neither side is broadca
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,17 +27,20 @@ from lendloom.session import shuffle_partitions
 # The share of each list that has been read at each look at the bounds.
 _DEPTHS = (0.5, 0.875, 0.97, 1.0)
 _QUERIES_AT_ONCE = 32
+# Enough for any sum of products of doubles.
+_WIDE_BYTES = 264
+_LEADERS = pa.schema({**dict.fromkeys(["query_id", "vec_id", "score"], "int64"), "beyond": "binary"})
 
 
 def quantise(vector: Column, scale: int = 256) -> Column:
     """Each component ``x`` as ``floor(scale * x)``; null if any is null or not finite.
 
-    A vector so long that its scores could overflow 64 bits, which takes a scaled norm of three
-    billion, is null too.
+    The whole numbers are held as doubles, which are exact for them at any magnitude.
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_norm < 9e18, F.transform(scaled, lambda x: F.floor(x)))
+    is_finite = F.forall(scaled, lambda x: F.abs(x) < math.inf)
+    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < 2**53, F.floor(x) * 1.0).otherwise(x))
+    return F.when(is_finite, floors)
 
 
 def top_k(
@@ -47,14 +54,15 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` best candidates, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables hold integer vectors. A candidate with the query's own id is skipped, ties go to
-    the smaller id, and a query with fewer candidates gets them all. The two sizes shape the tiles
-    and do not change the result.
+    Both tables hold vectors of whole numbers, as integers or doubles of any size. A candidate with
+    the query's own id is skipped, ties go to the smaller id, and a query with fewer candidates gets
+    them all. The ranks are always exact; a score that 64 bits cannot hold is given as null. The two
+    sizes shape the tiles and do not change the result.
 
-    Rows with a null id, vector or component take no part. A shorter vector is padded with zeros,
-    so an empty one scores 0. A repeated candidate row takes a rank of its own, while rows that
-    share a query id are one query, with the greatest of their vectors. Other columns are ignored,
-    and an empty table on either side gives an empty result.
+    Rows with a null id or vector, or a component that is null or not finite, take no part. A
+    shorter vector is padded with zeros, so an empty one scores 0. A repeated candidate row takes a
+    rank of its own, while rows that share a query id are one query, with the greatest of their
+    vectors. Other columns are ignored, and an empty table on either side gives an empty result.
     """
     asked = _usable(queries, id_col, vector_col).groupBy("id").agg(F.max("vector").alias("vector"))
     offered = _usable(candidates, id_col, vector_col)
@@ -73,10 +81,12 @@ def top_k(
     tile = ["query_block", "candidate_block"]
     leaders = left.groupBy(*tile).cogroup(right.groupBy(*tile))
     leaders = leaders.applyInArrow(
-        lambda some, others: _search_tile(some, others, k), "query_id long, vec_id long, score long"
+        lambda some, others: _search_tile(some, others, k),
+        "query_id long, vec_id long, score long, beyond binary",
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = leaders.select("query_id", rank.alias("rank"), "vec_id", "score")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("beyond"), "vec_id")
+    score = F.when(F.length("beyond") == 1, F.col("score")).alias("score")
+    ranked = leaders.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", score)
     return ranked.where(F.col("rank") <= k)
 
 
@@ -131,42 +141,64 @@ class SortedLists:
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    chosen = rows.select(
-        rows[id_col].cast("long").alias("id"), rows[vector_col].cast("array<long>").alias("vector")
-    )
-    return chosen.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    is_fractional = rows.select(vector_col).dtypes[0][1] in ("array<float>", "array<double>")
+    vector = rows[vector_col].cast("array<double>" if is_fractional else "array<long>")
+    chosen = rows.select(rows[id_col].cast("long").alias("id"), vector.alias("vector"))
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    return chosen.where(F.col("id").isNotNull() & is_finite)
 
 
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
+def _matrices(*tables: pa.Table) -> Iterator[np.ndarray]:
     """The vectors of each table as the rows of a matrix, all of one width.
 
     A dimension that one table lacks adds nothing to any score, so the matrices leave it out. A
     stray long vector then does not widen all the others.
     """
     width = min(pc.max(pc.list_value_length(table["vector"])).as_py() or 1 for table in tables)
-    matrices = [np.zeros((len(table), width), np.int64) for table in tables]
-    for matrix, table in zip(matrices, tables):
+    for table in tables:
         column = pc.list_slice(table["vector"].combine_chunks(), 0, width)
-        sizes = column.value_lengths().to_numpy()
-        matrix[owners(offsets(sizes)), ranges(0 * sizes, sizes)] = column.flatten().to_numpy()
-    return matrices
+        sizes, values = column.value_lengths().to_numpy(), column.flatten().to_numpy()
+        matrix = np.zeros((len(table), width), values.dtype)
+        matrix[owners(offsets(sizes)), ranges(0 * sizes, sizes)] = values
+        yield matrix
+
+
+def _by_size(table: pa.Table, matrix: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Ids and rows of the vectors that 64 bits are enough for, and of the others as Python ints."""
+    ids = table["id"].to_numpy()
+    is_huge = np.abs(matrix.astype(np.float64)).max(axis=1) >= math.sqrt(2**62 / matrix.shape[1])
+    groups = [
+        (ids[~is_huge], matrix[~is_huge].astype(np.int64)),
+        (ids[is_huge], np.frompyfunc(int, 1, 1)(matrix[is_huge])),
+    ]
+    return [group for group in groups if len(group[0])]
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    candidates = candidates.sort_by("id")
-    query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    asked, offered = _matrices(queries, candidates)
-    query, leader = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    if len(asked) and len(offered):
-        # Bounds are whole numbers, which the fast floating-point types hold exactly while small.
-        largest = (np.abs(asked) @ np.abs(offered).max(axis=0).astype(np.float64)).max()
-        kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64
-        lists = SortedLists(ids, offered, kind)
+    """Each query's leaders among the candidates of a tile, apart for the usual and huge ones."""
+    tables, found = (queries, candidates.sort_by("id")), [_LEADERS.empty_table()]
+    query_groups, candidate_groups = map(_by_size, tables, _matrices(*tables))
+    for (query_ids, asked), (ids, offered) in product(query_groups, candidate_groups):
+        lists = SortedLists(ids, offered, _exact_type(asked, offered))
         for start in range(0, len(asked), _QUERIES_AT_ONCE):
             rows = slice(start, start + _QUERIES_AT_ONCE)
-            some, best = lists.leaders(query_ids[rows], asked[rows], k)
-            query.append(start + some)
-            leader.append(best)
-    query, leader = np.concatenate(query), np.concatenate(leader)
-    scores = (asked[query] * offered[leader]).sum(axis=1)
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[leader], "score": scores})
+            query, leader = lists.leaders(query_ids[rows], asked[rows], k)
+            scores = (asked[rows][query] * offered[leader]).sum(axis=1).tolist()
+            clipped = [min(max(score, -(2**63)), 2**63 - 1) for score in scores]
+            beyond = [_in_byte_order(score - near) for score, near in zip(scores, clipped)]
+            columns = [query_ids[rows][query], ids[leader], clipped, beyond]
+            found.append(pa.table(columns, schema=_LEADERS))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _exact_type(asked: np.ndarray, offered: np.ndarray) -> type:
+    """Bounds are whole numbers, which the fast floating-point types hold exactly while small."""
+    if object in (asked.dtype, offered.dtype):
+        return object
+    largest = (np.abs(asked) @ np.abs(offered).max(axis=0)).max()
+    return np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64
+
+
+def _in_byte_order(excess: int) -> bytes:
+    """By how much a score passes 64 bits, as bytes that sort like the number: one byte for zero."""
+    return (excess + (1 << 8 * _WIDE_BYTES - 1)).to_bytes(_WIDE_BYTES, "big").rstrip(b"\0")

@@ -67,4 +67,17 @@ def test_empty_tables_and_a_query_without_others(spark):
 def test_quantising(either):
     vectors = [[0.5, -0.001, 0.999], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     found = evaluate(either, quantise(F.col("x")), vectors, "array<float>")
-    assert found == [[128, -1, 255], [], None, None, None, None, None]
+    assert found == [[128, -1, 255], [], None, None, None, None, [256 * int(np.float32(1e30))]]
+
+
+def test_every_finite_vector_takes_part_however_large(either):
+    sizes = [1, 2e7, 0.5, -2e7, 3e38, 2.9e38, -3e38]
+    rows = list(enumerate(np.float32([[size, 1 + n] for n, size in enumerate(sizes * 2)]).tolist()))
+    rows.append((99, [0.0, 1.0]))
+    table = small_table(either, rows, "vec_id long, embedding array<float>")
+    vectors = table.select("vec_id", quantise(F.col("embedding")).alias("vector"))
+    whole = [(n, [math.floor(256 * x) for x in vector]) for n, vector in rows]
+    for k in (3, 20):
+        wanted = brute_force(whole, whole, k)
+        wanted = [(*row, score if -(2**63) <= score < 2**63 else None) for *row, score in wanted]
+        assert rows_of(top_k(vectors, vectors, k, candidate_rows=6)) == wanted
