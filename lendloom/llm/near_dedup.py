@@ -1,11 +1,15 @@
 """Near-duplicate classes by an inverted join on the coordinates of MinHash signatures.
 
-1. Documents with equal shingle sets are reduced to one, which is posted under each coordinate and
-   value of its signature.
+1. Equal texts are reduced to one, which is posted under each coordinate and value of its signature.
 2. Two signatures match if they collide in enough coordinates. They then share one of their rarest
    postings, the *prefix*, so only those lists are merged; a document's longest lists are skipped,
    and their collisions are counted from the signatures.
-3. Matches are joined into clusters, whose full sets are compared in tiles of bounded size.
+3. Matches are joined into clusters, together with the lists that are too long to merge at once.
+   Clusters are split into tiles of bounded size. A tile counts the collisions of its documents and
+   confirms each match on the words of their full sets.
+4. A document that is still apart from most of its cluster visits those other tiles in which some
+   document shares one of its rarest shingles, early enough to leave room for a link. Pages that
+   have only a template in common share no such shingle, and visit nothing.
 
 No step emits the pairs of a group: a task reports one link per document at most.
 """
@@ -24,23 +28,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.llm.components import LINKS, connected_components, link_within
-from lendloom.llm.tables import documents, part_of, settle, text_key
+from lendloom.llm.tables import attach, documents, part_of, settle, text_key
 from lendloom.llm.text import (
-    Words,
+    LOWER_CASE,
+    distinct,
+    gram_codes,
+    gram_hashes,
     mix,
     offsets,
     owners,
-    range_hashes,
+    packed,
     ranges,
-    run_starts,
     run_sums,
     small_batches,
-    utf8_bytes,
+    unpacked,
+    word_chunks,
+    word_hashes,
 )
 
-_SET = ["n_shingles", "low_sum", "high_sum"]
 _SHINGLES_PER_MEMBER = 1_000
 _PIVOTS = 8
+_HASHED_AT_ONCE = 1 << 20
 
 
 class MinHash:
@@ -71,18 +79,31 @@ class MinHash:
         if not self.min_collisions:
             raise ValueError(f"A similarity of {similarity} needs more coordinates.")
 
-    def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct shingle hashes of all the texts, and the bounds of each text among them."""
-        words = Words.of(texts, lower=True)
-        counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
-        starts, bounds = ranges(words.first[:-1], counts), offsets(counts)
-        text = owners(bounds)
-        ends = np.minimum(starts + self.shingle_words, words.first[text + 1])
-        shingles = range_hashes(words.hashes(), starts, ends)
-        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            shingles[start:end].sort()
-        fresh = run_starts(shingles, text)
-        return shingles[fresh], offsets(fresh)[bounds]
+    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A code and a hash for every shingle of all the texts, and the bounds of each text.
+
+        Codes are equal exactly where the words are, within this call. Hashes hold everywhere.
+        """
+        counts, spelled = np.zeros(len(texts), np.int64), [pa.array([b""], pa.large_binary())]
+        for chunk in word_chunks(texts, fold=LOWER_CASE):
+            counts[chunk.rows] += chunk.words.counts
+            spelled.append(chunk.words.strings())
+        spelled = pa.chunked_array(spelled).dictionary_encode().combine_chunks()
+        # Empty words fill a short text up to one shingle.
+        missing = np.maximum(self.shingle_words - counts, 0) * (counts > 0)
+        words = np.insert(spelled.indices.to_numpy()[1:], np.repeat(np.cumsum(counts), missing), 0)
+        hashed, reach = word_hashes(spelled.dictionary), _HASHED_AT_ONCE + self.shingle_words - 1
+        hashes = np.concatenate(
+            [
+                gram_hashes(hashed[words[start : start + reach]], self.shingle_words)
+                for start in range(0, len(words) + 1, _HASHED_AT_ONCE)
+            ]
+        )
+        is_inside = np.ones(len(words), bool)
+        is_inside[np.cumsum(counts + missing)[counts > 0, None] - np.arange(1, self.shingle_words)] = 0
+        is_inside = is_inside[: len(hashes)]
+        codes = gram_codes(words, self.shingle_words, room=len(texts))[is_inside]
+        return codes, hashes[is_inside], offsets((counts + missing - self.shingle_words + 1).clip(0))
 
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A row per set. Each value also encodes its coordinate, so it names one posting list."""
@@ -97,7 +118,7 @@ class MinHash:
 
     def sketches(self, column: pa.Array) -> np.ndarray:
         """Signatures cut to 16 bits a coordinate, which can add a collision but never lose one."""
-        return utf8_bytes(column)[0].view(np.uint16).reshape(-1, self.coordinates)
+        return unpacked(column, np.uint16).reshape(-1, self.coordinates)
 
     def collide(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of sketches reaches the match threshold."""
@@ -110,7 +131,7 @@ def near_duplicate_classes(
     id_col: str = "doc_id",
     text_col: str = "text",
     list_rows: int = 256,
-    tile_rows: int = 2_000,
+    tile_rows: int = 256,
 ) -> DataFrame:
     """One row per id: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -122,21 +143,23 @@ def near_duplicate_classes(
 
     A null or blank text has no shingles and no links. Rows without an id are left out. Rows that
     share an id are one document, which has the text with the most shingles. Texts are used whole
-    however long they are, other columns are ignored, and an empty table gives an empty result.
+    however long they are, at some 40 bytes of memory a word. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     minhash = minhash or MinHash()
     texts = documents(docs, id_col, text_col).withColumn("text_key", text_key())
     signed = _signed(texts, minhash)
-    first = F.min(F.struct("doc_id", "text_key", "sketch", "signature")).alias("first")
-    sets = settle(signed.where("n_shingles > 0").groupBy(*_SET).agg(first).select(*_SET, "first.*"))
+    first = F.min(F.struct(*signed.drop("digest").columns)).alias("first")
+    sets = signed.where("n_shingles > 0").groupBy("digest").agg(first)
+    sets = settle(sets.select("digest", "first.*"))
     clusters = connected_components(_matches(sets, minhash, list_rows))
-    members = _members(texts, sets, clusters, minhash, tile_rows)
+    members = _members(texts, sets, clusters, tile_rows)
     components = _confirmed_components(members, minhash)
     classes = sets.join(components, sets.doc_id == components.node, "left").select(
-        *_SET, F.coalesce("parent", "doc_id").alias("component_id")
+        "digest", F.coalesce("parent", "doc_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")
-    return signed.join(classes, _SET, "left").select(
+    return signed.join(classes, "digest", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -144,30 +167,39 @@ def near_duplicate_classes(
     )
 
 
+def _as_sets(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different codes, and the bounds of the texts among them."""
+    span = codes.max(initial=0) + 1
+    origins = np.arange(len(bounds)) * span
+    keys = np.repeat(origins[:-1], np.diff(bounds))
+    keys += codes
+    keys = distinct(keys)
+    return keys % span, np.searchsorted(keys, origins)
+
+
 def _signed(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """One row per id with its signature, and two sums that identify its set."""
+    """One row per id with the size and the signature of its set, and the SHA-256 of its text."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            shingles, bounds = minhash.shingle_sets(batch["text"])
-            values = minhash.signatures(shingles, bounds)
-            rows = np.arange(len(batch) + 1, dtype=np.int32) * minhash.coordinates
+            codes, hashes, bounds = minhash.shingles(batch["text"])
+            values, rows = minhash.signatures(hashes, bounds), np.arange(len(batch) + 1)
+            signatures = rows * minhash.coordinates, values.view(np.int64).ravel()
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_shingles": np.diff(bounds),
-                    "low_sum": run_sums(shingles, bounds).view(np.int64),
-                    "high_sum": run_sums(mix(shingles), bounds).view(np.int64),
+                    "n_shingles": np.diff(_as_sets(codes, bounds)[1]),
+                    "digest": batch["digest"],
                     "text_key": batch["text_key"],
-                    "sketch": [row.tobytes() for row in values.astype(np.uint16)],
-                    "signature": pa.ListArray.from_arrays(rows, values.view(np.int64).ravel()),
+                    "sketch": packed(values.astype(np.uint16), rows),
+                    "signature": pa.ListArray.from_arrays(*signatures),
                 }
             )
 
-    rows = texts.mapInArrow(
+    rows = texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(
         sign,
-        "doc_id long, n_shingles long, low_sum long, high_sum long, text_key long, "
-        "sketch binary, signature array<long>",
+        "doc_id long, n_shingles long, digest binary, text_key long, sketch binary, "
+        "signature array<long>",
     )
     fullest = rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns[1:])).alias("fullest"))
     return settle(fullest.select("doc_id", "fullest.*"))
@@ -203,100 +235,157 @@ def _matches(sets: DataFrame, minhash: MinHash, list_rows: int) -> DataFrame:
     is_short = F.col("size") <= list_rows
     members = F.collect_list(F.struct("doc_id", "sketch")).alias("members")
     short = prefixes.where(is_short).groupBy("list").agg(members).where(F.size("members") > 1)
-    # A list too long for one task is kept together, and its collisions are counted in the tiles.
+    # A longer list stays together until it is split into tiles, which count its collisions.
     return short.mapInArrow(merge, LINKS).union(prefixes.where(~is_short).select("doc_id", "head"))
 
 
-def _members(
-    texts: DataFrame, sets: DataFrame, clusters: DataFrame, minhash: MinHash, tile_rows: int
-) -> DataFrame:
-    """The clustered documents with their full sets, and the share of a tile that each takes."""
+def _members(texts: DataFrame, sets: DataFrame, clusters: DataFrame, tile_rows: int) -> DataFrame:
+    """The clustered documents with their texts, their ``tile`` and the ``load`` they put on one."""
     heads = clusters.select("parent", "parent").distinct()
     load = F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_MEMBER) / tile_rows
     clustered = sets.join(clusters.union(heads).toDF("doc_id", "cluster"), "doc_id").select(
-        "doc_id", "text_key", "cluster", "sketch", load.alias("load")
+        "doc_id", "text_key", "cluster", "n_shingles", "sketch", load.alias("load")
     )
     sizes = clustered.groupBy("cluster").agg(
-        F.count("*").alias("size"), F.ceil(F.sum("load")).alias("chunks")
+        F.count("*").alias("size"), F.ceil(F.sum(F.least("load", F.lit(0.5)))).alias("tiles")
     )
-    wanted = clustered.join(settle(sizes, clusters.count()), "cluster").hint("shuffle_hash")
-    fetched = texts.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+    wanted = clustered.join(settle(sizes, clusters.count()), "cluster")
+    wanted = wanted.withColumn("tile", _tile(part_of(F.col("tiles"), "doc_id")))
+    fetched = attach(texts, wanted, ["doc_id", "text_key"], "inner")
+    return settle(fetched.dropDuplicates(["doc_id", "text_key"]))
 
-    def add_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            shingles, bounds = minhash.shingle_sets(batch["text"])
-            lists = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
-            yield batch.drop_columns("text").append_column("shingles", lists)
 
-    layout = fetched.drop("text").withColumn("shingles", F.lit(None).cast("array<long>")).schema
-    return settle(fetched.mapInArrow(add_sets, layout))
+def _tile(number: Column) -> Column:
+    return F.xxhash64("cluster", number)
+
+
+def _up_to(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 def _confirmed_components(members: DataFrame, minhash: MinHash) -> DataFrame:
     """The components of the links that hold on the full sets.
 
-    A cluster that fills several chunks is first compared chunk by chunk, with a few pivots in
-    every chunk, which connects nearly all of a group of copies. Only what then lies outside the
-    cluster's largest component is compared with every chunk.
+    Each tile is compared within itself, and with a few pivots of its cluster, which connects nearly
+    all of a group of copies. Only what then lies outside the largest component visits other tiles.
     """
-    chunks = F.col("chunks")
-    is_pivot = part_of(F.col("size"), "doc_id", "cluster") < F.least(F.lit(_PIVOTS), chunks * 4)
-    tiles = F.when(is_pivot, _up_to(chunks)).otherwise(F.array(part_of(chunks, "doc_id")))
-    alone = members.withColumns({"label": F.col("doc_id"), "is_main": F.lit(False)})
-    components = connected_components(_tile_links(alone, tiles, minhash))
+    pivots = F.least(F.lit(_PIVOTS), 1 / F.col("load"))
+    is_pivot = part_of(F.col("size"), "doc_id", "cluster") < pivots
+    tiles = F.when(is_pivot, F.transform(_up_to("tiles"), _tile)).otherwise(F.array("tile"))
+    seated = members.withColumn("tile", F.explode(tiles)).withColumn("label", F.col("doc_id"))
+    components = connected_components(_tile_links(seated, minhash))
 
-    large = members.where(chunks > 1)
+    large = members.where("tiles > 1")
     large_rows = large.count()
     if not large_rows:
         return components
     large = large.join(components, large.doc_id == components.node, "left")
     large = large.withColumn("label", F.coalesce("parent", "doc_id"))
-    loads = large.groupBy("cluster", "label").agg(F.sum("load").alias("load"))
-    mains = loads.groupBy("cluster").agg(
-        F.max(F.struct("load", "label"))["label"].alias("main"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer_chunks"),
-    )
-    unsettled = large.join(settle(mains.where("outer_chunks > 0"), large_rows), "cluster")
-    is_main, outer = F.col("label") == F.col("main"), F.col("outer_chunks")
-    own = F.when(is_main, outer + part_of(chunks, "doc_id")).otherwise(part_of(outer, "doc_id"))
-    tiles = F.transform(
-        _up_to(F.when(is_main, outer).otherwise(outer + chunks)),
-        lambda other: F.least(own, other) * (outer + chunks) + F.greatest(own, other),
+    mains = (
+        large.groupBy("cluster", "label")
+        .count()
+        .groupBy("cluster")
+        .agg(F.max_by("label", "count").alias("main"), F.count("*").alias("labels"))
     )
-    more = _tile_links(unsettled.withColumn("is_main", is_main), tiles, minhash)
-    return connected_components(components.union(more))
-
+    mains = settle(mains.where("labels > 1"), large_rows)
+    if mains.isEmpty():
+        return components
+    unsettled = large.join(mains, "cluster")
+    visits = settle(_visits(unsettled, minhash), large_rows)
+    if visits.isEmpty():
+        return components
 
-def _up_to(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
+    guests = unsettled.drop("tile").join(visits, "doc_id")
+    sittings = guests.groupBy("tile").agg(F.ceil(F.sum("load")).alias("sittings"))
+    sittings = settle(sittings, large_rows)
+    guests = guests.join(sittings, "tile").withColumn("sitting", part_of(F.col("sittings"), "label", "doc_id"))
+    hosts = unsettled.join(sittings, "tile").withColumn("sitting", F.explode(_up_to("sittings")))
+    seated = guests.unionByName(hosts).withColumn("tile", F.xxhash64("tile", "sitting"))
+    return connected_components(components.union(_tile_links(seated, minhash)))
 
 
-def _tile_links(members: DataFrame, tiles: Column, minhash: MinHash) -> DataFrame:
+def _tile_links(seated: DataFrame, minhash: MinHash) -> DataFrame:
     """Within each tile, link the documents whose signatures match and whose sets are close."""
     part, whole = minhash.similarity
 
     def confirm(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_main", "ascending"), ("doc_id", "ascending")])
-        sets = tile["shingles"].combine_chunks()
+        tile = tile.sort_by("doc_id")
         sketches = minhash.sketches(tile["sketch"].combine_chunks())
-        sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        bounds = offsets(sizes)
-        shingles, vocabulary = pd.factorize(sets.flatten().to_numpy())
+        codes, _, bounds = minhash.shingles(tile["text"].combine_chunks())
+        shingles, bounds = _as_sets(pd.factorize(codes)[0], bounds)
+        sizes, holders = np.diff(bounds), np.bincount(shingles)
+        shareable = np.diff(offsets(holders[shingles] > 1)[bounds])
+
+        def is_close(probe: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+            return whole * common >= part * (sizes[probe] + sizes[others] - common)
 
         def is_linked(probes: np.ndarray, others: np.ndarray) -> np.ndarray:
             probe = probes[0]
             linked = minhash.collide(sketches[probe], sketches[others])
-            others = others[linked]
-            in_probe = np.zeros(len(vocabulary), np.int32)
-            in_probe[shingles[bounds[probe] : bounds[probe + 1]]] = 1
-            hits = in_probe[shingles[ranges(bounds[others], sizes[others])]]
-            common = run_sums(hits, offsets(sizes[others])).astype(np.int64)
-            linked[linked] = whole * common >= part * (sizes[probe] + sizes[others] - common)
+            linked &= is_close(probe, others, np.minimum(shareable[probe], shareable[others]))
+            if len(others := others[linked]):
+                in_probe = np.zeros(len(holders), bool)
+                in_probe[shingles[bounds[probe] : bounds[probe + 1]]] = True
+                hits = offsets(in_probe[shingles[ranges(bounds[others], sizes[others])]])
+                linked[linked] = is_close(probe, others, np.diff(hits[offsets(sizes[others])]))
             return linked
 
         labels = pd.factorize(tile["label"].to_numpy())[0]
         return link_within(tile["doc_id"].to_numpy(), np.array([0, len(tile)]), labels, is_linked)
 
-    needed = ["doc_id", "label", "is_main", "sketch", "shingles"]
-    rows = members.select("cluster", F.explode(tiles).alias("tile"), *needed)
-    return rows.groupBy("cluster", "tile").applyInArrow(confirm, LINKS)
+    rows = seated.select("tile", "doc_id", "label", "sketch", "text")
+    return rows.groupBy("tile").applyInArrow(confirm, LINKS)
+
+
+def _visits(unsettled: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``doc_id`` outside its cluster's main component, and each other ``tile`` it may link to.
+
+    With every set in order of rising frequency in the cluster, two sets can have no more in common
+    than either has left from their first common shingle on (Xiao et al., 2008). So a document has,
+    at each of its shingles, a largest size of set that it could still be linked with, its ``room``.
+    """
+    part, whole = minhash.similarity
+
+    def invert(tile: pa.Table) -> pa.Table:
+        codes, hashes, bounds = minhash.shingles(tile.sort_by("doc_id")["text"].combine_chunks())
+        codes, vocabulary = pd.factorize(codes)
+        named = np.zeros(len(vocabulary), np.int64)
+        named[codes] = hashes.view(np.int64) ^ tile["cluster"][0].as_py()
+        shingles, bounds = _as_sets(codes, bounds)
+        rows, counts = owners(bounds)[np.argsort(shingles)], np.bincount(shingles)
+        return pa.table(
+            {
+                "tile": np.full(len(named), tile["tile"][0].as_py()),
+                "shingle": named,
+                "holders": pa.ListArray.from_arrays(offsets(counts), rows.astype(np.int32)),
+            }
+        )
+
+    def prefixes(docs: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
+        lists = lists.sort_values(["total", "shingle"], ascending=False)
+        rows = np.concatenate([np.zeros(0, np.int32), *lists["holders"]])
+        posted = docs.sort_values("doc_id").iloc[rows].reset_index(drop=True)
+        posted["shingle"] = np.repeat(lists["shingle"].to_numpy(), [*map(len, lists["holders"])])
+        left = posted.groupby("doc_id").cumcount() + 1
+        posted["room"] = left * (part + whole) // part - posted["n_shingles"]
+        posted = posted[whole * posted["room"] >= part * posted["n_shingles"]]
+        loosest = {"tile": "min", "doc_id": "min", "n_shingles": "min", "room": "max"}
+        offers = posted.groupby("shingle", as_index=False).agg({**loosest, "label": "min", "last": "max"})
+        return pd.concat([posted[posted["asks"]], offers.assign(asks=False)])
+
+    tiles = unsettled.select("cluster", "tile", "doc_id", "text").groupBy("tile")
+    lists = settle(tiles.applyInArrow(invert, "tile long, shingle long, holders array<int>"))
+    totals = lists.groupBy("shingle").agg(F.sum(F.size("holders")).alias("total"))
+    shared = lists.join(settle(totals.where("total > 1")), "shingle")
+    docs = unsettled.selectExpr(
+        "tile", "doc_id", "n_shingles", "label", "label AS last", "label != main AS asks"
+    )
+    layout = docs.withColumns({"shingle": F.col("tile"), "room": F.col("tile")}).schema
+    posted = settle(docs.groupBy("tile").cogroup(shared.groupBy("tile")).applyInPandas(prefixes, layout))
+    could_link = F.expr(
+        "ask.shingle = offer.shingle AND ask.tile != offer.tile"
+        " AND ask.n_shingles <= offer.room AND offer.n_shingles <= ask.room"
+        " AND (ask.label != offer.label OR ask.label != offer.last)"
+    )
+    met = posted.where("asks").alias("ask").join(posted.where("NOT asks").alias("offer"), could_link)
+    return met.select("ask.doc_id", "offer.tile").distinct()

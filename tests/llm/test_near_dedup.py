@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import random
-import string
 from itertools import combinations
 
 import pytest
@@ -9,15 +8,23 @@ import pytest
 from lendloom.llm.components import connected_components
 from lendloom.llm.near_dedup import MinHash, near_duplicate_classes
 from lendloom.sources.scratch import small_table
-from tests.llm.corpus import ODD_TEXTS, docs_of, edited, prose, rows_of, text_of, words_of
-
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    colliding_words,
+    docs_of,
+    edited,
+    lowered,
+    prose,
+    rows_of,
+    text_of,
+    words_of,
+)
 
 
 def brute_force(rows, size):
     sets = {}
     for doc_id, text in rows:
-        words = words_of((text or "").translate(LOWER))
+        words = words_of(lowered(text))
         starts = range(max(len(words) - size + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + size]) for start in starts}
     component = {doc_id: doc_id for doc_id in sets}
@@ -72,3 +79,29 @@ def test_components_of_a_long_path_and_a_hub(spark):
     found = connected_components(small_table(spark, links, "node long, parent long"))
     hub = [(n, 200) for n in [*range(201, 260), 500]]
     assert rows_of(found) == [(n, 0) for n in range(1, 100)] + hub
+
+
+def test_links_are_confirmed_on_words_also_across_the_chunks_of_a_long_text(spark):
+    long = [word * 30 for word in prose("long", 20_000)]
+    texts = [f"x {word}" for word in colliding_words()] + [text_of(long), text_of(long[900:])]
+    rows = list(enumerate(texts))
+    assert rows_of(near_duplicate_classes(docs_of(spark, rows), MinHash(2))) == brute_force(rows, 2)
+
+
+def test_twice_the_pages_of_one_template_take_twice_the_comparisons(spark):
+    compared, template = spark.sparkContext.accumulator(0), prose("template", 100)
+
+    class Counting(MinHash):
+        def collide(self, left, right):
+            compared.add(len(right))
+            return super().collide(left, right)
+
+    totals = []
+    for pages in (600, 1_200):
+        rows = [(n, text_of(template, prose(n, 25))) for n in range(pages)]
+        rows += [(pages + n, rows[n][1] + " more") for n in range(5)]
+        found = near_duplicate_classes(docs_of(spark, rows), Counting(), tile_rows=50)
+        dropped = rows_of(found.where("NOT kept"), "doc_id", "component_id")
+        assert dropped == [(pages + n, n) for n in range(5)]
+        totals.append(compared.value - sum(totals))
+    assert totals[1] < 2.3 * totals[0]
