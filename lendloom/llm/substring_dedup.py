@@ -1,16 +1,17 @@
 """Removing repeated passages by relative Lempel-Ziv parsing against earlier documents.
 
-The corpus is its own reference, cut into blocks so that a phrase meets every block in which it
-could match, and no other:
+The corpus is its own reference, cut into blocks. Factoring every document against every block would
+be quadratic, so an index first tells each document which blocks can give it a factor:
 
 1. A window's *seed* is the smallest hash of the short word sequences in it, so equal windows have
-   equal seeds. A window whose seed is in no other document is a literal and stays where it is.
-2. The other windows travel to the block of their seed, consecutive ones together as a *phrase*.
-   Equal phrases are reduced to the earliest, and a crowded seed is split by its whole windows.
-3. Each block is indexed, and its phrases are factored greedily against those of earlier documents.
-   Factors of a window or more are duplicate spans, as are the matches across their boundaries.
-
-Hashes only route the phrases; factors are found on the words themselves.
+   equal seeds. A window whose seed is in no other document is a literal. What is left of a document
+   are its *stretches*, and any match of a window or more lies within one stretch on either side.
+2. The hash of each window of a stretch leads to the earliest stretch that has it, whose block the
+   stretch then visits. A block that very many visit is copied for each group of them.
+3. The visitors are factored greedily against the block, on their words. Each factor is extended to
+   its full length, and the windows across its boundary are checked for the next one.
+
+Hashes only choose the blocks. Every duplicate span is a factor that the parser has found.
 """
 
 from __future__ import annotations
@@ -24,22 +25,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendloom.llm.tables import documents, part_of, parts_for, settle, text_key
+from lendloom.llm.tables import attach, documents, part_of, parts_for, settle, text_key
 from lendloom.llm.text import (
+    WordChunk,
     Words,
+    gram_codes,
+    gram_hashes,
     offsets,
     owners,
-    range_hashes,
     ranges,
     run_starts,
     small_batches,
     strings,
+    word_chunks,
 )
-from lendloom.operators.joins import Lookup
 
-_PHRASE_WINDOWS = 48
 _REMEMBERED_SEEDS = 1 << 20
-_FACTORS = "array<struct<start: int, length: int, source_id: long>>"
+# A stretch visits a block whole, unless it is over so many times as long as what it may find there.
+_WHOLE_VISIT = 4
+_FACTORS = "doc_id long, text_key long, start long, length long, source_id long"
 
 
 def duplicate_spans(
@@ -49,40 +53,25 @@ def duplicate_spans(
     text_col: str = "text",
     block_words: int = 500_000,
 ) -> DataFrame:
-    """The stretches of at least ``window`` words that also stand in a document with a smaller id.
+    """Each text's factors: passages of ``window`` words or more that a smaller id has too.
 
-    A row has ``doc_id``, the ``text_key`` of its text, the ``start`` and ``length`` of a span in
-    words, and the ``source_id`` of an earlier document that holds it. Spans may overlap; together
-    they cover exactly the words of all such windows. Words are split at ASCII white space and
-    compared unchanged. ``block_words`` sizes the tasks and does not change what is covered.
+    A row has ``doc_id``, the ``text_key`` of its text, the ``start`` and ``length`` of a factor in
+    words, and the ``source_id`` of an earlier document that holds it. No factor lies within
+    another, but two may overlap at their boundary; together they cover exactly the words of all
+    repeated windows. Words are split at ASCII white space and compared unchanged. A factor ends
+    where a megabyte of a long text does. ``block_words`` does not change what is covered.
     """
     texts = documents(docs, id_col, text_col)
-    phrases = settle(_phrases(texts, _shared_seeds(texts, window), window))
-    phrases = _split_crowded(phrases, window, parts_for(block_words, 2 * window))
-    blocks = parts_for(phrases.agg(F.sum("length")).first()[0], block_words)
-    earliest = phrases.groupBy("seed", "digest", "phrase").agg(F.min("doc_id").alias("first_id"))
-    parsed = settle(
-        earliest.withColumn("block", part_of(blocks, "seed"))
-        .groupBy("block")
-        .applyInArrow(
-            lambda block: _parse_block(block, window),
-            f"seed long, digest long, first_id long, factors {_FACTORS}",
-        )
-    )
-    whole = F.array(F.struct(F.lit(0), "length", "first_id")).cast(_FACTORS)
-    factors = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("factors"))
-    return (
-        phrases.drop("phrase")
-        .join(parsed, ["seed", "digest"])
-        .select("doc_id", "text_key", "start", F.explode(factors).alias("factor"))
-        .select(
-            "doc_id",
-            "text_key",
-            (F.col("start") + F.col("factor.start")).alias("start"),
-            "factor.length",
-            "factor.source_id",
-        )
+    stretches = settle(_stretches(texts, _shared_seeds(texts, window), window).distinct())
+    seated = _seated(stretches, _sources(stretches, window), block_words)
+    factors = seated.groupBy("block", "copy").applyInArrow(
+        lambda block: parse_block(block, window), _FACTORS
     )
+    end = F.col("start") + F.col("length")
+    in_order = Window.partitionBy("doc_id", "text_key").orderBy("start", end.desc(), "source_id")
+    parsed_to = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    advancing = factors.withColumn("advances", end > F.coalesce(parsed_to, F.lit(0)))
+    return advancing.where("advances").drop("advances")
 
 
 def remove_repeats(
@@ -101,7 +90,7 @@ def remove_repeats(
 
     A null text has no words and stays null. A row without an id neither loses nor provides a
     passage. Rows that share an id are cut one by one, and not against each other. Texts are used
-    whole however long they are. Other columns pass through, except that the two counts replace
+    whole, a megabyte at a time. Other columns pass through, except that the two counts replace
     columns of their names, and an empty table gives an empty result.
     """
     spans = duplicate_spans(docs, window, id_col, text_col, block_words)
@@ -115,21 +104,28 @@ def remove_repeats(
         text.alias("text"),
         F.struct(docs["*"]).withField(text_col, F.lit("")).alias("row"),
     )
-    marked = rows.join(settle(cuts).hint("shuffle_hash"), ["doc_id", "text_key"], "left")
+    marked = attach(rows, cuts, ["doc_id", "text_key"])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = Words.of(batch["text"])
-            kept = ~_covered(words, batch["spans"])
-            left = (_joined if single_spaces else _in_place)(words, kept)
+        parts, n_removed = [], 0
+        for batch, chunk in _chunks(batches, 1):
+            words = chunk.words
+            kept = ~_covered(words, batch["spans"], chunk.first_word)
+            parts.append((_spaced if single_spaces else _in_place)(words, kept))
+            n_removed += np.diff(offsets(~kept)[words.first])
+            if chunk.goes_on:
+                continue
+            left = pc.binary_join_element_wise(*parts, "")
+            left = pc.ascii_rtrim(left, " ") if single_spaces else left
             yield pa.record_batch(
                 {
                     "row": batch["row"],
                     "text": pc.if_else(batch["text"].is_valid(), left, None),
-                    "n_words": words.counts,
-                    "n_removed": np.diff(offsets(~kept)[words.first]),
+                    "n_words": chunk.first_word + words.counts,
+                    "n_removed": n_removed,
                 }
             )
+            parts, n_removed = [], 0
 
     layout = rows.select("row", "text").schema.add("n_words", "long").add("n_removed", "long")
     done = marked.select("row", "text", "spans").mapInArrow(cut, layout)
@@ -138,20 +134,67 @@ def remove_repeats(
     return done.select(row.alias("row")).select("row.*")
 
 
-def _seed_runs(words: Words, window: int) -> tuple[np.ndarray, ...]:
-    """The runs of consecutive windows with one seed: their text, first word, number and seed."""
-    seed_words = min(window, 5 + window // 16)
-    hashes = words.hashes()
-    starts = np.arange(len(hashes) - seed_words + 1)
-    seeds, covered = range_hashes(hashes, starts, starts + seed_words), seed_words
+def parse_block(block: pa.Table, window: int) -> pa.Table:
+    """Factor a block's visitors greedily against those of its references that have smaller ids.
+
+    The index gives each window its first place among the references, which lie in order of id. The
+    parse goes to the next window that the index knows, and extends the match both ways word by
+    word. It resumes at the first window that reaches across the factor's end.
+    """
+    order = [(name, "ascending") for name in ("is_visitor", "doc_id", "text_key", "start")]
+    block = block.sort_by(order).combine_chunks().to_batches()[0]
+    words, marks = Words.of(block["text"]), np.arange(len(block) + 1)
+    # A mark of its own stands between any two stretches, so that no match runs past either's end.
+    codes = words.strings().dictionary_encode().indices.to_numpy() + len(marks)
+    codes, first = np.insert(codes, words.first, marks), words.first + marks
+    windows = pd.factorize(gram_codes(codes, window))[0]
+    earliest = np.flatnonzero(run_starts(np.maximum.accumulate(windows)))[windows]
+    row = owners(first)[: len(windows)]
+    ids, visiting = block["doc_id"].to_numpy()[row], np.array(block["is_visitor"])[row]
+    known = np.flatnonzero(visiting & ~visiting[earliest] & (ids[earliest] < ids))
+
+    factors, cursor = [], 0
+    while cursor < len(known):
+        place, source = known[cursor], earliest[known[cursor]]
+        ahead = _match_length(codes[place:], codes[source:])
+        behind = _match_length(codes[place - 1 :: -1], codes[source - 1 :: -1])
+        factors.append((place - behind, behind + ahead, ids[source]))
+        cursor = known.searchsorted(place + ahead - window + 1)
+    place, length, source_id = np.array(factors, np.int64).reshape(-1, 3).T
+    visitors = block.select(["doc_id", "text_key", "start"]).take(row[place])
+    start = visitors["start"].to_numpy() + place - first[row[place]] - 1
+    named = {name: visitors[name] for name in ("doc_id", "text_key")}
+    return pa.table({**named, "start": start, "length": length, "source_id": source_id})
+
+
+def _match_length(left: np.ndarray, right: np.ndarray) -> int:
+    """How many codes agree before the first that do not, of which there must be some."""
+    size = 32
+    while True:
+        size = min(4 * size, len(left), len(right))
+        differs = left[:size] != right[:size]
+        if differs[length := differs.argmax()]:
+            return length
+
+
+def _chunks(
+    batches: Iterable[pa.RecordBatch], window: int
+) -> Iterator[tuple[pa.RecordBatch, WordChunk]]:
+    """Each chunk of words with its rows. Every window of a text lies in exactly one."""
+    for batch in batches:
+        yield from ((batch[chunk.rows], chunk) for chunk in word_chunks(batch["text"], window - 1))
+
+
+def _windows(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The text, the first word and the seed of every window."""
+    covered = seed_words = min(window, 6 + window // 16)
+    seeds = gram_hashes(hashes, seed_words)
     while covered < window:
         step = min(covered - seed_words + 1, window - covered)
         seeds, covered = np.minimum(seeds[:-step], seeds[step:]), covered + step
     counts = np.maximum(words.counts - window + 1, 0)
-    starts, text = ranges(words.first[:-1], counts), owners(offsets(counts))
-    seeds = seeds[starts].view(np.int64)
-    fresh = np.flatnonzero(run_starts(seeds, text))
-    return text[fresh], starts[fresh], np.diff(fresh, append=len(seeds)), seeds[fresh]
+    starts = ranges(words.first[:-1], counts)
+    return owners(offsets(counts)), starts, seeds[starts].view(np.int64)
 
 
 class _RecentSeeds:
@@ -175,8 +218,10 @@ def post_seeds(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Re
     everywhere gathers about two postings a task. A seed that was forgotten is only posted again.
     """
     met, announced = _RecentSeeds(), _RecentSeeds()
-    for batch in small_batches(batches):
-        text, _, _, seeds = _seed_runs(Words.of(batch["text"]), window)
+    for batch, chunk in _chunks(batches, window):
+        text, _, seeds = _windows(chunk.words, chunk.words.strong_hashes(), window)
+        changes = run_starts(seeds, text)
+        text, seeds = text[changes], seeds[changes]
         order = np.argsort(seeds, kind="stable")
         order = order[run_starts(seeds[order], text[order])]
         seeds, ids = seeds[order], batch["doc_id"].to_numpy()[text[order]]
@@ -201,137 +246,126 @@ def _shared_seeds(texts: DataFrame, window: int) -> DataFrame:
     return settle(shared.groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")))
 
 
-def _phrases(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
-    """The words of each run of windows that has a shared seed, joined by single spaces."""
+def _stretches(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+    """The runs of windows with shared seeds: their ``start`` and ``length`` in words, and text."""
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, chunk in _chunks(batches, window):
+            words = chunk.words
+            text, starts, seeds = _windows(words, words.strong_hashes(), window)
+            is_shared = pd.Series(seeds).isin(batch["seeds"].flatten().to_numpy()).to_numpy()
+            text, starts = text[is_shared], starts[is_shared]
+            runs = np.flatnonzero(run_starts(starts - np.arange(len(starts)), text))
+            lengths = np.diff(runs, append=len(starts)) + window - 1
+            text, starts = text[runs], starts[runs]
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(text) for name in ("doc_id", "text_key")},
+                    "start": chunk.first_word + starts - words.first[text],
+                    "length": lengths,
+                    "text": _passages(words, starts, starts + lengths),
+                }
+            )
+
+    suspects = texts.join(shared.hint("shuffle_hash"), "doc_id").withColumn("text_key", text_key())
+    layout = "doc_id long, text_key long, start long, length long, text binary"
+    named = F.xxhash64("doc_id", "text_key", "start")
+    return suspects.mapInArrow(extract, layout).withColumn("stretch", named)
+
+
+def _passages(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    edges = zip(words.starts[starts].tolist(), words.ends[stops - 1].tolist())
+    return pa.array([words.symbols[start:stop].tobytes() for start, stop in edges], pa.binary())
+
+
+def _sources(stretches: DataFrame, window: int) -> DataFrame:
+    """For each ``stretch``, each earlier ``source`` that has the hash of some window first.
+
+    Those windows lie between the stretch's words ``low`` and ``high``.
+    """
+
+    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words.of(batch["text"])
-            runs = _seed_runs(words, window)
-            is_shared = np.isin(runs[3], batch["seeds"].flatten().to_numpy())
-            text, starts, counts, seeds = (values[is_shared] for values in runs)
-            pieces = -(-counts // _PHRASE_WINDOWS)
-            run, skipped = owners(offsets(pieces)), ranges(0 * pieces, pieces) * _PHRASE_WINDOWS
-            text, starts = text[run], starts[run] + skipped
-            lengths = np.minimum(counts[run] - skipped, _PHRASE_WINDOWS) + window - 1
-            data, bounds = words.spaced()
-            sizes = bounds[starts + lengths] - bounds[starts] - 1
+            hashes = words.strong_hashes()
+            text, starts, seeds = _windows(words, hashes, window)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(text),
-                    "text_key": batch["text_key"].take(text),
-                    "start": (starts - words.first[text]).astype(np.int32),
-                    "length": lengths.astype(np.int32),
-                    "seed": seeds[run],
-                    "phrase": strings(data[ranges(bounds[starts], sizes)], offsets(sizes)),
+                    "seed": seeds,
+                    "hash": gram_hashes(hashes, window)[starts].view(np.int64),
+                    **{name: batch[name].take(text) for name in ("doc_id", "stretch")},
+                    "place": starts - words.first[text],
                 }
             )
 
-    suspects = texts.join(shared.hint("shuffle_hash"), "doc_id").withColumn("text_key", text_key())
-    layout = "doc_id long, text_key long, start int, length int, seed long, phrase string"
-    return suspects.mapInArrow(extract, layout).withColumn("digest", F.xxhash64("phrase"))
-
-
-def _split_crowded(phrases: DataFrame, window: int, most: int) -> DataFrame:
-    """Break the phrases of a seed with too many different ones into windows, each its own seed."""
-    counts = phrases.groupBy("seed").agg(F.count_distinct("digest").alias("different"))
-    crowded = Lookup(counts.where(F.col("different") > most), ["seed"])
-    if crowded.is_empty:
-        return phrases
-    skipped = F.explode(F.sequence(F.lit(0), F.col("length") - window)).alias("skipped")
-    phrase = F.array_join(F.slice(F.split("phrase", " "), F.col("skipped") + 1, window), " ")
-    windows = crowded.restrict(phrases).select("*", skipped)
-    windows = windows.withColumns(
-        {"start": F.col("start") + F.col("skipped"), "length": F.lit(window), "phrase": phrase}
-    ).withColumns({"seed": F.xxhash64("phrase", "length"), "digest": F.xxhash64("phrase")})
-    return crowded.join(phrases, "left_anti").unionByName(windows.drop("skipped"))
-
-
-def _parse_block(block: pa.Table, window: int) -> pa.Table:
-    """Factor each phrase of a block against the phrases of documents with smaller ids."""
-    block = block.sort_by([("first_id", "ascending"), ("digest", "ascending")])
-    split = pc.split_pattern(block["phrase"].combine_chunks().cast(pa.large_binary()), " ")
-    bounds = offsets(split.value_lengths().to_numpy())
-    words = split.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
-    phrase = owners(bounds)
-    ids = block["first_id"].to_numpy()[phrase]
-    longest, source = _longest_matches(words, bounds[phrase + 1], ids, window)
-    starts = _greedy_factors(longest, bounds, window)
-    factors = pa.StructArray.from_arrays(
-        [
-            (starts - bounds[phrase[starts]]).astype(np.int32),
-            longest[starts].astype(np.int32),
-            source[starts],
-        ],
-        ["start", "length", "source_id"],
+    postings = stretches.mapInArrow(post, "seed long, hash long, doc_id long, stretch long, place long")
+    index = postings.groupBy("seed", "hash").agg(
+        F.min("doc_id").alias("first_id"),
+        F.max("doc_id").alias("last_id"),
+        F.min_by("stretch", "doc_id").alias("source"),
     )
-    per_phrase = pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), factors)
-    return block.select(["seed", "digest", "first_id"]).append_column("factors", per_phrase)
+    index = settle(index.where("first_id < last_id").drop("last_id"))
+    found = postings.join(index.hint("shuffle_hash"), ["seed", "hash"]).where("first_id < doc_id")
+    reach = F.min("place").alias("low"), (F.max("place") + window).alias("high")
+    return settle(found.groupBy("stretch", "source").agg(*reach))
 
 
-def _longest_matches(
-    words: np.ndarray, ends: np.ndarray, ids: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Index a block: the longest match with an earlier document at each word, and that document.
+def _seated(stretches: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
+    """The references and visitors of each ``block`` and ``copy``, some ``block_words`` in all."""
+    load = 2 * F.sum(F.col("high") - F.col("low"))
+    blocks = parts_for(stretches.agg(F.sum("length")).first()[0], block_words)
+    visits = sources.withColumn("block", part_of(blocks, "source"))
+    copies = visits.groupBy("block").agg(F.ceil(load / block_words).alias("copies"))
+    visits = visits.join(settle(copies, blocks), "block")
+    visits = visits.withColumn("copy", part_of(F.col("copies"), "stretch"))
 
-    Suffixes are put in classes by prefix doubling up to one window, then word by word for as long
-    as they still match. Words lie in order of id, so the first of a class is its earliest. A match
-    shorter than a window counts as none.
-    """
-    classes, length = words, 1
-    while length < window:
-        step = min(length, window - length)
-        classes = pd.factorize(classes[:-step] * len(words) + classes[step:])[0]
-        length += step
-    longest, source = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-    places = np.flatnonzero(np.arange(len(words)) + window <= ends)
-    classes = classes[places]
-    while len(places):
-        first = np.full(classes.max() + 1, len(words))
-        np.minimum.at(first, classes, places)
-        earliest = ids[first[classes]]
-        matched = earliest < ids[places]
-        longest[places[matched]], source[places[matched]] = length, earliest[matched]
-        goes_on = np.bincount(classes[matched], minlength=len(first))[classes] > 0
-        goes_on &= places + length < ends[places]
-        places = places[goes_on]
-        classes = pd.factorize(classes[goes_on] * len(words) + words[places + length])[0]
-        length += 1
-    return longest, source
-
-
-def _greedy_factors(longest: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
-    """Where the factors of a greedy parse begin, and the matches that reach over their ends.
-
-    All phrases advance together. A window that the parse jumps over lies either inside a factor
-    or across its end, so looking there makes the cover complete.
-    """
-    found = []
-    cursor, end = bounds[:-1], bounds[1:]
-    while len(cursor):
-        factors = cursor[longest[cursor] > 0]
-        boundary = factors + longest[factors]
-        across = boundary[:, None] - np.arange(window)[::-1].clip(1)
-        reach = across + longest[across]
-        furthest = np.take_along_axis(across, reach.argmax(axis=1)[:, None], axis=1)[:, 0]
-        found += [factors, furthest[reach.max(axis=1) > boundary]]
-        cursor = cursor + np.maximum(longest[cursor], 1)
-        cursor, end = cursor[cursor + window <= end], end[cursor + window <= end]
-    return np.sort(np.concatenate(found))
-
-
-def _covered(words: Words, spans: pa.Array) -> np.ndarray:
-    """Mark the words that lie in a span of their text."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, listed = Words.of(batch["text"]), batch["visits"]
+            text = owners(offsets(listed.value_lengths().to_numpy()))
+            block, copy, low, high = (part.to_numpy() for part in listed.flatten().flatten())
+            length = words.counts[text]
+            is_whole = (length <= _WHOLE_VISIT * (high - low)) | (length < high)
+            low, high = np.where(is_whole, 0, low), np.where(is_whole, length, high)
+            yield pa.record_batch(
+                {
+                    "block": block,
+                    "copy": copy,
+                    **{name: batch[name].take(text) for name in ("doc_id", "text_key")},
+                    "start": batch["start"].to_numpy()[text] + low,
+                    "text": _passages(words, words.first[text] + low, words.first[text] + high),
+                    "is_visitor": np.ones(len(text), bool),
+                }
+            )
+
+    wanted = visits.select(F.col("source").alias("stretch"), "block", "copy").distinct()
+    references = stretches.join(wanted, "stretch").select(
+        "block", "copy", "doc_id", "text_key", "start", "text", F.lit(False).alias("is_visitor")
+    )
+    visits = visits.groupBy("stretch", "block", "copy").agg(
+        F.struct("block", "copy", F.min("low"), F.max("high")).alias("visit")
+    )
+    visitors = stretches.join(visits.groupBy("stretch").agg(F.collect_list("visit").alias("visits")), "stretch")
+    return references.union(visitors.mapInArrow(cut, references.schema))
+
+
+def _covered(words: Words, spans: pa.Array, first_word: int) -> np.ndarray:
+    """Mark the words of a chunk that lie in a span of their text."""
     starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
-    starts = starts + np.repeat(words.first[:-1], spans.value_lengths().fill_null(0).to_numpy())
-    size = len(words.starts) + 1
-    changes = np.bincount(starts, minlength=size) - np.bincount(starts + lengths, minlength=size)
-    return np.cumsum(changes)[:-1] > 0
+    text = owners(offsets(spans.value_lengths().fill_null(0).to_numpy()))
+    opens, closes = (
+        np.bincount(
+            words.first[text] + (edge - first_word).clip(0, words.counts[text]),
+            minlength=len(words.starts) + 1,
+        )
+        for edge in (starts, starts + lengths)
+    )
+    return np.cumsum(opens - closes)[:-1] > 0
 
 
-def _joined(words: Words, kept: np.ndarray) -> pa.Array:
+def _spaced(words: Words, kept: np.ndarray) -> pa.Array:
     data, bounds = words.spaced(kept)
-    return pc.ascii_rtrim(strings(data, bounds[offsets(kept)[words.first]]), " ")
+    return strings(data, bounds[offsets(kept)[words.first]])
 
 
 def _in_place(words: Words, kept: np.ndarray) -> pa.Array:

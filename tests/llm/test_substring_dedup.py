@@ -94,3 +94,20 @@ def test_layout_other_columns_and_odd_ids_are_kept(strained):
 
 def test_an_empty_table(spark):
     assert remove_repeats(docs_of(spark, [])).collect() == []
+
+
+def test_a_copied_passage_is_one_factor_of_its_full_length(spark):
+    first, second = prose("first", 2_000), prose("second", 300)
+    rows = [(1, text_of(first[700:760])), (2, text_of(["x"], first)), (3, text_of(second))]
+    rows += [(n, text_of([f"a{n}"], first, [f"b{n}"], second)) for n in range(4, 40)]
+    spans = duplicate_spans(docs_of(spark, rows), 13, block_words=3_000)
+    copies = [span for n in range(4, 40) for span in [(n, 1, 2_000, 2), (n, 2_002, 300, 3)]]
+    assert rows_of(spans, "doc_id", "start", "length", "source_id") == [(2, 701, 60, 1), *copies]
+
+
+@pytest.mark.parametrize("single_spaces", [True, False])
+def test_texts_of_several_chunks_are_cut_as_a_whole(spark, single_spaces):
+    long = [word * 30 for word in prose("long", 24_000)]
+    rows = [(1, text_of(long[:9_000], ["x"], long[15_000:16_000])), (2, text_of(long))]
+    found = remove_repeats(docs_of(spark, rows), 13, single_spaces=single_spaces)
+    assert rows_of(found, "doc_id", "text", "n_words", "n_removed") == brute_force(rows, 13)
