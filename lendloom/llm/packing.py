@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.llm.tables import documents, part_of, parts_for, settle, text_key
-from lendloom.llm.text import Words, offsets, owners, range_hashes, ranges, small_batches
+from lendloom.llm.text import LOWER_CASE, mix, offsets, owners, ranges, run_sums, word_chunks
 
 _TIE_BREAKERS = ["doc_id", "piece", "text_key", "source", "cluster"]
 _PIECES = (
@@ -42,7 +42,8 @@ def pack_documents(
     A null source or cluster conflicts with nothing. A source takes a sequence for each of its
     pieces, so pack a corpus of few sources with a ``source_col`` of None. A null or blank text is
     one piece of no words with a null ``bin_id``. Rows without an id are left out, and a repeated
-    row is packed once. Other columns are ignored, and an empty table gives an empty result.
+    row is packed once. A long text is read a megabyte at a time. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     source = docs[source_col] if source_col else F.lit(None)
     cluster = docs[cluster_col] if cluster_col else F.lit(None)
@@ -55,7 +56,7 @@ def pack_documents(
     ).where("doc_id IS NOT NULL")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pieces(batch, capacity, not cluster_col) for batch in small_batches(batches))
+        return (_pieces(batch, capacity, not cluster_col) for batch in batches)
 
     pieces = settle(rows.mapInArrow(cut, _PIECES).distinct())
     shard = part_of(parts_for(pieces.count(), shard_pieces), "doc_id", "text_key", "piece")
@@ -125,23 +126,34 @@ def _bitmaps(values: pa.ChunkedArray) -> list[int]:
 
 
 def _pieces(batch: pa.RecordBatch, capacity: int, cluster_by_text: bool) -> pa.RecordBatch:
-    words = Words.of(batch["text"], lower=True)
+    n_words, last_bytes = np.zeros((2, len(batch)), np.int64)
+    digests, openings, full_ends = np.zeros(len(batch), np.uint64), [], []
+    for chunk in word_chunks(batch["text"], fold=LOWER_CASE):
+        words, text = chunk.words, owners(chunk.words.first)
+        number = ranges(np.full(len(words.counts), chunk.first_word), words.counts)
+        shift, place = chunk.first_byte - words.bounds[text], number % capacity
+        openings += (words.starts + shift)[place == 0].tolist()
+        full_ends += (words.ends + shift)[place == capacity - 1].tolist()
+        np.maximum.at(last_bytes[chunk.rows], text, words.ends + shift)
+        n_words[chunk.rows] += words.counts
+        if cluster_by_text:
+            placed = mix(words.strong_hashes() + number.view(np.uint64))
+            digests[chunk.rows] += run_sums(placed, words.first)
     clusters = batch["cluster"]
     if cluster_by_text:
-        digests = range_hashes(words.hashes(), words.first[:-1], words.first[1:])
         clusters = pa.array([f"{digest:016x}" for digest in digests.tolist()], pa.string())
-    counts = np.maximum(-(-words.counts // capacity), 1)
+    counts = np.maximum(-(-n_words // capacity), 1)
     text, piece = owners(offsets(counts)), ranges(0 * counts, counts)
-    first = words.first[text] + piece * capacity
-    sizes = np.minimum(words.first[text + 1] - first, capacity)
-    starts, ends = np.append(words.starts, 0)[first], np.append(0, words.ends)[first + sizes]
+    sizes = np.minimum(n_words[text] - piece * capacity, capacity)
+    starts, ends = np.zeros(len(text), np.int64), last_bytes[text]
+    starts[sizes > 0], ends[sizes == capacity] = openings, full_ends
     return pa.record_batch(
         {
             **{name: batch[name].take(text) for name in ("doc_id", "text_key", "source")},
             "cluster": clusters.take(text),
             "piece": piece,
             "n_tokens": sizes,
-            "first_byte": np.where(sizes > 0, starts - words.bounds[text], 0),
-            "n_bytes": np.where(sizes > 0, ends - starts, 0),
+            "first_byte": starts,
+            "n_bytes": ends - starts,
         }
     )

@@ -9,8 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, docs_of, prose, rows_of, text_of, words_
 BITS = st.sampled_from([0, 1, 2, 4])
 
 
-@given(st.lists(st.tuples(st.integers(1, 10), BITS, BITS), min_size=1, max_size=60))
-def test_each_item_takes_the_tightest_compatible_bin(items):
+def naive_packer(items):
     bins, wanted = [], []
     for size, source, cluster in items:
         fitting = [
@@ -23,7 +22,29 @@ def test_each_item_takes_the_tightest_compatible_bin(items):
         bins += [[]] * (chosen == len(bins))
         bins[chosen].append((size, source, cluster))
         wanted.append((chosen, -used))
-    assert best_fit(*zip(*items), 10) == wanted
+    return wanted
+
+
+@given(st.lists(st.tuples(st.integers(1, 10), BITS, BITS), min_size=1, max_size=60))
+def test_each_item_takes_the_tightest_compatible_bin(items):
+    assert best_fit(*zip(*items), 10) == naive_packer(items)
+
+
+def test_every_shard_is_packed_as_by_trying_all_its_bins(spark):
+    rows = [(n, text_of(prose(n % 90, 1 + n % 90 % 23)), f"s{n % 7}") for n in range(300)]
+    found = pack_documents(docs_of(spark, rows, "source string"), 10, shard_pieces=100).collect()
+    placed = {(row.doc_id, row.piece): (*divmod(row.bin_id, 2**32), row.offset) for row in found}
+    pieces = sorted(
+        (-len(words_of(text)[start : start + 10]), n, start // 10)
+        for n, text, _ in rows
+        for start in range(0, len(words_of(text)), 10)
+    )
+    shards = {shard for shard, *_ in placed.values()}
+    assert len(found) == len(pieces) and len(shards) > 3
+    for shard in shards:
+        own = [piece for piece in pieces if placed[piece[1:]][0] == shard]
+        wanted = naive_packer([(-size, 1 << n % 7, 1 << n % 90) for size, n, _ in own])
+        assert [placed[piece[1:]][1:] for piece in own] == wanted
 
 
 def test_conflicts_send_a_piece_past_the_tightest_bin(spark):
