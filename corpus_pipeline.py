@@ -16,8 +16,10 @@ from lendloom.llm.jobs import TOXIC_FROM
 from lendloom.llm.near_dedup import near_duplicate_classes
 from lendloom.llm.packing import pack_documents, with_piece_texts
 from lendloom.llm.substring_dedup import remove_repeats
-from lendloom.llm.tables import settle
+from lendloom.llm.tables import attach, settle
 from lendloom.llm.toxicity import ToxicityModel
+from lendloom.sources.files import read_parquet, write_parquet
+from lendloom.sources.paths import is_complete
 from lendloom.sources.tables import read_table
 
 PASSAGE_WORDS = 50
@@ -36,12 +38,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles have a similarity of 0.8.
 
-    Of several rows with that id, the one with the longest text stays.
+    Of several rows with that id, the one with the longest text stays, and of equally long ones the
+    first by its bytes. Only such rows are shuffled, as long as the list of dropped ids is small.
     """
-    kept = settle(near_duplicate_classes(docs).where("kept").select("doc_id"))
-    rows = _as_rows(docs).join(kept.hint("shuffle_hash"), "doc_id", "left_semi")
+    dropped = near_duplicate_classes(docs).where("NOT kept").select("doc_id")
+    rows = attach(_as_rows(docs).where("doc_id IS NOT NULL"), dropped, ["doc_id"], "left_anti")
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return rows.select("row.*")
     longest = Window.partitionBy("doc_id").orderBy(F.octet_length("row.text").desc(), "row.text")
-    return rows.withColumn("place", F.row_number().over(longest)).where("place = 1").select("row.*")
+    rivals = attach(rows, repeated, ["doc_id"], "left_semi")
+    winners = rivals.withColumn("place", F.row_number().over(longest)).where("place = 1")
+    others = attach(rows, repeated, ["doc_id"], "left_anti")
+    return others.select("row.*").union(winners.select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +72,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of the ids that hold an item of the folder's ``benchmark``, even edited."""
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = settle(leaks.select("doc_id").distinct())
-    return _as_rows(docs).join(leaked.hint("shuffle_hash"), "doc_id", "left_anti").select("row.*")
+    leaked = leaks.select("doc_id").distinct()
+    return attach(_as_rows(docs), leaked, ["doc_id"], "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its text and its place in a sequence of 1,024 words."""
+    """One row per piece of a document, with its text and its place in a sequence of 1,024 words.
+
+    A null or blank text is one piece without words or a sequence. Of equally long pieces, that of
+    the smaller id is placed first, and a repeated row is packed once.
+    """
     return with_piece_texts(pack_documents(docs), docs)
 
 
@@ -81,11 +94,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result as Parquet.
+
+    With a ``work_dir``, the results stay there under the names of their stages, and a later run
+    goes on after the last complete one. Give each input a ``work_dir`` of its own. Without one,
+    they lie in the shared folder until the application ends.
+    """
+    folders = [f"{work_dir}/{number}_{name}" for number, (name, _) in enumerate(STAGES, 1)]
+    complete = [n for n, folder in enumerate(folders, 1) if work_dir and is_complete(spark, folder)]
+    done = max(complete, default=0)
+    docs = read_parquet(spark, folders[done - 1]) if done else read_table(spark, sf_dir, "documents")
+    for folder, (_, apply_stage) in zip(folders[done:], STAGES[done:]):
+        docs = apply_stage(spark, docs, sf_dir)
+        docs = write_parquet(docs, folder) if work_dir else settle(docs)
     return docs
 
 
