@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from lendloom.llm.tables import settle
 from tests.llm.corpus import INSULTS, docs_of, prose, rows_of, text_of, words_of, write_folder
+from tests.support import physical_plan
 
 PASSAGE, ITEM, ORIGINAL = prose("passage", 60), prose("item", 30), prose("original", 300)
 CLEAN = {n: text_of(prose(n, 30 + n)) for n in range(100)}
@@ -67,3 +68,35 @@ def test_the_run_packs_the_words_that_are_left(spark, data_dir):
 @pytest.mark.parametrize("name, apply_stage", corpus_pipeline.STAGES)
 def test_an_empty_table(spark, data_dir, name, apply_stage):
     assert apply_stage(spark, docs_of(spark, [], COLUMNS), data_dir).collect() == []
+
+
+def test_of_several_texts_under_one_id_the_longest_stays(strained, data_dir):
+    rows = [(1, "b b", "s", 3), (1, "a a", "s", 3), (1, "c", "s", 1), (2, "d", "s", 1)]
+    left = corpus_pipeline.drop_near_duplicates(strained, docs_of(strained, rows, COLUMNS), data_dir)
+    assert rows_of(left, "doc_id", "text") == [(1, "a a"), (2, "d")]
+
+
+def test_a_short_list_of_dropped_ids_shuffles_no_text(spark, data_dir):
+    docs = settle(docs_of(spark, ROWS, COLUMNS))
+    plan = physical_plan(corpus_pipeline.drop_contaminated(spark, docs, data_dir))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_second_run_goes_on_after_the_finished_stages(spark, data_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(number):
+        def drop_one(spark, docs, sf_dir):
+            calls.append(number)
+            if calls == [0, 1, 2]:
+                raise RuntimeError("stopped")
+            return docs.where(docs.doc_id != number)
+
+        return f"drop_{number}", drop_one
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, range(4))))
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    for _ in range(2):
+        left = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+        assert rows_of(left, "doc_id")[0] == (4,) and calls == [0, 1, 2, 2, 3]
