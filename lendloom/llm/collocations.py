@@ -44,7 +44,8 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _LINE_FEED = 10
 _FOLD = np.where(np.isin(np.arange(256), list(_BREAKS)), np.uint8(_LINE_FEED), LOWER_CASE)
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
+_PACKED_AT_ONCE = 1 << 15
 _BYTES_PER_WORD = 6
 _PROBE_WORDS_PER_ROUTE = 5_000
 _MOST_CROWDED = 250_000
@@ -58,7 +59,7 @@ def phrase_counts(
     max_words: int = 4,
     text_col: str = "text",
     lang_col: str | None = "lang",
-    route_words: int = 1_000_000,
+    route_words: int = 750_000,
 ) -> DataFrame:
     """``lang``, ``phrase``, ``n_words`` and ``count`` of all that occurs ``min_count`` times.
 
@@ -86,12 +87,13 @@ def phrase_counts(
         for batch in batches:
             for vocabulary, suffixes in _suffixes(batch, max_words):
                 routed = _routed(vocabulary, suffixes, known, routes, batch["home"][0].as_py())
-                yield _blocks(vocabulary, *routed)
+                for start in range(0, len(routed[0]), _PACKED_AT_ONCE):
+                    yield _blocks(vocabulary, *(x[start : start + _PACKED_AT_ONCE] for x in routed))
 
     homed = texts.withColumn("home", part_of(routes, F.spark_partition_id()))
     counted = homed.mapInArrow(route, _BLOCKS).groupBy("route")
     counted = counted.applyInArrow(
-        lambda blocks: _count_route(blocks, min_count, max_words), "words array<binary>, count long"
+        lambda blocks: _count_route(blocks, min_count), "words array<binary>, count long"
     )
     spelled = F.col("words").cast("array<string>")
     totals = counted.groupBy(
@@ -270,16 +272,24 @@ def _blocks(
     )
 
 
-def _count_route(blocks: pa.Table, min_count: int, max_words: int) -> pa.Table:
-    """The frequent phrases that are whole in a route, and its share of each crowded one."""
-    blocks = {name: blocks[name].combine_chunks() for name in blocks.column_names}
+def _opened(blocks: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The suffixes of some blocks, as codes of one vocabulary."""
     spelled = pc.split_pattern(blocks["words"].cast(pa.large_binary()), " ")
     vocabulary, codes = _encoded(spelled.flatten())
-    leads, weights = unpacked(blocks["leads"], np.int16), unpacked(blocks["weights"], np.uint32)
-    sizes = pc.binary_length(blocks["leads"]).to_numpy() // leads.itemsize
-    first = np.repeat(spelled.offsets.to_numpy()[:-1], sizes)
-    local = unpacked(blocks["suffixes"], np.uint16).reshape(-1, max_words + 1)
-    suffixes, tables = np.column_stack([np.abs(leads), codes[local + first[:, None]]]), []
+    sizes = pc.binary_length(blocks["leads"]).to_numpy() // np.int16().itemsize
+    first = np.repeat(spelled.offsets.to_numpy()[:-1], sizes)[:, None]
+    return vocabulary, codes[first + unpacked(blocks["suffixes"], np.uint16).reshape(len(first), -1)]
+
+
+def _count_route(blocks: pa.Table, min_count: int) -> pa.Table:
+    """The frequent phrases that are whole in a route, and its share of each crowded one."""
+    vocabularies, suffixes = zip(*map(_opened, blocks.to_batches(len(blocks) // 8 + 1)))
+    vocabulary, codes = _encoded(*vocabularies)
+    firsts = offsets([len(words) for words in vocabularies])
+    suffixes = np.concatenate([codes[first:][part] for first, part in zip(firsts, suffixes)])
+    leads = unpacked(blocks["leads"].combine_chunks(), np.int16)
+    weights = unpacked(blocks["weights"].combine_chunks(), np.uint32)
+    suffixes, tables = np.column_stack([np.abs(leads), suffixes]), []
     for chosen, least in [(leads > 0, min_count), (leads < 0, 1)]:
         rows = suffixes[chosen]
         pointers, counts = count_prefixes(rows, weights[chosen].astype(np.int64), max(least, 1))
