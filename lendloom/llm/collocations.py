@@ -2,8 +2,8 @@
 
 Every word begins a suffix, which is cut at the longest phrase and routed by its leading words, so
 that all occurrences of a phrase meet in one route. There the pointers to the suffixes are
-partitioned three ways around a pivot word (Bentley and Sedgewick, 1997). An equal partition moves on
-to the next word, and its size is the count of a phrase. A partition that is too small to hold a
+partitioned three ways around a pivot word (Bentley and Sedgewick, 1997). An equal partition moves
+on to the next word, and its size is the count of a phrase. A partition that is too small to hold a
 frequent phrase is abandoned unsorted.
 
 Leading words that would overfill a route are *crowded*. Their suffixes are routed by one word more,
@@ -73,7 +73,7 @@ def phrase_counts(
     and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    lang = F.coalesce(docs[lang_col].cast("string") if lang_col else F.lit(None), F.lit(UNDETERMINED))
+    lang = F.coalesce(*([docs[lang_col].cast("string")] if lang_col else []), F.lit(UNDETERMINED))
     # A language leads its suffixes as one more word, spelled so that it holds no space.
     texts = docs.select(
         F.concat(F.lit("."), F.hex(lang)).alias("lang"), docs[text_col].cast("string").alias("text")
@@ -179,7 +179,7 @@ def _suffixes(batch: pa.RecordBatch, max_words: int) -> Iterator[tuple[pa.Array,
         text = owners(words.first)
         breaks = np.searchsorted(words.starts, np.flatnonzero(words.symbols == _LINE_FEED))
         piece = text + np.cumsum(np.bincount(breaks, minlength=len(text) + 1))[:-1]
-        piece, following = np.pad(piece, (0, max_words)), np.pad(codes[len(langs) :], (0, max_words))
+        piece, following = (np.pad(x, (0, max_words)) for x in (piece, codes[len(langs) :]))
         columns = [
             following[depth : depth + own] * (piece[depth : depth + own] == piece[:own])
             for depth in range(max_words)
@@ -278,7 +278,8 @@ def _opened(blocks: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     vocabulary, codes = _encoded(spelled.flatten())
     sizes = pc.binary_length(blocks["leads"]).to_numpy() // np.int16().itemsize
     first = np.repeat(spelled.offsets.to_numpy()[:-1], sizes)[:, None]
-    return vocabulary, codes[first + unpacked(blocks["suffixes"], np.uint16).reshape(len(first), -1)]
+    local = unpacked(blocks["suffixes"], np.uint16).reshape(len(first), -1)
+    return vocabulary, codes[first + local]
 
 
 def _count_route(blocks: pa.Table, min_count: int) -> pa.Table:

@@ -110,7 +110,8 @@ class LanguageModel:
         arrays = zip(*(rows[name] for name in Automaton._fields))
         automata = [Automaton(*(part.values.to_numpy() for part in parts)) for parts in arrays]
         self.table, self.languages = table, rows["lang"].to_pylist()
-        self.automata = table.sparkSession.sparkContext.broadcast((automata, rows["size"].to_numpy()))
+        context = table.sparkSession.sparkContext
+        self.automata = context.broadcast((automata, rows["size"].to_numpy()))
 
     @classmethod
     def fit(
@@ -218,10 +219,12 @@ def references(
     given = chosen.where(F.col("rank") <= max_rows).select(
         "lang", "rank", F.posexplode("passages").alias("turn", "passage")
     )
-    before = F.sum(F.length("passage")).over(same_lang.orderBy("turn", "rank")) - F.length("passage")
+    length = F.length("passage")
+    before = F.sum(length).over(same_lang.orderBy("turn", "rank")) - length
     needed = given.withColumn("before", before).where(F.col("before") < size)
     in_turn = F.array_sort(F.collect_list(F.struct("before", "passage")))["passage"]
-    return needed.groupBy("lang").agg(F.left(F.array_join(in_turn, ""), F.lit(size)).alias("reference"))
+    reference = F.left(F.array_join(in_turn, ""), F.lit(size))
+    return needed.groupBy("lang").agg(reference.alias("reference"))
 
 
 def code_lengths(

@@ -99,11 +99,11 @@ class MinHash:
                 for start in range(0, len(words) + 1, _HASHED_AT_ONCE)
             ]
         )
-        is_inside = np.ones(len(words), bool)
-        is_inside[np.cumsum(counts + missing)[counts > 0, None] - np.arange(1, self.shingle_words)] = 0
+        is_inside, counts = np.ones(len(words), bool), counts + missing
+        is_inside[np.cumsum(counts)[counts > 0, None] - np.arange(1, self.shingle_words)] = False
         is_inside = is_inside[: len(hashes)]
         codes = gram_codes(words, self.shingle_words, room=len(texts))[is_inside]
-        return codes, hashes[is_inside], offsets((counts + missing - self.shingle_words + 1).clip(0))
+        return codes, hashes[is_inside], offsets((counts - self.shingle_words + 1).clip(0))
 
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A row per set. Each value also encodes its coordinate, so it names one posting list."""
@@ -298,7 +298,8 @@ def _confirmed_components(members: DataFrame, minhash: MinHash) -> DataFrame:
     guests = unsettled.drop("tile").join(visits, "doc_id")
     sittings = guests.groupBy("tile").agg(F.ceil(F.sum("load")).alias("sittings"))
     sittings = settle(sittings, large_rows)
-    guests = guests.join(sittings, "tile").withColumn("sitting", part_of(F.col("sittings"), "label", "doc_id"))
+    guests = guests.join(sittings, "tile")
+    guests = guests.withColumn("sitting", part_of(F.col("sittings"), "doc_id"))
     hosts = unsettled.join(sittings, "tile").withColumn("sitting", F.explode(_up_to("sittings")))
     seated = guests.unionByName(hosts).withColumn("tile", F.xxhash64("tile", "sitting"))
     return connected_components(components.union(_tile_links(seated, minhash)))
@@ -369,8 +370,10 @@ def _visits(unsettled: DataFrame, minhash: MinHash) -> DataFrame:
         left = posted.groupby("doc_id").cumcount() + 1
         posted["room"] = left * (part + whole) // part - posted["n_shingles"]
         posted = posted[whole * posted["room"] >= part * posted["n_shingles"]]
-        loosest = {"tile": "min", "doc_id": "min", "n_shingles": "min", "room": "max"}
-        offers = posted.groupby("shingle", as_index=False).agg({**loosest, "label": "min", "last": "max"})
+        # The tile offers each shingle once, on the loosest terms of any document that has it.
+        lowest = dict.fromkeys(["tile", "doc_id", "n_shingles", "label"], "min")
+        loosest = lowest | {"room": "max", "last_label": "max"}
+        offers = posted.groupby("shingle", as_index=False).agg(loosest)
         return pd.concat([posted[posted["asks"]], offers.assign(asks=False)])
 
     tiles = unsettled.select("cluster", "tile", "doc_id", "text").groupBy("tile")
@@ -378,14 +381,15 @@ def _visits(unsettled: DataFrame, minhash: MinHash) -> DataFrame:
     totals = lists.groupBy("shingle").agg(F.sum(F.size("holders")).alias("total"))
     shared = lists.join(settle(totals.where("total > 1")), "shingle")
     docs = unsettled.selectExpr(
-        "tile", "doc_id", "n_shingles", "label", "label AS last", "label != main AS asks"
+        "tile", "doc_id", "n_shingles", "label", "label AS last_label", "label != main AS asks"
     )
     layout = docs.withColumns({"shingle": F.col("tile"), "room": F.col("tile")}).schema
-    posted = settle(docs.groupBy("tile").cogroup(shared.groupBy("tile")).applyInPandas(prefixes, layout))
+    by_tile = docs.groupBy("tile").cogroup(shared.groupBy("tile"))
+    posted = settle(by_tile.applyInPandas(prefixes, layout))
     could_link = F.expr(
         "ask.shingle = offer.shingle AND ask.tile != offer.tile"
         " AND ask.n_shingles <= offer.room AND offer.n_shingles <= ask.room"
-        " AND (ask.label != offer.label OR ask.label != offer.last)"
+        " AND (ask.label != offer.label OR ask.label != offer.last_label)"
     )
-    met = posted.where("asks").alias("ask").join(posted.where("NOT asks").alias("offer"), could_link)
-    return met.select("ask.doc_id", "offer.tile").distinct()
+    asks, offers = posted.where("asks").alias("ask"), posted.where("NOT asks").alias("offer")
+    return asks.join(offers, could_link).select("ask.doc_id", "offer.tile").distinct()

@@ -117,9 +117,9 @@ def end_digests(trie: PrefixTrie) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some)
 
     ends = trie.ends.repartition(*NODE).sortWithinPartitions(*NODE, F.col("members")[0])
-    ends = ends.select(*NODE, F.array_join(F.col("members").cast("array<string>"), ",").alias("ids"))
+    ends = ends.selectExpr(*NODE, "array_join(CAST(members AS array<string>), ',') AS ids")
     found = ends.mapInArrow(in_batches, "conv_id long, depth long, ends_sha256 string")
-    return trie.nodes.join(found, NODE, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+    return trie.nodes.join(found, NODE, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
 class Parentheses:
@@ -140,7 +140,7 @@ class Parentheses:
             tree[self.width : self.width + len(self.base)] = self.base + in_block
             level = self.width
             while level := level // 2:
-                tree[level : 2 * level] = extreme(tree[2 * level : 4 * level].reshape(-1, 2), axis=1)
+                tree[level : 2 * level] = extreme(tree[2 * level : 4 * level].reshape(-1, 2), 1)
 
     def find_close(self, places: np.ndarray) -> np.ndarray:
         """The partner of each opening parenthesis: the next place with the excess before it."""
@@ -291,6 +291,7 @@ def _merged(parts: DataFrame) -> PrefixTrie:
 
     inner, outer = parts.where("spine IS NULL"), spines.where("NOT is_inherited")
     nodes = inner.unionByName(outer, allowMissingColumns=True)
-    nodes = named(nodes, "spine_parent", "parent_conv_id").select(*NODE, "parent_conv_id", *_FIGURES)
+    nodes = named(nodes, "spine_parent", "parent_conv_id")
+    nodes = nodes.select(*NODE, "parent_conv_id", *_FIGURES)
     ends = named(parts.where(F.size("members") > 0), "node", "conv_id")
     return PrefixTrie(nodes, ends.select(*NODE, "members"))

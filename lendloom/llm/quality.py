@@ -34,7 +34,8 @@ class QualityModel:
     def __init__(
         self, spark: SparkSession, vectors: Broadcast, layers: list[np.ndarray], temperature: float
     ):
-        self.spark, self.vectors, self.layers, self.temperature = spark, vectors, layers, temperature
+        self.spark, self.vectors = spark, vectors
+        self.layers, self.temperature = layers, temperature
 
     @classmethod
     def fit(
@@ -77,7 +78,8 @@ class QualityModel:
 
     def save(self, path: str) -> None:
         """Store the model as a Parquet table."""
-        save_arrays(self.spark, [self.vectors.value, *self.layers, np.array(self.temperature)], path)
+        arrays = [self.vectors.value, *self.layers, np.array(self.temperature)]
+        save_arrays(self.spark, arrays, path)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is of good quality; a long one is pooled in chunks.

@@ -146,7 +146,8 @@ WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000
 
 REPEATED_LINES = r"""
 WITH docs AS (
-    SELECT doc_id, row_number() OVER () AS row_no, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT doc_id, row_number() OVER () AS row_no,
+        string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS (
     SELECT doc_id, row_no, place, line, translate(

@@ -298,7 +298,8 @@ def _sources(stretches: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    postings = stretches.mapInArrow(post, "seed long, hash long, doc_id long, stretch long, place long")
+    layout = "seed long, hash long, doc_id long, stretch long, place long"
+    postings = stretches.mapInArrow(post, layout)
     index = postings.groupBy("seed", "hash").agg(
         F.min("doc_id").alias("first_id"),
         F.max("doc_id").alias("last_id"),
@@ -345,8 +346,8 @@ def _seated(stretches: DataFrame, sources: DataFrame, block_words: int) -> DataF
     visits = visits.groupBy("stretch", "block", "copy").agg(
         F.struct("block", "copy", F.min("low"), F.max("high")).alias("visit")
     )
-    visitors = stretches.join(visits.groupBy("stretch").agg(F.collect_list("visit").alias("visits")), "stretch")
-    return references.union(visitors.mapInArrow(cut, references.schema))
+    visits = visits.groupBy("stretch").agg(F.collect_list("visit").alias("visits"))
+    return references.union(stretches.join(visits, "stretch").mapInArrow(cut, references.schema))
 
 
 def _covered(words: Words, spans: pa.Array, first_word: int) -> np.ndarray:

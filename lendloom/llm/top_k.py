@@ -29,7 +29,7 @@ _DEPTHS = (0.5, 0.875, 0.97, 1.0)
 _QUERIES_AT_ONCE = 32
 # Enough for any sum of products of doubles.
 _WIDE_BYTES = 264
-_LEADERS = pa.schema({**dict.fromkeys(["query_id", "vec_id", "score"], "int64"), "beyond": "binary"})
+_LEADERS = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "int64", "beyond": "binary"})
 
 
 def quantise(vector: Column, scale: int = 256) -> Column:

@@ -75,8 +75,8 @@ class ToxicityModel:
                 total += np.rint(weights / _UNIT).astype(np.int64)
             return total
 
-        dealt = sample.withColumn("shard", part_of(parts_for(chars, _SHARD_CHARS), "doc_id", "label"))
-        dealt = dealt.repartitionById(FIT_TASKS, F.col("shard").cast("int"))
+        shard = part_of(parts_for(chars, _SHARD_CHARS), "doc_id", "label").cast("int")
+        dealt = sample.withColumn("shard", shard).repartitionById(FIT_TASKS, "shard")
         dealt = dealt.sortWithinPartitions("shard", "doc_id")
         weights = summed_counts(dealt, train, 1 << SLOT_BITS) * _UNIT
         return cls(spark, weights * ratios.value, prior + weights[0])

@@ -36,7 +36,8 @@ def brute_force(rows, min_count, top):
             for (other, longer), f in candidates.items()
             if 100 * f >= 80 * a
         ):
-            parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            cuts = range(1, len(words))
+            parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in cuts]
             left, right = min(parts, key=lambda part: 2_000_000 * a // sum(part))
             row = phrase, a, left, right, counts[lang, ()], 2_000_000 * a // (left + right)
             scored.setdefault(lang, []).append(row)
@@ -47,11 +48,12 @@ def brute_force(rows, min_count, top):
 
 def corpus():
     """Few words with every kind of gap, fixed phrases, overlapping repeats and odd languages."""
-    chance = random.Random(8)
-    words = ["of", "OF", "the", "É", "é", "￿", "\U0001f600", "a\xa0b", "new york city", "ad hoc"]
+    pick = random.Random(8).choice
+    words = ["of", "OF", "the", "É", "é", "\uffff", "\U0001f600", "a\xa0b"]
+    words += ["new york city", "ad hoc"]
     gaps = [" "] * 30 + ["\t", "  ", *".,;:!?\n\x0b\x0c\r"]
-    texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(n)) for n in range(150)]
-    rows = [(n, text, chance.choice(["en", "x y", "", None, "und"])) for n, text in enumerate(texts)]
+    texts = ["".join(pick(words) + pick(gaps) for _ in range(n)) for n in range(150)]
+    rows = [(n, text, pick(["en", "x y", "", None, "und"])) for n, text in enumerate(texts)]
     rows += [(None, f"x {word}", "en") for word in colliding_words() * 4]
     return [*rows, rows[-20], *((200, text, "odd") for text in ODD_TEXTS)]
 

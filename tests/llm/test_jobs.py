@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import pyarrow as pa
 import pytest
 
@@ -15,6 +17,8 @@ DEFINED = {
     jobs.url_verdicts: sql.URL_VERDICTS,
     jobs.archived_pages: sql.ARCHIVED_PAGES,
     jobs.nearest_embeddings: sql.NEAREST_EMBEDDINGS,
+    jobs.language_collocations: sql.LANGUAGE_COLLOCATIONS,
+    jobs.repeated_lines: sql.REPEATED_LINES,
 }
 
 
@@ -55,6 +59,19 @@ def test_quality_of_held_out_documents(spark, sample_dir):
     assert ((rows.score - rows.quality) ** 2).mean() < 0.02
 
 
+@pytest.mark.parametrize(
+    "job, folds, fold",
+    [(jobs.document_languages, 4, 2), (jobs.toxicity_scores, 4, 2), (jobs.quality_scores, 3, 1)],
+)
+def test_held_out_answers_change_nothing(spark, sample_dir, tmp_path, job, folds, fold):
+    docs, labels = (query(sample_dir, f"FROM {t}").to_pandas() for t in ("documents", "labels"))
+    hidden = [n for n in docs.doc_id if crc32(str(n).encode()) % folds == fold]
+    docs.loc[docs.doc_id.isin(hidden), ["lang", "source"]] = "other"
+    labels.loc[labels.doc_id.isin(hidden), ["toxic", "quality"]] ^= 1
+    flipped = write_folder(tmp_path, documents=pa.table(docs), labels=pa.table(labels))
+    assert_same(job(spark, flipped), job(spark, sample_dir))
+
+
 def test_leaks_are_the_documents_that_hold_an_item(spark, sample_dir):
     holding = "FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
     wanted = query(sample_dir, f"SELECT DISTINCT doc_id, item_id {holding}")

@@ -30,16 +30,19 @@ def brute_force(rows, min_chars, min_docs, keeper):
 
 
 def corpus():
-    """A line that is everywhere, lines around both limits, and spellings that are or aren't equal."""
+    """A line that is everywhere, lines around both limits, and spellings that may be equal."""
     chance = random.Random(7)
     pool = [text_of(prose(n, 9)) for n in range(150)] + ["", "é" * 39, "é" * 40, "É" * 40]
-    pool += ["\U0001f600" * 39, "\xa0" + COMMON, f"\t {COMMON.upper()}\r", f"É{COMMON}", f"É{COMMON.upper()}"]
+    pool += ["\U0001f600" * 39, "\xa0" + COMMON, f"\t {COMMON.upper()}\r"]
+    pool += [f"É{COMMON}", f"É{COMMON.upper()}"]
     texts = ["\n".join([*chance.choices(pool, k=n % 9), COMMON]) for n in range(250)]
     texts += ["\n".join(pool[-9:]) + "\n"] * 5 + ["\n".join([pool[0]] * 9), *ODD_TEXTS]
-    texts.append("\n".join(COMMON if n % 1_000 in (63, 64, 500) else str(n) for n in range(200_000)))
+    long = (COMMON if n % 1_000 in (63, 64, 500) else str(n) for n in range(200_000))
+    texts.append("\n".join(long))
     chance.shuffle(texts)
     rows = list(enumerate(texts, -5))
-    return [*rows, rows[9], (rows[9][0], f"other\n{COMMON}"), (None, COMMON), *[(999, "x" * 50)] * 6]
+    rows += [rows[9], (rows[9][0], f"other\n{COMMON}"), (None, COMMON)]
+    return rows + [(999, "x" * 50)] * 6
 
 
 @pytest.mark.parametrize("min_chars, min_docs, keeper", [(40, 5, max), (0, 2, min)])

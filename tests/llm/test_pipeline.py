@@ -72,7 +72,8 @@ def test_an_empty_table(spark, data_dir, name, apply_stage):
 
 def test_of_several_texts_under_one_id_the_longest_stays(strained, data_dir):
     rows = [(1, "b b", "s", 3), (1, "a a", "s", 3), (1, "c", "s", 1), (2, "d", "s", 1)]
-    left = corpus_pipeline.drop_near_duplicates(strained, docs_of(strained, rows, COLUMNS), data_dir)
+    docs = docs_of(strained, rows, COLUMNS)
+    left = corpus_pipeline.drop_near_duplicates(strained, docs, data_dir)
     assert rows_of(left, "doc_id", "text") == [(1, "a a"), (2, "d")]
 
 
