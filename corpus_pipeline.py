@@ -20,7 +20,7 @@ from lendloom.llm.tables import attach, settle
 from lendloom.llm.toxicity import ToxicityModel
 from lendloom.sources.files import read_parquet, write_parquet
 from lendloom.sources.paths import is_complete
-from lendloom.sources.tables import read_table
+from lendloom.sources.tables import read_table, table_path
 
 PASSAGE_WORDS = 50
 
@@ -104,7 +104,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     folders = [f"{work_dir}/{number}_{name}" for number, (name, _) in enumerate(STAGES, 1)]
     complete = [n for n, folder in enumerate(folders, 1) if work_dir and is_complete(spark, folder)]
     done = max(complete, default=0)
-    docs = read_parquet(spark, folders[done - 1]) if done else read_table(spark, sf_dir, "documents")
+    docs = read_parquet(spark, folders[done - 1] if done else table_path(sf_dir, "documents"))
     for folder, (_, apply_stage) in zip(folders[done:], STAGES[done:]):
         docs = apply_stage(spark, docs, sf_dir)
         docs = write_parquet(docs, folder) if work_dir else settle(docs)
