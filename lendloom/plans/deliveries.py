@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,19 +11,27 @@ from pyspark.sql import functions as F
 from lendloom.layouts import CUSTOMER, DATE, FEEDS, ddl
 from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import select_features, stack
-from lendloom.plans.bronze import land_feeds
 from lendloom.plans.gold import GOLD, GOLD_INPUTS, GoldFit, read_gold
 from lendloom.plans.refresh import Lake
 from lendloom.plans.silver import build_silver
-from lendloom.session import in_parallel
+from lendloom.session import ROWS_PER_FILE, in_parallel, setting, side_by_side
 from lendloom.sources.feeds import LINE_END, export_feed
-from lendloom.sources.files import read_parquet, replace_folders, write_parquet, write_partitioned
+from lendloom.sources.files import (
+    read_csv,
+    read_parquet,
+    replace_folders,
+    write_parquet,
+    write_partitioned,
+)
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.paths import is_complete, list_paths
 from lendloom.sources.scratch import small_table, stage
+from lendloom.sources.sorted_table import Wanted
 from lendloom.sources.tables import Bronze
 
 _OWNER = "_owner"
+_BUCKET = "customer_bucket"
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DeliveredLake:
@@ -31,11 +40,19 @@ class DeliveredLake:
     A delivery begins by storing the list of its files, and ends by storing a receipt. Each step
     between the two writes the same thing to the same place however often it runs, so a delivery
     that was stopped is simply done again. The lake takes one writer at a time.
+
+    A delivery costs what its customers need, not what the lake holds. Bronze and silver lie in
+    files sorted by customer. Gold stays a plain table with a folder per date, within which the
+    first build makes as many buckets of customers as give each about one file.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self.lake = spark, root, Lake.under(root)
-        self.silver = MergeTable(spark, self.lake.silver, [_OWNER])
+        self.silver = MergeTable(spark, self.lake.silver, [_OWNER], sorted_by=CUSTOMER)
+        self.bronze = {
+            feed: MergeTable(spark, f"{self.lake.bronze}/{feed}", [], sorted_by=CUSTOMER)
+            for feed in FEEDS
+        }
 
     def deliveries(self) -> int:
         """How many deliveries have been begun."""
@@ -64,23 +81,40 @@ class DeliveredLake:
     def _deliver(self, lines: DataFrame, number: int) -> None:
         spark = self.spark
         files = read_parquet(spark, self._path(number, "files"))
-        delivered = Lookup(files.select("file_id"), ["file_id"]).restrict(lines)
-        exports = {feed: self._path(number, f"csv/{feed}") for feed in FEEDS}
-        in_parallel(spark, lambda feed: export_feed(delivered, feed, exports[feed]), FEEDS)
-        targets = {feed: f"{self.lake.bronze}/{feed}/delivery={number}" for feed in FEEDS}
-        new = land_feeds(spark, exports, targets, infer_types=False, line_end=LINE_END)
+        span = files.agg(F.min("file_id"), F.max("file_id")).first()
+        # The range lets the scan skip most of an archive that grows in order of arrival.
+        recent = lines.where(F.col("file_id").between(*span))
+        delivered = Lookup(files.select("file_id"), ["file_id"]).restrict(recent)
+
+        def land(feed: str) -> DataFrame:
+            folder = export_feed(delivered, feed, self._path(number, f"csv/{feed}"))
+            rows = stage(read_csv(spark, folder, ddl(FEEDS[feed]), line_end=LINE_END))
+            self.bronze[feed].merge(rows, number)
+            return rows
+
+        new = Bronze(*in_parallel(spark, land, Bronze._fields))
         if number == 0:
-            self.silver.merge(build_silver(new).withColumn(_OWNER, _owner()), number)
-            silver = self.silver.read()
-            fit = GoldFit.fit(silver, exact=True).save(self.lake.fit)
-            write_partitioned(fit.transform(silver), self.lake.gold, DATE)
+            self._build(new)
         else:
             self._update(new, number)
         receipt = small_table(spark, [(number,)], "delivery int")
         write_parquet(receipt, self._path(number, "receipt"))
 
+    def _build(self, bronze: Bronze) -> None:
+        spark, silver = self.spark, stage(build_silver(bronze).withColumn(_OWNER, _owner()))
+        _, fit, (fullest,) = side_by_side(
+            spark,
+            lambda: self.silver.merge(silver, 0),
+            lambda: GoldFit.fit(silver, exact=True).save(self.lake.fit),
+            lambda: silver.groupBy(DATE).count().agg(F.max("count")).first(),
+        )
+        buckets = math.ceil((fullest or 1) / setting(spark, ROWS_PER_FILE))
+        write_parquet(small_table(spark, [(buckets,)], "buckets int"), self._path(0, "buckets"))
+        gold = fit.transform(silver).withColumn(_BUCKET, _bucket(buckets))
+        write_partitioned(gold, self.lake.gold, DATE, _BUCKET)
+
     def _update(self, new: Bronze, number: int) -> None:
-        """Rebuild the customers that the new rows name, and the dates on which that shows.
+        """Rebuild the customers that the new rows name, and the gold folders in which that shows.
 
         The rows without a customer count as one more customer, whom only attributes can touch.
         """
@@ -88,36 +122,52 @@ class DeliveredLake:
         named = [rows.where(F.col(CUSTOMER).isNotNull()) for rows in new[1:]]
         owners = stack(rows.select(_owner().alias(_OWNER)) for rows in [new.attributes, *named])
         touched = Lookup(owners.distinct(), [_OWNER])
+        customer = F.when(F.col(_OWNER) != "", F.substr(_OWNER, F.lit(2))).alias(CUSTOMER)
+        wanted = Wanted(touched.table.select(customer), CUSTOMER)
 
-        def theirs(feed: str) -> DataFrame:
-            stored = spark.read.schema(ddl(FEEDS[feed])).parquet(f"{self.lake.bronze}/{feed}")
-            return touched.restrict(stored.withColumn(_OWNER, _owner())).select(*FEEDS[feed])
+        def theirs(table: MergeTable) -> DataFrame:
+            rows = table.read(wanted=wanted).withColumn(_OWNER, _owner())
+            return touched.restrict(rows).drop(_OWNER)
 
-        rebuilt = build_silver(Bronze(*map(theirs, Bronze._fields))).withColumn(_OWNER, _owner())
-        rebuilt = stage(rebuilt)
-        # The new date folders are stored whole first. A stop while they replace the old ones could
+        history = in_parallel(spark, lambda feed: stage(theirs(self.bronze[feed])), Bronze._fields)
+        rebuilt = stage(build_silver(Bronze(*history)).withColumn(_OWNER, _owner()))
+        # The new folders are stored whole first. A stop while they replace the old ones could
         # otherwise lose the rows of other customers, which only the old ones hold.
         folders = self._path(number, "gold")
         if not is_complete(spark, folders):
-            write_parquet(self._changed_dates(rebuilt, touched), folders)
-        self.silver.merge(rebuilt, number)
-        replace_folders(read_parquet(spark, folders), self.lake.gold, DATE)
-
-    def _changed_dates(self, rebuilt: DataFrame, touched: Lookup) -> DataFrame:
-        """All the gold rows of the dates on which a rebuilt row is not the stored one."""
-        before = touched.restrict(self.silver.read()).select(GOLD_INPUTS)
-        changed = rebuilt.select(GOLD_INPUTS).exceptAll(before).select(DATE).distinct()
-        days = [day for (day,) in changed.collect()]
-        is_changed = F.when(F.col(DATE).isNull(), None in days).otherwise(F.col(DATE).isin(days))
-        stored = self.gold().where(is_changed).withColumn(_OWNER, _owner())
-        others = touched.join(stored, "left_anti")
-        fresh = GoldFit.load(self.spark, self.lake.fit).transform(rebuilt.where(is_changed))
-        return fresh.union(select_features(others, list(GOLD)))
+            write_parquet(self._changed_folders(theirs(self.silver), rebuilt, touched), folders)
+        side_by_side(
+            spark,
+            lambda: self.silver.merge(rebuilt, number),
+            lambda: replace_folders(read_parquet(spark, folders), self.lake.gold, DATE, _BUCKET),
+        )
+
+    def _changed_folders(self, before: DataFrame, rebuilt: DataFrame, touched: Lookup) -> DataFrame:
+        """All the gold rows of the folders in which a rebuilt silver row is not the stored one."""
+        spark = self.spark
+        bucket = _bucket(read_parquet(spark, self._path(0, "buckets")).first()[0])
+        day = F.coalesce(F.col(DATE).cast("string"), F.lit(_UNDATED))
+        folder = F.format_string(f"{DATE}=%s/{_BUCKET}=%d", day, bucket).alias("_folder")
+        differing = rebuilt.select(GOLD_INPUTS).exceptAll(before.select(GOLD_INPUTS))
+        changed = Lookup(differing.select(folder).distinct(), ["_folder"])
+        fit = GoldFit.load(spark, self.lake.fit)
+        rows = fit.transform(changed.restrict(rebuilt.select("*", folder)))
+        paths = [f"{self.lake.gold}/{name}" for (name,) in changed.table.collect()]
+        if paths := [path for path in paths if list_paths(spark, path)]:
+            reader = spark.read.schema(ddl(GOLD | {_BUCKET: "int"}))
+            stored = reader.option("basePath", self.lake.gold).parquet(*paths)
+            others = touched.join(stored.withColumn(_OWNER, _owner()), "left_anti")
+            rows = rows.union(select_features(others, list(GOLD)))
+        return rows.withColumn(_BUCKET, bucket)
 
     def _path(self, number: int, part: str) -> str:
         return f"{self.root}/deliveries/{number:08d}/{part}"
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(CUSTOMER), F.lit(buckets)).cast("int")
+
+
 def _owner() -> Column:
     """The customer as a key that is never null."""
     return F.coalesce(F.concat(F.lit("="), CUSTOMER), F.lit(""))

@@ -19,7 +19,7 @@ T = TypeVar("T")
 ROWS_PER_TASK = "spark.lendloom.rowsPerTask"
 BROADCAST_BYTES = "spark.lendloom.broadcastBytes"
 LABEL_BYTES = "spark.lendloom.labelBytes"
-KEY_BUCKETS = "spark.lendloom.keyBuckets"
+ROWS_PER_FILE = "spark.lendloom.rowsPerFile"
 TRIGGER_SECONDS = "spark.lendloom.triggerSeconds"
 
 _DEFAULTS = {
@@ -29,8 +29,8 @@ _DEFAULTS = {
     BROADCAST_BYTES: 64 * 1024 * 1024,
     # A column's labels are listed in its metadata while they take no more bytes than this.
     LABEL_BYTES: 1024 * 1024,
-    # A new stream spreads the customers of the tables it looks up over so many folders a date.
-    KEY_BUCKETS: 8,
+    # A table in which customers are looked up has files of so many rows; a lookup reads one each.
+    ROWS_PER_FILE: 250_000,
     # Streams keep running at this interval; with 0 they stop once they have caught up.
     TRIGGER_SECONDS: 0,
 }

@@ -13,6 +13,7 @@ from lendloom.operators.rows import stack
 from lendloom.sources.files import read_parquet
 from lendloom.sources.paths import list_paths, stored_bytes
 from lendloom.sources.scratch import small_table
+from lendloom.sources.sorted_table import SortedTable, Wanted
 
 # A folder is rewritten with the later ones only if it is at most so many times their size.
 _WORTH_REWRITING = 2
@@ -26,7 +27,8 @@ class MergeTable:
     job that stops halfway leaves the table as it was. Beyond ``max_changes`` folders the newest are
     combined, together with those older ones that are not much larger. Small changes thus never
     rewrite a large table. ``by`` names columns, fixed by the key, that split each folder further.
-    The table takes one writer at a time.
+    With ``sorted_by``, each folder is a ``SortedTable`` by that column, which the key must fix too.
+    A table without keys replaces nothing and only grows. The table takes one writer at a time.
     """
 
     def __init__(
@@ -37,6 +39,7 @@ class MergeTable:
         schema: StructType | None = None,
         max_changes: int = 32,
         by: Sequence[str] = (),
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -44,18 +47,21 @@ class MergeTable:
         self.schema = schema
         self.max_changes = max_changes
         self.by = list(by)
+        self.sorted_by = sorted_by
 
     def version(self) -> int:
         """The newest complete version, or -1 for a table never written."""
         return max((last for last, _ in self._complete()), default=-1)
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, wanted: Wanted | None = None) -> DataFrame:
         """The current rows, of all keys or of those that meet a condition on the ``by`` columns.
 
-        A table never written reads as empty if its schema was declared.
+        With ``wanted``, only the files that may hold its keys are opened; keep just those keys'
+        rows, since others may be outdated. A table never written reads as empty if its schema was
+        declared.
         """
         if live := self._live():
-            return self._combined(live, where)
+            return self._combined(live, where, wanted)
         if self.schema is None:
             raise FileNotFoundError(f"There is no complete table at {self.path}.")
         return small_table(self.spark, [], self.schema)
@@ -89,14 +95,19 @@ class MergeTable:
         live = self._live()
         return [self._folder(*span) for span in self._complete() if span not in live]
 
-    def _combined(self, spans: Sequence[tuple[int, int]], where: Column | None = None) -> DataFrame:
+    def _combined(
+        self,
+        spans: Sequence[tuple[int, int]],
+        where: Column | None = None,
+        wanted: Wanted | None = None,
+    ) -> DataFrame:
         """Each key's rows from the newest of these folders that has the key."""
-        base = read_parquet(self.spark, self._folder(*spans[0]), self.schema)
-        changes = [read_parquet(self.spark, self._folder(*span), base.schema) for span in spans[1:]]
+        base = self._table(spans[0], self.schema).read(wanted)
+        changes = [self._table(span, base.schema).read(wanted) for span in spans[1:]]
         if where is not None:
             base, *changes = (rows.where(where) for rows in [base, *changes])
-        if not changes:
-            return base
+        if not changes or not self.keys:
+            return stack([base, *changes])
         changed = stack(rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(changes))
         last = Lookup(changed.groupBy(*self.keys).agg(F.max("_turn").alias("_last")), self.keys)
         if len(changes) > 1:
@@ -118,7 +129,13 @@ class MergeTable:
     def _folder(self, last: int, first: int) -> str:
         return f"{self.path}/{last:012d}-{first:012d}"
 
+    def _table(self, span: tuple[int, int], schema: StructType | None = None) -> SortedTable:
+        return SortedTable(self.spark, self._folder(*span), self.sorted_by, schema, self.by)
+
     def _write(self, rows: DataFrame, last: int, first: int) -> None:
+        if self.sorted_by:
+            self._table((last, first)).write(rows)
+            return
         rows = rows.hint("rebalance", *self.by) if self.by else rows
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(last, first), mode="overwrite", partitionBy=self.by or None)

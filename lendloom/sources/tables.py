@@ -27,14 +27,16 @@ def stream_table(
     folder: str,
     name: str,
     layout: Mapping[str, str],
-    files_per_batch: int = 1_000,
+    files_per_batch: int | None = 1_000,
 ) -> DataFrame:
     """A table of a data folder as a stream of the files that are there or arrive later."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = table_path(folder, f"{{{name}}}")
     reader = spark.readStream.schema(ddl(layout))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default, a file dated a week before the newest one would be skipped without notice.
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(pattern)
+    return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
 class Bronze(NamedTuple):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.paths import list_paths
 from lendloom.sources.scratch import checkpoint, small_table
 
+# How far behind the latest row so far another may be, in a feed that is ordered by time.
+DISORDER = timedelta(hours=24)
+
 _LANES = 64
 _BATCH = "batch_id"
 
@@ -40,6 +44,12 @@ def drop_repeats(stream: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return thinned.dropDuplicates(["_digest"]).drop(*marks)
 
 
+def with_watermark(stream: DataFrame, event_time: str) -> DataFrame:
+    """Let Spark forget what lies more than ``DISORDER`` behind the stream's latest row."""
+    # Spark also drops a row that lies right at the watermark, hence one second more.
+    return stream.withWatermark(event_time, f"{DISORDER // timedelta(seconds=1) + 1} seconds")
+
+
 def append_to_files(stream: DataFrame, path: str, checkpoint_path: str) -> StreamingQuery:
     """Append to a Parquet table whose own log shows readers only the finished batches."""
     return _writer(stream, checkpoint_path).format("parquet").start(path)
@@ -50,14 +60,16 @@ def for_each_batch(
     write: Callable[[DataFrame, int], None],
     checkpoint_path: str,
     mode: str = "append",
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Hand each batch to ``write``, which must be safe to repeat for the same batch number.
 
     The batch is computed first and in full. So its state is committed once, however often
-    ``write`` reads the rows, and even if it finds them already stored and reads none.
+    ``write`` reads the rows, and even if it finds them already stored and reads none. ``reduce``
+    shrinks the batch before it is kept.
     """
     writer = _writer(stream, checkpoint_path).outputMode(mode)
-    return writer.foreachBatch(lambda batch, number: write(checkpoint(batch), number)).start()
+    return writer.foreachBatch(lambda batch, n: write(checkpoint(reduce(batch)), n)).start()
 
 
 def upsert_into(stream: DataFrame, table: MergeTable, checkpoint_path: str) -> StreamingQuery:

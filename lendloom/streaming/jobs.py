@@ -2,19 +2,21 @@
 
 Tables and progress lie under ``output_dir``, or else in a new folder under
 ``spark.checkpoint.dir``. A second run on the same folder takes up only the files that are new.
+The jobs that go by event time take all new files as one batch, whose rows may lie in any order, and
+expect a later batch to reach back by no more than a day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom import layouts
 from lendloom.functions.parsing import parse_date
-from lendloom.layouts import DATE, KEY
+from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.operators.skew import HotKeys
 from lendloom.plans import gold
 from lendloom.plans.gold import FREEZE_DATE
@@ -25,8 +27,7 @@ from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.paths import list_paths
 from lendloom.sources.scratch import output_folder, small_table, stage
 from lendloom.sources.tables import Bronze, bronze_paths, stream_table
-from lendloom.streaming import corrections, landing, loans, snapshots
-from lendloom.streaming.buckets import customer_bucket
+from lendloom.streaming import corrections, landing, loans, restated, sessions, silences, snapshots
 from lendloom.streaming.delivery import append_to_files, read_appended, upsert_into
 
 
@@ -103,8 +104,7 @@ def stream_snapshot_join(
     )
     schema = snapshots.pair_sides(small_table(spark, [], sides.schema), HotKeys()).schema
     table = MergeTable(spark, f"{root}/joined_snapshots", KEY, schema)
-    bucket, progress = customer_bucket(spark, f"{root}/buckets"), f"{root}/progress/join"
-    query = snapshots.keep_joined(sides, table, bucket, f"{root}/snapshot_sides", progress)
+    query = snapshots.keep_joined(sides, table, f"{root}/snapshot_sides", f"{root}/progress/join")
     query.awaitTermination()
     return table.read()
 
@@ -119,19 +119,66 @@ def stream_gold_features(
     """
     root = output_folder(spark, output_dir)
     lake, progress = Lake.under(root), f"{root}/progress/gold"
-    bronze, bucket = Bronze.read(spark, data_dir), customer_bucket(spark, f"{root}/buckets")
-    standing = snapshots.Standing.stored(bronze, cutoff, bucket, f"{root}/standing")
+    bronze = Bronze.read(spark, data_dir)
+    standing = snapshots.Standing.stored(bronze, cutoff, f"{root}/standing")
     if not list_paths(spark, progress):
         earlier = build_silver(bronze).where(F.col(DATE) < cutoff)
         gold.GoldFit.fit(stage(earlier.select(gold.FIT_INPUTS)), exact=True).save(lake.fit)
     attributes = stream_table(spark, data_dir, "customer_attributes", layouts.ATTRIBUTES)
     later, fit = attributes.where(parse_date(DATE) >= cutoff), gold.GoldFit.load(spark, lake.fit)
-    snapshots.append_gold(later, standing, bucket, fit, lake.gold, progress).awaitTermination()
+    snapshots.append_gold(later, standing, fit, lake.gold, progress).awaitTermination()
     if not list_paths(spark, lake.gold):
         return small_table(spark, [], layouts.ddl(gold.GOLD))
     return gold.read_gold(spark, lake.gold)
 
 
+def stream_posting_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_hours: int = 6
+) -> DataFrame:
+    """Group each customer's arriving loan rows into bursts, and store each finished one once."""
+    root = output_folder(spark, output_dir)
+    bursts = sessions.PostingSessions(spark, f"{root}/sessions", timedelta(hours=gap_hours))
+    arriving = _all_new_files(spark, data_dir, "loan_daily", layouts.LOANS)
+    bursts.follow(arriving, f"{root}/progress/sessions").awaitTermination()
+    return bursts.finished().union(bursts.open())
+
+
+def stream_loan_silence_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 45
+) -> DataFrame:
+    """Raise an alert when nothing arrives about a loan that is owed, and close it when rows resume.
+
+    The stored alerts are certain. The result adds those that a row still on its way could avert.
+    """
+    root, patience = output_folder(spark, output_dir), timedelta(days=days)
+    arriving = _all_new_files(spark, data_dir, "loan_daily", layouts.LOANS)
+    alerts, progress = silences.silence_alerts(arriving, patience), f"{root}/progress/silences"
+    table = MergeTable(spark, f"{root}/silence_alerts", silences.ALERT_KEY, alerts.schema)
+    upsert_into(alerts, table, progress).awaitTermination()
+    due = silences.due_alerts(silences.held_postings(spark, progress), patience)
+    return table.read().join(due, silences.ALERT_KEY, "left_anti").unionByName(due)
+
+
+def stream_correction_loan_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 30
+) -> DataFrame:
+    """Match arriving corrections with the loans posted for their customer in the days before."""
+    root = output_folder(spark, output_dir)
+    pairs = restated.loan_rows_before_corrections(
+        _all_new_files(spark, data_dir, "financial_corrections", layouts.CORRECTIONS),
+        _all_new_files(spark, data_dir, "loan_daily", layouts.LOANS),
+        timedelta(days=days),
+    )
+    path = f"{root}/restated_loans"
+    table = MergeTable(spark, path, restated.MATCH_KEY, pairs.schema, sorted_by=CUSTOMER)
+    restated.keep_matches(pairs, table, f"{root}/progress/restated").awaitTermination()
+    return table.read()
+
+
+def _all_new_files(spark: SparkSession, data_dir: str, name: str, layout: dict) -> DataFrame:
+    return stream_table(spark, data_dir, name, layout, files_per_batch=None)
+
+
 def _keep_current(
     spark: SparkSession,
     data_dir: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,12 +18,11 @@ from lendloom.plans import cleaning
 from lendloom.plans.gold import GOLD_INPUTS, GoldFit
 from lendloom.plans.silver import first_loan_dates, loan_totals
 from lendloom.session import in_parallel, side_by_side
-from lendloom.sources.files import read_parquet, write_partitioned
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.paths import is_complete
-from lendloom.sources.scratch import checkpoint
+from lendloom.sources.scratch import checkpoint, stage
+from lendloom.sources.sorted_table import SortedTable, Wanted
 from lendloom.sources.tables import Bronze
-from lendloom.streaming.buckets import BUCKET, FOLDERS, in_folders_of
 from lendloom.streaming.delivery import append_by_date, drop_repeats, for_each_batch
 
 _ATTRIBUTES = ["age", "occupation"]
@@ -31,15 +30,15 @@ _FINANCIALS = ["annual_income", "outstanding_debt", "credit_mix"]
 
 
 class Standing(NamedTuple):
-    """What gold needs beside the attributes: cleaned, totalled, and stored by date and bucket."""
+    """What gold needs beside the attributes: cleaned, totalled, and sorted by date and customer."""
 
-    financials: DataFrame
-    clicks: DataFrame
-    totals: DataFrame
-    first_loans: DataFrame
+    financials: SortedTable
+    clicks: SortedTable
+    totals: SortedTable
+    first_loans: SortedTable
 
     @classmethod
-    def stored(cls, bronze: Bronze, since: date, bucket: Column, path: str) -> Standing:
+    def stored(cls, bronze: Bronze, since: date, path: str) -> Standing:
         """The tables under ``path``. Each is built from bronze only if it is not there yet."""
         spark = bronze.attributes.sparkSession
         by_key = [
@@ -50,34 +49,35 @@ class Standing(NamedTuple):
         by_key = [cleaning.keyed(rows).where(F.col(DATE) >= since) for rows in by_key]
         tables = dict(zip(cls._fields, [*by_key, first_loan_dates(bronze.loan_daily)]))
 
-        def store(name: str) -> DataFrame:
-            needed = [column for column in tables[name].columns if column in GOLD_INPUTS]
-            rows = tables[name].select(*needed, bucket.alias(BUCKET))
-            if is_complete(spark, f"{path}/{name}"):
-                return read_parquet(spark, f"{path}/{name}", rows.schema)
-            by = [column for column in FOLDERS if column in rows.columns]
-            return write_partitioned(rows, f"{path}/{name}", *by)
+        def store(name: str) -> SortedTable:
+            rows = tables[name].select([c for c in tables[name].columns if c in GOLD_INPUTS])
+            by = [DATE] if DATE in rows.columns else []
+            table = SortedTable(spark, f"{path}/{name}", CUSTOMER, rows.schema, by)
+            return table if is_complete(spark, table.path) else table.write(stage(rows))
 
         return cls(*in_parallel(spark, store, tables))
 
     def join_to(self, attributes: DataFrame) -> DataFrame:
-        """Silver's rows for cleaned attributes that have their bucket, from their folders alone."""
-        folders, buckets, customers = side_by_side(
-            attributes.sparkSession,
-            lambda: in_folders_of(attributes),
-            lambda: in_folders_of(attributes, [BUCKET]),
+        """Silver's rows for cleaned attributes, from only the files that may hold their keys."""
+        spark = attributes.sparkSession
+        by_key, by_customer, customers = side_by_side(
+            spark,
+            lambda: Wanted(attributes, CUSTOMER, [DATE]),
+            lambda: Wanted(attributes, CUSTOMER),
             lambda: Lookup(attributes.select(CUSTOMER).distinct(), [CUSTOMER]),
         )
-        theirs = customers.restrict if customers.is_small else lambda table: table
-        sides = [theirs(rows.where(folders).drop(BUCKET)) for rows in self[:3]]
-        first_loans = theirs(self.first_loans.where(buckets).drop(BUCKET))
+
+        def theirs(table: SortedTable) -> DataFrame:
+            rows = table.read(by_key if table.by else by_customer)
+            return customers.restrict(rows) if customers.is_small else rows
+
+        *sides, first_loans = in_parallel(spark, theirs, self)
         return join_snapshots(join_entity(attributes, first_loans, CUSTOMER), sides, KEY)
 
 
 def append_gold(
     raw_attributes: DataFrame,
     standing: Standing,
-    bucket: Column,
     fit: GoldFit,
     gold_path: str,
     checkpoint_path: str,
@@ -86,7 +86,7 @@ def append_gold(
 
     def write(attributes: DataFrame, batch: int) -> None:
         if not attributes.isEmpty():
-            cleaned = cleaning.fill_attributes(attributes).withColumn(BUCKET, bucket)
+            cleaned = cleaning.fill_attributes(attributes)
             append_by_date(fit.transform(standing.join_to(cleaned)), gold_path, DATE, batch)
 
     dated = cleaning.read_attributes(raw_attributes).where(F.col(DATE).isNotNull())
@@ -118,22 +118,21 @@ def pair_sides(sides: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 
 
 def keep_joined(
-    sides: DataFrame, table: MergeTable, bucket: Column, sides_path: str, checkpoint_path: str
+    sides: DataFrame, table: MergeTable, sides_path: str, checkpoint_path: str
 ) -> StreamingQuery:
     """Keep the left join of two streams in a table keyed by snapshot, whichever side comes first.
 
     Spark's own outer join would have to give up on a partner at a watermark, and could not take
-    back an unmatched row. So both sides are stored by date and bucket, and each batch joins its
-    keys anew from just their folders.
+    back an unmatched row. So both sides are stored by date and customer, and each batch joins its
+    keys anew from just their files.
     """
-    sides = sides.withColumn(BUCKET, bucket)
 
     def write(arrived: DataFrame, batch: int) -> None:
-        known = arrived
-        stored = MergeTable(arrived.sparkSession, sides_path, KEY, sides.schema, by=FOLDERS)
+        known, spark = arrived, arrived.sparkSession
+        stored = MergeTable(spark, sides_path, KEY, sides.schema, by=[DATE], sorted_by=CUSTOMER)
         if batch > 0:
             touched = Lookup(arrived.select(*KEY).distinct(), KEY)
-            earlier = touched.restrict(stored.read(in_folders_of(arrived)))
+            earlier = touched.restrict(stored.read(wanted=Wanted(arrived, CUSTOMER, [DATE])))
             known = checkpoint(arrived.unionByName(earlier))
         # The sides go last: once they hold a batch, repeating it must write nothing.
         table.merge(pair_sides(known), batch)

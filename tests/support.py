@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lendloom import layouts
 from lendloom.definitions import definition
-from lendloom.session import BROADCAST_BYTES, LABEL_BYTES, ROWS_PER_TASK
+from lendloom.session import BROADCAST_BYTES, LABEL_BYTES, ROWS_PER_FILE, ROWS_PER_TASK
 from lendloom.sources.scratch import small_table
 
 LAYOUTS = {
@@ -27,7 +27,7 @@ LAYOUTS = {
 }
 
 # Limits so low that a few hundred rows take every path meant for a very large table.
-TINY_LIMITS = {ROWS_PER_TASK: "20", BROADCAST_BYTES: "0", LABEL_BYTES: "60"}
+TINY_LIMITS = {ROWS_PER_TASK: "20", BROADCAST_BYTES: "0", LABEL_BYTES: "60", ROWS_PER_FILE: "50"}
 
 _ARROW_TYPES = {
     "string": pa.string(),

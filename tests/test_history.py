@@ -113,4 +113,4 @@ def test_a_late_loan_line_rewrites_only_its_customers_dates(spark, tmp_path):
     rows = gold.orderBy("customer_id", DATE).collect()
     assert [row.days_since_first_loan for row in rows] == [10, None, None]
     kept = before.items() & stored_files(lake / "gold").items()
-    assert {path.parent.name for path, _ in kept} == {f"{DATE}=2024-02-01"}
+    assert {path.parent.parent.name for path, _ in kept} == {f"{DATE}=2024-02-01"}

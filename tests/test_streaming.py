@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,11 @@ from tests.support import assert_same, expected, session_with, write_tables
 
 STREAMS = jobs_of("streaming")
 DELIVERIES = 3
+BY_EVENT_TIME = [
+    "stream_posting_sessions",
+    "stream_loan_silence_alerts",
+    "stream_correction_loan_join",
+]
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +30,11 @@ def session(spark):
     return session_with(spark, {"spark.sql.shuffle.partitions": "2"})
 
 
+def arrival_within_a_day(row: dict) -> datetime:
+    at = row.get("posted_at") or row.get("issued_at") or datetime(2024, 6, 1, tzinfo=timezone.utc)
+    return at + timedelta(hours=random.Random(repr(row)).randint(0, 24))
+
+
 def deliveries(name: str) -> list[dict[str, list[dict]]]:
     """The awkward tables shuffled and dealt out over several deliveries."""
     parts = [{} for _ in range(DELIVERIES)]
@@ -31,6 +42,11 @@ def deliveries(name: str) -> list[dict[str, list[dict]]]:
         random.Random(table).shuffle(rows)
         for number, part in enumerate(parts):
             part[table] = rows[number::DELIVERIES]
+        if name in BY_EVENT_TIME:
+            rows.sort(key=arrival_within_a_day)
+            size = len(rows) // DELIVERIES + 1
+            for number, part in enumerate(parts):
+                part[table] = rows[number * size : (number + 1) * size]
         if name == "stream_gold_features":
             # This stream needs its standing tables, and the rows it is fitted on, from the start.
             streamed = rows if table == "customer_attributes" else []
@@ -73,7 +89,7 @@ def test_a_batch_opens_only_the_folders_of_its_own_rows(session, tmp_path, name,
     STREAMS[name](session, str(data), str(output))
 
     # August's stored rows are corrupted on purpose, so that reading them would fail.
-    spoiled = list((output / stored).glob("**/snapshot_date=2024-08-01/*/*.parquet"))
+    spoiled = list((output / stored).glob("**/snapshot_date=2024-08-01/*.parquet"))
     for path in spoiled:
         path.write_bytes(b"spoiled")
     write_tables(data, {"customer_attributes": [september]}, 1)
