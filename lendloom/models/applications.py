@@ -3,22 +3,31 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.features.outcomes import WATCHED_MONTHS
 from lendloom.functions.dates import month_start
 from lendloom.functions.features import flag
-from lendloom.layouts import CUSTOMER, DATE, KEY
+from lendloom.layouts import CUSTOMER, DATE, KEY, MONTH
 from lendloom.models.logistic import RiskModel
 from lendloom.operators.aggregates import greatest_row
 from lendloom.operators.joins import join_as_of
+from lendloom.operators.quantiles import Quantiles
 from lendloom.operators.rows import with_all
 from lendloom.plans.cleaning import keyed, read_loans
-from lendloom.plans.gold import CATEGORIES, CODES
+from lendloom.plans.gold import CATEGORIES, CODES, GOLD
 from lendloom.plans.labels import LABEL, has_outcome
-from lendloom.sources.scratch import stage
+from lendloom.sources.files import read_parquet, write_parquet
+from lendloom.sources.scratch import small_table, stage
+
+FEATURES = [name for name in GOLD if name not in KEY]
+
+_PROBABILITY = "overdue_probability"
+_STATE = [CUSTOMER, "feature_date"]
+_LEAST_EFFECT = 1e-6
 
 
 def loan_starts(raw_loans: DataFrame) -> DataFrame:
@@ -40,28 +49,105 @@ def loan_starts(raw_loans: DataFrame) -> DataFrame:
     return loans.select("loan_id", CUSTOMER, "start_date", outcome.alias("fell_overdue"))
 
 
-def score_applications(loans: DataFrame, gold: DataFrame, first_scored: date) -> DataFrame:
-    """The probability that each loan begun from the month of ``first_scored`` on falls overdue.
+def with_known_features(loans: DataFrame, gold: DataFrame) -> DataFrame:
+    """Each loan with its customer's latest features from before its month, and their date.
 
     ``gold`` is point-in-time gold with its ``CATEGORIES`` kept. Their codes change from month to
-    month, so the model goes by the categories themselves. It learns from the loans whose watch had
-    ended before that month. A loan without features gets the rate of the earlier ones without.
+    month, so the model goes by the categories themselves.
     """
-    labelled = keyed(gold).withColumns(dict(zip(CODES, map(F.col, CATEGORIES)))).drop(*CATEGORIES)
-    states = greatest_row(labelled, KEY).withColumnRenamed(DATE, "feature_date")
+    states = greatest_row(_by_category(keyed(gold)), KEY).withColumnRenamed(DATE, "feature_date")
     events = stage(loans.withColumn("eve", F.date_sub(month_start("start_date"), 1)))
-    rows = stage(join_as_of(events, states, CUSTOMER, "eve", "feature_date"))
-
-    first_month, has_features = month_start(F.lit(first_scored)), F.col("feature_date").isNotNull()
-    is_past = F.col("start_date") < F.add_months(first_month, -WATCHED_MONTHS)
-    past = rows.where(is_past).withColumn(LABEL, F.col("fell_overdue")).where(has_outcome())
-    model = RiskModel.fit(past.where(has_features))
-    overdue, blind = past.where(~has_features).agg(F.sum(LABEL), F.count("*")).first()
-    by_default = ((overdue or 0) + 0.5) / (blind + 1)
-    probability = F.when(has_features, model.probability()).otherwise(by_default)
-    return model.prepare(rows.where(F.col("start_date") >= first_month)).select(
-        *loans.drop("fell_overdue").columns,
-        "feature_date",
-        "fell_overdue",
-        probability.alias("overdue_probability"),
-    )
+    return stage(join_as_of(events, states, CUSTOMER, "eve", "feature_date"))
+
+
+def training_end(first_scored: date) -> date:
+    """The loans begun before this day were watched to the end before the first scored month."""
+    year, month = divmod(12 * first_scored.year + first_scored.month - 1 - WATCHED_MONTHS, 12)
+    return date(year, month + 1, 1)
+
+
+class ApplicationModel(NamedTuple):
+    """A risk model for the loans with features, and one rate for those without."""
+
+    risk: RiskModel
+    blind_rate: float
+
+    @classmethod
+    def fit(cls, loans: DataFrame, first_scored: date) -> ApplicationModel:
+        """Learn from the loans, ``with_known_features``, that began before the ``training_end``."""
+        past = loans.where(F.col("start_date") < training_end(first_scored))
+        past = past.withColumn(LABEL, F.col("fell_overdue")).where(has_outcome())
+        overdue, blind = past.where("feature_date IS NULL").agg(F.sum(LABEL), F.count("*")).first()
+        blind_rate = ((overdue or 0) + 0.5) / (blind + 1)
+        return cls(RiskModel.fit(past.where("feature_date IS NOT NULL")), blind_rate)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ApplicationModel:
+        """A model stored by ``save``."""
+        return cls(RiskModel.load(spark, path), *read_parquet(spark, f"{path}/blind_rate").first())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the risk model's tables, and ``blind_rate`` beside them."""
+        self.risk.save(spark, path)
+        write_parquet(small_table(spark, [(self.blind_rate,)], "rate double"), f"{path}/blind_rate")
+
+    def score(self, loans: DataFrame, first_scored: date) -> DataFrame:
+        """The probability that each loan begun from the month of ``first_scored`` falls overdue."""
+        later = loans.where(F.col("start_date") >= first_scored.replace(day=1))
+        by_features = F.when(F.col("feature_date").isNotNull(), self.risk.probability())
+        probability = by_features.otherwise(self.blind_rate).alias(_PROBABILITY)
+        described = ["loan_id", CUSTOMER, "start_date", "feature_date", "fell_overdue"]
+        return self.risk.prepare(later).select(*described, probability)
+
+    def explain(
+        self,
+        scored: DataFrame,
+        gold: DataFrame,
+        vocabulary: DataFrame,
+        medians: Quantiles,
+        count: int = 3,
+    ) -> DataFrame:
+        """For each scored loan, ``count`` ranks with the features that raise its probability most.
+
+        A feature's ``effect`` is how far the probability falls when that feature alone is made
+        typical in all the gold rows behind the loan: its median, or the commonest category in their
+        month's ``vocabulary``. Ties go by name, and a rank without a reason has nulls.
+        """
+        typical = {name: 0.0 if name in CODES else medians.value(name, 50) for name in FEATURES}
+        commonest = vocabulary.where("code = 0").groupBy(MONTH).pivot("column_name", CATEGORIES)
+        commonest = commonest.agg(F.max("category")).toDF(MONTH, *(f"_{name}" for name in CODES))
+        rows = gold.withColumnRenamed(DATE, "feature_date").join(scored, _STATE, "left_semi")
+        rows = stage(rows.withColumn(MONTH, month_start("feature_date")))
+        values = F.create_map(*(x for n in FEATURES for x in (F.lit(n), F.max(n).cast("double"))))
+        values = rows.groupBy(_STATE).agg(values.alias("values"))
+
+        # The calendar bounds the table of commonest categories, which has a row per month.
+        varied = _by_category(rows).join(F.broadcast(commonest), MONTH, "left")
+        varied = varied.withColumn("feature_name", F.explode(F.lit(FEATURES)))
+        swaps = {}
+        for name, kind in varied.select(FEATURES).dtypes:
+            usual = (F.col(f"_{name}") if name in CODES else F.lit(typical[name])).cast(kind)
+            swaps[name] = F.when(F.col("feature_name") == name, usual).otherwise(F.col(name))
+        variant = [*_STATE, "feature_name"]
+        varied = greatest_row(varied.withColumns(swaps).select(*variant, *FEATURES), variant)
+        without = F.struct(self.risk.probability().alias("without"), "feature_name")
+        strongest = F.slice(F.array_sort(F.collect_list(without)), 1, count).alias("strongest")
+        strongest = self.risk.prepare(varied).groupBy(_STATE).agg(strongest).join(values, _STATE)
+
+        ranked = scored.join(strongest, _STATE, "left")
+        ranked = ranked.withColumn("reason_rank", F.explode(F.lit(list(range(1, count + 1)))))
+        reason = F.get("strongest", F.col("reason_rank") - 1)
+        effect = F.col(_PROBABILITY) - reason["without"]
+        name = F.when(effect > _LEAST_EFFECT, reason["feature_name"])
+        typical = F.map_from_arrays(F.lit(FEATURES), F.lit(list(typical.values())))
+        return ranked.select(
+            *["loan_id", "reason_rank", *_STATE, _PROBABILITY],
+            name.alias("feature_name"),
+            F.col("values")[name].alias("feature_value"),
+            typical[name].alias("typical_value"),
+            F.when(name.isNotNull(), effect).alias("effect"),
+        )
+
+
+def _by_category(gold: DataFrame) -> DataFrame:
+    return gold.withColumns(dict(zip(CODES, map(F.col, CATEGORIES)))).drop(*CATEGORIES)

@@ -18,6 +18,7 @@ from lendloom.models import applications, clicks, defaults, losses, selection, s
 from lendloom.models.evaluation import approval_table, monthly_health
 from lendloom.models.logistic import fit_scorecard
 from lendloom.operators.neighbours import nearest_neighbours
+from lendloom.operators.quantiles import Quantiles, fit_quantiles
 from lendloom.operators.rows import stack
 from lendloom.plans import point_in_time
 from lendloom.plans.cleaning import cleaned_clickstream, cleaned_financials
@@ -25,9 +26,9 @@ from lendloom.plans.gold import CATEGORIES, FREEZE_DATE, GoldFit, stage_inputs
 from lendloom.plans.labels import LABEL, has_outcome, labelled_silver
 from lendloom.plans.silver import silver_of
 from lendloom.session import side_by_side
-from lendloom.sources.files import write_parquet
+from lendloom.sources.files import read_parquet, write_parquet
 from lendloom.sources.paths import is_complete
-from lendloom.sources.scratch import output_folder
+from lendloom.sources.scratch import output_folder, stage
 from lendloom.sources.tables import Bronze, read_table
 
 _TRIALS = 3
@@ -156,8 +157,36 @@ def loan_application_model(
     bronze = Bronze.read(spark, data_dir)
     fit_path = f"{output_folder(spark, output_dir)}/monthly_fit"
     gold = point_in_time.monthly_gold(bronze, fit_path, keep=CATEGORIES)
-    loans = applications.loan_starts(bronze.loan_daily)
-    return applications.score_applications(loans, gold, first_scored)
+    loans = applications.with_known_features(applications.loan_starts(bronze.loan_daily), gold)
+    return applications.ApplicationModel.fit(loans, first_scored).score(loans, first_scored)
+
+
+def loan_application_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_scored: date = date(2024, 1, 1),
+) -> DataFrame:
+    """Give each new loan the three features that raise its probability of falling overdue most.
+
+    The first run stores the model with the features' medians. Later runs explain that same model.
+    """
+    bronze, root = Bronze.read(spark, data_dir), output_folder(spark, output_dir)
+    gold = stage(point_in_time.monthly_gold(bronze, f"{root}/monthly_fit", keep=CATEGORIES))
+    loans = applications.with_known_features(applications.loan_starts(bronze.loan_daily), gold)
+    path = f"{root}/application_model"
+    if not is_complete(spark, f"{path}/medians"):
+        past = gold.where(F.col(DATE) < applications.training_end(first_scored))
+        medians, _ = side_by_side(
+            spark,
+            lambda: fit_quantiles(past, dict.fromkeys(applications.FEATURES, [50]), exact=True),
+            lambda: applications.ApplicationModel.fit(loans, first_scored).save(spark, path),
+        )
+        write_parquet(medians.to_table(spark), f"{path}/medians")
+    model = applications.ApplicationModel.load(spark, path)
+    medians = Quantiles.from_table(read_parquet(spark, f"{path}/medians"))
+    vocabulary = read_parquet(spark, f"{root}/monthly_fit/vocabulary")
+    return model.explain(stage(model.score(loans, first_scored)), gold, vocabulary, medians)
 
 
 def default_backtest(

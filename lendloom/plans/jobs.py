@@ -7,12 +7,14 @@ from silver builds it from the data folder, unless ``silver_path`` names a store
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, FEEDS, KEY, ddl
+from lendloom.functions.dates import month_start
+from lendloom.functions.parsing import parse_date
+from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, FEEDS, KEY, MONTH, ddl
 from lendloom.operators.categories import fit_categories, new_categories
 from lendloom.operators.quantiles import QUARTILES, Quantiles, fit_quantiles
 from lendloom.operators.rows import with_all
@@ -21,11 +23,18 @@ from lendloom.plans.bronze import land_csv
 from lendloom.plans.cleaning import cleaned_financials
 from lendloom.plans.deliveries import DeliveredLake
 from lendloom.plans.gold import FREEZE_DATE, GoldFit
+from lendloom.plans.monthly_store import MonthlyStore
 from lendloom.plans.refresh import Lake, refresh
-from lendloom.plans.silver import build_silver, loan_totals_with_first_date, silver_of, store_silver
-from lendloom.session import in_parallel, side_by_side
+from lendloom.plans.silver import (
+    Buckets,
+    build_silver,
+    loan_totals_with_first_date,
+    silver_of,
+    store_silver,
+)
+from lendloom.session import in_parallel, shuffle_partitions, side_by_side
 from lendloom.sources.feeds import LINE_END, export_feed
-from lendloom.sources.files import read_parquet, write_parquet, write_partitioned
+from lendloom.sources.files import dates_of, read_parquet, write_parquet, write_partitioned
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.paths import is_complete
 from lendloom.sources.scratch import output_folder, stage
@@ -75,6 +84,14 @@ def silver_feature_store(
     return store_silver(spark, bronze_paths(data_dir), lake.silver)
 
 
+def silver_bucketed_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the four cleaned tables in buckets of their key, and join them without a shuffle."""
+    buckets = Buckets(f"{output_folder(spark, output_dir)}/bucketed", shuffle_partitions(spark))
+    return build_silver(Bronze.read(spark, data_dir), buckets=buckets)
+
+
 def gold_feature_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, exact: bool = False
 ) -> DataFrame:
@@ -236,6 +253,24 @@ def gold_point_in_time(
     return write_partitioned(rows, f"{root}/monthly_gold", DATE)
 
 
+def gold_point_in_time_append(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_appended: date = date(2024, 10, 1),
+) -> DataFrame:
+    """Add each new month to stored point-in-time gold, from the stored counts of earlier ones.
+
+    The first run starts by storing all the months before that of ``first_appended`` at once.
+    """
+    bronze, root = Bronze.read(spark, data_dir), output_folder(spark, output_dir)
+    store = MonthlyStore(spark, root)
+    months = dates_of(bronze.attributes.select(month_start(parse_date(DATE)).alias(MONTH)), MONTH)
+    for month in [first_appended.replace(day=1) - timedelta(days=1), *sorted(months)]:
+        store.append(bronze, month)
+    return store.read()
+
+
 def gold_partition_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -8,8 +8,9 @@ the number of months, so tables with a row per month are broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.functions.dates import month_number, month_start, utc_day
@@ -23,7 +24,7 @@ from lendloom.operators.ordering import rank_within
 from lendloom.operators.rows import melt, select_features, with_all
 from lendloom.plans import cleaning, gold
 from lendloom.plans.silver import FIRST_LOAN_DATE, build_silver
-from lendloom.sources.files import write_parquet
+from lendloom.sources.files import dates_of, write_parquet
 from lendloom.sources.paths import qualified
 from lendloom.sources.scratch import small_table
 from lendloom.sources.tables import Bronze
@@ -42,8 +43,28 @@ def monthly_gold(bronze: Bronze, fit_path: str, keep: Sequence[str] = ()) -> Dat
     names further columns to return, such as the categories themselves.
     """
     silver = gold.stage_inputs(silver_at_month_end(bronze)).withColumn(MONTH, month_start(DATE))
-    quantiles = write_parquet(monthly_quantiles(silver), f"{fit_path}/quantiles")
-    vocabulary = write_parquet(monthly_vocabulary(silver, quantiles), f"{fit_path}/vocabulary")
+    numbers = melt(silver, [MONTH], list(_QUANTILES)).withColumn("count", F.lit(1))
+    texts = monthly_counts(silver, gold.TEXT_CATEGORIES, "string")
+    return fitted_by_month(silver, dates_of(silver, MONTH), numbers, texts, fit_path, keep)
+
+
+def monthly_counts(silver: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    """Per month and ``column_name``, the ``count`` of each ``value``, null included."""
+    return melt(silver, [MONTH], columns, kind).groupBy(MONTH, "column_name", "value").count()
+
+
+def fitted_by_month(
+    silver: DataFrame,
+    months: Sequence[date],
+    numbers: DataFrame,
+    texts: DataFrame,
+    fit_path: str,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Gold for the silver rows of some months, from the counts of those and all earlier months."""
+    quantiles = write_parquet(monthly_quantiles(numbers, months), f"{fit_path}/quantiles")
+    vocabulary = monthly_vocabulary(numbers, texts, quantiles, months)
+    vocabulary = write_parquet(vocabulary, f"{fit_path}/vocabulary")
 
     sizes = vocabulary.groupBy(MONTH).agg(
         *(F.count_if(F.col("column_name") == n).alias(f"_size_{n}") for n in gold.CATEGORIES)
@@ -62,11 +83,14 @@ def monthly_gold(bronze: Bronze, fit_path: str, keep: Sequence[str] = ()) -> Dat
     return select_features(rows, [*gold.GOLD, *keep])
 
 
+def known_month() -> Column:
+    """The month by whose end a raw loan row is both dated and posted."""
+    return month_start(F.greatest(parse_date(DATE), utc_day("posted_at")))
+
+
 def silver_at_month_end(bronze: Bronze) -> DataFrame:
     """The dated silver rows, each from only the loan rows dated and posted by its month's end."""
-    day = parse_date(DATE)
-    known_in = month_start(F.greatest(day, utc_day("posted_at")))
-    loans = bronze.loan_daily.withColumn("known", known_in)
+    day, loans = parse_date(DATE), bronze.loan_daily.withColumn("known", known_month())
     firsts = cleaning.keyed(cleaning.read_loans(loans)).groupBy(CUSTOMER, "known")
     # A customer's list has one entry a month at most.
     timelines = (
@@ -80,26 +104,27 @@ def silver_at_month_end(bronze: Bronze) -> DataFrame:
     return silver.withColumn(FIRST_LOAN_DATE, F.array_min(known["day"]))
 
 
-def monthly_quantiles(silver: DataFrame) -> DataFrame:
+def monthly_quantiles(numbers: DataFrame, months: Sequence[date]) -> DataFrame:
     """One row per month with gold's exact quantiles over that month and all earlier ones."""
-    months = dict(silver.select(month_number(MONTH), MONTH).distinct().collect())
-    numbers = melt(silver.withColumn("period", month_number(MONTH)), ["period"], list(_QUANTILES))
-    wanted = gold.FITTED_PERCENTS
-    found = narrow_down_to_date(numbers.where(~F.isnan("value")), wanted, F.lit(1), list(months))
+    periods, wanted = {12 * day.year + day.month: day for day in months}, gold.FITTED_PERCENTS
+    values = numbers.withColumn("period", month_number(MONTH)).where(~F.isnan("value"))
+    found = narrow_down_to_date(values, wanted, F.col("count"), list(periods))
     keys = [(name, percent) for name, percents in wanted.items() for percent in percents]
-    rows = [(day, *(found.get((*key, n), [None])[0] for key in keys)) for n, day in months.items()]
+    rows = [(day, *(found.get((*key, n), [None])[0] for key in keys)) for n, day in periods.items()]
     columns = [f"{column} double" for names in _QUANTILES.values() for column in names]
-    return small_table(silver.sparkSession, rows, ", ".join([f"{MONTH} date", *columns]))
+    return small_table(numbers.sparkSession, rows, ", ".join([f"{MONTH} date", *columns]))
 
 
-def monthly_vocabulary(silver: DataFrame, quantiles: DataFrame) -> DataFrame:
+def monthly_vocabulary(
+    numbers: DataFrame, texts: DataFrame, quantiles: DataFrame, months: Sequence[date]
+) -> DataFrame:
     """Per month, the categories of that month and all earlier ones, ranked by their rows."""
-    months = F.lit([month for (month,) in quantiles.select(MONTH).collect()]).cast("array<date>")
-    onward = F.explode(F.filter(months, lambda month: month >= F.col(MONTH)))
-    texts = with_all(melt(silver, [MONTH], gold.TEXT_CATEGORIES, "string"), ["value"])
-    texts = texts.groupBy(MONTH, "column_name", "value").count().withColumn(MONTH, onward)
-    histories = silver.groupBy(MONTH, _HISTORY).count().withColumn(MONTH, onward)
-    bucket = bucket_by_edges(_HISTORY, list(map(F.col, _QUANTILES[_HISTORY]))).cast("string")
+    listed = F.lit(list(months)).cast("array<date>")
+    onward = F.explode(F.filter(listed, lambda month: month >= F.col(MONTH)))
+    texts = with_all(texts, ["value"]).withColumn(MONTH, onward)
+    histories = numbers.where(F.col("column_name") == _HISTORY).groupBy(MONTH, "value")
+    histories = histories.agg(F.sum("count").alias("count")).withColumn(MONTH, onward)
+    bucket = bucket_by_edges("value", list(map(F.col, _QUANTILES[_HISTORY]))).cast("string")
     buckets = histories.join(F.broadcast(quantiles), MONTH).select(
         MONTH, F.lit("hist_bucket").alias("column_name"), bucket.alias("value"), "count"
     )

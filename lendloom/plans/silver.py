@@ -8,6 +8,7 @@ and the customer's first loan date.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,12 +19,30 @@ from lendloom.operators.joins import join_entity, join_spread, reject_shared_col
 from lendloom.operators.rows import dedupe_rows, select_features, stack, with_all
 from lendloom.operators.skew import HotKeys
 from lendloom.plans import cleaning
+from lendloom.session import in_parallel
+from lendloom.sources.bucketed import write_bucketed
 from lendloom.sources.files import read_parquet, write_parquet
 from lendloom.sources.tables import Bronze
 
 FIRST_LOAN_DATE = "first_loan_date"
 
 
+class Buckets(NamedTuple):
+    """Where to keep silver's cleaned inputs, and in how many buckets of their join keys."""
+
+    path: str
+    count: int
+
+    def store(self, sides: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+        """The inputs as bucketed tables, each named after its feed."""
+
+        def write(side: int) -> DataFrame:
+            name = Bronze._fields[side] if side < len(Bronze._fields) else f"extra_{side}"
+            return write_bucketed(sides[side], f"{self.path}/{name}", keys, self.count)
+
+        return in_parallel(sides[0].sparkSession, write, range(len(sides)))
+
+
 def loan_measures() -> dict[str, Column]:
     """What silver keeps of a key's loan rows. A repeated row counts each time."""
     return {
@@ -52,7 +71,10 @@ def loan_totals_with_first_date(raw_loans: DataFrame) -> DataFrame:
 
 
 def build_silver(
-    bronze: Bronze, first_loans: DataFrame | None = None, extras: Sequence[DataFrame] = ()
+    bronze: Bronze,
+    first_loans: DataFrame | None = None,
+    extras: Sequence[DataFrame] = (),
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The silver rows. Extra columns of the three snapshot tables pass through.
 
@@ -61,7 +83,8 @@ def build_silver(
 
     Each wide table is shuffled once, by key, and that partitioning serves its deduplication and
     all the joins. A key too large for one task is freed of copies beforehand, and split if it is
-    too large even then.
+    too large even then. With ``buckets``, that partitioning is stored, so this join and any later
+    one of the same tables needs no shuffle.
     """
     attributes = cleaning.read_attributes(bronze.attributes)
     financials = cleaning.read_financials(bronze.financials)
@@ -84,7 +107,8 @@ def build_silver(
     (attributes, financials, clicks), hot = hot.thin_out(sides)
 
     def distinct_by_key(rows: DataFrame, side: int) -> DataFrame:
-        shuffled = hot.spread(rows, side, side == 0).repartition(*KEY, *hot.part_columns)
+        count = [buckets.count] if buckets else []
+        shuffled = hot.spread(rows, side, side == 0).repartition(*count, *KEY, *hot.part_columns)
         return dedupe_rows(shuffled, derived=[FIRST_LOAN_DATE])
 
     # The only join on the customer alone comes first, while the rows are still narrow.
@@ -96,6 +120,7 @@ def build_silver(
         distinct_by_key(clicks, 2),
         *(hot.spread(rows, side) for side, rows in enumerate(per_key, start=len(sides))),
     ]
+    cleaned = buckets.store(cleaned, [*KEY, *hot.part_columns]) if buckets else cleaned
     silver = stack([join_spread(cleaned, KEY, hot), *nameless])
     others = [name for name in silver.columns if name != FIRST_LOAN_DATE]
     return select_features(silver, [*others, FIRST_LOAN_DATE])

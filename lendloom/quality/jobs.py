@@ -10,9 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendloom.plans.gold import FREEZE_DATE, with_row_features
+from lendloom.layouts import DATE, KEY
+from lendloom.plans.gold import FREEZE_DATE, GOLD, GoldFit, stage_inputs, with_row_features
+from lendloom.plans.refresh import Lake
 from lendloom.plans.silver import silver_of
-from lendloom.quality import drift, keys, landing, loans, values
+from lendloom.quality import drift, keys, landing, loans, observed, values
+from lendloom.sources.files import write_parquet
 from lendloom.sources.scratch import output_folder
 from lendloom.sources.tables import Bronze, read_table
 
@@ -60,6 +63,25 @@ def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.id_variants(Bronze.read(spark, data_dir))
 
 
+def customer_id_fuzzy_links(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
+    """Suggest for each id that the attributes lack the known ids within a typing error of it."""
+    return keys.fuzzy_links(Bronze.read(spark, data_dir), max_edits)
+
+
+def gold_observed_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    silver_path: str | None = None,
+) -> DataFrame:
+    """Store gold, and with it each feature's gaps, zeros and range as seen during that write."""
+    root, silver = output_folder(spark, output_dir), silver_of(spark, data_dir, silver_path)
+    lake, silver = Lake.under(root), silver if silver_path else stage_inputs(silver)
+    gold = GoldFit.fit(silver, exact=True).save(lake.fit).transform(silver)
+    profile = observed.write_observed(gold, lake.gold, DATE, [n for n in GOLD if n not in KEY])
+    return write_parquet(profile, f"{root}/gold_metrics")
+
+
 def join_coverage_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per date how many customers have financials, clicks and loans to join with."""
     return keys.coverage_by_date(Bronze.read(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.layouts import BRONZE_TABLES, CUSTOMER, DATE, KEY
+from lendloom.operators.fuzzy import edit_distance_join
 from lendloom.operators.rows import quoted, stack, with_all
 from lendloom.plans import cleaning
 from lendloom.sources.tables import Bronze
@@ -99,6 +100,22 @@ def id_variants(bronze: Bronze) -> DataFrame:
     )
 
 
+def fuzzy_links(bronze: Bronze, max_edits: int = 1) -> DataFrame:
+    """Each id that the attributes lack, with its rows and every known id a few ``edits`` away.
+
+    Case and outer spaces are no edits. The links are suggestions for a person to confirm.
+    """
+    known = with_all(bronze.attributes, [CUSTOMER]).select(CUSTOMER).distinct()
+    ids = stack(with_all(getattr(bronze, feed), [CUSTOMER]).select(CUSTOMER) for feed in _JOINED)
+    strays = ids.groupBy(CUSTOMER).agg(F.count("*").alias("row_count"))
+    plain = F.lower(F.trim(CUSTOMER))
+    strays = strays.join(known, CUSTOMER, "left_anti").withColumn("stray", plain)
+    known = known.select(F.col(CUSTOMER).alias("likely_id"), plain.alias("known"))
+    close = edit_distance_join(strays.select("stray"), known.select("known"), max_edits)
+    links = close.join(strays, "stray").join(known, "known")
+    return links.select(CUSTOMER, "likely_id", "edits", "row_count")
+
+
 def coverage_by_date(bronze: Bronze) -> DataFrame:
     """Per snapshot date, how many customers find financials, clicks and loans to join with."""
     financials, clicks, loans = map(_has, _JOINED)

@@ -15,7 +15,7 @@ from lendloom.sources.scratch import stage
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     known: Mapping[str, str] | None = None,
     line_end: str | None = None,
