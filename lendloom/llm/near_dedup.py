@@ -143,7 +143,7 @@ def near_duplicate_classes(
 
     A null or blank text has no shingles and no links. Rows without an id are left out. Rows that
     share an id are one document, which has the text with the most shingles. Texts are used whole
-    however long they are, at some 40 bytes of memory a word. Other columns are ignored, and an
+    however long they are, at some 55 bytes of memory a word. Other columns are ignored, and an
     empty table gives an empty result.
     """
     minhash = minhash or MinHash()

@@ -35,7 +35,6 @@ DICTIONARY_FRAME = 0x184D2A5D
 
 _ZSTANDARD_FRAME = b"\x28\xb5\x2f\xfd"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_SAMPLE_BYTES = 8_192
 _ROWS_AT_ONCE = 256
 _RECORD = pa.schema(
     {
@@ -59,12 +58,14 @@ def write_archives(
     dictionary_bytes: int = 64 << 10,
     dictionary_records: int = 1_000,
     level: int = 3,
+    sample_bytes: int = 8_192,
 ) -> DataFrame:
     """Archive each row of ``page_id``, ``url`` and ``html`` in a new folder, and return its index.
 
     Among equal payloads of at least ``min_revisit_bytes``, the smallest id is the response and the
     others are revisits without a body. A file holds about ``file_bytes`` of payload. The dictionary
-    is trained on ``dictionary_records`` records at most; with too few to train on, files have none.
+    is trained on ``dictionary_records`` records at most, each with the first ``sample_bytes`` of its
+    payload, which bears on the compression alone. With too few to train on, files have none.
     The index gives each record's ``file``, ``offset`` and ``length``. It is stored in the subfolder
     ``index`` once all files are whole, and a task that runs again rewrites the same files.
 
@@ -94,7 +95,7 @@ def write_archives(
 
     date = f"{(fetched_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     sample = rows.where(part_of(parts_for(count, dictionary_records), "page_id", "url") == 0)
-    sample = sample.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
+    sample = sample.withColumn("payload", F.substring("payload", 1, sample_bytes))
     samples = sample.limit(dictionary_records).toArrow().sort_by("page_id").to_pylist()
     dictionary = _train_dictionary([_record(page, date) for page in samples], dictionary_bytes)
     location = qualified(spark, folder)
