@@ -36,8 +36,8 @@ def test_a_profile_is_taken_without_reading_the_rows_again(spark, tmp_path):
             yield batch
 
     values = "array(NULL, 0D, double('NaN'), -2D, 7D)[int(id % 5)] AS `a.b`"
-    rows = spark.range(100).selectExpr("id % 3 AS day", values)
-    profile = write_observed(rows.mapInArrow(counted, rows.schema), str(tmp_path), "day", ["a.b"])
+    rows = spark.range(100).mapInArrow(counted, "id long").selectExpr("id % 3 AS day", values)
+    profile = write_observed(rows, str(tmp_path), "day", ["a.b"])
     assert tuple(profile.first()) == ("a.b", 100, 20, 20, 20, -2.0, 7.0) and scanned.value == 100
 
 
