@@ -251,10 +251,9 @@ class Words:
         self.counts = np.diff(self.first)
 
     @classmethod
-    def of(cls, texts: pa.Array, lower: bool = False) -> Words:
-        """Split at ASCII white space, after lower-casing A to Z if asked to."""
-        data, bounds = utf8_bytes(texts)
-        return cls(_replaced(data, LOWER_CASE if lower else None), bounds)
+    def of(cls, texts: pa.Array) -> Words:
+        """Split whole texts at ASCII white space."""
+        return cls(*utf8_bytes(texts))
 
     def strings(self) -> pa.Array:
         """The bytes of each word, for words whose symbols are bytes."""

@@ -33,7 +33,7 @@ _LEADERS = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "int64",
 
 
 def quantise(vector: Column, scale: int = 256) -> Column:
-    """Each component ``x`` as ``floor(scale * x)``; null if any is null or not finite.
+    """Each component ``x`` as ``floor(scale * x)``; null if any product is null or not finite.
 
     The whole numbers are held as doubles, which are exact for them at any magnitude.
     """
