@@ -13,7 +13,6 @@ embedded, since an edit spoils three triples at most; and only keys that some it
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence

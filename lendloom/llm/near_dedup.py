@@ -39,7 +39,6 @@ from lendloom.llm.text import (
     owners,
     packed,
     ranges,
-    run_sums,
     small_batches,
     unpacked,
     word_chunks,

@@ -64,8 +64,8 @@ def write_archives(
 
     Among equal payloads of at least ``min_revisit_bytes``, the smallest id is the response and the
     others are revisits without a body. A file holds about ``file_bytes`` of payload. The dictionary
-    is trained on ``dictionary_records`` records at most, each with the first ``sample_bytes`` of its
-    payload, which bears on the compression alone. With too few to train on, files have none.
+    is trained on ``dictionary_records`` records at most, each with the first ``sample_bytes`` of
+    its payload, which bears on the compression alone. With too few to train on, files have none.
     The index gives each record's ``file``, ``offset`` and ``length``. It is stored in the subfolder
     ``index`` once all files are whole, and a task that runs again rewrites the same files.
 
