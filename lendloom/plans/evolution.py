@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Mapping
 from urllib.parse import unquote
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from lendloom.layouts import ddl
 from lendloom.operators.rows import quoted, stack
 from lendloom.sources.files import read_csv, read_parquet, write_parquet
-from lendloom.sources.paths import is_complete, list_paths
+from lendloom.sources.paths import is_complete, list_paths, literal_path
 from lendloom.sources.scratch import small_table
 
 SOURCE_FILE = "source_file"
@@ -76,19 +75,14 @@ class EvolvingTable:
 
     def _by_header(self, files: list[str]) -> list[list[str]]:
         """The files that have any line, grouped by their first. Only first splits are read."""
-        lines = self.spark.read.text(list(map(_literal, files)), lineSep=self.line_end)
+        lines = self.spark.read.text(list(map(literal_path, files)), lineSep=self.line_end)
         openings = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").select(
             "_metadata.file_path", "value", F.monotonically_increasing_id().alias("place")
         )
         groups = defaultdict(list)
         for file, header in sorted(openings.groupBy(1).agg(F.min_by("value", "place")).collect()):
-            groups[header.lower()].append(_literal(unquote(file)))
+            groups[header.lower()].append(literal_path(unquote(file)))
         return list(groups.values())
 
     def _path(self, run: int, part: str) -> str:
         return f"{self.path}/{run:08d}/{part}"
-
-
-def _literal(path: str) -> str:
-    """A path that Spark's readers do not take for a pattern."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

@@ -33,6 +33,7 @@ from lendloom.plans.silver import (
     store_silver,
 )
 from lendloom.session import in_parallel, shuffle_partitions, side_by_side
+from lendloom.sources.bloom_index import BloomIndex
 from lendloom.sources.feeds import LINE_END, export_feed
 from lendloom.sources.files import dates_of, read_parquet, write_parquet, write_partitioned
 from lendloom.sources.merge_table import MergeTable
@@ -127,6 +128,19 @@ def feed_delivery_refresh(
     return lake.gold()
 
 
+def delivery_bloom_skipping(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fetch the loan rows of customers with withdrawn financials, through a filter per file.
+
+    Each run first stores the Bloom filters of the loan files that have been delivered since.
+    """
+    path = f"{output_folder(spark, output_dir)}/loan_filters"
+    index = BloomIndex(spark, table_path(data_dir, "loan_daily"), CUSTOMER, path)
+    index.update()
+    return index.lookup(read_table(spark, data_dir, "financial_corrections").where("is_removal"))
+
+
 def clean_financials(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

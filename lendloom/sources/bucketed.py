@@ -13,11 +13,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.operators.rows import quoted
-from lendloom.sources.files import read_parquet, write_parquet
+from lendloom.sources.files import write_parquet
 from lendloom.sources.paths import list_paths, qualified
 from lendloom.sources.scratch import small_table
 
-_BUCKETING = "keys array<string>, buckets int"
+_BUCKETING = "columns string, keys array<string>, buckets int"
 
 
 def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -26,14 +26,16 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int)
     writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
     with _catalog_entry(spark) as name:
         writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, path))
-    write_parquet(small_table(spark, [(list(keys), buckets)], _BUCKETING), f"{path}/_buckets")
+    bucketing = df.schema.toNullable().toDDL(), list(keys), buckets
+    write_parquet(small_table(spark, [bucketing], _BUCKETING), f"{path}/_buckets")
     return read_bucketed(spark, path)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """A table that ``write_bucketed`` stored, in this session or any other."""
-    keys, buckets = spark.read.schema(_BUCKETING).parquet(f"{path}/_buckets/*.parquet").first()
-    columns, keys = read_parquet(spark, path).schema.toDDL(), ", ".join(map(quoted, keys))
+    stored = spark.read.schema(_BUCKETING).parquet(f"{path}/_buckets/*.parquet")
+    columns, keys, buckets = stored.first()
+    keys = ", ".join(map(quoted, keys))
     location = list_paths(spark, path)[0].replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(

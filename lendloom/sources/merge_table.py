@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import stack
-from lendloom.sources.files import read_parquet
 from lendloom.sources.paths import list_paths, stored_bytes
 from lendloom.sources.scratch import small_table
 from lendloom.sources.sorted_table import SortedTable, Wanted

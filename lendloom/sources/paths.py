@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,11 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """Whether Spark has finished writing a table, as opposed to having stopped or never begun."""
     return bool(list_paths(spark, f"{table_path}/_SUCCESS"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendloom.layouts import FEEDS
 from lendloom.plans import compaction, jobs
 from lendloom.session import ROWS_PER_FILE
+from lendloom.sources.bloom_index import BloomIndex
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.scratch import small_table
 from lendloom.sources.sorted_table import SortedTable, Wanted
@@ -89,6 +90,23 @@ def test_a_table_without_keys_grows_and_stays_sorted(spark, tmp_path):
     assert found.where("k = '20'").count() == 3 and len(found.inputFiles()) <= 2
 
 
+def test_bloom_filters_skip_most_files_and_lose_no_row(either, tmp_path):
+    table = str(tmp_path / "deliveries of loans")
+    rows = either.range(40_000).selectExpr("nullif(id % 13000, 7) AS k", "int(id % 41) AS day")
+    rows.where("day < 40").repartition("day").write.partitionBy("day").parquet(table)
+    index = BloomIndex(either, table, "k", str(tmp_path / "filters"))
+    assert (index.update(), index.update()) == (40, 0)
+
+    rows.where("day = 40").coalesce(1).write.partitionBy("day").parquet(table, "append")
+    wanted = small_table(either, [(5,), (5,), (None,), (-1,)], "k int")
+    for unindexed in (1, 0):
+        found = index.lookup(wanted)
+        assert_same(found, rows.where("k = 5"))
+        assert 4 + unindexed <= len(found.inputFiles()) <= 6 + unindexed
+        assert index.update() == unindexed
+    assert_same(index.lookup(rows), rows.dropna())
+
+
 def test_compaction_orders_the_files_and_survives_a_stop(spark, sample_dir, tmp_path, monkeypatch):
     path, loans = str(tmp_path), read_table(spark, sample_dir, "loan_daily")
     delivered = loans.withColumn("month", F.month("posted_at"))
