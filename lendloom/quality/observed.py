@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -33,7 +34,7 @@ def write_observed(df: DataFrame, path: str, by: str, columns: Sequence[str]) ->
         for number, column in enumerate(columns)
         for figure, (_, aggregate, _) in _FIGURES.items()
     ]
-    writer = df.hint("rebalance", by).observe(observation, *aggregates).write
+    writer = _in_own_session(df).hint("rebalance", by).observe(observation, *aggregates).write
     writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", by)
     seen = observation.get
     rows = [
@@ -42,3 +43,21 @@ def write_observed(df: DataFrame, path: str, by: str, columns: Sequence[str]) ->
     ]
     layout = ", ".join(f"{name} {kind}" for name, (kind, *_) in _FIGURES.items())
     return small_table(df.sparkSession, rows, f"column_name string, {layout}")
+
+
+def _in_own_session(df: DataFrame) -> DataFrame:
+    """The same rows in a new session with the same settings.
+
+    A session that has made an observation can no longer be serialised, and Spark ML's models that
+    hold on to their session would then fail in it.
+    """
+    spark, view = df.sparkSession, f"observed_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    df.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from lendloom.layouts import KEY
+from lendloom.models.terms import as_vector
 from lendloom.plans import jobs, monthly_store
 from lendloom.plans.monthly_store import MonthlyStore
 from lendloom.quality.observed import write_observed
@@ -41,6 +44,13 @@ def test_a_profile_is_taken_without_reading_the_rows_again(spark, tmp_path):
     assert tuple(profile.first()) == ("a.b", 100, 20, 20, 20, -2.0, 7.0) and scanned.value == 100
 
 
+def test_a_session_can_still_apply_models_after_a_profile(spark, tmp_path):
+    rows = spark.range(8, numPartitions=1).selectExpr("id % 2 AS label", "id AS x")
+    write_observed(rows, str(tmp_path), "label", ["x"])
+    examples = rows.select("label", as_vector([F.col("x")]))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 8
+
+
 def test_appended_months_equal_a_full_build_and_read_no_earlier_gold(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
