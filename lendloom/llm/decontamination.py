@@ -209,13 +209,14 @@ def walks_for(size: int, edits: int, recall: float) -> int:
     """
     shape, chance = Shape(size, edits), np.random.default_rng(size)
     originals = chance.integers(1, 2**63, (_TRIALS, size), np.uint64)
-    copies = [list(_edited_windows(row, edits, chance)) for row in originals.tolist()]
-    copies = np.array(copies, np.uint64)
+    edited = (list(_edited_windows(row.tolist(), edits, chance)) for row in originals)
+    copies = np.array([np.array(windows, np.uint64) for windows in edited])
     found = np.zeros(copies.shape[:2], bool)
     for done in range(0, _MOST_WALKS, _WALKS_AT_ONCE):
-        walks, (trial, kind) = range(done, done + _WALKS_AT_ONCE), np.nonzero(~found)
-        windows = np.concatenate([originals[trial, None], copies[trial, kind]], axis=1)
-        if len(trial):
+        walks, missed = range(done, done + _WALKS_AT_ONCE), np.argwhere(~found)
+        for start in range(0, len(missed), _WINDOWS_AT_ONCE):
+            trial, kind = missed[start : start + _WINDOWS_AT_ONCE].T
+            windows = np.concatenate([originals[trial, None], copies[trial, kind]], axis=1)
             keys = shape.keys(windows.ravel(), np.arange(0, windows.size, size), walks)
             keys = keys.reshape(*windows.shape[:2], -1)
             found[trial, kind] = (keys[:, :1] == keys[:, 1:]).any(axis=(1, 2))

@@ -15,6 +15,7 @@ from lendloom.sources.scratch import stage
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUM_BLOCK = 8_192
+_SUM_TASKS = 32
 _BROADCAST_ROW_BYTES = 64
 
 
@@ -74,33 +75,37 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def summed_counts(
-    df: DataFrame, count: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int
+    df: DataFrame,
+    count: Callable[[Iterable[pa.RecordBatch]], np.ndarray],
+    size: int,
+    finish: Callable[[np.ndarray], np.ndarray] = np.ravel,
 ) -> np.ndarray:
-    """Add up the integer arrays of a fixed size that ``count`` makes of each partition.
+    """Add up the integer arrays of ``size`` rows that ``count`` makes of each partition.
 
-    The arrays are summed block by block on the executors, so only their total is collected.
+    The executors sum them block by block, and ``finish`` turns a block's flattened totals into one
+    number a row. Only those numbers are collected, in single precision.
     """
 
-    def as_rows(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for block, counts in blocks.items():
-            values = pa.ListArray.from_arrays([0, len(counts)], counts.astype(np.int64))
-            yield pa.record_batch({"block": [block], "counts": values})
+    def as_row(start: int, values: np.ndarray) -> pa.RecordBatch:
+        listed = pa.ListArray.from_arrays([0, values.size], values.ravel())
+        return pa.record_batch({"block": [start], "values": listed})
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = count(batches)
         blocks = {start: counts[start : start + _SUM_BLOCK] for start in range(0, size, _SUM_BLOCK)}
-        return as_rows({start: part for start, part in blocks.items() if part.any()})
+        return (as_row(start, part) for start, part in blocks.items() if part.any())
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-                totals[block] = totals.get(block, 0) + counts.values.to_numpy()
-        return as_rows(totals)
-
-    layout = "block long, counts array<long>"
-    blocks = df.mapInArrow(count_partition, layout).repartition("block").mapInArrow(add_up, layout)
-    collected, total = blocks.toArrow(), np.zeros(size, np.int64)
-    for start, counts in zip(collected["block"].to_pylist(), collected["counts"]):
-        total[start : start + len(counts)] = counts.values.to_numpy()
+            for start, counts in zip(batch["block"].to_pylist(), batch["values"]):
+                totals[start] = totals.get(start, 0) + counts.values.to_numpy()
+        return (as_row(start, finish(sums).astype(np.float32)) for start, sums in totals.items())
+
+    blocks = df.mapInArrow(count_partition, "block long, values array<long>")
+    blocks = blocks.repartition(_SUM_TASKS, "block")
+    collected = blocks.mapInArrow(add_up, "block long, values array<float>").toArrow()
+    total = np.zeros(size, np.float32)
+    for start, values in zip(collected["block"].to_pylist(), collected["values"]):
+        total[start : start + len(values)] = values.values.to_numpy()
     return total

@@ -41,7 +41,7 @@ class ToxicityModel:
 
     def __init__(self, spark: SparkSession, weights: np.ndarray, bias: float):
         self.spark, self.bias = spark, float(bias)
-        self.weights = spark.sparkContext.broadcast(weights.astype(np.float32))
+        self.weights = spark.sparkContext.broadcast(weights.astype(np.float32, copy=False))
 
     @classmethod
     def fit(
@@ -78,8 +78,11 @@ class ToxicityModel:
         shard = part_of(parts_for(chars, _SHARD_CHARS), "doc_id", "label").cast("int")
         dealt = sample.withColumn("shard", shard).repartitionById(FIT_TASKS, "shard")
         dealt = dealt.sortWithinPartitions("shard", "doc_id")
-        weights = summed_counts(dealt, train, 1 << SLOT_BITS) * _UNIT
-        return cls(spark, weights * ratios.value, prior + weights[0])
+        weights = summed_counts(dealt, train, 1 << SLOT_BITS, lambda sums: sums * _UNIT)
+        bias = prior + weights[0]
+        weights *= ratios.value
+        ratios.destroy()
+        return cls(spark, weights, bias)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
@@ -138,20 +141,23 @@ def log_count_ratios(sample: DataFrame, clean: int, toxic: int) -> np.ndarray:
     def add_rates(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros(2 << SLOT_BITS, np.int64)
         for batch in batches:
-            halves = batch["label"].to_numpy() << SLOT_BITS
+            labels = batch["label"].to_numpy()
             units = np.rint(batch["scale"].to_numpy() / _UNIT).astype(np.int64)
             for rows, slots, bounds in gram_slots(batch["text"]):
                 text = owners(bounds)
-                np.add.at(sums, halves[rows][text] + slots, units[rows][text])
-        return sums
+                np.add.at(sums, 2 * slots + labels[rows][text], units[rows][text])
+        return sums.reshape(-1, 2)
+
+    def as_ratios(sums: np.ndarray) -> np.ndarray:
+        (good, bad), smoothing = sums.reshape(-1, 2).T * _UNIT, 1 / (clean + toxic)
+        tied = (bad * clean - good * toxic) ** 2 / (clean * toxic * (good + bad + 1))
+        ratios = np.log((bad / toxic + smoothing) / (good / clean + smoothing))
+        return ratios * tied / (tied + DOUBT)
 
     scaled = sample.withColumn("scale", _scale(F.col("text")))
-    in_clean, in_toxic = summed_counts(scaled, add_rates, 2 << SLOT_BITS).reshape(2, -1) * _UNIT
-    smoothing = 1 / (clean + toxic)
-    ratios = np.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing))
-    tied = (in_toxic * clean - in_clean * toxic) ** 2 / (clean * toxic * (in_clean + in_toxic + 1))
+    ratios = summed_counts(scaled, add_rates, 1 << SLOT_BITS, as_ratios)
     ratios[0] = 0
-    return (ratios * tied / (tied + DOUBT)).astype(np.float32)
+    return ratios
 
 
 def _scale(text: Column) -> Column:
