@@ -8,7 +8,9 @@ repeat that row's own target to the model.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ FOLDS = 5
 # A category's own mean and that of all rows count equally when it has this many rows.
 PRIOR_ROWS = 20
 
+# This chooses a plan and never a result: more categories are joined instead of searched.
+_MOST_SEARCHED = 256
+
 _TABLE = "column_name string, category string, effects array<array<double>>"
 
 
@@ -71,21 +76,41 @@ class CategoryEffects:
         """Store the effects with one row per column and category."""
         write_parquet(self._lookup.table, path)
 
-    def add_to(self, rows: DataFrame, training_unit: str | None = None) -> DataFrame:
+    def add_to(
+        self, rows: DataFrame, training_unit: str | None = None, is_training: Column | bool = True
+    ) -> DataFrame:
         """Add each column's effects, which are zero for an unseen category. Null is a category.
 
-        Name the ``training_unit`` for the rows that the effects were learned from.
+        Name the ``training_unit`` for the rows that the effects were learned from, and tell them by
+        ``is_training`` if there are others too.
         """
-        fold = _fold(training_unit) if training_unit else F.lit(FOLDS)
-        unseen = F.array_repeat(F.lit(0.0), self.targets)
+        fold = F.lit(FOLDS)
+        if training_unit:
+            fold = F.when(F.lit(is_training), _fold(training_unit)).otherwise(fold)
+        unseen, added, joined = F.array_repeat(F.lit(0.0), self.targets), {}, []
         for name in self.columns:
-            own = self._lookup.table.where(F.col("column_name") == name)
-            own = own.select("category", "effects").toDF("_category", "_effects")
-            keyed = rows.withColumn("_category", _category(F.col(name).cast("string")))
-            joined = self._lookup.part(own, ["_category"]).join(keyed)
-            effect = F.coalesce(F.col("_effects")[fold], unseen)
-            rows = joined.withColumn(effect_of(name), effect).drop("_category", "_effects")
-        return rows
+            category = _category(F.col(name).cast("string"))
+            if name in self._searched:
+                effects = self._searched[name][category]
+            else:
+                joined += [f"_category_{name}", f"_effects_{name}"]
+                own = self._lookup.table.where(F.col("column_name") == name)
+                own = self._lookup.part(own.drop("column_name").toDF(*joined[-2:]), joined[-2:-1])
+                rows, effects = own.join(rows.withColumn(joined[-2], category)), F.col(joined[-1])
+            added[effect_of(name)] = F.coalesce(effects[fold], unseen)
+        return rows.withColumns(added).drop(*joined)
+
+    @cached_property
+    def _searched(self) -> dict[str, Column]:
+        """The effects of each column with few categories as a constant map, which needs no join."""
+        if not self._lookup.is_small:
+            return {}
+        searched = {}
+        for name, own in self._lookup.table.toArrow().to_pandas().groupby("column_name"):
+            if len(own) <= _MOST_SEARCHED:
+                text = json.dumps(dict(zip(own["category"], own["effects"])), default=list)
+                searched[name] = F.from_json(F.lit(text), "map<string, array<array<double>>>")
+        return searched
 
 
 def _fold(unit: str) -> Column:
