@@ -108,7 +108,8 @@ class LanguageModel:
     def __init__(self, table: DataFrame):
         rows = table.toArrow().sort_by("lang")
         arrays = zip(*(rows[name] for name in Automaton._fields))
-        automata = [Automaton(*(part.values.to_numpy() for part in parts)) for parts in arrays]
+        # A broadcast names classes instead of carrying them, so it gets the bare arrays.
+        automata = [[part.values.to_numpy() for part in parts] for parts in arrays]
         self.table, self.languages = table, rows["lang"].to_pylist()
         context = table.sparkSession.sparkContext
         self.automata = context.broadcast((automata, rows["size"].to_numpy()))
@@ -161,7 +162,8 @@ class LanguageModel:
 
         @F.arrow_udf("lang string, score double, bits double")
         def language(texts: pa.Array) -> pa.Array:
-            bits, lengths = code_lengths(texts, *shared.value)
+            arrays, sizes = shared.value
+            bits, lengths = code_lengths(texts, [Automaton(*parts) for parts in arrays], sizes)
             known, fewest = lengths > 0, bits.min(axis=1)
             shares = 1 / np.exp2((fewest[:, None] - bits) * _EVIDENCE).sum(axis=1)
             answer = [
