@@ -54,7 +54,7 @@ def _in_own_session(df: DataFrame) -> DataFrame:
     spark, view = df.sparkSession, f"observed_{uuid.uuid4().hex}"
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
-        if session.conf.get(name, None) != value:
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
             session.conf.set(name, value)
     df.createGlobalTempView(view)
     try:
