@@ -20,19 +20,14 @@ from lendloom.operators.quantiles import QUARTILES, Quantiles, fit_quantiles
 from lendloom.operators.rows import with_all
 from lendloom.plans import corrections, gold, incremental, point_in_time, publishing
 from lendloom.plans.bronze import land_csv
+from lendloom.plans.bucketed_silver import BucketedSilver
 from lendloom.plans.cleaning import cleaned_financials
 from lendloom.plans.deliveries import DeliveredLake
 from lendloom.plans.gold import FREEZE_DATE, GoldFit
 from lendloom.plans.monthly_store import MonthlyStore
 from lendloom.plans.refresh import Lake, refresh
-from lendloom.plans.silver import (
-    Buckets,
-    build_silver,
-    loan_totals_with_first_date,
-    silver_of,
-    store_silver,
-)
-from lendloom.session import in_parallel, shuffle_partitions, side_by_side
+from lendloom.plans.silver import build_silver, loan_totals_with_first_date, silver_of, store_silver
+from lendloom.session import in_parallel, side_by_side
 from lendloom.sources.bloom_index import BloomIndex
 from lendloom.sources.feeds import LINE_END, export_feed
 from lendloom.sources.files import dates_of, read_parquet, write_parquet, write_partitioned
@@ -89,8 +84,25 @@ def silver_bucketed_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the four cleaned tables in buckets of their key, and join them without a shuffle."""
-    buckets = Buckets(f"{output_folder(spark, output_dir)}/bucketed", shuffle_partitions(spark))
-    return build_silver(Bronze.read(spark, data_dir), buckets=buckets)
+    silver = BucketedSilver(spark, f"{output_folder(spark, output_dir)}/bucketed")
+    silver.store(Bronze.read(spark, data_dir))
+    return silver.read()
+
+
+def silver_bucketed_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correct the financials of bucketed silver, without rewriting its other three tables.
+
+    The first run starts by storing the uncorrected tables.
+    """
+    bronze = Bronze.read(spark, data_dir)
+    silver = BucketedSilver(spark, f"{output_folder(spark, output_dir)}/bucketed")
+    if not silver.exists():
+        silver.store(bronze)
+    restatements = read_table(spark, data_dir, "financial_corrections")
+    silver.store(incremental.with_corrections(bronze, restatements), changed=["financials"])
+    return silver.read()
 
 
 def gold_feature_store(

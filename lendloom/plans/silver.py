@@ -19,28 +19,27 @@ from lendloom.operators.joins import join_entity, join_spread, reject_shared_col
 from lendloom.operators.rows import dedupe_rows, select_features, stack, with_all
 from lendloom.operators.skew import HotKeys
 from lendloom.plans import cleaning
-from lendloom.session import in_parallel
-from lendloom.sources.bucketed import write_bucketed
 from lendloom.sources.files import read_parquet, write_parquet
 from lendloom.sources.tables import Bronze
 
 FIRST_LOAN_DATE = "first_loan_date"
 
 
-class Buckets(NamedTuple):
-    """Where to keep silver's cleaned inputs, and in how many buckets of their join keys."""
+class SilverInputs(NamedTuple):
+    """The cleaned tables just before their join, the spine first, with their hot keys spread.
 
-    path: str
-    count: int
-
-    def store(self, sides: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
-        """The inputs as bucketed tables, each named after its feed."""
+    ``nameless`` holds the spine's rows without a customer, if they are too many to be joined.
+    """
 
-        def write(side: int) -> DataFrame:
-            name = Bronze._fields[side] if side < len(Bronze._fields) else f"extra_{side}"
-            return write_bucketed(sides[side], f"{self.path}/{name}", keys, self.count)
+    sides: Sequence[DataFrame]
+    nameless: Sequence[DataFrame]
+    hot: HotKeys
 
-        return in_parallel(sides[0].sparkSession, write, range(len(sides)))
+    def join(self) -> DataFrame:
+        """The silver rows."""
+        silver = stack([join_spread(self.sides, KEY, self.hot), *self.nameless])
+        others = [name for name in silver.columns if name != FIRST_LOAN_DATE]
+        return select_features(silver, [*others, FIRST_LOAN_DATE])
 
 
 def loan_measures() -> dict[str, Column]:
@@ -71,20 +70,27 @@ def loan_totals_with_first_date(raw_loans: DataFrame) -> DataFrame:
 
 
 def build_silver(
-    bronze: Bronze,
-    first_loans: DataFrame | None = None,
-    extras: Sequence[DataFrame] = (),
-    buckets: Buckets | None = None,
+    bronze: Bronze, first_loans: DataFrame | None = None, extras: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """The silver rows. Extra columns of the three snapshot tables pass through.
 
     When ``bronze`` holds only some dates, pass ``first_loans`` taken from the whole history.
     ``extras`` are further tables with one row per key, which join at no further shuffle of silver.
+    """
+    return silver_inputs(bronze, first_loans, extras).join()
+
+
+def silver_inputs(
+    bronze: Bronze,
+    first_loans: DataFrame | None = None,
+    extras: Sequence[DataFrame] = (),
+    partitions: int | None = None,
+) -> SilverInputs:
+    """What ``build_silver`` joins, in so many ``partitions`` or as many as Spark sees fit.
 
     Each wide table is shuffled once, by key, and that partitioning serves its deduplication and
     all the joins. A key too large for one task is freed of copies beforehand, and split if it is
-    too large even then. With ``buckets``, that partitioning is stored, so this join and any later
-    one of the same tables needs no shuffle.
+    too large even then.
     """
     attributes = cleaning.read_attributes(bronze.attributes)
     financials = cleaning.read_financials(bronze.financials)
@@ -107,7 +113,7 @@ def build_silver(
     (attributes, financials, clicks), hot = hot.thin_out(sides)
 
     def distinct_by_key(rows: DataFrame, side: int) -> DataFrame:
-        count = [buckets.count] if buckets else []
+        count = [partitions] if partitions else []
         shuffled = hot.spread(rows, side, side == 0).repartition(*count, *KEY, *hot.part_columns)
         return dedupe_rows(shuffled, derived=[FIRST_LOAN_DATE])
 
@@ -120,10 +126,7 @@ def build_silver(
         distinct_by_key(clicks, 2),
         *(hot.spread(rows, side) for side, rows in enumerate(per_key, start=len(sides))),
     ]
-    cleaned = buckets.store(cleaned, [*KEY, *hot.part_columns]) if buckets else cleaned
-    silver = stack([join_spread(cleaned, KEY, hot), *nameless])
-    others = [name for name in silver.columns if name != FIRST_LOAN_DATE]
-    return select_features(silver, [*others, FIRST_LOAN_DATE])
+    return SilverInputs(cleaned, nameless, hot)
 
 
 def store_silver(

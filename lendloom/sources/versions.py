@@ -21,6 +21,11 @@ def next_version(spark: SparkSession, path: str) -> str:
     return f"{path}/v{max(taken, default=0) + 1:0{_DIGITS}d}"
 
 
+def has_version(spark: SparkSession, path: str) -> bool:
+    """Whether any version of the table is complete."""
+    return bool(list_paths(spark, f"{path}/{_ANY_VERSION}/_SUCCESS"))
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder of the table's newest complete version."""
     complete = list_paths(spark, f"{path}/{_ANY_VERSION}/_SUCCESS")

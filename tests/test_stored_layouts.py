@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from lendloom.layouts import KEY
 from lendloom.models.terms import as_vector
 from lendloom.plans import jobs, monthly_store
+from lendloom.plans.bucketed_silver import BucketedSilver
 from lendloom.plans.monthly_store import MonthlyStore
 from lendloom.quality.observed import write_observed
-from lendloom.sources.bucketed import read_bucketed
 from lendloom.sources.tables import Bronze
 from tests.support import assert_same, physical_plan, session_with, stored_files
 
@@ -24,7 +24,7 @@ def test_bucketed_tables_join_without_a_shuffle_in_any_session(spark, sample_dir
     plan = physical_plan(jobs.silver_bucketed_join(first, sample_dir, str(tmp_path)))
     assert plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
 
-    clicks, loans = (read_bucketed(second, f"{tmp_path}/bucketed/{n}") for n in Bronze._fields[2:])
+    clicks, loans = map(BucketedSilver(second, f"{tmp_path}/bucketed").table, Bronze._fields[2:])
     joined = clicks.join(loans, KEY)
     assert "Exchange" not in physical_plan(joined) and joined.count() > 0
     assert second.catalog.listTables() == []
