@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.layouts import DATE, KEY
 from lendloom.plans.gold import FREEZE_DATE, GOLD, GoldFit, stage_inputs, with_row_features
+from lendloom.plans.incremental import with_corrections
 from lendloom.plans.refresh import Lake
-from lendloom.plans.silver import silver_of
+from lendloom.plans.silver import build_silver, silver_of
 from lendloom.quality import drift, keys, landing, loans, observed, values
+from lendloom.quality.releases import TOLERANCE, AuditedTable
 from lendloom.sources.files import write_parquet
 from lendloom.sources.scratch import output_folder
 from lendloom.sources.tables import Bronze, read_table
+from lendloom.sources.versions import next_version
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +85,27 @@ def gold_observed_metrics(
     return write_parquet(profile, f"{root}/gold_metrics")
 
 
+def gold_audited_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Rebuild gold with corrected financials, and release it unless its features have decayed.
+
+    The first run starts by releasing gold from the uncorrected tables.
+    """
+    root, bronze = output_folder(spark, output_dir), Bronze.read(spark, data_dir)
+    table = AuditedTable(spark, f"{root}/audited_gold")
+
+    def submit(feeds: Bronze) -> DataFrame:
+        silver = stage_inputs(build_silver(feeds))
+        fit = GoldFit.fit(silver, exact=True).save(next_version(spark, f"{root}/audited_fit"))
+        features = [name for name in GOLD if name not in KEY]
+        return table.submit(fit.transform(silver), DATE, features, tolerance)
+
+    if not table.is_released():
+        submit(bronze)
+    return submit(with_corrections(bronze, read_table(spark, data_dir, "financial_corrections")))
+
+
 def join_coverage_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per date how many customers have financials, clicks and loans to join with."""
     return keys.coverage_by_date(Bronze.read(spark, data_dir))
