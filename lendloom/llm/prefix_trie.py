@@ -7,12 +7,16 @@ subtree then ends at its closing parenthesis, and every figure is a difference o
 
 Only the nodes on a shard's first and last path, its *spines*, can go on in another shard. Those are
 merged afterwards; all others are final, but for the name of a parent on a spine.
+
+A very long conversation is cut into several paths, one for each *layer* of depths. A later path
+starts with an *anchor*, the digest of all turns before it, so that the subtrees below the cuts form
+a second trie. What they add up to is carried up to the ends of the paths above them.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from typing import NamedTuple
 
@@ -23,16 +27,19 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.tables import attach, parts_for, settle
 from lendloom.llm.text import offsets, owners, ranges, run_starts, unpacked
+from lendloom.operators.ordering import rank_within
 from lendloom.session import shuffle_partitions
 
 NODE = ["conv_id", "depth"]
 
 _FIGURES = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+_CARRIED = ["more_children", "more_leaves", "more_saved"]
+_PATH = ["conv_id", "layer"]
 _DIGEST_BYTES = 16
 _SHARD_NODES = (
     "shard long, node long, conv_id long, depth long, parent_conv_id long, n_convs long, "
     "n_children long, n_leaves long, saved_tokens long, tokens long, spine binary, "
-    "spine_parent long, members array<long>"
+    "spine_parent long, members array<long>, layer long, is_leaf boolean"
 )
 # For each byte of parentheses, lowest bit first, the ones among its first 0 to 8 bits.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -60,12 +67,14 @@ def prefix_trie(
     role_col: str = "role",
     text_col: str = "text",
     shard_turns: int = 200_000,
+    path_turns: int = 1_024,
 ) -> PrefixTrie:
     """One node for each distinct sequence of opening turns, from the empty one at depth 0.
 
     Turns are equal if role and text are, as told by 128 bits of their SHA-256. ``conversations``
-    may list further ids, which have no turn and end at the root. A conversation is one row of 20
-    bytes a turn, however long its texts are. ``shard_turns`` does not change the result.
+    may list further ids, which have no turn and end at the root. A turn travels as 20 bytes,
+    however long its text is. A path holds up to ``path_turns`` of them, so even a conversation with
+    most of all turns is spread over many tasks. The two sizes do not change the result.
 
     A null role or text is empty. A null turn number comes first, and equal numbers are ordered by
     role and text, so a repeated row is a repeated turn. Rows without an id are left out, other
@@ -77,24 +86,22 @@ def prefix_trie(
         F.coalesce(turns[role_col].cast("string"), F.lit("")).alias("role"),
         F.coalesce(turns[text_col].cast("string"), F.lit("")).alias("text"),
     )
-    steps = _steps(chosen.where("conv_id IS NOT NULL"))
+    chosen = chosen.where("conv_id IS NOT NULL")
+    unusual = settle(_unusual(chosen, path_turns))
+    steps = _steps(attach(chosen, unusual, ["conv_id"]))
+    short = steps.where("is_long IS NOT TRUE")
     if conversations is not None:
         listed = conversations.select(conversations[id_col].cast("long").alias("conv_id"))
-        steps = steps.unionByName(listed.dropna(), allowMissingColumns=True)
-    paths = settle(_paths(steps))
-    size = paths.agg(F.sum(F.size("tokens") + 1)).first()[0]
-    tasks = max(parts_for(size, shard_turns), shuffle_partitions(turns.sparkSession))
-    in_order = paths.repartitionByRange(tasks, "path", "conv_id")
-    in_order = in_order.sortWithinPartitions("path", "conv_id")
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            load = np.cumsum(batch["tokens"].value_lengths().to_numpy() + 1)
-            cuts = [*np.flatnonzero(run_starts(load // shard_turns)), len(batch)]
-            yield from (_shard_nodes(batch[start:stop]) for start, stop in zip(cuts, cuts[1:]))
-
-    placed = in_order.withColumn("place", F.monotonically_increasing_id())
-    return _merged(settle(placed.mapInArrow(encode, _SHARD_NODES)))
+        short = short.unionByName(listed.dropna(), allowMissingColumns=True)
+    layered = short.select("conv_id", "step", F.lit(0).cast("long").alias("layer"))
+    if unusual.where("is_long").isEmpty():
+        trie = _trie_of(settle(_paths(layered)), shard_turns)
+    else:
+        long = steps.where("is_long").withColumn("copy", F.monotonically_increasing_id())
+        long = rank_within(long, ["conv_id"], ["step", "copy"], "place")
+        layered = layered.union(long.selectExpr("conv_id", "step", f"place div {path_turns}"))
+        trie = _layered_trie(settle(_paths(layered)), shard_turns, path_turns)
+    return PrefixTrie(*(table.drop("layer") for table in trie))
 
 
 def end_digests(trie: PrefixTrie) -> DataFrame:
@@ -103,22 +110,16 @@ def end_digests(trie: PrefixTrie) -> DataFrame:
     A digest is computed front to back, so the rows of one node stream through one task in turn.
     """
 
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+    def digests(rows: Iterator[dict]) -> Iterator[dict]:
         for node, parts in groupby(rows, lambda row: (row["conv_id"], row["depth"])):
             digest = hashlib.sha256(next(parts)["ids"].encode())
             for part in parts:
                 digest.update(f",{part['ids']}".encode())
             yield {**dict(zip(NODE, node)), "ends_sha256": digest.hexdigest()}
 
-    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = digests(batches)
-        while some := list(islice(rows, 10_000)):
-            yield pa.RecordBatch.from_pylist(some)
-
     ends = trie.ends.repartition(*NODE).sortWithinPartitions(*NODE, F.col("members")[0])
     ends = ends.selectExpr(*NODE, "array_join(CAST(members AS array<string>), ',') AS ids")
-    found = ends.mapInArrow(in_batches, "conv_id long, depth long, ends_sha256 string")
+    found = _streamed(ends, digests, "conv_id long, depth long, ends_sha256 string")
     return trie.nodes.join(found, NODE, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
@@ -180,10 +181,16 @@ class _Ranked:
         return self.before[places >> 3] + _ONES[self.bytes[places >> 3], places & 7]
 
 
+def _unusual(turns: DataFrame, path_turns: int) -> DataFrame:
+    """The conversations that repeat a turn number, and those that fill a path."""
+    numbers = turns.groupBy("conv_id", "turn").count().groupBy("conv_id")
+    is_tied, is_long = F.max("count") > 1, F.sum("count") >= path_turns
+    marked = numbers.agg(is_tied.alias("is_tied"), is_long.alias("is_long"))
+    return marked.where("is_tied OR is_long")
+
+
 def _steps(turns: DataFrame) -> DataFrame:
     """Each turn as a sortable ``step``. It keeps its text only where that has a tie to break."""
-    repeated = turns.groupBy("conv_id", "turn").count().where("count > 1")
-    tied = repeated.select("conv_id", F.lit(True).alias("is_tied")).distinct()
     said = F.concat_ws(":", F.octet_length("role"), "role", "text")
     step = F.struct(
         "turn",
@@ -191,13 +198,95 @@ def _steps(turns: DataFrame) -> DataFrame:
         F.substring(F.sha2(said, 256), 1, 2 * _DIGEST_BYTES).alias("digest"),
         F.length("text").alias("tokens"),
     )
-    return attach(turns, tied, ["conv_id"]).select("conv_id", step.alias("step"))
+    return turns.select("conv_id", "is_long", step.alias("step"))
 
 
 def _paths(steps: DataFrame) -> DataFrame:
-    ordered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    ordered = steps.groupBy(*_PATH).agg(F.sort_array(F.collect_list("step")).alias("steps"))
     path = F.unhex(F.array_join("steps.digest", "")).alias("path")
-    return ordered.select("conv_id", path, "steps.tokens")
+    return ordered.select(*_PATH, path, "steps.tokens")
+
+
+def _trie_of(paths: DataFrame, shard_turns: int, carried: DataFrame | None = None) -> PrefixTrie:
+    """The trie of stored paths, counting what is ``carried`` up to their ends from later layers."""
+    size = paths.agg(F.sum(F.size("tokens") + 1)).first()[0]
+    tasks = max(parts_for(size, shard_turns), shuffle_partitions(paths.sparkSession))
+    if carried is None:
+        paths = paths.withColumns(dict.fromkeys(_CARRIED, F.lit(0)))
+    else:
+        paths = attach(paths, carried, _PATH).fillna(0, _CARRIED)
+    in_order = paths.repartitionByRange(tasks, "path", "conv_id")
+    in_order = in_order.sortWithinPartitions("path", "conv_id")
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            load = np.cumsum(batch["tokens"].value_lengths().to_numpy() + 1)
+            cuts = [*np.flatnonzero(run_starts(load // shard_turns)), len(batch)]
+            yield from (_shard_nodes(batch[start:stop]) for start, stop in zip(cuts, cuts[1:]))
+
+    placed = in_order.withColumn("place", F.monotonically_increasing_id())
+    return _merged(settle(placed.mapInArrow(encode, _SHARD_NODES)))
+
+
+def _layered_trie(paths: DataFrame, shard_turns: int, path_turns: int) -> PrefixTrie:
+    """The trie of paths in any number of layers, in three passes.
+
+    A node at a cut is both a leaf of one layer and an anchor of the next. The first pass measures
+    each anchor's own layer. Its smallest member carries those figures up, so they count once.
+    """
+    later = settle(_anchored(paths, path_turns))
+    anchors = _trie_of(later, shard_turns).nodes.where("depth = 1")
+    from_below = Window.partitionBy("conv_id").orderBy(F.desc("layer"))
+    measured = later.select(*_PATH).join(anchors, _PATH, "left")
+    sums = [F.sum(F.col("n_leaves") - 1).over(from_below), F.sum("saved_tokens").over(from_below)]
+    carried = measured.select("conv_id", F.col("layer") - 1, "n_children", *sums)
+    carried = settle(carried.toDF(*_PATH, *_CARRIED))
+
+    top = _trie_of(paths.where("layer = 0"), shard_turns, carried)
+    rest = _trie_of(later, shard_turns, carried)
+    depth = F.col("depth")
+
+    def below(upper: DataFrame, lower: DataFrame) -> DataFrame:
+        return upper.union(lower.withColumn("depth", F.col("layer") * path_turns + depth - 1))
+
+    nodes = below(top.nodes, rest.nodes.where(depth > 1))
+    ends = below(top.ends.where(depth < path_turns), rest.ends.where(depth <= path_turns))
+    return PrefixTrie(nodes, ends)
+
+
+def _anchored(paths: DataFrame, path_turns: int) -> DataFrame:
+    """For each full path the one that follows it: an anchor, and any further turns."""
+
+    def chain(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, parts in groupby(rows, lambda row: row["conv_id"]):
+            so_far = hashlib.sha256()
+            for layer, part in enumerate(parts, 1):
+                so_far.update(part["digest"].encode())
+                anchor = so_far.digest()[:_DIGEST_BYTES]
+                yield {"conv_id": conv_id, "layer": layer, "anchor": anchor}
+
+    full = paths.where(F.size("tokens") == path_turns)
+    full = full.select(*_PATH, F.sha2("path", 256).alias("digest"))
+    in_order = full.repartition("conv_id").sortWithinPartitions(*_PATH)
+    anchors = _streamed(in_order, chain, "conv_id long, layer long, anchor binary")
+    return anchors.join(paths.where("layer > 0"), _PATH, "left").selectExpr(
+        *_PATH,
+        "coalesce(concat(anchor, path), anchor) AS path",
+        "coalesce(array_prepend(tokens, 0), array(0)) AS tokens",
+    )
+
+
+def _streamed(
+    df: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Pass the rows of each partition through a generator, holding one batch at a time."""
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = step(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(rows, 10_000)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    return df.mapInArrow(in_batches, schema)
 
 
 def _shard_nodes(shard: pa.RecordBatch) -> pa.RecordBatch:
@@ -221,6 +310,13 @@ def _shard_nodes(shard: pa.RecordBatch) -> pa.RecordBatch:
     smallest = np.minimum.reduceat(np.append(ids, 0), members)[::2]
     by_level = np.sort(depth * len(node) + node)
     parent = by_level[np.searchsorted(by_level, (depth - 1) * len(node) + node) - 1] % len(node)
+    children = np.bincount(parent[1:], minlength=len(node))
+    leaves = tree.leaves.rank(closes) - tree.leaves.rank(opens)
+
+    def carried(figure: str, until: np.ndarray) -> np.ndarray:
+        """The sum over the paths that end at a node or after it, but before node ``until``."""
+        totals = offsets(shard[figure].to_numpy())
+        return totals[ended[until]] - totals[ended[node]]
 
     spine = np.full(len(node), None)
     for on_path, row in [(ended[node] == 0, 0), (beyond == len(node), len(shard) - 1)]:
@@ -233,13 +329,15 @@ def _shard_nodes(shard: pa.RecordBatch) -> pa.RecordBatch:
             "depth": depth,
             "parent_conv_id": pa.array(smallest[parent], mask=node == 0),
             "n_convs": n_convs,
-            "n_children": np.bincount(parent[1:], minlength=len(node)),
-            "n_leaves": tree.leaves.rank(closes) - tree.leaves.rank(opens),
-            "saved_tokens": saved[beyond] - saved[node],
+            "n_children": children + carried("more_children", node + 1),
+            "n_leaves": leaves + carried("more_leaves", beyond),
+            "saved_tokens": saved[beyond] - saved[node] + carried("more_saved", beyond),
             "tokens": tokens,
             "spine": pa.array(spine, pa.binary()),
             "spine_parent": pa.array(parent, mask=(node == 0) | ~spine[parent].astype(bool)),
             "members": pa.ListArray.from_arrays(ended, ids),
+            "layer": np.append(0, np.repeat(shard["layer"].to_numpy(), lengths)[is_new]),
+            "is_leaf": children == 0,
         }
     )
 
@@ -274,10 +372,9 @@ def _merged(parts: DataFrame) -> PrefixTrie:
         "is_inherited": F.col("shard") > F.min("shard").over(same_node),
         "goes_on": F.col("shard") < F.max("shard").over(same_node),
     }
-    is_leaf = (F.col("n_children") == 0).cast("long")
     shares = {
         "n_children": F.col("n_children") - (along("is_inherited", F.lit(1)) > 1).cast("long"),
-        "n_leaves": F.col("n_leaves") - along("goes_on", is_leaf),
+        "n_leaves": F.col("n_leaves") - along("goes_on", F.col("is_leaf").cast("long")),
         "saved_tokens": F.col("saved_tokens") + along("is_inherited", F.col("tokens")),
     }
     totals = {name: F.sum(name).over(same_node) for name in _FIGURES}
@@ -292,6 +389,6 @@ def _merged(parts: DataFrame) -> PrefixTrie:
     inner, outer = parts.where("spine IS NULL"), spines.where("NOT is_inherited")
     nodes = inner.unionByName(outer, allowMissingColumns=True)
     nodes = named(nodes, "spine_parent", "parent_conv_id")
-    nodes = nodes.select(*NODE, "parent_conv_id", *_FIGURES)
+    nodes = nodes.select(*NODE, "parent_conv_id", *_FIGURES, "layer")
     ends = named(parts.where(F.size("members") > 0), "node", "conv_id")
-    return PrefixTrie(nodes, ends.select(*NODE, "members"))
+    return PrefixTrie(nodes, ends.select(*NODE, "members", "layer"))

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lendloom.llm import prefix_trie as tries
 from lendloom.llm.prefix_trie import Parentheses, end_digests, prefix_trie
 from lendloom.sources.scratch import small_table
 from tests.llm.corpus import rows_of
@@ -86,6 +87,35 @@ def test_nodes_equal_those_of_listing_every_prefix(request, session, shard_turns
     assert max(len(row.members) for row in trie.ends.collect()) <= shard_turns // 3
 
 
+@pytest.mark.parametrize("session, path_turns", [("spark", 1), ("spark", 20), ("strained", 3)])
+def test_cutting_conversations_into_layers_changes_no_node(request, session, path_turns):
+    spark = request.getfixturevalue(session)
+    rows, listed = conversations(), spark.range(-20, 290).toDF("conv_id")
+    trie = prefix_trie(turns_of(spark, rows), listed, shard_turns=90, path_turns=path_turns)
+    wanted = brute_force(rows, range(-20, 290))
+    assert rows_of(end_digests(trie)) == sorted(wanted, key=lambda row: row[:2])
+
+
+def test_conversations_with_most_of_all_turns_are_spread_over_shards(spark, monkeypatch):
+    shards, merged = [], tries._merged
+
+    def measured(parts):
+        shards.extend(size for _, size in parts.groupBy("shard").count().collect())
+        return merged(parts)
+
+    monkeypatch.setattr(tries, "_merged", measured)
+    # The second conversation is the first 20,000 of the 30,000 turns of the first.
+    turns = spark.range(50_000).selectExpr(
+        "id div 30000 AS conv_id", "id AS turn", "'user' AS role", "string(id % 10) AS text"
+    )
+    nodes = prefix_trie(turns, shard_turns=2_000).nodes
+    assert rows_of(nodes) == [
+        (0, d, 0 if d else None, 1 + (d <= 20_000), d < 30_000, 1, max(20_001 - max(d, 1), 0))
+        for d in range(30_001)
+    ]
+    assert max(shards) <= 2_000 + 1_026
+
+
 def test_an_empty_table_and_conversations_without_turns(spark):
     nothing = turns_of(spark, [])
     assert end_digests(prefix_trie(nothing)).collect() == []
