@@ -48,6 +48,7 @@ _CHUNK_BYTES = 3 << 20
 _PACKED_AT_ONCE = 1 << 15
 _BYTES_PER_WORD = 6
 _PROBE_WORDS_PER_ROUTE = 5_000
+_ROUTES_PER_TASK = 4
 _MOST_CROWDED = 250_000
 _BLOCKS = "route long, words binary, suffixes binary, leads binary, weights binary"
 _SCORE_SCALE = 2_000_000
@@ -91,7 +92,8 @@ def phrase_counts(
                     yield _blocks(vocabulary, *(x[start : start + _PACKED_AT_ONCE] for x in routed))
 
     homed = texts.withColumn("home", part_of(routes, F.spark_partition_id()))
-    counted = homed.mapInArrow(route, _BLOCKS).groupBy("route")
+    tasks = max(parts_for(routes, _ROUTES_PER_TASK), shuffle_partitions(spark))
+    counted = homed.mapInArrow(route, _BLOCKS).repartition(tasks, "route").groupBy("route")
     counted = counted.applyInArrow(
         lambda blocks: _count_route(blocks, min_count), "words array<binary>, count long"
     )
