@@ -8,6 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendloom.layouts import ddl
 from lendloom.operators.rows import quoted, stack
@@ -17,13 +18,16 @@ from lendloom.sources.scratch import small_table
 
 SOURCE_FILE = "source_file"
 
+_MISFIT = "_misfit_line"
+
 
 class EvolvingTable:
     """A bronze table that takes each file by its own header, and grows a column when one appears.
 
     Names are matched and stored in lower case. ``known`` gives the types of the usual columns. Any
     other keeps the type inferred where it first appears, with whole numbers in 64 bits. A field
-    that does not fit its type is null, and so is a column that a row's file lacks.
+    that does not fit its type is null, and so is a column that a row's file lacks. The line of such
+    a field is kept as it came, so a column that outgrows its type loses nothing for good.
 
     A run stores the list of its files, then their rows in a folder of its own, so earlier rows are
     never rewritten and a stopped run is done again. The table takes one writer at a time.
@@ -53,7 +57,16 @@ class EvolvingTable:
 
     def read(self) -> DataFrame:
         """All landed rows with their ``source_file``, the known columns, and then the others."""
-        no_rows = small_table(self.spark, [], ddl({quoted(n): k for n, k in self.known.items()}))
+        return self._stored().drop(_MISFIT)
+
+    def misfits(self) -> DataFrame:
+        """The ``line_text`` of each row with a field of another type, or too few or many fields."""
+        lines = self._stored().select(SOURCE_FILE, F.col(_MISFIT).alias("line_text"))
+        return lines.where("line_text IS NOT NULL")
+
+    def _stored(self) -> DataFrame:
+        layout = {quoted(name): kind for name, kind in self.known.items()} | {_MISFIT: "string"}
+        no_rows = small_table(self.spark, [], ddl(layout))
         marks = list_paths(self.spark, f"{self.path}/*/rows/_SUCCESS")
         if not marks:
             return no_rows
@@ -65,12 +78,16 @@ class EvolvingTable:
         stored = self.read()
         files = [file for (file,) in read_parquet(self.spark, self._path(run, "files")).collect()]
         types, parts = dict(stored.dtypes), [stored.select(SOURCE_FILE).limit(0)]
+        unparsed = self.spark.conf.get("spark.sql.columnNameOfCorruptRecord")
+        origin = [F.col("_metadata.file_path").alias(SOURCE_FILE), F.col(unparsed).alias(_MISFIT)]
         for alike in self._by_header(files):
             rows = read_csv(self.spark, alike, known=types, line_end=self.line_end)
             for name, kind in rows.dtypes:
                 types.setdefault(name.lower(), "bigint" if kind == "int" else kind)
             named = [F.col(quoted(n)).cast(types[n.lower()]).alias(n.lower()) for n in rows.columns]
-            parts.append(rows.select(F.col("_metadata.file_path").alias(SOURCE_FILE), *named))
+            with_lines = StructType([*rows.schema]).add(unparsed, "string")
+            rows = read_csv(self.spark, alike, with_lines, line_end=self.line_end)
+            parts.append(rows.select(*origin, *named))
         write_parquet(stack(parts), self._path(run, "rows"))
 
     def _by_header(self, files: list[str]) -> list[list[str]]:

@@ -42,3 +42,15 @@ def test_files_land_by_their_own_headers_once_each(either, tmp_path, monkeypatch
         (None, None, 3),
     ]
     assert first_run.items() <= stored_files(tmp_path / "table").items()
+    misfits = sorted((file.split("/")[-1][0], line) for file, line in table.misfits().collect())
+    assert misfits == [("b", 'junk,"x,y"'), ("d", "3"), ("f", "f,9000000000,surplus")]
+
+
+def test_a_value_that_outgrows_an_added_column_stays_in_its_line(spark, tmp_path):
+    table = EvolvingTable(spark, str(tmp_path / "table"), {"id": "string"})
+    assert table.misfits().count() == 0
+    for name, fee in [("a", "2"), ("b", "2.5")]:
+        (tmp_path / f"{name}.csv").write_text(f"id,fee\n{name},{fee}\n")
+        table.land(f"{tmp_path}/*.csv")
+    assert dict(table.read().select("id", "fee").collect()) == {"a": 2, "b": None}
+    assert [row.line_text for row in table.misfits().collect()] == ["b,2.5"]
