@@ -44,7 +44,7 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _LINE_FEED = 10
 _FOLD = np.where(np.isin(np.arange(256), list(_BREAKS)), np.uint8(_LINE_FEED), LOWER_CASE)
 
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 1 << 20
 _PACKED_AT_ONCE = 1 << 15
 _BYTES_PER_WORD = 6
 _PROBE_WORDS_PER_ROUTE = 5_000
