@@ -26,7 +26,7 @@ from lendloom.sources.feeds import parse_feed
 from lendloom.sources.merge_table import MergeTable
 from lendloom.sources.paths import list_paths
 from lendloom.sources.scratch import output_folder, small_table, stage
-from lendloom.sources.tables import Bronze, bronze_paths, stream_table
+from lendloom.sources.tables import Bronze, bronze_paths, stream_table, table_path
 from lendloom.streaming import corrections, landing, loans, restated, sessions, silences, snapshots
 from lendloom.streaming.delivery import append_to_files, read_appended, upsert_into
 
@@ -164,14 +164,17 @@ def stream_correction_loan_join(
 ) -> DataFrame:
     """Match arriving corrections with the loans posted for their customer in the days before."""
     root = output_folder(spark, output_dir)
+    progress = f"{root}/progress/restated"
+    feeds = {"financial_corrections": layouts.CORRECTIONS, "loan_daily": layouts.LOANS}
+    arriving = {name: _all_new_files(spark, data_dir, name, feeds[name]) for name in feeds}
+    so_far = [read_appended(spark, table_path(data_dir, n), arriving[n].schema) for n in feeds]
+    delivered = restated.Delivered(*so_far, restated.held_until(spark, progress))
     pairs = restated.loan_rows_before_corrections(
-        _all_new_files(spark, data_dir, "financial_corrections", layouts.CORRECTIONS),
-        _all_new_files(spark, data_dir, "loan_daily", layouts.LOANS),
-        timedelta(days=days),
+        *arriving.values(), timedelta(days=days), delivered=delivered
     )
     path = f"{root}/restated_loans"
     table = MergeTable(spark, path, restated.MATCH_KEY, pairs.schema, sorted_by=CUSTOMER)
-    restated.keep_matches(pairs, table, f"{root}/progress/restated").awaitTermination()
+    restated.keep_matches(pairs, table, progress).awaitTermination()
     return table.read()
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,14 +13,18 @@ from lendloom.functions.parsing import parse_date
 from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.operators.joins import Lookup
 from lendloom.operators.rows import with_all
+from lendloom.session import side_by_side
 from lendloom.sources.merge_table import MergeTable
+from lendloom.sources.paths import list_paths
 from lendloom.sources.scratch import checkpoint
 from lendloom.sources.sorted_table import Wanted
-from lendloom.streaming.delivery import for_each_batch, with_watermark
+from lendloom.streaming.delivery import DISORDER, for_each_batch, with_watermark
 
 MATCH_KEY = ["correction_id", "loan_id"]
 
 _CLOCK_CHANGE_SECONDS = 2 * 3_600
+_MICROS = 1_000_000
+_PLACE = [CUSTOMER, "period", "lane"]
 _MATCH = [*MATCH_KEY, *KEY, "issued_at", "is_removal"]
 _COMBINED = {
     "loan_rows": F.sum,
@@ -29,35 +34,42 @@ _COMBINED = {
 }
 
 
+class Delivered(NamedTuple):
+    """The rows that both feeds have delivered so far, and the latest instant that the join holds.
+
+    ``held_until`` is in microseconds. Rows up to it need no longer be in the two tables.
+    """
+
+    corrections: DataFrame
+    loans: DataFrame
+    held_until: int | None = None
+
+
 def loan_rows_before_corrections(
-    raw_corrections: DataFrame, raw_loans: DataFrame, lookback: timedelta, lanes: int = 16
+    raw_corrections: DataFrame,
+    raw_loans: DataFrame,
+    lookback: timedelta,
+    lanes: int = 16,
+    delivered: Delivered | None = None,
 ) -> DataFrame:
     """A stream of each keyed correction with each loan row posted in the ``lookback`` up to it.
 
     Either stream may run ahead. Spark forgets a row once both watermarks have passed all that it
     could match. A customer's loan rows are spread over ``lanes`` and over periods of one lookback,
     and a correction goes to every lane of its two periods, so no customer fills one task.
+
+    Watermarks move only between batches, so Spark would store all of a backlog just to forget it.
+    Given the ``delivered`` rows, those that have no match and can never get one are not stored.
     """
     seconds = int(lookback.total_seconds())
-    corrections = raw_corrections.withColumn(DATE, parse_date(DATE))
-    corrections = with_all(corrections, ["correction_id", *KEY, "issued_at"])
-    corrections = corrections.select("correction_id", *KEY, "issued_at", "is_removal")
-    issued_in = F.floor(F.unix_seconds("issued_at") / seconds)
-    corrections = (
-        with_watermark(corrections, "issued_at")
-        .dropDuplicates(["correction_id", "issued_at"])
-        .withColumn("earliest", F.unix_micros("issued_at") - seconds * 1_000_000)
-        .withColumn("period", F.explode(F.array(issued_in - 1, issued_in)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
-    loans = with_all(raw_loans, [CUSTOMER, "loan_id", "posted_at"]).select(
-        CUSTOMER,
-        F.floor(F.unix_seconds("posted_at") / seconds).alias("period"),
-        F.pmod(F.hash("loan_id", "posted_at"), F.lit(lanes)).alias("lane"),
-        F.unix_micros("posted_at").alias("posted"),
-        *["loan_id", "posted_at", "balance", "overdue_amt"],
-    )
-    same_place = " AND ".join(f"c.{name} = l.{name}" for name in [CUSTOMER, "period", "lane"])
+    corrections = with_watermark(_keyed_corrections(raw_corrections), "issued_at")
+    corrections = _in_periods(corrections.dropDuplicates(["correction_id", "issued_at"]), seconds)
+    corrections = corrections.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    loans = _in_lanes(raw_loans, seconds, lanes)
+    if delivered and (backlog := _Backlog.find(delivered, seconds, lanes)):
+        corrections = backlog.may_match(corrections, "issued_at", 0)
+        loans = backlog.may_match(loans, "posted_at", seconds)
+    same_place = " AND ".join(f"c.{name} = l.{name}" for name in _PLACE)
     # Spark evicts by the interval, which follows the session's clock changes and so has a margin.
     in_time = (
         f"posted_at >= issued_at - INTERVAL {seconds + _CLOCK_CHANGE_SECONDS} SECONDS"
@@ -87,3 +99,91 @@ def keep_matches(pairs: DataFrame, table: MergeTable, checkpoint_path: str) -> S
         table.merge(new, batch)
 
     return for_each_batch(pairs, write, checkpoint_path, reduce=totals)
+
+
+def held_until(spark: SparkSession, checkpoint_path: str) -> int | None:
+    """The latest event time, in microseconds, among the rows that the stopped join remembers."""
+    if not list_paths(spark, f"{checkpoint_path}/commits/[0-9]*"):
+        return None
+    # State can be read only once the session's manager of streams has started.
+    spark.streams.active
+    left, right = (
+        spark.read.format("statestore").load(checkpoint_path, joinSide=side).select(f"value.{time}")
+        for side, time in [("left", "issued_at"), ("right", "posted_at")]
+    )
+    return _latest(left.union(right), "issued_at")
+
+
+class _Backlog(NamedTuple):
+    """A span of time in which every correction has been delivered, with all its loan rows.
+
+    ``places`` has a hash of each place at which two of them may meet. A collision, like a near miss
+    in time, only lets a row through that the join then finds no match for.
+    """
+
+    after: int | None
+    before: int
+    places: Lookup
+
+    @classmethod
+    def find(cls, delivered: Delivered, seconds: int, lanes: int) -> _Backlog | None:
+        corrections = _keyed_corrections(delivered.corrections)
+        loans, after = _in_lanes(delivered.loans, seconds, lanes), None
+        if delivered.held_until is not None:
+            held = F.timestamp_micros(F.lit(delivered.held_until))
+            corrections = corrections.where(F.col("issued_at") > held)
+            loans = loans.where(F.col("posted_at") > held)
+            after = delivered.held_until + seconds * _MICROS
+        latest = side_by_side(
+            loans.sparkSession,
+            lambda: _latest(corrections, "issued_at"),
+            lambda: _latest(loans, "posted_at"),
+        )
+        if None in latest:
+            return None
+        # Nothing still to come lies before this, as with the watermark.
+        before = min(latest) - DISORDER // timedelta(microseconds=1) - _MICROS
+        if after is not None and before <= after:
+            return None
+        period = F.xxhash64(CUSTOMER, "period").alias("period")
+        spans = _in_periods(corrections, seconds).groupBy(period)
+        spans = spans.agg(F.min("earliest").alias("low"), F.max("issued_at").alias("high"))
+        narrow = loans.select(period, "posted", F.xxhash64(*_PLACE).alias("place"))
+        is_near = F.col("posted").between(F.col("low"), F.unix_micros("high"))
+        places = narrow.join(spans, "period").where(is_near).select("place").distinct()
+        return cls(after, before, Lookup(places, ["place"]))
+
+    def may_match(self, rows: DataFrame, event_time: str, reach_seconds: int) -> DataFrame:
+        """The rows at one of the places, and those that reach a correction outside the span."""
+        time = F.unix_micros(event_time)
+        is_open = time >= self.before - reach_seconds * _MICROS
+        if self.after is not None:
+            is_open |= time <= self.after
+        places = F.broadcast(self.places.table) if self.places.is_small else self.places.table
+        marked = rows.join(places, F.xxhash64(*_PLACE) == F.col("place"), "left")
+        return marked.where(is_open | F.col("place").isNotNull()).drop("place")
+
+
+def _keyed_corrections(raw: DataFrame) -> DataFrame:
+    keyed = with_all(raw.withColumn(DATE, parse_date(DATE)), ["correction_id", *KEY, "issued_at"])
+    return keyed.select("correction_id", *KEY, "issued_at", "is_removal")
+
+
+def _in_periods(corrections: DataFrame, seconds: int) -> DataFrame:
+    issued_in = F.floor(F.unix_seconds("issued_at") / seconds)
+    reaching = corrections.withColumn("earliest", F.unix_micros("issued_at") - seconds * _MICROS)
+    return reaching.withColumn("period", F.explode(F.array(issued_in - 1, issued_in)))
+
+
+def _in_lanes(raw_loans: DataFrame, seconds: int, lanes: int) -> DataFrame:
+    return with_all(raw_loans, [CUSTOMER, "loan_id", "posted_at"]).select(
+        CUSTOMER,
+        F.floor(F.unix_seconds("posted_at") / seconds).alias("period"),
+        F.pmod(F.hash("loan_id", "posted_at"), F.lit(lanes)).alias("lane"),
+        F.unix_micros("posted_at").alias("posted"),
+        *["loan_id", "posted_at", "balance", "overdue_amt"],
+    )
+
+
+def _latest(rows: DataFrame, event_time: str) -> int | None:
+    return rows.agg(F.unix_micros(F.max(event_time))).first()[0]

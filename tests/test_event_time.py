@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from lendloom.session import BROADCAST_BYTES
 from lendloom.sources.merge_table import MergeTable
 from lendloom.streaming import jobs, silences
 from lendloom.streaming.sessions import PostingSessions
@@ -102,3 +103,49 @@ def test_the_join_includes_both_edges_and_forgets_what_has_passed(session, tmp_p
     assert remembered_loans() == 5
     deliver(job, [posted(9_000)], [issued(9_000, 2)])
     assert remembered_loans() == 1
+
+
+def correction(hours, number, customer="A"):
+    at = {"issued_at": START + timedelta(hours=hours), "snapshot_date": "2024-01-01"}
+    return at | {"correction_id": number, "customer_id": customer, "is_removal": False}
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_the_join_stores_only_what_can_match_of_a_backlog(spark, tmp_path, broadcast_bytes):
+    settings = {"spark.sql.shuffle.partitions": "2", BROADCAST_BYTES: broadcast_bytes}
+    session, job = session_with(spark, settings), jobs.stream_correction_loan_join
+    progress = tmp_path / "progress" / "restated"
+
+    def most_stored(side, first_batch):
+        batches = [int(path.name) for path in progress.glob("commits/[0-9]*")]
+        state = session.read.format("statestore").option("joinSide", side)
+        sizes = (state.load(str(progress), batchId=n).count() for n in batches if n >= first_batch)
+        return max(sizes)
+
+    for part, start in enumerate([0, 20_000]):
+        first_batch = len(list(progress.glob("commits/[0-9]*")))
+        others = [posted(start + 10 * n, f"c{n}", n) for n in range(900)]
+        edges = [posted(start + hours) for hours in (2_000 - TICK, 2_000, 2_720, 2_720 + TICK)]
+        unmatched = [correction(start + 3_000 + n, start + 10 + n, "B") for n in range(50)]
+        matched = [correction(start + 2_720, start + 1), correction(start + 9_900, start + 2)]
+        loans = [*others, *edges, posted(start + 9_900)]
+        tables = {"loan_daily": loans, "financial_corrections": [*matched, *unmatched]}
+        data_dir = write_tables(tmp_path / "data", tables, part)
+        assert_same(job(session, data_dir, str(tmp_path)), expected(data_dir, job.__name__))
+        assert most_stored("right", first_batch) <= 6 and most_stored("left", first_batch) <= 66
+
+
+def test_a_backlog_meets_remembered_rows_whose_files_are_gone(session, tmp_path):
+    job, whole, recent = jobs.stream_correction_loan_join, tmp_path / "whole", tmp_path / "recent"
+    deliveries = [
+        ([posted(0), posted(100, "B", 2)], [correction(3_000, 1)]),
+        ([posted(2_900), posted(9_000, "C", 3)], [correction(9_010, 2, "D")]),
+        ([posted(8_976, "D", 4), posted(20_000)], [correction(9_700, 3, "C")]),
+        ([], [correction(20_000, 4)]),
+    ]
+    for part, (loans, corrections) in enumerate(deliveries):
+        tables = {"loan_daily": loans, "financial_corrections": corrections}
+        result = job(session, write_tables(recent, tables, part), str(tmp_path))
+        assert_same(result, expected(write_tables(whole, tables, part), job.__name__))
+        write_tables(recent, {}, part)
+    assert result.count() == 4
