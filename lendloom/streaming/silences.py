@@ -1,16 +1,20 @@
 """Alerts on loans that are still owed but no longer heard of, from state with event-time timers.
 
-A *posting* is a loan's rows of one instant, with their greatest balance and first customer. The
-state holds a loan's last posting before the watermark and the few after it. A timer wakes the loan
-when the watermark passes those or the end of its patience, so an alert needs no further row.
+A *posting* is a loan's rows of one instant, with their greatest balance and first customer. A *run*
+is a loan's postings that follow each other within its patience. Further rows only shorten gaps, so
+a silence can only begin at a run's last posting and end where the next run starts. The state holds
+just those two ends, for a loan's last run before the watermark and the few after it.
+
+Loans share their state in hashed buckets, so that one call handles many of them as arrays. A timer
+wakes the bucket when the watermark passes a run or its patience, so an alert needs no further row.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,79 +29,132 @@ from lendloom.streaming.delivery import with_watermark
 
 ALERT_KEY = ["loan_id", "silent_since"]
 
-# Times are microseconds, and balances are text, since pandas cannot tell NaN from null.
-_POSTINGS = "posted array<long>, balances array<string>, customers array<string>"
+# Times are microseconds. ``told`` is the end of the silence as the run's alert last gave it.
+_RUNS = {
+    **dict.fromkeys(["loan_id", "started", "posted"], "bigint"),
+    "balance": "double",
+    CUSTOMER: "string",
+    "told": "bigint",
+}
 _SILENCES = {
     **dict.fromkeys(["loan_id", "posted", "resumed"], "bigint"),
-    **dict.fromkeys([CUSTOMER, "balance"], "string"),
+    CUSTOMER: "string",
+    "balance": "double",
 }
+_UNTOLD, _NEVER = -(2**63), 2**63 - 1
 
+# So many postings are gathered before they are folded into a bucket's runs.
+_FOLD_ROWS = 250_000
+
+Runs = dict[str, np.ndarray]
 
-def silence_alerts(raw_loans: DataFrame, patience: timedelta) -> DataFrame:
-    """A stream of the alerts that are certain, each given again when its loan resumes."""
-    wait = patience // timedelta(microseconds=1)
 
-    def rank(balance: str | None) -> tuple[int, float]:
-        if balance is None:
-            return 0, 0.0
-        return (2, 0.0) if math.isnan(float(balance)) else (1, float(balance))
+def silence_alerts(raw_loans: DataFrame, patience: timedelta, buckets: int = 1_024) -> DataFrame:
+    """A stream of the alerts that are certain, each given again when its loan resumes.
+
+    A task holds the runs of one of the ``buckets`` at a time. Their number, like that of the
+    shuffle partitions, must stay the same for as long as a checkpoint is used.
+    """
+    wait = patience // timedelta(microseconds=1)
+    fold = _folding(wait)
 
     def watch(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        held = zip(*state.get) if state.exists else []
-        postings = {posted: (balance, customer) for posted, balance, customer in held}
-        for frame in frames:
-            columns = (frame[name].tolist() for name in ("posted", "balance", "customer"))
-            for posted, balance, customer in zip(*columns):
-                known = zip(postings.get(posted, (None, None)), (balance, customer))
-                balances, customers = ([x for x in both if isinstance(x, str)] for both in known)
-                balance = max(balances, key=rank, default=None)
-                postings[posted] = balance, min(customers, default=None)
-
-        now, times = 1_000 * state.getCurrentWatermarkMs(), sorted(postings)
-        alerts, kept, timers = [], [], [posted for posted in times[-1:] if posted > now]
-        for posted, resumed in zip(times, [*times[1:], None]):
-            balance, customer = postings[posted]
-            is_silent = rank(balance) > rank("0") and (resumed is None or resumed > posted + wait)
-            if is_silent and posted + wait <= now:
-                alerts.append((*key, posted, resumed, customer, balance))
-            elif is_silent:
-                timers.append(posted + wait)
-            if (is_silent or posted > now) if resumed is None else resumed > now:
-                kept.append((posted, balance, customer))
-        if kept:
-            state.update(tuple(map(list, zip(*kept))))
+        kinds = {"bigint": np.int64, "double": np.float64, "string": object}
+        held = state.get if state.exists else [[]] * len(_RUNS)
+        runs = {name: np.array(part, kinds[_RUNS[name]]) for name, part in zip(_RUNS, held)}
+        pending, waiting = [], 0
+        for frame in (frame for frame in frames if len(frame)):
+            postings = {name: frame[name].to_numpy() for name in _RUNS if name in frame}
+            postings |= {"started": postings["posted"], "told": np.full(len(frame), _UNTOLD)}
+            pending.append(postings)
+            waiting += len(frame)
+            if waiting >= max(_FOLD_ROWS, len(runs["posted"])):
+                runs, pending, waiting = fold([runs, *pending]), [], 0
+        if pending:
+            runs = fold([runs, *pending])
+
+        now, loan, posted = 1_000 * state.getCurrentWatermarkMs(), runs["loan_id"], runs["posted"]
+        is_last = np.r_[loan[1:] != loan[:-1], True]
+        resumed = np.where(is_last, _NEVER, np.roll(runs["started"], -1))
+        is_owed = (runs["balance"] > 0) | np.isnan(runs["balance"])
+        is_due = is_owed & (posted + wait <= now)
+        is_news = is_due & (runs["told"] != resumed)
+        runs["told"] = np.where(is_due, resumed, _UNTOLD)
+
+        is_kept = np.where(is_last, is_owed | (posted > now), resumed > now)
+        if is_kept.any():
+            state.update(tuple(runs[name][is_kept].tolist() for name in _RUNS))
         else:
             state.remove()
-        if timers:
-            state.setTimeoutTimestamp(min(timers) // 1_000 + 1)
-        if alerts:
-            yield pd.DataFrame(alerts, columns=list(_SILENCES), dtype=object)
-
-    loans = with_watermark(_postings(raw_loans, wait), "posted_at").groupBy("loan_id")
-    timeout = GroupStateTimeout.EventTimeTimeout
-    silences = loans.applyInPandasWithState(watch, ddl(_SILENCES), _POSTINGS, "update", timeout)
-    return _alerts(silences, wait)
+        timers = np.r_[posted[is_last & (posted > now)], posted[is_owed & ~is_due] + wait]
+        if len(timers):
+            state.setTimeoutTimestamp(int(timers.min()) // 1_000 + 1)
+        if is_news.any():
+            # Spark pads the frame with nulls, which only objects hold without changing type.
+            silences = runs | {"resumed": resumed}
+            yield pd.DataFrame({name: silences[name][is_news] for name in _SILENCES}, dtype=object)
+
+    bucket = F.pmod(F.xxhash64("loan_id"), F.lit(buckets)).cast("int")
+    postings = with_watermark(_postings(raw_loans, wait), "posted_at").withColumn("bucket", bucket)
+    arrays = ddl({name: f"array<{kind}>" for name, kind in _RUNS.items()})
+    silences = postings.groupBy("bucket").applyInPandasWithState(
+        watch, ddl(_SILENCES), arrays, "update", GroupStateTimeout.EventTimeTimeout
+    )
+    # Pandas hands NaN over as null, and a loan without a balance has no alert.
+    balance = F.coalesce("balance", F.lit(float("nan")))
+    resumed = F.when(F.col("resumed") != _NEVER, F.col("resumed"))
+    return _alerts(silences.withColumns({"balance": balance, "resumed": resumed}), wait)
 
 
 def held_postings(spark: SparkSession, checkpoint_path: str) -> DataFrame:
-    """The postings that the stream remembers, read in a session that has run some stream."""
+    """The last posting and the start of each remembered run, in a session that has run a stream."""
     if not list_paths(spark, f"{checkpoint_path}/commits/[0-9]*"):
-        return small_table(spark, [], ddl(_SILENCES)).drop("resumed")
-    state = spark.read.format("statestore").load(checkpoint_path)
-    state = state.select("key.loan_id", "value.groupState.*")
-    postings = state.select("loan_id", F.inline(F.arrays_zip("posted", "balances", "customers")))
-    return postings.toDF("loan_id", "posted", "balance", CUSTOMER)
+        return small_table(spark, [], ddl(_RUNS)).drop("told")
+    state = spark.read.format("statestore").load(checkpoint_path).select("value.groupState.*")
+    return state.select(F.inline(F.arrays_zip(*_RUNS))).drop("told")
 
 
 def due_alerts(held: DataFrame, patience: timedelta) -> DataFrame:
     """The alerts that the held postings give if nothing more arrives before the latest of them."""
     held, wait = stage(held), patience // timedelta(microseconds=1)
-    resumed = F.lead("posted").over(Window.partitionBy("loan_id").orderBy("posted"))
+    resumed = F.lead("started").over(Window.partitionBy("loan_id").orderBy("posted"))
     heard_until = F.coalesce("resumed", F.lit(held.agg(F.max("posted")).first()[0]))
-    is_due = (F.col("balance").cast("double") > 0) & (heard_until > F.col("posted") + wait)
+    is_due = (F.col("balance") > 0) & (heard_until > F.col("posted") + wait)
     return _alerts(held.withColumn("resumed", resumed).where(is_due), wait)
 
 
+def _folding(wait: int) -> Callable[[list[Runs]], Runs]:
+    """A function that joins runs at most ``wait`` apart, and orders them by loan and time."""
+
+    def fold(parts: list[Runs]) -> Runs:
+        rows = {name: np.concatenate([part[name] for part in parts]) for name in _RUNS}
+        order = np.lexsort((rows["started"], rows["loan_id"]))
+        loan, started, posted = (rows[name][order] for name in ("loan_id", "started", "posted"))
+        reach = pd.Series(posted).groupby(loan, sort=False).cummax().to_numpy()
+        is_first = np.r_[True, (loan[1:] != loan[:-1]) | (started[1:] > reach[:-1] + wait)]
+        firsts, run = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        last_posted = np.maximum.reduceat(posted, firsts)
+
+        is_end = posted == last_posted[run]
+        ends, run = order[is_end], run[is_end]
+        customers = pa.table({"run": run, "id": pa.array(rows[CUSTOMER][ends], pa.string())})
+        customers = customers.group_by("run", use_threads=False).aggregate([("id", "min")])
+        # NaN is the greatest balance, as it is for Spark.
+        with np.errstate(invalid="ignore"):
+            first_ends = np.flatnonzero(np.diff(run, prepend=-1))
+            balance = np.maximum.reduceat(rows["balance"][ends], first_ends)
+        return {
+            "loan_id": loan[firsts],
+            "started": started[firsts],
+            "posted": last_posted,
+            "balance": balance,
+            CUSTOMER: customers.sort_by("run")["id_min"].to_numpy(),
+            "told": np.minimum.reduceat(rows["told"][order], firsts),
+        }
+
+    return fold
+
+
 def _postings(raw_loans: DataFrame, wait: int) -> DataFrame:
     """The postings that could begin or end a silence, thinned out before they are shuffled.
 
@@ -108,7 +165,7 @@ def _postings(raw_loans: DataFrame, wait: int) -> DataFrame:
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             postings = pa.table(batch).group_by(["loan_id", "posted"], use_threads=False)
-            postings = postings.aggregate([("balance", "max"), ("nan", "any"), ("customer", "min")])
+            postings = postings.aggregate([("balance", "max"), ("nan", "any"), (CUSTOMER, "min")])
             posted = postings["posted"].to_pandas()
             spans = posted.groupby([postings["loan_id"].to_numpy(), posted // wait])
             is_outer = (posted == spans.transform("min")) | (posted == spans.transform("max"))
@@ -120,9 +177,10 @@ def _postings(raw_loans: DataFrame, wait: int) -> DataFrame:
         F.unix_micros("posted_at").alias("posted"),
         "balance",
         F.isnan("balance").alias("nan"),
-        F.col(CUSTOMER).alias("customer"),
+        CUSTOMER,
     )
-    balance = F.when(F.col("nan"), "NaN").otherwise(F.col("balance").cast("string"))
+    # Pandas cannot tell null from NaN. A balance of 0 begins no silence either.
+    balance = F.when(F.col("nan"), float("nan")).otherwise(F.coalesce("balance", F.lit(0.0)))
     restored = {"balance": balance, "posted_at": F.timestamp_micros("posted")}
     return rows.mapInArrow(thin_out, rows.schema).withColumns(restored).drop("nan")
 
@@ -134,5 +192,5 @@ def _alerts(silences: DataFrame, wait: int) -> DataFrame:
         F.timestamp_micros(F.col("posted") + wait).alias("alert_at"),
         F.timestamp_micros("resumed").alias("resumed_at"),
         CUSTOMER,
-        F.col("balance").cast("double"),
+        "balance",
     )

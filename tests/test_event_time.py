@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -85,6 +86,27 @@ def test_a_timer_raises_an_alert_and_a_later_row_closes_it(session, tmp_path, de
     assert sorted(row.loan_id for row in held.collect()) == [1, 9]
 
 
+def test_many_loans_share_a_state_row_that_holds_no_history(session, tmp_path, deliver):
+    job, progress = jobs.stream_loan_silence_alerts, f"{tmp_path}/progress/silences"
+    loans, balances = range(2**60, 2**60 + 3_000), [10.0, None, math.nan, -1.0, 0.0]
+    months = [posted(30 * DAY * month, loan_id=loan) for loan in loans for month in range(4)]
+    ends = [
+        posted(120 * DAY, customer, loan, balances[loan // step % 5])
+        for loan in loans
+        for customer, step in [("b", 1), (None, 5), ("B" if loan % 2 else None, 25)]
+    ]
+    deliver(job, [*months, *ends, posted(200 * DAY, balance=0.0)])
+    first_batch = session.read.format("statestore").load(progress, batchId=0)
+    assert first_batch.count() <= 1_024
+    assert first_batch.selectExpr("sum(size(value.groupState.posted))").first()[0] == 3_001
+
+    # Only the alert that has changed is stored again, not the others of its bucket.
+    resuming = next(loan for loan in loans if loan % 5 == 0)
+    deliver(job, [posted(200 * DAY, loan_id=resuming)])
+    newest = max((tmp_path / "silence_alerts").iterdir())
+    assert [row.loan_id for row in session.read.parquet(str(newest)).collect()] == [resuming]
+
+
 def test_the_join_includes_both_edges_and_forgets_what_has_passed(session, tmp_path, deliver):
     job = jobs.stream_correction_loan_join
 
