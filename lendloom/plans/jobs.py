Scan bronze once for all the months that are appended

Symptom: gold_point_in_time_append scanned the whole of every bronze table several times for each month it added, so catching up cost months times history.
Evidence: On 0.08 GB each added month read about 14 million rows to write 23,000, and every run scanned the loans three times, twice for first loan dates.
Fix: Stage the rows of the pending months once, with a folder per month, and let each run open its own. Compute the first loan timelines once per run, without the days that cannot be first, and take the stored first loans from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2295 -> 1998 s, shuffle 3.17 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.00 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 424 -> 528 MB; at 6 GB of input CPU 7636 -> 4759 s, shuffle 18.75 -> 15.38 GB, spill 0.00 -> 0.00 GB, read 34.27 -> 17.07 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 411 -> 537 MB; with hot keys, at 1 GB of input CPU 2491 -> 1685 s, shuffle 3.07 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 3.03 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 491 -> 629 MB.

@@ -292,8 +292,8 @@ def gold_point_in_time_append(
     bronze, root = Bronze.read(spark, data_dir), output_folder(spark, output_dir)
     store = MonthlyStore(spark, root)
     months = dates_of(bronze.attributes.select(month_start(parse_date(DATE)).alias(MONTH)), MONTH)
-    for month in [first_appended.replace(day=1) - timedelta(days=1), *sorted(months)]:
-        store.append(bronze, month)
+    store.append(bronze, first_appended.replace(day=1) - timedelta(days=1))
+    store.append_each(bronze, months)
     return store.read()
 
 

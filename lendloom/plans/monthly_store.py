@@ -6,6 +6,7 @@ known loan. Both are stored with every run, and are far smaller than the rows th
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,14 @@ from lendloom.layouts import CUSTOMER, DATE, MONTH
 from lendloom.operators.rows import stack
 from lendloom.plans import gold, point_in_time
 from lendloom.plans.silver import FIRST_LOAN_DATE, first_loan_dates
-from lendloom.session import side_by_side
+from lendloom.session import in_parallel, side_by_side
 from lendloom.sources.files import dates_of, read_parquet, replace_folders, write_parquet
 from lendloom.sources.paths import list_paths
+from lendloom.sources.scratch import stage, stage_by
 from lendloom.sources.tables import Bronze
 
+_MONTH_USED = "_month_used"
+
 
 class MonthlyStore:
     """A gold table with a folder per date, and under ``runs`` a folder for each run's last month.
@@ -47,18 +51,19 @@ class MonthlyStore:
         spark, earlier, through = self.spark, self.runs(), through.replace(day=1)
         if earlier and through <= earlier[-1]:
             return
-
-        def is_new(month: Column) -> Column:
-            return (month <= through) & (month > earlier[-1] if earlier else True)
-
-        loans = bronze.loan_daily.where(is_new(point_in_time.known_month()))
-        if earlier:
-            # A stored first loan acts as a loan row of its own day, which no new snapshot has.
-            firsts = read_parquet(spark, self._path(earlier[-1], "first_loans"))
-            day = F.col(FIRST_LOAN_DATE).cast(loans.schema[DATE].dataType).alias(DATE)
-            loans = stack([loans, firsts.select(CUSTOMER, day)])
-        new = bronze.map(lambda rows: rows.where(is_new(month_start(parse_date(DATE)))))
-        silver = point_in_time.silver_at_month_end(new._replace(loan_daily=loans))
+        last = max(earlier, default=None)
+
+        def new_rows(feed: str) -> DataFrame:
+            return getattr(bronze, feed).where(_is_within(_month_used(feed), last, through))
+
+        new = Bronze(*map(new_rows, Bronze._fields))
+        loans = new.loan_daily
+        if last:
+            # A stored first loan acts as a loan row of its own day.
+            firsts = read_parquet(spark, self._path(last, "first_loans"))
+            loans = stack([loans, _as_loans(firsts, loans)])
+        timelines = stage(point_in_time.first_loan_timelines(loans))
+        silver = point_in_time.silver_at_month_end(new, timelines)
         silver = gold.stage_inputs(silver).withColumn(MONTH, month_start(DATE))
 
         def counts_so_far(name: str, columns: list[str], kind: str) -> DataFrame:
@@ -67,16 +72,37 @@ class MonthlyStore:
             paths = [self._path(run, name) for run in [*earlier, through]]
             return spark.read.schema(own.schema).parquet(*paths)
 
-        numbers, texts, months = side_by_side(
+        numbers, texts = side_by_side(
             spark,
             lambda: counts_so_far("number_counts", list(gold.FITTED_PERCENTS), "double"),
             lambda: counts_so_far("text_counts", gold.TEXT_CATEGORIES, "string"),
-            lambda: dates_of(silver, MONTH),
         )
+        months = dates_of(texts.where(_is_within(F.col(MONTH), last, through)), MONTH)
         fit_path = self._path(through, "fit")
         rows = point_in_time.fitted_by_month(silver, months, numbers, texts, fit_path)
         replace_folders(rows, self.gold_path, DATE)
-        write_parquet(first_loan_dates(loans), self._path(through, "first_loans"))
+        days = timelines.withColumn(FIRST_LOAN_DATE, F.explode_outer(f"{FIRST_LOAN_DATE}.day"))
+        write_parquet(first_loan_dates(_as_loans(days, loans)), self._path(through, "first_loans"))
+
+    def append_each(self, bronze: Bronze, months: Iterable[date]) -> None:
+        """Add those of the months that are not stored in a run each, from one scan of bronze.
+
+        The rows that these runs use are staged by month, and each run opens only its own.
+        """
+        last = max(self.runs(), default=None)
+        starts = {month.replace(day=1) for month in months}
+        due = sorted(month for month in starts if last is None or month > last)
+        if not due:
+            return
+
+        def staged(feed: str) -> DataFrame:
+            rows = getattr(bronze, feed).withColumn(_MONTH_USED, _month_used(feed))
+            return stage_by(rows.where(_is_within(F.col(_MONTH_USED), last, due[-1])), _MONTH_USED)
+
+        pending = in_parallel(self.spark, staged, Bronze._fields)
+        for after, through in zip([last, *due], due):
+            own = _is_within(F.col(_MONTH_USED), after, through)
+            self.append(Bronze(*(rows.where(own).drop(_MONTH_USED) for rows in pending)), through)
 
     def read(self) -> DataFrame:
         """The stored gold rows."""
@@ -84,3 +110,19 @@ class MonthlyStore:
 
     def _path(self, run: date | str, table: str) -> str:
         return f"{self.root}/runs/{run}/{table}"
+
+
+def _month_used(feed: str) -> Column:
+    """The month whose run takes a raw row: that of its date, or for a loan row when it is known."""
+    return point_in_time.known_month() if feed == "loan_daily" else month_start(parse_date(DATE))
+
+
+def _is_within(month: Column, after: date | None, through: date) -> Column:
+    return (month <= through) & (month > after if after else True)
+
+
+def _as_loans(firsts: DataFrame, like: DataFrame) -> DataFrame:
+    """First loan dates as raw loan rows of those days, with the columns of ``like``."""
+    ((_, stored_type),) = like.select(DATE).dtypes
+    day = F.col(FIRST_LOAN_DATE).cast(stored_type).alias(DATE)
+    return stack([like.limit(0), firsts.select(CUSTOMER, day)])

@@ -88,17 +88,27 @@ def known_month() -> Column:
     return month_start(F.greatest(parse_date(DATE), utc_day("posted_at")))
 
 
-def silver_at_month_end(bronze: Bronze) -> DataFrame:
-    """The dated silver rows, each from only the loan rows dated and posted by its month's end."""
-    day, loans = parse_date(DATE), bronze.loan_daily.withColumn("known", known_month())
-    firsts = cleaning.keyed(cleaning.read_loans(loans)).groupBy(CUSTOMER, "known")
-    # A customer's list has one entry a month at most.
-    timelines = (
-        firsts.agg(F.min(DATE).alias("day"))
-        .groupBy(CUSTOMER)
-        .agg(F.sort_array(F.collect_list(F.struct("known", "day"))).alias(FIRST_LOAN_DATE))
-    )
-    on_time = loans.where(F.col("known") == month_start(day))
+def first_loan_timelines(raw_loans: DataFrame) -> DataFrame:
+    """Per customer, each ``day`` that may be their first loan date from the month ``known`` on.
+
+    A list has one entry a month at most. It is empty if none of the customer's rows has a date.
+    """
+    loans = with_all(cleaning.read_loans(raw_loans.withColumn("known", known_month())), [CUSTOMER])
+    firsts = loans.groupBy(CUSTOMER, "known").agg(F.min(DATE).alias("day"))
+    dated = F.when(F.col("day").isNotNull(), F.struct("known", "day"))
+    listed = firsts.groupBy(CUSTOMER).agg(F.sort_array(F.collect_list(dated)).alias("months"))
+    # A day after the one that was known first is never the earliest.
+    earlier = F.filter("months", lambda month: month["day"] <= F.get("months", 0)["day"])
+    return listed.select(CUSTOMER, earlier.alias(FIRST_LOAN_DATE))
+
+
+def silver_at_month_end(bronze: Bronze, timelines: DataFrame | None = None) -> DataFrame:
+    """The dated silver rows, each from only the loan rows dated and posted by its month's end.
+
+    When ``bronze`` holds only some months, pass the ``first_loan_timelines`` of the whole history.
+    """
+    timelines = first_loan_timelines(bronze.loan_daily) if timelines is None else timelines
+    on_time = bronze.loan_daily.where(known_month() == month_start(parse_date(DATE)))
     silver = with_all(build_silver(bronze._replace(loan_daily=on_time), timelines), [DATE])
     known = F.filter(FIRST_LOAN_DATE, lambda first: first["known"] <= F.col(DATE))
     return silver.withColumn(FIRST_LOAN_DATE, F.array_min(known["day"]))

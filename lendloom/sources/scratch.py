@@ -51,6 +51,15 @@ def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_by(df: DataFrame, column: str) -> DataFrame:
+    """As ``stage``, with a folder per value of a column, so that a filter on it skips the rest."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path, partitionBy=column)
+    remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def small_table(
     spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
 ) -> DataFrame:

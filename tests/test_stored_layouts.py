@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from lendloom.layouts import KEY
+from lendloom.layouts import CUSTOMER, DATE, KEY
 from lendloom.models.terms import as_vector
 from lendloom.plans import jobs, monthly_store
 from lendloom.plans.bucketed_silver import BucketedSilver
 from lendloom.plans.monthly_store import MonthlyStore
 from lendloom.quality.observed import write_observed
 from lendloom.sources.tables import Bronze
-from tests.support import assert_same, physical_plan, session_with, stored_files
+from tests.support import assert_same, physical_plan, session_with, stored_files, write_tables
 
 
 def test_bucketed_tables_join_without_a_shuffle_in_any_session(spark, sample_dir, tmp_path):
@@ -76,5 +76,37 @@ def test_appended_months_equal_a_full_build_and_read_no_earlier_gold(
     assert_same(appended, jobs.gold_point_in_time(spark, awkward_dir))
 
 
+def test_new_months_share_one_scan_and_keep_odd_rows(spark, tmp_path, monkeypatch):
+    def loan(customer, day, month_posted=None):
+        posted = month_posted and datetime(2024, month_posted, 9, tzinfo=timezone.utc)
+        return {CUSTOMER: customer, DATE: day, "loan_amt": 5.0, "posted_at": posted}
+
+    # A made-up book. A's oldest loan row arrives in November, which has no snapshots.
+    days = [("A", "2024-09-11"), ("A", "2024-10-01"), ("A", "2024-10-01"), ("A", "2024-12-01")]
+    days += [("B", "2024-12-01"), (None, "2024-12-01"), ("A", None)]
+    keys = [dict(zip(KEY, key)) for key in days]
+    loans = [loan("A", "2024-09-01"), loan("A", "2024-10-01", 10), loan("A", "2024-08-01", 11)]
+    loans += [loan("A", "junk", 8), loan("B", None, 9), loan(None, "2024-12-01"), loans[1]]
+    snapshots = dict.fromkeys(["customer_attributes", "customer_financials", "clickstream"], keys)
+    data = write_tables(tmp_path / "data", snapshots | {"loan_daily": loans})
+    bronze, scanned = Bronze.read(spark, data), spark.sparkContext.accumulator(0)
+    MonthlyStore(spark, str(tmp_path)).append(bronze, date(2024, 9, 30))
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    watched = [rows.mapInArrow(counted, rows.schema) for rows in bronze[1:]]
+    monkeypatch.setattr(Bronze, "read", lambda *_: Bronze(bronze.attributes, *watched))
+    gold = jobs.gold_point_in_time_append(spark, data, str(tmp_path))
+    rows = gold.orderBy(DATE, CUSTOMER).select(CUSTOMER, "has_loans", "days_since_first_loan")
+    wanted = [("A", 0, 10), ("A", 1, 30), (None, 0, None), ("A", 0, 122), ("B", 0, None)]
+    assert list(map(tuple, rows.collect())) == wanted
+    firsts = spark.read.parquet(f"{tmp_path}/runs/2024-12-01/first_loans")
+    assert sorted(map(tuple, firsts.collect())) == [("A", date(2024, 8, 1)), ("B", None)]
+    assert scanned.value == 2 * len(keys) + len(loans)
+
+
 def test_an_empty_book_appends_nothing(spark, empty_dir):
     assert jobs.gold_point_in_time_append(spark, empty_dir).count() == 0
