Shuffle the windows and texts of repeated passages once

Symptom: Substring dedup (op4) shuffled more than seven times the bytes it read.
Evidence: Of 755 MB on 0.10 GB, 357 went into shuffling every window to build an index and again to join it, and 122 into shuffling the same stretch texts three times.
Fix: Find each window's first source in one shuffle by seed, with crowded seeds dealt into lanes. Join the texts to references and visitors together, and drop copies only if a check of their names finds any. No table is newly broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 780 -> 656 s, shuffle 5.57 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.60 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 373 MB; at 6 GB of input CPU 6157 -> 4603 s, shuffle 70.25 -> 39.54 GB, spill 9.65 -> 0.00 GB, read 31.20 -> 27.11 GB, longest task 63 -> 20 s, peak JVM execution memory of a task 1804 -> 302 MB; with hot keys, at 0.6 GB of input CPU 550 -> 522 s, shuffle 1.74 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.74 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 203 MB.

@@ -16,13 +16,13 @@ Hashes only choose the blocks. Every duplicate span is a factor that the parser
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.llm.tables import attach, documents, part_of, parts_for, settle, text_key
@@ -39,11 +39,19 @@ from lendloom.llm.text import (
     strings,
     word_chunks,
 )
+from lendloom.operators.skew import MAX_HOT_KEYS
+from lendloom.session import ROWS_PER_TASK, setting
 
 _REMEMBERED_SEEDS = 1 << 20
 # A stretch visits a block whole, unless it is over so many times as long as what it may find there.
 _WHOLE_VISIT = 4
+# How many hits in the probe of the seeds stand for a task's worth of windows, and for a lane's.
+_HITS_PER_TASK = 1_000
+_HITS_PER_LANE = 20
 _FACTORS = "doc_id long, text_key long, start long, length long, source_id long"
+_SEATED = (
+    "block long, copy long, doc_id long, text_key long, start long, text binary, is_visitor boolean"
+)
 
 
 def duplicate_spans(
@@ -62,7 +70,7 @@ def duplicate_spans(
     where a megabyte of a long text does. ``block_words`` does not change what is covered.
     """
     texts = documents(docs, id_col, text_col)
-    stretches = settle(_stretches(texts, _shared_seeds(texts, window), window).distinct())
+    stretches = _without_copies(settle(_stretches(texts, _shared_seeds(texts, window), window)))
     seated = _seated(stretches, _sources(stretches, window), block_words)
     factors = seated.groupBy("block", "copy").applyInArrow(
         lambda block: parse_block(block, window), _FACTORS
@@ -273,42 +281,76 @@ def _stretches(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
     return suspects.mapInArrow(extract, layout).withColumn("stretch", named)
 
 
+def _without_copies(stretches: DataFrame) -> DataFrame:
+    """Each stored stretch once. Only repeated rows give copies, so the names are checked first."""
+    repeated = stretches.groupBy("stretch").count().where("count > 1")
+    return stretches if repeated.isEmpty() else settle(stretches.distinct())
+
+
 def _passages(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     edges = zip(words.starts[starts].tolist(), words.ends[stops - 1].tolist())
     return pa.array([words.symbols[start:stop].tobytes() for start, stop in edges], pa.binary())
 
 
-def _sources(stretches: DataFrame, window: int) -> DataFrame:
-    """For each ``stretch``, each earlier ``source`` that has the hash of some window first.
-
-    Those windows lie between the stretch's words ``low`` and ``high``.
-    """
+def _postings(
+    stretches: DataFrame, window: int, crowded: Mapping[int, int], only_crowded: bool = False
+) -> DataFrame:
+    """The ``seed``, ``hash`` and ``place`` of each window, and its ``lane`` among its seed's."""
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lanes_of = pd.Series(crowded, dtype=np.int64)
         for batch in small_batches(batches):
             words = Words.of(batch["text"])
             hashes = words.strong_hashes()
             text, starts, seeds = _windows(words, hashes, window)
-            yield pa.record_batch(
+            lanes = lanes_of.reindex(seeds, fill_value=1).to_numpy()
+            postings = pa.record_batch(
                 {
+                    **{name: batch[name].take(text) for name in ("doc_id", "stretch")},
                     "seed": seeds,
+                    "lane": batch["stretch"].to_numpy()[text] % lanes,
                     "hash": gram_hashes(hashes, window)[starts].view(np.int64),
-                    **{name: batch[name].take(text) for name in ("doc_id", "stretch")},
                     "place": starts - words.first[text],
                 }
             )
+            yield postings.filter(lanes > 1) if only_crowded else postings
 
-    layout = "seed long, hash long, doc_id long, stretch long, place long"
-    postings = stretches.mapInArrow(post, layout)
-    index = postings.groupBy("seed", "hash").agg(
-        F.min("doc_id").alias("first_id"),
-        F.max("doc_id").alias("last_id"),
-        F.min_by("stretch", "doc_id").alias("source"),
-    )
-    index = settle(index.where("first_id < last_id").drop("last_id"))
-    found = postings.join(index.hint("shuffle_hash"), ["seed", "hash"]).where("first_id < doc_id")
+    layout = "doc_id long, stretch long, seed long, lane long, hash long, place long"
+    return stretches.select("doc_id", "stretch", "text").mapInArrow(post, layout)
+
+
+def _crowded_seeds(stretches: DataFrame, window: int) -> dict[int, int]:
+    """The lanes that the commonest seeds need. The list is bounded, and changes no result."""
+    share = min(1.0, _HITS_PER_TASK / setting(stretches.sparkSession, ROWS_PER_TASK))
+    hits = _postings(stretches, window, {}).sample(share, seed=0).groupBy("seed").count()
+    largest = hits.where(F.col("count") > _HITS_PER_LANE).orderBy(F.desc("count"))
+    return {seed: parts_for(n, _HITS_PER_LANE) for seed, n in largest.limit(MAX_HOT_KEYS).collect()}
+
+
+def _sources(stretches: DataFrame, window: int) -> DataFrame:
+    """For each ``stretch``, each earlier ``source`` that has the hash of some window first.
+
+    Those windows lie between the stretch's words ``low`` and ``high``. The windows are shuffled
+    once, by seed, which keeps neighbours together so that they compress. A crowded seed is dealt
+    into lanes, and each lane gets a copy of the first posting of every window in it.
+    """
+    first_id, source = F.min("doc_id"), F.min_by("stretch", "doc_id")
+    crowded = _crowded_seeds(stretches, window)
+    postings = _postings(stretches, window, crowded)
+    if crowded:
+        common = _postings(stretches, window, crowded, only_crowded=True)
+        in_lane, in_all = ["hash", "seed", "lane"], Window.partitionBy("hash", "seed")
+        leaders = common.groupBy(*in_lane).agg(first_id.alias("doc_id"), source.alias("stretch"))
+        firsts = leaders.select(
+            *in_lane, first_id.over(in_all).alias("doc_id"), source.over(in_all).alias("stretch")
+        )
+        postings = postings.unionByName(firsts, allowMissingColumns=True)
+    route = F.xxhash64("seed", "lane").alias("route")
+    routed = postings.select("doc_id", "stretch", route, "hash", "place").repartition("route")
+    alike = Window.partitionBy("hash", "route")
+    found = routed.withColumns({"first_id": first_id.over(alike), "source": source.over(alike)})
     reach = F.min("place").alias("low"), (F.max("place") + window).alias("high")
-    return settle(found.groupBy("stretch", "source").agg(*reach))
+    return settle(found.where("first_id < doc_id").groupBy("stretch", "source").agg(*reach))
 
 
 def _seated(stretches: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
@@ -322,11 +364,11 @@ def _seated(stretches: DataFrame, sources: DataFrame, block_words: int) -> DataF
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words, listed = Words.of(batch["text"]), batch["visits"]
+            words, listed = Words.of(batch["text"]), batch["seats"]
             text = owners(offsets(listed.value_lengths().to_numpy()))
-            block, copy, low, high = (part.to_numpy() for part in listed.flatten().flatten())
+            block, copy, low, high, is_visitor = map(np.array, listed.flatten().flatten())
             length = words.counts[text]
-            is_whole = (length <= _WHOLE_VISIT * (high - low)) | (length < high)
+            is_whole = ~is_visitor | (length <= _WHOLE_VISIT * (high - low)) | (length < high)
             low, high = np.where(is_whole, 0, low), np.where(is_whole, length, high)
             yield pa.record_batch(
                 {
@@ -335,19 +377,20 @@ def _seated(stretches: DataFrame, sources: DataFrame, block_words: int) -> DataF
                     **{name: batch[name].take(text) for name in ("doc_id", "text_key")},
                     "start": batch["start"].to_numpy()[text] + low,
                     "text": _passages(words, words.first[text] + low, words.first[text] + high),
-                    "is_visitor": np.ones(len(text), bool),
+                    "is_visitor": is_visitor,
                 }
             )
 
+    def seat(low: Column, high: Column, is_visitor: bool) -> Column:
+        role = F.lit(is_visitor).alias("is_visitor")
+        return F.struct("block", "copy", low.alias("low"), high.alias("high"), role).alias("seat")
+
     wanted = visits.select(F.col("source").alias("stretch"), "block", "copy").distinct()
-    references = stretches.join(wanted, "stretch").select(
-        "block", "copy", "doc_id", "text_key", "start", "text", F.lit(False).alias("is_visitor")
-    )
-    visits = visits.groupBy("stretch", "block", "copy").agg(
-        F.struct("block", "copy", F.min("low"), F.max("high")).alias("visit")
-    )
-    visits = visits.groupBy("stretch").agg(F.collect_list("visit").alias("visits"))
-    return references.union(stretches.join(visits, "stretch").mapInArrow(cut, references.schema))
+    references = wanted.select("stretch", F.array(seat(F.lit(0), F.lit(0), False)).alias("seats"))
+    visits = visits.groupBy("stretch", "block", "copy").agg(seat(F.min("low"), F.max("high"), True))
+    visitors = visits.groupBy("stretch").agg(F.collect_list("seat").alias("seats"))
+    # One join serves both roles, so the texts are shuffled once to meet their seats.
+    return stretches.join(visitors.union(references), "stretch").mapInArrow(cut, _SEATED)
 
 
 def _covered(words: Words, spans: pa.Array, first_word: int) -> np.ndarray:

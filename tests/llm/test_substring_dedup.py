@@ -5,9 +5,11 @@ import random
 import pyarrow as pa
 import pytest
 
+from lendloom.llm import substring_dedup
 from lendloom.llm.substring_dedup import duplicate_spans, post_seeds, remove_repeats
+from lendloom.llm.tables import settle
 from tests.llm.corpus import ODD_TEXTS, docs_of, edited, prose, rows_of, text_of, words_of
-from tests.support import session_with
+from tests.support import physical_plan, session_with
 
 
 def brute_force(rows, window):
@@ -92,6 +94,30 @@ def test_layout_other_columns_and_odd_ids_are_kept(strained):
     ]
 
 
+def test_windows_and_stretches_are_not_shuffled_twice(strained, monkeypatch):
+    steps = []
+
+    def recorded(df, *size):
+        steps.extend(physical_plan(df).splitlines())
+        return settle(df, *size)
+
+    monkeypatch.setattr(substring_dedup, "settle", recorded)
+    spans = duplicate_spans(docs_of(strained, [(1, "a b c d"), (2, "x a b c d")]), 3)
+    shuffles = [step for step in steps if "Exchange hashpartitioning" in step]
+    assert len([step for step in shuffles if "hash#" in step or "route#" in step]) == 1
+    assert not [step for step in shuffles if "text#" in step]
+    assert physical_plan(spans).count("SortMergeJoin [stretch") == 1
+    assert rows_of(spans, "doc_id", "start", "length", "source_id") == [(2, 1, 4, 1)]
+
+
+def test_a_crowded_passage_keeps_its_first_source_among_odd_rows(strained):
+    rows = [(n, f"a b c own{n}") for n in range(100)]
+    rows += [(150, "x y z"), (151, "x y z w"), (151, "x y z w"), (152, None), (153, "")]
+    spans = duplicate_spans(docs_of(strained, [*rows, (None, "a b c")]), 3)
+    wanted = [*((n, 0, 3, 0) for n in range(1, 100)), (151, 0, 3, 150)]
+    assert rows_of(spans, "doc_id", "start", "length", "source_id") == wanted
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(docs_of(spark, [])).collect() == []
 
