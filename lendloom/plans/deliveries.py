@@ -34,6 +34,11 @@ _BUCKET = "customer_bucket"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
+def file_arrivals(lines: DataFrame) -> DataFrame:
+    """Each file of the archive, which has ``arrived_at`` the time of its latest line."""
+    return lines.groupBy("file_id").agg(F.max("received_at").alias("arrived_at"))
+
+
 class DeliveredLake:
     """Layers that grow by numbered deliveries, of which the first also fits gold's values.
 
@@ -58,12 +63,20 @@ class DeliveredLake:
         """How many deliveries have been begun."""
         return len(list_paths(self.spark, f"{self.root}/deliveries/*/files/_SUCCESS"))
 
-    def take(self, lines: DataFrame, arrived_before: datetime | None = None) -> None:
-        """Finish a stopped delivery, then make one of the archive's files that are not landed."""
+    def take(
+        self,
+        lines: DataFrame,
+        arrived_before: datetime | None = None,
+        arrivals: DataFrame | None = None,
+    ) -> None:
+        """Finish a stopped delivery, then make one of the archive's files that are not landed.
+
+        Listing the files scans the whole archive, unless its stored ``file_arrivals`` are given.
+        """
         number = self.deliveries()
         if number and not is_complete(self.spark, self._path(number - 1, "receipt")):
             self._deliver(lines, number - 1)
-        files = lines.groupBy("file_id").agg(F.max("received_at").alias("arrived_at"))
+        files = file_arrivals(lines) if arrivals is None else arrivals
         if arrived_before:
             files = files.where(F.col("arrived_at") < arrived_before)
         if number:

@@ -22,7 +22,7 @@ from lendloom.plans import corrections, gold, incremental, point_in_time, publis
 from lendloom.plans.bronze import land_csv
 from lendloom.plans.bucketed_silver import BucketedSilver
 from lendloom.plans.cleaning import cleaned_financials
-from lendloom.plans.deliveries import DeliveredLake
+from lendloom.plans.deliveries import DeliveredLake, file_arrivals
 from lendloom.plans.gold import FREEZE_DATE, GoldFit
 from lendloom.plans.monthly_store import MonthlyStore
 from lendloom.plans.refresh import Lake, refresh
@@ -134,9 +134,12 @@ def feed_delivery_refresh(
     """
     lake = DeliveredLake(spark, output_folder(spark, output_dir))
     lines = read_table(spark, data_dir, "feed_lines")
+    arrivals = file_arrivals(lines)
     if not lake.deliveries():
-        lake.take(lines, first_build_end)
-    lake.take(lines)
+        # The first build and the delivery after it choose their files from the same list.
+        arrivals = stage(arrivals)
+        lake.take(lines, first_build_end, arrivals)
+    lake.take(lines, arrivals=arrivals)
     return lake.gold()
 
 

@@ -97,6 +97,22 @@ def test_deliveries_survive_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
     assert stored_files(tmp_path / "lake") == before
 
 
+def test_a_first_run_lists_an_awkward_archive_once(spark, awkward_dir, monkeypatch):
+    lines = jobs.read_table(spark, awkward_dir, "feed_lines")
+    listed = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def counted(instant):
+        listed.add(1)
+        return instant
+
+    watched = lines.withColumn("received_at", counted("received_at"))
+    monkeypatch.setattr(jobs, "read_table", lambda *_: watched)
+    gold = jobs.feed_delivery_refresh(spark, awkward_dir)
+    assert_same(gold, expected(awkward_dir, "feed_delivery_refresh"))
+    assert listed.value == lines.count()
+
+
 def test_a_late_loan_line_rewrites_only_its_customers_dates(spark, tmp_path):
     # Made-up CSV files: two customers' snapshots, and then a loan from before both.
     files = [
